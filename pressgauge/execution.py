@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+MOST_ROWS_PER_PARTITION = 1_000_000
 
 
 @contextmanager
@@ -40,6 +42,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash and sort rows by their keys ahead of many passes, in a layout that does not depend on the input's."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys)
+def partitions_for(spark: SparkSession, nb_rows: int, fewest_rows: int) -> int:
+    """How many partitions suit rows that are passed over many times.
+
+    Every core gets one as long as it holds ``fewest_rows``, enough to be worth a task, and there are
+    more once they would be too large.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(nb_rows / fewest_rows))
+    return max(2, busy_cores, ceil(nb_rows / MOST_ROWS_PER_PARTITION))
+
+
+def spread(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """Hash and sort rows by their keys, into a layout that does not depend on how the input was stored."""
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
+def fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling session for a long chain of identical stages, which adaptive execution would plan anew after each.
+
+    It shares the cluster and the cache with ``spark``, whose own settings stay as they are.
+    """
+    sibling = spark.newSession()
+    sibling.conf.set("spark.sql.adaptive.enabled", False)
+    sibling.conf.set("spark.sql.codegen.useIdInClassName", False)
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    return sibling

@@ -20,7 +20,7 @@ AUTHORITY_PATTERN = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//([^/?#]*)"
 def source_domain(url: ColumnOrName, missing: str = "") -> Column:
     """The address's authority as written, without any ``www.``; ``missing`` if that leaves nothing."""
     domain = F.replace(F.regexp_extract(url, AUTHORITY_PATTERN, 1), F.lit("www."))
-    return F.coalesce(F.nullif(domain, F.lit("")) if missing else domain, F.lit(missing))
+    return F.coalesce(F.when(domain != "", domain) if missing else domain, F.lit(missing))
 
 
 def language_group(domain: ColumnOrName, markers: Mapping[str, Sequence[str]]) -> Column:

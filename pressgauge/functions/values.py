@@ -64,6 +64,11 @@ def clip(value: ColumnOrName, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def to_hundredths(value: ColumnOrName) -> Column:
+    """Two decimals, halves to even. For whole tables, where ``bround`` would build a decimal for every row."""
+    return F.rint(as_column(value) * 100) / 100 + 0.0
+
+
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is 0."""
     return F.try_divide(as_column(part) * 100.0, whole)

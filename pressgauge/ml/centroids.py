@@ -30,7 +30,9 @@ def inertia(centres: np.ndarray, totals: np.ndarray) -> float:
     return max(0.0, float(totals[:, NORMS].sum() - 2 * cross + totals[:, WEIGHT] @ (centres**2).sum(axis=1)))
 
 
-def seed_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, steps: int) -> np.ndarray:
+def seed_centres(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, steps: int
+) -> np.ndarray:
     """Draw ``k`` centres from weighted points by k-means++, and improve them for up to ``steps`` iterations."""
     centres = np.empty((k, points.shape[1]))
     chances = weights

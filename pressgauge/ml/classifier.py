@@ -1,13 +1,14 @@
 """A random forest that predicts the sentiment of coverage from what happened, where and when."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import cached, spread
+from pressgauge.execution import cached, partitions_for, spread
 from pressgauge.ml.encoding import ENCODED, Vocabulary
 from pressgauge.ml.features import FEATURES, LABEL, ROW_ID
 from pressgauge.ml.sampling import SEED, class_weights
@@ -17,6 +18,8 @@ from pressgauge.operators.ranking import top
 # Every tree node holds a count per class, so a label with more values than this is taken for a mistake.
 MAX_CLASSES = 1000
 
+FEWEST_ROWS_PER_TASK = 600
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -27,6 +30,24 @@ class ForestSettings:
     min_leaf_rows: int = 2
     seed: int = SEED
 
+    def estimator(self) -> RandomForestClassifier:
+        """The MLlib estimator. Remembering each row's node saves walking every tree from its root at each level."""
+        return RandomForestClassifier(
+            featuresCol="_features",
+            weightCol="weight",
+            predictionCol="_class",
+            probabilityCol="",
+            rawPredictionCol="",
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            impurity="gini",
+            featureSubsetStrategy="sqrt",
+            seed=self.seed,
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+        )
+
 
 @dataclass(frozen=True)
 class SentimentClassifier:
@@ -37,37 +58,25 @@ class SentimentClassifier:
     forest: RandomForestClassificationModel | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID) -> "SentimentClassifier":
+    def fit(cls, rows: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID) -> Self:
         """Learn the encoding, the class weights and the forest from ``rows`` alone."""
-        weights = dict(class_weights(rows, test_share=0).select(LABEL, "class_weight").take(MAX_CLASSES + 1))
-        if len(weights) > MAX_CLASSES:
+        balance = sorted(class_weights(rows, test_share=0).take(MAX_CLASSES + 1))
+        if len(balance) > MAX_CLASSES:
             raise ValueError(f"{LABEL} has more than {MAX_CLASSES} different values")
-        vocabulary, classes = Vocabulary.fit(rows), sorted(weights)
+        vocabulary, classes = Vocabulary.fit(rows), [row[LABEL] for row in balance]
         if not classes:
             return cls(vocabulary, classes, None)
 
+        partitions = partitions_for(rows.sparkSession, sum(row.class_rows for row in balance), FEWEST_ROWS_PER_TASK)
         position = F.array_position(F.lit(classes), F.col(LABEL)).cast("int")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
-        examples = spread(vocabulary.encode(rows), key).select(
+        examples = spread(vocabulary.encode(rows), partitions, key).select(
             _feature_vector(),
             (position - 1.0).alias("label", metadata=nominal),
-            F.element_at(F.lit([weights[name] for name in classes]), position).alias("weight"),
-        )
-        estimator = RandomForestClassifier(
-            featuresCol="_features",
-            weightCol="weight",
-            predictionCol="_class",
-            probabilityCol="",
-            rawPredictionCol="",
-            numTrees=settings.trees,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            seed=settings.seed,
+            F.element_at(F.lit([row.class_weight for row in balance]), position).alias("weight"),
         )
         with cached(examples):
-            return cls(vocabulary, classes, estimator.fit(examples))
+            return cls(vocabulary, classes, settings.estimator().fit(examples))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, which depends on the ten features only."""
@@ -90,7 +99,7 @@ class SentimentClassifier:
         save_model(path, self.vocabulary, {"classes": self.classes}, save_forest)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SentimentClassifier":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """The classifier stored at ``path``."""
         vocabulary, parameters = load_model(spark, path)
         forest = RandomForestClassificationModel.load(f"{path}/forest") if parameters["classes"] else None

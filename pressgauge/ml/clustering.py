@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.ml.feature import PCA
@@ -30,17 +31,17 @@ class EventClustering:
     @classmethod
     def fit(
         cls, rows: DataFrame, clusters: int = CLUSTERS, settings: KMeansSettings = KMeansSettings(), key: str = ROW_ID
-    ) -> "EventClustering":
+    ) -> Self:
         """Standardise the prepared rows and cluster them by k-means, keeping the best of several starts."""
         return cls.fit_each(rows, [clusters], settings, key)[clusters]
 
     @classmethod
     def fit_each(
         cls, rows: DataFrame, ks: Iterable[int], settings: KMeansSettings = KMeansSettings(), key: str = ROW_ID
-    ) -> dict[int, "EventClustering"]:
+    ) -> dict[int, Self]:
         """One clustering for each number of clusters, all fitted in the same passes."""
         space = FeatureSpace.fit(rows)
-        solutions = best_solutions(space.standardize(rows), key, STANDARDIZED, ks, settings)
+        solutions = best_solutions(space.standardize(rows), space.nb_rows, key, STANDARDIZED, ks, settings)
         return {k: cls(space, solution.centres, solution.inertia) for k, solution in solutions.items()}
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -51,12 +52,12 @@ class EventClustering:
 
     def save(self, path: str) -> None:
         """Store the clustering with its encoding and scaling, replacing an earlier one."""
-        scaling = {"means": self.space.means, "deviations": self.space.deviations}
+        scaling = {"means": self.space.means, "deviations": self.space.deviations, "nb_rows": self.space.nb_rows}
         parameters = {"scaling": scaling, "centres": self.centres.tolist(), "inertia": self.inertia}
         save_model(path, self.space.vocabulary, parameters)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "EventClustering":
+    def load(cls, spark: SparkSession, path: str) -> Self:
         """The clustering stored at ``path``."""
         vocabulary, stored = load_model(spark, path)
         return cls(FeatureSpace(vocabulary, **stored["scaling"]), np.array(stored["centres"]), stored["inertia"])

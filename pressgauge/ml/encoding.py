@@ -1,6 +1,7 @@
 """Turning features into numbers: ordinal codes for categories, and a common scale for clustering."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class Vocabulary:
     sizes: dict[str, int]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Vocabulary":
+    def fit(cls, rows: DataFrame) -> Self:
         """Number the values that occur in ``rows``."""
         distinct = rows.unpivot([], list(CATEGORICAL), "feature", "value").dropna().distinct()
         numbered = with_positions(distinct, ["feature"], "value")
@@ -55,14 +56,15 @@ class FeatureSpace:
     vocabulary: Vocabulary
     means: list[float]
     deviations: list[float]
+    nb_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "FeatureSpace":
+    def fit(cls, rows: DataFrame) -> Self:
         """Learn codes, means and deviations from all of ``rows``."""
         vocabulary = Vocabulary.fit(rows)
         means = F.array(*(F.zeroifnull(F.avg(name)) for name in ENCODED))
         deviations = F.array(*(F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), 0)") for name in ENCODED))
-        return cls(vocabulary, *vocabulary.encode(rows).agg(means, deviations).first())
+        return cls(vocabulary, *vocabulary.encode(rows).agg(means, deviations, F.count("*")).first())
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add one ``z_`` column per feature. A feature that was constant in fitting gives 0."""

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ class Holdout:
     classifier: SentimentClassifier
 
     @classmethod
-    def fit(cls, prepared: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID) -> "Holdout":
+    def fit(cls, prepared: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID) -> Self:
         """Split the rows 80 to 20 within each class, and fit on the larger part."""
         rows = stratified_split(prepared, key)
         return cls(rows, SentimentClassifier.fit(rows.where("split = 'train'"), settings, key))

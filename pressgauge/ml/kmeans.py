@@ -2,11 +2,12 @@
 
 MLlib fits one start at a time, so ten starts for seven values of k would scan the data some two
 thousand times. Here one scan advances them all: each task tallies its points against every start that
-is still moving, Spark adds the tallies up, and only the centres come back.
+is still moving, and only those tallies, whose size is fixed, leave the executors.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import cached, spread
+from pressgauge.execution import cached, partitions_for, spread
 from pressgauge.ml import centroids
 from pressgauge.ml.sampling import SEED
 
@@ -28,6 +29,15 @@ SEEDING_STEPS = 30
 # Below this mean squared distance every point lies on a centre, so an empty cluster cannot be filled.
 NEGLIGIBLE = 1e-12
 
+# Centres that keep drifting one way overshoot their means by this factor, which saves about a third of
+# the passes. Any factor below 2 still lowers the inertia at every step.
+OVERSHOOT = 1.9
+
+FEWEST_POINTS_PER_TASK = 5000
+
+# The tallies of up to this many tasks are fetched as they are; more are first added up by a shuffle.
+MOST_TALLIES_FETCHED = 64
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -45,14 +55,21 @@ class Solution:
 
     centres: np.ndarray
     inertia: float = float("inf")
+    last_move: np.ndarray | float = 0.0
 
 
 def best_solutions(
-    rows: DataFrame, key: str, columns: Sequence[str], ks: Iterable[int], settings: KMeansSettings = KMeansSettings()
+    rows: DataFrame,
+    nb_rows: int,
+    key: str,
+    columns: Sequence[str],
+    ks: Iterable[int],
+    settings: KMeansSettings = KMeansSettings(),
 ) -> dict[int, Solution]:
     """For each k, the start that ends with the lowest inertia. ``columns`` are standardised coordinates."""
     ks = sorted(set(ks))
-    with cached(spread(rows.select(key, *columns), key)) as keyed:
+    partitions = partitions_for(rows.sparkSession, nb_rows, FEWEST_POINTS_PER_TASK)
+    with cached(spread(rows.select(key, *columns), partitions, key)) as keyed:
         sample, weights = _seeding_sample(keyed, key, columns, settings.seed)
         if not len(sample):
             return {k: Solution(np.zeros((k, len(columns))), 0.0) for k in ks}
@@ -62,7 +79,7 @@ def best_solutions(
             return Solution(centroids.seed_centres(sample, weights, k, random, SEEDING_STEPS))
 
         starts = {k: [start(k, attempt) for attempt in range(settings.starts)] for k in ks}
-        _converge(keyed.drop(key), [solution for group in starts.values() for solution in group], settings)
+        _converge(keyed.drop(key), partitions, list(chain.from_iterable(starts.values())), settings)
     return {k: min(group, key=lambda solution: solution.inertia) for k, group in starts.items()}
 
 
@@ -89,40 +106,50 @@ def _seeding_sample(rows: DataFrame, key: str, columns: Sequence[str], seed: int
     return best[:SEEDING_POINTS, :-2], np.maximum(1.0, threshold / best[:SEEDING_POINTS, -2])
 
 
-def _converge(points: DataFrame, moving: list[Solution], settings: KMeansSettings) -> None:
+def _converge(points: DataFrame, partitions: int, moving: list[Solution], settings: KMeansSettings) -> None:
     """Run Lloyd's iteration on all solutions at once. Each ends on the centres that its inertia was measured for."""
     for iteration in range(1, settings.max_iterations + 1):
         if not moving:
             return
-        still_moving = []
-        for solution, totals in zip(moving, _tally_all(points, [solution.centres for solution in moving])):
+        measured = list(zip(moving, _tally_all(points, partitions, [solution.centres for solution in moving])))
+        for solution, totals in measured:
             solution.inertia = centroids.inertia(solution.centres, totals)
-            moved = centroids.means(solution.centres, totals)
-            sizes = totals[:, centroids.WEIGHT]
-            refill = sizes.min() == 0 and solution.inertia > NEGLIGIBLE * sizes.sum()
-            if refill:
-                moved[sizes.argmin()] = _farthest_point(points, moved[sizes > 0])
-            converged = not refill and ((moved - solution.centres) ** 2).sum() <= settings.tolerance
-            if not converged and iteration < settings.max_iterations:
-                solution.centres = moved
-                still_moving.append(solution)
-        moving = still_moving
-
-
-def _tally_all(points: DataFrame, solutions: list[np.ndarray]) -> list[np.ndarray]:
+        if iteration < settings.max_iterations:
+            moving = [solution for solution, totals in measured if _advance(solution, totals, points, settings)]
+
+
+def _advance(solution: Solution, totals: np.ndarray, points: DataFrame, settings: KMeansSettings) -> bool:
+    """Move the centres unless they have converged, and tell whether they moved."""
+    means = centroids.means(solution.centres, totals)
+    sizes = totals[:, centroids.WEIGHT]
+    if sizes.min() == 0 and solution.inertia > NEGLIGIBLE * sizes.sum():
+        means[sizes.argmin()] = _farthest_point(points, means[sizes > 0])
+        solution.centres, solution.last_move = means, 0.0
+        return True
+    move = means - solution.centres
+    if (move**2).sum() <= settings.tolerance:
+        return False
+    drifting = (move * solution.last_move).sum() > 0
+    solution.centres, solution.last_move = solution.centres + (OVERSHOOT if drifting else 1) * move, move
+    return True
+
+
+def _tally_all(points: DataFrame, partitions: int, solutions: list[np.ndarray]) -> list[np.ndarray]:
     """One pass over the points, giving the totals of each solution."""
-    names = ["centre", "weight", "norms", *points.columns]
     sizes = [len(centres) for centres in solutions]
+    shape = (sum(sizes), len(points.columns) + 2)
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((sum(sizes), len(names) - 1))
+        totals = np.zeros(shape)
         for batch in batches:
             totals += centroids.tally(np.column_stack(batch.columns), solutions)
-        yield pa.record_batch([np.arange(len(totals), dtype=float), *totals.T], names)
+        yield pa.record_batch({"cell": np.arange(totals.size), "amount": totals.ravel()})
 
-    partial = points.mapInArrow(tally_partition, ", ".join(f"`{name}` double" for name in names))
-    totals = np.array(sorted(partial.groupBy("centre").sum(*names[1:]).collect()))
-    return np.split(totals[:, 1:], np.cumsum(sizes)[:-1])
+    tallies = points.mapInArrow(tally_partition, "cell bigint, amount double")
+    if partitions > MOST_TALLIES_FETCHED:
+        tallies = tallies.groupBy("cell").sum("amount")
+    cells, amounts = (column.to_numpy() for column in tallies.toArrow().columns)
+    return np.split(np.bincount(cells, amounts).reshape(shape), np.cumsum(sizes)[:-1])
 
 
 def _farthest_point(points: DataFrame, centres: np.ndarray) -> np.ndarray:

@@ -28,8 +28,12 @@ def to_silver(bronze: DataFrame, max_code: int = MAX_EVENT_CODE) -> DataFrame:
     Validation comes first, so an event whose first delivery was faulty is saved by a later one. Columns
     that cleaning does not know pass through. The only shuffle is the one by event id.
     """
-    valid = apply_types(bronze).where(is_valid(max_code))
-    return normalize_actors(first_deliveries(valid))
+    return normalize_actors(first_deliveries(valid_deliveries(bronze, max_code)))
+
+
+def valid_deliveries(bronze: DataFrame, max_code: int = MAX_EVENT_CODE) -> DataFrame:
+    """The deliveries that are usable, typed but still with their repeats. This part of cleaning suits a stream."""
+    return apply_types(bronze).where(is_valid(max_code))
 
 
 def apply_types(bronze: DataFrame) -> DataFrame:

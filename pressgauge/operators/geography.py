@@ -1,6 +1,6 @@
 """Where do events and tension concentrate? Zones, map points and the heat-map grid."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, places, scores
@@ -53,15 +53,15 @@ def zone_stats(events: DataFrame, zones: labels.Scale = places.MACRO_ZONES) -> D
 def zone_extremes(zones: DataFrame) -> DataFrame:
     """From :func:`zone_stats`: the zones with the most and the least conflict; the southernmost wins a tie."""
 
-    def first_by(extreme: str, conflict_order):
+    def first_by(extreme: str, conflict_order: Column) -> Column:
         figures = F.struct(
             F.lit(extreme).alias("extreme"), "macro_zone", "pct_conflit", "tone_moyen", "stability_moyen"
         )
         return F.min_by(figures, F.struct(conflict_order, "zone_order"))
 
     conflict = F.col("pct_conflit")
-    both = zones.agg(F.array_compact(F.array(first_by("highest", -conflict), first_by("lowest", conflict))).alias("both"))
-    return both.select(F.inline("both"))
+    both = F.array_compact(F.array(first_by("highest", -conflict), first_by("lowest", conflict)))
+    return zones.agg(both.alias("both")).select(F.inline("both"))
 
 
 def zone_monthly_tone(events: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def tension_grid(events: DataFrame, cell_degrees: float = 0.25) -> DataFrame:
     Events with impossible coordinates take part in the scaling but belong to no cell.
     """
 
-    def cell(coordinate: str):
+    def cell(coordinate: str) -> Column:
         return F.when(places.valid_coordinates(), F.floor(F.col(coordinate) / cell_degrees))
 
     keys = [cell(LATITUDE).alias("cell_lat"), cell(LONGITUDE).alias("cell_lon")]

@@ -5,12 +5,12 @@ shared checkpoint folder. No actor's neighbours are ever gathered in one place,
 """
 
 from dataclasses import dataclass
-from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import cached, spread
+from pressgauge.execution import cached, fixed_plan_session, partitions_for, spread
 from pressgauge.operators.actors import NAMES
 from pressgauge.operators.cleaning import UNKNOWN_ACTOR
 from pressgauge.operators.joins import lookup_join, numeric_bytes, size_in_bytes
@@ -18,9 +18,10 @@ from pressgauge.sources.scratch import materialize
 
 # An actor with more outgoing edges than this has them split over several tasks.
 EDGES_PER_SHARD = 250_000
+FEWEST_EDGES_PER_TASK = 20_000
 
 # The steps of the random walk between two stored states.
-STEPS_PER_CHECK = 8
+STEPS_PER_CHECK = 14
 
 
 @dataclass(frozen=True)
@@ -29,21 +30,22 @@ class Network:
 
     actors: DataFrame
     links: DataFrame
-    size: int
+    nb_actors: int
+    nb_links: int
 
     @classmethod
-    def of(cls, events: DataFrame) -> "Network":
+    def of(cls, events: DataFrame) -> Self:
         """Link initiator to target, weighted by their events. Unknown and empty names are nobody."""
         initiator_named, target_named = (~F.col(name).isin(UNKNOWN_ACTOR, "") for name in NAMES)
         pairs = events.where(initiator_named & target_named).groupBy(*NAMES).agg(F.count("*").alias("weight"))
         pairs = materialize(pairs, "pairs")
         names = pairs.select(F.explode(F.array(*NAMES)).alias("actor")).distinct()
         actors = materialize(names.select(F.monotonically_increasing_id().alias("node"), "actor"), "actors")
-        size, actor_bytes = actors.agg(F.count("*"), size_in_bytes(actors)).first()
+        nb_actors, actor_bytes = actors.agg(F.count("*"), size_in_bytes(actors)).first()
         links = pairs
         for name, end in zip(NAMES, ("src", "dst")):
             links = lookup_join(links, actors.toDF(end, name), [name], actor_bytes, keys_from=pairs)
-        return cls(actors, links.select("src", "dst", "weight"), size)
+        return cls(actors, links.select("src", "dst", "weight"), nb_actors, pairs.count())
 
 
 def actor_components(events: DataFrame) -> DataFrame:
@@ -127,41 +129,51 @@ def _expected_visits(network: Network, damping: float, shortfall: float) -> Data
     """How often each node is visited if one walker starts at every node and stops rather than jumps.
 
     PageRank is proportional to this, which spares each step a global sum over the dead ends. Visits
-    only grow with the steps taken. If the latest of ``n`` equal blocks of steps gave no node more than
-    the share ``g`` of its visits, all later steps together give it at most the share ``g * (n + 1)``.
+    only grow with the steps taken. If the latest step gave no node more than ``g`` times what it had
+    after the first, all later steps together give it at most ``2 * g`` of its limit: that tells when to stop.
+    """
+    spark = network.actors.sparkSession
+    partitions = partitions_for(spark, network.nb_actors + network.nb_links, FEWEST_EDGES_PER_TASK)
+    looping = fixed_plan_session(spark, partitions)
+    moves = materialize(_moves(network, damping), "moves", into=looping)
+    visits = moves.where("shards > 0").select("node", F.lit(1.0).alias("visits"), F.col("shards").alias("copies"))
+    # Without a split hub, visits leave each aggregation partitioned as the moves are: one shuffle per step.
+    keys = ["node"] if visits.where("copies > 1").isEmpty() else ["node", "shard"]
+
+    with cached(spread(moves, partitions, *keys)) as moves:
+        while True:
+            for _ in range(STEPS_PER_CHECK):
+                visits = _take_step(visits, moves, keys)
+            visits = materialize(visits, "visits")
+            if visits.where(2 * F.col("growth") > shortfall).isEmpty():
+                return materialize(visits.select("node", "visits"), "visits", into=spark)
+
+
+def _moves(network: Network, damping: float) -> DataFrame:
+    """The ``chance`` of going from ``node`` to ``dst``, with a hub's moves dealt out over its shards.
+
+    Each node also has a move to itself with no chance, the only one with ``shards`` above 0. It keeps a
+    node that nobody reaches in the result of every step.
     """
     links = materialize(network.links, "links")
     exits = links.groupBy("src").agg(
         F.sum("weight").alias("total"), F.ceil(F.count("*") / EDGES_PER_SHARD).cast("int").alias("shards")
     )
-    starts = network.actors.join(exits, F.col("node") == F.col("src"), "left").select(
-        "node", F.lit(1.0).alias("visits"), F.coalesce("shards", F.lit(1)).alias("shards")
+    stays = network.actors.join(exits, F.col("node") == F.col("src"), "left").selectExpr(
+        "node", "0 AS shard", "node AS dst", "0D AS chance", "coalesce(shards, 1) AS shards"
     )
-    starts = materialize(starts, "visits")
-    moves = lookup_join(links, exits, ["src"], numeric_bytes(network.size, 3)).select(
-        F.col("src").alias("node"),
-        F.pmod(F.hash("dst"), "shards").alias("shard"),
-        "dst",
-        (damping * F.col("weight") / F.col("total")).alias("chance"),
+    departures = lookup_join(links, exits, ["src"], numeric_bytes(network.nb_actors, 3)).select(
+        "src", F.pmod(F.hash("dst"), "shards"), "dst", damping * F.col("weight") / F.col("total"), F.lit(0)
     )
-    # Without a split hub, visits leave each aggregation partitioned as the moves are: one shuffle per step.
-    keys = ["node"] if starts.where("shards > 1").isEmpty() else ["node", "shard"]
+    return stays.union(departures)
 
-    with cached(spread(moves, *keys)) as moves:
-        stored = starts
-        for blocks in count(1):
-            walked = stored
-            for _ in range(STEPS_PER_CHECK):
-                walked = _take_step(walked, starts, moves, keys)
-            earlier = stored.select("node", F.col("visits").alias("earlier"))
-            stored = materialize(walked.join(earlier, "node"), "visits")
-            growth = stored.agg(F.zeroifnull(F.max(1 - F.col("earlier") / F.col("visits")))).first()[0]
-            if growth * (blocks + 1) <= shortfall:
-                return stored.select("node", "visits")
 
-
-def _take_step(visits: DataFrame, starts: DataFrame, moves: DataFrame, keys: list[str]) -> DataFrame:
+def _take_step(visits: DataFrame, moves: DataFrame, keys: list[str]) -> DataFrame:
     if "shard" in keys:
-        visits = visits.withColumn("shard", F.explode(F.expr("sequence(0, shards - 1)")))
-    arrivals = moves.join(visits.hint("merge"), keys).selectExpr("dst", "visits * chance", "1")
-    return starts.union(arrivals).groupBy("node").agg(F.expr("sum(visits) AS visits"), F.expr("max(shards) AS shards"))
+        visits = visits.withColumn("shard", F.explode(F.expr("sequence(0, copies - 1)")))
+    arrivals = moves.join(visits.hint("merge"), keys).groupBy(F.expr("dst AS node"))
+    return arrivals.agg(
+        F.expr("1 + sum(visits * chance) AS visits"),
+        F.expr("max(shards) AS copies"),
+        F.expr("(1 + sum(visits * chance) - max(if(shards > 0, visits, 0))) / (1 + sum(chance)) AS growth"),
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.dates import day_of
+from pressgauge.functions.scores import IMPACT, TONE
+from pressgauge.functions.values import to_hundredths
 from pressgauge.sources.schemas import column_types
 
 # The explorer's columns: the source column, its name in tables, and its heading in exports.
@@ -75,5 +77,5 @@ def filter_options(events: DataFrame, selection: Selection = Selection()) -> Dat
 def event_explorer(events: DataFrame) -> DataFrame:
     """Events as people read them: those of the explorer's columns that exist, with scores to two decimals."""
     present = column_types(events)
-    rounded = events.withColumns({name: F.bround(name, 2) for name in ("avgtone", "goldsteinscale") if name in present})
+    rounded = events.withColumns({name: to_hundredths(name) for name in (TONE, IMPACT) if name in present})
     return rounded.select(*(F.col(source).alias(name) for source, name, _ in EXPLORER_COLUMNS if source in present))

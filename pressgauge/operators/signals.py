@@ -1,7 +1,7 @@
 """When was coverage unusual? Weekly and daily anomalies, the alert feed and the early warning.
 
-Each period is judged against the whole input, itself included, so filter events first to judge within a
-selection. Functions that take ``by`` judge each of several series, such as countries, on its own.
+Each period is rated against the whole input, itself included, so filter events first to rate within a
+selection. Functions that take ``by`` rate each of several series, such as countries, on its own.
 """
 
 from collections.abc import Sequence

@@ -42,7 +42,7 @@ def exploration_report(
     }
     stored |= publish(findings, output)
 
-    sizes = [table.agg(F.lit(name).alias("report_table"), F.count("*").alias("nb_rows")) for name, table in stored.items()]
+    sizes = [stored[name].agg(F.lit(name).alias("report_table"), F.count("*").alias("nb_rows")) for name in stored]
     span = F.struct(
         F.zeroifnull(F.sum("nb_events")).alias("input_events"),
         F.min("event_day").alias("first_day"),

@@ -64,7 +64,8 @@ def refresh_monthly_summary(store: LayerStore) -> DataFrame:
     current = store.read_stored(SILVER).groupBy(MONTH).count()
     compared = current.join(read_monthly_summary(store), MONTH, "left")
     stale = compared.where(~F.col("count").eqNullSafe(F.col("event_count")))
-    touched, new = stale.agg(F.collect_list(MONTH), F.collect_list(F.when(F.isnull("event_count"), F.col(MONTH)))).first()
+    new_month = F.when(F.isnull("event_count"), F.col(MONTH))
+    touched, new = stale.agg(F.collect_list(MONTH), F.collect_list(new_month)).first()
     if touched:
         _replace_months(store, touched, new)
     return read_monthly_summary(store)

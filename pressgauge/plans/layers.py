@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pressgauge.functions.dates import month_label
 from pressgauge.operators import cleaning, enrichment, overview
 from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.sources.exports import read_export
 from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerSize, LayerStore
 from pressgauge.sources.schemas import EVENT_ID, require_columns
 from pressgauge.sources.warehouse import Extraction, Warehouse
@@ -81,6 +82,11 @@ def build_bronze(store: LayerStore, warehouse: Warehouse, extraction: Extraction
     return store.write(BRONZE, warehouse.extract(extraction))
 
 
+def import_bronze(store: LayerStore, export_path: str, file_format: str = "parquet") -> LayerSize:
+    """Replace Bronze with an extract that another tool made, from which a run can then restart."""
+    return store.write(BRONZE, read_export(store.spark, export_path, file_format))
+
+
 def build_silver(store: LayerStore, bronze: DataFrame) -> tuple[LayerSize, dict[str, int]]:
     """Replace Silver with the cleaned events, and report its size and what cleaning found."""
     size = store.write(SILVER, silver_rows(bronze))

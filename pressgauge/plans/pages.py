@@ -58,14 +58,18 @@ def signals_page(events: DataFrame, output: str, selection: Selection = Selectio
 
 
 def influence_page(
-    events: DataFrame, output: str, selection: Selection = Selection(), codebook: Codebook = BUILT_IN
+    events: DataFrame,
+    output: str,
+    selection: Selection = Selection(),
+    codebook: Codebook = BUILT_IN,
+    home: str = actors.HOME_COUNTRY,
 ) -> DataFrame:
     """Publish the actor page. Returns its main relations."""
     with _selected(events, selection, INFLUENCE_INPUT) as selected:
         crosstab = actors.actor_type_crosstab(selected, codebook)
         tables = {
             "top_actors": actors.top_actors(selected),
-            "foreign_countries": actors.foreign_countries(selected),
+            "foreign_countries": actors.foreign_countries(selected, home=home),
             "actor_type_crosstab": crosstab.orderBy(F.desc("nb_events"), "a1_label", "a2_label").limit(CROSSTAB_ROWS),
             "top_relations": actors.top_relations(selected),
         }
@@ -106,4 +110,5 @@ def export_events_csv(events: DataFrame, output: str, selection: Selection = Sel
 
 
 def _selected(events: DataFrame, selection: Selection, columns: tuple[str, ...]) -> AbstractContextManager[DataFrame]:
-    return cached(filter_events(events, selection).select(*(name for name in events.columns if name.lower() in columns)))
+    present = [name for name in events.columns if name.lower() in columns]
+    return cached(filter_events(events, selection).select(*present))

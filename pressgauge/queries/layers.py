@@ -46,8 +46,8 @@ def enrich_gold(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def run_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract from the warehouse whatever the scan costs, store all three layers, and summarise Gold."""
-    codebook = StoredCodebook(spark, data_dir)
-    return layers.run_layers(_store(spark, output), _warehouse(spark, data_dir), codebook=codebook, confirmed=True).result
+    store, codebook = _store(spark, output), StoredCodebook(spark, data_dir)
+    return layers.run_layers(store, _warehouse(spark, data_dir), codebook=codebook, confirmed=True).result
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

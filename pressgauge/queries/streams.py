@@ -7,7 +7,6 @@ from pressgauge.ml.storage import has_model
 from pressgauge.plans.training import ModelStore
 from pressgauge.queries.inputs import output_folder, table_path
 from pressgauge.queries.learning import training_set
-from pressgauge.sources import schemas
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
 from pressgauge.streaming import jobs
@@ -48,7 +47,7 @@ def stream_country_daily_volume(spark: SparkSession, data_dir: str, output: str
 def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep defect counts per load day current from the world feed."""
     job = jobs.FeedQuality(spark, output_folder(spark, output))
-    return job.catch_up(read_feed(spark, table_path(data_dir, "world_events"), schemas.WAREHOUSE))
+    return job.catch_up(read_feed(spark, table_path(data_dir, "world_events"), job.feed_schema))
 
 
 def stream_score_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# UTF-8 with a header, inner quotes doubled, backslashes ordinary, and surrounding spaces kept.
-DIALECT = {
+# Inner quotes are doubled, and no other character escapes: by default the backslash and NUL would.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# UTF-8 with a header, and with surrounding spaces and carriage returns kept.
+DIALECT = QUOTING | {
     "header": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
-    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",

@@ -28,6 +28,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, by storing them as a table in a new folder."""
-    return files.store_table(rows, new_folder(rows.sparkSession, purpose))
+def materialize(rows: DataFrame, purpose: str, into: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage: store them in a new folder and read them ``into`` a session."""
+    folder = new_folder(rows.sparkSession, purpose)
+    files.write_table(rows, folder)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(folder)

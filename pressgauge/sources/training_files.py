@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from pressgauge.functions import dates, values
-from pressgauge.sources import files, schemas
+from pressgauge.sources import csv_files, files, schemas
 from pressgauge.sources.layers import read_gold
 from pressgauge.sources.numbering import in_file_order
 
@@ -14,10 +14,13 @@ FORMATS = ("csv", "lines", "gold")
 
 HEADER_START = "date,event_category,"
 
+# A line with exactly the record's fields, each quoted, plain or empty. Lines are tested before Spark's
+# parser sees them, because one with thousands of fields would make it fail the job.
+FIELD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
+RECORD_PATTERN = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{len(schemas.TRAINING_RECORD) - 1}}}\z"
+
 # Fields are read as text and typed afterwards, so that one bad value does not cost the whole record.
-MALFORMED = "_malformed"
-FIELDS = schemas.schema_of(**dict.fromkeys([*schemas.TRAINING_RECORD.names, MALFORMED], schemas.TEXT))
-DIALECT = {"escape": '"', "columnNameOfCorruptRecord": MALFORMED}
+FIELDS = ", ".join(f"{name} string" for name in schemas.TRAINING_RECORD.names)
 READERS = {schemas.DATE: dates.iso_date, schemas.DOUBLE: values.parse_decimal, schemas.LONG: values.parse_count}
 
 
@@ -43,13 +46,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     records = lines.where((text != "") & ~text.startswith(HEADER_START))
+    parsed = F.when(F.col("well_formed"), F.from_csv(text, FIELDS, csv_files.QUOTING))
     # A generator keeps Spark from parsing the line again for each field or filter that uses it.
-    fields = records.select("line_id", F.inline(F.array(F.from_csv(text, FIELDS.simpleString(), DIALECT))))
-    well_formed = F.isnull(MALFORMED)
-    typed = [F.when(well_formed, _typed(field)).alias(field.name) for field in schemas.TRAINING_RECORD]
-    return fields.select("line_id", well_formed.alias("well_formed"), *typed)
+    fields = records.withColumn("well_formed", text.rlike(RECORD_PATTERN)).select("*", F.inline(F.array(parsed)))
+    return fields.select("line_id", "well_formed", *(_typed(field) for field in schemas.TRAINING_RECORD))
 
 
 def _typed(field: StructField) -> Column:
     read = READERS.get(field.dataType)
-    return read(field.name) if read else F.nullif(field.name, F.lit(""))
+    return (read(field.name) if read else F.nullif(field.name, F.lit(""))).alias(field.name)

@@ -3,6 +3,7 @@
 import json
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,14 @@ class Warehouse:
     clustering_fields: tuple[str, ...] = ()
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "Warehouse":
+    def at(cls, spark: SparkSession, path: str) -> Self:
         """The table stored at ``path``."""
         if not files.exists(spark, path):
             raise FileNotFoundError(f"no warehouse table at {path}")
         return cls(spark, path, by_load_day=bool(files.matching(spark, f"{path}/{LOAD_DAY}=*")))
 
     @classmethod
-    def named(cls, spark: SparkSession, table: str) -> "Warehouse":
+    def named(cls, spark: SparkSession, table: str) -> Self:
         """The Parquet table that the session's catalog knows as ``table``."""
         described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
         layout = json.loads(described.first()[0])
@@ -51,7 +52,7 @@ class Warehouse:
         return cls(spark, layout["location"], LOAD_DAY in layout.get("partition_columns", ()), tuple(clustering))
 
     @classmethod
-    def store(cls, events: DataFrame, path: str) -> "Warehouse":
+    def store(cls, events: DataFrame, path: str) -> Self:
         """Store events with one partition per load day. Rebalancing splits a busy day over several writers."""
         files.write_table(events.hint("rebalance", LOAD_DAY), path, LOAD_DAY)
         return cls(events.sparkSession, path, by_load_day=True)

@@ -14,7 +14,7 @@ from pressgauge.ml.features import gold_training_set
 from pressgauge.operators import cleaning, enrichment, geography, signals
 from pressgauge.sources import schemas
 from pressgauge.sources.codebook import BUILT_IN, Codebook
-from pressgauge.sources.schemas import DATE, DELIVERY, EVENT_ID, LOAD_DAY, LONG, TEXT, schema_of
+from pressgauge.sources.schemas import DATE, DELIVERY, DOUBLE, EVENT_ID, LOAD_DAY, LONG, TEXT, schema_of
 from pressgauge.streaming.tables import BatchFolders, EventTable
 
 # Running sums are decimals: adding a double and later taking it back would leave a residue.
@@ -24,6 +24,7 @@ EXACT_SUM = DecimalType(38, 20)
 class StreamJob(ABC):
     """A job that applies each micro-batch of a feed to tables under ``folder``."""
 
+    feed_schema = schemas.BRONZE
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,8 +32,8 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming query whose batches :meth:`apply` receives."""
-        return feed
+        """The streaming query whose batches :meth:`apply` receives: by default, the valid deliveries."""
+        return cleaning.normalize_actors(cleaning.valid_deliveries(feed))
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +64,7 @@ class GoldEvents(StreamJob):
         self.events = EventTable(spark, f"{folder}/gold", schemas.GOLD)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.upsert(batch_id, enrichment.to_gold(cleaning.to_silver(batch), self.codebook))
+        self.events.upsert(batch_id, enrichment.to_gold(cleaning.first_deliveries(batch), self.codebook))
 
     def read(self) -> DataFrame:
         return self.events.read()
@@ -81,7 +82,7 @@ class ScoredEvents(StreamJob):
         self.events = EventTable(spark, f"{folder}/predictions", self.SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        labelled = enrichment.derive(cleaning.to_silver(batch), "pilier_label", codebook=self.codebook)
+        labelled = enrichment.derive(cleaning.first_deliveries(batch), "pilier_label", codebook=self.codebook)
         self.events.upsert(batch_id, self.classifier.predict(gold_training_set(labelled, DELIVERY)))
 
     def read(self) -> DataFrame:
@@ -119,8 +120,11 @@ class RunningTotals(StreamJob):
     def result(self, totals: DataFrame) -> DataFrame:
         """The published figures."""
 
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return super().prepare(feed).select(EVENT_ID, DELIVERY, *self.event_columns)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.upsert(batch_id, cleaning.to_silver(batch))
+        self.events.upsert(batch_id, cleaning.first_deliveries(batch))
         amounts = {"events": F.lit(1)} | self.amounts()
         signed = {name: F.when(F.col("sign") > 0, amount).otherwise(-amount) for name, amount in amounts.items()}
         changes = self.keyed(self.events.changes(batch_id)).withColumns(signed).to(self.totals_schema)
@@ -139,7 +143,7 @@ class WeeklyAlerts(RunningTotals):
     event_columns = ("dateadded", "eventyear", "quadclass")
     keys = ("semaine",)
     totals_schema = schema_of(semaine=DATE, events=LONG, conflicts=LONG)
-    result_schema = schema_of(semaine=DATE, volume=LONG, pct_conflit=schemas.DOUBLE, z_score=schemas.DOUBLE, alerte=TEXT)
+    result_schema = schema_of(semaine=DATE, volume=LONG, pct_conflit=DOUBLE, z_score=DOUBLE, alerte=TEXT)
 
     def __init__(self, spark: SparkSession, folder: str, year: int | None = enrichment.SERVING_YEAR):
         super().__init__(spark, folder)
@@ -169,8 +173,8 @@ class CountryDailyVolume(RunningTotals):
         event_day=DATE,
         nb_events=LONG,
         volume_articles=LONG,
-        avg_tone=schemas.DOUBLE,
-        avg_goldstein=schemas.DOUBLE,
+        avg_tone=DOUBLE,
+        avg_goldstein=DOUBLE,
     )
 
     def keyed(self, events: DataFrame) -> DataFrame:
@@ -198,9 +202,15 @@ class CountryDailyVolume(RunningTotals):
 class FeedQuality(StreamJob):
     """Running defect counts per load day. Repeats count, so Spark's own aggregation state is all that is needed."""
 
+    feed_schema = schemas.WAREHOUSE
     output_mode = "complete"
     SCHEMA = schema_of(
-        load_day=TEXT, rows_in=LONG, missing_actor1=LONG, invalid_dateadded=LONG, codes_out_of_range=LONG, rows_rejected=LONG
+        load_day=TEXT,
+        rows_in=LONG,
+        missing_actor1=LONG,
+        invalid_dateadded=LONG,
+        codes_out_of_range=LONG,
+        rows_rejected=LONG,
     )
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -62,13 +62,15 @@ class EventTable:
 
     def upsert(self, batch_id: int, events: DataFrame) -> None:
         """Apply a batch that has one row per event. Retries and later revisions change nothing."""
-        with cached(events.to(self._added.schema)) as incoming:
-            offered = incoming.select(EVENT_ID, F.col(DELIVERY).alias("_offered"))
-            with cached(sharing_keys(self.read(before=batch_id), incoming, EVENT_ID).join(offered, EVENT_ID)) as known:
+        if not self._added.completed(before=batch_id):
+            self._commit(batch_id, added=events, replaced=events.where(F.lit(False)))
+            return
+        with cached(events.select(EVENT_ID, F.col(DELIVERY).alias("_offered"))) as offered:
+            stored = sharing_keys(self.read(before=batch_id), offered, EVENT_ID)
+            with cached(stored.join(offered, EVENT_ID)) as known:
                 outdated = F.col("_offered") < F.col(DELIVERY)
-                # The added rows go last, because their completion is what makes the batch visible.
-                self._replaced.write(batch_id, known.where(outdated))
-                self._added.write(batch_id, incoming.join(known.where(~outdated), EVENT_ID, "left_anti"))
+                winners = events.join(known.where(~outdated), EVENT_ID, "left_anti")
+                self._commit(batch_id, added=winners, replaced=known.where(outdated))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
@@ -88,3 +90,8 @@ class EventTable:
         # The newest batch is left out, since Spark may yet replay it.
         if len(batches) > 1 and batches[-2] not in self._compacted.completed():
             self._compacted.write(batches[-2], self.read(before=batches[-1]))
+
+    def _commit(self, batch_id: int, added: DataFrame, replaced: DataFrame) -> None:
+        """The added rows go last, because their completion is what makes the batch visible."""
+        self._replaced.write(batch_id, replaced)
+        self._added.write(batch_id, added)

@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from statistics import mean
 
 import duckdb
 import pyarrow as pa
@@ -34,6 +35,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def mean_recall(predictions: DataFrame) -> float:
+    """The mean, over the three sentiment classes, of the share of their rows that are predicted correctly."""
+    pairs = rows_of(predictions, "sentiment", "predicted")
+    classes = ("Négatif", "Neutre", "Positif")
+    return mean(mean(predicted == label for actual, predicted in pairs if actual == label) for label in classes)
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "list" if pa.types.is_list(field.type) else str(field.type)) for field in table.schema]
 
