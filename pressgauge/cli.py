@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pressgauge.execution import size_shuffles
 from pressgauge.ml.clustering import CLUSTERS
 from pressgauge.operators import enrichment
 from pressgauge.operators.actors import HOME_COUNTRY
@@ -16,7 +17,7 @@ from pressgauge.plans import exploration, late_events, layers, pages, training
 from pressgauge.session import get_session
 from pressgauge.sources import exports, files, schemas, training_files
 from pressgauge.sources.codebook import BUILT_IN, Codebook, StoredCodebook
-from pressgauge.sources.layers import GOLD, SILVER, LayerStore, read_gold
+from pressgauge.sources.layers import BRONZE, GOLD, SILVER, LayerStore, read_gold
 from pressgauge.sources.warehouse import Extraction, Warehouse
 from pressgauge.streaming import jobs
 from pressgauge.streaming.feed import read_feed
@@ -31,8 +32,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or get_session(options.master)
     try:
-        options.run(spark or get_session(options.master), options).show(ROWS_SHOWN, truncate=False)
+        size_shuffles(spark, _input_bytes(spark, options))
+        options.run(spark, options).show(ROWS_SHOWN, truncate=False)
     except (FileNotFoundError, schemas.MissingColumnError, layers.ScanNotConfirmedError) as error:
         log.error("%s", error)
         return 1
@@ -44,6 +47,7 @@ def _layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse.named(spark, options.table) if options.table else Warehouse.at(spark, options.warehouse)
     mode = layers.Mode.ESTIMATE if options.estimate else layers.Mode.FULL
     extraction = Extraction(options.country, options.start, options.end, options.budget_gb)
+    size_shuffles(spark, int(warehouse.scan_volume(extraction).first().scan_gb * 1e9))
     store = LayerStore(spark, options.store)
     return layers.run_layers(store, warehouse, mode, extraction, _codebook(spark, options), options.confirm).result
 
@@ -113,6 +117,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.read()
 
 
+def _input_bytes(spark: SparkSession, options: argparse.Namespace) -> int:
+    """The size of the largest stored input that the options name."""
+    given = vars(options)
+    paths = [*given.get("gold", ()), *(given[name] for name in ("export", "batch", "input") if given.get(name))]
+    if "store" in given:
+        paths.append(LayerStore(spark, options.store).parquet_path(BRONZE))
+    return max((files.data_bytes(spark, path) for path in paths), default=0)
+
+
 def _codebook(spark: SparkSession, options: argparse.Namespace) -> Codebook:
     return StoredCodebook(spark, options.dictionaries) if options.dictionaries else BUILT_IN
 

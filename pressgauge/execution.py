@@ -1,20 +1,22 @@
-"""Helpers for jobs that run several Spark actions over the same rows."""
+"""How jobs use the cluster: caching, concurrent steps, and the number of partitions."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from math import ceil
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_STEPS = 8
 MOST_ROWS_PER_PARTITION = 1_000_000
 
+# Events grow about tenfold from Parquet to memory, so this much input makes a partition of some 600 MB.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
+MOST_SHUFFLE_PARTITIONS = 200_000
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -30,16 +32,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark actions side by side, so that one's tail does not leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at once, so that the tail of one does not leave the cluster idle; return their results."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle of this session starts with."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give the session's shuffles enough partitions for an input of this size. Spark merges those that stay small."""
+    needed = min(ceil(input_bytes / INPUT_BYTES_PER_PARTITION), MOST_SHUFFLE_PARTITIONS)
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
 def partitions_for(spark: SparkSession, nb_rows: int, fewest_rows: int) -> int:

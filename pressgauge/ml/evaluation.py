@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.execution import map_concurrently
+from pressgauge.execution import side_by_side
 from pressgauge.functions.values import ColumnOrName
 from pressgauge.ml.classifier import ForestSettings, SentimentClassifier
 from pressgauge.ml.features import LABEL, ROW_ID, SENTIMENT_CLASSES
@@ -118,7 +118,8 @@ def cross_validation(
             F.expr("sum(if(actual = predicted, nb_rows, 0)) / sum(nb_rows)").alias("accuracy"),
         )
 
-    scores = reduce(DataFrame.union, map_concurrently(prepared.sparkSession, score, range(1, folds + 1)))
+    fits = [partial(score, fold) for fold in range(1, folds + 1)]
+    scores = reduce(DataFrame.union, side_by_side(prepared.sparkSession, *fits))
     all_folds = Window.partitionBy()
     return scores.select(
         "fold",

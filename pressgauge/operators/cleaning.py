@@ -1,5 +1,8 @@
 """From raw deliveries (Bronze) to one typed, valid row per event (Silver)."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,9 +82,18 @@ def coerce_numeric(events: DataFrame, *names: str) -> DataFrame:
 
 
 def is_valid(max_code: int = MAX_EVENT_CODE) -> Column:
-    """Whether a typed delivery has every essential value and a numeric event code in range; never null."""
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ESSENTIAL))
-    return complete & values.is_decimal("eventcode") & _code_in_range(max_code)
+    """Whether a typed delivery is complete and has a valid event code; never null."""
+    return is_complete() & has_valid_code(max_code)
+
+
+def is_complete() -> Column:
+    """Whether a typed delivery has every essential value. Empty text counts as a value."""
+    return reduce(operator.and_, map(F.isnotnull, ESSENTIAL))
+
+
+def has_valid_code(max_code: int = MAX_EVENT_CODE) -> Column:
+    """Whether the event code, which stays text, reads as a number from 0 to ``max_code``."""
+    return values.is_decimal("eventcode") & _code_in_range(max_code)
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:

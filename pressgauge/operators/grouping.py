@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions.values import ColumnOrName, as_column
@@ -32,11 +32,11 @@ def profile_groups(
         *(F.count(name).alias(f"_known_{name}") for name in means),
     )
 
-    def total(tally: str):
+    def total(tally: str) -> Column:
         """Every row is tallied once per text column, so any one of them accounts for the whole group."""
         return F.sum(F.when(F.col("_column") == next(iter(dominant)), F.col(tally)))
 
-    def commonest(name: str):
+    def commonest(name: str) -> Column:
         candidate = F.when((F.col("_column") == name) & F.isnotnull("_value"), F.struct(-F.col("_rows"), "_value"))
         return F.coalesce(F.min(candidate)["_value"], F.lit(NO_VALUE))
 

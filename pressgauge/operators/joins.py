@@ -11,8 +11,10 @@ from pressgauge.execution import shuffle_partitions
 # The most that is ever broadcast, as measured by ``size_in_bytes``.
 BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot above this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
+# A key is hot above this share of the rows, so there are at most 1 / HOT_SHARE hot keys. As many salts
+# bring even the hottest below that share, and adaptive execution splits what skew is left.
 HOT_SHARE = 0.001
+MOST_SALTS = 1000
 
 ROW_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
@@ -52,7 +54,7 @@ def lookup_join(
     """Left-join ``rows`` to a ``table`` that has one row per key, of the same types.
 
     The table is measured, unless the caller knows ``table_bytes``, and broadcast if it is small.
-    Otherwise both sides are shuffled, and the rows of each hot key are salted over all partitions.
+    Otherwise both sides are shuffled, and the rows of each hot key are salted over many partitions.
     Finding the hot keys takes a pass over ``rows``, or over ``keys_from`` if that has the same keys
     and is cheaper to read.
     """
@@ -62,7 +64,7 @@ def lookup_join(
     key = F.xxhash64(*on)
     keys = (rows if keys_from is None else keys_from).select(key.alias("key"))
     hot_keys = keys.freqItems(["key"], HOT_SHARE).first()[0]
-    copies = F.when(key.isin(hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    copies = F.when(key.isin(hot_keys), min(MOST_SALTS, shuffle_partitions(rows.sparkSession))).otherwise(1)
     # The salt depends on the row alone, so a task that is run again sends each row to the same place.
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
     copied_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

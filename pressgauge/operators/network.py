@@ -7,7 +7,7 @@ shared checkpoint folder. No actor's neighbours are ever gathered in one place,
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.execution import cached, fixed_plan_session, partitions_for, spread
@@ -107,7 +107,7 @@ def _choose_leaders(edges: DataFrame, level: int, level_bytes: int) -> DataFrame
     Looking one pick further lets a hub and all its leaves agree at once.
     """
 
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(level), node)
 
     neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")

@@ -10,6 +10,8 @@ from pressgauge.operators.grouping import complete_matrix
 from pressgauge.operators.ranking import top
 from pressgauge.sources.schemas import EVENT_ID
 
+ITEMS_PER_SECTION = 5
+
 TOP_EVENT_COLUMNS = (
     EVENT_ID,
     "event_date",
@@ -29,25 +31,25 @@ def dataset_summary(gold: DataFrame) -> DataFrame:
     return gold.agg(*_summary_measures())
 
 
-def gold_summary(gold: DataFrame, actors: int = 5) -> DataFrame:
-    """:func:`dataset_summary` for all of Gold, each pillar, each sentiment and the main actors, with their shares."""
-
-    def section(name: str, item: Column, groups: DataFrame) -> DataFrame:
-        return groups.select(F.lit(name).alias("section"), item.alias("item"), *total.columns)
-
-    def per(column: str) -> DataFrame:
-        return gold.groupBy(column).agg(*_summary_measures())
-
-    total = dataset_summary(gold)
-    main_actors = per("actor1name").orderBy(F.desc("nb_events"), "actor1name").limit(actors)
-    sections = (
-        section("total", F.lit("gold"), total)
-        .union(section("pilier", F.col("pilier"), per("pilier")))
-        .union(section("sentiment", F.col("sentiment_proxy"), per("sentiment_proxy")))
-        .union(section("acteur", F.col("actor1name"), main_actors))
-    )
+def gold_summary(gold: DataFrame) -> DataFrame:
+    """:func:`dataset_summary` with shares, in one pass: for all of Gold, each pillar and sentiment, and five actors."""
+    sections = {
+        "total": F.lit("gold"),
+        "pilier": F.col("pilier"),
+        "sentiment": F.col("sentiment_proxy"),
+        "acteur": F.col("actor1name"),
+    }
+    measured = [F.lit(1).alias("_event"), "event_date", "goldsteinscale", "avgtone", "has_geo"]
+    items = gold.withColumns(sections).unpivot(measured, list(sections), "section", "item")
+    # A row that stands for no event gives an empty Gold its total too.
+    no_event = gold.sparkSession.sql("SELECT 'total' AS section, 'gold' AS item")
+    items = items.unionByName(no_event, allowMissingColumns=True)
+    groups = items.groupBy("section", "item").agg(*_summary_measures("_event"))
+    # Only actors are ever cut, and Spark cuts them within each task before it gathers a section.
+    place = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("nb_events"), "item"))
+    main = groups.withColumn("_place", place).where(F.col("_place") <= ITEMS_PER_SECTION)
     share = percent("nb_events", F.max("nb_events").over(Window.partitionBy())).alias("pct")
-    return sections.select("section", "item", "nb_events", share, *total.columns[1:])
+    return main.select("section", "item", "nb_events", share, *groups.columns[3:])
 
 
 def headline_kpis(events: DataFrame) -> DataFrame:
@@ -108,9 +110,9 @@ def monthly_sentiment_share(events: DataFrame) -> DataFrame:
     return counts.withColumn("pct", F.bround(share, 1))
 
 
-def _summary_measures() -> list[Column]:
+def _summary_measures(counted: str = "*") -> list[Column]:
     return [
-        F.count("*").alias("nb_events"),
+        F.count(counted).alias("nb_events"),
         day_of(F.min("event_date")).alias("first_day"),
         day_of(F.max("event_date")).alias("last_day"),
         F.avg("goldsteinscale").alias("goldstein_mean"),

@@ -1,15 +1,16 @@
 """Storing the result tables of a job."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pressgauge.execution import map_concurrently
+from pressgauge.execution import side_by_side
 from pressgauge.sources.files import store_table
 
 
 def publish(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
     """Replace ``output/<name>`` with each table, side by side, and return the tables as stored."""
     spark = next(iter(tables.values())).sparkSession
-    stored = map_concurrently(spark, lambda name: store_table(tables[name], f"{output}/{name}"), tables)
-    return dict(zip(tables, stored))
+    writes = [partial(store_table, table, f"{output}/{name}") for name, table in tables.items()]
+    return dict(zip(tables, side_by_side(spark, *writes)))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import map_concurrently
+from pressgauge.execution import side_by_side
 from pressgauge.ml import clustering, evaluation, features, sampling
 from pressgauge.ml.classifier import ForestSettings, SentimentClassifier
 from pressgauge.ml.clustering import EventClustering
@@ -62,12 +62,12 @@ def run_training(
         raise ValueError("the number of clusters must be positive")
     records = materialize(training_files.read_labelled_events(spark, input_path, input_format), "records")
     prepared = features.training_set(records)
-    steps = [
+    written = side_by_side(
+        spark,
         lambda: train_classifier(prepared, output, forest),
         lambda: publish({"cross_validation": evaluation.cross_validation(prepared, forest)}, output),
         lambda: train_clustering(prepared, output, clusters, kmeans),
-    ]
-    written = map_concurrently(spark, lambda step: step(), steps)
+    )
     return _summary(records, {name: table for tables in written for name, table in tables.items()}, clusters)
 
 

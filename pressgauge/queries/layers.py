@@ -17,9 +17,10 @@ def scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the warehouse partitioned by load day, describe it, and estimate the extraction without running it."""
-    folder = output_folder(spark, output)
-    warehouse = Warehouse.store(spark.read.parquet(table_path(data_dir, "world_events")), f"{folder}/warehouse")
+    """Describe the warehouse and estimate the extraction. A flat table is first stored partitioned by load day."""
+    folder, warehouse = output_folder(spark, output), _warehouse(spark, data_dir)
+    if not warehouse.by_load_day:
+        warehouse = Warehouse.store(spark.read.parquet(warehouse.path), f"{folder}/warehouse")
     return layers.run_layers(LayerStore(spark, folder), warehouse, layers.Mode.ESTIMATE).result
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressgauge.execution import map_concurrently
+from pressgauge.execution import side_by_side
 from pressgauge.ml import clustering, evaluation, features, sampling
 from pressgauge.ml.clustering import EventClustering
 from pressgauge.ml.encoding import CODE_COLUMNS, STANDARDIZED, FeatureSpace, Vocabulary
@@ -108,11 +108,11 @@ def score_with_stored_models(spark: SparkSession, data_dir: str, output: str | N
     """Fit and store both models, load them again, and score every Gold event."""
     prepared = training_set(spark, data_dir)
     models = training.ModelStore(spark, output_folder(spark, output))
-    steps = [
+    side_by_side(
+        spark,
         lambda: Holdout.fit(prepared).classifier.save(models.classifier_path),
         lambda: EventClustering.fit(prepared).save(models.clustering_path),
-    ]
-    map_concurrently(spark, lambda step: step(), steps)
+    )
     return models.score(clean_events(spark, data_dir, "pilier_label"))
 
 

@@ -18,7 +18,7 @@ def read_export(spark: SparkSession, path: str, file_format: str = "parquet") ->
     if not files.matching(spark, path):
         raise FileNotFoundError(f"no export at {path}")
     if file_format == "csv":
-        export = spark.read.options(**csv_files.DIALECT).csv(path, multiLine=True, enforceSchema=False)
+        export = spark.read.options(**csv_files.QUOTING).csv(path, header=True, multiLine=True, enforceSchema=False)
     else:
         export = spark.read.parquet(path)
     if schemas.DELIVERY not in schemas.column_types(export):

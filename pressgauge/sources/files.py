@@ -1,6 +1,7 @@
 """Questions about paths, asked through the Hadoop file system so that they work on any cluster storage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pressgauge.sources.schemas import require_columns
@@ -43,6 +44,11 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).drop("content")
 
 
+def data_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the data files under ``path``; 0 if there are none."""
+    return data_files(spark, path).agg(F.zeroifnull(F.sum("length"))).first()[0] if matching(spark, path) else 0
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with a declared schema, after checking it: Spark would fill a missing column with nulls."""
     if not exists(spark, path):

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pressgauge.execution import side_by_side
 from pressgauge.sources import csv_files, files, schemas
 
 log = logging.getLogger(__name__)
@@ -64,8 +64,7 @@ class LayerStore:
     def write(self, layer: Layer, rows: DataFrame) -> LayerSize:
         """Replace both copies. The CSV is made from the stored Parquet, so ``rows`` are computed once."""
         self.write_parquet(layer, rows)
-        self.copy_to_csv(layer)
-        size = self.size(layer)
+        size, _ = side_by_side(self.spark, lambda: self.size(layer), lambda: self.copy_to_csv(layer))
         log.info("%s: %d rows, %.1f MB of Parquet at %s", layer.name, size.rows, size.parquet_mb, self.root)
         return size
 
@@ -98,8 +97,7 @@ class LayerStore:
 
     def size(self, layer: Layer) -> LayerSize:
         """Rows and megabytes of the Parquet copy, from file footers and the file listing."""
-        stored_bytes = files.data_files(self.spark, self.parquet_path(layer)).agg(F.sum("length")).first()[0]
-        return LayerSize(self.read_stored(layer).count(), (stored_bytes or 0) / 1e6)
+        return LayerSize(self.read_stored(layer).count(), files.data_bytes(self.spark, self.parquet_path(layer)) / 1e6)
 
 
 def read_gold(spark: SparkSession, candidates: str | Sequence[str]) -> DataFrame:

@@ -32,11 +32,21 @@ def read_labelled_events(spark: SparkSession, path: str, input_format: str = "cs
         raise FileNotFoundError(f"no training input at {path}")
     if input_format == "gold":
         return read_gold(spark, path).withColumnsRenamed({schemas.EVENT_ID: "row_id", "pilier_label": "event_category"})
-    if input_format == "lines":
-        lines = files.read_declared(spark, path, schemas.TRAINING_LINES)
-    else:
-        lines = in_file_order(spark.read.text(path), "line_id").withColumnRenamed("value", "line_text")
-    return parse_lines(lines).where("well_formed").drop("well_formed").withColumnRenamed("line_id", "row_id")
+    if input_format == "csv":
+        return read_files(spark, path)
+    records = parse_lines(files.read_declared(spark, path, schemas.TRAINING_LINES))
+    return records.where("well_formed").drop("well_formed").withColumnRenamed("line_id", "row_id")
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed records of CSV files with one record per line, so that a large file can be split.
+
+    Columns are found by their header, in any order and case. Those of the declared record get its types.
+    """
+    text = spark.read.options(**csv_files.QUOTING).csv(path, header=True, enforceSchema=False, mode="DROPMALFORMED")
+    records = in_file_order(text, "row_id").withColumnRenamed("date", "event_day")
+    declared = [field for field in schemas.TRAINING_RECORD if field.name in schemas.column_types(records)]
+    return records.withColumns({field.name: _typed(field) for field in declared})
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -49,9 +59,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = F.when(F.col("well_formed"), F.from_csv(text, FIELDS, csv_files.QUOTING))
     # A generator keeps Spark from parsing the line again for each field or filter that uses it.
     fields = records.withColumn("well_formed", text.rlike(RECORD_PATTERN)).select("*", F.inline(F.array(parsed)))
-    return fields.select("line_id", "well_formed", *(_typed(field) for field in schemas.TRAINING_RECORD))
+    typed = [_typed(field).alias(field.name) for field in schemas.TRAINING_RECORD]
+    return fields.select("line_id", "well_formed", *typed)
 
 
 def _typed(field: StructField) -> Column:
     read = READERS.get(field.dataType)
-    return (read(field.name) if read else F.nullif(field.name, F.lit(""))).alias(field.name)
+    return read(field.name) if read else F.nullif(field.name, F.lit(""))

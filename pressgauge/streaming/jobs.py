@@ -104,7 +104,7 @@ class RunningTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         remembered = StructType([schemas.SILVER[name] for name in (EVENT_ID, DELIVERY, *self.event_columns)])
-        self.events = EventTable(spark, f"{folder}/events", remembered)
+        self.events = EventTable(spark, f"{folder}/events", remembered, tracked=self.event_columns)
         self.totals = BatchFolders(spark, f"{folder}/totals", self.totals_schema)
         self.results = BatchFolders(spark, f"{folder}/result", self.result_schema)
 

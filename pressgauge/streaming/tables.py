@@ -6,6 +6,7 @@ readers, who see only completed batches, never meet a half-written update.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pressgauge.execution import cached
+from pressgauge.operators.cleaning import first_deliveries
 from pressgauge.operators.joins import sharing_keys
 from pressgauge.sources import files
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
@@ -51,22 +53,25 @@ class BatchFolders:
 class EventTable:
     """One row per event, in which a delivery with a lower number replaces the stored one.
 
-    A batch stores the rows that it ``added`` and those that it ``replaced``, so what it writes is in
-    proportion to the batch and not to the table. The table is all added rows less the replaced ones.
+    A batch stores the rows that it ``added`` and notes those that it ``replaced``, so what it writes is in
+    proportion to the batch and not to the table. The table is all added rows less the replaced ones. To
+    find these, a batch reads only id, delivery number and the ``tracked`` columns of the stored rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, tracked: Sequence[str] = ()):
+        self._noted = [EVENT_ID, DELIVERY, *tracked]
         self._added = BatchFolders(spark, f"{path}/added", schema)
-        self._replaced = BatchFolders(spark, f"{path}/replaced", schema)
+        self._replaced = BatchFolders(spark, f"{path}/replaced", StructType([schema[name] for name in self._noted]))
         self._compacted = BatchFolders(spark, f"{path}/compacted", schema)
 
     def upsert(self, batch_id: int, events: DataFrame) -> None:
         """Apply a batch that has one row per event. Retries and later revisions change nothing."""
-        if not self._added.completed(before=batch_id):
-            self._commit(batch_id, added=events, replaced=events.where(F.lit(False)))
+        if batch_id == 0:
+            self._commit(batch_id, added=events, replaced=self._replaced.read())
             return
+        versions, _ = self._versions(before=batch_id)
         with cached(events.select(EVENT_ID, F.col(DELIVERY).alias("_offered"))) as offered:
-            stored = sharing_keys(self.read(before=batch_id), offered, EVENT_ID)
+            stored = first_deliveries(sharing_keys(versions.select(*self._noted), offered, EVENT_ID))
             with cached(stored.join(offered, EVENT_ID)) as known:
                 outdated = F.col("_offered") < F.col(DELIVERY)
                 winners = events.join(known.where(~outdated), EVENT_ID, "left_anti")
@@ -74,14 +79,12 @@ class EventTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
-        base = self._compacted.completed(before)[-1:]
-        since = [batch_id for batch_id in self._added.completed(before) if not base or batch_id > base[0]]
-        rows = self._compacted.read(*base).union(self._added.read(*since))
-        return rows.join(self._replaced.read(*since), [EVENT_ID, DELIVERY], "left_anti").select(*rows.columns)
+        versions, replaced = self._versions(before)
+        return versions.join(replaced, [EVENT_ID, DELIVERY], "left_anti").select(*versions.columns)
 
     def changes(self, batch_id: int) -> DataFrame:
-        """What a batch did, as rows with ``sign`` 1 for entering the table and -1 for leaving it."""
-        entering = self._added.read(batch_id).withColumn("sign", F.lit(1))
+        """What a batch did to the tracked columns, as rows with ``sign`` 1 for entering and -1 for leaving."""
+        entering = self._added.read(batch_id).select(*self._noted).withColumn("sign", F.lit(1))
         return entering.union(self._replaced.read(batch_id).withColumn("sign", F.lit(-1)))
 
     def compact(self) -> None:
@@ -91,6 +94,12 @@ class EventTable:
         if len(batches) > 1 and batches[-2] not in self._compacted.completed():
             self._compacted.write(batches[-2], self.read(before=batches[-1]))
 
+    def _versions(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        """Every row that the table has held since it was last compacted, and the notes of those replaced."""
+        base = self._compacted.completed(before)[-1:]
+        since = [batch_id for batch_id in self._added.completed(before) if not base or batch_id > base[0]]
+        return self._compacted.read(*base).union(self._added.read(*since)), self._replaced.read(*since)
+
     def _commit(self, batch_id: int, added: DataFrame, replaced: DataFrame) -> None:
         """The added rows go last, because their completion is what makes the batch visible."""
         self._replaced.write(batch_id, replaced)

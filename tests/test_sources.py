@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from pressgauge import execution
 from pressgauge.queries import layers as queries
 from pressgauge.sources import codebook, csv_files, files, schemas, scratch, training_files
 from pressgauge.sources.exports import read_export
@@ -44,16 +45,19 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     assert sorted(records) == rows
 
 
-def test_training_files_are_numbered_in_file_order_across_blocks(spark, tmp_path):
+def test_training_files_are_read_by_header_and_numbered_in_file_order_across_blocks(spark, tmp_path):
     for name, numbers in {"b.csv": range(300, 500), "a.csv": range(300)}.items():
-        lines = ["date,event_category,rest", *(f"2025-01-06,Talks,1,1,{n},1,Hill,,,MAYOR,Neutre" for n in numbers), "x"]
-        (tmp_path / name).write_text("\n".join(lines))
+        records = [f'{n}.0,"Hill, ""North""",2025-01-06,nan' for n in numbers]
+        lines = ["NumArticles,ActionGeo_FullName,date,AvgTone", "too,few", *records, "far,too,many,fields,here"]
+        (tmp_path / name).write_text("\r\n".join(lines))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
         records = training_files.read_labelled_events(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [articles for _, articles in rows_of(records, "row_id", "numarticles")] == list(range(500))
+    others = rows_of(records, "actiongeo_fullname", "event_day", "avgtone")
+    assert set(others) == {('Hill, "North"', date(2025, 1, 6), None)}
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -118,6 +122,14 @@ def test_a_catalog_table_reports_its_layout_and_can_be_extracted(spark):
     assert warehouse.extract(Extraction(country="TO")).isEmpty()
 
 
+def test_shuffles_grow_with_the_input_but_never_shrink(spark):
+    session = spark.newSession()
+    execution.size_shuffles(session, 10**6)
+    assert execution.shuffle_partitions(session) == 8
+    execution.size_shuffles(session, 2**40)
+    assert execution.shuffle_partitions(session) == 16_384
+
+
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
