@@ -110,18 +110,23 @@ def zone_tension(events: DataFrame, zones: labels.Scale = places.LATITUDE_ZONES)
 
 
 def tension_grid(events: DataFrame, cell_degrees: float = 0.25) -> DataFrame:
-    """Events and the sum and mean of their tension per grid cell; the globe has a million quarter-degree cells.
+    """Events and the sum and mean of their tension per grid cell.
 
     Events with impossible coordinates take part in the scaling but belong to no cell.
     """
-
-    def cell(coordinate: str) -> Column:
-        return F.when(places.valid_coordinates(), F.floor(F.col(coordinate) / cell_degrees))
-
-    keys = [cell(LATITUDE).alias("cell_lat"), cell(LONGITUDE).alias("cell_lon")]
-    cells = scaled_means(located(events), keys, scores.raw_tension(), "tension_mean", F.count("*").alias("nb_events"))
-    total = (F.col("tension_mean") * F.col("nb_events")).alias("tension_sum")
-    return cells.where(F.isnotnull("cell_lat")).select("cell_lat", "cell_lon", "nb_events", total, "tension_mean")
+    return (
+        tension_index(events)
+        .where(places.valid_coordinates())
+        .groupBy(
+            F.floor(F.col(LATITUDE) / cell_degrees).alias("cell_lat"),
+            F.floor(F.col(LONGITUDE) / cell_degrees).alias("cell_lon"),
+        )
+        .agg(
+            F.count("*").alias("nb_events"),
+            F.sum("tension_index").alias("tension_sum"),
+            F.avg("tension_index").alias("tension_mean"),
+        )
+    )
 
 
 def _zoned(events: DataFrame) -> DataFrame:

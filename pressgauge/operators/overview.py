@@ -49,7 +49,8 @@ def gold_summary(gold: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("section").orderBy(F.desc("nb_events"), "item"))
     main = groups.withColumn("_place", place).where(F.col("_place") <= ITEMS_PER_SECTION)
     share = percent("nb_events", F.max("nb_events").over(Window.partitionBy())).alias("pct")
-    return main.select("section", "item", "nb_events", share, *groups.columns[3:])
+    summary = main.select("section", "item", "nb_events", share, *groups.columns[3:])
+    return summary.orderBy(F.array_position(F.lit(list(sections)), F.col("section")), F.desc("nb_events"), "item")
 
 
 def headline_kpis(events: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def scaled_means(
     """Per group, the mean of the scaled measure as ``name``, and the ``others`` aggregates.
 
     Scaling is linear, so scaling each group's mean gives the mean of its scaled values, and the rows
-    are read once rather than twice. The groups must come from a bounded set, such as days or map cells.
+    are read once rather than twice. The groups must come from a bounded set, such as days or zones.
     """
     groups = rows.groupBy(*keys).agg(
         F.avg(measure).alias(name), F.min(measure).alias("_low"), F.max(measure).alias("_high"), *others

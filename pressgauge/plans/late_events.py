@@ -49,10 +49,15 @@ def extend_gold(store: LayerStore, codebook: Codebook = BUILT_IN) -> DataFrame:
     return store.read(GOLD)
 
 
+def summary_path(store: LayerStore) -> str:
+    """The summary lies in a hidden folder of Silver, so that a rebuilt Silver cannot be left with a stale one."""
+    return f"{store.parquet_path(SILVER)}/_derived/monthly_summary"
+
+
 def store_monthly_summary(store: LayerStore) -> None:
     """Replace the stored monthly summary with that of all of Silver."""
     summary = overview.monthly_summary(store.read_stored(SILVER)).withColumn("row_action", F.lit("kept"))
-    files.write_table(summary, _summary_path(store), MONTH)
+    files.write_table(summary, summary_path(store), MONTH)
 
 
 def refresh_monthly_summary(store: LayerStore) -> DataFrame:
@@ -73,7 +78,7 @@ def refresh_monthly_summary(store: LayerStore) -> DataFrame:
 
 def read_monthly_summary(store: LayerStore) -> DataFrame:
     """The stored monthly summary, which is empty until it is first stored or refreshed."""
-    paths = [_summary_path(store)] if files.exists(store.spark, _summary_path(store)) else []
+    paths = [summary_path(store)] if files.exists(store.spark, summary_path(store)) else []
     return store.spark.read.schema(SUMMARY_SCHEMA).parquet(*paths).select(*SUMMARY_SCHEMA.names)
 
 
@@ -81,8 +86,4 @@ def _replace_months(store: LayerStore, touched: Sequence[str], new: Sequence[str
     months = overview.monthly_summary(store.read_stored(SILVER).where(F.col(MONTH).isin(touched)))
     marked = months.withColumn("row_action", F.when(F.col(MONTH).isin(new), INSERTED).otherwise("updated"))
     writer = marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(MONTH).parquet(_summary_path(store))
-
-
-def _summary_path(store: LayerStore) -> str:
-    return f"{store.root}/monthly_summary"
+    writer.partitionBy(MONTH).parquet(summary_path(store))

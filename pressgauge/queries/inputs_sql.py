@@ -91,15 +91,15 @@ def silver(source: str = "news_events", name: str = "silver") -> str:
 )"""
 
 
-def gold(source: str = "news_events") -> str:
-    """``gold``: the clean events with the columns of Gold and of both views."""
-    return f"""{silver(source)}, addressed AS (
+def gold(clean: str = "silver") -> str:
+    """``gold``: the ``clean`` events with the columns of Gold and of both views."""
+    return f"""addressed AS (
     SELECT *,
            coalesce(replace(regexp_extract(sourceurl, '^([A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)', 2), 'www.', ''), '')
                AS source_domain,
            (goldsteinscale + 10) / 20 * 100 AS g,
            ({clipped("avgtone", 15)} + 15) / 30 * 100 AS t
-    FROM silver
+    FROM {clean}
 ), gold AS MATERIALIZED (
     SELECT addressed.*,
            CASE WHEN eventrootcode IN ('18', '19', '20') THEN 'securite'
@@ -139,11 +139,11 @@ def gold(source: str = "news_events") -> str:
 
 
 SILVER = silver()
-GOLD = gold()
+GOLD = f"{SILVER}, {gold()}"
 
 # Each of these ends in ``events``: the serving view, its watch list, the event-day view, and all countries.
 SERVING = f"{GOLD}, events AS (SELECT * FROM gold WHERE eventyear = 2025)"
 WATCHED = f"{GOLD}, events AS (SELECT * FROM gold WHERE eventyear = 2025 AND {WATCH_LIST})"
 DATED = f"{GOLD}, events AS (SELECT * FROM gold WHERE sqldate IS NOT NULL)"
-WORLD = f"""{gold("world_events")},
+WORLD = f"""{silver("world_events")}, {gold()},
 events AS (SELECT *, actiongeo_countrycode AS country FROM gold WHERE actiongeo_countrycode <> '')"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressgauge.operators import cleaning, enrichment
+from pressgauge.operators import cleaning, enrichment, overview
 from pressgauge.plans import late_events, layers
 from pressgauge.queries.inputs import clean_events, output_folder, raw_events, store_gold, table_path
 from pressgauge.sources.codebook import StoredCodebook
@@ -98,6 +98,14 @@ def merge_late_events(spark: SparkSession, data_dir: str, output: str | None = N
     return merged.select(EVENT_ID, "dateadded", "actor1name", "goldsteinscale", "avgtone", "numarticles", "origin")
 
 
+def extend_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store Silver and Gold, merge the late batch, add only its new events to Gold, and summarise that layer."""
+    store, codebook = _store_with_silver(spark, data_dir, output), StoredCodebook(spark, data_dir)
+    store.write_parquet(GOLD, enrichment.to_gold(store.read(SILVER), codebook))
+    late_events.merge_late_events(store, raw_events(spark, data_dir, "late_events"))
+    return overview.gold_summary(late_events.extend_gold(store, codebook))
+
+
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store Silver and its monthly summary, merge the late batch, and refresh only the months that it touched."""
     store = _store_with_silver(spark, data_dir, output)

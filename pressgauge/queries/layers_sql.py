@@ -17,8 +17,7 @@ _SUMMARY = """count(*) AS nb_events, 100e0 * count(*) / nullif((SELECT count(*)
     min(event_date)::DATE AS first_day, max(event_date)::DATE AS last_day,
     avg(goldsteinscale) AS goldstein_mean, avg(avgtone) AS tone_mean, count(*) FILTER (has_geo) AS geo_events"""
 
-GOLD_SUMMARY = f"""
-WITH {gold(EXTRACTED)}
+_SECTIONS = f"""
 SELECT 'total' AS section, 'gold' AS item, {_SUMMARY} FROM gold
 UNION ALL SELECT 'pilier', pilier, {_SUMMARY} FROM gold GROUP BY pilier
 UNION ALL SELECT 'sentiment', sentiment_proxy, {_SUMMARY} FROM gold GROUP BY sentiment_proxy
@@ -27,6 +26,8 @@ UNION ALL (
 )
 """
 
+GOLD_SUMMARY = f"WITH {silver(EXTRACTED)}, {gold()} {_SECTIONS}"
+
 DEFECT_COUNTS = """count(*) AS rows_in, count(*) FILTER (actor1name IS NULL) AS missing_actor1,
     count(*) FILTER (dateadded IS NULL) AS invalid_dateadded,
     count(*) FILTER (code < 0 OR code > 2000) AS codes_out_of_range, count(*) FILTER (NOT valid) AS rows_rejected"""
@@ -76,6 +77,8 @@ WITH {_MERGED}
 SELECT globaleventid, dateadded, actor1name, goldsteinscale, avgtone, numarticles, origin FROM merged
 """
 
+EXTENDED_GOLD_SUMMARY = f"WITH {_MERGED}, {gold('merged')} {_SECTIONS}"
+
 REFRESHED_MONTHLY_SUMMARY = f"""
 WITH {_MERGED}
 SELECT strftime(dateadded, '%Y-%m') AS period, avg(goldsteinscale) AS goldstein_mean, avg(avgtone) AS tone_mean,

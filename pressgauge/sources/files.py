@@ -1,4 +1,6 @@
-"""Questions about paths, asked through the Hadoop file system so that they work on any cluster storage."""
+"""Paths and Parquet tables, reached through the Hadoop file system so that any cluster storage will do."""
+
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +66,17 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
+def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Add files to the Parquet table at ``path``.
+
+    By default all writes stage their files under the same attempt number, so the finished tasks of a
+    killed append would be committed along with the next one. A number of its own leaves them out.
+    """
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     write_table(rows, path)

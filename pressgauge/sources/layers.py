@@ -74,8 +74,7 @@ class LayerStore:
 
     def append(self, layer: Layer, rows: DataFrame) -> None:
         """Add rows to the Parquet copy without touching its files."""
-        writer = rows.select(*layer.stored_schema.names).write.mode("append")
-        writer.parquet(self.parquet_path(layer), partitionBy=list(layer.partition_by) or None)
+        files.append_rows(rows.select(*layer.stored_schema.names), self.parquet_path(layer), *layer.partition_by)
 
     def copy_to_csv(self, layer: Layer) -> None:
         """Replace the CSV copy with what the Parquet copy holds now."""

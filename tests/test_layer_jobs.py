@@ -7,7 +7,7 @@ import pytest
 from pressgauge.operators import cleaning, enrichment, overview
 from pressgauge.plans import late_events, layers
 from pressgauge.sources import schemas
-from pressgauge.sources.layers import BRONZE, GOLD, SILVER, LayerStore
+from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerStore
 from pressgauge.sources.warehouse import Extraction, Warehouse
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
@@ -113,13 +113,30 @@ def test_a_merge_that_stopped_half_way_is_completed_in_silver_and_gold(store, la
     assert_same_rows(late_events.extend_gold(store), enrichment.to_gold(store.read(SILVER)))
 
 
+def test_files_of_a_merge_that_was_killed_before_its_commit_are_not_adopted(store, late_batch):
+    # What Hadoop's committer leaves behind when the tasks have finished but the job has not.
+    finished_task = f"{store.parquet_path(SILVER)}/_temporary/0/task_202501010000_0001_m_000000"
+    inserted = layers.silver_rows(late_batch.where("globaleventid = 5"), "inserted")
+    inserted.write.parquet(finished_task, partitionBy=MONTH)
+
+    merged = late_events.merge_late_events(store, late_batch)
+
+    assert rows_of(merged, "globaleventid") == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_a_refresh_rewrites_only_the_touched_months(store, late_batch):
     late_events.store_monthly_summary(store)
-    untouched = {path for path in data_files(f"{store.root}/monthly_summary") if "period=2025-03" not in str(path)}
+    untouched = {path for path in data_files(late_events.summary_path(store)) if "period=2025-03" not in str(path)}
     for _ in range(2):
         late_events.merge_late_events(store, late_batch)
         summary = late_events.refresh_monthly_summary(store)
         actions = [action for _, action in rows_of(summary, "period", "row_action")]
         assert actions == ["kept", "kept", "updated", "inserted"]
         assert_same_rows(summary.drop("row_action"), overview.monthly_summary(store.read_stored(SILVER)))
-    assert len(untouched) == 2 and untouched < data_files(f"{store.root}/monthly_summary")
+    assert len(untouched) == 2 and untouched < data_files(late_events.summary_path(store))
+
+
+def test_a_rebuilt_silver_does_not_inherit_the_old_summary(spark, store, late_batch):
+    late_events.store_monthly_summary(store)
+    store.write_parquet(SILVER, layers.silver_rows(samples.bronze(spark, JANUARY | {"numarticles": 50})))
+    assert rows_of(late_events.refresh_monthly_summary(store), "period", "articles_total") == [("2025-01", 50)]

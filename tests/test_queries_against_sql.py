@@ -39,6 +39,7 @@ STATEMENTS = {
     layers.serving_view: layers_sql.SERVING_VIEW,
     layers.event_day_view: layers_sql.EVENT_DAY_VIEW,
     layers.merge_late_events: layers_sql.MERGED_SILVER,
+    layers.extend_gold: layers_sql.EXTENDED_GOLD_SUMMARY,
     layers.refresh_monthly_summary: layers_sql.REFRESHED_MONTHLY_SUMMARY,
     overview.dataset_summary: overview_sql.DATASET_SUMMARY,
     overview.headline_kpis: overview_sql.HEADLINE_KPIS,
