@@ -113,6 +113,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "quality": jobs.FeedQuality,
         "scores": partial(jobs.ScoredEvents, classifier_path=classifier_path, codebook=codebook),
     }[options.job](spark, options.output)
+    if options.compact:
+        job.compact()
     job.start(read_feed(spark, options.feed, job.feed_schema), options.every).awaitTermination()
     return job.read()
 
@@ -187,5 +189,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["gold", "weekly-alerts", "country-volume", "quality", "scores"])
     stream.add_argument("--feed", required=True, help="folder of Parquet files")
     stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")
+    stream.add_argument("--compact", action="store_true", help="first fold the stored batches into one")
     stream.add_argument("--models", help="output folder of the training job, for 'scores'")
     return parser

@@ -32,12 +32,16 @@ def stability_index(impact: ColumnOrName = IMPACT, tone: ColumnOrName = TONE) ->
     A weighted mean of impact and tone, each brought to 0-100. An event covered very differently from
     what it was, such as cooperation reported with hostility, loses points as a sign of hidden tension.
     """
-    impact_points = _points(impact, IMPACT_RANGE)
-    tone_points = _points(tone, TONE_RANGE)
+    impact_points, tone_points = _points(impact, IMPACT_RANGE), _points(tone, TONE_RANGE)
     penalty = F.when(F.abs(impact_points - tone_points) > DIVERGENCE_LIMIT, DIVERGENCE_PENALTY).otherwise(0.0)
     return clip(IMPACT_WEIGHT * impact_points + TONE_WEIGHT * tone_points - penalty, 0.0, 100.0)
 
 
+def divergence(impact: ColumnOrName = IMPACT, tone: ColumnOrName = TONE) -> Column:
+    """How many points of the stability scale the coverage lies below (positive) or above the event itself."""
+    return _points(impact, IMPACT_RANGE) - _points(tone, TONE_RANGE)
+
+
 def raw_product(impact: ColumnOrName = IMPACT, tone: ColumnOrName = TONE) -> Column:
     """Impact times tone. It is high when they agree, so violence covered with hostility scores high too."""
     return as_column(impact) * as_column(tone)

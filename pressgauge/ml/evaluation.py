@@ -8,9 +8,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.execution import side_by_side
+from pressgauge.execution import partitions_for, side_by_side, spread
 from pressgauge.functions.values import ColumnOrName
-from pressgauge.ml.classifier import ForestSettings, SentimentClassifier
+from pressgauge.ml.classifier import FEWEST_ROWS_PER_TASK, ForestSettings, SentimentClassifier
 from pressgauge.ml.features import LABEL, ROW_ID, SENTIMENT_CLASSES
 from pressgauge.ml.sampling import FOLDS, stratified_folds, stratified_split
 from pressgauge.sources.scratch import materialize
@@ -29,7 +29,10 @@ class Holdout:
     def fit(cls, prepared: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID) -> Self:
         """Split the rows 80 to 20 within each class, and fit on the larger part."""
         rows = stratified_split(prepared, key)
-        return cls(rows, SentimentClassifier.fit(rows.where("split = 'train'"), settings, key))
+        classifier = SentimentClassifier.fit(rows.where("split = 'train'"), settings, key)
+        # A row costs far more to predict than to read, so even a table that one task could scan is spread out.
+        partitions = partitions_for(prepared.sparkSession, prepared.count(), FEWEST_ROWS_PER_TASK)
+        return cls(spread(rows, partitions, key), classifier)
 
     def outcomes(self) -> DataFrame:
         """:func:`count_outcomes` for the held-out rows."""

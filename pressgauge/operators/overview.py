@@ -111,6 +111,16 @@ def monthly_sentiment_share(events: DataFrame) -> DataFrame:
     return counts.withColumn("pct", F.bround(share, 1))
 
 
+def reporting_lag(events: DataFrame) -> DataFrame:
+    """Events per number of days from occurrence to recording, and the share recorded within that many days.
+
+    It tells how long the figures by day of occurrence keep changing, and how far the two clocks disagree.
+    """
+    lags = events.groupBy(F.datediff("event_date", "event_day").alias("lag_days")).agg(F.count("*").alias("nb_events"))
+    so_far, overall = F.sum("nb_events").over(Window.orderBy("lag_days")), F.sum("nb_events").over(Window.partitionBy())
+    return lags.withColumn("pct_recorded", percent(so_far, overall))
+
+
 def _summary_measures(counted: str = "*") -> list[Column]:
     return [
         F.count(counted).alias("nb_events"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, scores
+from pressgauge.functions.values import percent
 from pressgauge.operators.scaling import minmax_scale, scaled_means
 
 
@@ -19,6 +20,21 @@ def monthly_stability(events: DataFrame) -> DataFrame:
     return months.withColumn("gap", F.abs(F.col("goldstein") - F.col("tone")))
 
 
+def hidden_tensions(events: DataFrame) -> DataFrame:
+    """Per month and pillar: the events that the stability index penalises for being covered unlike what they were.
+
+    ``covered_harshly`` had a far worse tone than their impact, ``covered_kindly`` a far better one, and
+    ``pct_penalised`` is the share of both among the events with a tone.
+    """
+    gaps = events.withColumn("_gap", scores.divergence())
+    return gaps.groupBy("mois", "pilier").agg(
+        F.count("_gap").alias("nb_toned"),
+        F.count_if(F.col("_gap") > scores.DIVERGENCE_LIMIT).alias("covered_harshly"),
+        F.count_if(F.col("_gap") < -scores.DIVERGENCE_LIMIT).alias("covered_kindly"),
+        percent(F.count_if(F.abs("_gap") > scores.DIVERGENCE_LIMIT), F.count("_gap")).alias("pct_penalised"),
+    )
+
+
 def stability_change(months: DataFrame) -> DataFrame:
     """From :func:`monthly_stability`: the move from the first month to the last; no row with fewer than two."""
     return _with_change(months.agg(*_first_and_last_month())).where("first_month < last_month")

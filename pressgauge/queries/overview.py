@@ -68,11 +68,21 @@ def event_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.event_explorer(events).orderBy(F.desc("event_date"), "acteur_1", "acteur_2", "ton")
 
 
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after they happen events are recorded."""
+    return overview.reporting_lag(dated_events(spark, data_dir))
+
+
 def monthly_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability index per month, with the gap between impact and tone."""
     return stability.monthly_stability(serving_events(spark, data_dir, "mois", "stability_index"))
 
 
+def hidden_tensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months and themes the coverage contradicts the events."""
+    return stability.hidden_tensions(serving_events(spark, data_dir, "mois", "pilier"))
+
+
 def stability_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stability moved from the first month to the last."""
     return stability.stability_change(monthly_stability(spark, data_dir))

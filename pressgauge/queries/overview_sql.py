@@ -88,6 +88,20 @@ SELECT event_date, actor1name AS acteur_1, actor2name AS acteur_2, event_root_la
 FROM events
 """
 
+REPORTING_LAG = f"""
+WITH {DATED},
+lags AS (SELECT (event_date::DATE - event_day)::INT AS lag_days, count(*) AS nb_events FROM events GROUP BY 1)
+SELECT *, 100e0 * sum(nb_events) OVER (ORDER BY lag_days) / sum(nb_events) OVER () AS pct_recorded FROM lags
+"""
+
+HIDDEN_TENSIONS = f"""
+WITH {SERVING}
+SELECT mois, pilier, count(t) AS nb_toned, count(*) FILTER (g - t > 40) AS covered_harshly,
+       count(*) FILTER (t - g > 40) AS covered_kindly,
+       100e0 * (covered_harshly + covered_kindly) / nullif(nb_toned, 0) AS pct_penalised
+FROM events GROUP BY mois, pilier
+"""
+
 MONTHLY_STABILITY = f"""
 WITH {SERVING}
 SELECT mois, avg(goldsteinscale) AS goldstein, avg(avgtone) AS tone, avg(stability_index) AS stability,

@@ -71,25 +71,29 @@ ACTOR_TYPES = {
 SOURCE_MARKERS = {
     "origin": {
         "Nationale": (
-            ".bj 24haubenin beninintelligent beninwebtv fraternitebj gouv.bj lanation matinlibre ortb presidence.bj"
-        ).split(),
+            ".bj", "24haubenin", "beninintelligent", "beninwebtv", "fraternitebj", "gouv.bj", "lanation",
+            "matinlibre", "ortb", "presidence.bj",
+        ),
     },
     "language": {
         "francophone": (
-            ".fr .bj .tg .sn .ci .ml .bf .ne "
-            "rfi.fr lemonde.fr jeuneafrique.com 24haubenin.com beninwebtv.com fraternite.bj"
-        ).split(),
-        "anglophone": ".com .org .net .uk .us .au bbc.com reuters.com apnews.com aljazeera.com".split(),
+            ".fr", ".bj", ".tg", ".sn", ".ci", ".ml", ".bf", ".ne",
+            "rfi.fr", "lemonde.fr", "jeuneafrique.com", "24haubenin.com", "beninwebtv.com", "fraternite.bj",
+        ),
+        "anglophone": (
+            ".com", ".org", ".net", ".uk", ".us", ".au", "bbc.com", "reuters.com", "apnews.com", "aljazeera.com",
+        ),
     },
     "language_first": {
         "francophone": (
-            ".fr .bj .tg .sn .ci .ml .bf .ne .cd .cm rfi.fr lemonde.fr jeuneafrique.com africanews.com "
-            "24haubenin.com beninwebtv.com fraternite.bj lanationbenin.com"
-        ).split(),
+            ".fr", ".bj", ".tg", ".sn", ".ci", ".ml", ".bf", ".ne", ".cd", ".cm",
+            "rfi.fr", "lemonde.fr", "jeuneafrique.com", "africanews.com", "24haubenin.com", "beninwebtv.com",
+            "fraternite.bj", "lanationbenin.com",
+        ),
         "anglophone": (
-            ".uk .us .au .ca .nz .in .gh .ng .za "
-            "bbc.com reuters.com apnews.com aljazeera.com theguardian.com voanews.com bloomberg.com"
-        ).split(),
+            ".uk", ".us", ".au", ".ca", ".nz", ".in", ".gh", ".ng", ".za",
+            "bbc.com", "reuters.com", "apnews.com", "aljazeera.com", "theguardian.com", "voanews.com", "bloomberg.com",
+        ),
     },
 }
 

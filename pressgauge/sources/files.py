@@ -2,6 +2,7 @@
 
 import secrets
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,11 +52,28 @@ def data_bytes(spark: SparkSession, path: str) -> int:
     return data_files(spark, path).agg(F.zeroifnull(F.sum("length"))).first()[0] if matching(spark, path) else 0
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, after checking it: Spark would fill a missing column with nulls."""
+def read_as_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read Parquet with the columns of its files; None for a folder without any, such as an empty partitioned table."""
     if not exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
-    require_columns(spark.read.parquet(path), schema.names, path)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
+def check_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail if the table's files lack a declared column, which Spark would silently fill with nulls."""
+    stored = read_as_stored(spark, path)
+    if stored is not None:
+        require_columns(stored, schema.names, path)
+
+
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet with a declared schema, after checking that the files have its columns."""
+    check_columns(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

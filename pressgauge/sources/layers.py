@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -109,10 +108,7 @@ def read_gold(spark: SparkSession, candidates: str | Sequence[str]) -> DataFrame
     path = next((candidate for candidate in candidates if files.exists(spark, candidate)), None)
     if path is None:
         raise FileNotFoundError(f"no Gold layer at {' or '.join(candidates)}")
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        # A partitioned layer without rows has no file to take its schema from.
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and files.is_complete(spark, path):
-            return spark.read.schema(GOLD.schema).parquet(path)
-        raise
+    gold = files.read_as_stored(spark, path)
+    if gold is None and not files.is_complete(spark, path):
+        raise FileNotFoundError(f"the Gold layer at {path} was never completed")
+    return spark.read.schema(GOLD.schema).parquet(path) if gold is None else gold

@@ -10,6 +10,7 @@ def read_feed(
     spark: SparkSession, path: str, schema: StructType = schemas.BRONZE, files_per_batch: int | None = 1000
 ) -> DataFrame:
     """Read the folder at ``path``, or a single file, as a stream. A backlog is worked off in several batches."""
+    files.check_columns(spark, path, schema)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

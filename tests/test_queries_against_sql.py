@@ -52,7 +52,9 @@ STATEMENTS = {
     overview.filter_events: overview_sql.FILTER_EVENTS,
     overview.filter_options: overview_sql.FILTER_OPTIONS,
     overview.event_explorer: overview_sql.EVENT_EXPLORER,
+    overview.reporting_lag: overview_sql.REPORTING_LAG,
     overview.monthly_stability: overview_sql.MONTHLY_STABILITY,
+    overview.hidden_tensions: overview_sql.HIDDEN_TENSIONS,
     overview.stability_change: overview_sql.STABILITY_CHANGE,
     overview.country_stability_change: overview_sql.COUNTRY_STABILITY_CHANGE,
     overview.product_score: overview_sql.PRODUCT_SCORE,

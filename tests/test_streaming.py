@@ -68,6 +68,14 @@ def test_stops_and_a_failure_mid_batch_do_not_change_the_result(spark, awkward_d
     expected = run_sql(sql, awkward_dir)
     for _ in range(2):
         assert_same_rows(resume().select(expected.column_names), expected)
+        new_job().compact()
+
+
+def test_a_feed_may_start_empty_but_may_not_lack_a_column(spark, tmp_path):
+    assert read_feed(spark, str(tmp_path)).isStreaming
+    samples.write_parquet(tmp_path / "part.parquet", samples.deliveries({}), schemas.BRONZE)
+    with pytest.raises(schemas.MissingColumnError, match="partition_date"):
+        read_feed(spark, str(tmp_path), jobs.FeedQuality.feed_schema)
 
 
 def test_a_week_that_loses_its_only_event_disappears(spark, tmp_path):
