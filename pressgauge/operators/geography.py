@@ -8,6 +8,9 @@ from pressgauge.functions.places import LATITUDE, LONGITUDE
 from pressgauge.operators.scaling import minmax_scale, scaled_means
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
 
+# Each task nominates a whole map's worth of points for the final merge, so their number must be bounded.
+MOST_MAP_TASKS = 2000
+
 MAP_COLUMNS = (
     EVENT_ID,
     LATITUDE,
@@ -72,7 +75,7 @@ def zone_monthly_tone(events: DataFrame) -> DataFrame:
 def map_points(events: DataFrame, limit: int = 5000) -> DataFrame:
     """The first located events in order of delivery (else of id), as many as a map can show, with their context."""
     order = DELIVERY if DELIVERY in events.columns else EVENT_ID
-    return located(events).orderBy(order).limit(limit).select(*MAP_COLUMNS)
+    return located(events).coalesce(MOST_MAP_TASKS).orderBy(order).limit(limit).select(*MAP_COLUMNS)
 
 
 def tension_index(events: DataFrame, zones: labels.Scale = places.LATITUDE_ZONES) -> DataFrame:

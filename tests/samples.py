@@ -54,7 +54,7 @@ SOUND_DELIVERY = {
     "partition_date": date(2025, 3, 5),
 }
 
-NAMES = ["mayor", " Mayor\t", "\xa0FARMER　", "guild", "", " ", "unknown", "lycée", "lycée", "Ｚ", "𠮷", None]
+NAMES = ["mayor", " Mayor\t", "\xa0FARMER\u3000", "guild", "", " ", "unknown", "lycée", "lycée", "Ｚ", "𠮷", None]
 NAMES += ['say "no", twice', "two\nlines", "back\\slash"]
 TYPE_CODES = ["GOV", "GOV", "BUS", "MNC", "gov", "", " GOV", "Firms", None, *(f"T{n}" for n in range(6))]
 COUNTRY_CODES = ["BEN", "ben", "", None, *(f"X{n}" for n in range(12))]

@@ -62,8 +62,8 @@ def test_hundredths_go_to_even_on_a_tie(spark):
 
 
 def test_names_are_stripped_and_upper_cased_by_unicode_rules(spark):
-    expected = {"\xa0 élan\n　": "ÉLAN", "straße": "STRASSE", "a  b": "A  B", "é": "É", "\t": ""}
-    check(spark, values.uniform_name, "string", expected | {"​x": "​X", None: None})
+    expected = {"\xa0 élan\n\u3000": "ÉLAN", "straße": "STRASSE", "a  b": "A  B", "é": "É", "\t": ""}
+    check(spark, values.uniform_name, "string", expected | {"\u200bx": "\u200bX", None: None})
 
 
 def test_impact_labels(spark):

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from pressgauge.operators import enrichment
+from pressgauge.operators.overview import gold_summary
 from pressgauge.operators.selection import Selection, filter_events
 from pressgauge.operators.signals import weekly_profile
 from pressgauge.queries import actors, geography, layers, learning, media, overview, signals
@@ -78,6 +79,12 @@ def test_a_selection_on_stored_gold_prunes_months_and_needs_one_shuffle(spark, a
     assert plan.count("Exchange") == 1
 
 
+def test_the_gold_summary_scans_once_and_cuts_actors_before_gathering_them(spark, awkward_dir, plan_of, tmp_path):
+    plan = plan_of(gold_summary(read_gold(spark, store_gold(spark, awkward_dir, str(tmp_path)))))
+    assert plan.count("FileScan") == 1
+    assert re.search(r"Exchange hashpartitioning\(section#\d+, \d+\).*\n.*WindowGroupLimit .* Partial", plan)
+
+
 def test_the_extraction_prunes_load_days_and_does_not_shuffle(spark, awkward_dir, plan_of, tmp_path):
     warehouse = Warehouse.store(spark.read.parquet(f"{awkward_dir}/world_events.parquet"), str(tmp_path))
     plan = plan_of(warehouse.extract())

@@ -31,7 +31,7 @@ def stored_bytes(folder: Path, pattern: str) -> int:
 def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     # Made-up strings of the characters that CSV dialects disagree on.
     draw = random.Random(2)
-    alphabet = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "𠮷", "﻿", "\x85", "\0", "null"]
+    alphabet = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "𠮷", "\ufeff", "\x85", "\0", "null"]
     texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(3000)] + ["x" * 100_000, "y"]
     rows = sorted(zip(texts[::2], texts[1::2]))
     written = samples.table(spark, "first string, last string", *rows)
