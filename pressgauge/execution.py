@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from math import ceil
 from typing import Any
 
@@ -10,7 +11,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_STEPS = 8
-MOST_ROWS_PER_PARTITION = 1_000_000
 
 # Events grow about tenfold from Parquet to memory, so this much input makes a partition of some 600 MB.
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
@@ -22,7 +22,7 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the block. Lineage is kept, so a lost executor only costs recomputation.
 
-    The cache is filled first, or concurrent actions would each compute the same partitions.
+    The cache is filled first, so that later plans know its size and partitioning.
     """
     rows.persist()
     try:
@@ -51,14 +51,17 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
-def partitions_for(spark: SparkSession, nb_rows: int, fewest_rows: int) -> int:
-    """How many partitions suit rows that are passed over many times.
+@dataclass(frozen=True)
+class TaskSize:
+    """For one kind of iterative work: the ``fewest`` rows that are worth a task, and the ``most`` that suit one."""
 
-    Every core gets one as long as it holds ``fewest_rows``, enough to be worth a task, and there are
-    more once they would be too large.
-    """
-    busy_cores = min(spark.sparkContext.defaultParallelism, ceil(nb_rows / fewest_rows))
-    return max(2, busy_cores, ceil(nb_rows / MOST_ROWS_PER_PARTITION))
+    fewest: int
+    most: int
+
+    def partitions(self, spark: SparkSession, nb_rows: int, jobs_at_once: int = 1) -> int:
+        """One partition for each core that falls to the job, or fewer or more to keep them within those sizes."""
+        cores = ceil(spark.sparkContext.defaultParallelism / jobs_at_once)
+        return max(2, min(cores, ceil(nb_rows / self.fewest)), ceil(nb_rows / self.most))
 
 
 def spread(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import cached, partitions_for, spread
+from pressgauge.execution import TaskSize, cached, spread
 from pressgauge.ml.encoding import ENCODED, Vocabulary
 from pressgauge.ml.features import FEATURES, LABEL, ROW_ID
 from pressgauge.ml.sampling import SEED, class_weights
@@ -18,7 +18,8 @@ from pressgauge.operators.ranking import top
 # Every tree node holds a count per class, so a label with more values than this is taken for a mistake.
 MAX_CLASSES = 1000
 
-FEWEST_ROWS_PER_TASK = 600
+# Each partition sends statistics for every tree node, so few are best; but a row takes a kilobyte in fitting.
+ROWS_PER_TASK = TaskSize(fewest=600, most=250_000)
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,10 @@ class SentimentClassifier:
     forest: RandomForestClassificationModel | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID) -> Self:
-        """Learn the encoding, the class weights and the forest from ``rows`` alone."""
+    def fit(
+        cls, rows: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID, fits_at_once: int = 1
+    ) -> Self:
+        """Learn encoding, class weights and forest from ``rows`` alone, as one of ``fits_at_once`` on the cluster."""
         balance = sorted(class_weights(rows, test_share=0).take(MAX_CLASSES + 1))
         if len(balance) > MAX_CLASSES:
             raise ValueError(f"{LABEL} has more than {MAX_CLASSES} different values")
@@ -67,7 +70,7 @@ class SentimentClassifier:
         if not classes:
             return cls(vocabulary, classes, None)
 
-        partitions = partitions_for(rows.sparkSession, sum(row.class_rows for row in balance), FEWEST_ROWS_PER_TASK)
+        partitions = ROWS_PER_TASK.partitions(rows.sparkSession, sum(row.class_rows for row in balance), fits_at_once)
         position = F.array_position(F.lit(classes), F.col(LABEL)).cast("int")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
         examples = spread(vocabulary.encode(rows), partitions, key).select(

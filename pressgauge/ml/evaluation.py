@@ -8,9 +8,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressgauge.execution import partitions_for, side_by_side, spread
+from pressgauge.execution import side_by_side, spread
 from pressgauge.functions.values import ColumnOrName
-from pressgauge.ml.classifier import FEWEST_ROWS_PER_TASK, ForestSettings, SentimentClassifier
+from pressgauge.ml.classifier import ROWS_PER_TASK, ForestSettings, SentimentClassifier
 from pressgauge.ml.features import LABEL, ROW_ID, SENTIMENT_CLASSES
 from pressgauge.ml.sampling import FOLDS, stratified_folds, stratified_split
 from pressgauge.sources.scratch import materialize
@@ -31,7 +31,7 @@ class Holdout:
         rows = stratified_split(prepared, key)
         classifier = SentimentClassifier.fit(rows.where("split = 'train'"), settings, key)
         # A row costs far more to predict than to read, so even a table that one task could scan is spread out.
-        partitions = partitions_for(prepared.sparkSession, prepared.count(), FEWEST_ROWS_PER_TASK)
+        partitions = ROWS_PER_TASK.partitions(prepared.sparkSession, prepared.count())
         return cls(spread(rows, partitions, key), classifier)
 
     def outcomes(self) -> DataFrame:
@@ -113,7 +113,7 @@ def cross_validation(
     rows = stratified_folds(prepared, key, folds)
 
     def score(fold: int) -> DataFrame:
-        classifier = SentimentClassifier.fit(rows.where(F.col("fold") != fold), settings, key)
+        classifier = SentimentClassifier.fit(rows.where(F.col("fold") != fold), settings, key, fits_at_once=folds)
         outcomes = count_outcomes(classifier.predict(rows.where(F.col("fold") == fold)))
         return outcomes.agg(
             F.lit(fold).alias("fold"),

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import cached, partitions_for, spread
+from pressgauge.execution import TaskSize, cached, spread
 from pressgauge.ml import centroids
 from pressgauge.ml.sampling import SEED
 
@@ -33,7 +33,7 @@ NEGLIGIBLE = 1e-12
 # the passes. Any factor below 2 still lowers the inertia at every step.
 OVERSHOOT = 1.9
 
-FEWEST_POINTS_PER_TASK = 5000
+POINTS_PER_TASK = TaskSize(fewest=5000, most=2_000_000)
 
 # The tallies of up to this many tasks are fetched as they are; more are first added up by a shuffle.
 MOST_TALLIES_FETCHED = 64
@@ -68,7 +68,7 @@ def best_solutions(
 ) -> dict[int, Solution]:
     """For each k, the start that ends with the lowest inertia. ``columns`` are standardised coordinates."""
     ks = sorted(set(ks))
-    partitions = partitions_for(rows.sparkSession, nb_rows, FEWEST_POINTS_PER_TASK)
+    partitions = POINTS_PER_TASK.partitions(rows.sparkSession, nb_rows)
     with cached(spread(rows.select(key, *columns), partitions, key)) as keyed:
         sample, weights = _seeding_sample(keyed, key, columns, settings.seed)
         if not len(sample):

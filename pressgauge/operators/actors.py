@@ -128,7 +128,8 @@ def actor_degree(edges: DataFrame) -> DataFrame:
 
 
 def _typed_with_tone(events: DataFrame) -> DataFrame:
-    return events.dropna(subset=[*TYPES, "avgtone"])
+    initiator_typed, target_typed = map(F.isnotnull, TYPES)
+    return events.where(initiator_typed & target_typed & F.isnotnull("avgtone"))
 
 
 def _volume_and_tone(volume: str) -> list[Column]:

@@ -59,7 +59,8 @@ EVENT_DAY_COLUMNS = ("event_day", "event_month", "event_week", "source_type")
 
 def derive(events: DataFrame, *names: str, codebook: Codebook = BUILT_IN) -> DataFrame:
     """Add or replace the named columns. Only the dictionaries that they need are loaded."""
-    return events.withColumns({name: DEFINITIONS[name](codebook) for name in names}) if names else events
+    columns = {name: DEFINITIONS[name](codebook) for name in dict.fromkeys(names)}
+    return events.withColumns(columns) if columns else events
 
 
 def with_event_date(silver: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import cached, fixed_plan_session, partitions_for, spread
+from pressgauge.execution import TaskSize, cached, fixed_plan_session, spread
 from pressgauge.operators.actors import NAMES
 from pressgauge.operators.cleaning import UNKNOWN_ACTOR
 from pressgauge.operators.joins import lookup_join, numeric_bytes, size_in_bytes
@@ -18,7 +18,7 @@ from pressgauge.sources.scratch import materialize
 
 # An actor with more outgoing edges than this has them split over several tasks.
 EDGES_PER_SHARD = 250_000
-FEWEST_EDGES_PER_TASK = 20_000
+EDGES_PER_TASK = TaskSize(fewest=20_000, most=2_000_000)
 
 # The steps of the random walk between two stored states.
 STEPS_PER_CHECK = 14
@@ -133,7 +133,7 @@ def _expected_visits(network: Network, damping: float, shortfall: float) -> Data
     after the first, all later steps together give it at most ``2 * g`` of its limit: that tells when to stop.
     """
     spark = network.actors.sparkSession
-    partitions = partitions_for(spark, network.nb_actors + network.nb_links, FEWEST_EDGES_PER_TASK)
+    partitions = EDGES_PER_TASK.partitions(spark, network.nb_actors + network.nb_links)
     looping = fixed_plan_session(spark, partitions)
     moves = materialize(_moves(network, damping), "moves", into=looping)
     visits = moves.where("shards > 0").select("node", F.lit(1.0).alias("visits"), F.col("shards").alias("copies"))

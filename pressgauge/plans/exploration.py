@@ -6,41 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import cached
-from pressgauge.operators import actors, cleaning, enrichment, geography, media, overview, signals, stability
+from pressgauge.execution import side_by_side
+from pressgauge.operators import actors, enrichment, geography, media, overview, signals, stability
 from pressgauge.plans.publishing import publish
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 from pressgauge.sources.layers import read_gold
-from pressgauge.sources.schemas import EVENT_ID
-
-INPUT_COLUMNS = (
-    EVENT_ID,
-    "event_day",
-    "event_month",
-    "source_type",
-    "quadclass",
-    "numarticles",
-    *cleaning.SCORE_LIMITS,
-    *cleaning.COORDINATES,
-    *actors.NAMES,
-    *actors.TYPES,
-)
 
 
 def exploration_report(
     spark: SparkSession, gold_paths: str | Sequence[str], output: str, codebook: Codebook = BUILT_IN
 ) -> DataFrame:
     """Replace the fourteen result tables under ``output``. Returns each one's size, and the input's size and span."""
-    view = enrichment.event_day_view(read_gold(spark, gold_paths), codebook)
-    with cached(view.select(*INPUT_COLUMNS)) as events:
-        stored = publish(_tables_from_events(events), output)
-    days = stored["daily_anomalies"]
-    findings = {
-        "top_daily_peaks": signals.top_daily_peaks(days),
-        "weak_signal": signals.weak_signal(days),
-        "actor_degree": actors.actor_degree(stored["actor_graph_edges"]),
-    }
-    stored |= publish(findings, output)
+    events = enrichment.event_day_view(read_gold(spark, gold_paths), codebook)
+    aggregates, quantiles = side_by_side(
+        spark, lambda: _publish_aggregates(events, output), lambda: _publish_quantiles(events, output)
+    )
+    stored = aggregates | quantiles
 
     sizes = [stored[name].agg(F.lit(name).alias("report_table"), F.count("*").alias("nb_rows")) for name in stored]
     span = F.struct(
@@ -48,22 +29,34 @@ def exploration_report(
         F.min("event_day").alias("first_day"),
         F.max("event_day").alias("last_day"),
     )
-    report = reduce(DataFrame.union, sizes).withColumn("input", days.agg(span).scalar())
+    report = reduce(DataFrame.union, sizes).withColumn("input", stored["daily_anomalies"].agg(span).scalar())
     return report.select("report_table", "nb_rows", "input.*")
 
 
-def _tables_from_events(events: DataFrame) -> dict[str, DataFrame]:
-    tones = media.tone_distribution(events)
-    return {
+def _publish_aggregates(events: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Publish the tables that scan the events, and then those that follow from them."""
+    scans = {
         "daily_anomalies": signals.daily_anomalies(events),
         "current_product_score": stability.current_product_score(events),
         "monthly_product_score": stability.monthly_product_score(events),
         "quad_month_matrix": overview.quad_month_matrix(events),
         "actor_type_tone_matrix": actors.actor_type_tone_matrix(events),
         "actor_graph_edges": actors.actor_graph_edges(events),
-        "tone_box_stats": media.tone_box_stats(tones),
-        "source_summary": media.source_summary(tones),
         "monthly_source_divergence": media.monthly_source_divergence(events),
         "zone_tension": geography.zone_tension(events),
         "tension_index": geography.tension_index(events),
     }
+    stored = publish(scans, output)
+    findings = {
+        "top_daily_peaks": signals.top_daily_peaks(stored["daily_anomalies"]),
+        "weak_signal": signals.weak_signal(stored["daily_anomalies"]),
+        "actor_degree": actors.actor_degree(stored["actor_graph_edges"]),
+    }
+    return stored | publish(findings, output)
+
+
+def _publish_quantiles(events: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Publish the two tables that share one ranking of the tones."""
+    tones = media.tone_distribution(events)
+    tables = {"tone_box_stats": media.tone_box_stats(tones), "source_summary": media.source_summary(tones)}
+    return publish(tables, output)

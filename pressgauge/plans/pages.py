@@ -1,37 +1,18 @@
 """The tables behind the dashboard's four pages, and the CSV export.
 
-Each job takes the serving view, applies the selection before any statistic, writes its tables under
-``output`` and returns what the page says about them.
+Each job takes the serving view over stored events, applies the selection before any statistic, writes its
+tables under ``output`` and returns what the page says about them. Every table scans just the few Parquet
+columns that it needs, which is faster than filling a cache with all of them.
 """
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import cached
 from pressgauge.operators import actors, geography, media, overview, signals, stability
 from pressgauge.operators.selection import EXPLORER_COLUMNS, Selection, event_explorer, filter_events
 from pressgauge.plans.publishing import publish
 from pressgauge.sources import csv_files
 from pressgauge.sources.codebook import BUILT_IN, Codebook
-from pressgauge.sources.schemas import DELIVERY
-
-# The columns that each page reads. Only these are cached while its tables are written.
-MEASURES = ("avgtone", "goldsteinscale", "quadclass")
-SIGNALS_INPUT = (*MEASURES, "semaine", "mois", "stability_index", "sentiment_proxy", "quad_class_label", "pilier")
-INFLUENCE_INPUT = (*MEASURES, *actors.NAMES, *actors.TYPES, "actor1countrycode", "actor2countrycode")
-MEDIA_GEO_INPUT = (
-    *MEASURES,
-    *geography.MAP_COLUMNS,
-    DELIVERY,
-    "mois",
-    "stability_index",
-    "sentiment_proxy",
-    "source_type",
-    "media_lang_group",
-)
-ALERT_INPUT = (*MEASURES, "semaine", *(source for source, _, _ in EXPLORER_COLUMNS))
 
 CROSSTAB_ROWS = 15
 
@@ -41,16 +22,16 @@ def signals_page(events: DataFrame, output: str, selection: Selection = Selectio
 
     The columns of a finding that the data does not give are null.
     """
-    with _selected(events, selection, SIGNALS_INPUT) as selected:
-        tables = {
-            "headline_kpis": overview.headline_kpis(selected),
-            "weekly_anomalies": signals.weekly_anomalies(selected),
-            "monthly_stability": stability.monthly_stability(selected),
-            "monthly_quad_counts": overview.monthly_quad_counts(selected),
-            "monthly_sentiment_share": overview.monthly_sentiment_share(selected),
-            "pillar_counts": selected.groupBy("pilier").agg(F.count("*").alias("nb_events")),
-        }
-        stored = publish(tables, output)
+    selected = filter_events(events, selection)
+    tables = {
+        "headline_kpis": overview.headline_kpis(selected),
+        "weekly_anomalies": signals.weekly_anomalies(selected),
+        "monthly_stability": stability.monthly_stability(selected),
+        "monthly_quad_counts": overview.monthly_quad_counts(selected),
+        "monthly_sentiment_share": overview.monthly_sentiment_share(selected),
+        "pillar_counts": selected.groupBy("pilier").agg(F.count("*").alias("nb_events")),
+    }
+    stored = publish(tables, output)
     peak = signals.peak_week(stored["weekly_anomalies"])
     change = stability.stability_change(stored["monthly_stability"])
     findings = peak.unionByName(change, allowMissingColumns=True)
@@ -65,36 +46,35 @@ def influence_page(
     home: str = actors.HOME_COUNTRY,
 ) -> DataFrame:
     """Publish the actor page. Returns its main relations."""
-    with _selected(events, selection, INFLUENCE_INPUT) as selected:
-        crosstab = actors.actor_type_crosstab(selected, codebook)
-        tables = {
-            "top_actors": actors.top_actors(selected),
-            "foreign_countries": actors.foreign_countries(selected, home=home),
-            "actor_type_crosstab": crosstab.orderBy(F.desc("nb_events"), "a1_label", "a2_label").limit(CROSSTAB_ROWS),
-            "top_relations": actors.top_relations(selected),
-        }
-        return publish(tables, output)["top_relations"]
+    selected = filter_events(events, selection)
+    crosstab = actors.actor_type_crosstab(selected, codebook)
+    tables = {
+        "top_actors": actors.top_actors(selected),
+        "foreign_countries": actors.foreign_countries(selected, home=home),
+        "actor_type_crosstab": crosstab.orderBy(F.desc("nb_events"), "a1_label", "a2_label").limit(CROSSTAB_ROWS),
+        "top_relations": actors.top_relations(selected),
+    }
+    return publish(tables, output)["top_relations"]
 
 
 def media_geo_page(events: DataFrame, output: str, selection: Selection = Selection()) -> DataFrame:
     """Publish the media and geography page. Returns the zones with the most and the least conflict."""
-    with _selected(events, selection, MEDIA_GEO_INPUT) as selected:
-        tables = {
-            "source_tone_gap": media.source_tone_gap(selected),
-            "tone_by_language": media.tone_by_language(selected),
-            "source_bias": media.source_bias(selected),
-            "map_points": geography.map_points(selected),
-            "zone_stats": geography.zone_stats(selected),
-            "zone_monthly_tone": geography.zone_monthly_tone(selected),
-        }
-        return geography.zone_extremes(publish(tables, output)["zone_stats"])
+    selected = filter_events(events, selection)
+    tables = {
+        "source_tone_gap": media.source_tone_gap(selected),
+        "tone_by_language": media.tone_by_language(selected),
+        "source_bias": media.source_bias(selected),
+        "map_points": geography.map_points(selected),
+        "zone_stats": geography.zone_stats(selected),
+        "zone_monthly_tone": geography.zone_monthly_tone(selected),
+    }
+    return geography.zone_extremes(publish(tables, output)["zone_stats"])
 
 
 def alert_page(events: DataFrame, output: str, selection: Selection = Selection()) -> DataFrame:
     """Publish the alert feed and the event explorer. Returns one row that counts what they hold."""
-    with _selected(events, selection, ALERT_INPUT) as selected:
-        tables = {"alert_feed": signals.alert_feed(selected), "event_explorer": event_explorer(selected)}
-        stored = publish(tables, output)
+    selected = filter_events(events, selection)
+    stored = publish({"alert_feed": signals.alert_feed(selected), "event_explorer": event_explorer(selected)}, output)
     explorer_rows = stored["event_explorer"].agg(F.count("*")).scalar()
     return signals.alert_counts(stored["alert_feed"]).withColumn("explorer_rows", explorer_rows)
 
@@ -107,8 +87,3 @@ def export_events_csv(events: DataFrame, output: str, selection: Selection = Sel
     path = f"{output}/events_csv"
     csv_files.write_csv(export, path)
     return csv_files.read_csv(events.sparkSession, path, export.schema).toDF(*explorer.columns)
-
-
-def _selected(events: DataFrame, selection: Selection, columns: tuple[str, ...]) -> AbstractContextManager[DataFrame]:
-    present = [name for name in events.columns if name.lower() in columns]
-    return cached(filter_events(events, selection).select(*present))

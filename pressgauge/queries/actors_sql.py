@@ -97,3 +97,20 @@ ACTOR_DEGREE = f"""
 SELECT actor, count(*) AS degree FROM (SELECT unnest([actor_a, actor_b]) AS actor FROM ({ACTOR_GRAPH_EDGES}))
 GROUP BY actor
 """
+
+ACTOR_COMPONENTS = f"""
+WITH RECURSIVE {DATED}, edges AS (
+    SELECT DISTINCT least(actor1name, actor2name) AS a, greatest(actor1name, actor2name) AS b
+    FROM events WHERE actor1name NOT IN ('UNKNOWN', '') AND actor2name NOT IN ('UNKNOWN', '')
+), ends AS MATERIALIZED (
+    SELECT a AS actor, b AS neighbour FROM edges UNION ALL SELECT b, a FROM edges
+), smallest(actor, component) USING KEY (actor) AS (
+    SELECT DISTINCT actor, actor FROM ends
+    UNION ALL
+    SELECT ends.neighbour, min(changed.component)
+    FROM smallest changed JOIN ends USING (actor) JOIN recurring.smallest known ON known.actor = ends.neighbour
+    WHERE changed.component < known.component GROUP BY ends.neighbour
+)
+SELECT actor, degree, component, count(*) OVER (PARTITION BY component) AS component_size
+FROM smallest JOIN (SELECT actor, count(*) AS degree FROM ends GROUP BY actor) USING (actor)
+"""

@@ -8,26 +8,30 @@ from pressgauge.queries.inputs import clean_events, output_folder, raw_events, s
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.sources.layers import BRONZE, GOLD, SILVER, LayerStore, read_gold
 from pressgauge.sources.schemas import EVENT_ID
-from pressgauge.sources.warehouse import Warehouse
+from pressgauge.sources.warehouse import Extraction, Warehouse
 
 
-def scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_events(spark: SparkSession, data_dir: str, extraction: Extraction = Extraction()) -> DataFrame:
     """The home country's usable events of one year, straight from the warehouse and without storing them."""
-    return _warehouse(spark, data_dir).extract()
+    return _warehouse(spark, data_dir).extract(extraction)
 
 
-def estimate_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def estimate_extraction(
+    spark: SparkSession, data_dir: str, output: str | None = None, extraction: Extraction = Extraction()
+) -> DataFrame:
     """Describe the warehouse and estimate the extraction. A flat table is first stored partitioned by load day."""
     folder, warehouse = output_folder(spark, output), _warehouse(spark, data_dir)
     if not warehouse.by_load_day:
         warehouse = Warehouse.store(spark.read.parquet(warehouse.path), f"{folder}/warehouse")
-    return layers.run_layers(LayerStore(spark, folder), warehouse, layers.Mode.ESTIMATE).result
+    return layers.run_layers(LayerStore(spark, folder), warehouse, layers.Mode.ESTIMATE, extraction).result
 
 
-def extract_bronze(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extract_bronze(
+    spark: SparkSession, data_dir: str, output: str | None = None, extraction: Extraction = Extraction()
+) -> DataFrame:
     """Store the home country's usable events of one year as Bronze, and return the layer."""
     store = _store(spark, output)
-    layers.build_bronze(store, _warehouse(spark, data_dir))
+    layers.build_bronze(store, _warehouse(spark, data_dir), extraction)
     return store.read(BRONZE)
 
 

@@ -116,10 +116,12 @@ def score_with_stored_models(spark: SparkSession, data_dir: str, output: str | N
     return models.score(clean_events(spark, data_dir, "pilier_label"))
 
 
-def run_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_training(
+    spark: SparkSession, data_dir: str, output: str | None = None, clusters: int = clustering.CLUSTERS
+) -> DataFrame:
     """Run the whole training job on the training files' lines, and summarise it in one row."""
     lines_path = table_path(data_dir, "training_csv")
-    return training.run_training(spark, lines_path, output_folder(spark, output), input_format="lines")
+    return training.run_training(spark, lines_path, output_folder(spark, output), clusters, input_format="lines")
 
 
 def _assigned_rows(spark: SparkSession, data_dir: str) -> DataFrame:

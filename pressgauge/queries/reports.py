@@ -4,45 +4,55 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pressgauge.operators import actors, geography
 from pressgauge.operators.enrichment import DEFINITIONS
-from pressgauge.operators.selection import Selection
+from pressgauge.operators.selection import EXPLORER_COLUMNS, Selection, filter_events
 from pressgauge.plans import exploration, pages
 from pressgauge.queries.inputs import output_folder, serving_events, store_gold
 from pressgauge.sources.codebook import StoredCodebook
+from pressgauge.sources.schemas import DELIVERY
+from pressgauge.sources.scratch import materialize
 
 ALL = Selection()
 
+# The columns that each page reads. They are stored once, so that its tables share one cleaning of the raw events.
+MEASURES = ("avgtone", "goldsteinscale", "quadclass")
+RATINGS = ("mois", "stability_index", "sentiment_proxy", "pilier")
+SIGNALS_INPUT = (*MEASURES, *RATINGS, "semaine", "quad_class_label")
+INFLUENCE_INPUT = (*MEASURES, *actors.NAMES, *actors.TYPES, "actor1countrycode", "actor2countrycode")
+MEDIA_GEO_INPUT = (*MEASURES, *RATINGS, *geography.MAP_COLUMNS, DELIVERY, "source_type", "media_lang_group")
+ALERT_INPUT = (*MEASURES, "semaine", *(source for source, _, _ in EXPLORER_COLUMNS))
+
 
 def signals_page(spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL) -> DataFrame:
     """Publish the signals and stability page, and state the peak week and the change in stability."""
-    events = _page_events(spark, data_dir, pages.SIGNALS_INPUT)
-    return pages.signals_page(events, output_folder(spark, output), chosen)
+    events = materialize(_selected(spark, data_dir, chosen, SIGNALS_INPUT), "events")
+    return pages.signals_page(events, output_folder(spark, output))
 
 
 def influence_page(spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL) -> DataFrame:
     """Publish the actor page, and rank its fifteen main relations."""
-    events = _page_events(spark, data_dir, pages.INFLUENCE_INPUT)
-    return pages.influence_page(events, output_folder(spark, output), chosen, StoredCodebook(spark, data_dir))
+    events = materialize(_selected(spark, data_dir, chosen, INFLUENCE_INPUT), "events")
+    return pages.influence_page(events, output_folder(spark, output), codebook=StoredCodebook(spark, data_dir))
 
 
 def media_geo_page(spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL) -> DataFrame:
     """Publish the media and geography page, and name the zones with the most and the least conflict."""
-    events = _page_events(spark, data_dir, pages.MEDIA_GEO_INPUT)
-    return pages.media_geo_page(events, output_folder(spark, output), chosen)
+    events = materialize(_selected(spark, data_dir, chosen, MEDIA_GEO_INPUT), "events")
+    return pages.media_geo_page(events, output_folder(spark, output))
 
 
 def alert_page(spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL) -> DataFrame:
     """Publish the alert feed and the event explorer, and count the alerts by level."""
-    events = _page_events(spark, data_dir, pages.ALERT_INPUT)
-    return pages.alert_page(events, output_folder(spark, output), chosen)
+    events = materialize(_selected(spark, data_dir, chosen, ALERT_INPUT), "events")
+    return pages.alert_page(events, output_folder(spark, output))
 
 
 def export_events_csv(
     spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL
 ) -> DataFrame:
     """Export the event explorer as CSV, and return the records as read back."""
-    events = _page_events(spark, data_dir, pages.ALERT_INPUT)
-    return pages.export_events_csv(events, output_folder(spark, output), chosen)
+    return pages.export_events_csv(_selected(spark, data_dir, chosen, ALERT_INPUT), output_folder(spark, output))
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,6 +62,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output: str | None =
     return exploration.exploration_report(spark, gold_path, folder, StoredCodebook(spark, data_dir))
 
 
-def _page_events(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def _selected(spark: SparkSession, data_dir: str, chosen: Selection, columns: Sequence[str]) -> DataFrame:
     derived = [name for name in columns if name in DEFINITIONS]
-    return serving_events(spark, data_dir, "pilier", "sentiment_proxy", *derived)
+    events = serving_events(spark, data_dir, "pilier", "sentiment_proxy", *derived)
+    return filter_events(events, chosen).select(*dict.fromkeys(columns))

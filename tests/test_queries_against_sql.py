@@ -84,6 +84,7 @@ STATEMENTS = {
     actors.actor_type_tone_matrix: actors_sql.ACTOR_TYPE_TONE_MATRIX,
     actors.actor_graph_edges: actors_sql.ACTOR_GRAPH_EDGES,
     actors.actor_degree: actors_sql.ACTOR_DEGREE,
+    actors.actor_components: actors_sql.ACTOR_COMPONENTS,
     media.tone_by_source: media_sql.TONE_BY_SOURCE,
     media.source_tone_gap: media_sql.SOURCE_TONE_GAP,
     media.tone_by_language: media_sql.TONE_BY_LANGUAGE,

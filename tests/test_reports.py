@@ -4,9 +4,13 @@ import csv
 
 import pytest
 
+from pressgauge.operators.enrichment import serving_view
+from pressgauge.plans import pages
 from pressgauge.plans.exploration import exploration_report
 from pressgauge.queries import actors_sql, geography_sql, media_sql, overview_sql, reports, reports_sql, signals_sql
-from pressgauge.queries.inputs import WATCH_LIST
+from pressgauge.queries.inputs import WATCH_LIST, store_gold
+from pressgauge.sources.codebook import StoredCodebook
+from pressgauge.sources.layers import read_gold
 from tests.comparing import assert_same_rows, run_sql
 
 WRITTEN_TABLES = {
@@ -37,6 +41,14 @@ WRITTEN_TABLES = {
     reports.exploration_report: reports_sql.EXPLORATION_TABLES,
 }
 
+PAGES = ["signals_page", "influence_page", "media_geo_page", "alert_page", "export_events_csv"]
+
+
+@pytest.fixture(scope="module")
+def stored_view(spark, awkward_dir, tmp_path_factory):
+    gold = read_gold(spark, store_gold(spark, awkward_dir, str(tmp_path_factory.mktemp("layers"))))
+    return serving_view(gold, StoredCodebook(spark, awkward_dir))
+
 
 @pytest.mark.parametrize("job", WRITTEN_TABLES, ids=lambda job: job.__name__)
 def test_written_tables_equal_their_sql_and_replace_earlier_ones(spark, awkward_dir, tmp_path, job):
@@ -55,6 +67,12 @@ def test_a_selection_applies_before_the_statistics(spark, data_dir, tmp_path):
     assert counts.explorer_rows == run_sql(overview_sql.FILTER_EVENTS, data_dir).num_rows
 
 
+@pytest.mark.parametrize("name", PAGES)
+def test_a_page_over_stored_gold_equals_the_one_over_raw_events(spark, awkward_dir, stored_view, tmp_path, name):
+    from_gold = getattr(pages, name)(stored_view, str(tmp_path), WATCH_LIST)
+    assert_same_rows(from_gold, getattr(reports, name)(spark, awkward_dir, chosen=WATCH_LIST))
+
+
 def test_each_exported_file_has_the_display_headings(spark, awkward_dir, tmp_path):
     exported = reports.export_events_csv(spark, awkward_dir, str(tmp_path), WATCH_LIST)
     records = 0
