@@ -22,7 +22,7 @@ def estimate_extraction(
     """Describe the warehouse and estimate the extraction. A flat table is first stored partitioned by load day."""
     folder, warehouse = output_folder(spark, output), _warehouse(spark, data_dir)
     if not warehouse.by_load_day:
-        warehouse = Warehouse.store(spark.read.parquet(warehouse.path), f"{folder}/warehouse")
+        warehouse = Warehouse.store(spark.read.parquet(warehouse.path), folder)
     return layers.run_layers(LayerStore(spark, folder), warehouse, layers.Mode.ESTIMATE, extraction).result
 
 

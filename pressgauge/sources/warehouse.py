@@ -52,8 +52,9 @@ class Warehouse:
         return cls(spark, layout["location"], LOAD_DAY in layout.get("partition_columns", ()), tuple(clustering))
 
     @classmethod
-    def store(cls, events: DataFrame, path: str) -> Self:
-        """Store events with one partition per load day. Rebalancing splits a busy day over several writers."""
+    def store(cls, events: DataFrame, folder: str) -> Self:
+        """Store events as ``folder/warehouse``, by load day. Rebalancing splits a busy day over several writers."""
+        path = f"{folder}/warehouse"
         files.write_table(events.hint("rebalance", LOAD_DAY), path, LOAD_DAY)
         return cls(events.sparkSession, path, by_load_day=True)
 
