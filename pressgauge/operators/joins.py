@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType
 
 from pressgauge.execution import shuffle_partitions
+from pressgauge.functions.names import quoted, spare_name
 
 # The most that is ever broadcast, as measured by ``size_in_bytes``.
 BROADCAST_BYTES = 64 * 2**20
@@ -16,6 +17,9 @@ BROADCAST_BYTES = 64 * 2**20
 HOT_SHARE = 0.001
 MOST_SALTS = 1000
 
+# The types that a salt is drawn from. Spark cannot hash maps or variants, at any depth.
+HASHABLE = (BinaryType, BooleanType, DatetimeType, NumericType, StringType)
+
 ROW_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
 
@@ -66,9 +70,11 @@ def lookup_join(
     hot_keys = keys.freqItems(["key"], HOT_SHARE).first()[0]
     copies = F.when(key.isin(hot_keys), min(MOST_SALTS, shuffle_partitions(rows.sparkSession))).otherwise(1)
     # The salt depends on the row alone, so a task that is run again sends each row to the same place.
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), copies))
-    copied_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted_rows.join(copied_table.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+    flat = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, HASHABLE))
+    salt = spare_name(rows, "salt")
+    salted_rows = rows.withColumn(salt, F.pmod(F.hash(*on, *flat), copies))
+    copied_table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted_rows.join(copied_table.hint("merge"), [*on, salt], "left").drop(salt)
 
 
 def sharing_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
