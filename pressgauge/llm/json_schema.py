@@ -72,10 +72,10 @@ def _own_violations(node: Column) -> Column:
         }
         own = F.array(*(F.when(test, F.concat(F.lit(f"{name} at "), node.path)) for name, test in broken.items()))
         absent = F.array_except(_keyword(node, "required", "array<string>"), F.json_object_keys(spelled))
-        absent = F.transform(F.coalesce(absent, F.array()), lambda key: F.format_string("required at %s.%s", node.path, key))
-        return F.concat(F.filter(own, lambda violation: violation.isNotNull()), absent)
+        absent = F.transform(absent, lambda key: F.format_string("required at %s.%s", node.path, key))
+        return F.concat(F.filter(own, lambda violation: violation.isNotNull()), F.coalesce(absent, F.array()))
 
-    return let(F.to_json(node.value), lambda spelled: let(_type_names(node, spelled), lambda types: check(spelled, types)))
+    return let(F.to_json(node.value), lambda text: let(_type_names(node, text), lambda types: check(text, types)))
 
 
 def _parts(node: Column) -> Column:

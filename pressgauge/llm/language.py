@@ -92,8 +92,8 @@ def fit_language_model(
 
     draw = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), lookup("lang", sizes, F.lit(1)))
     model = lookup("lang", {language: index for index, language in enumerate(sizes)}, F.lit(None))
-    texts = examples.where(draw < settings.docs_per_language).select(model.alias("model"), _letters("text").alias("text"))
-    words = materialize(count_words(texts), "words")
+    drawn = examples.where(draw < settings.docs_per_language)
+    words = materialize(count_words(drawn.select(model.alias("model"), _letters("text").alias("text"))), "words")
     counts = fit_piece_counts(words, len(sizes), trie, vocabulary.prior, settings.iterations)
     return LanguageModel(tuple(sizes), trie, log_shares(counts))
 

@@ -45,8 +45,8 @@ class MixPlan:
             times_passed = stretch.epochs + F.when(_draw(self.seed) <= stretch.last_draw, 1).otherwise(0)
             return F.concat(taken_for, F.array_repeat(stretch.source, times_passed - F.size(taken_for)))
 
-        taken_for = F.aggregate(stretches, F.array().cast("array<string>"), add_stretch)
-        return planned.withColumn("taken_for", taken_for).withColumn("copies", F.size("taken_for")).drop(pattern, stretches)
+        taken = planned.withColumn("taken_for", F.aggregate(stretches, F.array().cast("array<string>"), add_stretch))
+        return taken.withColumn("copies", F.size("taken_for")).drop(pattern, stretches)
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """One row for each time that a document is taken, with its ``copy`` from 0 and the source ``taken_for``."""

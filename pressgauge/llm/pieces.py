@@ -126,4 +126,4 @@ def _read_sentencepiece(path: Path) -> dict[bytes, float]:
     scores = np.array([model.get_score(index) for index in ids])
     ranked = np.array_equal(scores, np.rint(scores))
     weights = 1 / (np.clip(-scores, 0, len(ids)) + RANK_OFFSET) if ranked else np.exp(scores)
-    return {model.id_to_piece(index).replace("▁", " ").encode(): weight for index, weight in zip(ids, weights.tolist())}
+    return dict(zip((model.id_to_piece(index).replace("▁", " ").encode() for index in ids), weights.tolist()))

@@ -32,8 +32,8 @@ class BoostingSettings:
     It is the lowest score, not below ``min_score``, from which on at least ``precision`` of the candidates are true.
     """
 
-    trees: int = 20
-    depth: int = 5
+    trees: int = 12
+    depth: int = 6
     learning_rate: float = 0.5
     calibration_fold: int = 4
     precision: float = 0.98
@@ -84,8 +84,8 @@ def fit_detector(labelled: DataFrame, settings: BoostingSettings = BoostingSetti
     Null spans are none. Without true and false candidates to learn from, only certain spans will be found.
     """
     proposed = labelled.select("text", "spans", F.explode(candidates(text_or_empty("text"))).alias("candidate"))
-    candidate = F.col("candidate")
-    is_true = F.exists("spans", lambda it: (it.kind == candidate.kind) & (it.start == candidate.start) & (it.end == candidate.end))
+    found = F.col("candidate")
+    is_true = F.exists("spans", lambda it: (it.kind == found.kind) & (it.start == found.start) & (it.end == found.end))
     examples = proposed.select(
         "candidate",
         F.coalesce(is_true, F.lit(False)).cast("int").alias("label"),

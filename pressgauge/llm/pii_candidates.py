@@ -49,7 +49,7 @@ GENEROUS = (
     Generator("ip", COLONS, r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}"),
     Generator("card", DIGIT, r"(?<![0-9])[0-9]{13,19}(?![0-9])"),
     Generator("card", DIGIT, r"(?<![0-9])[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?(?![0-9])"),
-    Generator("phone", DIGIT, r"(?<![0-9])(?:\+?1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    Generator("phone", DIGIT, r"(?<!\d)(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
     Generator("phone", DIGIT, r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
 )
 
@@ -95,7 +95,8 @@ def certain_spans(text: Column) -> Column:
     def passes(match: Column) -> Column:
         nb_digits = count_characters(match.value, "0-9")
         card = F.when(nb_digits.between(16, 19), luhn_remainder(match.value) == 0)
-        return _by_kind(match.kind, email=F.lit(True), ip=_is_ipv4(match.value), card=card, phone=nb_digits.between(8, 15))
+        phone = nb_digits.between(8, 15)
+        return _by_kind(match.kind, email=F.lit(True), ip=_is_ipv4(match.value), card=card, phone=phone)
 
     return F.transform(F.filter(_generate(text, CERTAIN), passes), lambda match: record(**_span_fields(match)))
 
@@ -165,7 +166,7 @@ def _features(match: Column, groups: Column) -> dict[str, Column]:
         email=value.rlike(r"\P{L}(?!(?i:png|jpe?g|gif|svg|webp|css|js)\z)\p{L}{2,}\z"),
         ip=_is_ipv4(value) | value.rlike(r"\A(?:[^:]+:){7}[^:]+\z|\A[0-9A-Fa-f]{4}(?::[^:]+)*::[^:]"),
         card=luhn_remainder(value) == 0,
-        phone=value.rlike(r"\A(?:\+?1[ .-])?\(?[0-9]{3}(?:\) ?|[.-])[0-9]{3}[.-][0-9]{4}\z|\A0[0-9](?:[ .][0-9]{2}){4}\z"),
+        phone=value.rlike(r"\A(?:\+?1[ .-])?\(?\d{3}(?:\) ?|[.-])\d{3}[.-]\d{4}\z|\A0\d(?:[ .]\d{2}){4}\z"),
     )
     features = {
         "kind_number": kind_number(match.kind),

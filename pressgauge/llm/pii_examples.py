@@ -14,24 +14,37 @@ from pressgauge.llm.pii_candidates import luhn_remainder
 
 # Formats that are personal data unless the text says that they are something else.
 TELLING_FORMATS = {
-    "email": ("~.~@~.org", "~é.##@~#.~.com", "~ü@~.de", "~ [at] ~ [dot] com", "~(at)~.net", "~ at ~ dot org", "~ @ ~.fr"),
-    "ip": ("¤.¤.¤.¤", "¤[.]¤[.]¤[.]¤", "2¬¬¬:¬¬¬:¬¬¬¬:¬:¬¬¬¬:¬¬:¬¬¬¬:¬¬¬¬", "2001:db8::¬¬¬", "fe80::¬¬¬¬:¬¬¬:¬¬¬¬"),
-    "card": ("§##############✓", "4### #### #### ###✓", "5###-####-####-###✓", "37############✓", "34## ###### ####✓"),
-    "phone": ("+1 (###) §##-####", "(§##) §##-####", "§##-§##-####", "§##.§##.####", "0§ ## ## ## ##", "+§# ### ######"),
+    "email": (
+        "~.~@~.org", "~é.##@~#.~.com", "~ü@~.de", "~ [at] ~ [dot] com", "~(at)~.net", "~ at ~ dot org", "~ @ ~.fr",
+    ),
+    "ip": (
+        "¤.¤.¤.¤", "¤[.]¤[.]¤[.]¤", "2¬¬¬:¬¬¬:¬¬¬¬:¬:¬¬¬¬:¬¬:¬¬¬¬:¬¬¬¬",
+        "2001:db8::¬¬¬", "fe80::¬¬¬¬:¬¬¬:¬¬¬¬",
+    ),
+    "card": (
+        "§##############✓", "4### #### #### ###✓", "5###-####-####-###✓", "37############✓",
+        "34## ###### ####✓",
+    ),
+    "phone": (
+        "+1 (###) §##-####", "(§##) §##-####", "§##-§##-####", "§##.§##.####", "0§ ## ## ## ##",
+        "+§# ### ######",
+    ),
 }
 
 # Formats that are personal data only where the text announces it.
 PLAIN_FORMATS = {
     "card": ("################", "#### #### #### ####", "####-####-####-####"),
-    "phone": ("§#########", "§##-####", "0§# #######", "0§##/######", "§## ### ###", "0§########", "(0§#) #### ####"),
+    "phone": (
+        "§#########", "§##-####", "0§# #######", "0§##/######", "§## ### ###", "0§########", "(0§#) #### ####",
+    ),
 }
 
 # Dates, times, amounts, versions, hashes, file names and lists that the generators also propose.
 DECOYS = (
-    *("20##-0§-1#", "1#.0§.20##", "0§/1#/19##", "20##-0§-2# 1#:3#:4#", "1#:2#:5#", "19##-20##", "(19##-20##)"),
-    *("§.###.###", "§#.######", "###.## ###.##", "978-#-##-######-#", "17###########", "§ ## ### # ## ###"),
-    *("v§.#.#.¤", "1.3.6.1.#.#.¤", "§.#.3##.9##", "¬¬:¬¬:¬¬:¬¬:¬¬:¬¬", "a¬#########f¬¬", "#######c¬¬¬", "¬e#############✓d"),
-    *("~@2x.png", "~@§.#.#", "§ @ §.##", "~::add", "§### §### §###"),
+    "20##-0§-1#", "1#.0§.20##", "0§/1#/19##", "20##-0§-2# 1#:3#:4#", "1#:2#:5#", "19##-20##", "(19##-20##)",
+    "§.###.###", "§#.######", "###.## ###.##", "978-#-##-######-#", "17###########", "§ ## ### # ## ###",
+    "v§.#.#.¤", "1.3.6.1.#.#.¤", "§.#.3##.9##", "¬¬:¬¬:¬¬:¬¬:¬¬:¬¬", "a¬#########f¬¬",
+    "#######c¬¬¬", "¬e#############✓d", "~@2x.png", "~@§.#.#", "§ @ §.##", "~::add", "§### §### §###",
 )
 
 ANNOUNCING_LEADS = {
@@ -83,7 +96,8 @@ def _situations() -> list[dict]:
             for shape in shapes:
                 cases.append((kind, shape, ANNOUNCING_LEADS[kind], TAILS))
                 cases.append((kind if kind == "email" else None, shape, DENYING_LEADS, TAILS))
-                cases.append((kind if telling else None, shape, NEUTRAL_LEADS, TAILS if telling else TAILS + UNIT_TAILS))
+                tails = TAILS if telling else TAILS + UNIT_TAILS
+                cases.append((kind if telling else None, shape, NEUTRAL_LEADS, tails))
     any_lead = NEUTRAL_LEADS * 4 + DENYING_LEADS + ("call on ", "server time ", "card expires ")
     cases += [(None, shape, any_lead, TAILS + UNIT_TAILS) for shape in DECOYS]
     return [dict(zip(("kind", "format", "leads", "tails"), case)) for case in cases]

@@ -69,7 +69,8 @@ class DecisionList:
         measured = with_fields(docs, record(statistics=text_statistics(text)))
         failure = limits.failure(F.col("statistics"))
         reason = F.coalesce(failure, self.first_match("statistics"))
-        return measured.withColumns({"base_failed": failure.isNotNull(), "rejected_by": reason, "kept": reason.isNull()})
+        verdict = {"base_failed": failure.isNotNull(), "rejected_by": reason, "kept": reason.isNull()}
+        return measured.withColumns(verdict)
 
 
 def learn_decision_list(

@@ -83,7 +83,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """
     groups = near_duplicate_groups(docs, settings).where(F.col("doc_id").isNotNull())
     stays = spare_name(docs, "stays")
-    verdicts = groups.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id)").alias(stays), F.count("*").alias("n"))
+    names_group = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    verdicts = groups.groupBy("doc_id").agg(names_group.alias(stays), F.count("*").alias("n"))
     exceptions = materialize(verdicts.where(~F.col(stays) | (F.col("n") > 1)).drop("n"), "duplicates")
 
     marked = lookup_join(docs, exceptions, ["doc_id"])

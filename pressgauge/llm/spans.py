@@ -22,11 +22,11 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
         reach = F.pow(2, level).cast("int")
         return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - reach), F.lit(0))))
 
-    return let(numbers, lambda bound: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1))), bound, sweep))
+    return let(numbers, lambda it: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(it) + 1))), it, sweep))
 
 
 def find_matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping ``MATCHES``, each with the text ``before`` and ``after`` it, up to its neighbours."""
+    """The leftmost non-overlapping ``MATCHES``, each with what is ``before`` and ``after`` it, up to the next."""
 
     def locate(values: Column, gaps: Column) -> Column:
         ends = running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)), operator.add)
@@ -48,7 +48,7 @@ def with_covered(spans: Column) -> Column:
     """For spans ordered by start: each ``span``, and how far the text is ``covered`` by those before it."""
 
     def attach(reach: Column) -> Column:
-        return F.transform(spans, lambda span, at: record(span=span, covered=F.coalesce(F.get(reach, at - 1), F.lit(0))))
+        return F.transform(spans, lambda it, at: record(span=it, covered=F.coalesce(F.get(reach, at - 1), F.lit(0))))
 
     return let(running(spans.end, F.greatest), attach)
 

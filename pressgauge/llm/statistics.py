@@ -36,8 +36,9 @@ def text_statistics(text: ColumnOrName) -> Column:
     """
     text = text_or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = let(record(words=words_of(text), lines=lines), lambda parts: _counts(text, parts.words, parts.lines))
-    return let(counts, _with_ratios)
+    # Classes of characters are counted in what little is left without white space and small ASCII letters.
+    rest = F.regexp_replace(text, r"[a-z\s]++", "")
+    return let(let(record(words=words_of(text), lines=lines, rest=rest), _counts), _with_ratios)
 
 
 def labelled_statistics(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, seed: int) -> DataFrame:
@@ -58,19 +59,20 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, label: str, max_rows
     return materialize(unique.select("doc_id", "row.*"), "labelled")
 
 
-def _counts(text: Column, words: Column, lines: Column) -> Column:
+def _counts(parts: Column) -> Column:
+    words, lines, rest = parts.words, parts.lines, parts.rest
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": count_characters(text, "#*$%&|<>"),
+        "n_symbols": count_characters(rest, "#*$%&|<>"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_stops": count_characters(text, ".!?"),
-        "n_non_letters": F.length(F.regexp_replace(text, r"[\p{L}\s]++", "")),
-        "n_capitals": count_characters(text, r"\p{Lu}"),
-        "n_digits": count_characters(text, "0-9"),
+        "n_stops": count_characters(rest, ".!?"),
+        "n_non_letters": count_characters(rest, r"\P{L}"),
+        "n_capitals": count_characters(rest, r"\p{Lu}"),
+        "n_digits": count_characters(rest, "0-9"),
     }
     return record(**{name: count.cast("bigint") for name, count in counts.items()})
 

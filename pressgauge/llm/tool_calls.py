@@ -64,7 +64,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, size: TranscriptSize
 
 
 def _standardised(messages: DataFrame) -> DataFrame:
-    """The known columns; ``chat``, a key that is never null; a ``digest`` of the content; and a place before any wave."""
+    """The known columns, with a ``chat`` key that is never null, a ``digest`` and a place before any wave."""
     present = {name.lower() for name in messages.columns}
     calls = F.lit(None)
     if "tool_calls" in present:
@@ -98,7 +98,8 @@ def _calls_in_waves(messages: DataFrame) -> DataFrame:
                 return ~F.coalesce(F.arrays_overlap(call.needs, unmet), F.lit(False))
 
             ready, blocked = F.filter(state.waiting, is_ready), F.filter(state.waiting, lambda call: ~is_ready(call))
-            return record(waiting=blocked, placed=F.concat(state.placed, in_wave(ready, wave)), moving=F.size(ready) > 0)
+            placed = F.concat(state.placed, in_wave(ready, wave))
+            return record(waiting=blocked, placed=placed, moving=F.size(ready) > 0)
 
         return F.when(state.moving, let(state.waiting.call_id, divide)).otherwise(state)
 
@@ -126,7 +127,8 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _call_items(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy(F.col("name").cast("string")).agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("schema"))
+    schema = F.coalesce(F.max("parameters"), F.lit("{}")).alias("schema")
+    schemas = tools.groupBy(F.col("name").cast("string").alias("name")).agg(schema)
     checked = with_computed(lookup_join(calls, schemas, ["name"]), "canonical", canonical_json(F.col("arguments")))
     flags = _flags(
         unknown_tool=F.col("schema").isNull(),
