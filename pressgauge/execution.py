@@ -14,7 +14,6 @@ MAX_CONCURRENT_STEPS = 8
 
 # Events grow about tenfold from Parquet to memory, so this much input makes a partition of some 600 MB.
 INPUT_BYTES_PER_PARTITION = 64 * 2**20
-MOST_SHUFFLE_PARTITIONS = 200_000
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -32,9 +31,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any], at_once: int = MAX_CONCURRENT_STEPS) -> list:
     """Run independent steps at once, so that the tail of one does not leave the cluster idle; return their results."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
 
@@ -46,7 +45,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Give the session's shuffles enough partitions for an input of this size. Spark merges those that stay small."""
-    needed = min(ceil(input_bytes / INPUT_BYTES_PER_PARTITION), MOST_SHUFFLE_PARTITIONS)
+    needed = ceil(input_bytes / INPUT_BYTES_PER_PARTITION)
     if needed > shuffle_partitions(spark):
         spark.conf.set(INITIAL_PARTITIONS, needed)
 

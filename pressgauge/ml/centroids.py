@@ -6,11 +6,9 @@ import numpy as np
 WEIGHT, NORMS, SUMS = 0, 1, slice(2, None)
 
 
-def tally(points: np.ndarray, solutions: list[np.ndarray], weights: np.ndarray | None = None) -> np.ndarray:
+def tally(points: np.ndarray, solutions: list[np.ndarray]) -> np.ndarray:
     """For each solution's centres in turn, one row of sums over the points nearest to each. Tallies add up."""
     moments = np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
-    if weights is not None:
-        moments *= weights[:, None]
     tallies = []
     for centres in solutions:
         nearest = (points @ (-2 * centres.T) + (centres**2).sum(axis=1)).argmin(axis=1)
@@ -30,19 +28,11 @@ def inertia(centres: np.ndarray, totals: np.ndarray) -> float:
     return max(0.0, float(totals[:, NORMS].sum() - 2 * cross + totals[:, WEIGHT] @ (centres**2).sum(axis=1)))
 
 
-def seed_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator, steps: int
-) -> np.ndarray:
-    """Draw ``k`` centres from weighted points by k-means++, and improve them for up to ``steps`` iterations."""
-    centres = np.empty((k, points.shape[1]))
-    chances = weights
-    distances = np.full(len(points), np.inf)
-    for index in range(k):
-        centres[index] = points[random.choice(len(points), p=chances / chances.sum())]
-        distances = np.minimum(distances, ((points - centres[index]) ** 2).sum(axis=1))
-        chances = weights * distances if distances.any() else weights
-    for _ in range(steps):
-        previous, centres = centres, means(centres, tally(points, [centres], weights))
-        if np.array_equal(previous, centres):
-            break
-    return centres
+def race_times(points: np.ndarray, hashes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A random time for each point, from its 64-bit hash, such that the earliest is a draw of k-means++.
+
+    The times are exponential, at the rate of the squared distance to the nearest centre; without centres, all alike.
+    """
+    rates = np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0) if len(centres) else 1.0
+    uniform = ((hashes.view(np.uint64) >> 12) + 0.5) / 2.0**52
+    return np.divide(-np.log(uniform), rates, out=np.full(len(points), np.inf), where=rates > 0)

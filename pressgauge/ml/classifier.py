@@ -15,9 +15,6 @@ from pressgauge.ml.sampling import SEED, class_weights
 from pressgauge.ml.storage import load_model, save_model
 from pressgauge.operators.ranking import top
 
-# Every tree node holds a count per class, so a label with more values than this is taken for a mistake.
-MAX_CLASSES = 1000
-
 # Each partition sends statistics for every tree node, so few are best; but a row takes a kilobyte in fitting.
 ROWS_PER_TASK = TaskSize(fewest=600, most=250_000)
 
@@ -63,9 +60,7 @@ class SentimentClassifier:
         cls, rows: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID, fits_at_once: int = 1
     ) -> Self:
         """Learn encoding, class weights and forest from ``rows`` alone, as one of ``fits_at_once`` on the cluster."""
-        balance = sorted(class_weights(rows, test_share=0).take(MAX_CLASSES + 1))
-        if len(balance) > MAX_CLASSES:
-            raise ValueError(f"{LABEL} has more than {MAX_CLASSES} different values")
+        balance = sorted(class_weights(rows, test_share=0).collect())
         vocabulary, classes = Vocabulary.fit(rows), [row[LABEL] for row in balance]
         if not classes:
             return cls(vocabulary, classes, None)

@@ -1,6 +1,7 @@
 """Turning features into numbers: ordinal codes for categories, and a common scale for clustering."""
 
 from dataclasses import dataclass
+from math import isfinite
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -60,11 +61,15 @@ class FeatureSpace:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
-        """Learn codes, means and deviations from all of ``rows``."""
+        """Learn codes, means and deviations from all of ``rows``. A feature that is infinite somewhere is an error."""
         vocabulary = Vocabulary.fit(rows)
         means = F.array(*(F.zeroifnull(F.avg(name)) for name in ENCODED))
         deviations = F.array(*(F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), 0)") for name in ENCODED))
-        return cls(vocabulary, *vocabulary.encode(rows).agg(means, deviations, F.count("*")).first())
+        space = cls(vocabulary, *vocabulary.encode(rows).agg(means, deviations, F.count("*")).first())
+        for feature, mean, deviation in zip(FEATURES, space.means, space.deviations):
+            if not isfinite(mean + deviation):
+                raise ValueError(f"{feature} cannot be scaled: it has a value that is infinite or too large")
+        return space
 
     def standardize(self, rows: DataFrame) -> DataFrame:
         """Add one ``z_`` column per feature. A feature that was constant in fitting gives 0."""

@@ -104,16 +104,21 @@ def confusion_matrix(outcomes: DataFrame, classes: Sequence[str] = SENTIMENT_CLA
 
 
 def cross_validation(
-    prepared: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = FOLDS, key: str = ROW_ID
+    prepared: DataFrame,
+    settings: ForestSettings = ForestSettings(),
+    folds: int = FOLDS,
+    key: str = ROW_ID,
+    fits_at_once: int = FOLDS,
 ) -> DataFrame:
     """Accuracy on each stratified fold, with their mean and population deviation; null for a fold without rows.
 
     Encoding, class weights and forest are fitted anew on the other folds each time, so nothing leaks.
+    Each running fit caches its training rows, so lower ``fits_at_once`` where memory is short.
     """
     rows = stratified_folds(prepared, key, folds)
 
     def score(fold: int) -> DataFrame:
-        classifier = SentimentClassifier.fit(rows.where(F.col("fold") != fold), settings, key, fits_at_once=folds)
+        classifier = SentimentClassifier.fit(rows.where(F.col("fold") != fold), settings, key, fits_at_once)
         outcomes = count_outcomes(classifier.predict(rows.where(F.col("fold") == fold)))
         return outcomes.agg(
             F.lit(fold).alias("fold"),
@@ -122,7 +127,7 @@ def cross_validation(
         )
 
     fits = [partial(score, fold) for fold in range(1, folds + 1)]
-    scores = reduce(DataFrame.union, side_by_side(prepared.sparkSession, *fits))
+    scores = reduce(DataFrame.union, side_by_side(prepared.sparkSession, *fits, at_once=fits_at_once))
     all_folds = Window.partitionBy()
     return scores.select(
         "fold",

@@ -2,7 +2,8 @@
 
 MLlib fits one start at a time, so ten starts for seven values of k would scan the data some two
 thousand times. Here one scan advances them all: each task tallies its points against every start that
-is still moving, and only those tallies, whose size is fixed, leave the executors.
+is still moving, and only those tallies, whose size is fixed, leave the executors. Starting centres
+are drawn in the same way, from all points.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -22,10 +23,6 @@ from pressgauge.ml.sampling import SEED
 # Tasks carry the few functions that they call, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(centroids)
 
-# Starting centres are drawn from this many points. All points then take part in every iteration.
-SEEDING_POINTS = 4096
-SEEDING_STEPS = 30
-
 # Below this mean squared distance every point lies on a centre, so an empty cluster cannot be filled.
 NEGLIGIBLE = 1e-12
 
@@ -68,17 +65,14 @@ def best_solutions(
 ) -> dict[int, Solution]:
     """For each k, the start that ends with the lowest inertia. ``columns`` are standardised coordinates."""
     ks = sorted(set(ks))
+    if not nb_rows or not ks:
+        return {k: Solution(np.zeros((k, len(columns))), 0.0) for k in ks}
     partitions = POINTS_PER_TASK.partitions(rows.sparkSession, nb_rows)
     with cached(spread(rows.select(key, *columns), partitions, key)) as keyed:
-        sample, weights = _seeding_sample(keyed, key, columns, settings.seed)
-        if not len(sample):
-            return {k: Solution(np.zeros((k, len(columns))), 0.0) for k in ks}
-
-        def start(k: int, attempt: int) -> Solution:
-            random = np.random.default_rng([settings.seed, k, attempt])
-            return Solution(centroids.seed_centres(sample, weights, k, random, SEEDING_STEPS))
-
-        starts = {k: [start(k, attempt) for attempt in range(settings.starts)] for k in ks}
+        drawn = np.empty((settings.starts, 0, len(columns)))
+        for _ in range(ks[-1]):
+            drawn = np.concatenate([drawn, _draw_next_centres(keyed, key, drawn, settings.seed)[:, None]], axis=1)
+        starts = {k: [Solution(centres[:k]) for centres in drawn] for k in ks}
         _converge(keyed.drop(key), partitions, list(chain.from_iterable(starts.values())), settings)
     return {k: min(group, key=lambda solution: solution.inertia) for k, group in starts.items()}
 
@@ -92,18 +86,24 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     return F.least(*candidates) if len(candidates) > 1 else candidates[0]
 
 
-def _seeding_sample(rows: DataFrame, key: str, columns: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample of fixed size that favours far-out points, which a uniform one would miss.
+def _draw_next_centres(keyed: DataFrame, key: str, drawn: np.ndarray, seed: int) -> np.ndarray:
+    """One more centre for every start, by a step of k-means++ (Arthur and Vassilvitskii, 2007) over all points.
 
-    Importance follows lightweight coresets (Bachem, Lucic and Krause, 2018); the fixed size and the
-    weights follow priority sampling (Duffield, Lund and Thorup, 2007).
+    The first k centres of a start are a draw for k clusters, so the same steps serve every k.
     """
-    importance = 1 + nearest_centre(columns, np.zeros((1, len(columns))))["sq_distance"] / len(columns)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) + 1) / 2.0**53
-    drawn = rows.select(*columns, importance.alias("importance"), (importance / uniform).alias("priority"))
-    best = np.array(drawn.orderBy(F.desc("priority")).take(SEEDING_POINTS + 1)).reshape(-1, len(columns) + 2)
-    threshold = best[SEEDING_POINTS, -1] if len(best) > SEEDING_POINTS else 0.0
-    return best[:SEEDING_POINTS, :-2], np.maximum(1.0, threshold / best[:SEEDING_POINTS, -2])
+    nb_starts, step, _ = drawn.shape
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.column_stack(batch.columns[nb_starts:])
+            times = np.array([centroids.race_times(points, batch[at].to_numpy(), own) for at, own in enumerate(drawn)])
+            earliest = points[times.argmin(axis=1)].tolist()
+            yield pa.record_batch({"start": np.arange(nb_starts), "time": times.min(axis=1), "point": earliest})
+
+    hashes = [F.xxhash64(F.lit([seed, start, step]), key).alias(f"_hash{start}") for start in range(nb_starts)]
+    nominees = keyed.select(*hashes, "*").drop(key).mapInArrow(nominate, "start long, time double, point array<double>")
+    winners = nominees.groupBy("start").agg(F.min(F.struct("time", "point"))["point"])
+    return np.array([point for _, point in sorted(winners.collect())])
 
 
 def _converge(points: DataFrame, partitions: int, moving: list[Solution], settings: KMeansSettings) -> None:

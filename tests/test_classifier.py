@@ -5,6 +5,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from pressgauge.execution import side_by_side
 from pressgauge.ml import evaluation, storage
 from pressgauge.ml.classifier import ForestSettings, SentimentClassifier
 from pressgauge.ml.features import FEATURES, SENTIMENT_CLASSES
@@ -115,3 +116,19 @@ def test_without_rows_the_tables_keep_their_shape(spark, empty_dir):
     assert rows_of(learning.classification_report(spark, empty_dir), "support") == [(0,), (0,)]
     assert rows_of(learning.feature_importance(spark, empty_dir), "importance") == [(0.0,)] * 10
     assert rows_of(learning.cross_validation(spark, empty_dir), "test_rows", "accuracy") == [(0, None)] * 5
+
+
+def test_the_reports_on_the_given_rows_agree_with_the_predictions(spark, data_dir):
+    queries = (learning.sentiment_forest, learning.confusion_matrix, learning.classification_report)
+    queries += (learning.feature_importance, learning.cross_validation)
+    runs = [lambda query=query: query(spark, data_dir).toPandas() for query in queries]
+    predictions, matrix, report, importances, folds = side_by_side(spark, *runs)
+
+    tested = predictions[predictions.split == "test"]
+    for cell in matrix.itertuples():
+        assert cell.nb_rows == ((tested.sentiment == cell.actual) & (tested.predicted == cell.predicted)).sum()
+    recalls = (tested.sentiment == tested.predicted).groupby(tested.sentiment).mean()
+    assert report.set_index("item").recall_score[recalls.index].tolist() == pytest.approx(recalls.tolist())
+    assert importances.importance.sum() == pytest.approx(1)
+    assert "goldsteinscale" in importances[importances.is_top3].feature.tolist()
+    assert folds.test_rows.sum() == len(predictions) and folds.cv_mean[0] >= 0.40

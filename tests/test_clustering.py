@@ -1,6 +1,7 @@
 """The clustering obeys the laws of k-means, and the projection equals an exact decomposition."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,10 +14,19 @@ from tests import samples
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
+def standardized(folder: str) -> np.ndarray:
+    table = run_sql(learning_sql.STANDARDIZED_FEATURES, folder).sort_by("row_id")
+    return np.column_stack([table[name] for name in STANDARDIZED])
+
+
 @pytest.fixture(scope="module")
 def points(data_dir) -> np.ndarray:
-    table = run_sql(learning_sql.STANDARDIZED_FEATURES, data_dir).sort_by("row_id")
-    return np.column_stack([table[name] for name in STANDARDIZED])
+    return standardized(data_dir)
+
+
+@pytest.fixture(scope="module")
+def large_dir(data_dir) -> str:
+    return str(Path(data_dir).with_name("sf0.1"))
 
 
 def typical_inertia(points: np.ndarray, k: int) -> float:
@@ -25,7 +35,7 @@ def typical_inertia(points: np.ndarray, k: int) -> float:
     for seed in range(9):
         centres = np.random.default_rng(seed).choice(points, k, replace=False)
         for _ in range(60):
-            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+            distances = (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
             nearest = distances.argmin(axis=1)
             centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
         inertias.append(distances.min(axis=1).sum())
@@ -49,8 +59,24 @@ def test_clusters_are_converged_nearest_and_as_good_as_typical_starts(spark, dat
     assert_same_rows(EventClustering.load(spark, str(tmp_path)).assign(prepared), model.assign(prepared))
 
 
-def test_every_point_of_the_elbow_is_as_good_as_typical_starts(spark, data_dir, points):
-    curve = rows_of(learning.elbow_curve(spark, data_dir))
+def test_the_clusters_of_many_rows_lie_on_their_members_means(spark, large_dir):
+    points = standardized(large_dir)
+    assigned = learning.event_clusters(spark, large_dir).toPandas().sort_values("row_id")
+    assert len(assigned) == len(points) > 20_000 and set(assigned.cluster_id) == {0, 1, 2, 3}
+
+    centres = []
+    for cluster in range(4):
+        own = (assigned.cluster_id == cluster).to_numpy()
+        # The reported distances give the centre away: |x - c|² - |x|² is linear in x.
+        design = np.column_stack([-2 * points[own], np.ones(own.sum())])
+        centres.append(np.linalg.lstsq(design, assigned.sq_distance[own] - (points[own] ** 2).sum(axis=1))[0][:-1])
+        assert centres[-1] == pytest.approx(points[own].mean(axis=0), abs=0.01)
+    assert list(assigned.cluster_id) == list(((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1))
+    assert assigned.sq_distance.sum() <= 1.01 * typical_inertia(points, 4)
+
+
+def test_every_point_of_the_elbow_is_as_good_as_typical_starts(spark, large_dir):
+    points, curve = standardized(large_dir), rows_of(learning.elbow_curve(spark, large_dir))
     assert [(k, nb_rows) for k, nb_rows, _ in curve] == [(k, len(points)) for k in range(2, 9)]
     for k, _, inertia in curve:
         assert 0 < inertia <= 1.01 * typical_inertia(points, k)
@@ -87,7 +113,7 @@ def test_profiles_describe_the_written_assignments(spark, awkward_dir, tmp_path)
         assert profile[6:] == (commonest(own.event_category), commonest(own.department))
 
 
-def test_a_lone_far_point_is_found_among_more_points_than_seeding_sees(spark, monkeypatch):
+def test_a_lone_far_point_is_found_among_many(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "MOST_TALLIES_FETCHED", 1)
     rows = spark.range(40_000).selectExpr("id", "if(id = 777, 200D, 0D) AS x", "id % 3 - 1 + sin(id) / 100 AS y")
     centres = kmeans.best_solutions(rows, 40_000, "id", ["x", "y"], [4])[4].centres
@@ -95,12 +121,17 @@ def test_a_lone_far_point_is_found_among_more_points_than_seeding_sees(spark, mo
 
 
 def test_empty_clusters_are_refilled_from_the_whole_data(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_POINTS", 1)
+    monkeypatch.setattr(kmeans, "_draw_next_centres", lambda *_: np.zeros((1, 1)))
     rows = spark.range(100).selectExpr("id", "if(id < 4, id, 0) * 1D AS x")
     solution = kmeans.best_solutions(rows, 100, "id", ["x"], [4], kmeans.KMeansSettings(starts=1))[4]
     assert sorted(solution.centres.ravel()) == pytest.approx([0, 1, 2, 3], abs=0.01)
 
 
+def test_an_infinite_feature_is_named(spark):
+    with pytest.raises(ValueError, match="goldsteinscale"):
+        EventClustering.fit(samples.prepared(spark, {}, {"goldsteinscale": float("inf")}))
+
+
 def test_identical_rows_share_a_cluster_and_have_no_axes(spark):
     rows = samples.prepared(spark, {}, {}, {})
     projected = clustering.pca_projection(EventClustering.fit(rows).assign(rows))
