@@ -7,13 +7,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressgauge.execution import size_shuffles
 from pressgauge.ml.clustering import CLUSTERS
 from pressgauge.operators import enrichment
 from pressgauge.operators.actors import HOME_COUNTRY
 from pressgauge.operators.selection import Selection
-from pressgauge.plans import exploration, late_events, layers, pages, training
+from pressgauge.plans import catch_up, exploration, late_events, layers, matrices, pages, training
 from pressgauge.session import get_session
 from pressgauge.sources import exports, files, schemas, training_files
 from pressgauge.sources.codebook import BUILT_IN, Codebook, StoredCodebook
@@ -44,14 +45,34 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Extract from the warehouse, and store Bronze, Silver and Gold."""
-    warehouse = Warehouse.named(spark, options.table) if options.table else Warehouse.at(spark, options.warehouse)
+    warehouse, extraction = _warehouse(spark, options), _extraction(options)
     mode = layers.Mode.ESTIMATE if options.estimate else layers.Mode.FULL
-    extraction = Extraction(options.country, options.start, options.end, options.budget_gb)
     size_shuffles(spark, int(warehouse.scan_volume(extraction).first().scan_gb * 1e9))
     store = LayerStore(spark, options.store)
     return layers.run_layers(store, warehouse, mode, extraction, _codebook(spark, options), options.confirm).result
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store only Bronze from a table of the catalog, and account for each of its partitions."""
+    store = LayerStore(spark, options.store)
+    return layers.extract_from_catalog(store, options.table, _extraction(options), options.confirm).orderBy("load_day")
+
+
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the warehouse's new load days to Bronze, Silver and Gold."""
+    store = LayerStore(spark, options.store)
+    report = catch_up.catch_up_layers(store, _warehouse(spark, options), _codebook(spark, options))
+    figures = {"load_days": len(report.load_days)} | {f"{name}_added": n for name, n in report.rows_added.items()}
+    return spark.range(1).select(*(F.lit(value).alias(name) for name, value in figures.items()))
+
+
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the deliveries of Bronze that cleaning discards, and count their rows by reason."""
+    store = LayerStore(spark, options.store)
+    stored = layers.build_quarantine(store, store.read(BRONZE))
+    return stored.groupBy("reasons").agg(F.sum("dropped_rows").alias("dropped_rows")).orderBy("reasons")
+
+
 def _restart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild Silver and Gold from stored Bronze, or from an export that becomes Bronze first."""
     store = LayerStore(spark, options.store)
@@ -63,12 +84,12 @@ def _restart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add a late batch to Silver and Gold, and refresh the monthly summary."""
     store = LayerStore(spark, options.store)
-    late_events.merge_late_events(store, files.read_declared(spark, options.batch, schemas.BRONZE))
+    summary = late_events.merge_and_summarize(store, files.read_declared(spark, options.batch, schemas.BRONZE))
     late_events.extend_gold(store, _codebook(spark, options))
     if options.renew_csv:
         store.copy_to_csv(SILVER)
         store.copy_to_csv(GOLD)
-    return late_events.refresh_monthly_summary(store).orderBy("period")
+    return summary.orderBy("period")
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -81,14 +102,20 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "alerts": pages.alert_page,
         "csv": pages.export_events_csv,
     }[options.page]
-    events = enrichment.serving_view(read_gold(spark, options.gold), codebook, options.year)
+    events = enrichment.serving_view(_gold(spark, options), codebook, options.year)
     selection = Selection(options.first_day, options.last_day, options.pillars, options.sentiments)
     return page(events, options.output, selection)
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the tables of the exploratory analysis."""
-    return exploration.exploration_report(spark, options.gold, options.output, _codebook(spark, options))
+    return exploration.exploration_report(_gold(spark, options), options.output, _codebook(spark, options))
+
+
+def _matrices(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the two heat-map matrices as wide tables."""
+    events = enrichment.event_day_view(_gold(spark, options), _codebook(spark, options))
+    return matrices.publish_wide_matrices(events, options.output)
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -98,7 +125,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Give every Gold event a predicted sentiment and a cluster from the stored models."""
-    scores = training.ModelStore(spark, options.models).score(read_gold(spark, options.gold))
+    scores = training.ModelStore(spark, options.models).score(_gold(spark, options))
     return files.store_table(scores, f"{options.output}/scores")
 
 
@@ -113,8 +140,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "quality": jobs.FeedQuality,
         "scores": partial(jobs.ScoredEvents, classifier_path=classifier_path, codebook=codebook),
     }[options.job](spark, options.output)
-    if options.compact:
-        job.compact()
     job.start(read_feed(spark, options.feed, job.feed_schema), options.every).awaitTermination()
     return job.read()
 
@@ -128,6 +153,18 @@ def _input_bytes(spark: SparkSession, options: argparse.Namespace) -> int:
     return max((files.data_bytes(spark, path) for path in paths), default=0)
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse.named(spark, options.table) if options.table else Warehouse.at(spark, options.warehouse)
+
+
+def _extraction(options: argparse.Namespace) -> Extraction:
+    return Extraction(options.country, options.start, options.end, options.budget_gb)
+
+
+def _gold(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_gold(spark, options.gold, options.accept_unmarked)
+
+
 def _codebook(spark: SparkSession, options: argparse.Namespace) -> Codebook:
     return StoredCodebook(spark, options.dictionaries) if options.dictionaries else BUILT_IN
 
@@ -144,27 +181,33 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     full, restart, merge = command("layers", _layers), command("restart", _restart), command("merge", _merge)
-    publish, explore = command("publish", _publish), command("explore", _explore)
+    extract, scheduled = command("extract", _extract), command("catch-up", _catch_up)
+    quarantine = command("quarantine", _quarantine)
+    publish, explore, wide = command("publish", _publish), command("explore", _explore), command("matrices", _matrices)
     train, score, stream = command("train", _train), command("score", _score), command("stream", _stream)
 
-    for subparser in (full, restart, merge):
+    for subparser in (full, extract, scheduled, restart, merge, quarantine):
         subparser.add_argument("--store", required=True, help="root folder of the layers")
-    for subparser in (publish, explore, score):
+    for subparser in (publish, explore, wide, score):
         subparser.add_argument("--gold", required=True, action="append", help="path of Gold; repeat for fallbacks")
-    for subparser in (publish, explore, train, score, stream):
+        subparser.add_argument("--accept-unmarked", action="store_true", help="trust Gold without a _SUCCESS file")
+    for subparser in (publish, explore, wide, train, score, stream):
         subparser.add_argument("--output", required=True, help="folder under which the results are written")
     for subparser in (publish, stream):
         subparser.add_argument("--year", type=int, default=enrichment.SERVING_YEAR, help="year of the events")
 
     defaults = Extraction()
-    source = full.add_mutually_exclusive_group(required=True)
-    source.add_argument("--warehouse", help="path of the warehouse table")
-    source.add_argument("--table", help="name of the warehouse table in the catalog")
-    full.add_argument("--country", default=defaults.country, help="two-letter code of the place")
-    full.add_argument("--start", type=date.fromisoformat, default=defaults.start, help="first load day")
-    full.add_argument("--end", type=date.fromisoformat, default=defaults.end, help="first load day left out")
-    full.add_argument("--budget-gb", type=float, default=defaults.budget_gb, help="largest unconfirmed scan")
-    full.add_argument("--confirm", action="store_true", help="go ahead even above the budget")
+    for subparser in (full, scheduled):
+        source = subparser.add_mutually_exclusive_group(required=True)
+        source.add_argument("--warehouse", help="path of the warehouse table")
+        source.add_argument("--table", help="name of the warehouse table in the catalog")
+    extract.add_argument("--table", required=True, help="name of the warehouse table in the catalog")
+    for subparser in (full, extract):
+        subparser.add_argument("--country", default=defaults.country, help="two-letter code of the place")
+        subparser.add_argument("--start", type=date.fromisoformat, default=defaults.start, help="first load day")
+        subparser.add_argument("--end", type=date.fromisoformat, default=defaults.end, help="first load day left out")
+        subparser.add_argument("--budget-gb", type=float, default=defaults.budget_gb, help="largest unconfirmed scan")
+        subparser.add_argument("--confirm", action="store_true", help="go ahead even above the budget")
     full.add_argument("--estimate", action="store_true", help="only estimate the scan")
 
     restart.add_argument("--export", help="raw events that another tool extracted")
@@ -189,6 +232,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["gold", "weekly-alerts", "country-volume", "quality", "scores"])
     stream.add_argument("--feed", required=True, help="folder of Parquet files")
     stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")
-    stream.add_argument("--compact", action="store_true", help="first fold the stored batches into one")
     stream.add_argument("--models", help="output folder of the training job, for 'scores'")
     return parser

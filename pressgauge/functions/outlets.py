@@ -1,5 +1,6 @@
 """What an article's address tells about the outlet that published it."""
 
+import json
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -16,6 +17,9 @@ INTERNATIONAL = "Internationale"
 # in its path, and drops the port.
 AUTHORITY_PATTERN = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//([^/?#]*)"
 
+# So many markers are each compiled into the generated code. More would make it too long, and are looped over.
+UNROLLED_MARKERS = 100
+
 
 def source_domain(url: ColumnOrName, missing: str = "") -> Column:
     """The address's authority as written, without any ``www.``; ``missing`` if that leaves nothing."""
@@ -40,4 +44,8 @@ def source_type(url: ColumnOrName, national_markers: Iterable[str]) -> Column:
 
 def _contains_any(text: Column, markers: Iterable[str]) -> Column:
     """Markers are literal substrings, which Spark finds faster one by one than as a regular expression."""
+    markers = list(markers)
+    if len(markers) > UNROLLED_MARKERS:
+        listed = F.from_json(F.lit(json.dumps(markers)), "array<string>")
+        return F.exists(F.array(text), lambda lowered: F.exists(listed, lambda marker: lowered.contains(marker)))
     return reduce(operator.or_, (text.contains(marker) for marker in markers), F.lit(False))

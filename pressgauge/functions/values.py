@@ -65,8 +65,8 @@ def clip(value: ColumnOrName, low: float, high: float) -> Column:
 
 
 def to_hundredths(value: ColumnOrName) -> Column:
-    """Two decimals, halves to even. For whole tables, where ``bround`` would build a decimal for every row."""
-    return F.rint(as_column(value) * 100) / 100 + 0.0
+    """Two decimals, with halves of the value as written going to even, and without a negative zero."""
+    return F.bround(value, 2) + 0.0
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

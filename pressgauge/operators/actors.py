@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, scores
-from pressgauge.functions.values import lookup
 from pressgauge.operators.grouping import complete_matrix, profile_groups
+from pressgauge.operators.joins import with_label
 from pressgauge.operators.ranking import top
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 
@@ -79,14 +79,11 @@ def foreign_countries(events: DataFrame, limit: int = 10, home: str = HOME_COUNT
 def actor_type_crosstab(events: DataFrame, codebook: Codebook = BUILT_IN) -> DataFrame:
     """Volume and tone per pair of actor types, by label; an unknown code is its own label."""
     initiator, target = map(F.col, TYPES)
-    return (
-        events.where((initiator != "") & (target != ""))
-        .groupBy(
-            lookup(initiator, codebook.actor_types, initiator).alias("a1_label"),
-            lookup(target, codebook.actor_types, target).alias("a2_label"),
-        )
-        .agg(F.count("*").alias("nb_events"), F.avg("avgtone").alias("tone_moyen"))
-    )
+    typed = events.where((initiator != "") & (target != ""))
+    for name, code in zip(("a1_label", "a2_label"), TYPES):
+        typed = with_label(typed, name, code, codebook.actor_types, F.col(code))
+    pairs = typed.groupBy("a1_label", "a2_label")
+    return pairs.agg(F.count("*").alias("nb_events"), F.avg("avgtone").alias("tone_moyen"))
 
 
 def top_actor_types(events: DataFrame, limit: int = 10) -> DataFrame:

@@ -116,13 +116,26 @@ def normalize_actors(events: DataFrame) -> DataFrame:
     )
 
 
+def defects(max_code: int = MAX_EVENT_CODE) -> dict[str, Column]:
+    """Everything that can make a typed delivery invalid, by name, as tests that are never null."""
+    readable = F.coalesce(values.is_decimal("eventcode"), F.lit(False))
+    return {
+        "missing_actor1": F.isnull("actor1name"),
+        "invalid_dateadded": F.isnull("dateadded"),
+        "unreadable_code": ~readable,
+        "code_out_of_range": readable & ~_code_in_range(max_code),
+        "missing_impact": F.isnull("goldsteinscale"),
+    }
+
+
 def defect_counts(max_code: int = MAX_EVENT_CODE) -> list[Column]:
     """Aggregates over typed deliveries: all rows, three kinds of defect that may overlap, and all rejected rows."""
+    tests = defects(max_code)
     return [
         F.count("*").alias("rows_in"),
-        F.count_if(F.isnull("actor1name")).alias("missing_actor1"),
-        F.count_if(F.isnull("dateadded")).alias("invalid_dateadded"),
-        F.count_if(values.is_decimal("eventcode") & ~_code_in_range(max_code)).alias("codes_out_of_range"),
+        F.count_if(tests["missing_actor1"]).alias("missing_actor1"),
+        F.count_if(tests["invalid_dateadded"]).alias("invalid_dateadded"),
+        F.count_if(tests["code_out_of_range"]).alias("codes_out_of_range"),
         F.count_if(~is_valid(max_code)).alias("rows_rejected"),
     ]
 

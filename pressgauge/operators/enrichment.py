@@ -1,26 +1,35 @@
 """Columns derived from a clean event: the Gold layer and the two views that analyses read.
 
 There are two clocks. Gold and the serving view date an event by when it was recorded (``event_date``);
-the event-day view dates it by the day it happened (``event_day``). Nothing here shuffles, so all of it
-applies to streams too.
+the event-day view dates it by the day it happened (``event_day``). Nothing here shuffles, unless a dictionary
+is too large to broadcast.
 """
 
 from collections.abc import Callable
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.functions import dates, labels, outlets, places, scores, values
+from pressgauge.functions import dates, labels, outlets, places, scores
 from pressgauge.operators import cleaning
+from pressgauge.operators.joins import with_label
 from pressgauge.sources import schemas
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 
 SERVING_YEAR = 2025
 
-# The definition of every derived column. Those of the recording clock need ``event_date``.
+# The derived columns that word a code: the code's column, the codebook's dictionary, and the label of other codes.
+WORDINGS = {
+    "pilier_label": ("eventrootcode", attrgetter("gold_labels"), "Autre"),
+    "event_root_label": ("eventrootcode", attrgetter("serving_labels"), "Autre"),
+    "actor1_type_label": ("actor1type1code", attrgetter("actor_types"), "Non spécifié"),
+}
+
+# The definition of every other derived column. Those of the recording clock need ``event_date``.
 DEFINITIONS: dict[str, Callable[[Codebook], Column]] = {
     "pilier": lambda book: labels.pillar("eventrootcode"),
-    "pilier_label": lambda book: values.lookup("eventrootcode", book.gold_labels(), "Autre"),
     "goldstein_label": lambda book: labels.IMPACT("goldsteinscale"),
     "is_root_event": lambda book: F.zeroifnull("isrootevent") != 0,
     "sentiment_proxy": lambda book: labels.SENTIMENT("avgtone"),
@@ -34,8 +43,6 @@ DEFINITIONS: dict[str, Callable[[Codebook], Column]] = {
     "has_geo": lambda book: places.valid_coordinates(),
     "mois": lambda book: dates.month_label("event_date"),
     "semaine": lambda book: dates.week_start("event_date"),
-    "event_root_label": lambda book: values.lookup("eventrootcode", book.serving_labels(), "Autre"),
-    "actor1_type_label": lambda book: values.lookup("actor1type1code", book.actor_types, "Non spécifié"),
     "quad_class_label": lambda book: labels.quad_class_label("quadclass"),
     "macro_zone": lambda book: places.MACRO_ZONES(places.LATITUDE),
     "source_type": lambda book: outlets.source_type("sourceurl", book.national_markers()),
@@ -59,8 +66,14 @@ EVENT_DAY_COLUMNS = ("event_day", "event_month", "event_week", "source_type")
 
 def derive(events: DataFrame, *names: str, codebook: Codebook = BUILT_IN) -> DataFrame:
     """Add or replace the named columns. Only the dictionaries that they need are loaded."""
-    columns = {name: DEFINITIONS[name](codebook) for name in dict.fromkeys(names)}
-    return events.withColumns(columns) if columns else events
+    for worded, run in groupby(dict.fromkeys(names), WORDINGS.__contains__):
+        if worded:
+            for name in run:
+                code, dictionary, default = WORDINGS[name]
+                events = with_label(events, name, code, dictionary(codebook), default)
+        else:
+            events = events.withColumns({name: DEFINITIONS[name](codebook) for name in run})
+    return events
 
 
 def with_event_date(silver: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, places, scores
 from pressgauge.functions.places import LATITUDE, LONGITUDE
+from pressgauge.operators.grouping import per_period
+from pressgauge.operators.ranking import nth_smallest
 from pressgauge.operators.scaling import minmax_scale, scaled_means
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
 
-# Each task nominates a whole map's worth of points for the final merge, so their number must be bounded.
-MOST_MAP_TASKS = 2000
-
 MAP_COLUMNS = (
     EVENT_ID,
     LATITUDE,
@@ -69,13 +68,17 @@ def zone_extremes(zones: DataFrame) -> DataFrame:
 
 def zone_monthly_tone(events: DataFrame) -> DataFrame:
     """Mean tone per month and latitude zone."""
-    return _zoned(events).groupBy("mois", "macro_zone").agg(F.avg("avgtone").alias("tone_moyen"))
+    return per_period(_zoned(events), "mois", "macro_zone").agg(F.avg("avgtone").alias("tone_moyen"))
 
 
 def map_points(events: DataFrame, limit: int = 5000) -> DataFrame:
-    """The first located events in order of delivery (else of id), as many as a map can show, with their context."""
+    """The first located events in order of delivery (else of id), as many as a map can show, with their context.
+
+    The last point's place in that order is found from that one column, so only the points shown are merged whole.
+    """
     order = DELIVERY if DELIVERY in events.columns else EVENT_ID
-    return located(events).coalesce(MOST_MAP_TASKS).orderBy(order).limit(limit).select(*MAP_COLUMNS)
+    shown = located(events).where(F.col(order) <= nth_smallest(located(events), order, limit))
+    return shown.orderBy(order).limit(limit).select(*MAP_COLUMNS)
 
 
 def tension_index(events: DataFrame, zones: labels.Scale = places.LATITUDE_ZONES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions.values import ColumnOrName, as_column
@@ -10,6 +10,11 @@ from pressgauge.functions.values import ColumnOrName, as_column
 NO_VALUE = "N/A"
 
 
+def per_period(events: DataFrame, period: str, *keys: str) -> GroupedData:
+    """Group by a calendar column and further keys. An event without a date belongs to no period."""
+    return events.where(F.isnotnull(period)).groupBy(period, *keys)
+
+
 def profile_groups(
     rows: DataFrame, keys: Sequence[str], dominant: Mapping[str, str], means: Mapping[str, ColumnOrName] | None = None
 ) -> DataFrame:

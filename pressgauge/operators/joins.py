@@ -1,6 +1,6 @@
 """Joins with a side that grows with the data: broadcast while it is measured to be small, shuffled beyond that."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType
 
 from pressgauge.execution import shuffle_partitions
 from pressgauge.functions.names import quoted, spare_name
+from pressgauge.functions.values import lookup
 
 # The most that is ever broadcast, as measured by ``size_in_bytes``.
 BROADCAST_BYTES = 64 * 2**20
@@ -77,6 +78,16 @@ def lookup_join(
     return salted_rows.join(copied_table.hint("merge"), [*on, salt], "left").drop(salt)
 
 
+def with_label(rows: DataFrame, name: str, code: str, labels: Mapping | DataFrame, default: Column | str) -> DataFrame:
+    """Add or replace the column ``name``: the label of each row's ``code``, from a mapping or a table of any size."""
+    if isinstance(labels, Mapping):
+        return rows.withColumn(name, lookup(code, labels, default))
+    found = spare_name(rows, "label")
+    joined = lookup_join(rows, labels.toDF(code, found).groupBy(code).agg(F.max(found).alias(found)), [code])
+    ordered = joined.select(*map(quoted, rows.columns), found)
+    return ordered.withColumn(name, F.coalesce(found, F.lit(default))).drop(found)
+
+
 def sharing_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``stored`` table whose numeric key occurs in ``batch``.
 

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.outlets import INTERNATIONAL, NATIONAL
-from pressgauge.operators.joins import lookup_join
+from pressgauge.operators.grouping import per_period
 from pressgauge.operators.ranking import quantile, with_positions
-from pressgauge.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median_tone": 0.5, "q3": 0.75}
 
@@ -81,11 +80,12 @@ def tone_box_stats(tones: DataFrame) -> DataFrame:
     """From :func:`tone_distribution`: exact quartiles, whiskers and number of outliers per source origin."""
     toned = tones.where("toned > 0")
     quartiles = [quantile("avgtone", share, "toned").alias(name) for name, share in QUARTILES.items()]
-    boxes = materialize(toned.groupBy("source_type").agg(*quartiles), "boxes")
+    # One row for each of the two origins.
+    boxes = F.broadcast(toned.groupBy("source_type").agg(*quartiles))
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("avgtone").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        lookup_join(toned, boxes, ["source_type"])
+        toned.join(boxes, "source_type")
         .groupBy("source_type")
         .agg(
             F.sum("toned").alias("nb_toned"),
@@ -117,7 +117,7 @@ def approx_weekly_reach(events: DataFrame, sketch_bits: int = 15) -> DataFrame:
     def different(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.nullif(column, F.lit("")), sketch_bits))
 
-    return events.groupBy("semaine").agg(
+    return per_period(events, "semaine").agg(
         F.count("*").alias("volume"),
         different("sourceurl").alias("nb_urls"),
         different("source_domain").alias("nb_outlets"),

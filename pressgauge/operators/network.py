@@ -14,7 +14,7 @@ from pressgauge.execution import TaskSize, cached, fixed_plan_session, spread
 from pressgauge.operators.actors import NAMES
 from pressgauge.operators.cleaning import UNKNOWN_ACTOR
 from pressgauge.operators.joins import lookup_join, numeric_bytes, size_in_bytes
-from pressgauge.sources.scratch import materialize
+from pressgauge.sources.scratch import materialize, release
 
 # An actor with more outgoing edges than this has them split over several tasks.
 EDGES_PER_SHARD = 250_000
@@ -76,7 +76,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         level_bytes = numeric_bytes(2 * edge_count, 2)
         leaders = materialize(_choose_leaders(remaining, len(levels), level_bytes), "leaders")
         levels.append((leaders, level_bytes))
-        remaining = materialize(_contract(remaining, leaders, level_bytes), "edges")
+        contracted, remaining = remaining, materialize(_contract(remaining, leaders, level_bytes), "edges")
+        release(contracted)
     if not levels:
         return remaining.select(F.col("src").alias("node"), F.col("dst").alias("leader"))
 
@@ -142,9 +143,11 @@ def _expected_visits(network: Network, damping: float, shortfall: float) -> Data
 
     with cached(spread(moves, partitions, *keys)) as moves:
         while True:
+            earlier = visits
             for _ in range(STEPS_PER_CHECK):
                 visits = _take_step(visits, moves, keys)
             visits = materialize(visits, "visits")
+            release(earlier)
             if visits.where(2 * F.col("growth") > shortfall).isEmpty():
                 return materialize(visits.select("node", "visits"), "visits", into=spark)
 

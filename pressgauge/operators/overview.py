@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pressgauge.functions import labels, scores
 from pressgauge.functions.dates import day_of
 from pressgauge.functions.values import percent
-from pressgauge.operators.grouping import complete_matrix
+from pressgauge.operators.grouping import complete_matrix, per_period
 from pressgauge.operators.ranking import top
 from pressgauge.sources.schemas import EVENT_ID
 
@@ -83,7 +83,7 @@ def top_events(gold: DataFrame, limit: int = 10) -> DataFrame:
 
 def monthly_summary(gold: DataFrame) -> DataFrame:
     """Per month of recording: mean impact and tone, and the number of articles, mentions and events."""
-    return gold.groupBy("period").agg(
+    return per_period(gold, "period").agg(
         F.avg("goldsteinscale").alias("goldstein_mean"),
         F.avg("avgtone").alias("tone_mean"),
         F.zeroifnull(F.sum("numarticles")).alias("articles_total"),
@@ -94,7 +94,7 @@ def monthly_summary(gold: DataFrame) -> DataFrame:
 
 def monthly_quad_counts(events: DataFrame) -> DataFrame:
     """Events per month of recording and class of cooperation or conflict."""
-    return events.groupBy("mois", "quad_class_label").agg(F.count("*").alias("nb_events"))
+    return per_period(events, "mois", "quad_class_label").agg(F.count("*").alias("nb_events"))
 
 
 def quad_month_matrix(events: DataFrame) -> DataFrame:

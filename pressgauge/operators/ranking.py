@@ -1,10 +1,12 @@
 """Top-k reports, and exact positions and quantiles within groups of any size."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressgauge.execution import shuffle_partitions
 from pressgauge.functions.values import ColumnOrName
 from pressgauge.sources.scratch import materialize
 
@@ -18,6 +20,17 @@ def top(rows: DataFrame, limit: int, *order: ColumnOrName) -> DataFrame:
     return rows.orderBy(*order).limit(limit).select(ranking, "*")
 
 
+def nth_smallest(rows: DataFrame, name: str, n: int) -> Column:
+    """The column's n-th smallest value, or its largest if there are fewer, as a scalar subquery.
+
+    Every task nominates n values. They are merged in two levels, so that no task gets those of all others.
+    """
+    groups = isqrt(shuffle_partitions(rows.sparkSession))
+    values = rows.select(name, (F.spark_partition_id() % groups).alias("_group")).where(F.isnotnull(name))
+    ranked = values.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy(name)))
+    return ranked.where(F.col("_rank") <= n).orderBy(name).limit(n).agg(F.max(name)).scalar()
+
+
 def with_positions(rows: DataFrame, keys: Sequence[str], order: str, weight: str | None = None) -> DataFrame:
     """Add ``rows_before``, the number of the group's rows that sort before this one, and ``group_rows``.
 

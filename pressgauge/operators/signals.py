@@ -35,7 +35,7 @@ WEEK_CONTEXT = {
 
 def weekly_profile(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per week of recording: volume, mean tone, impact and stability, and the share of conflict."""
-    return events.groupBy(*by, "semaine").agg(
+    return _in_weeks(events).groupBy(*by, "semaine").agg(
         F.count("*").alias("volume"),
         F.avg("avgtone").alias("tone_moyen"),
         F.avg("goldsteinscale").alias("goldstein_moyen"),
@@ -74,24 +74,38 @@ def peak_week(weeks: DataFrame) -> DataFrame:
     )
 
 
-def unusual_weeks(events: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
-    """The most unusual weeks with their dominant kind of event, actor, place and pillar.
+def weekly_volumes(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of events per week of recording."""
+    return _in_weeks(events).groupBy(*by, "semaine").agg(F.count("*").alias("volume"))
 
-    They rank by signed z-score, so dips are the first to be cut.
-    """
-    means = {"tone_moyen": "avgtone", "pct_conflit": scores.conflict_points()}
-    weeks = profile_groups(events, [*by, "semaine"], WEEK_CONTEXT, means)
-    unusual = rate_weeks(weeks.withColumnRenamed("nb_events", "volume"), by).where(F.abs("z_score") > UNUSUAL_Z)
-    ranking = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("volume"), "semaine")).alias("ranking")
-    ranked = unusual.select(
-        *by, "semaine", ranking, "volume", "z_score", "tone_moyen", "pct_conflit", "alerte", *WEEK_CONTEXT
-    )
-    return ranked.where(F.col("ranking") <= limit)
 
+def most_unusual(weeks: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Of weeks with a ``volume``: the unusual ones, rated, by ``ranking`` of signed z-score, so dips are cut first."""
+    unusual = rate_weeks(weeks, by).where(F.abs("z_score") > UNUSUAL_Z)
+    ranking = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("volume"), "semaine"))
+    return unusual.withColumn("ranking", ranking).where(F.col("ranking") <= limit)
 
-def alert_feed(events: DataFrame, limit: int = 10, by: Sequence[str] = ()) -> DataFrame:
+
+def unusual_weeks(events: DataFrame, limit: int = 10, by: Sequence[str] = (), stored: bool = False) -> DataFrame:
+    """The most unusual weeks with their dominant kind of event, actor, place and pillar.
+
+    Events that are ``stored`` are cheap to read twice: their weeks are picked from counts, and only those get their
+    context. Otherwise a single pass works it out for all weeks.
+    """
+    keys, means = [*by, "semaine"], {"tone_moyen": "avgtone", "pct_conflit": scores.conflict_points()}
+    if stored:
+        # At most ``limit`` weeks of each series are broadcast.
+        picked = F.broadcast(most_unusual(weekly_volumes(events, by), limit, by))
+        weeks = profile_groups(events.join(picked, keys), picked.columns, WEEK_CONTEXT, means)
+    else:
+        profiles = profile_groups(_in_weeks(events), keys, WEEK_CONTEXT, means)
+        weeks = most_unusual(profiles.withColumnRenamed("nb_events", "volume"), limit, by)
+    return weeks.select(*keys, "ranking", "volume", "z_score", *means, "alerte", *WEEK_CONTEXT)
+
+
+def alert_feed(events: DataFrame, limit: int = 10, by: Sequence[str] = (), stored: bool = False) -> DataFrame:
     """:func:`unusual_weeks` as displayed: rounded, with a badge, and a tension that follows the rounded share."""
-    rounded = unusual_weeks(events, limit, by).withColumns(
+    rounded = unusual_weeks(events, limit, by, stored).withColumns(
         {
             "z_score": F.bround("z_score", 1),
             "tone_moyen": F.bround("tone_moyen", 2),
@@ -160,3 +174,8 @@ def weak_signal(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.zeroifnull(percent(F.col("rolling_7j") - F.col("previous_7d"), "previous_7d")).alias("trend_pct"),
         labels.DAILY_ALERT("z_score").alias("alert_status"),
     )
+
+
+def _in_weeks(events: DataFrame) -> DataFrame:
+    """Events without a date would form a week of their own, and shift the baseline of all others."""
+    return events.where(F.isnotnull("semaine"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, scores
 from pressgauge.functions.values import percent
+from pressgauge.operators.grouping import per_period
 from pressgauge.operators.scaling import minmax_scale, scaled_means
 
 
 def monthly_stability(events: DataFrame) -> DataFrame:
     """Per month: mean impact, tone and stability, and the gap between what happened and how it was covered."""
-    months = events.groupBy("mois").agg(
+    months = per_period(events, "mois").agg(
         F.avg("goldsteinscale").alias("goldstein"),
         F.avg("avgtone").alias("tone"),
         F.avg("stability_index").alias("stability"),
@@ -27,7 +28,7 @@ def hidden_tensions(events: DataFrame) -> DataFrame:
     ``pct_penalised`` is the share of both among the events with a tone.
     """
     gaps = events.withColumn("_gap", scores.divergence())
-    return gaps.groupBy("mois", "pilier").agg(
+    return per_period(gaps, "mois", "pilier").agg(
         F.count("_gap").alias("nb_toned"),
         F.count_if(F.col("_gap") > scores.DIVERGENCE_LIMIT).alias("covered_harshly"),
         F.count_if(F.col("_gap") < -scores.DIVERGENCE_LIMIT).alias("covered_kindly"),
@@ -42,7 +43,7 @@ def stability_change(months: DataFrame) -> DataFrame:
 
 def stability_by(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, such as a country: volume, mean stability, its status and its move from first month to last."""
-    months = events.groupBy(*by, "mois").agg(
+    months = per_period(events, "mois", *by).agg(
         F.count("*").alias("events"),
         F.sum("stability_index").alias("points"),
         F.count("stability_index").alias("scored"),

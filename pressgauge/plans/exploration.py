@@ -1,25 +1,21 @@
 """The exploratory analysis: every table that looks at stored Gold by the day its events happened."""
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.execution import side_by_side
 from pressgauge.operators import actors, enrichment, geography, media, overview, signals, stability
 from pressgauge.plans.publishing import publish
 from pressgauge.sources.codebook import BUILT_IN, Codebook
-from pressgauge.sources.layers import read_gold
 
 
-def exploration_report(
-    spark: SparkSession, gold_paths: str | Sequence[str], output: str, codebook: Codebook = BUILT_IN
-) -> DataFrame:
+def exploration_report(gold: DataFrame, output: str, codebook: Codebook = BUILT_IN) -> DataFrame:
     """Replace the fourteen result tables under ``output``. Returns each one's size, and the input's size and span."""
-    events = enrichment.event_day_view(read_gold(spark, gold_paths), codebook)
+    events = enrichment.event_day_view(gold, codebook)
     aggregates, quantiles = side_by_side(
-        spark, lambda: _publish_aggregates(events, output), lambda: _publish_quantiles(events, output)
+        gold.sparkSession, lambda: _publish_aggregates(events, output), lambda: _publish_quantiles(events, output)
     )
     stored = aggregates | quantiles
 

@@ -4,31 +4,20 @@ Every step works out what is missing from what is stored, rather than from what
 did. So a step that was stopped, or a batch that is applied twice, needs no recovery: run it again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.operators import enrichment, overview
+from pressgauge.operators import enrichment
 from pressgauge.operators.joins import sharing_keys
+from pressgauge.plans import monthly
 from pressgauge.plans.layers import silver_rows
-from pressgauge.sources import files, schemas
+from pressgauge.sources import files
 from pressgauge.sources.codebook import BUILT_IN, Codebook
-from pressgauge.sources.layers import GOLD, MONTH, SILVER, LayerStore
+from pressgauge.sources.layers import GOLD, SILVER, LayerStore
 from pressgauge.sources.schemas import EVENT_ID
 
 INSERTED = "inserted"
 
-SUMMARY_SCHEMA = schemas.schema_of(
-    period=schemas.TEXT,
-    goldstein_mean=schemas.DOUBLE,
-    tone_mean=schemas.DOUBLE,
-    articles_total=schemas.LONG,
-    mentions_total=schemas.LONG,
-    event_count=schemas.LONG,
-    row_action=schemas.TEXT,
-)
-
 
 def merge_late_events(store: LayerStore, batch: DataFrame) -> DataFrame:
     """Clean the batch and append to Silver the events that it lacks; return Silver with each row's ``origin``.
@@ -49,41 +38,9 @@ def extend_gold(store: LayerStore, codebook: Codebook = BUILT_IN) -> DataFrame:
     return store.read(GOLD)
 
 
-def summary_path(store: LayerStore) -> str:
-    """The summary lies in a hidden folder of Silver, so that a rebuilt Silver cannot be left with a stale one."""
-    return f"{store.parquet_path(SILVER)}/_derived/monthly_summary"
-
-
-def store_monthly_summary(store: LayerStore) -> None:
-    """Replace the stored monthly summary with that of all of Silver."""
-    summary = overview.monthly_summary(store.read_stored(SILVER)).withColumn("row_action", F.lit("kept"))
-    files.write_table(summary, summary_path(store), MONTH)
-
-
-def refresh_monthly_summary(store: LayerStore) -> DataFrame:
-    """Recompute the months that gained events, leave the others as stored, and return the summary.
-
-    Merges only insert, so a month is out of date exactly when its number of events differs. Counting
-    them reads no column, and recomputing reads only the partitions of those months.
-    """
-    current = store.read_stored(SILVER).groupBy(MONTH).count()
-    compared = current.join(read_monthly_summary(store), MONTH, "left")
-    stale = compared.where(~F.col("count").eqNullSafe(F.col("event_count")))
-    new_month = F.when(F.isnull("event_count"), F.col(MONTH))
-    touched, new = stale.agg(F.collect_list(MONTH), F.collect_list(new_month)).first()
-    if touched:
-        _replace_months(store, touched, new)
-    return read_monthly_summary(store)
-
-
-def read_monthly_summary(store: LayerStore) -> DataFrame:
-    """The stored monthly summary, which is empty until it is first stored or refreshed."""
-    paths = [summary_path(store)] if files.exists(store.spark, summary_path(store)) else []
-    return store.spark.read.schema(SUMMARY_SCHEMA).parquet(*paths).select(*SUMMARY_SCHEMA.names)
-
-
-def _replace_months(store: LayerStore, touched: Sequence[str], new: Sequence[str]) -> None:
-    months = overview.monthly_summary(store.read_stored(SILVER).where(F.col(MONTH).isin(touched)))
-    marked = months.withColumn("row_action", F.when(F.col(MONTH).isin(new), INSERTED).otherwise("updated"))
-    writer = marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(MONTH).parquet(summary_path(store))
+def merge_and_summarize(store: LayerStore, batch: DataFrame) -> DataFrame:
+    """Merge the batch into Silver, and return the monthly summary with the months that it touched refreshed."""
+    if not files.is_complete(store.spark, monthly.summary_path(store)):
+        monthly.store_monthly_summary(store)
+    merge_late_events(store, batch)
+    return monthly.refresh_monthly_summary(store)

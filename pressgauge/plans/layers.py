@@ -8,9 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.execution import side_by_side
 from pressgauge.functions.dates import month_label
 from pressgauge.operators import cleaning, enrichment, overview
+from pressgauge.operators.quarantine import discarded_deliveries
+from pressgauge.plans.monthly import store_monthly_summary
+from pressgauge.sources import files
 from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.sources.coverage import Coverage
 from pressgauge.sources.exports import read_export
 from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerSize, LayerStore
 from pressgauge.sources.schemas import EVENT_ID, require_columns
@@ -40,6 +45,14 @@ class LayerRun:
     audit: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Import:
+    """What an import stored, and how many ``malformed`` records it left out."""
+
+    size: LayerSize
+    malformed: int
+
+
 def run_layers(
     store: LayerStore,
     warehouse: Warehouse | None = None,
@@ -64,6 +77,7 @@ def run_layers(
         sizes[BRONZE.name] = build_bronze(store, warehouse, extraction)
     sizes[SILVER.name], audit = build_silver(store, store.read(BRONZE))
     sizes[GOLD.name] = build_gold(store, store.read(SILVER), codebook)
+    Coverage(store).confirm()
     return LayerRun(overview.gold_summary(store.read(GOLD)), sizes, audit)
 
 
@@ -78,23 +92,45 @@ def check_budget(warehouse: Warehouse, extraction: Extraction, confirmed: bool)
 
 
 def build_bronze(store: LayerStore, warehouse: Warehouse, extraction: Extraction = Extraction()) -> LayerSize:
-    """Replace Bronze with the extracted events."""
-    return store.write(BRONZE, warehouse.extract(extraction))
+    """Replace Bronze with the extracted events, and note which load days they are."""
+    size = store.write(BRONZE, warehouse.extract(extraction))
+    Coverage(store).note_extracted(extraction)
+    return size
+
 
+def extract_from_catalog(
+    store: LayerStore, table: str, extraction: Extraction = Extraction(), confirmed: bool = False
+) -> DataFrame:
+    """Profile a table of the catalog, replace Bronze with its extraction, and account for each of its partitions."""
+    warehouse = Warehouse.named(store.spark, table)
+    log.info("%s: %s", table, warehouse.estimate(extraction).first().asDict())
+    check_budget(warehouse, extraction, confirmed)
+    build_bronze(store, warehouse, extraction)
+    return warehouse.account(extraction)
 
-def import_bronze(store: LayerStore, export_path: str, file_format: str = "parquet") -> LayerSize:
+
+def import_bronze(store: LayerStore, export_path: str, file_format: str = "parquet") -> Import:
     """Replace Bronze with an extract that another tool made, from which a run can then restart."""
-    return store.write(BRONZE, read_export(store.spark, export_path, file_format))
+    export = read_export(store.spark, export_path, file_format)
+    log.info("%s has %d malformed records", export_path, export.malformed)
+    return Import(store.write(BRONZE, export.rows), export.malformed)
 
 
 def build_silver(store: LayerStore, bronze: DataFrame) -> tuple[LayerSize, dict[str, int]]:
-    """Replace Silver with the cleaned events, and report its size and what cleaning found."""
+    """Replace Silver and its monthly summary with the cleaned events, and report its size and what cleaning found."""
     size = store.write(SILVER, silver_rows(bronze))
-    audit = cleaning.quality_audit(bronze, rows_out=size.rows).first().asDict()
+    counts = cleaning.quality_audit(bronze, rows_out=size.rows)
+    audit, _ = side_by_side(store.spark, lambda: counts.first().asDict(), lambda: store_monthly_summary(store))
     log.info("cleaning: %s", audit)
     return size, audit
 
 
+def build_quarantine(store: LayerStore, bronze: DataFrame) -> DataFrame:
+    """Replace the store's ``quarantine`` table with the deliveries that cleaning discards, and return it."""
+    require_columns(bronze, BRONZE.schema.names, "Bronze")
+    return files.store_table(discarded_deliveries(bronze), f"{store.root}/quarantine")
+
+
 def build_gold(store: LayerStore, silver: DataFrame, codebook: Codebook = BUILT_IN) -> LayerSize:
     """Replace Gold with the enriched events, and report its size, pillar shares and located events."""
     size = store.write(GOLD, enrichment.to_gold(silver, codebook))

@@ -74,7 +74,8 @@ def media_geo_page(events: DataFrame, output: str, selection: Selection = Select
 def alert_page(events: DataFrame, output: str, selection: Selection = Selection()) -> DataFrame:
     """Publish the alert feed and the event explorer. Returns one row that counts what they hold."""
     selected = filter_events(events, selection)
-    stored = publish({"alert_feed": signals.alert_feed(selected), "event_explorer": event_explorer(selected)}, output)
+    tables = {"alert_feed": signals.alert_feed(selected, stored=True), "event_explorer": event_explorer(selected)}
+    stored = publish(tables, output)
     explorer_rows = stored["event_explorer"].agg(F.count("*")).scalar()
     return signals.alert_counts(stored["alert_feed"]).withColumn("explorer_rows", explorer_rows)
 

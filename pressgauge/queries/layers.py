@@ -1,13 +1,15 @@
 """Building, checking and updating the layers, and the views over Gold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressgauge.operators import cleaning, enrichment, overview
-from pressgauge.plans import late_events, layers
+from pressgauge.plans import catch_up, late_events, layers
 from pressgauge.queries.inputs import clean_events, output_folder, raw_events, store_gold, table_path
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.sources.layers import BRONZE, GOLD, SILVER, LayerStore, read_gold
-from pressgauge.sources.schemas import EVENT_ID
+from pressgauge.sources.schemas import DELIVERY, EVENT_ID
+from pressgauge.sources.scratch import materialize
 from pressgauge.sources.warehouse import Extraction, Warehouse
 
 
@@ -113,9 +115,27 @@ def extend_gold(spark: SparkSession, data_dir: str, output: str | None = None) -
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store Silver and its monthly summary, merge the late batch, and refresh only the months that it touched."""
     store = _store_with_silver(spark, data_dir, output)
-    late_events.store_monthly_summary(store)
-    late_events.merge_late_events(store, raw_events(spark, data_dir, "late_events"))
-    return late_events.refresh_monthly_summary(store)
+    return late_events.merge_and_summarize(store, raw_events(spark, data_dir, "late_events"))
+
+
+def catch_up_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the layers of one year, load the days after it, and say of each Gold event how that changed it."""
+    store, warehouse, codebook = _store(spark, output), _warehouse(spark, data_dir), StoredCodebook(spark, data_dir)
+    layers.run_layers(store, warehouse, codebook=codebook, confirmed=True)
+    starting = materialize(store.read(GOLD).select(EVENT_ID, F.col(DELIVERY).alias("started_as")), "gold")
+    catch_up.catch_up_layers(store, warehouse, codebook)
+
+    deliveries = store.read(BRONZE).groupBy(EVENT_ID).agg(F.count("*").alias("bronze_rows"))
+    action = F.when(F.isnull("started_as"), "inserted").when(F.col("started_as") != F.col(DELIVERY), "replaced")
+    events = store.read(GOLD).join(deliveries, EVENT_ID).join(starting, EVENT_ID, "left")
+    shown = (EVENT_ID, DELIVERY, "actor1name", "numarticles", "event_date", "pilier_label", "media_lang_group")
+    return events.select(*shown, "bronze_rows", action.otherwise("kept").alias("row_action"))
+
+
+def quarantine_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the raw deliveries that cleaning discards, and return why each goes and what becomes of its event."""
+    stored = layers.build_quarantine(_store(spark, output), raw_events(spark, data_dir))
+    return stored.select(DELIVERY, EVENT_ID, "dropped_rows", "reasons", "kept_seq")
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -87,3 +87,34 @@ SELECT strftime(dateadded, '%Y-%m') AS period, avg(goldsteinscale) AS goldstein_
             ELSE 'updated' END AS row_action
 FROM merged GROUP BY ALL
 """
+
+_GROWN_BRONZE = EXTRACTED.replace(" AND partition_date < '2025-12-31'", "")
+
+CAUGHT_UP_GOLD = f"""
+WITH {silver(EXTRACTED, "starting")}, {silver(_GROWN_BRONZE)}, {gold()}
+SELECT globaleventid, gold.ingest_seq, gold.actor1name, gold.numarticles, event_date, pilier_label, media_lang_group,
+       bronze_rows,
+       CASE WHEN starting.ingest_seq IS NULL THEN 'inserted'
+            WHEN starting.ingest_seq <> gold.ingest_seq THEN 'replaced' ELSE 'kept' END AS row_action
+FROM gold
+JOIN (SELECT globaleventid, count(*) AS bronze_rows FROM silver_typed GROUP BY ALL) USING (globaleventid)
+LEFT JOIN starting USING (globaleventid)
+"""
+
+QUARANTINED_DELIVERIES = f"""
+WITH {SILVER}
+SELECT lost.ingest_seq, globaleventid,
+       count(*) - (lost.ingest_seq IS NOT DISTINCT FROM kept.ingest_seq)::INT AS dropped_rows,
+       any_value(list_filter([
+           if(lost.actor1name IS NULL, 'missing_actor1', NULL),
+           if(lost.dateadded IS NULL, 'invalid_dateadded', NULL),
+           if(lost.code IS NULL, 'unreadable_code', NULL),
+           if(lost.code NOT BETWEEN 0 AND 2000, 'code_out_of_range', NULL),
+           if(lost.goldsteinscale IS NULL, 'missing_impact', NULL),
+           if(lost.valid, 'duplicate', NULL)
+       ], lambda reason: reason IS NOT NULL)) AS reasons,
+       kept.ingest_seq AS kept_seq
+FROM silver_typed lost LEFT JOIN silver kept USING (globaleventid)
+GROUP BY lost.ingest_seq, globaleventid, kept.ingest_seq
+HAVING dropped_rows > 0
+"""

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.operators import actors, geography
-from pressgauge.operators.enrichment import DEFINITIONS
+from pressgauge.operators.enrichment import DEFINITIONS, WORDINGS
 from pressgauge.operators.selection import EXPLORER_COLUMNS, Selection, filter_events
-from pressgauge.plans import exploration, pages
-from pressgauge.queries.inputs import output_folder, serving_events, store_gold
+from pressgauge.plans import exploration, matrices, pages
+from pressgauge.queries.inputs import dated_events, output_folder, serving_events, store_gold
 from pressgauge.sources.codebook import StoredCodebook
+from pressgauge.sources.layers import read_gold
 from pressgauge.sources.schemas import DELIVERY
 from pressgauge.sources.scratch import materialize
 
@@ -58,11 +59,17 @@ def export_events_csv(
 def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store Gold, publish the fourteen tables of the exploratory analysis from it, and list their sizes."""
     folder = output_folder(spark, output)
-    gold_path = store_gold(spark, data_dir, folder)
-    return exploration.exploration_report(spark, gold_path, folder, StoredCodebook(spark, data_dir))
+    gold = read_gold(spark, store_gold(spark, data_dir, folder))
+    return exploration.exploration_report(gold, folder, StoredCodebook(spark, data_dir))
+
+
+def publish_wide_matrices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the two heat-map matrices with a column per label, and return their rows as read back."""
+    events = dated_events(spark, data_dir, "event_month").select("quadclass", "event_month", "avgtone", *actors.TYPES)
+    return matrices.publish_wide_matrices(materialize(events, "events"), output_folder(spark, output))
 
 
 def _selected(spark: SparkSession, data_dir: str, chosen: Selection, columns: Sequence[str]) -> DataFrame:
-    derived = [name for name in columns if name in DEFINITIONS]
+    derived = [name for name in columns if name in DEFINITIONS or name in WORDINGS]
     events = serving_events(spark, data_dir, "pilier", "sentiment_proxy", *derived)
     return filter_events(events, chosen).select(*dict.fromkeys(columns))

@@ -32,7 +32,8 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many weeks of the alert feed are at each level."""
-    return signals.alert_counts(alert_feed(spark, data_dir))
+    weeks = signals.weekly_volumes(serving_events(spark, data_dir, "semaine"))
+    return signals.alert_counts(signals.most_unusual(weeks))
 
 
 def filtered_alert_feed(spark: SparkSession, data_dir: str, chosen: Selection = WATCH_LIST) -> DataFrame:
@@ -63,8 +64,8 @@ def weak_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual weeks of every country, each judged against its own history."""
-    weeks = country_events(spark, data_dir, "semaine").groupBy("country", "semaine").count()
-    return signals.rate_weeks(weeks.withColumnRenamed("count", "volume"), by=["country"])
+    weeks = signals.weekly_volumes(country_events(spark, data_dir, "semaine"), by=["country"])
+    return signals.rate_weeks(weeks, by=["country"])
 
 
 def country_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from pressgauge.sources import schemas
 
-# Dictionaries become literals in the query plan, which saves a join on a skewed code but needs a bound.
-# ``operators.joins.lookup_join`` labels rows from a table of any size.
-MAX_ENTRIES = 2000
+# Up to this size a dictionary becomes a literal in the query plan, which saves a join. A larger one stays a table.
+LITERAL_ENTRIES = 200
+
+# The label of each code: a mapping, or a table of these two columns.
+Wording = Mapping[str, str] | DataFrame
 
 # CAMEO root codes, each with its wording in Gold and its wording on the dashboard.
 ROOT_CODES = {
@@ -101,18 +103,11 @@ SOURCE_MARKERS = {
 class Codebook:
     """The built-in dictionaries: French wording, and outlets as seen from Benin."""
 
-    root_codes: Mapping[str, tuple[str, str]] = ROOT_CODES
-    actor_types: Mapping[str, str] = ACTOR_TYPES
+    gold_labels: Wording = {code: gold for code, (gold, _) in ROOT_CODES.items()}
+    serving_labels: Wording = {code: serving for code, (_, serving) in ROOT_CODES.items()}
+    actor_types: Wording = ACTOR_TYPES
     source_markers: Mapping[str, Mapping[str, Sequence[str]]] = SOURCE_MARKERS
 
-    def gold_labels(self) -> dict[str, str]:
-        """The wording of each root code in Gold."""
-        return {code: gold for code, (gold, _) in self.root_codes.items()}
-
-    def serving_labels(self) -> dict[str, str]:
-        """The wording of each root code on the dashboard."""
-        return {code: serving for code, (_, serving) in self.root_codes.items()}
-
     def markers(self, rule_set: str) -> Mapping[str, Sequence[str]]:
         """The markers of one rule set, by media group."""
         return self.source_markers.get(rule_set, {})
@@ -125,7 +120,8 @@ class Codebook:
 class StoredCodebook(Codebook):
     """Dictionaries kept in ``folder`` as the Parquet tables ``root_codes``, ``actor_types`` and ``source_markers``.
 
-    Each table is read once, and only if a job needs it.
+    A table is read only if a job needs it. Markers are substrings, which no join can look up: every task tests all
+    of them, so they always go into the plan.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -133,27 +129,38 @@ class StoredCodebook(Codebook):
         self._folder = folder
 
     @cached_property
-    def root_codes(self) -> dict[str, tuple[str, str]]:
-        return {code: (gold, serving) for code, gold, serving in self._entries("root_codes", schemas.ROOT_CODES)}
+    def gold_labels(self) -> Wording:
+        return _wording(self._table("root_codes", schemas.ROOT_CODES).select("root_code", "gold_label"))
+
+    @cached_property
+    def serving_labels(self) -> Wording:
+        return _wording(self._table("root_codes", schemas.ROOT_CODES).select("root_code", "serving_label"))
 
     @cached_property
-    def actor_types(self) -> dict[str, str]:
-        return dict(self._entries("actor_types", schemas.ACTOR_TYPES))
+    def actor_types(self) -> Wording:
+        return _wording(self._table("actor_types", schemas.ACTOR_TYPES))
 
     @cached_property
     def source_markers(self) -> dict[str, dict[str, list[str]]]:
         markers = {}
-        for rule_set, media_group, marker in self._entries("source_markers", schemas.SOURCE_MARKERS):
+        for rule_set, media_group, marker in _checked(self._table("source_markers", schemas.SOURCE_MARKERS).collect()):
             markers.setdefault(rule_set, {}).setdefault(media_group, []).append(marker)
         return markers
 
-    def _entries(self, table: str, schema: StructType) -> list[Row]:
-        entries = self._spark.read.schema(schema).parquet(f"{self._folder}/{table}.parquet").take(MAX_ENTRIES + 1)
-        if len(entries) > MAX_ENTRIES:
-            raise ValueError(f"the dictionary {table} has more than {MAX_ENTRIES} entries")
-        if any(value is None for entry in entries for value in entry):
-            raise ValueError(f"every entry of the dictionary {table} needs {', '.join(schema.names)}")
-        return sorted(entries)
+    def _table(self, name: str, schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+
+
+def _wording(table: DataFrame) -> Wording:
+    entries = _checked(table.take(LITERAL_ENTRIES + 1))
+    return dict(entries) if len(entries) <= LITERAL_ENTRIES else table
+
+
+def _checked(entries: list[Row]) -> list[Row]:
+    for entry in entries:
+        if None in entry.asDict().values():
+            raise ValueError(f"a dictionary entry lacks a value: {entry.asDict()}")
+    return sorted(entries)
 
 
 BUILT_IN = Codebook()

@@ -1,7 +1,11 @@
 """CSV in the dialect that spreadsheets and other tools expect (RFC 4180), which is not Spark's default."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from pressgauge.functions import dates, values
+from pressgauge.sources import files, schemas
 
 # Inner quotes are doubled, and no other character escapes: by default the backslash and NUL would.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -17,12 +21,25 @@ DIALECT = QUOTING | {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+READERS = {schemas.DATE: dates.iso_date, schemas.DOUBLE: values.parse_decimal, schemas.LONG: values.parse_count}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with one CSV file per partition, each with its header."""
     rows.write.mode("overwrite").options(**DIALECT).csv(path)
 
 
+def append_csv(rows: DataFrame, path: str) -> None:
+    """Add files to a folder that :func:`write_csv` wrote."""
+    files.appending(rows.write).options(**DIALECT).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header or a record that does not fit the schema is an error."""
     return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def typed_value(field: StructField) -> Column:
+    """The text column of that name in the field's type; null if it is empty or unreadable, which costs no record."""
+    read = READERS.get(field.dataType)
+    return read(field.name) if read else F.nullif(field.name, F.lit(""))

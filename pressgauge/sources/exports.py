@@ -1,35 +1,92 @@
 """Raw events that another tool extracted, with GDELT's own column names and no delivery numbers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from pressgauge.functions.values import parse_count
+from pressgauge.operators.joins import lookup_join
 from pressgauge.sources import csv_files, files, schemas
-from pressgauge.sources.numbering import in_file_order
+from pressgauge.sources.csv_files import typed_value
+from pressgauge.sources.csv_headers import read_headers, split_fields
+from pressgauge.sources.file_columns import check_every_file, with_markers
+from pressgauge.sources.numbering import BLOCK, COUNTER, FILE, IN_ALL, closed_up, in_file_order, with_origin
+from pressgauge.sources.schemas import DELIVERY
+from pressgauge.sources.scratch import materialize
 
 FORMATS = ("parquet", "csv")
 
+EXPORTED = [field for field in schemas.BRONZE if field.name != DELIVERY]
+HEADINGS = {field.name: [field.name] for field in EXPORTED} | {"eventyear": ["year", "eventyear"]}
+
+# Spark's parser sets aside room for so many fields and fails on a record with more; its default is 20,480.
+WIDEST_RECORD = 2**22
+
+
+@dataclass(frozen=True)
+class Export:
+    """An export as Bronze ``rows``, and how many ``malformed`` records were left out."""
+
+    rows: DataFrame
+    malformed: int = 0
+
 
-def read_export(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read an export as Bronze rows. Columns match by name in any case, and row order becomes delivery order."""
+def read_export(spark: SparkSession, path: str, file_format: str = "parquet") -> Export:
+    """Read a file or folder. Columns match by name in any case, and a file that lacks one is an error.
+
+    Deliveries are numbered from 1, by file and then by position, unless a Parquet export has its own numbers.
+    Nothing is cleaned. In CSV, empty records and repeats of the header are skipped, a record with too few or too
+    many fields is malformed, and empty fields and unreadable numbers are null.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"the export's format must be one of {', '.join(FORMATS)}")
     if not files.matching(spark, path):
         raise FileNotFoundError(f"no export at {path}")
-    if file_format == "csv":
-        export = spark.read.options(**csv_files.QUOTING).csv(path, header=True, multiLine=True, enforceSchema=False)
-    else:
-        export = spark.read.parquet(path)
-    if schemas.DELIVERY not in schemas.column_types(export):
-        export = in_file_order(export, schemas.DELIVERY)
+    return _read_csv(spark, path) if file_format == "csv" else Export(_read_parquet(spark, path))
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    export = files.tree_reader(spark).parquet(path)
+    schemas.require_columns(export.withColumnRenamed("year", "eventyear"), HEADINGS, path)
+    needed = [field for field in export.schema if field.name.lower() in (*schemas.BRONZE.names, "year")]
+    check_every_file(files.tree_reader(spark).schema(with_markers(needed)).parquet(path))
+    if DELIVERY not in schemas.column_types(export):
+        export = in_file_order(with_origin(export)).withColumnRenamed(IN_ALL, DELIVERY)
     export = export.withColumnRenamed("year", "eventyear")
-    schemas.require_columns(export, schemas.BRONZE.names, path)
     found = schemas.column_types(export)
+    from_text = [field for field in schemas.BRONZE if found[field.name] == schemas.TEXT != field.dataType]
+    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in schemas.BRONZE}
+    typed |= {field.name: typed_value(field) for field in from_text}
+    return export.select(*(value.alias(name) for name, value in typed.items()))
+
+
+def _read_csv(spark: SparkSession, path: str) -> Export:
+    headers = read_headers(files.tree_reader(spark), path, HEADINGS, required=[[name] for name in HEADINGS])
+    layouts = headers.groupBy("width", "ending").agg(F.collect_list("uri")).collect()
+    if not layouts:
+        raise FileNotFoundError(f"the export at {path} has no file with a header")
+    scanned = reduce(DataFrame.union, (_read_layout(spark, path, *layout) for layout in layouts))
+    records = lookup_join(scanned, headers, [FILE])
+    # The cheap test comes first, so that the header is split only for the few records that might repeat it.
+    is_header = F.col("header").contains(F.element_at("fields", -1)) & (
+        F.transform("fields", lambda field: F.coalesce(field, F.lit(""))) == split_fields(F.col("header"))
+    )
+    texts = (F.get("fields", f"positions.{name}").alias(name) for name in HEADINGS)
+    records = records.where(F.col("malformed") | ~F.coalesce(is_header, F.lit(False)))
+    records = records.select(FILE, BLOCK, COUNTER, "malformed", *texts)
+    records = materialize(records.withColumns({field.name: typed_value(field) for field in EXPORTED}), "records")
+
+    numbered = in_file_order(closed_up(records.where("NOT malformed"))).withColumnRenamed(IN_ALL, DELIVERY)
+    return Export(numbered.select(*schemas.BRONZE.names), records.where("malformed").count())
 
-    def typed(field: StructField) -> Column:
-        # Tools without nullable integers write a count as "12.0", which a plain cast rejects.
-        from_text = found[field.name] == schemas.TEXT and field.dataType == schemas.LONG
-        return parse_count(field.name) if from_text else F.col(field.name).try_cast(field.dataType)
 
-    return export.select(*(typed(field).alias(field.name) for field in schemas.BRONZE))
+def _read_layout(spark: SparkSession, path: str, width: int, ending: str, uris: list[str]) -> DataFrame:
+    """The ``fields`` of all records, headers included, of the files with one number of columns and one line end."""
+    names = [f"field{position}" for position in range(width)]
+    schema = schemas.schema_of(**dict.fromkeys([*names, "unfit"], schemas.TEXT))
+    options = {"multiLine": True, "maxColumns": WIDEST_RECORD, "columnNameOfCorruptRecord": "unfit", "lineSep": ending}
+    scanned = files.tree_reader(spark).options(**csv_files.QUOTING, **options).csv(path, schema)
+    records = with_origin(scanned.where(F.col("_metadata.file_path").isin(uris)))
+    fields, malformed = F.array(*names).alias("fields"), F.isnotnull("unfit").alias("malformed")
+    return records.select(FILE, BLOCK, COUNTER, fields, malformed)

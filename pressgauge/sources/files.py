@@ -1,12 +1,16 @@
 """Paths and Parquet tables, reached through the Hadoop file system so that any cluster storage will do."""
 
+import json
+import re
 import secrets
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pressgauge.sources.file_columns import check_every_file, with_markers
 from pressgauge.sources.schemas import require_columns
 
 # Spark leaves this file in a folder once a write is complete.
@@ -42,6 +46,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def decoded(uri: Column) -> Column:
+    """A file's address as Spark reports it, with its escapes undone."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def lies_under(spark: SparkSession, uri: Column, folder: str) -> Column:
+    """Whether the file with that address is within ``folder``."""
+    system, location = file_system(spark, folder)
+    prefix = re.sub(":/+", ":/", system.makeQualified(location).toString())
+    return F.regexp_replace(decoded(uri), ":/+", ":/").startswith(f"{prefix}/")
+
+
+def tree_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of all files under a folder, whatever its subfolders are called."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file under ``path``, with its ``length`` and partition values. No file is opened."""
     return spark.read.format("binaryFile").load(path).drop("content")
@@ -64,10 +85,15 @@ def read_as_stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def check_columns(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail if the table's files lack a declared column, which Spark would silently fill with nulls."""
+def check_columns(spark: SparkSession, path: str, schema: StructType, partitions: Column | None = None) -> None:
+    """Fail if any file of the table, or of some of its ``partitions``, lacks a declared column."""
     stored = read_as_stored(spark, path)
-    if stored is not None:
+    if stored is None:
+        return
+    if not is_file(spark, path):
+        marked = spark.read.schema(with_markers(schema)).parquet(path)
+        check_every_file(marked if partitions is None else marked.where(partitions))
+    if partitions is None or is_file(spark, path):
         require_columns(stored, schema.names, path)
 
 
@@ -77,25 +103,66 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_table(rows: DataFrame, path: str, *partition_by: str, sort_by: Sequence[str] = ()) -> None:
     """Replace the Parquet table at ``path``, and mark it complete whatever the cluster's default."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer = _writer(rows, partition_by, sort_by).mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace those partitions of the Parquet table at ``path`` that occur in ``rows``."""
+    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Add files to the Parquet table at ``path``.
+    """Add files to the Parquet table at ``path``."""
+    appending(_writer(rows, partition_by)).parquet(path)
+
+
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer, set to add files.
 
     By default all writes stage their files under the same attempt number, so the finished tasks of a
     killed append would be committed along with the next one. A number of its own leaves them out.
     """
-    attempt = secrets.randbelow(2**31 - 1) + 1
-    writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     write_table(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_once(spark: SparkSession, path: str, content: dict) -> bool:
+    """Store a small JSON file unless there is one, and tell whether it was stored. It appears whole or not at all."""
+    system, location = file_system(spark, path)
+    if system.exists(location):
+        return False
+    _, draft = file_system(spark, f"{path}.{secrets.token_hex(8)}.draft")
+    stream = system.create(draft)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"could not store {path}")
+    return True
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """What :func:`write_once` stored."""
+    system, location = file_system(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    """Each partition's rows are gathered, and a large one split, so that files follow its size and not the tasks."""
+    if not partition_by:
+        return rows.write
+    gathered = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    return gathered.write.partitionBy(*partition_by)

@@ -98,17 +98,20 @@ class LayerStore:
         return LayerSize(self.read_stored(layer).count(), files.data_bytes(self.spark, self.parquet_path(layer)) / 1e6)
 
 
-def read_gold(spark: SparkSession, candidates: str | Sequence[str]) -> DataFrame:
-    """Read Gold from the first candidate path that exists.
+def read_gold(spark: SparkSession, candidates: str | Sequence[str], accept_unmarked: bool = False) -> DataFrame:
+    """Read Gold from the first candidate that is a single file or a folder marked as complete.
 
-    The table keeps the columns that it was stored with: one made elsewhere may have more or fewer than
-    ours, and the views derive only what it lacks.
+    A folder without the marker may be what a stopped write left, and is passed over. With ``accept_unmarked`` it is
+    trusted, which suits tools that write no marker. The table keeps the columns that it was stored with: one made
+    elsewhere may have more or fewer than ours, and the views derive only what it lacks.
     """
     candidates = [candidates] if isinstance(candidates, str) else list(candidates)
-    path = next((candidate for candidate in candidates if files.exists(spark, candidate)), None)
-    if path is None:
-        raise FileNotFoundError(f"no Gold layer at {' or '.join(candidates)}")
-    gold = files.read_as_stored(spark, path)
-    if gold is None and not files.is_complete(spark, path):
-        raise FileNotFoundError(f"the Gold layer at {path} was never completed")
-    return spark.read.schema(GOLD.schema).parquet(path) if gold is None else gold
+    for path in candidates:
+        complete = files.is_file(spark, path) or files.is_complete(spark, path)
+        if complete or (accept_unmarked and files.exists(spark, path)):
+            gold = files.read_as_stored(spark, path)
+            if gold is not None:
+                return gold
+            if complete:
+                return spark.read.schema(GOLD.schema).parquet(path)
+    raise FileNotFoundError(f"no complete Gold layer at {' or '.join(candidates)}")

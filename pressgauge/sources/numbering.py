@@ -1,20 +1,35 @@
-"""An explicit order for files that rely on the order of their rows, which Spark does not keep."""
+"""An explicit order for files that rely on the order of their rows, which Spark does not keep.
+
+A task reads each block of a file from start to end, so its row counter orders the block. What is left to sort in
+one place is a single row per block.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressgauge.sources.files import decoded
 from pressgauge.sources.scratch import materialize
 
+FILE, BLOCK, COUNTER = "_file", "_block", "_counter"
+IN_FILE, IN_ALL = "_in_file", "_in_all"
+
+
+def with_origin(scanned: DataFrame) -> DataFrame:
+    """Add to a plain file scan the ``FILE`` that each row is from, its ``BLOCK`` there, and a ``COUNTER`` in that."""
+    path, block = decoded(F.col("_metadata.file_path")), F.col("_metadata.file_block_start")
+    return scanned.withColumns({FILE: path, BLOCK: block, COUNTER: F.monotonically_increasing_id()})
+
+
+def closed_up(rows: DataFrame) -> DataFrame:
+    """Count the rows of each block again, after some were left out."""
+    return rows.withColumn(COUNTER, F.row_number().over(Window.partitionBy(FILE, BLOCK).orderBy(COUNTER)))
 
-def in_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a plain file scan from 0, by file name and then by position in the file.
 
-    A task reads each block of a file from start to end, so its row counter orders the block. What is
-    left to sort in one place is a single row per block.
-    """
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    counted = materialize(scanned.withColumns({"_block": block, "_counter": F.monotonically_increasing_id()}), "rows")
-    blocks = counted.groupBy("_block").agg(F.count("*").alias("size"), F.min("_counter").alias("first"))
-    shift = F.sum("size").over(Window.orderBy("_block")) - F.col("size") - F.col("first")
-    shifted = counted.join(blocks.select("_block", shift.alias("_shift")), "_block")
-    return shifted.select(*scanned.columns, F.expr("_counter + _shift").alias(name))
+def in_file_order(rows: DataFrame) -> DataFrame:
+    """Number rows whose counters have no gaps from 1: ``IN_FILE``, and ``IN_ALL`` with the files ordered by path."""
+    counted = materialize(rows, "rows")
+    blocks = counted.groupBy(FILE, BLOCK).agg(F.count("*").alias("size"), F.max(COUNTER).alias("last"))
+    orders = {IN_FILE: Window.partitionBy(FILE).orderBy(BLOCK), IN_ALL: Window.orderBy(FILE, BLOCK)}
+    shifts = ((F.sum("size").over(order) - F.col("last")).alias(name) for name, order in orders.items())
+    shifted = counted.join(blocks.select(FILE, BLOCK, *shifts), [FILE, BLOCK])
+    return shifted.withColumns({name: F.col(COUNTER) + F.col(name) for name in orders}).drop(BLOCK, COUNTER)

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pressgauge.sources import files
 
+# The folder that ``materialize`` made for each table that is still in use.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -32,4 +36,13 @@ def materialize(rows: DataFrame, purpose: str, into: SparkSession | None = None)
     """Compute ``rows`` once and cut their lineage: store them in a new folder and read them ``into`` a session."""
     folder = new_folder(rows.sparkSession, purpose)
     files.write_table(rows, folder)
-    return (into or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    stored = (into or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the space of a table from :func:`materialize` that nothing will read again. Others are left alone."""
+    if folder := _FOLDERS.pop(stored, None):
+        system, location = files.file_system(stored.sparkSession, folder)
+        system.delete(location, True)

@@ -2,51 +2,52 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructType
 
-from pressgauge.functions import dates, values
-from pressgauge.sources import csv_files, files, schemas
+from pressgauge.operators.joins import lookup_join
+from pressgauge.sources import files, schemas
+from pressgauge.sources.csv_files import typed_value
+from pressgauge.sources.csv_headers import read_headers, split_fields
 from pressgauge.sources.layers import read_gold
-from pressgauge.sources.numbering import in_file_order
+from pressgauge.sources.numbering import BLOCK, COUNTER, FILE, IN_ALL, IN_FILE, closed_up, in_file_order, with_origin
 
 # CSV files, a Parquet table of their lines, or a stored Gold layer.
 FORMATS = ("csv", "lines", "gold")
 
 HEADER_START = "date,event_category,"
 
-# A line with exactly the record's fields, each quoted, plain or empty. Lines are tested before Spark's
-# parser sees them, because one with thousands of fields would make it fail the job.
-FIELD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
-RECORD_PATTERN = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN}){{{len(schemas.TRAINING_RECORD) - 1}}}\z"
-
-# Fields are read as text and typed afterwards, so that one bad value does not cost the whole record.
-FIELDS = ", ".join(f"{name} string" for name in schemas.TRAINING_RECORD.names)
-READERS = {schemas.DATE: dates.iso_date, schemas.DOUBLE: values.parse_decimal, schemas.LONG: values.parse_count}
+# Besides the record's own columns, a file may have those that stand in for the day and the department.
+FILE_RECORD = schemas.schema_of(schemas.TRAINING_RECORD, dateadded=schemas.LONG, actiongeo_fullname=schemas.TEXT)
+HEADINGS = {name: [name] for name in FILE_RECORD.names} | {"event_day": ["date", "event_day"]}
 
 
 def read_labelled_events(spark: SparkSession, path: str, input_format: str = "csv") -> DataFrame:
-    """The well-formed records at ``path``, each with a ``row_id`` that follows the order of the input."""
+    """The well-formed records at ``path``, each with a ``row_id`` that follows the order of the input.
+
+    Of CSV files, only the columns that at least one of them has are returned.
+    """
     if input_format not in FORMATS:
         raise ValueError(f"the input format must be one of {', '.join(FORMATS)}")
-    if not files.matching(spark, path):
-        raise FileNotFoundError(f"no training input at {path}")
     if input_format == "gold":
         return read_gold(spark, path).withColumnsRenamed({schemas.EVENT_ID: "row_id", "pilier_label": "event_category"})
-    if input_format == "csv":
-        return read_files(spark, path)
-    records = parse_lines(files.read_declared(spark, path, schemas.TRAINING_LINES))
-    return records.where("well_formed").drop("well_formed").withColumnRenamed("line_id", "row_id")
+    if input_format == "lines":
+        records = parse_lines(files.read_declared(spark, path, schemas.TRAINING_LINES))
+        return records.where("well_formed").drop("well_formed").withColumnRenamed("line_id", "row_id")
+    records, headers = _read_numbered(spark, path)
+    files_with = headers.agg(*(F.count(f"positions.{name}") for name in HEADINGS)).first()
+    present = [name for name, count in zip(HEADINGS, files_with) if count]
+    return records.where("well_formed").select(F.col(IN_ALL).alias("row_id"), *present)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The well-formed records of CSV files with one record per line, so that a large file can be split.
+    """Every record of a CSV file or folder, with its ``file_path`` and its ``record_no`` there, from 1.
 
-    Columns are found by their header, in any order and case. Those of the declared record get its types.
+    Columns are found by each file's own header. A record is one line, so a large file is read in parallel. Empty
+    lines and headers are no records, and a file without a date column is an error. Otherwise as :func:`parse_lines`.
     """
-    text = spark.read.options(**csv_files.QUOTING).csv(path, header=True, enforceSchema=False, mode="DROPMALFORMED")
-    records = in_file_order(text, "row_id").withColumnRenamed("date", "event_day")
-    declared = [field for field in schemas.TRAINING_RECORD if field.name in schemas.column_types(records)]
-    return records.withColumns({field.name: _typed(field) for field in declared})
+    records, _ = _read_numbered(spark, path)
+    origin = [F.col(FILE).alias("file_path"), F.col(IN_FILE).alias("record_no")]
+    return records.select(*origin, "well_formed", *schemas.TRAINING_RECORD.names)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -54,15 +55,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line with too few or too many fields is kept, with ``well_formed`` false and no values.
     """
-    text = F.col("line_text")
-    records = lines.where((text != "") & ~text.startswith(HEADER_START))
-    parsed = F.when(F.col("well_formed"), F.from_csv(text, FIELDS, csv_files.QUOTING))
-    # A generator keeps Spark from parsing the line again for each field or filter that uses it.
-    fields = records.withColumn("well_formed", text.rlike(RECORD_PATTERN)).select("*", F.inline(F.array(parsed)))
-    typed = [_typed(field).alias(field.name) for field in schemas.TRAINING_RECORD]
-    return fields.select("line_id", "well_formed", *typed)
+    names = schemas.TRAINING_RECORD.names
+    positions = F.struct(*(F.lit(position).alias(name) for position, name in enumerate(names)))
+    laid_out = lines.withColumns({"width": F.lit(len(names)), "positions": positions})
+    return _parse(laid_out, F.col("line_text"), schemas.TRAINING_RECORD, "line_id")
 
 
-def _typed(field: StructField) -> Column:
-    read = READERS.get(field.dataType)
-    return read(field.name) if read else F.nullif(field.name, F.lit(""))
+def _read_numbered(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    if not files.matching(spark, path):
+        raise FileNotFoundError(f"no training input at {path}")
+    headers = read_headers(files.tree_reader(spark), path, HEADINGS, required=[("event_day", "dateadded")])
+    lines = lookup_join(with_origin(files.tree_reader(spark).text(path)), headers, [FILE]).where("value <> header")
+    return in_file_order(closed_up(_parse(lines, F.col("value"), FILE_RECORD, FILE, BLOCK, COUNTER))), headers
+
+
+def _parse(lines: DataFrame, text: Column, record: StructType, *kept: str) -> DataFrame:
+    """The records among lines that have the ``width`` and ``positions`` of their header."""
+    records = lines.where((text != "") & ~text.startswith(HEADER_START))
+    # A generator keeps Spark from splitting the line again for each field or filter that uses it.
+    split = records.withColumn("fields", F.explode(F.array(split_fields(text))))
+    well_formed = F.size("fields") == F.col("width")
+    texts = (F.when(well_formed, F.get("fields", f"positions.{name}")).alias(name) for name in record.names)
+    picked = split.select(*kept, well_formed.alias("well_formed"), *texts)
+    return picked.withColumns({field.name: typed_value(field) for field in record})

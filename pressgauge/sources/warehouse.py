@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.sources import files, schemas
+from pressgauge.sources.file_columns import check_every_file, with_markers
 from pressgauge.sources.schemas import LOAD_DAY
 
 
@@ -26,6 +27,11 @@ class Extraction:
         load_day = F.col(LOAD_DAY)
         return (load_day >= self.start) & (load_day < self.end)
 
+    def takes(self) -> Column:
+        """Whether a row is in range, in the country, and has an impact and at least one article."""
+        usable = F.col("goldsteinscale").isNotNull() & (F.col("numarticles") > 0)
+        return self.in_range() & (F.col("actiongeo_countrycode") == self.country) & usable
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -43,46 +49,62 @@ class Warehouse:
             raise FileNotFoundError(f"no warehouse table at {path}")
         return cls(spark, path, by_load_day=bool(files.matching(spark, f"{path}/{LOAD_DAY}=*")))
 
-    @classmethod
-    def named(cls, spark: SparkSession, table: str) -> Self:
-        """The Parquet table that the session's catalog knows as ``table``."""
+    @staticmethod
+    def named(spark: SparkSession, table: str) -> "CatalogWarehouse":
+        """The table of files that the session's catalog knows as ``table``."""
+        if not spark.catalog.tableExists(table):
+            raise FileNotFoundError(f"the catalog has no table {table}")
         described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
         layout = json.loads(described.first()[0])
-        clustering = layout.get("clustering_columns") or layout.get("bucket_columns") or ()
-        return cls(spark, layout["location"], LOAD_DAY in layout.get("partition_columns", ()), tuple(clustering))
+        clustering = tuple(layout.get("clustering_columns") or layout.get("bucket_columns") or ())
+        by_load_day = LOAD_DAY in map(str.lower, layout.get("partition_columns", ()))
+        schemas.require_columns(spark.table(table), schemas.WAREHOUSE.names, f"the table {table}")
+        return CatalogWarehouse(spark, layout["location"], by_load_day, clustering, table, layout["provider"].lower())
 
     @classmethod
     def store(cls, events: DataFrame, folder: str) -> Self:
-        """Store events as ``folder/warehouse``, by load day. Rebalancing splits a busy day over several writers."""
+        """Store events as ``folder/warehouse``, by load day."""
         path = f"{folder}/warehouse"
-        files.write_table(events.hint("rebalance", LOAD_DAY), path, LOAD_DAY)
+        files.write_table(events, path, LOAD_DAY)
         return cls(events.sparkSession, path, by_load_day=True)
 
+    def rows(self) -> DataFrame:
+        """The whole table, without a check of its files."""
+        return self.spark.read.schema(schemas.WAREHOUSE).parquet(self.path)
+
+    def listing(self) -> DataFrame:
+        """The ``path``, ``length`` and load day of each data file; the day is null if the table has no partitions."""
+        listing = files.data_files(self.spark, self.path)
+        return listing if LOAD_DAY in listing.columns else listing.withColumn(LOAD_DAY, F.lit(None).cast("date"))
+
+    def check_columns(self, extraction: Extraction) -> None:
+        """Fail if a file that the extraction reads lacks a column."""
+        files.check_columns(self.spark, self.path, schemas.WAREHOUSE, self._scanned(extraction))
+
     def extract(self, extraction: Extraction = Extraction()) -> DataFrame:
         """The country's events that have an impact and at least one article, with their values untouched."""
-        usable = F.col("goldsteinscale").isNotNull() & (F.col("numarticles") > 0)
-        wanted = extraction.in_range() & (F.col("actiongeo_countrycode") == extraction.country)
-        events = files.read_declared(self.spark, self.path, schemas.WAREHOUSE)
-        return events.where(wanted & usable).select(*schemas.BRONZE.names)
+        self.check_columns(extraction)
+        return self.rows().where(extraction.takes()).select(*schemas.BRONZE.names).to(schemas.BRONZE)
+
+    def load_days(self, since: date) -> list[date]:
+        """The load days with rows from a given day on, in order."""
+        return sorted(self.rows().where(F.col(LOAD_DAY) >= since).agg(F.collect_set(LOAD_DAY)).first()[0])
 
     def scan_volume(self, extraction: Extraction = Extraction()) -> DataFrame:
-        """One row from the file listing alone: the table's ``size_mb``, and the ``scan_gb`` of the extraction.
+        """One row, without reading any event: the table's ``size_mb``, and the ``scan_gb`` of the extraction.
 
         The scan counts whole files of the partitions in range, or of the whole table if it has none to
         skip, so it is an upper bound.
         """
-        scanned = extraction.in_range() if self.by_load_day else F.lit(True)
-        listing = files.data_files(self.spark, self.path)
-        if LOAD_DAY not in listing.columns:
-            listing = listing.withColumn(LOAD_DAY, F.lit(None).cast("date"))
-        return listing.agg(
+        volume = self.listing().agg(
             F.bround(F.zeroifnull(F.sum("length")) / 1e6, 1).alias("size_mb"),
-            (F.zeroifnull(F.sum(F.when(scanned, F.col("length")))) / 1e9).alias("scan_gb"),
-        ).withColumn("over_budget", F.col("scan_gb") > extraction.budget_gb)
+            (F.zeroifnull(F.sum(F.when(self._scanned(extraction), F.col("length")))) / 1e9).alias("scan_gb"),
+        )
+        return volume.withColumn("over_budget", F.col("scan_gb") > extraction.budget_gb)
 
     def estimate(self, extraction: Extraction = Extraction()) -> DataFrame:
         """One row that describes the table and what the extraction would read, without reading any event column."""
-        load_days = self.spark.read.schema(schemas.WAREHOUSE).parquet(self.path).groupBy(LOAD_DAY).count()
+        load_days = self.rows().groupBy(LOAD_DAY).count()
         totals = load_days.agg(
             F.zeroifnull(F.sum("count")).alias("num_rows"),
             F.count_if(extraction.in_range()).alias("partitions_read"),
@@ -99,3 +121,45 @@ class Warehouse:
             "volume.scan_gb",
             "volume.over_budget",
         )
+
+    def account(self, extraction: Extraction = Extraction()) -> DataFrame:
+        """Per load day with rows: where and how large its files are, and what the extraction takes of it."""
+        load_day = F.coalesce(F.col(LOAD_DAY).cast("string"), F.lit("inconnu")).alias("load_day")
+        elsewhere = ~files.lies_under(self.spark, F.col("path"), self.path)
+        stored = self.listing().groupBy(load_day)
+        stored = stored.agg(F.bool_or(elsewhere).alias("stored_elsewhere"), F.sum("length").alias("size_bytes"))
+        in_range = F.coalesce(F.bool_or(extraction.in_range()), F.lit(False))
+        days = self.rows().groupBy(load_day).agg(F.count("*").alias("num_rows"), in_range.alias("in_range"))
+        taken = self.rows().where(extraction.takes()).groupBy(load_day)
+        taken = taken.agg(F.count("*").alias("rows_extracted"), F.sum("numarticles").alias("articles_extracted"))
+        accounts = days.join(stored, "load_day", "left").join(taken, "load_day", "left").fillna(0, taken.columns[1:])
+        return accounts.select("load_day", "stored_elsewhere", "num_rows", "size_bytes", "in_range", *taken.columns[1:])
+
+    def _scanned(self, extraction: Extraction) -> Column:
+        return extraction.in_range() if self.by_load_day else F.lit(True)
+
+
+@dataclass(frozen=True)
+class CatalogWarehouse(Warehouse):
+    """A ``table`` that is read through the catalog, so its partitions may lie anywhere and be of any file format."""
+
+    table: str = ""
+    file_format: str = "parquet"
+
+    def rows(self) -> DataFrame:
+        return self.spark.table(self.table)
+
+    def listing(self) -> DataFrame:
+        return self._files(self.rows())
+
+    def check_columns(self, extraction: Extraction) -> None:
+        scanned = self._files(self.rows().where(self._scanned(extraction)))
+        folders = scanned.agg(F.collect_set(F.regexp_replace(files.decoded(F.col("path")), "/[^/]*$", ""))).first()[0]
+        if folders and self.file_format in ("parquet", "orc"):
+            check_every_file(self.spark.read.load(folders, self.file_format, with_markers(schemas.BRONZE)))
+
+    def _files(self, rows: DataFrame) -> DataFrame:
+        """The files that hold the rows. Only their footers are read."""
+        load_day = F.col(LOAD_DAY) if self.by_load_day else F.lit(None).cast("date")
+        described = rows.select("_metadata.file_path", "_metadata.file_size", load_day)
+        return described.toDF("path", "length", LOAD_DAY).distinct()

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from pressgauge import cli
+from pressgauge.plans.monthly import read_monthly_summary
 from pressgauge.queries import layers_sql, streams_sql
 from pressgauge.sources.layers import GOLD, LayerStore
 from pressgauge.streaming.jobs import FeedQuality
@@ -32,10 +33,14 @@ def test_an_export_is_refined_merged_and_published(run, spark, awkward_dir, tmp_
     assert run(f"{worded} merge --store {tmp_path} --batch {awkward_dir}/late_events.parquet --renew-csv") == 0
     merged = run_sql(layers_sql.MERGED_SILVER, awkward_dir).select(["globaleventid", "dateadded", "numarticles"])
     assert_same_rows(store.read_csv(GOLD).select(merged.column_names), merged)
+    assert_same_rows(read_monthly_summary(store), run_sql(layers_sql.REFRESHED_MONTHLY_SUMMARY, awkward_dir))
+    assert run(f"quarantine --store {tmp_path}") == 0
+    assert run(f"catch-up --store {tmp_path} --warehouse {awkward_dir}/world_events.parquet") == 1
 
     gold = f"--gold {tmp_path}/absent --gold {store.parquet_path(GOLD)}"
     assert run(f"publish signals {gold} --output {tmp_path}/page --pillar social --first-day 2025-06-01") == 0
     assert [row.pilier for row in spark.read.parquet(f"{tmp_path}/page/pillar_counts").collect()] == ["social"]
+    assert run(f"matrices {gold} --output {tmp_path}/wide") == 0
 
 
 def test_a_stream_catches_up_and_stops(run, spark, awkward_dir, tmp_path):

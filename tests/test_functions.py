@@ -58,6 +58,7 @@ def test_clipping_keeps_null_and_nan_becomes_null(spark):
 
 def test_hundredths_go_to_even_on_a_tie(spark):
     check(spark, values.to_hundredths, "double", {0.125: 0.12, 0.375: 0.38, -2.666: -2.67, None: None})
+    check(spark, values.to_hundredths, "double", {0.545: 0.54, 1.015: 1.02, 1.245: 1.24})
     assert str(evaluate(spark, values.to_hundredths, "double", [-0.001])) == "[0.0]"
 
 

@@ -1,11 +1,13 @@
 """The layer job and the late-event jobs: their modes, their reports, and running them again after a stop."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pressgauge.operators import cleaning, enrichment, overview
-from pressgauge.plans import late_events, layers
+from pressgauge.plans import catch_up, late_events, layers, monthly
 from pressgauge.sources import schemas
 from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerStore
 from pressgauge.sources.warehouse import Extraction, Warehouse
@@ -52,7 +54,8 @@ def test_a_full_run_stores_equal_copies_and_a_second_run_doubles_nothing(store,
     assert second.audit == cleaning.quality_audit(warehouse.extract()).first().asDict()
     assert [size.rows for size in second.sizes.values()] == [first.audit["rows_in"], *[first.audit["rows_out"]] * 2]
     for layer in (BRONZE, SILVER, GOLD):
-        on_disk = sum(path.stat().st_size for path in data_files(store.parquet_path(layer)))
+        own_files = data_files(store.parquet_path(layer)) - data_files(monthly.summary_path(store))
+        on_disk = sum(path.stat().st_size for path in own_files)
         assert second.sizes[layer.name].parquet_mb == on_disk / 1e6
         assert_same_rows(store.read_csv(layer), store.read(layer).replace("", None))
 
@@ -125,18 +128,81 @@ def test_files_of_a_merge_that_was_killed_before_its_commit_are_not_adopted(stor
 
 
 def test_a_refresh_rewrites_only_the_touched_months(store, late_batch):
-    late_events.store_monthly_summary(store)
-    untouched = {path for path in data_files(late_events.summary_path(store)) if "period=2025-03" not in str(path)}
+    monthly.store_monthly_summary(store)
+    untouched = {path for path in data_files(monthly.summary_path(store)) if "period=2025-03" not in str(path)}
     for _ in range(2):
         late_events.merge_late_events(store, late_batch)
-        summary = late_events.refresh_monthly_summary(store)
+        summary = monthly.refresh_monthly_summary(store)
         actions = [action for _, action in rows_of(summary, "period", "row_action")]
         assert actions == ["kept", "kept", "updated", "inserted"]
         assert_same_rows(summary.drop("row_action"), overview.monthly_summary(store.read_stored(SILVER)))
-    assert len(untouched) == 2 and untouched < data_files(late_events.summary_path(store))
+    assert len(untouched) == 2 and untouched < data_files(monthly.summary_path(store))
 
 
 def test_a_rebuilt_silver_does_not_inherit_the_old_summary(spark, store, late_batch):
-    late_events.store_monthly_summary(store)
+    monthly.store_monthly_summary(store)
     store.write_parquet(SILVER, layers.silver_rows(samples.bronze(spark, JANUARY | {"numarticles": 50})))
-    assert rows_of(late_events.refresh_monthly_summary(store), "period", "articles_total") == [("2025-01", 50)]
+    assert rows_of(monthly.refresh_monthly_summary(store), "period", "articles_total") == [("2025-01", 50)]
+
+
+def test_files_per_month_follow_its_size_and_not_the_number_of_tasks(spark, store):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    copies = samples.bronze(session, JANUARY).withColumn("globaleventid", F.explode(F.sequence(F.lit(1), F.lit(9000))))
+    rows = layers.silver_rows(copies.withColumn("dateadded", F.expr("dateadded + if(globaleventid > 8900, 1e8BD, 0)")))
+
+    def files_per_month() -> list[int]:
+        store.write_parquet(SILVER, rows)
+        return [len(data_files(f"{store.parquet_path(SILVER)}/period=2025-0{month}")) for month in (1, 2)]
+
+    assert files_per_month() == [1, 1]
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    large, small = files_per_month()
+    assert 1 < large < 20 and small == 1
+
+
+def test_the_quarantine_keeps_raw_values_and_lists_every_defect(spark, store):
+    broken = {"globaleventid": 1, "actor1name": None, "dateadded": 0, "eventcode": "2042", "avgtone": 99.0}
+    kept = {"globaleventid": 1, "ingest_seq": 2}
+    lost = {"eventcode": None, "goldsteinscale": samples.NAN}
+    stored = layers.build_quarantine(store, samples.bronze(spark, broken, kept, kept, {"globaleventid": 1}, lost, {}))
+    assert rows_of(stored, "ingest_seq", "avgtone", "dropped_rows", "reasons", "kept_seq") == [
+        (1, 99.0, 1, ["missing_actor1", "invalid_dateadded", "code_out_of_range"], 2),
+        (2, 0.5, 1, ["duplicate"], 2),
+        (4, 0.5, 1, ["duplicate"], 2),
+        (5, 0.5, 1, ["unreadable_code", "missing_impact"], None),
+    ]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_catching_up_equals_a_rebuild_even_after_a_stop(spark, store, tmp_path, monkeypatch, stopped):
+    late = {"partition_date": date(2026, 1, 3)}
+    retried = APRIL | late | {"globaleventid": 7, "ingest_seq": 7}
+    displacing, revising = MARCH | late | {"globaleventid": 1, "ingest_seq": 0}, late | {"globaleventid": 3}
+    unassigned = {"partition_date": None}
+    rows = samples.deliveries(JANUARY, JANUARY, FEBRUARY, displacing, revising, unassigned, retried, retried)
+    warehouse = Warehouse.at(spark, samples.write_parquet(tmp_path / "world.parquet", rows, schemas.WAREHOUSE))
+    with pytest.raises(FileNotFoundError, match="no record"):
+        catch_up.catch_up_layers(store, warehouse)
+    layers.run_layers(store, warehouse)
+    february = data_files(f"{store.parquet_path(GOLD)}/period=2025-02")
+
+    if stopped:
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(LayerStore, "copy_to_csv", None)
+            catch_up.catch_up_layers(store, warehouse)
+    report = catch_up.catch_up_layers(store, warehouse)
+
+    if not stopped:
+        assert report == catch_up.CatchUp([late["partition_date"]], {"bronze": 4, "silver": 1, "gold": 1})
+        assert february < data_files(store.root)
+    bronze = warehouse.extract(Extraction(end=date(2027, 1, 1)))
+    silver = cleaning.to_silver(bronze)
+    for layer, rebuilt in ((BRONZE, bronze), (SILVER, silver), (GOLD, enrichment.to_gold(silver))):
+        assert_same_rows(store.read(layer), rebuilt)
+        assert_same_rows(store.read_csv(layer), rebuilt)
+    summary = monthly.read_monthly_summary(store).drop("row_action")
+    assert_same_rows(summary, overview.monthly_summary(store.read(GOLD)))
+    stored_files = data_files(store.root)
+    assert catch_up.catch_up_layers(store, warehouse).load_days == [] and data_files(store.root) == stored_files

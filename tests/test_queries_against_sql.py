@@ -41,6 +41,8 @@ STATEMENTS = {
     layers.merge_late_events: layers_sql.MERGED_SILVER,
     layers.extend_gold: layers_sql.EXTENDED_GOLD_SUMMARY,
     layers.refresh_monthly_summary: layers_sql.REFRESHED_MONTHLY_SUMMARY,
+    layers.catch_up_layers: layers_sql.CAUGHT_UP_GOLD,
+    layers.quarantine_events: layers_sql.QUARANTINED_DELIVERIES,
     overview.dataset_summary: overview_sql.DATASET_SUMMARY,
     overview.headline_kpis: overview_sql.HEADLINE_KPIS,
     overview.value_distribution: overview_sql.VALUE_DISTRIBUTION,

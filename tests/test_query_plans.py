@@ -91,3 +91,8 @@ def test_the_extraction_prunes_load_days_and_does_not_shuffle(spark, awkward_dir
     assert "2025-12-31" in scanned(plan, "PartitionFilters")
     assert "EqualTo(actiongeo_countrycode,BN)" in scanned(plan, "PushedFilters")
     assert "Exchange" not in plan
+
+
+def test_the_map_limits_no_stage_and_alert_counts_build_no_context(spark, awkward_dir, plan_of):
+    assert "Coalesce" not in plan_of(geography.map_points(spark, awkward_dir))
+    assert "Expand" not in plan_of(signals.alert_counts(spark, awkward_dir))

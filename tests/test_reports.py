@@ -11,6 +11,7 @@ from pressgauge.queries import actors_sql, geography_sql, media_sql, overview_sq
 from pressgauge.queries.inputs import WATCH_LIST, store_gold
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.sources.layers import read_gold
+from pressgauge.sources.layers import read_gold
 from tests.comparing import assert_same_rows, run_sql
 
 WRITTEN_TABLES = {
@@ -85,5 +86,5 @@ def test_each_exported_file_has_the_display_headings(spark, awkward_dir, tmp_pat
 
 def test_exploration_fails_without_gold(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        exploration_report(spark, str(tmp_path / "gold"), str(tmp_path / "output"))
+        exploration_report(read_gold(spark, str(tmp_path / "gold")), str(tmp_path / "output"))
     assert not any(tmp_path.iterdir())

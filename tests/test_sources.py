@@ -7,8 +7,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from pressgauge import execution
+from pressgauge.operators import actors, enrichment
 from pressgauge.queries import layers as queries
 from pressgauge.sources import codebook, csv_files, files, schemas, scratch, training_files
 from pressgauge.sources.exports import read_export
@@ -24,6 +26,10 @@ def loaded_on(days: list[date | None]) -> list[dict]:
     return samples.deliveries(*({"partition_date": day} for day in days))
 
 
+def without(column: str) -> StructType:
+    return StructType([field for field in schemas.BRONZE if field.name != column])
+
+
 def stored_bytes(folder: Path, pattern: str) -> int:
     return sum(path.stat().st_size for path in folder.glob(f"{pattern}/*.parquet"))
 
@@ -62,12 +68,12 @@ def test_training_files_are_read_by_header_and_numbered_in_file_order_across_blo
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_an_export_without_delivery_numbers_becomes_bronze(spark, tmp_path, file_format):
-    changes = [{"ingest_seq": 0, "globaleventid": 9, "numarticles": None}, {"ingest_seq": 1, "actor1name": 'a,"\nb'}]
+    changes = [{"ingest_seq": 1, "globaleventid": 9, "numarticles": None}, {"ingest_seq": 2, "actor1name": 'a,"\nb'}]
     expected = samples.bronze(spark, *changes)
     export = expected.drop("ingest_seq").toPandas().rename(columns=str.upper).rename(columns={"EVENTYEAR": "YEAR"})
     path = str(tmp_path / "export")
     getattr(export, f"to_{file_format}")(path, index=False)
-    assert_same_rows(read_export(spark, path, file_format), expected)
+    assert_same_rows(read_export(spark, path, file_format).rows, expected)
 
 
 def test_a_declared_read_fails_on_a_missing_column_or_table(spark, tmp_path):
@@ -87,12 +93,114 @@ def test_gold_comes_from_the_first_path_that_exists(spark, tmp_path):
         read_gold(spark, paths[0])
 
 
-def test_an_oversized_dictionary_is_refused(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(codebook, "MAX_ENTRIES", 3)
-    stored = codebook.StoredCodebook(spark, awkward_dir)
-    assert len(stored.actor_types) == 3
-    with pytest.raises(ValueError, match="root_codes"):
-        stored.gold_labels()
+def test_an_unfinished_gold_is_passed_over_unless_it_is_trusted(spark, tmp_path):
+    unfinished, complete = str(tmp_path / "unfinished"), str(tmp_path / "complete")
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    spark.range(3).write.parquet(complete)
+    assert read_gold(spark, [unfinished, complete]).count() == 3
+    assert read_gold(spark, [unfinished, complete], accept_unmarked=True).count() == 2
+    with pytest.raises(FileNotFoundError, match="no complete Gold"):
+        read_gold(spark, unfinished)
+
+
+@pytest.mark.parametrize("column", ["goldsteinscale", "actor2name", "numsources"])
+def test_a_later_file_that_lacks_a_column_is_named(spark, tmp_path, column):
+    all_null = samples.deliveries({column: None}, {column: None, "avgtone": samples.NAN})
+    samples.write_parquet(tmp_path / "a.parquet", all_null, schemas.BRONZE)
+    assert files.read_declared(spark, str(tmp_path), schemas.BRONZE).count() == 2
+    samples.write_parquet(tmp_path / "b.parquet", samples.deliveries({}), without(column))
+    with pytest.raises(schemas.MissingColumnError, match=rf"b\.parquet lacks the column\(s\) {column}"):
+        files.read_declared(spark, str(tmp_path), schemas.BRONZE)
+    with pytest.raises(schemas.MissingColumnError, match=column):
+        read_export(spark, str(tmp_path))
+
+
+def test_only_the_partitions_that_are_extracted_need_every_column(spark, tmp_path):
+    for day, schema in (("2020-01-01", without("avgtone")), ("2025-03-01", schemas.BRONZE)):
+        samples.write_parquet(tmp_path / f"partition_date={day}" / "part.parquet", samples.deliveries({}), schema)
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    assert warehouse.extract().count() == 1
+    with pytest.raises(schemas.MissingColumnError, match="2020-01-01.*avgtone"):
+        warehouse.extract(Extraction(start=date(2019, 1, 1)))
+
+
+def test_dictionaries_may_have_thousands_of_entries(spark, tmp_path):
+    numbers = range(5000)
+    tables = {
+        "root_codes": [{"root_code": f"{n:02}", "gold_label": f"g{n}", "serving_label": f"s{n}"} for n in numbers],
+        "actor_types": [{"type_code": f"T{n}", "type_label": f"t{n}"} for n in numbers],
+        "source_markers": [{"rule_set": "origin", "media_group": "Nationale", "marker": f"/m{n}."} for n in numbers],
+    }
+    stored = codebook.StoredCodebook(spark, samples.write_data_dir(tmp_path, tables))
+    known = {"eventrootcode": "4999", "actor1type1code": "T7", "actor2type1code": "X", "sourceurl": "//M4999.example"}
+    events = samples.events(spark, [known, {"eventrootcode": "4"}])
+    names = ["pilier_label", "source_type", "event_root_label", "actor1_type_label"]
+    worded = enrichment.derive(events, *names, codebook=stored)
+    assert worded.columns == events.columns + names
+    unknown = ("Autre", "Internationale", "Autre", "Non spécifié")
+    assert rows_of(worded, *names) == [unknown, ("g4999", "Nationale", "s4999", "t7")]
+    assert rows_of(actors.actor_type_crosstab(events, stored)) == [("t7", "X", 1, 0.5)]
+
+
+def test_real_files_give_the_records_of_their_table_of_lines(spark, awkward_dir, tmp_path):
+    lines = f"{awkward_dir}/training_csv.parquet"
+    header = ",".join(["DATE", *schemas.TRAINING_RECORD.names[1:]])
+    texts = [text for _, text in rows_of(spark.read.parquet(lines)) if text is not None]
+    (tmp_path / "all lines+.csv").write_text("\n".join([header, *texts[:50], header, *texts[50:]]))
+    from_table = training_files.read_labelled_events(spark, lines, "lines")
+    from_files = training_files.read_labelled_events(spark, str(tmp_path))
+    assert [row[1:] for row in rows_of(from_files)] == [row[1:] for row in rows_of(from_table)]
+
+    (tmp_path / "undated.csv").write_text("sentiment\nNeutre")
+    with pytest.raises(schemas.MissingColumnError, match="undated.csv"):
+        training_files.read_files(spark, str(tmp_path))
+
+
+def test_each_exported_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    names = schemas.BRONZE.names[:-1]
+    changes = [{"actor2name": ' say "a,\nb" '}, {"avgtone": None}, {"actiongeo_fullname": "back\\"}]
+    rows = samples.deliveries(*changes)
+    layouts = {"b.csv": (["", *names[::-1], "Extra"], rows[1:], "\r\n"), "a b.csv": (names, rows[:1], "\n")}
+    for name, (columns, own_rows, ending) in layouts.items():
+        header = ["YEAR" if column == "eventyear" else column.upper() for column in columns]
+        # Made-up faulty records: too short, empty, the header again and far too long.
+        faulty = [["1", "2"], [], header, ["x"] * 30_000]
+        with (tmp_path / name).open("w", newline="") as file:
+            records = [header, *faulty, *([row.get(column) for column in columns] for row in own_rows)]
+            csv.writer(file, lineterminator=ending).writerows(records)
+    export = read_export(spark, str(tmp_path), "csv")
+    assert_same_rows(export.rows, samples.bronze(spark, *changes))
+    assert export.malformed == 4
+
+    (tmp_path / "c.csv").write_text(",".join(names[1:]))
+    with pytest.raises(schemas.MissingColumnError, match=r"c\.csv lacks the column\(s\) globaleventid"):
+        read_export(spark, str(tmp_path), "csv")
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_partition_stored_elsewhere_counts_like_any_other(spark, tmp_path, file_format):
+    table, events = f"archived_{file_format}", samples.frame(spark, loaded_on(LOAD_DAYS), schemas.WAREHOUSE)
+    events.write.saveAsTable(table, file_format, partitionBy="partition_date", path=str(tmp_path / "table"))
+
+    def archive(day: str, rows) -> None:
+        rows.write.save(f"{tmp_path}/table {day}", file_format)
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (partition_date = '{day}') LOCATION '{tmp_path}/table {day}'")
+
+    archive("2025-06-01", samples.bronze(spark, {}, {}, {"numarticles": 0}))
+    warehouse = Warehouse.named(spark, table)
+    folders = ("table/*=2025-01-01", "table/*=2025-12-30", "table 2025-06-01")
+    sizes = [sum(path.stat().st_size for path in tmp_path.glob(f"{folder}/part-*")) for folder in folders]
+    estimate, account = warehouse.estimate().first(), rows_of(warehouse.account())
+    assert (warehouse.extract().count(), estimate.num_rows, estimate.scan_gb) == (5, 9, sum(sizes) / 1e9)
+    assert account[1] == ("2025-01-01", False, 2, sizes[0], True, 2, 4)
+    assert account[2] == ("2025-06-01", True, 3, sizes[2], True, 2, 4)
+    assert [row[4:] for row in account if row[0] in ("inconnu", "2025-12-31")] == [(False, 0, 0)] * 2
+
+    archive("2025-06-02", samples.bronze(spark, {}).drop("avgtone"))
+    with pytest.raises(schemas.MissingColumnError, match="avgtone"):
+        warehouse.extract()
+    with pytest.raises(FileNotFoundError):
+        Warehouse.named(spark, "no_such_table")
 
 
 def test_the_estimate_matches_the_stored_files_and_writes_no_layer(spark, tmp_path):
@@ -128,6 +236,16 @@ def test_shuffles_grow_with_the_input_but_never_shrink(spark):
     assert execution.shuffle_partitions(session) == 8
     execution.size_shuffles(session, 2**40)
     assert execution.shuffle_partitions(session) == 16_384
+    execution.size_shuffles(session, 100 * 2**40)
+    assert execution.shuffle_partitions(session) == 1_638_400
+
+
+def test_only_a_scratch_table_can_be_released(spark, tmp_path):
+    own, foreign = scratch.materialize(spark.range(3), "test"), files.store_table(spark.range(3), str(tmp_path))
+    own_file = Path(own.inputFiles()[0].removeprefix("file:"))
+    scratch.release(own)
+    scratch.release(foreign)
+    assert not own_file.parent.exists() and foreign.count() == 3
 
 
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
