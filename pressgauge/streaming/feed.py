@@ -4,18 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pressgauge.sources import files, schemas
+from pressgauge.sources.file_columns import failing_on_absence, with_markers
 
 
 def read_feed(
     spark: SparkSession, path: str, schema: StructType = schemas.BRONZE, files_per_batch: int | None = 1000
 ) -> DataFrame:
-    """Read the folder at ``path``, or a single file, as a stream. A backlog is worked off in several batches."""
+    """Read the folder at ``path``, or a single file, as a stream. A backlog is worked off in several batches.
+
+    A file that lacks a column is an error: at once if it is there already, else in the batch that would use it.
+    """
     files.check_columns(spark, path, schema)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(with_markers(schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return failing_on_absence(reader.parquet(path))

@@ -26,7 +26,6 @@ class StreamJob(ABC):
 
     feed_schema = schemas.BRONZE
     output_mode = "append"
-    events: EventTable | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -55,11 +54,6 @@ class StreamJob(ABC):
         self.start(feed).awaitTermination()
         return self.read()
 
-    def compact(self) -> None:
-        """Fold the folders that batches have added to the job's events into one, which keeps reads short."""
-        if self.events:
-            self.events.compact()
-
 
 class GoldEvents(StreamJob):
     """The Gold layer: events validated, deduplicated and enriched as they arrive."""

@@ -1,15 +1,15 @@
 """Parquet tables that micro-batches update exactly once.
 
 Each batch writes folders of its own, computed only from its input and the folders of earlier batches.
-A batch that Spark replays after a failure therefore writes the same rows over its first attempt, and
-readers, who see only completed batches, never meet a half-written update.
+A batch that Spark replays after a failure therefore leaves the same rows, and readers, who see only
+completed batches, never meet a half-written update.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,12 +17,27 @@ from pressgauge.execution import cached
 from pressgauge.operators.cleaning import first_deliveries
 from pressgauge.operators.joins import sharing_keys
 from pressgauge.sources import files
-from pressgauge.sources.schemas import DELIVERY, EVENT_ID
+from pressgauge.sources.schemas import DELIVERY, EVENT_ID, LONG, schema_of
+
+# For each id range, its folders from oldest to newest: the batch that wrote each, and about how many rows it has.
+Folders = dict[str, list[list[int]]]
+
+
+def last_completed(spark: SparkSession, marker: str, before: int | None = None) -> int | None:
+    """The last batch for which the ``marker`` file exists, whose path has a star for the batch id.
+
+    A running job finds its previous batch at once. Only a reader from outside lists them all.
+    """
+    prefix, _, suffix = marker.rpartition("*")
+    if before and files.exists(spark, f"{prefix}{before - 1}{suffix}"):
+        return before - 1
+    found = (int(re.search(rf"(\d+){re.escape(suffix)}$", path)[1]) for path in files.matching(spark, marker))
+    return max((batch_id for batch_id in found if before is None or batch_id < before), default=None)
 
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """One Parquet folder per micro-batch under ``path``."""
+    """A small table that each micro-batch writes anew, in a Parquet folder of its own under ``path``."""
 
     spark: SparkSession
     path: str
@@ -32,75 +47,112 @@ class BatchFolders:
         """Replace the batch's folder."""
         files.write_table(rows.to(self.schema), self._folder(batch_id))
 
-    def read(self, *batch_ids: int) -> DataFrame:
-        """The rows of these batches."""
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batch_ids))
-
-    def completed(self, before: int | None = None) -> list[int]:
-        """The batches that were written to the end, in order."""
-        markers = files.matching(self.spark, f"{self._folder('*')}/{files.COMPLETION_MARKER}")
-        batch_ids = (int(re.search(r"batch=(\d+)/[^/]*$", marker)[1]) for marker in markers)
-        return sorted(batch_id for batch_id in batch_ids if before is None or batch_id < before)
+    def read(self, batch_id: int | None) -> DataFrame:
+        """The rows of a batch; none without one."""
+        return self.spark.read.schema(self.schema).parquet(*([] if batch_id is None else [self._folder(batch_id)]))
 
     def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last completed batch: the current state of a small table that each batch writes anew."""
-        return self.read(*self.completed(before)[-1:])
+        """The rows of the last completed batch."""
+        return self.read(last_completed(self.spark, f"{self._folder('*')}/{files.COMPLETION_MARKER}", before))
 
     def _folder(self, batch_id: int | str) -> str:
         return f"{self.path}/batch={batch_id}"
 
 
+@dataclass(frozen=True)
 class EventTable:
     """One row per event, in which a delivery with a lower number replaces the stored one.
 
-    A batch stores the rows that it ``added`` and notes those that it ``replaced``, so what it writes is in
-    proportion to the batch and not to the table. The table is all added rows less the replaced ones. To
-    find these, a batch reads only id, delivery number and the ``tracked`` columns of the stored rows.
+    A batch stores only its changes: the rows that enter, with ``sign`` 1, and the id, number and ``tracked`` columns
+    of those that leave, with -1. They are partitioned by ranges of ``range_ids`` ids, which wrap around after
+    ``ranges``, and a batch reads only the ranges that it touches. It also takes over each such range's newest
+    folders, as long as they are no larger than twice what it has so far. A range of n rows thus lies in about log n
+    folders, and a row is rewritten about as often. A batch counts once it has stored its list of the live folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, tracked: Sequence[str] = ()):
-        self._noted = [EVENT_ID, DELIVERY, *tracked]
-        self._added = BatchFolders(spark, f"{path}/added", schema)
-        self._replaced = BatchFolders(spark, f"{path}/replaced", StructType([schema[name] for name in self._noted]))
-        self._compacted = BatchFolders(spark, f"{path}/compacted", schema)
+    spark: SparkSession
+    path: str
+    schema: StructType
+    tracked: Sequence[str] = ()
+    range_ids: int = 2**22
+    ranges: int = 1024
 
     def upsert(self, batch_id: int, events: DataFrame) -> None:
         """Apply a batch that has one row per event. Retries and later revisions change nothing."""
-        if batch_id == 0:
-            self._commit(batch_id, added=events, replaced=self._replaced.read())
+        if files.exists(self.spark, self._listing(batch_id)):
             return
-        versions, _ = self._versions(before=batch_id)
-        with cached(events.select(EVENT_ID, F.col(DELIVERY).alias("_offered"))) as offered:
-            stored = first_deliveries(sharing_keys(versions.select(*self._noted), offered, EVENT_ID))
-            with cached(stored.join(offered, EVENT_ID)) as known:
-                outdated = F.col("_offered") < F.col(DELIVERY)
-                winners = events.join(known.where(~outdated), EVENT_ID, "left_anti")
-                self._commit(batch_id, added=winners, replaced=known.where(outdated))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
-        versions, replaced = self._versions(before)
-        return versions.join(replaced, [EVENT_ID, DELIVERY], "left_anti").select(*versions.columns)
+        live = self._live(before=batch_id)
+        id_range = F.expr(f"pmod({EVENT_ID} div {self.range_ids}, {self.ranges})")
+        with cached(events.to(self.schema).withColumn("id_range", id_range)) as offered:
+            touched = offered.groupBy("id_range").agg(F.count("*"), F.min(EVENT_ID), F.max(EVENT_ID)).collect()
+            reachable = {str(number): list(live.get(str(number), ())) for number, *_ in touched}
+            changes = offered.withColumn("sign", F.lit(1))
+            if any(reachable.values()):
+                near = " OR ".join(f"({EVENT_ID} >= {low}L AND {EVENT_ID} <= {high}L)" for *_, low, high in touched)
+                changes = self._against(self._read(reachable).where(near), changes)
+
+            absorbed, sizes = {}, {}
+            for number, rows, *_ in touched:
+                absorbed[str(number)], sizes[str(number)] = _take_newest(live.setdefault(str(number), []), rows)
+            stored = changes.withColumn("made_by", F.lit(batch_id)).unionByName(self._read(absorbed))
+            files.write_table(stored, self._folder(batch_id), "id_range", sort_by=[EVENT_ID])
+
+        for folder in files.matching(self.spark, f"{self._folder(batch_id)}/id_range=*"):
+            number = folder.rpartition("=")[2]
+            live[number].append([batch_id, sizes[number]])
+        files.write_once(self.spark, self._listing(batch_id), live)
+
+    def read(self) -> DataFrame:
+        """The table as of the last completed batch."""
+        stored = self._read(self._live())
+        left = stored.where("sign < 0").select(EVENT_ID, DELIVERY)
+        return stored.where("sign > 0").join(left, [EVENT_ID, DELIVERY], "left_anti").select(*self.schema.names)
 
     def changes(self, batch_id: int) -> DataFrame:
         """What a batch did to the tracked columns, as rows with ``sign`` 1 for entering and -1 for leaving."""
-        entering = self._added.read(batch_id).select(*self._noted).withColumn("sign", F.lit(1))
-        return entering.union(self._replaced.read(batch_id).withColumn("sign", F.lit(-1)))
-
-    def compact(self) -> None:
-        """Store the table in one folder, so that reads need none of the earlier ones. Safe beside a running job."""
-        batches = self._added.completed()
-        # The newest batch is left out, since Spark may yet replay it.
-        if len(batches) > 1 and batches[-2] not in self._compacted.completed():
-            self._compacted.write(batches[-2], self.read(before=batches[-1]))
-
-    def _versions(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        """Every row that the table has held since it was last compacted, and the notes of those replaced."""
-        base = self._compacted.completed(before)[-1:]
-        since = [batch_id for batch_id in self._added.completed(before) if not base or batch_id > base[0]]
-        return self._compacted.read(*base).union(self._added.read(*since)), self._replaced.read(*since)
-
-    def _commit(self, batch_id: int, added: DataFrame, replaced: DataFrame) -> None:
-        """The added rows go last, because their completion is what makes the batch visible."""
-        self._replaced.write(batch_id, replaced)
-        self._added.write(batch_id, added)
+        stored = self._reader().parquet(self._folder(batch_id))
+        return stored.where(F.col("made_by") == batch_id).select(EVENT_ID, DELIVERY, *self.tracked, "sign")
+
+    def live_folders(self) -> list[str]:
+        """The folders that the table now consists of. The others may be expired once no reader uses them."""
+        return list(self._paths(self._live()))
+
+    def _against(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
+        """The offered rows that win, and the stored ones that they displace."""
+        versions = stored.where("sign > 0").select(EVENT_ID, DELIVERY, *self.tracked)
+        offers = offered.select(EVENT_ID, "id_range", F.col(DELIVERY).alias("_offered"))
+        known = first_deliveries(sharing_keys(versions, offered, EVENT_ID)).join(offers, EVENT_ID)
+        outdated = F.col("_offered") < F.col(DELIVERY)
+        leaving = known.where(outdated).drop("_offered").withColumn("sign", F.lit(-1))
+        entering = offered.join(known.where(~outdated), EVENT_ID, "left_anti")
+        return entering.unionByName(leaving, allowMissingColumns=True)
+
+    def _live(self, before: int | None = None) -> Folders:
+        batch_id = last_completed(self.spark, self._listing("*"), before)
+        return {} if batch_id is None else files.read_json(self.spark, self._listing(batch_id))
+
+    def _read(self, folders: Folders) -> DataFrame:
+        paths = list(self._paths(folders))
+        reader = self._reader().option("basePath", f"{self.path}/changes") if paths else self._reader()
+        return reader.parquet(*paths).drop("batch")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(schema_of(self.schema, sign=LONG, made_by=LONG, id_range=LONG))
+
+    def _paths(self, folders: Folders) -> Iterable[str]:
+        return (f"{self._folder(batch)}/id_range={number}" for number, own in folders.items() for batch, _ in own)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/changes/batch={batch_id}"
+
+    def _listing(self, batch_id: int | str) -> str:
+        return f"{self.path}/live/{batch_id}.json"
+
+
+def _take_newest(folders: list[list[int]], rows: int) -> tuple[list[list[int]], int]:
+    """Remove the folders that a batch of so many rows absorbs; return them, and the rows that it then has."""
+    taken = []
+    while folders and folders[-1][1] <= 2 * rows:
+        taken.append(folders.pop())
+        rows += taken[-1][1]
+    return taken, rows

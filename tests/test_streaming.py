@@ -12,17 +12,17 @@ from pressgauge.ml.features import gold_training_set
 from pressgauge.plans.training import ModelStore
 from pressgauge.queries import streams, streams_sql
 from pressgauge.queries.inputs import clean_events
-from pressgauge.sources import schemas
+from pressgauge.sources import files, schemas
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.streaming import jobs
 from pressgauge.streaming.feed import read_feed
-from pressgauge.streaming.tables import BatchFolders, EventTable
+from pressgauge.streaming.tables import EventTable
 from tests import samples
 from tests.comparing import assert_same_rows, mean_recall, rows_of, run_sql
 
 # Each job with its feed, its batch statement, and the table whose write is made to fail.
 CASES = {
-    "gold": (jobs.GoldEvents, "news_events", streams_sql.GOLD_EVENTS, "added"),
+    "gold": (jobs.GoldEvents, "news_events", streams_sql.GOLD_EVENTS, "changes"),
     "weekly alerts": (jobs.WeeklyAlerts, "news_events", streams_sql.WEEKLY_ALERTS, "result"),
     "country volume": (jobs.CountryDailyVolume, "world_events", streams_sql.COUNTRY_DAILY_VOLUME, "totals"),
     "quality": (jobs.FeedQuality, "world_events", streams_sql.FEED_QUALITY, "result"),
@@ -53,22 +53,21 @@ def test_stops_and_a_failure_mid_batch_do_not_change_the_result(spark, awkward_d
     deliver(source, feed, 1, 3)
     deliver(source, feed, 2, 3)
 
-    write = BatchFolders.write
+    write = files.write_table
 
-    def failing_write(folders, batch_id, rows):
-        if folders.path.endswith(failing_table):
+    def failing_write(rows, path, *layout, **order):
+        if Path(path).parent.name == failing_table:
             raise OSError("made-up storage failure")
-        write(folders, batch_id, rows)
+        write(rows, path, *layout, **order)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up storage failure"):
-        patch.setattr(BatchFolders, "write", failing_write)
+        patch.setattr(files, "write_table", failing_write)
         resume()
     assert_same_rows(new_job().read(), after_first_batch)
 
     expected = run_sql(sql, awkward_dir)
     for _ in range(2):
         assert_same_rows(resume().select(expected.column_names), expected)
-        new_job().compact()
 
 
 def test_a_feed_may_start_empty_but_may_not_lack_a_column(spark, tmp_path):
@@ -87,7 +86,7 @@ def test_a_week_that_loses_its_only_event_disappears(spark, tmp_path):
     assert rows_of(job.read(), "semaine", "volume") == [(date(2025, 1, 13), 1)]
 
 
-def test_an_event_table_stores_only_changes_and_survives_replay_and_compaction(spark, tmp_path):
+def test_an_event_table_stores_only_changes_and_survives_replay(spark, tmp_path):
     table = EventTable(spark, str(tmp_path), schemas.schema_of(globaleventid=schemas.LONG, ingest_seq=schemas.LONG))
 
     def upsert(batch_id, *rows):
@@ -98,12 +97,47 @@ def test_an_event_table_stores_only_changes_and_survives_replay_and_compaction(s
         upsert(1, (1, 10), (2, 25), (3, 5), (4, 40))
     assert rows_of(table.changes(1)) == [(3, 5, 1), (3, 30, -1), (4, 40, 1)]
     upsert(2)
-    table.compact()
     upsert(3, (3, 1), (4, 41))
     assert rows_of(table.read()) == [(1, 10), (2, 20), (3, 1), (4, 40)]
     assert not [path for path in table.read().inputFiles() if "batch=0" in path]
 
 
+def test_what_a_batch_reads_stays_bounded_despite_old_resends(spark, tmp_path, monkeypatch):
+    schema = schemas.schema_of(globaleventid=schemas.LONG, ingest_seq=schemas.LONG)
+    table = EventTable(spark, str(tmp_path), schema, range_ids=60)
+    read, listed, opened = EventTable._read, [], set()
+
+    def noting_read(self, folders):
+        rows = read(self, folders)
+        opened.update(rows.inputFiles())
+        return rows
+
+    matching = files.matching
+    monkeypatch.setattr(EventTable, "_read", noting_read)
+    monkeypatch.setattr(files, "matching", lambda session, glob: listed.append(glob) or matching(session, glob))
+    expected, most_files = {}, 0
+    for batch_id in range(22):
+        rows = [(10 * batch_id + n, 1000 + n) for n in range(5, 15)] + [(0, 500 + batch_id), (1, 500 - batch_id)]
+        expected |= {event: min(number, expected.get(event, number)) for event, number in rows}
+        opened.clear()
+        table.upsert(batch_id, samples.table(spark, schema.toDDL(), *rows).coalesce(1))
+        most_files = max(most_files, len(opened))
+
+    assert most_files <= 6
+    assert sum("live" in pattern for pattern in listed) == 1
+    assert len(table.live_folders()) <= 10
+    assert rows_of(table.read()) == sorted(expected.items())
+
+
+def test_a_file_that_lacks_a_column_stops_a_feed_that_is_already_open(spark, tmp_path):
+    samples.write_parquet(tmp_path / "feed" / "a.parquet", samples.deliveries({}), schemas.BRONZE)
+    job, feed = jobs.WeeklyAlerts(spark, str(tmp_path / "job")), read_feed(spark, str(tmp_path / "feed"))
+    pq.write_table(samples.bronze(spark, {}).drop("goldsteinscale").toArrow(), tmp_path / "feed" / "b.parquet")
+    with pytest.raises(StreamingQueryException, match=r"b\.parquet lacks the column\(s\) goldsteinscale"):
+        job.catch_up(feed)
+    assert job.read().isEmpty()
+
+
 def test_streamed_predictions_equal_those_of_the_stored_model_in_a_batch(spark, data_dir, tmp_path):
     in_one_go = streams.stream_score_events(spark, data_dir, str(tmp_path))
     classifier_path = ModelStore(spark, str(tmp_path)).classifier_path
