@@ -55,7 +55,7 @@ ANNOUNCING_LEADS = {
 }
 NEUTRAL_LEADS = ("", "and then ", "Das war es.\n", "see (", "voir | ", "todo bien, ")
 DENYING_LEADS = ("order ", "Invoice no. ", "version ", "tracking: ", "ISBN ", "Rechnung ", "id=")
-TAILS = ("", ".", " and so on", ", oder", ")", "\nEnsuite", "!!")
+TAILS = ("", ".", " and so on", ", oder", ")", "\nEnsuite", "!!", " 120.75 more")
 UNIT_TAILS = (" EUR", " km", " bytes", " views")
 
 
