@@ -18,10 +18,10 @@ FEATURES = (
     "words_per_line",
     "symbols_per_word",
     "stops_per_word",
-    "distinct_word_share",
+    "word_variety",
     "repeat_word_share",
     "dup_line_share",
-    "letter_share",
+    "punctuation_share",
     "capital_share",
     "digit_share",
 )
@@ -70,7 +70,7 @@ def _counts(parts: Column) -> Column:
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stops": count_characters(rest, ".!?"),
-        "n_non_letters": count_characters(rest, r"\P{L}"),
+        "n_punctuation": count_characters(rest, r"\p{P}\p{S}"),
         "n_capitals": count_characters(rest, r"\p{Lu}"),
         "n_digits": count_characters(rest, "0-9"),
     }
@@ -87,10 +87,11 @@ def _with_ratios(counts: Column) -> Column:
         words_per_line=ratio(counts.n_words, counts.n_lines),
         symbols_per_word=ratio(counts.n_symbols, counts.n_words),
         stops_per_word=ratio(counts.n_stops, counts.n_words),
-        distinct_word_share=ratio(counts.n_distinct_words, counts.n_words),
+        # Herdan's ratio of logarithms, since the plain share of distinct words falls as a good text grows.
+        word_variety=ratio(F.log2(1 + counts.n_distinct_words), F.log2(1 + counts.n_words)),
         repeat_word_share=ratio(counts.n_repeat_words, counts.n_words),
         dup_line_share=ratio(counts.n_dup_lines, counts.n_lines),
-        letter_share=ratio(counts.word_chars - counts.n_non_letters, counts.word_chars),
+        punctuation_share=ratio(counts.n_punctuation, counts.word_chars),
         capital_share=ratio(counts.n_capitals, counts.word_chars),
         digit_share=ratio(counts.n_digits, counts.word_chars),
     )
