@@ -2,7 +2,7 @@
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``. The data folder holds ``documents.parquet`` and
 ``benchmark.parquet``. Every stage takes ``(spark, docs, sf_dir)`` and keeps the columns that it is given, whatever
-their names; the last adds two. An empty table stays empty.
+their names; the last adds ``copy``, ``copies`` and ``taken_for``. An empty table stays empty.
 """
 
 import argparse
