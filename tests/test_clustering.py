@@ -37,7 +37,10 @@ def typical_inertia(points: np.ndarray, k: int) -> float:
         for _ in range(60):
             distances = (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
             nearest = distances.argmin(axis=1)
-            centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+            moved = np.array([points[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
         inertias.append(distances.min(axis=1).sum())
     return np.median(inertias)
 
@@ -64,14 +67,10 @@ def test_the_clusters_of_many_rows_lie_on_their_members_means(spark, large_dir):
     assigned = learning.event_clusters(spark, large_dir).toPandas().sort_values("row_id")
     assert len(assigned) == len(points) > 20_000 and set(assigned.cluster_id) == {0, 1, 2, 3}
 
-    centres = []
-    for cluster in range(4):
-        own = (assigned.cluster_id == cluster).to_numpy()
-        # The reported distances give the centre away: |x - c|² - |x|² is linear in x.
-        design = np.column_stack([-2 * points[own], np.ones(own.sum())])
-        centres.append(np.linalg.lstsq(design, assigned.sq_distance[own] - (points[own] ** 2).sum(axis=1))[0][:-1])
-        assert centres[-1] == pytest.approx(points[own].mean(axis=0), abs=0.01)
-    assert list(assigned.cluster_id) == list(((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1))
+    means = np.array([points[assigned.cluster_id == cluster].mean(axis=0) for cluster in range(4)])
+    to_means, reported = np.linalg.norm(points[:, None] - means, axis=2), np.sqrt(assigned.sq_distance.to_numpy())
+    assert np.abs(to_means[np.arange(len(points)), assigned.cluster_id] - reported).max() <= 0.01
+    assert (reported - to_means.min(axis=1)).max() <= 0.01
     assert assigned.sq_distance.sum() <= 1.01 * typical_inertia(points, 4)
 
 
