@@ -6,7 +6,7 @@ one-word paragraph stays with its article. Pages are independent of each other,
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from math import sqrt
 
@@ -21,6 +21,9 @@ from pressgauge.llm.tag_paths import HEADINGS, PROSE, Block, Page, Path
 # The marks that end or divide sentences in Latin, Arabic, Indic and East Asian writing.
 PUNCTUATION = re.compile("[.,;:!?…،؛؟।。、，；：！？]")
 
+# The most blocks in an element that only wraps a paragraph, and in a table cell that holds data.
+CELL_BLOCKS = {"div": 1, "td": 2}
+
 
 @dataclass(frozen=True)
 class PathRatios:
@@ -29,8 +32,9 @@ class PathRatios:
     A path is content if its fused value reaches ``threshold`` times the page's best; a headline just outside the
     article needs only ``headline_threshold``. Smoothing passes a path's ratios to its neighbours in the tree of
     paths: undiminished between the paragraphs, headings, lists and tables of one container, times ``article_decay``
-    per step inside an article element, and times ``decay`` per other step. If the page marks an article, text outside
-    it counts ``outside_weight`` times. A path with more than ``max_link_share`` of its text in links is a menu.
+    per step inside an article element, and times ``decay`` per other step. If the page marks its content, text
+    outside counts ``outside_weight`` times. A path with more than ``max_link_share`` of its text in links is
+    a menu.
     """
 
     threshold: float = 0.5
@@ -61,7 +65,8 @@ def main_text(source: str, ratios: PathRatios = PathRatios()) -> str:
     page = Page(source)
     candidates = _candidate_paths(page, ratios)
     lengths, marks = _path_ratios(candidates, ratios)
-    lengths, marks = _smooth(page.paths, lengths, ratios), _smooth(page.paths, marks, ratios)
+    decays = _decays(page, ratios)
+    lengths, marks = _smooth(lengths, decays), _smooth(marks, decays)
     fused = {path: sqrt(lengths[path] * marks[path]) for path in candidates}
 
     best = max(fused.values(), default=0.0)
@@ -85,32 +90,50 @@ def _candidate_paths(page: Page, ratios: PathRatios) -> dict[Path, list[Block]]:
 
     def is_menu(path: Path, blocks: list[Block]) -> bool:
         link_share = sum(block.link_length for block in blocks) / sum(len(block.text) for block in blocks)
-        return link_share > ratios.max_link_share and not (path.in_article and path.tag in HEADINGS | {"p"})
+        return link_share > ratios.max_link_share and not (path.in_main and path.tag in HEADINGS | {"p"})
 
     return {path: blocks for path, blocks in grouped.items() if not is_menu(path, blocks)}
 
 
 def _path_ratios(candidates: dict[Path, list[Block]], ratios: PathRatios) -> tuple[dict, dict]:
     """Each path's text length and punctuation per container. The end of a block counts as a mark."""
-    has_article = any(path.in_article for path in candidates)
+    is_marked = any(path.in_main for path in candidates)
     lengths, marks = {}, {}
     for path, blocks in candidates.items():
-        weight = ratios.outside_weight if has_article and not path.in_article else 1.0
+        weight = ratios.outside_weight if is_marked and not path.in_main else 1.0
         weight /= len({block.holder for block in blocks})
         lengths[path] = weight * sum(len(block.text) - block.link_length for block in blocks)
         marks[path] = weight * sum(1 + len(PUNCTUATION.findall(block.text)) for block in blocks)
     return lengths, marks
 
 
-def _smooth(paths: list[Path], values: dict[Path, float], ratios: PathRatios) -> dict[Path, float]:
-    """For each path, the sum of all values times the decays on the way to it: one pass up the tree and one down."""
+def _decays(page: Page, ratios: PathRatios) -> dict[Path, float]:
+    """What is left of a ratio after the step between each path and its parent, parents first."""
+    blocks = Counter(block.path for block in page.blocks)
+    for path in reversed(page.paths[1:]):
+        blocks[path.parent] += blocks[path]
+
+    def is_cell(path: Path) -> bool:
+        return path.anonymous or path.tag == "td"
+
+    # Cells are paragraphs in all but name, unless they lay out the page: one of them holds more blocks.
+    layouts = {path.parent for path in page.paths if is_cell(path) and blocks[path] > CELL_BLOCKS[path.tag]}
+    layouts |= {path for path in page.paths if path.tag in ("", "html", "body")}
 
     def decay(path: Path) -> float:
-        return 1.0 if path.tag in PROSE else ratios.article_decay if path.parent.in_article else ratios.decay
+        if (path.parent not in layouts) if is_cell(path) else (path.tag in PROSE):
+            return 1.0
+        inner = path.parent.in_article or (path.parent.in_main and path.tag in ("header", "section"))
+        return ratios.article_decay if inner and path.tag != "article" else ratios.decay
 
-    smoothed = dict.fromkeys(paths, 0.0) | values
-    for path in reversed(paths[1:]):
-        smoothed[path.parent] += decay(path) * smoothed[path]
-    for path in paths[1:]:
-        smoothed[path] += decay(path) * (smoothed[path.parent] - decay(path) * smoothed[path])
+    return {path: decay(path) for path in page.paths[1:]}
+
+
+def _smooth(values: dict[Path, float], decays: dict[Path, float]) -> dict[Path, float]:
+    """For each path, the sum of all values times the decays on the way to it: one pass up the tree and one down."""
+    smoothed = defaultdict(float, values)
+    for path, decay in reversed(decays.items()):
+        smoothed[path.parent] += decay * smoothed[path]
+    for path, decay in decays.items():
+        smoothed[path] += decay * (smoothed[path.parent] - decay * smoothed[path])
     return smoothed

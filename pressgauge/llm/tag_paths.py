@@ -32,6 +32,9 @@ BLOCKS = PROSE | set(
 )
 FURNITURE = set("aside audio button canvas dialog footer label menu nav object select svg template video".split())
 
+# Without a class or an id these say nothing about their role, so a path tells them apart by position.
+GENERIC = {"div", "td"}
+
 # The open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS | {"p"}, HEADINGS)
@@ -52,12 +55,15 @@ DESCRIPTIVE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 class Path:
     """The elements that the same tags and classes lead to.
 
-    ``furniture`` is certain, from the tag or because it is hidden; ``suspect`` rests on a name or on being a form,
-    and is withdrawn if the element turns out to wrap the article.
+    It may lie ``in_main``, the marked content of the page, and there ``in_article``. One that is ``anonymous`` stands
+    for a single generic element. ``furniture`` is certain, from the tag or because it is hidden; ``suspect`` rests on
+    a name or on being a form, and is withdrawn if the element turns out to wrap the article.
     """
 
     parent: "Path | None"
     tag: str
+    anonymous: bool = False
+    in_main: bool = False
     in_article: bool = False
     furniture: bool = False
     suspect: bool = False
@@ -132,7 +138,7 @@ class Page:
         furniture = tag in FURNITURE or _is_hidden(attributes)
         outer = self._open[-1]
         if tag in BLOCKS:
-            path = self._step(outer.path, tag, names, furniture)
+            path = self._step(outer.path, tag, names, furniture, number)
             container = outer.container if tag in PROSE else number
             self._open.append(_Element(tag, path, outer.container, container, outer.in_link, outer.silent))
         else:
@@ -151,18 +157,20 @@ class Page:
             if ended == tag:
                 return
 
-    def _step(self, parent: Path, tag: str, names: str, furniture: bool) -> Path:
+    def _step(self, parent: Path, tag: str, names: str, furniture: bool, number: int) -> Path:
         """The path one element further. Digits in names are left out, so that numbered siblings share it."""
         parts = _name_parts(names)
-        key = (tag, parts, furniture)
+        anonymous = tag in GENERIC and not parts
+        key = number if anonymous else (tag, parts, furniture)
         if key not in parent.children:
-            is_header = (tag == "header" or "header" in parts) and not parent.in_article
+            is_header = (tag == "header" or "header" in parts) and not parent.in_main
             named = bool(parts & FURNITURE_NAMES) and tag not in HEADINGS
             suspect = (is_header or named or tag == "form") and tag not in ("html", "body", "main")
-            in_article = parent.in_article or tag in ("article", "main") or "article" in parts
-            parent.children[key] = Path(parent, tag, in_article, furniture, suspect)
+            in_article = parent.in_article or tag == "article" or ("article" in parts and tag not in ("html", "body"))
+            in_main = parent.in_main or in_article or tag == "main"
+            parent.children[key] = Path(parent, tag, anonymous, in_main, in_article, furniture, suspect)
             self.paths.append(parent.children[key])
-            if tag == "main" or (tag == "h1" and in_article):
+            if tag == "main" or (tag == "h1" and in_main):
                 _clear_wrappers(parent)
         return parent.children[key]
 

@@ -24,6 +24,14 @@ LAYOUTS = {
         <h1>A bridge</h1><div class=ad-slot>{REMARK}</div>{STORY}</div><div class=sidebar>{REMARK * 9}</div></div>""",
     "no hints at all": f"""<div class=a>{LINKS}</div><div class=b>We use small files. Agreed?</div><div class=c>
         <h1>A bridge</h1><div class=d>{STORY}</div></div><div class=e>{f"<div class=f><p>{REMARK}</div>" * 25}</div>""",
+    "no names at all": f"""<body><div><div>{LINKS}</div><div><p>We use small files. Agreed?</div><div><h1>A bridge</h1>
+        {STORY}</div><div><h2>About</h2><p>{REMARK}</div><div>{f"<div><p>Kim<p>{REMARK}</div>" * 6}</div></div>""",
+    "a div per paragraph": f"""<div>{"".join(f"<div>{line}</div>" for line in EXPECTED.splitlines())}</div>
+        <div>{REMARK}</div>""",
+    "a layout table": f"""<table><tr><td>Daily<tr><td>{LINKS}<td><h1>A bridge</h1>{STORY}<td><p>{REMARK}
+        <tr><td>All rights reserved.</table>""",
+    "unnamed comments in main": f"""<main><article><h1>A bridge</h1>{STORY}<article><p>{REMARK}</article></article>
+        <section>{f"<div class=f><p>{REMARK}</div>" * 9}</section></main>""",
     "a form around the page": f"<form><nav>{LINKS}</nav><article><h1>A bridge</h1>{STORY}</article></form>",
     "hidden and scripted": f"""<script>if (a<b) write("</p><p>{REMARK}")</script><!-- <p>{REMARK}</p> --><ARTICLE>
         <H1 title="a>b">A <b>bri</B>dge</h1><p hidden>{REMARK}<p style="display: none">{REMARK}</p>{STORY}<p""",
