@@ -67,7 +67,7 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
         "4111111111111111 5555555555554444": "<CARD> <CARD>",
         "+1 (826) 555-4081 192.137.223.204": "<PHONE> <IP>",
     }
-    harmless = ["your order 4155550132 left", "due 2024-03-15 at 10:30:45", "it cost 1.250.000 EUR", "logo@2x.png"]
+    harmless = ["your order 4155550132 left", "due 2024-03-15 at 10:30:45", "it cost 1.250.000 EUR", "5 @ 3.50 each"]
     harmless += ["commit 9c8b45435718dcc700c184a7e3", "lot 4111111111111112 sold", None, ""]
     docs = with_clashes(documents(spark, [*redacted, *harmless]))
     result = detector.redact(docs)
