@@ -23,6 +23,10 @@ from pressgauge.sources.scratch import materialize
 UNDETERMINED = "und"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# A language that was not learned is modelled by the vocabulary's own weights, times this for each piece. It then
+# wins only where most of a text is foreign, and not for a few names or a quotation.
+UNKNOWN_HANDICAP = 0.1
+
 # A slice's scores take memory for each language, so slices shrink for models of more languages than this.
 LANGUAGES_PER_FULL_SLICE = 16
 
@@ -42,7 +46,7 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``log_probabilities`` of the pieces in ``trie``, one row for each of the sorted ``languages``."""
+    """The ``log_probabilities`` of the pieces in ``trie``: a row per sorted language, and a last for any other."""
 
     languages: tuple[str, ...]
     trie: PieceTrie
@@ -52,7 +56,8 @@ class LanguageModel:
         """Add ``lang_pred`` for each whole text and its ``score``, the posterior if all languages are as likely.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-        A tie goes to the language that sorts first.
+        Text in another language gets the nearest learned one with a score near 0. A tie goes to the one that
+        sorts first.
         """
         return with_fields(docs, self._prediction(text))
 
@@ -87,15 +92,16 @@ def fit_language_model(
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(most_languages + 1))
     if len(sizes) > most_languages:
         raise ValueError(f"lang has over {most_languages} values; raise max_model_bytes if they are all languages")
+    unknown = np.log(UNKNOWN_HANDICAP * vocabulary.prior)[None]
     if not sizes:
-        return LanguageModel((), trie, np.empty((0, len(vocabulary.pieces))))
+        return LanguageModel((), trie, unknown)
 
     draw = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), lookup("lang", sizes, F.lit(1)))
     model = lookup("lang", {language: index for index, language in enumerate(sizes)}, F.lit(None))
     drawn = examples.where(draw < settings.docs_per_language)
     words = materialize(count_words(drawn.select(model.alias("model"), _letters("text").alias("text"))), "words")
     counts = fit_piece_counts(words, len(sizes), trie, vocabulary.prior, settings.iterations)
-    return LanguageModel(tuple(sizes), trie, log_shares(counts))
+    return LanguageModel(tuple(sizes), trie, np.concatenate([log_shares(counts), unknown]))
 
 
 def _letters(text: ColumnOrName) -> Column:
@@ -106,10 +112,11 @@ def _letters(text: ColumnOrName) -> Column:
 
 def _likeliest(words: Words, trie: PieceTrie, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's best language and its posterior; the number after the last language and 0 if there is none."""
-    nb_languages = len(log_probabilities)
+    nb_languages = len(log_probabilities) - 1
     if not nb_languages:
         return np.zeros(words.nb_texts, dtype=np.int64), np.zeros(words.nb_texts)
     likelihoods = np.array([words.sum_by_text(row) for row in log_marginals(trie, words.distinct, log_probabilities)])
-    posteriors = 1 / np.exp(likelihoods - likelihoods.max(axis=0)).sum(axis=0)
+    odds = np.exp(likelihoods - likelihoods.max(axis=0))
+    posteriors = odds[:-1].max(axis=0) / odds.sum(axis=0)
     has_word = np.bincount(words.owners, minlength=words.nb_texts) > 0
-    return np.where(has_word, likelihoods.argmax(axis=0), nb_languages), np.where(has_word, posteriors, 0.0)
+    return np.where(has_word, likelihoods[:-1].argmax(axis=0), nb_languages), np.where(has_word, posteriors, 0.0)
