@@ -7,9 +7,10 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pressgauge.llm import queries
+from pressgauge.llm import queries, queries_sql
 from pressgauge.llm.decontamination import OverlapLimits, decontaminate, find_overlaps
 from pressgauge.llm.suffix_automaton import SuffixAutomaton, normalised_words
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, prose, table, with_clashes
 
 BENCHMARK = "item_id bigint, text string"
@@ -66,6 +67,10 @@ def test_the_report_equals_brute_force(spark, tmp_path):
     assert by_id(report, "n_words", "n_hit", "n_items", "items_sha256", "contaminated") == expected
 
 
+def test_the_report_on_the_sample_tables_equals_its_sql(spark, data_dir):
+    assert_same_rows(queries.benchmark_overlaps(spark, data_dir), run_sql(queries_sql.BENCHMARK_OVERLAPS, data_dir))
+
+
 def test_a_benchmark_in_several_shards_gives_the_same_result(spark):
     texts, items = planted_corpus()
     docs, benchmark = with_clashes(documents(spark, texts + texts[-1:])), table(spark, BENCHMARK, items)
