@@ -51,11 +51,15 @@ def decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def lies_under(spark: SparkSession, uri: Column, folder: str) -> Column:
-    """Whether the file with that address is within ``folder``."""
-    system, location = file_system(spark, folder)
-    prefix = re.sub(":/+", ":/", system.makeQualified(location).toString())
-    return F.regexp_replace(decoded(uri), ":/+", ":/").startswith(f"{prefix}/")
+def canonical(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and one slash after that, so that it can be compared."""
+    system, location = file_system(spark, path)
+    return re.sub(":/+", ":/", system.makeQualified(location).toString())
+
+
+def canonical_uri(uri: Column) -> Column:
+    """A file's address as Spark reports it, in the form of :func:`canonical`."""
+    return F.regexp_replace(decoded(uri), ":/+", ":/")
 
 
 def tree_reader(spark: SparkSession) -> DataFrameReader:
@@ -63,7 +67,7 @@ def tree_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def data_files(spark: SparkSession, path: str) -> DataFrame:
+def data_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per data file under ``path``, with its ``length`` and partition values. No file is opened."""
     return spark.read.format("binaryFile").load(path).drop("content")
 

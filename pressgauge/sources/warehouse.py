@@ -1,17 +1,22 @@
 """The warehouse table of raw events from all countries, and the extraction of one country from it."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressgauge.functions.names import quoted
 from pressgauge.sources import files, schemas
 from pressgauge.sources.file_columns import check_every_file, with_markers
 from pressgauge.sources.schemas import LOAD_DAY
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -54,12 +59,12 @@ class Warehouse:
         """The table of files that the session's catalog knows as ``table``."""
         if not spark.catalog.tableExists(table):
             raise FileNotFoundError(f"the catalog has no table {table}")
-        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
-        layout = json.loads(described.first()[0])
+        layout = _describe(spark, table)
         clustering = tuple(layout.get("clustering_columns") or layout.get("bucket_columns") or ())
-        by_load_day = LOAD_DAY in map(str.lower, layout.get("partition_columns", ()))
+        partitions = [name.lower() for name in layout.get("partition_columns", ())]
         schemas.require_columns(spark.table(table), schemas.WAREHOUSE.names, f"the table {table}")
-        return CatalogWarehouse(spark, layout["location"], by_load_day, clustering, table, layout["provider"].lower())
+        storage = (table, layout["provider"].lower(), bool(partitions))
+        return CatalogWarehouse(spark, layout["location"], LOAD_DAY in partitions, clustering, *storage)
 
     @classmethod
     def store(cls, events: DataFrame, folder: str) -> Self:
@@ -125,7 +130,7 @@ class Warehouse:
     def account(self, extraction: Extraction = Extraction()) -> DataFrame:
         """Per load day with rows: where and how large its files are, and what the extraction takes of it."""
         load_day = F.coalesce(F.col(LOAD_DAY).cast("string"), F.lit("inconnu")).alias("load_day")
-        elsewhere = ~files.lies_under(self.spark, F.col("path"), self.path)
+        elsewhere = ~files.canonical_uri(F.col("path")).startswith(f"{files.canonical(self.spark, self.path)}/")
         stored = self.listing().groupBy(load_day)
         stored = stored.agg(F.bool_or(elsewhere).alias("stored_elsewhere"), F.sum("length").alias("size_bytes"))
         in_range = F.coalesce(F.bool_or(extraction.in_range()), F.lit(False))
@@ -145,21 +150,37 @@ class CatalogWarehouse(Warehouse):
 
     table: str = ""
     file_format: str = "parquet"
+    partitioned: bool = False
+    _locations: dict[str, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
     def listing(self) -> DataFrame:
-        return self._files(self.rows())
+        """The files in the folders that the catalog names for the partitions. None of them is opened."""
+        days = dict(self._partitions()) if self.partitioned else {files.canonical(self.spark, self.path): None}
+        folder = F.regexp_replace(files.canonical_uri(F.col("path")), "/[^/]*$", "")
+        load_day = F.from_json(F.lit(json.dumps(days)), "map<string, string>")[folder].cast("date")
+        listing = files.data_files(self.spark, [path for path in days if files.exists(self.spark, path)])
+        return listing.withColumns({"folder": folder, LOAD_DAY: load_day})
 
     def check_columns(self, extraction: Extraction) -> None:
-        scanned = self._files(self.rows().where(self._scanned(extraction)))
-        folders = scanned.agg(F.collect_set(F.regexp_replace(files.decoded(F.col("path")), "/[^/]*$", ""))).first()[0]
+        folders = self.listing().where(self._scanned(extraction)).agg(F.collect_set("folder")).first()[0]
         if folders and self.file_format in ("parquet", "orc"):
             check_every_file(self.spark.read.load(folders, self.file_format, with_markers(schemas.BRONZE)))
 
-    def _files(self, rows: DataFrame) -> DataFrame:
-        """The files that hold the rows. Only their footers are read."""
-        load_day = F.col(LOAD_DAY) if self.by_load_day else F.lit(None).cast("date")
-        described = rows.select("_metadata.file_path", "_metadata.file_size", load_day)
-        return described.toDF("path", "length", LOAD_DAY).distinct()
+    def _partitions(self) -> Iterator[tuple[str, str | None]]:
+        """The location and load day of each partition. The catalog is asked for each location only once."""
+        for (name,) in self.spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": self.table}).collect():
+            parts = (map(unquote, part.split("=")) for part in name.split("/"))
+            values = {column.lower(): None if value == NULL_PARTITION else value for column, value in parts}
+            if name not in self._locations:
+                spec = ", ".join(f"{quoted(column)} = {json.dumps(value)}" for column, value in values.items())
+                location = _describe(self.spark, self.table, f"PARTITION ({spec})")["location"]
+                self._locations[name] = files.canonical(self.spark, location)
+            yield self._locations[name], values.get(LOAD_DAY)
+
+
+def _describe(spark: SparkSession, table: str, partition: str = "") -> dict:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER(:table) {partition} AS JSON", {"table": table})
+    return json.loads(described.collect()[0][0])
