@@ -148,6 +148,7 @@ def fit_lattice_model(
 def _common_words(words: DataFrame, limit: int) -> pa.Table:
     """The short words above the lowest count that leaves at most ``limit`` of them."""
     short = words.where(F.length("word") <= COMMON_WORD_BYTES).select("word", "count")
+    # N tokens have at most sqrt(2 N) different counts, so one task can add these up.
     spectrum = short.groupBy("count").agg(F.count("*").alias("nb_words"))
     at_least = spectrum.withColumn("nb_words", F.sum("nb_words").over(Window.orderBy(F.desc("count"))))
     lowest = at_least.where(F.col("nb_words") <= limit).agg(F.min("count")).first()[0]
