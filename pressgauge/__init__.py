@@ -7,6 +7,7 @@
 ``plans``      batch jobs that read and write folders
 ``streaming``  jobs that keep tables current from a live feed
 ``queries``    every analysis as a ready-made ``(spark, data_dir)`` call
+``llm``        preparing text corpora for training language models; optional, and used by nothing else
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
