@@ -98,17 +98,28 @@ def _with_ratios(counts: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Windows are compared as strings, so the count is exact. Only a text that repeats one has them sorted."""
+    """Windows are compared as strings, so the count is exact. They are built only if two of them have one hash."""
 
     def window(start: Column) -> Column:
         return F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(REPEAT_WINDOW)))
 
-    def covered(windows: Column) -> Column:
-        has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeat, let(_repeated_starts(windows), _words_covered)).otherwise(0)
+    last_start = F.size(words) - REPEAT_WINDOW
+    may_repeat = F.size(F.array_distinct(_window_hashes(words))) <= last_start
+    windows = F.transform(F.sequence(F.lit(0), last_start), window)
+    return F.when(last_start <= 0, 0).when(may_repeat, let(_repeated_starts(windows), _words_covered)).otherwise(0)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+
+def _window_hashes(words: Column, size: int = REPEAT_WINDOW) -> Column:
+    """A hash of every run of ``size`` words, a power of two, from those of its two halves."""
+    if size == 1:
+        return F.transform(words, lambda word: F.crc32(word))
+    half = size // 2
+
+    def combine(halves: Column) -> Column:
+        firsts, seconds = F.slice(halves, 1, F.size(halves) - half), F.slice(halves, half + 1, F.size(halves))
+        return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, 4 * half).bitwiseXOR(second))
+
+    return let(_window_hashes(words, half), combine)
 
 
 def _repeated_starts(windows: Column) -> Column:
