@@ -115,6 +115,15 @@ def test_a_later_file_that_lacks_a_column_is_named(spark, tmp_path, column):
         read_export(spark, str(tmp_path))
 
 
+def test_the_column_check_reads_only_footers(spark, tmp_path):
+    path = Path(samples.write_parquet(tmp_path / "a.parquet", samples.deliveries({}, {}), schemas.BRONZE))
+    content = path.read_bytes()
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    # The pages are wiped on purpose, so that reading any of them would fail.
+    path.write_bytes(content[:4] + bytes(footer_start - 4) + content[footer_start:])
+    files.check_columns(spark, str(tmp_path), schemas.BRONZE)
+
+
 def test_only_the_partitions_that_are_extracted_need_every_column(spark, tmp_path):
     for day, schema in (("2020-01-01", without("avgtone")), ("2025-03-01", schemas.BRONZE)):
         samples.write_parquet(tmp_path / f"partition_date={day}" / "part.parquet", samples.deliveries({}), schema)
