@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.values import ColumnOrName
 from pressgauge.llm.columns import utf8
-from pressgauge.llm.tag_paths import HEADINGS, PROSE, Block, Page, Path
+from pressgauge.llm.headlines import find_story
+from pressgauge.llm.tag_paths import ARTICLE_NAMES, HEADINGS, PROSE, WHOLE_PAGE, Block, Page, Path
 
 # The marks that end or divide sentences in Latin, Arabic, Indic and East Asian writing.
 PUNCTUATION = re.compile("[.,;:!?…،؛؟।。、，；：！？]")
@@ -33,8 +34,8 @@ class PathRatios:
     article needs only ``headline_threshold``. Smoothing passes a path's ratios to its neighbours in the tree of
     paths: undiminished between the paragraphs, headings, lists and tables of one container, times ``article_decay``
     per step inside an article element, and times ``decay`` per other step. If the page marks its content, text
-    outside counts ``outside_weight`` times. A path with more than ``max_link_share`` of its text in links is
-    a menu.
+    outside counts ``outside_weight`` times; text outside the element that a headline opens counts ``unheaded_weight``
+    times. A path with more than ``max_link_share`` of its text in links is a menu.
     """
 
     threshold: float = 0.5
@@ -42,6 +43,7 @@ class PathRatios:
     decay: float = 0.25
     article_decay: float = 0.85
     outside_weight: float = 0.05
+    unheaded_weight: float = 0.25
     max_link_share: float = 0.5
 
 
@@ -63,9 +65,13 @@ def extract_main_text(pages: DataFrame, html: ColumnOrName = "html", ratios: Pat
 def main_text(source: str, ratios: PathRatios = PathRatios()) -> str:
     """The main text of one page."""
     page = Page(source)
-    candidates = _candidate_paths(page, ratios)
-    lengths, marks = _path_ratios(candidates, ratios)
-    decays = _decays(page, ratios)
+    readable = _readable_paths(page, ratios)
+    story = find_story(page, readable)
+    suspected = page.within(lambda path: path.suspect and not path.wraps_article)
+    candidates = {path: blocks for path, blocks in readable.items() if path not in suspected}
+    in_story = page.within(lambda path: path is story)
+    lengths, marks = _path_ratios(candidates, in_story, ratios)
+    decays = _decays(page, in_story if story.words & ARTICLE_NAMES else set(), ratios)
     lengths, marks = _smooth(lengths, decays), _smooth(marks, decays)
     fused = {path: sqrt(lengths[path] * marks[path]) for path in candidates}
 
@@ -77,12 +83,9 @@ def main_text(source: str, ratios: PathRatios = PathRatios()) -> str:
     return "\n".join(block.text for block in page.blocks if block.path in content)
 
 
-def _candidate_paths(page: Page, ratios: PathRatios) -> dict[Path, list[Block]]:
+def _readable_paths(page: Page, ratios: PathRatios) -> dict[Path, list[Block]]:
     """The blocks of each path that is neither within furniture nor a list of links."""
-    excluded = set()
-    for path in page.paths:
-        if path.parent in excluded or path.furniture or (path.suspect and not path.wraps_article):
-            excluded.add(path)
+    excluded = page.within(lambda path: path.furniture)
     grouped = defaultdict(list)
     for block in page.blocks:
         if block.path not in excluded:
@@ -95,19 +98,20 @@ def _candidate_paths(page: Page, ratios: PathRatios) -> dict[Path, list[Block]]:
     return {path: blocks for path, blocks in grouped.items() if not is_menu(path, blocks)}
 
 
-def _path_ratios(candidates: dict[Path, list[Block]], ratios: PathRatios) -> tuple[dict, dict]:
+def _path_ratios(candidates: dict[Path, list[Block]], story: set[Path], ratios: PathRatios) -> tuple[dict, dict]:
     """Each path's text length and punctuation per container. The end of a block counts as a mark."""
-    is_marked = any(path.in_main for path in candidates)
+    is_marked = any(path.in_main and path in story for path in candidates)
     lengths, marks = {}, {}
     for path, blocks in candidates.items():
         weight = ratios.outside_weight if is_marked and not path.in_main else 1.0
+        weight *= 1.0 if path in story else ratios.unheaded_weight
         weight /= len({block.holder for block in blocks})
         lengths[path] = weight * sum(len(block.text) - block.link_length for block in blocks)
         marks[path] = weight * sum(1 + len(PUNCTUATION.findall(block.text)) for block in blocks)
     return lengths, marks
 
 
-def _decays(page: Page, ratios: PathRatios) -> dict[Path, float]:
+def _decays(page: Page, named_story: set[Path], ratios: PathRatios) -> dict[Path, float]:
     """What is left of a ratio after the step between each path and its parent, parents first."""
     blocks = Counter(block.path for block in page.blocks)
     for path in reversed(page.paths[1:]):
@@ -118,12 +122,13 @@ def _decays(page: Page, ratios: PathRatios) -> dict[Path, float]:
 
     # Cells are paragraphs in all but name, unless they lay out the page: one of them holds more blocks.
     layouts = {path.parent for path in page.paths if is_cell(path) and blocks[path] > CELL_BLOCKS[path.tag]}
-    layouts |= {path for path in page.paths if path.tag in ("", "html", "body")}
+    layouts |= {path for path in page.paths if path.tag in WHOLE_PAGE}
 
     def decay(path: Path) -> float:
         if (path.parent not in layouts) if is_cell(path) else (path.tag in PROSE):
             return 1.0
         inner = path.parent.in_article or (path.parent.in_main and path.tag in ("header", "section"))
+        inner |= path.parent in named_story
         return ratios.article_decay if inner and path.tag != "article" else ratios.decay
 
     return {path: decay(path) for path in page.paths[1:]}

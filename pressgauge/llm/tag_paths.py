@@ -3,7 +3,9 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 
 # Comments, declarations and elements that hold no markup or no prose; else a tag with its name and attributes.
@@ -17,6 +19,9 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Digits after a word count siblings, as in "part-2". Elsewhere they tell roles apart, as in "col-8" or "c417".
+SERIAL_NUMBER = re.compile(r"(?<=[A-Za-z]{4})[-_]?[0-9]++")
+
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -31,6 +36,7 @@ BLOCKS = PROSE | set(
     "summary".split()
 )
 FURNITURE = set("aside audio button canvas dialog footer label menu nav object select svg template video".split())
+WHOLE_PAGE = {"", "html", "body"}
 
 # Without a class or an id these say nothing about their role, so a path tells them apart by position.
 GENERIC = {"div", "td"}
@@ -47,6 +53,12 @@ FURNITURE_NAMES = set(
     "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+# Words that name an article or a part of one, as in "entry-header".
+ARTICLE_NAMES = {"article", "entry", "post", "story"}
+
+# The heading of a comment section in English, French, German or Spanish, with or without a count.
+COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*+(?:reader )?(?:comments?|commentaires?|kommentare?|comentarios?)[\W\d]*+")
+
 # A class that begins so describes a state or a topic, as "has-sidebar" and "tag-social" do.
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
 
@@ -57,7 +69,8 @@ class Path:
 
     It may lie ``in_main``, the marked content of the page, and there ``in_article``. One that is ``anonymous`` stands
     for a single generic element. ``furniture`` is certain, from the tag or because it is hidden; ``suspect`` rests on
-    a name or on being a form, and is withdrawn if the element turns out to wrap the article.
+    a name, on being a form or on being an article within another's text, and is withdrawn if the element turns out
+    to wrap the article. ``words`` are the tag and the words of its names.
     """
 
     parent: "Path | None"
@@ -67,9 +80,16 @@ class Path:
     in_article: bool = False
     furniture: bool = False
     suspect: bool = False
+    words: frozenset[str] = frozenset()
     wraps_article: bool = False
     children: dict = field(default_factory=dict)
 
+    def clear_wrappers(self) -> None:
+        """Note that this path and all around it wrap the article."""
+        path = self
+        while path is not None and not path.wraps_article:
+            path.wraps_article, path = True, path.parent
+
 
 class Block(NamedTuple):
     """Text between two block boundaries. ``holder`` numbers the container element that it stands in."""
@@ -87,6 +107,7 @@ class _Element(NamedTuple):
     container: int
     in_link: bool
     silent: bool
+    first_block: int = 0
 
 
 class Page:
@@ -99,6 +120,7 @@ class Page:
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_length = 0
+        self._article_has_begun = False
         position = 0
         for markup in MARKUP.finditer(source):
             self._add_text(source[position : markup.start()])
@@ -110,6 +132,14 @@ class Page:
         self._add_text(source[position:])
         self._end_block()
 
+    def within(self, test: Callable[[Path], bool]) -> set[Path]:
+        """The paths that pass the test, and all below them."""
+        found = set()
+        for path in self.paths:
+            if path.parent in found or test(path):
+                found.add(path)
+        return found
+
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].silent:
             if "&" in text:
@@ -123,8 +153,18 @@ class Page:
             if text := " ".join("".join(self._pieces).split()):
                 element = self._open[-1]
                 self.blocks.append(Block(element.path, element.holder, text, min(self._link_length, len(text))))
+                if element.path.tag in HEADINGS - {"h1"} and COMMENTS_HEADING.fullmatch(text):
+                    self._skip_section()
             self._pieces, self._link_length = [], 0
 
+    def _skip_section(self) -> None:
+        """If the latest block opens a container, leave it out with all that follows in there."""
+        opened = list(takewhile(lambda element: element.first_block == len(self.blocks) - 1, reversed(self._open[1:])))
+        depth = next((depth for depth, element in enumerate(opened, 1) if element.tag in ("div", "section")), 0)
+        if depth:
+            self._open[-depth:] = [element._replace(silent=True) for element in self._open[-depth:]]
+            self.blocks.pop()
+
     def _start(self, tag: str, source: str, number: int) -> None:
         if tag in BLOCKS or tag in ("br", "hr"):
             self._end_block()
@@ -139,8 +179,9 @@ class Page:
         outer = self._open[-1]
         if tag in BLOCKS:
             path = self._step(outer.path, tag, names, furniture, number)
-            container = outer.container if tag in PROSE else number
-            self._open.append(_Element(tag, path, outer.container, container, outer.in_link, outer.silent))
+            container = outer.container if tag in PROSE and tag != "li" else number
+            element = _Element(tag, path, outer.container, container, outer.in_link, outer.silent, len(self.blocks))
+            self._open.append(element)
         else:
             in_code = self._open_tags["pre"] or self._open_tags["code"]
             silent = outer.silent or furniture or (not in_code and bool(_name_parts(names) & FURNITURE_NAMES))
@@ -158,20 +199,23 @@ class Page:
                 return
 
     def _step(self, parent: Path, tag: str, names: str, furniture: bool, number: int) -> Path:
-        """The path one element further. Digits in names are left out, so that numbered siblings share it."""
+        """The path one element further. Numbered siblings share it."""
         parts = _name_parts(names)
         anonymous = tag in GENERIC and not parts
-        key = number if anonymous else (tag, parts, furniture)
+        key = number if anonymous else (tag, frozenset(SERIAL_NUMBER.sub("", names).split()), furniture)
         if key not in parent.children:
-            is_header = (tag == "header" or "header" in parts) and not parent.in_main
+            words = parts | {tag}
+            masthead = "header" in words and not parent.in_main and not parts & ARTICLE_NAMES
             named = bool(parts & FURNITURE_NAMES) and tag not in HEADINGS
-            suspect = (is_header or named or tag == "form") and tag not in ("html", "body", "main")
+            remark = tag == "article" and self._open_tags["article"] > 0 and self._article_has_begun
+            suspect = (masthead or named or remark or tag == "form") and tag not in ("html", "body", "main")
             in_article = parent.in_article or tag == "article" or ("article" in parts and tag not in ("html", "body"))
             in_main = parent.in_main or in_article or tag == "main"
-            parent.children[key] = Path(parent, tag, anonymous, in_main, in_article, furniture, suspect)
+            parent.children[key] = Path(parent, tag, anonymous, in_main, in_article, furniture, suspect, words)
             self.paths.append(parent.children[key])
             if tag == "main" or (tag == "h1" and in_main):
-                _clear_wrappers(parent)
+                parent.clear_wrappers()
+            self._article_has_begun |= tag == "p" and self._open_tags["article"] > 0 and "header" not in parent.words
         return parent.children[key]
 
 
@@ -182,8 +226,3 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 def _name_parts(names: str) -> frozenset[str]:
     naming = (name for name in names.split() if not name.startswith(DESCRIPTIVE_PREFIXES))
     return frozenset(part.lower() for name in naming for part in NAME_PART.findall(name))
-
-
-def _clear_wrappers(path: Path | None) -> None:
-    while path is not None and not path.wraps_article:
-        path.wraps_article, path = True, path.parent

@@ -33,6 +33,25 @@ LAYOUTS = {
     "unnamed comments in main": f"""<main><article><h1>A bridge</h1>{STORY}<article><p>{REMARK}</article></article>
         <section>{f"<div class=f><p>{REMARK}</div>" * 9}</section></main>""",
     "a form around the page": f"<form><nav>{LINKS}</nav><article><h1>A bridge</h1>{STORY}</article></form>",
+    "a form around unmarked content": f"<form><div class=menu>{LINKS}</div><div><h1>A bridge</h1>{STORY}</div></form>",
+    "a wrapper named like furniture": f"""<div class=layout-sidebar><div class=content><h1>A bridge</h1>{STORY}</div>
+        <div class=sidebar><h1>About</h1><p>{REMARK * 9}</div></div>""",
+    "a header in an unmarked post": f"""<header><h1>Daily</h1></header><div class=post><header><h1>A bridge</h1>
+        </header>{STORY}</div>""",
+    "an entry header": f"""<div class=site-header>Daily</div><div><div class=entry-header><h1>A bridge</h1></div>
+        <div class=entry-content>{STORY}</div></div>""",
+    "the site's name as the only h1": f"""<div id=page><header><h1>Daily</h1></header><div class=a><h2>A bridge</h2>
+        {STORY}</div></div>""",
+    "names that differ only in digits": f"""<div class=col-8><h1>A bridge</h1>{STORY}</div><div class=col-4>
+        <p>{REMARK * 4}</div><div class=c17><p>{REMARK}</div>""",
+    "long comments as nested articles": f"""<article><h1>A bridge</h1>{STORY}<section><h2>2 Kommentare</h2>
+        <p>{REMARK * 9}</section><article><p>{REMARK * 9}</article></article>""",
+    "unnamed comments in a list": f"""<div class=a><h1>A bridge</h1>{STORY}</div><div class=b><h2>Your views</h2>
+        <ol>{f"<li><a href=/kim>Kim</a><p>{REMARK * 2}</li>" * 30}</ol></div>""",
+    "teasers as the only articles": f"""<div class=a><h1>A bridge</h1>{STORY}</div><div class=b>
+        {f"<article><h3><a href=/x>Elsewhere</a></h3><p>{REMARK}</article>" * 5}</div>""",
+    "a post in uneven parts": f"""<div class=post><h1>A bridge</h1><div class=lead><p>{FIRST}</div><div class=ad>
+        {REMARK}</div><div class=rest>{STORY.partition("</p>")[2]}</div></div><div class=b>{REMARK}</div>""",
     "hidden and scripted": f"""<script>if (a<b) write("</p><p>{REMARK}")</script><!-- <p>{REMARK}</p> --><ARTICLE>
         <H1 title="a>b">A <b>bri</B>dge</h1><p hidden>{REMARK}<p style="display: none">{REMARK}</p>{STORY}<p""",
 }
@@ -43,6 +62,11 @@ def test_the_whole_article_and_nothing_else_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+def test_a_subheading_about_comments_does_not_end_the_article():
+    page = f"<div><h1>A bridge</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}</div>"
+    assert main_text(page) == "\n".join(["A bridge", FIRST, "Comments", SECOND])
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = f"<p> a&amp;lt;b \n\t&eacute;&#233;&#xE9; 1 < 2 <br>next &#{'9' * 5000};</p>"
     assert main_text(page) == "a&lt;b ééé 1 < 2\nnext �"
