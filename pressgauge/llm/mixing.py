@@ -20,7 +20,7 @@ from pressgauge.llm.flow import route_words
 from pressgauge.operators.joins import lookup_join
 from pressgauge.operators.network import connected_components
 from pressgauge.operators.ranking import with_positions
-from pressgauge.sources.scratch import materialize
+from pressgauge.sources.scratch import materialize, release
 
 # Where each source's stretch ends: after ``epochs`` whole loops and the documents up to ``last_draw``.
 STRETCHES = "array<struct<stop: double, source: string, epochs: int, last_draw: bigint>>"
@@ -60,19 +60,27 @@ def capped_targets(sources: DataFrame, share: float = 1.0, max_epochs: int = 3)
     """Add ``target`` to a table with one row per source and its ``source_size`` and ``weight``.
 
     The sources share ``share`` of all words by weight. None gets more than ``max_epochs`` times its size, and what
-    one cannot take goes to the others by weight. A source whose weight is null or not positive gets nothing.
+    one cannot take goes to the others by weight. A source whose size is null, or whose weight is null or not
+    positive, gets nothing.
+
+    Each resharing is one sum over the sources, so there may be any number of them. It is a Newton step on the words
+    per unit of weight, and a few of them settle which sources are full.
     """
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    cap = F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0).cast("double")
-    whole = Window.partitionBy()
-    by_fullness = whole.orderBy(F.try_divide(cap, weight))
-    # Each source offers the level that results if exactly those before it are full. The true level is the highest.
-    full = F.zeroifnull(F.sum(cap).over(by_fullness.rowsBetween(Window.unboundedPreceding, -1)))
-    spent = F.zeroifnull(F.sum(weight).over(by_fullness.rowsBetween(Window.unboundedPreceding, -1)))
-    offer = F.try_divide(share * F.sum("source_size").over(whole) - full, F.sum(weight).over(whole) - spent)
-    level = spare_name(sources, "level")
-    target = F.least(cap, weight * F.max(level).over(whole))
-    return sources.withColumn(level, offer).withColumn("target", target).drop(level)
+    weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
+    size = F.zeroifnull("source_size")
+    cap = F.when(weight > 0, max_epochs * size).otherwise(0).cast("double")
+    bounds = materialize(sources.select(size.alias("size"), weight.alias("weight"), cap.alias("cap")), "sources")
+
+    level, settled = 0.0, None
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        left = share * F.sum("size") - F.sum(F.when(is_full, F.col("cap")).otherwise(0))
+        reshared = F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))
+        nb_full, higher = bounds.agg(F.count_if(is_full), F.greatest(reshared, F.lit(level))).first()
+        if nb_full == settled:
+            release(bounds)
+            return sources.withColumn("target", F.least(cap, weight * level))
+        level, settled = higher, nb_full
 
 
 def plan_mix(

@@ -4,7 +4,7 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 text) and ``pages`` (page_id, url, html). Where a model is to be judged, a fixed fold of the ids is ``held_out``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.llm import decontamination, extraction, language, likelihood, mixing, pii, simhash
@@ -14,6 +14,7 @@ from pressgauge.llm.quality_model import fit_rule_ensemble
 from pressgauge.llm.quality_rules import learn_decision_list
 from pressgauge.llm.statistics import COUNTS
 from pressgauge.operators.joins import lookup_join
+from pressgauge.operators.ranking import with_positions
 from pressgauge.queries.inputs import table_path
 from pressgauge.sources.scratch import materialize
 
@@ -120,9 +121,10 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Each source's ``source_size`` and ``target`` under ``SOURCE_WEIGHTS``. A null source comes last."""
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weighted = sources.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)])
-    return materialize(mixing.capped_targets(weighted), "targets")
+    keyed = sources.withColumns({"all": F.lit(0), "name": F.struct(F.isnull("source").alias("missing"), "source")})
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("rows_before") % len(SOURCE_WEIGHTS)]
+    weighted = with_positions(keyed, ["all"], "name").select("source", "source_size", weight.alias("weight"))
+    return mixing.capped_targets(materialize(weighted, "sources"))
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -84,3 +84,18 @@ def test_targets_stop_at_what_exists_and_need_a_positive_weight(spark):
     rows = [("a", 10, 1.0), ("b", 0, 4.0), ("c", 90, 0.0), ("d", 50, None)]
     sources = table(spark, "source string, source_size bigint, weight double", rows)
     assert rows_of(mixing.capped_targets(sources), "source", "target") == [("a", 30), ("b", 0), ("c", 0), ("d", 0)]
+
+
+def test_many_sources_of_very_uneven_sizes_are_weighed_across_partitions(spark, many_partitions):
+    draw = random.Random(2)
+    sizes = [int(draw.paretovariate(0.9)) for _ in range(3000)]
+    names = [f"s{number:04}" for number in range(len(sizes) - 1)] + [None]
+    targets = queries.source_targets(table(spark, "source string, size bigint", zip(names, sizes)))
+    expected = reshared(sizes, [5, 2, 1] * 1000)
+    assert dict(targets.select("source", "target").collect()) == pytest.approx(dict(zip(names, expected)))
+
+
+def test_no_source_and_no_words_give_no_target(spark):
+    sources = table(spark, "source string, source_size bigint, weight double", [("a", None, 1.0), ("b", 0, 2.0)])
+    assert rows_of(mixing.capped_targets(sources), "source", "target") == [("a", 0), ("b", 0)]
+    assert mixing.capped_targets(sources.limit(0)).isEmpty()
