@@ -18,14 +18,14 @@ def find_story(page: Page, readable: dict[Path, list[Block]]) -> Path:
     lengths = {path: _prose_per_container(blocks) for path, blocks in readable.items() if path.tag not in HEADINGS}
     suspected = page.within(_is_suspect)
     fullest = max((length for path, length in lengths.items() if path not in suspected), default=1)
-    is_marked = any(path.in_main and path not in suspected for path in lengths)
+    best_marks = max((_marks(path) for path in lengths if path not in suspected), default=0)
     prose = Counter(lengths)
     for path in reversed(page.paths[1:]):
         prose[path.parent] += 0 if _is_suspect(path) else prose[path]
 
     def can_be_story(path: Path) -> bool:
         is_part = "header" in path.words or (path.parent.in_article and path.tag != "article")
-        doubts = (path in suspected) + (is_marked and not path.in_main)
+        doubts = (path in suspected) + (_marks(path) < best_marks)
         if is_part or doubts > 1 or _is_suspect(path) or path.tag in WHOLE_PAGE:
             return False
         return prose[path] >= (1 if doubts else SUBSTANTIAL_SHARE) * fullest
@@ -54,5 +54,9 @@ def _prose_per_container(blocks: list[Block]) -> float:
     return sum(len(block.text) - block.link_length for block in blocks) / len({block.holder for block in blocks})
 
 
+def _marks(path: Path) -> int:
+    return path.in_main + path.in_article
+
+
 def _is_suspect(path: Path) -> bool:
     return path.suspect and not path.wraps_article

@@ -1,6 +1,7 @@
 """Main-text extraction on made-up pages of several layouts, and on the sample pages."""
 
 import html
+import random
 import re
 
 import pytest
@@ -67,6 +68,22 @@ def test_a_subheading_about_comments_does_not_end_the_article():
     assert main_text(page) == "\n".join(["A bridge", FIRST, "Comments", SECOND])
 
 
+def test_a_summary_beside_the_headline_does_not_displace_the_marked_article():
+    page = f"<main><div class=hero><h1>A bridge</h1><p>{REMARK * 3}</div><article>{STORY}</article></main>"
+    assert main_text(page).endswith(EXPECTED.removeprefix("A bridge"))
+
+
+def test_any_soup_of_tags_gives_some_of_its_words_in_page_order():
+    tags = "a article body div form h1 h2 header li main nav p section span table td".split()
+    marks = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=post>", "<{} id=ad>")]
+    draw = random.Random(1)
+    for _ in range(2000):
+        chosen = draw.choices([*marks, "<div><h2>Comments</h2>"], k=draw.randint(0, 40))
+        page = "".join(mark + draw.choice(["", f" w{number} "]) for number, mark in enumerate(chosen))
+        numbers = [int(number) for number in re.findall("w([0-9]+)", main_text(page))]
+        assert numbers == sorted(set(numbers))
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = f"<p> a&amp;lt;b \n\t&eacute;&#233;&#xE9; 1 < 2 <br>next &#{'9' * 5000};</p>"
     assert main_text(page) == "a&lt;b ééé 1 < 2\nnext �"
