@@ -4,7 +4,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DatetimeType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from pressgauge.execution import shuffle_partitions
 from pressgauge.functions.names import quoted, spare_name
@@ -24,13 +34,20 @@ HASHABLE = (BinaryType, BooleanType, DatetimeType, NumericType, StringType)
 ROW_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
 
+# Nested values are measured as JSON, in which a field can be as short as a digit and a comma.
+NESTED = (ArrayType, MapType, StructType, VariantType)
+BYTES_PER_JSON_BYTE = FIELD_BYTES // 2
+
 
 def size_in_bytes(table: DataFrame) -> Column:
-    """Aggregate: about how much memory a flat table takes in a join, counting the real length of its text."""
+    """Aggregate: about how much memory a table takes in a join, counting the real length of all that can grow."""
     row_bytes = F.lit(numeric_bytes(1, len(table.columns))).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        value = F.col(quoted(field.name))
+        if isinstance(field.dataType, (BinaryType, StringType)):
+            row_bytes += F.zeroifnull(F.octet_length(value))
+        elif isinstance(field.dataType, NESTED):
+            row_bytes += BYTES_PER_JSON_BYTE * F.zeroifnull(F.octet_length(F.to_json(value))).cast("bigint")
     return F.zeroifnull(F.sum(row_bytes))
 
 

@@ -34,6 +34,13 @@ def test_text_counts_toward_the_size_of_a_table(spark):
     assert joins.measure(table(spark, "name string", ("é" * 5000,), (None,))) > 10_000
 
 
+@pytest.mark.parametrize(
+    "value", ["binary(space(9000))", "array_repeat(id, 1200)", "struct(space(9000))", "map(id, space(9000))"]
+)
+def test_binary_and_nested_values_count_toward_the_size_of_a_table(spark, value):
+    assert joins.measure(spark.range(2).selectExpr(f"if(id = 0, {value}, NULL) AS `a.b`")) > 9000
+
+
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
 def test_stored_rows_are_matched_to_a_batch_of_any_size(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
