@@ -1,7 +1,9 @@
 """Canonical JSON and JSON Schema validation as native column expressions.
 
-The keywords ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``required``, ``properties``,
-``additionalProperties`` and ``items`` are checked, at any depth. Others are ignored.
+These keywords are checked, at any depth: ``type``, ``enum``, ``const``, ``required``, ``properties``,
+``additionalProperties``, ``items``, ``uniqueItems``, and the bounds on numbers and on the sizes of strings and arrays.
+``$ref`` is followed to the root or to one of its ``$defs`` or ``definitions``. Of ``anyOf`` and ``oneOf``, the value
+must meet the branch that its type singles out; where its type suits several, it passes. Other keywords are ignored.
 """
 
 from pyspark.sql import Column
@@ -11,6 +13,10 @@ from pressgauge.llm.columns import count_characters, let, record
 
 PENDING = "array<struct<path: string, value: variant, schema: variant>>"
 
+# The keywords that hand a value on to another schema, and the name in a reference to a definition.
+REDIRECTION = r'"(?:\$ref|anyOf|oneOf)"'
+DEFINITION = r"\A#/(?:\$defs|definitions)/(.+)"
+
 
 def canonical_json(text: Column) -> Column:
     """The same JSON value with sorted keys at every depth and no white space; null if invalid or a key repeats."""
@@ -25,17 +31,23 @@ def json_string(text: Column) -> Column:
 def violations(value: Column, schema: Column) -> Column:
     """What is wrong with a JSON text under a schema's text, as ``keyword at path``; nothing if either is invalid.
 
-    The value is walked one level at a time. A schema cannot be deeper than it has opening braces.
+    The value is walked one step at a time. It cannot be deeper than it has opening brackets, and at each depth it is
+    redirected at most once by each such keyword, so the walk ends even if references form a circle.
     """
 
-    def check_level(state: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(state.pending, _own_violations))
-        return record(pending=F.flatten(F.transform(state.pending, _parts)), found=F.concat(state.found, found))
+    def follow(node: Column) -> Column:
+        return F.concat(_parts(node), _redirected(node, root.schema))
+
+    def check_step(state: Column, _: Column) -> Column:
+        found = F.array_union(state.found, F.flatten(F.transform(state.pending, _own_violations)))
+        advanced = record(pending=F.flatten(F.transform(state.pending, follow)), found=found)
+        return F.when(F.size(state.pending) > 0, advanced).otherwise(state)
 
     root = record(path=F.lit("$"), value=F.try_parse_json(value), schema=F.try_parse_json(schema))
     start = record(pending=F.array(root).cast(PENDING), found=F.array().cast("array<string>"))
-    levels = F.sequence(F.lit(0), F.coalesce(count_characters(schema, "{"), F.lit(0)))
-    return F.aggregate(levels, start, check_level, lambda state: state.found)
+    depths = 1 + count_characters(value, r"{\[").cast("bigint")
+    steps = F.coalesce(depths * (1 + F.regexp_count(schema, F.lit(REDIRECTION))), F.lit(1))
+    return F.aggregate(F.sequence(F.lit(1), steps), start, check_step, lambda state: state.found)
 
 
 def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
@@ -55,20 +67,43 @@ def _type_names(node: Column, spelled: Column) -> Column:
     return F.when(is_whole, F.lit(["number", "integer"])).otherwise(F.array(name))
 
 
+def _has_wrong_type(node: Column, types: Column) -> Column:
+    allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
+    return F.arrays_overlap(types, allowed).eqNullSafe(False)
+
+
+def _suitable_branches(node: Column, union: str) -> Column:
+    """The branches of the union that allow the value's type; null if the schema has no such union."""
+    types = _type_names(node, F.to_json(node.value))
+    return F.filter(_keyword(node, union, "array<variant>"), lambda it: ~_has_wrong_type(record(schema=it), types))
+
+
+def _spelled(values: Column) -> Column:
+    return F.transform(values, lambda value: F.to_json(value))
+
+
 def _own_violations(node: Column) -> Column:
     def check(spelled: Column, types: Column) -> Column:
-        allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
-        choices = F.transform(_keyword(node, "enum", "array<variant>"), lambda choice: F.to_json(choice))
         number = F.when(types[0] == "number", _value_as(node, "double"))
         length = F.when(types[0] == "string", F.length(_value_as(node, "string")))
+        nb_items = F.when(types[0] == "array", F.json_array_length(spelled))
+        nb_different = F.size(F.array_distinct(_spelled(_value_as(node, "array<variant>"))))
         broken = {
             "additionalProperties": F.to_json(node.schema) == "false",
-            "type": ~F.arrays_overlap(types, allowed),
-            "enum": ~F.array_contains(choices, spelled),
+            "type": _has_wrong_type(node, types),
+            "anyOf": F.array_size(_suitable_branches(node, "anyOf")) == 0,
+            "oneOf": F.array_size(_suitable_branches(node, "oneOf")) == 0,
+            "enum": ~F.array_contains(_spelled(_keyword(node, "enum", "array<variant>")), spelled),
+            "const": F.to_json(_keyword(node, "const")) != spelled,
             "minimum": number < _keyword(node, "minimum", "double"),
             "maximum": number > _keyword(node, "maximum", "double"),
+            "exclusiveMinimum": number <= _keyword(node, "exclusiveMinimum", "string").try_cast("double"),
+            "exclusiveMaximum": number >= _keyword(node, "exclusiveMaximum", "string").try_cast("double"),
             "minLength": length < _keyword(node, "minLength", "int"),
             "maxLength": length > _keyword(node, "maxLength", "int"),
+            "minItems": nb_items < _keyword(node, "minItems", "int"),
+            "maxItems": nb_items > _keyword(node, "maxItems", "int"),
+            "uniqueItems": nb_items > F.when(_keyword(node, "uniqueItems", "boolean"), nb_different),
         }
         own = F.array(*(F.when(test, F.concat(F.lit(f"{name} at "), node.path)) for name, test in broken.items()))
         absent = F.array_except(_keyword(node, "required", "array<string>"), F.json_object_keys(spelled))
@@ -92,3 +127,17 @@ def _parts(node: Column) -> Column:
     members = F.transform(F.map_entries(_value_as(node, "map<string, variant>")), member)
     elements = F.transform(_value_as(node, "array<variant>"), element)
     return F.filter(F.coalesce(members, elements, F.array().cast(PENDING)), lambda part: part.schema.isNotNull())
+
+
+def _redirected(node: Column, root: Column) -> Column:
+    """The same value under the schema that a reference names or a union leaves for it, if there is one."""
+
+    def target(reference: Column) -> Column:
+        tables = (_keyword(record(schema=root), name, "map<string, variant>") for name in ("$defs", "definitions"))
+        defined = F.try_element_at(F.coalesce(*tables), F.regexp_extract(reference, DEFINITION, 1))
+        return F.when(reference == "#", root).when(reference.isNotNull(), defined)
+
+    branches = F.coalesce(_suitable_branches(node, "anyOf"), _suitable_branches(node, "oneOf"))
+    only_branch = let(branches, lambda suitable: F.when(F.array_size(suitable) == 1, suitable[0]))
+    schema = F.coalesce(let(_keyword(node, "$ref", "string"), target), only_branch)
+    return F.filter(F.array(node.withField("schema", schema)), lambda it: it.schema.isNotNull())

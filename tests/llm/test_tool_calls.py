@@ -56,6 +56,41 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert by_id(checked, "found") == list(cases.values())
 
 
+def test_unions_references_and_further_bounds_are_checked(spark):
+    optional = {"anyOf": [{"type": "integer", "exclusiveMinimum": 0, "exclusiveMaximum": 5}, {"type": "null"}]}
+    link = {"properties": {"size": optional, "next": {"anyOf": [{"$ref": "#/$defs/link"}, {"type": "null"}]}}}
+    chain = {"$ref": "#/$defs/link", "$defs": {"link": link | {"type": "object"}}}
+    tags = {"minItems": 1, "maxItems": 2, "uniqueItems": True}
+    either = {"oneOf": [{"type": "string", "const": "a"}, {"type": "integer"}, {"type": "number", "minimum": 9}]}
+    cases = [
+        (optional, None, []),
+        (optional, 4, []),
+        (optional, 0, ["exclusiveMinimum at $"]),
+        (optional, 5, ["exclusiveMaximum at $"]),
+        (optional, "4", ["anyOf at $"]),
+        (chain, {"next": {"next": None}}, []),
+        (chain, {"next": 3}, ["type at $.next"]),
+        (chain, {"next": {"next": {"next": {"size": 0}}}}, ["exclusiveMinimum at $.next.next.next.size"]),
+        (tags, [1, "1"], []),
+        (tags, [], ["minItems at $"]),
+        (tags, [{"a": 1, "b": 2}, 0, {"b": 2, "a": 1}], ["maxItems at $", "uniqueItems at $"]),
+        (either, "b", ["const at $"]),
+        (either, 3, []),
+        (either, 3.5, ["minimum at $"]),
+        (either, [], ["oneOf at $"]),
+        ({"const": None}, 0, ["const at $"]),
+        ({"minimum": 0, "exclusiveMinimum": False}, 0, []),
+        ({"type": "array", "items": {"$ref": "#"}}, [[[[], 1]]], ["type at $[0][0][1]"]),
+        ({"$ref": "#/definitions/a", "definitions": {"a": {"type": "string"}}}, 1, ["type at $"]),
+        ({"$ref": "#", "type": "string"}, 1, ["type at $"]),
+        ({"$ref": "#/$defs/gone"}, 1, []),
+    ]
+    rows = [(at, json.dumps(schema), json.dumps(value)) for at, (schema, value, _) in enumerate(cases)]
+    pairs = table(spark, "doc_id bigint, rules string, text string", rows)
+    checked = pairs.withColumn("found", violations(F.col("text"), F.col("rules")))
+    assert by_id(checked, "found") == [expected for _, _, expected in cases]
+
+
 def test_calls_follow_what_they_need_and_the_json_is_canonical(spark, tools):
     draw, rows, needs = random.Random(1), [], {}
     for chat in range(30):
