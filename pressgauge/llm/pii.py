@@ -6,6 +6,7 @@ compiled into a column expression, so a corpus takes one scan without Python or
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -102,8 +103,9 @@ def fit_detector(labelled: DataFrame, settings: BoostingSettings = BoostingSetti
     return PiiDetector(trees, calibrate(scored, settings.precision, settings.min_score))
 
 
+@lru_cache(maxsize=1)
 def default_detector(spark: SparkSession) -> PiiDetector:
-    """A detector learned from the library's made-up examples."""
+    """A detector learned from the library's made-up examples. It depends on no corpus, so a session fits it once."""
     return fit_detector(made_up_examples(spark))
 
 

@@ -45,6 +45,10 @@ def detector(spark) -> pii.PiiDetector:
     return pii.default_detector(spark)
 
 
+def test_a_session_fits_the_default_detector_once(spark, detector):
+    assert pii.default_detector(spark) is detector
+
+
 def test_certain_spans_equal_plain_regular_expressions(spark, detector):
     draw = random.Random(1)
     pieces = ["a@b.example", "4111 1111-1111 1111", "+1 (555) 010-0199", "192.0.2.0255", "10.0.0.256", "_x@y.z"]
