@@ -1,7 +1,5 @@
 """Unigram models over a public subword vocabulary. The pieces stay as published; only their weights are learned."""
 
-import base64
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -16,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from pressgauge.execution import TaskSize
 from pressgauge.llm.batches import Words, slices
 from pressgauge.llm.lattice import PieceTrie, lattices
+from pressgauge.llm.tokenizer_files import locate, read_ranks
 
 # A vocabulary that only ranks its pieces gives them the weights 1 / (rank + RANK_OFFSET), after Zipf and Mandelbrot.
 RANK_OFFSET = 256
@@ -46,7 +45,7 @@ class Vocabulary:
 
         Only the process that plans the job reads it; executors get the pieces with their tasks.
         """
-        path = Path(name) if Path(name).is_absolute() else Path(folder or _default_folder(), name)
+        path = locate(name, folder)
         return cls.of(_read_ranks(path) if path.suffix == ".tiktoken" else _read_sentencepiece(path))
 
 
@@ -107,15 +106,8 @@ def _expected_counts(words: DataFrame, trie: PieceTrie, log_probabilities: np.nd
     return np.bincount(cells, amounts, minlength=len(weights)).reshape(log_probabilities.shape)
 
 
-def _default_folder() -> str:
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("give the vocabulary's folder, or name it in the environment variable TOKENIZER_DIR")
-    return os.environ["TOKENIZER_DIR"]
-
-
 def _read_ranks(path: Path) -> dict[bytes, float]:
-    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, path.read_bytes().splitlines())}
-    return {piece: 1 / (rank + RANK_OFFSET) for piece, rank in ranks.items() if piece}
+    return {piece: 1 / (rank + RANK_OFFSET) for piece, rank in read_ranks(path).items()}
 
 
 def _read_sentencepiece(path: Path) -> dict[bytes, float]:

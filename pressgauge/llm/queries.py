@@ -7,7 +7,8 @@ text) and ``pages`` (page_id, url, html). Where a model is to be judged, a fixed
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.llm import decontamination, extraction, language, likelihood, mixing, pii, simhash
+from pressgauge.llm import decontamination, extraction, language, likelihood, mixing, pii, simhash, tokens
+from pressgauge.llm.byte_pairs import BytePairs
 from pressgauge.llm.columns import word_count
 from pressgauge.llm.pii_candidates import KINDS
 from pressgauge.llm.quality_model import fit_rule_ensemble
@@ -108,6 +109,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-pair tokens, with digests of their ids and of the bytes that they decode to."""
+    vocabulary = BytePairs.read()
+    encoded = tokens.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        "token_ids",
+    )
+    return tokens.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
 def language_model(docs: DataFrame) -> language.LanguageModel:
     """The language model of the documents that are not held out to test it."""
     return language.fit_language_model(docs.where(~_in_language_test()))
