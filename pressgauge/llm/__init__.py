@@ -10,7 +10,11 @@
 ``pii``               personal data, by boosted trees over candidate spans
 ``mixing``            source weights, by min-cost flow and seeded selection
 ``tool_calls``        chats with their tool calls linked and checked, as canonical JSON
-``queries``           each of them as a ready-made ``(spark, data_dir)`` call
+``tokens``            byte-pair token ids and back, with each distinct word encoded once
+``whitening``         embeddings with uncorrelated axes of unit variance, by contour integration
+``periodic_runs``     stretches of looping words, by a dictionary of basic factors
+``queries``           ready-made ``(spark, data_dir)`` calls on the tables of a corpus
+``reports``           runs and whitened vectors as flat tables, for audits and for comparing two runs
 
 Unless its docstring says otherwise, an operator returns the rows that it was given with its results as further
 columns. A result replaces an input column of the same name, no other name clashes, repeated rows each get the same

@@ -30,9 +30,10 @@ class Words:
     nb_texts: int
 
     @classmethod
-    def split(cls, texts: pa.Array) -> Self:
-        """Split UTF-8 bytes at ASCII white space, with A to Z in lower case."""
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    def split(cls, texts: pa.Array, lower: bool = True) -> Self:
+        """Split UTF-8 bytes at ASCII white space, by default with A to Z in lower case."""
+        strings = texts.cast(pa.binary()).view(pa.string())
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(strings) if lower else strings)
         words = lists.flatten().view(pa.binary())
         real = pc.greater(pc.binary_length(words), 0)
         encoded = words.filter(real).dictionary_encode()
