@@ -1,21 +1,14 @@
-"""A public byte-level BPE vocabulary: how it splits a text into words, and how it merges the bytes of one word."""
+"""A public byte-level BPE vocabulary, and how it merges the bytes of one word."""
 
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from typing import Self
 
-import regex
-
+from pressgauge.llm.pre_tokens import SPLIT_PATTERN
 from pressgauge.llm.tokenizer_files import locate, read_ranks
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# The split pattern that belongs to the default ranks.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Bytes that are not UTF-8 pass through the split pattern as characters of their own, and come back unchanged.
-STRAY_BYTES = "surrogateescape"
-
 
 @dataclass(frozen=True)
 class BytePairs:
@@ -27,8 +20,6 @@ class BytePairs:
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        if regex.compile(self.pattern).groups:
-            raise ValueError("the split pattern must have no capturing group")
 
     @classmethod
     def read(cls, name: str = DEFAULT_RANKS, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Self:
@@ -36,11 +27,6 @@ class BytePairs:
         return cls(read_ranks(locate(name, folder)), pattern)
 
 
-def split_words(text: bytes, pattern: str) -> list[str]:
-    """The pre-tokens of a text. What is a letter or a number follows the Unicode version of the regex package."""
-    return regex.findall(pattern, text.decode(errors=STRAY_BYTES), concurrent=False)
-
-
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The word's token ids: neighbouring parts merge by lowest rank, leftmost first, until none form a token.
 

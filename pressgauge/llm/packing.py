@@ -13,10 +13,11 @@ def pack(numbers: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """One byte string for each consecutive ``lengths`` of the numbers, which lie from 0 to 2**31 - 1."""
     widths = sum((numbers >= MORE**place for place in range(1, MOST_BYTES)), np.ones(len(numbers), np.int8))
     starts = offsets_of(widths)
-    packed = np.empty(starts[-1], np.uint8)
-    for place in range(MOST_BYTES):
-        wide = np.flatnonzero(widths > place)
-        packed[starts[wide] + place] = (numbers[wide] >> BITS * place) % MORE + MORE * (widths[wide] > place + 1)
+    packed, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(numbers):
+        continued = numbers >= MORE
+        packed[places] = numbers.astype(np.uint8) | continued * np.uint8(MORE)
+        numbers, places = numbers.compress(continued) >> BITS, places.compress(continued) + 1
     buffers = [None, pa.py_buffer(starts[offsets_of(lengths)]), pa.py_buffer(packed)]
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 

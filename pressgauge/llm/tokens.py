@@ -9,9 +9,8 @@ once and broadcast. A document travels as its *outline*: the numbers of its freq
 word. Which words count as frequent decides only their route, never an id.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
-from pressgauge.functions.names import quoted, spare_name
+from pressgauge.functions.names import spare_name
 from pressgauge.functions.values import ColumnOrName
 from pressgauge.llm.batches import slices
-from pressgauge.llm.byte_pairs import STRAY_BYTES, BytePairs, merge_bytes, split_words
-from pressgauge.llm.columns import utf8
+from pressgauge.llm.byte_pairs import BytePairs, merge_bytes
+from pressgauge.llm.columns import let, utf8
 from pressgauge.llm.packing import pack, unpack
+from pressgauge.llm.pre_tokens import Splitter
 from pressgauge.operators.joins import fits_broadcast, numeric_bytes
 
 # The broadcast holds at most so many words and bytes of words. They are the commonest in about so many documents.
@@ -38,11 +37,26 @@ SAMPLED_DOCUMENTS = 30_000
 GAP = 0
 
 # Texts and outlines are worked on in slices of so many bytes.
-WORKING_BYTES = 2**19
+TEXT_BYTES = 2**22
+OUTLINE_BYTES = 2**19
 
 ID_LISTS = pa.list_(pa.int32())
 
 
+@dataclass(frozen=True)
+class _Numbering:
+    """The ``frequent`` words, whose numbers follow that of the gap."""
+
+    splitter: Splitter
+    frequent: pa.Array
+
+    def split(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray, np.ndarray]]:
+        """Slice by slice: the words of each text, and the numbers of all of them."""
+        for part in slices(texts, TEXT_BYTES):
+            words = self.splitter.split(texts[part])
+            yield part, words, pc.index_in(words.values, self.frequent).fill_null(-1).to_numpy() + GAP + 1
+
+
 def encode(
     docs: DataFrame, vocabulary: BytePairs, text: ColumnOrName = "text", frequent_words: int = FREQUENT_WORDS
 ) -> DataFrame:
@@ -56,55 +70,56 @@ def encode(
     identity = F.col("doc_id") if nb_ids == nb_rows else F.concat(F.sha2(content, 256), F.xxhash64("doc_id"))
 
     sample = docs.select(content.alias("text")).sample(min(1.0, SAMPLED_DOCUMENTS / max(nb_rows, 1)), seed=1)
-    frequent = _frequent_words(sample, vocabulary, frequent_words)
-    words = (word.decode(errors=STRAY_BYTES) for word in frequent["word"].to_pylist())
-    context = docs.sparkSession.sparkContext
-    numbers = context.broadcast({word: number for number, word in enumerate(words, GAP + 1)})
+    splitter, context = Splitter(vocabulary.pattern), docs.sparkSession.sparkContext
+    frequent = _frequent_words(sample, splitter, vocabulary.ranks, frequent_words)
+    numbering = context.broadcast(_Numbering(splitter, frequent["word"].cast(pa.binary()).combine_chunks()))
     ids = context.broadcast(pa.concat_arrays([pa.array([[]], ID_LISTS), *frequent["ids"].cast(ID_LISTS).chunks]))
 
-    rare = _rare_words(docs.select(identity.alias("key"), content.alias("text")), vocabulary.pattern, numbers)
+    rare = _rare_words(docs.select(identity.alias("key"), content.alias("text")), numbering)
     key, outline, fills = (spare_name(docs, name) for name in ("key", "outline", "fills"))
     encoded = _encode_each_once(rare, vocabulary.ranks).groupBy("key").agg(F.collect_set("fill")).toDF(key, fills)
-    outlined = docs.withColumns({key: identity, outline: _outline(content, vocabulary.pattern, numbers)})
+    outlined = docs.withColumns({key: identity, outline: _outline(content, numbering)})
     joined = outlined.join(encoded.hint("merge"), key, "left")
     return joined.withColumn("token_ids", _reassemble(F.col(outline), F.col(fills), ids)).drop(key, outline, fills)
 
 
-def decode(rows: DataFrame, vocabulary: BytePairs, ids: str = "token_ids") -> DataFrame:
-    """Replace the column of ``ids`` by ``decoded``, their bytes. Cast that to a string for the text.
+def decode(rows: DataFrame, vocabulary: BytePairs, ids: ColumnOrName = "token_ids") -> DataFrame:
+    """Add ``decoded``, the bytes of a list of ``ids``. Cast that to a string for the text.
+
+    A null or empty list gives no bytes, and one with an id that is null or unknown gives null.
 
-    A null or empty list gives no bytes, and one with an id that is null or unknown gives null. The token table is
-    broadcast, so a row's tokens stay together and in order, and nothing is shuffled.
+    The join with the token table is made on the map side. The table goes to every task ordered by id, so an id finds
+    its row by position, and lists need be neither exploded nor shuffled back together.
     """
-    others = F.struct(*map(quoted, rows.drop(ids, "decoded").columns), F.lit(True).alias(spare_name(rows, "row")))
-    exploded = rows.select(others.alias("row"), F.posexplode_outer(quoted(ids)).alias("position", "token_id"))
-    pieces = exploded.join(F.broadcast(token_table(rows.sparkSession, vocabulary)), "token_id", "left").select(
-        F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"),
-        F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("piece")).alias("piece"),
-    )
-    whole = pieces.mapInArrow(_concatenate, StructType([pieces.schema["row"]]).add("decoded", BinaryType()))
-    return whole.select("row.*", "decoded").drop(spare_name(rows, "row"))
+    table, by_id = spare_name(rows, "pieces"), F.sort_array(F.collect_list(F.struct("token_id", "piece")))
+    ordered = token_table(rows.sparkSession, vocabulary).agg(by_id["piece"].cast("array<string>"))
+    pieces = F.transform(F.coalesce(ids, F.array()), lambda token_id: F.get(table, token_id))
+
+    # Spark's strings hold any bytes, and only they can be joined in linear time. No piece is empty, so a search for
+    # an empty one is false, or null if there is a null among them.
+    decoded = let(pieces, lambda found: F.when(~F.array_contains(found, ""), F.array_join(found, "").cast("binary")))
+    return rows.withColumn(table, ordered.scalar()).withColumn("decoded", decoded).drop(table)
 
 
 def token_table(spark: SparkSession, vocabulary: BytePairs) -> DataFrame:
-    """Each ``token_id`` with the bytes of its ``piece``. A vocabulary too large to broadcast is refused."""
-    ranks = vocabulary.ranks
-    if not fits_broadcast(numeric_bytes(len(ranks), 2) + sum(map(len, ranks))):
-        raise ValueError(f"a table of {len(ranks)} tokens is too large to broadcast")
-    return spark.createDataFrame(pa.table({"token_id": pa.array(ranks.values(), pa.int32()), "piece": list(ranks)}))
+    """Every ``token_id`` from 0 with the bytes of its ``piece``, or null. One too large to broadcast is refused."""
+    pieces = {rank: piece for piece, rank in vocabulary.ranks.items()}
+    token_ids = range(max(pieces) + 1)
+    if not fits_broadcast(numeric_bytes(len(token_ids), 2) + sum(map(len, pieces.values()))):
+        raise ValueError(f"a table of {len(token_ids)} tokens is too large to broadcast")
+    return spark.createDataFrame(pa.table({"token_id": token_ids, "piece": list(map(pieces.get, token_ids))}))
 
 
-def _frequent_words(sample: DataFrame, vocabulary: BytePairs, limit: int) -> pa.Table:
+def _frequent_words(sample: DataFrame, splitter: Splitter, ranks: dict[bytes, int], limit: int) -> pa.Table:
     """The ``word`` and ``ids`` of those that occur in most documents, and in more than one, commonest first."""
-    pattern, ranks = vocabulary.pattern, vocabulary.ranks
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
-                held = (set(split_words(text.as_py(), pattern)) for text in batch["text"][part])
-                counts = Counter(chain.from_iterable(held))
-                words = pa.array([word.encode(errors=STRAY_BYTES) for word in counts], pa.binary())
-                yield pa.record_batch({"word": words, "docs": pa.array(counts.values(), pa.int64())})
+            for part in slices(batch["text"], TEXT_BYTES):
+                words = splitter.split(batch["text"][part])
+                owned = pa.table({"word": words.values, "owner": pc.list_parent_indices(words)})
+                counts = owned.group_by("word", use_threads=False).aggregate([("owner", "count_distinct")])
+                yield from counts.rename_columns(["word", "docs"]).to_batches()
 
     @F.arrow_udf("array<int>")
     def word_ids(words: pa.Array) -> pa.Array:
@@ -118,23 +133,16 @@ def _frequent_words(sample: DataFrame, vocabulary: BytePairs, limit: int) -> pa.
     return fitting.select("bytes_so_far", "word", word_ids("word").alias("ids")).toArrow().sort_by("bytes_so_far")
 
 
-def _rare_words(texts: DataFrame, pattern: str, numbers: Broadcast) -> DataFrame:
+def _rare_words(texts: DataFrame, numbering: Broadcast) -> DataFrame:
     """From rows of (key, text): one of (key, position, word) for each word that is not frequent."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = numbers.value
         for batch in batches:
-            for part in slices(batch["text"], WORKING_BYTES):
-                found = [
-                    (row, position, word.encode(errors=STRAY_BYTES))
-                    for row, text in enumerate(batch["text"][part].to_pylist(), part.start)
-                    for position, word in enumerate(split_words(text, pattern))
-                    if word not in frequent
-                ]
-                if found:
-                    rows, positions, words = map(list, zip(*found))
-                    columns = [batch["key"].take(rows), pa.array(positions, pa.int32()), pa.array(words, pa.binary())]
-                    yield pa.record_batch(columns, ["key", "position", "word"])
+            for part, words, numbers in numbering.value.split(batch["text"]):
+                gaps, firsts = np.flatnonzero(numbers == GAP).astype(np.int32), words.offsets.to_numpy()
+                owners = np.searchsorted(firsts, gaps, side="right") - 1
+                columns = [batch["key"][part].take(owners), gaps - firsts[owners], words.values.take(gaps)]
+                yield pa.record_batch(columns, ["key", "position", "word"])
 
     return texts.mapInArrow(explode, f"key {dict(texts.dtypes)['key']}, position int, word binary")
 
@@ -161,15 +169,11 @@ def _encode_each_once(occurrences: DataFrame, ranks: dict[bytes, int]) -> DataFr
     return by_word.mapInArrow(fill, f"key {dict(occurrences.dtypes)['key']}, fill binary")
 
 
-def _outline(content: Column, pattern: str, numbers: Broadcast) -> Column:
-    def outline_slice(texts: pa.Array) -> pa.Array:
-        number_of = numbers.value.get
-        lists = [list(map(number_of, split_words(text, pattern), repeat(GAP))) for text in texts.to_pylist()]
-        return pack(np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int32))
-
+def _outline(content: Column, numbering: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def outlines(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([outline_slice(texts[part]) for part in slices(texts, WORKING_BYTES)])
+        parts = numbering.value.split(texts)
+        return pa.concat_arrays([pack(numbers, words.value_lengths().to_numpy()) for _, words, numbers in parts])
 
     return outlines(content)
 
@@ -188,26 +192,7 @@ def _reassemble(outline: Column, fills: Column, frequent_ids: Broadcast) -> Colu
 
     @F.arrow_udf("array<int>")
     def token_ids(outlines: pa.Array, all_fills: pa.Array) -> pa.Array:
-        parts = slices(outlines, WORKING_BYTES)
+        parts = slices(outlines, OUTLINE_BYTES)
         return pa.concat_arrays([reassemble_slice(outlines[part], all_fills[part]) for part in parts])
 
     return token_ids(outline, fills)
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces of each row, whose first piece carries its other columns. A row may span many batches."""
-
-    def joined(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        pieces = pa.concat_batches(held)
-        firsts = pc.indices_nonzero(pieces["row"].is_valid())
-        lists = pa.ListArray.from_arrays([*firsts.to_pylist(), len(pieces)], pieces["piece"].cast(pa.binary()))
-        return pa.record_batch({"row": pieces["row"].take(firsts), "decoded": pc.binary_join(lists, b"")})
-
-    unfinished = []
-    for batch in batches:
-        if firsts := pc.indices_nonzero(batch["row"].is_valid()).to_pylist():
-            yield joined([*unfinished, batch[: firsts[-1]]])
-            unfinished, batch = [], batch[firsts[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield joined(unfinished)

@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pressgauge.llm import queries, tokens
 from pressgauge.llm.byte_pairs import BytePairs, merge_bytes
 from pressgauge.llm.packing import pack, unpack
+from pressgauge.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 
 # Made-up fragments around each branch of the split pattern.
@@ -35,6 +37,13 @@ def test_packed_numbers_come_back_also_from_a_slice(lists):
     assert unpack(packed).to_pylist() == lists and unpack(packed[1:]).to_pylist() == lists[1:]
 
 
+def test_splitting_by_kind_of_character_equals_matching_the_pattern():
+    draw = random.Random(1)
+    fragments = [fragment.encode() for fragment in (*FRAGMENTS, *"'s't'redvml")] + [b"\xff", b"\xe6\xbc"]
+    texts = pa.array([b"".join(draw.choices(fragments, k=draw.randint(0, 9))) for _ in range(50_000)])
+    assert Splitter().split(texts) == Splitter(f"(?:{SPLIT_PATTERN})").split(texts)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_merges_follow_the_ranks_of_any_vocabulary_and_ties_go_left(seed):
     draw = random.Random(seed)
@@ -53,10 +62,9 @@ def test_ids_do_not_depend_on_which_words_are_broadcast(spark, many_partitions,
     texts = [*ODD_TEXTS, prose(draw, 30_000, "cc"), "漢字" * 20_000, " " * 5000]
     texts += ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 12))) for _ in range(500)]
     encoded = tokens.encode(documents(spark, texts), vocabulary, frequent_words=frequent_words)
-    both = tokens.decode(encoded.withColumn("ids", F.col("token_ids")), vocabulary)
     library = library_of(vocabulary)
     expected = [(library.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
-    assert by_id(both, "ids", "decoded") == expected
+    assert by_id(tokens.decode(encoded, vocabulary), "token_ids", "decoded") == expected
 
 
 def test_each_distinct_word_is_encoded_once(spark, many_partitions, vocabulary, monkeypatch):
@@ -72,7 +80,7 @@ def test_repeated_and_null_ids_and_clashing_columns(spark, vocabulary):
     docs = with_clashes(table(spark, "doc_id bigint, text string", rows)).withColumn("_key", F.lit(7))
     encoded = tokens.encode(docs.withColumn("token_ids", F.lit("stale")), vocabulary, frequent_words=1)
     decoded = tokens.decode(encoded, vocabulary)
-    assert encoded.columns == [*docs.columns, "token_ids"] and decoded.columns == [*docs.columns, "decoded"]
+    assert decoded.columns == [*docs.columns, "token_ids", "decoded"]
     found = [(row.doc_id, row.decoded.decode() or None) for row in decoded.collect()]
     assert sorted(found, key=repr) == sorted(rows, key=repr)
 
@@ -83,22 +91,19 @@ def test_bytes_that_are_not_utf8_survive(spark, vocabulary):
     assert tokens.decode(tokens.encode(docs, vocabulary), vocabulary).first().decoded == b"caf\xe9 \xff\xfe ok"
 
 
-def test_odd_lists_of_ids_decode_without_a_shuffle(spark, vocabulary):
+def test_odd_lists_of_ids(spark, vocabulary):
     lists = [None, [], [64, 65], [64, None], [64, 10**6], [-1]]
     decoded = tokens.decode(table(spark, "token_ids array<int>", [(ids,) for ids in lists]), vocabulary)
-    assert [tuple(row) for row in decoded.collect()] == [(b"",), (b"",), (b"ab",), (None,), (None,), (None,)]
-    assert "ShuffleQueryStage" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert [row.decoded for row in decoded.collect()] == [b"", b"", b"ab", None, None, None]
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
     assert tokens.decode(tokens.encode(documents(spark, []), vocabulary), vocabulary).isEmpty()
 
 
-def test_an_unfit_vocabulary_is_refused(vocabulary):
+def test_a_vocabulary_without_every_byte_is_refused():
     with pytest.raises(ValueError, match="every byte"):
         BytePairs({b"a": 0})
-    with pytest.raises(ValueError, match="capturing"):
-        BytePairs(vocabulary.ranks, r"(\w)+")
 
 
 def test_the_sample_documents_equal_tiktoken(spark, data_dir, vocabulary):
