@@ -14,7 +14,7 @@ FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a one-line record. Unlike Spark's parser, this takes any number of them."""
+    """The unquoted fields of a record. Unlike Spark's parser, this takes any number of them."""
 
     def unquoted(field: Column) -> Column:
         is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
@@ -24,30 +24,37 @@ def split_fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), unquoted)
 
 
+def count_fields(record: Column) -> Column:
+    """How many fields :func:`split_fields` gives."""
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN))
+
+
+def column_positions(names: Column, headings: Mapping[str, Sequence[str]]) -> Column:
+    """A struct with the place among ``names``, or null, of each column that may have one of some ``headings``."""
+
+    def position(choices: Sequence[str]) -> Column:
+        return F.coalesce(*(F.nullifzero(F.array_position(names, choice)) for choice in choices)).cast("int") - 1
+
+    return F.struct(*(position(choices).alias(column) for column, choices in headings.items()))
+
+
 def read_headers(
     reader: DataFrameReader, path: str, headings: Mapping[str, Sequence[str]], required: Sequence[Sequence[str]]
 ) -> DataFrame:
-    """One row per ``FILE``: its ``uri``, its ``header`` line, that line's ``ending``, its ``width`` and ``positions``.
+    """One row per ``FILE``: its ``header`` line, that line's ``width`` and its ``positions``.
 
     ``headings`` gives the lower-case headings that each wanted column may have, and ``positions`` has that column's
     place in the file, or null. A file that has no column of some ``required`` group is an error.
     """
     lines = reader.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    numbered = with_origin(lines.withColumn("uri", F.col("_metadata.file_path")))
-    first_lines = numbered.groupBy(FILE, "uri").agg(F.min_by("value", COUNTER).alias("line"))
+    first_lines = with_origin(lines).groupBy(FILE).agg(F.min_by("value", COUNTER).alias("line"))
     header = F.regexp_replace("line", r"\r\z", "")
     names = F.transform(split_fields(header), lambda name: F.lower(name))
-
-    def position(choices: Sequence[str]) -> Column:
-        return F.coalesce(*(F.nullifzero(F.array_position("names", choice)) for choice in choices)).cast("int") - 1
-
     headers = first_lines.withColumn("names", names).select(
         FILE,
-        "uri",
         header.alias("header"),
-        F.when(F.col("line").endswith("\r"), "\r\n").otherwise("\n").alias("ending"),
         F.size("names").alias("width"),
-        F.struct(*(position(choices).alias(column) for column, choices in headings.items())).alias("positions"),
+        column_positions(F.col("names"), headings).alias("positions"),
     )
     headers = materialize(headers, "headers")
 

@@ -1,35 +1,45 @@
 """Raw events that another tool extracted, with GDELT's own column names and no delivery numbers."""
 
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.operators.joins import lookup_join
-from pressgauge.sources import csv_files, files, schemas
+from pressgauge.operators.running import with_earlier
+from pressgauge.sources import files, schemas
 from pressgauge.sources.csv_files import typed_value
-from pressgauge.sources.csv_headers import read_headers, split_fields
+from pressgauge.sources.csv_headers import column_positions, count_fields, split_fields
+from pressgauge.sources.csv_records import read_records
 from pressgauge.sources.file_columns import check_every_file, with_markers
-from pressgauge.sources.numbering import BLOCK, COUNTER, FILE, IN_ALL, closed_up, in_file_order, with_origin
-from pressgauge.sources.schemas import DELIVERY
-from pressgauge.sources.scratch import materialize
+from pressgauge.sources.numbering import FILE, IN_ALL, IN_FILE, in_file_order, with_origin
+from pressgauge.sources.schemas import DELIVERY, EVENT_ID
+from pressgauge.sources.scratch import materialize, release
 
-FORMATS = ("parquet", "csv")
+# Parquet files, CSV files with one header each, or CSV files that each join several exports end to end.
+FORMATS = ("parquet", "csv", "joined")
 
 EXPORTED = [field for field in schemas.BRONZE if field.name != DELIVERY]
 HEADINGS = {field.name: [field.name] for field in EXPORTED} | {"eventyear": ["year", "eventyear"]}
 
-# Spark's parser sets aside room for so many fields and fails on a record with more; its default is 20,480.
-WIDEST_RECORD = 2**22
+ORIGIN = ("file_path", "line_no", "header_line", "nb_fields")
 
 
 @dataclass(frozen=True)
 class Export:
-    """An export as Bronze ``rows``, and how many ``malformed`` records were left out."""
+    """An export as Bronze ``rows``.
+
+    Of CSV there is more to tell: how many ``headers`` and ``malformed`` records it has, the ``origins`` of the rows by
+    delivery number, and the ``rejects`` with their ``raw_text``. Both tables have the columns of ``ORIGIN``.
+    """
 
     rows: DataFrame
+    headers: int = 0
     malformed: int = 0
+    origins: DataFrame | None = None
+    rejects: DataFrame | None = None
 
 
 def read_export(spark: SparkSession, path: str, file_format: str = "parquet") -> Export:
@@ -37,13 +47,16 @@ def read_export(spark: SparkSession, path: str, file_format: str = "parquet") ->
 
     Deliveries are numbered from 1, by file and then by position, unless a Parquet export has its own numbers.
     Nothing is cleaned. In CSV, empty records and repeats of the header are skipped, a record with too few or too
-    many fields is malformed, and empty fields and unreadable numbers are null.
+    many fields is malformed, and empty fields and unreadable numbers are null. In joined exports, each record that
+    names all the columns is the header of those that follow.
     """
     if file_format not in FORMATS:
         raise ValueError(f"the export's format must be one of {', '.join(FORMATS)}")
     if not files.matching(spark, path):
         raise FileNotFoundError(f"no export at {path}")
-    return _read_csv(spark, path) if file_format == "csv" else Export(_read_parquet(spark, path))
+    if file_format == "parquet":
+        return Export(_read_parquet(spark, path))
+    return _read_csv(spark, path, joined=file_format == "joined")
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -61,32 +74,75 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return export.select(*(value.alias(name) for name, value in typed.items()))
 
 
-def _read_csv(spark: SparkSession, path: str) -> Export:
-    headers = read_headers(files.tree_reader(spark), path, HEADINGS, required=[[name] for name in HEADINGS])
-    layouts = headers.groupBy("width", "ending").agg(F.collect_list("uri")).collect()
-    if not layouts:
+def _read_csv(spark: SparkSession, path: str, joined: bool) -> Export:
+    """Headers and numbers are worked out on a narrow index of the records, so their text is shuffled only once."""
+    records = read_records(spark, path)
+    index, layouts = _index(records, joined)
+    is_malformed = ~F.col("is_header") & (F.col("nb_fields") != F.col("width"))
+    orphan = F.min(F.when(~F.col("is_header") & F.isnull("width"), F.col(IN_ALL)))
+    headers, malformed, first_orphan = index.agg(F.count_if("is_header"), F.count_if(is_malformed), orphan).first()
+    if first_orphan:
+        raise _missing_columns(records.where(F.col(IN_ALL) == first_orphan))
+    if not headers:
         raise FileNotFoundError(f"the export at {path} has no file with a header")
-    scanned = reduce(DataFrame.union, (_read_layout(spark, path, *layout) for layout in layouts))
-    records = lookup_join(scanned, headers, [FILE])
-    # The cheap test comes first, so that the header is split only for the few records that might repeat it.
-    is_header = F.col("header").contains(F.element_at("fields", -1)) & (
-        F.transform("fields", lambda field: F.coalesce(field, F.lit(""))) == split_fields(F.col("header"))
+
+    numbered = with_earlier(index.where(~F.col("is_header") & ~is_malformed), IN_ALL, DELIVERY, F.sum, F.lit(1))
+    numbered = numbered.withColumn(DELIVERY, F.zeroifnull(DELIVERY) + 1)
+    laid_out = lookup_join(numbered.join(records, IN_ALL), layouts, ["layout"], keys_from=index)
+    # A generator keeps Spark from splitting the record again for each field.
+    split = laid_out.withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
+    texts = split.select(*(F.get("fields", f"positions.{name}").alias(name) for name in HEADINGS), DELIVERY)
+    rows = texts.withColumns({field.name: typed_value(field) for field in EXPORTED})
+
+    rejects = lookup_join(records, index.where(is_malformed), [IN_ALL]).where(F.isnotnull("line_no"))
+    rejects = rejects.select(*ORIGIN, F.col("text").alias("raw_text"))
+    return Export(rows, headers, malformed, numbered.select(*ORIGIN, DELIVERY), rejects)
+
+
+def _index(records: DataFrame, joined: bool) -> tuple[DataFrame, DataFrame]:
+    """Each record with the ``width`` and ``layout`` of its header, and the column ``positions`` of each layout."""
+    text, line_no = F.col("text"), F.col("line_no")
+    # The cheap test comes first, so that only the few records that might be headers are split into names.
+    names = F.when(F.lower(text).contains(EVENT_ID) & _names_every_column(_headings(text)), _headings(text))
+    shapes = records.select(
+        IN_ALL,
+        F.col(FILE).alias("file_path"),
+        F.col(IN_FILE).alias("line_no"),
+        count_fields(text).cast("bigint").alias("nb_fields"),
+        names.alias("names"),
     )
-    texts = (F.get("fields", f"positions.{name}").alias(name) for name in HEADINGS)
-    records = records.where(F.col("malformed") | ~F.coalesce(is_header, F.lit(False)))
-    records = records.select(FILE, BLOCK, COUNTER, "malformed", *texts)
-    records = materialize(records.withColumns({field.name: typed_value(field) for field in EXPORTED}), "records")
-
-    numbered = in_file_order(closed_up(records.where("NOT malformed"))).withColumnRenamed(IN_ALL, DELIVERY)
-    return Export(numbered.select(*schemas.BRONZE.names), records.where("malformed").count())
-
-
-def _read_layout(spark: SparkSession, path: str, width: int, ending: str, uris: list[str]) -> DataFrame:
-    """The ``fields`` of all records, headers included, of the files with one number of columns and one line end."""
-    names = [f"field{position}" for position in range(width)]
-    schema = schemas.schema_of(**dict.fromkeys([*names, "unfit"], schemas.TEXT))
-    options = {"multiLine": True, "maxColumns": WIDEST_RECORD, "columnNameOfCorruptRecord": "unfit", "lineSep": ending}
-    scanned = files.tree_reader(spark).options(**csv_files.QUOTING, **options).csv(path, schema)
-    records = with_origin(scanned.where(F.col("_metadata.file_path").isin(uris)))
-    fields, malformed = F.array(*names).alias("fields"), F.isnotnull("unfit").alias("malformed")
-    return records.select(FILE, BLOCK, COUNTER, fields, malformed)
+    shapes = materialize(shapes, "shapes")
+    layout, file_start = F.when(F.isnotnull("names"), F.xxhash64("names")), F.col(IN_ALL) - line_no
+    layouts = shapes.where(F.isnotnull("names")).select("names").distinct()
+    layouts = layouts.select(layout.alias("layout"), column_positions(F.col("names"), HEADINGS).alias("positions"))
+
+    # The greatest claim so far is that of the file's latest header, or of its first.
+    precedence = (file_start.alias("file_start"), line_no if joined else -line_no)
+    described = (line_no.alias("header_line"), F.col("nb_fields").alias("width"), layout.alias("layout"))
+    claim = F.when(F.isnotnull("names"), F.struct(*precedence, *described))
+    governed = with_earlier(shapes, IN_ALL, "header", F.max, claim)
+    governed = governed.withColumn("header", F.when(F.col("header.file_start") == file_start, F.col("header")))
+    is_header = F.isnotnull("names") & (F.lit(joined) | F.isnull("header") | (F.col("header.layout") == layout))
+    own = (IN_ALL, "file_path", "line_no", "nb_fields", is_header.alias("is_header"))
+    index = governed.select(*own, "header.header_line", "header.width", "header.layout")
+    index, layouts = materialize(index, "index"), materialize(layouts, "layouts")
+    release(shapes)
+    return index, layouts
+
+
+def _headings(text: Column) -> Column:
+    """The fields in lower case. A joined export may have kept its byte order mark."""
+    return split_fields(F.lower(F.ltrim(text, F.lit("\ufeff"))))
+
+
+def _names_every_column(names: Column) -> Column:
+    def has_all(own: Column) -> Column:
+        return reduce(operator.and_, (F.arrays_overlap(own, F.lit(choices)) for choices in HEADINGS.values()))
+
+    return F.exists(F.array(names), has_all)
+
+
+def _missing_columns(first_record: DataFrame) -> schemas.MissingColumnError:
+    file, names = first_record.select(FILE, _headings(F.col("text"))).first()
+    missing = [column for column, choices in HEADINGS.items() if not set(choices) & set(names)]
+    return schemas.MissingColumnError(f"the first record of {file} lacks the column(s) {', '.join(missing)}")

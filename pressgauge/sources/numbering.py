@@ -7,6 +7,7 @@ one place is a single row per block.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressgauge.operators.joins import lookup_join
 from pressgauge.sources.files import decoded
 from pressgauge.sources.scratch import materialize
 
@@ -31,5 +32,5 @@ def in_file_order(rows: DataFrame) -> DataFrame:
     blocks = counted.groupBy(FILE, BLOCK).agg(F.count("*").alias("size"), F.max(COUNTER).alias("last"))
     orders = {IN_FILE: Window.partitionBy(FILE).orderBy(BLOCK), IN_ALL: Window.orderBy(FILE, BLOCK)}
     shifts = ((F.sum("size").over(order) - F.col("last")).alias(name) for name, order in orders.items())
-    shifted = counted.join(blocks.select(FILE, BLOCK, *shifts), [FILE, BLOCK])
+    shifted = lookup_join(counted, materialize(blocks.select(FILE, BLOCK, *shifts), "blocks"), [FILE, BLOCK])
     return shifted.withColumns({name: F.col(COUNTER) + F.col(name) for name in orders}).drop(BLOCK, COUNTER)
