@@ -85,3 +85,8 @@ def lookup(code: ColumnOrName, labels: Mapping, default: Column | str) -> Column
         return F.lit(default)
     dictionary = F.create_map(*map(F.lit, chain.from_iterable(labels.items())))
     return F.coalesce(F.try_element_at(dictionary, code), F.lit(default))
+
+
+def row_digest(*expressions: str) -> Column:
+    """A 64-bit hash of values given as SQL. Spark's hashes skip nulls, so where these stand is hashed too."""
+    return F.expr(f"xxhash64({', '.join(f'{value}, isnull({value})' for value in expressions)})")

@@ -96,13 +96,13 @@ def has_valid_code(max_code: int = MAX_EVENT_CODE) -> Column:
     return values.is_decimal("eventcode") & _code_in_range(max_code)
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Keep the delivery with the lowest number of each event, once.
+def first_deliveries(events: DataFrame, *precedence: str) -> DataFrame:
+    """Keep the delivery with the lowest number of each event, once. Columns of ``precedence`` count before the number.
 
     Spark applies a ``row_number() = 1`` filter on both sides of the shuffle, so an id that is resent
     endlessly contributes one row per input partition to it, not all its copies.
     """
-    position = F.row_number().over(Window.partitionBy(EVENT_ID).orderBy(DELIVERY))
+    position = F.row_number().over(Window.partitionBy(EVENT_ID).orderBy(*precedence, DELIVERY))
     return events.withColumn("_position", position).where("_position = 1").drop("_position")
 
 

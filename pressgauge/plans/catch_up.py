@@ -1,8 +1,7 @@
 """The scheduled load: add the warehouse's new load days to the stored layers.
 
-An ordinary run reads only the new partitions and appends, and rewrites only those months of Silver and Gold in
-which an earlier delivery displaces a stored event. It leaves a note when it starts. A run that finds such a note
-cannot know how far the last one got, so it completes Bronze and builds everything else from that.
+A run reads only the new partitions, stores them as one more load of Bronze, and changes only those months of Silver
+and Gold in which an event enters or leaves. Every step can be repeated, so a stopped run is simply run again.
 """
 
 import logging
@@ -12,16 +11,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.execution import side_by_side
-from pressgauge.operators import enrichment
 from pressgauge.operators.joins import sharing_keys
-from pressgauge.plans import layers, monthly
-from pressgauge.sources import csv_files, files
+from pressgauge.plans import layers, updates
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 from pressgauge.sources.coverage import Coverage
-from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, Layer, LayerStore
+from pressgauge.sources.deliveries import Deliveries
+from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerStore
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
-from pressgauge.sources.scratch import materialize
+from pressgauge.sources.scratch import materialize, release
 from pressgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,66 +37,38 @@ class CatchUp:
 def catch_up_layers(store: LayerStore, warehouse: Warehouse, codebook: Codebook = BUILT_IN) -> CatchUp:
     """Extract the load days after those that the layers cover, and bring both copies of each layer up to date.
 
-    Silver and Gold then equal a rebuild from Bronze. Without new load days nothing is written.
+    Silver and Gold then equal a rebuild from Bronze and the merged batches. Without new load days nothing is written.
     """
     coverage = Coverage(store)
     covered = coverage.covered()
+    if unfinished := [copy.path for copy in store.copies(*LAYERS) if not copy.is_complete()]:
+        raise FileNotFoundError(f"no complete layer at {' or '.join(unfinished)}")
+    updates.finish_stopped_update(store, codebook)
     load_days = warehouse.load_days(since=covered.end)
     if not load_days:
         return CatchUp([], {layer.name: 0 for layer in LAYERS})
+
     extended = replace(covered, end=load_days[-1] + timedelta(days=1))
-    arrived = materialize(warehouse.extract(replace(extended, start=covered.end)), "arrived")
-    before = _sizes(store)
-
-    if coverage.begin_extending(covered):
-        _append(store, BRONZE, arrived)
-        _update_refined(store, arrived, codebook)
-    else:
-        present = sharing_keys(store.read(BRONZE), arrived, DELIVERY).select(*arrived.columns)
-        store.append(BRONZE, arrived.exceptAll(present))
-        store.copy_to_csv(BRONZE)
-        _rebuild_refined(store, codebook)
+    new_days = warehouse.extract(replace(extended, start=covered.end))
+    arrived, nb_arrived = Deliveries(store).store_load(f"from-{covered.end}", new_days)
+    winners = materialize(_winners(store, arrived), "winners")
+    nb_new, left_months = winners.agg(F.count_if(F.isnull("_left_month")), F.collect_set("_left_month")).first()
+    updates.update_layers(store, winners, codebook, replaced=left_months)
+    release(winners)
     coverage.advance(extended)
 
-    report = CatchUp(load_days, {name: rows - before[name] for name, rows in _sizes(store).items()})
+    report = CatchUp(load_days, {BRONZE.name: nb_arrived, SILVER.name: nb_new, GOLD.name: nb_new})
     log.info("%d load days from %s to %s added %s", len(load_days), load_days[0], load_days[-1], report.rows_added)
     return report
 
 
-def _sizes(store: LayerStore) -> dict[str, int]:
-    return {layer.name: store.read(layer).count() if store.has(layer) else 0 for layer in LAYERS}
-
-
-def _append(store: LayerStore, layer: Layer, rows: DataFrame) -> None:
-    published = rows.select(*layer.schema.names)
-    side_by_side(
-        store.spark, lambda: store.append(layer, rows), lambda: csv_files.append_csv(published, store.csv_path(layer))
-    )
-
+def _winners(store: LayerStore, arrived: DataFrame) -> DataFrame:
+    """The arrived events that enter Silver, each with the month from which it displaces another, if any.
 
-def _rebuild_refined(store: LayerStore, codebook: Codebook) -> None:
-    layers.build_silver(store, store.read(BRONZE))
-    layers.build_gold(store, store.read(SILVER), codebook)
-
-
-def _update_refined(store: LayerStore, arrived: DataFrame, codebook: Codebook) -> None:
+    A delivery of Bronze displaces one with a higher number, and any that only a late batch brought.
+    """
     stored = sharing_keys(store.read_stored(SILVER), arrived, EVENT_ID)
-    rivals = stored.select(EVENT_ID, F.col(DELIVERY).alias("_rival"), F.col(MONTH).alias("_rival_month"))
+    rival = F.when(F.col("origin") == layers.STORED, F.col(DELIVERY))
+    rivals = stored.select(EVENT_ID, rival.alias("_rival"), F.col(MONTH).alias("_left_month"))
     contest = layers.silver_rows(arrived).join(rivals, EVENT_ID, "left")
-    winners = materialize(contest.where(F.isnull("_rival") | (F.col(DELIVERY) < F.col("_rival"))), "winners")
-
-    displaced = dict(winners.where(F.isnotnull("_rival")).groupBy("_rival_month").count().collect())
-    in_those_months = F.col(MONTH).isin(list(displaced))
-    month_sizes = store.read_stored(SILVER).where(in_those_months).groupBy(MONTH).count().collect() if displaced else []
-    # Overwriting partitions cannot remove one, so a month that loses all its events takes a rebuild.
-    if any(size == displaced[month] for month, size in month_sizes):
-        _rebuild_refined(store, codebook)
-        return
-
-    for layer, entering in ((SILVER, winners), (GOLD, enrichment.to_gold(winners, codebook))):
-        if displaced:
-            staying = store.read_stored(layer).where(in_those_months).join(winners, EVENT_ID, "left_anti")
-            files.replace_partitions(materialize(staying, "months"), store.parquet_path(layer), MONTH)
-            store.copy_to_csv(layer)
-        _append(store, layer, entering)
-    monthly.refresh_monthly_summary(store, changed=[*displaced, *winners.agg(F.collect_set(MONTH)).first()[0]])
+    return contest.where(F.isnull("_rival") | (F.col(DELIVERY) < F.col("_rival")))

@@ -1,46 +1,36 @@
-"""Bringing stored tables up to date with a later batch of raw events, without rebuilding them.
-
-Every step works out what is missing from what is stored, rather than from what an earlier step says it
-did. So a step that was stopped, or a batch that is applied twice, needs no recovery: run it again.
-"""
+"""Bringing the stored layers up to date with a later batch of raw events, without rebuilding them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pressgauge.operators import enrichment
 from pressgauge.operators.joins import sharing_keys
-from pressgauge.plans import monthly
-from pressgauge.plans.layers import silver_rows
-from pressgauge.sources import files
+from pressgauge.plans import monthly, updates
+from pressgauge.plans.layers import INSERTED, silver_rows
 from pressgauge.sources.codebook import BUILT_IN, Codebook
-from pressgauge.sources.layers import GOLD, SILVER, LayerStore
-from pressgauge.sources.schemas import EVENT_ID
-
-INSERTED = "inserted"
+from pressgauge.sources.deliveries import Deliveries
+from pressgauge.sources.layers import BRONZE, SILVER, LayerStore
+from pressgauge.sources.schemas import EVENT_ID, require_columns
 
 
-def merge_late_events(store: LayerStore, batch: DataFrame) -> DataFrame:
-    """Clean the batch and append to Silver the events that it lacks; return Silver with each row's ``origin``.
+def merge_late_events(store: LayerStore, batch: DataFrame, codebook: Codebook = BUILT_IN) -> DataFrame:
+    """Clean the batch and add the events that Silver lacks to every stored copy of Silver and Gold.
 
-    A stored event is never changed, so no file is rewritten and only Silver's id column is read. The
-    CSV copy is left as it is until ``store.copy_to_csv`` renews it.
+    Returns Silver with each row's ``origin``. A stored event is never changed, so no file is rewritten and only
+    Silver's id column is read. The batch itself is kept beside Bronze, so that no rebuild or repair loses its events.
+    A merge that was stopped, or a batch that is applied twice, needs no recovery: run it again.
     """
-    known = sharing_keys(store.read(SILVER).select(EVENT_ID), batch, EVENT_ID)
-    store.append(SILVER, silver_rows(batch, INSERTED).join(known, EVENT_ID, "left_anti"))
+    require_columns(batch, BRONZE.schema.names, "the late batch")
+    updates.finish_stopped_update(store, codebook)
+    stored_ids = store.read(SILVER).select(EVENT_ID)
+    kept = Deliveries(store).keep_batch(batch)
+    new_events = silver_rows(kept, INSERTED).join(sharing_keys(stored_ids, kept, EVENT_ID), EVENT_ID, "left_anti")
+    updates.update_layers(store, new_events, codebook)
     return store.read_stored(SILVER)
 
 
-def extend_gold(store: LayerStore, codebook: Codebook = BUILT_IN) -> DataFrame:
-    """Enrich the events that merges inserted into Silver and append to Gold those that it lacks; return Gold."""
-    inserted = store.read_stored(SILVER).where(F.col("origin") == INSERTED)
-    known = sharing_keys(store.read(GOLD).select(EVENT_ID), inserted, EVENT_ID)
-    store.append(GOLD, enrichment.to_gold(inserted.join(known, EVENT_ID, "left_anti"), codebook))
-    return store.read(GOLD)
-
-
-def merge_and_summarize(store: LayerStore, batch: DataFrame) -> DataFrame:
-    """Merge the batch into Silver, and return the monthly summary with the months that it touched refreshed."""
-    if not files.is_complete(store.spark, monthly.summary_path(store)):
+def merge_and_summarize(store: LayerStore, batch: DataFrame, codebook: Codebook = BUILT_IN) -> DataFrame:
+    """Merge the batch, and return the monthly summary with the months that it touched refreshed."""
+    updates.finish_stopped_update(store, codebook)
+    if not monthly.has_summary(store):
         monthly.store_monthly_summary(store)
-    merge_late_events(store, batch)
-    return monthly.refresh_monthly_summary(store)
+    merge_late_events(store, batch, codebook)
+    return monthly.read_monthly_summary(store)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.execution import side_by_side
@@ -13,16 +13,22 @@ from pressgauge.functions.dates import month_label
 from pressgauge.operators import cleaning, enrichment, overview
 from pressgauge.operators.quarantine import discarded_deliveries
 from pressgauge.plans.monthly import store_monthly_summary
+from pressgauge.plans.publishing import publish
 from pressgauge.sources import files
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 from pressgauge.sources.coverage import Coverage
+from pressgauge.sources.deliveries import BATCH, Deliveries
 from pressgauge.sources.exports import read_export
 from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerSize, LayerStore
-from pressgauge.sources.schemas import EVENT_ID, require_columns
+from pressgauge.sources.schemas import DELIVERY, EVENT_ID, require_columns
 from pressgauge.sources.warehouse import Extraction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# How an event came to be in Silver: from Bronze, or from a late batch.
+STORED = "stored"
+INSERTED = "inserted"
+
 
 class Mode(StrEnum):
     """What a run does: everything, only estimate the scan, or rebuild Silver and Gold from stored Bronze."""
@@ -47,10 +53,16 @@ class LayerRun:
 
 @dataclass(frozen=True)
 class Import:
-    """What an import stored, and how many ``malformed`` records it left out."""
+    """What an import stored, and the ``headers`` and ``malformed`` records that it met in CSV files.
+
+    Their ``origins`` trace each delivery number to its file and line, and the ``rejects`` hold the malformed text.
+    """
 
     size: LayerSize
-    malformed: int
+    headers: int = 0
+    malformed: int = 0
+    origins: DataFrame | None = None
+    rejects: DataFrame | None = None
 
 
 def run_layers(
@@ -63,7 +75,8 @@ def run_layers(
 ) -> LayerRun:
     """Run the layer job. A scan above the extraction's budget goes ahead only if it is ``confirmed``.
 
-    Each layer is built from the stored one before it, so a run that stops can restart from Bronze.
+    Each layer is built from the stored one before it, so a run that stops can restart from Bronze. Late batches that
+    were merged into the store are merged again.
     """
     mode = Mode(mode)
     if mode is not Mode.RESTART and warehouse is None:
@@ -75,7 +88,8 @@ def run_layers(
     if mode is Mode.FULL:
         check_budget(warehouse, extraction, confirmed)
         sizes[BRONZE.name] = build_bronze(store, warehouse, extraction)
-    sizes[SILVER.name], audit = build_silver(store, store.read(BRONZE))
+    bronze = store.read(BRONZE) if mode is Mode.FULL else Deliveries(store).checked_bronze()
+    sizes[SILVER.name], audit = build_silver(store, bronze)
     sizes[GOLD.name] = build_gold(store, store.read(SILVER), codebook)
     Coverage(store).confirm()
     return LayerRun(overview.gold_summary(store.read(GOLD)), sizes, audit)
@@ -93,7 +107,7 @@ def check_budget(warehouse: Warehouse, extraction: Extraction, confirmed: bool)
 
 def build_bronze(store: LayerStore, warehouse: Warehouse, extraction: Extraction = Extraction()) -> LayerSize:
     """Replace Bronze with the extracted events, and note which load days they are."""
-    size = store.write(BRONZE, warehouse.extract(extraction))
+    size = Deliveries(store).replace_bronze(warehouse.extract(extraction))
     Coverage(store).note_extracted(extraction)
     return size
 
@@ -110,16 +124,39 @@ def extract_from_catalog(
 
 
 def import_bronze(store: LayerStore, export_path: str, file_format: str = "parquet") -> Import:
-    """Replace Bronze with an extract that another tool made, from which a run can then restart."""
+    """Replace Bronze with an extract that another tool made, from which a run can then restart.
+
+    An import of CSV also replaces the tables ``bronze/origins`` and ``bronze/rejects``, the quarantine of its records.
+    """
     export = read_export(store.spark, export_path, file_format)
-    log.info("%s has %d malformed records", export_path, export.malformed)
-    return Import(store.write(BRONZE, export.rows), export.malformed)
+    size = Deliveries(store).replace_bronze(export.rows)
+    log.info("%s: %d headers, %d records, %d malformed", export_path, export.headers, size.rows, export.malformed)
+    if export.origins is None:
+        return Import(size)
+    traces = publish({"origins": export.origins, "rejects": export.rejects}, f"{store.root}/{BRONZE.name}")
+    return Import(size, export.headers, export.malformed, **traces)
+
+
+def trace_records(store: LayerStore, imported: Import) -> DataFrame:
+    """Every record of imported CSV by its line, with its stored Bronze values; these are null if it was malformed."""
+    accepted = imported.origins.join(store.read(BRONZE), DELIVERY)
+    return accepted.unionByName(imported.rejects, allowMissingColumns=True)
 
 
 def build_silver(store: LayerStore, bronze: DataFrame) -> tuple[LayerSize, dict[str, int]]:
-    """Replace Silver and its monthly summary with the cleaned events, and report its size and what cleaning found."""
-    size = store.write(SILVER, silver_rows(bronze))
-    counts = cleaning.quality_audit(bronze, rows_out=size.rows)
+    """Replace Silver and its monthly summary with the cleaned events of Bronze and of the store's merged batches.
+
+    Reports Silver's size, and what cleaning found in Bronze.
+    """
+    merged = Deliveries(store).merged_batches()
+    if merged is None:
+        size = store.write(SILVER, silver_rows(bronze))
+        from_bronze = size.rows
+    else:
+        size = store.write(SILVER, cleaning.first_deliveries(silver_candidates(bronze, merged), BATCH))
+        from_bronze = store.read_stored(SILVER).where(F.col("origin") == STORED).count()
+        log.info("%d events of merged batches were kept", size.rows - from_bronze)
+    counts = cleaning.quality_audit(bronze, rows_out=from_bronze)
     audit, _ = side_by_side(store.spark, lambda: counts.first().asDict(), lambda: store_monthly_summary(store))
     log.info("cleaning: %s", audit)
     return size, audit
@@ -140,10 +177,17 @@ def build_gold(store: LayerStore, silver: DataFrame, codebook: Codebook = BUILT_
     return size
 
 
-def silver_rows(bronze: DataFrame, origin: str = "stored") -> DataFrame:
+def silver_rows(bronze: DataFrame, origin: str = STORED) -> DataFrame:
     """Cleaned events with the bookkeeping of stored Silver: their month, and how they came to be there."""
     require_columns(bronze, BRONZE.schema.names, "Bronze")
-    return cleaning.to_silver(bronze).withColumns({"origin": F.lit(origin), MONTH: month_label("dateadded")})
+    return _with_bookkeeping(cleaning.to_silver(bronze), origin)
+
+
+def silver_candidates(bronze: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """Every valid delivery as a row of stored Silver, with its ``BATCH``. That ranks before the delivery number."""
+    raw = bronze.select(*BRONZE.schema.names).withColumn(BATCH, F.lit(0))
+    valid = cleaning.normalize_actors(cleaning.valid_deliveries(raw if merged is None else raw.unionByName(merged)))
+    return _with_bookkeeping(valid, F.when(F.col(BATCH) == 0, STORED).otherwise(INSERTED))
 
 
 def describe_copies(store: LayerStore) -> DataFrame:
@@ -166,3 +210,7 @@ def describe_copies(store: LayerStore) -> DataFrame:
         for file_format, read in (("parquet", store.read), ("csv", store.read_csv))
     ]
     return reduce(DataFrame.union, copies)
+
+
+def _with_bookkeeping(events: DataFrame, origin: Column | str) -> DataFrame:
+    return events.withColumns({"origin": F.lit(origin), MONTH: month_label("dateadded")})

@@ -25,25 +25,31 @@ def summary_path(store: LayerStore) -> str:
     return f"{store.parquet_path(SILVER)}/_derived/monthly_summary"
 
 
+def has_summary(store: LayerStore) -> bool:
+    """Whether a summary was stored since Silver was last rebuilt."""
+    return files.is_complete(store.spark, summary_path(store))
+
+
 def store_monthly_summary(store: LayerStore) -> None:
     """Replace the stored monthly summary with that of all of Silver."""
     summary = overview.monthly_summary(store.read_stored(SILVER)).withColumn("row_action", F.lit("kept"))
     files.write_table(summary, summary_path(store), MONTH)
 
 
-def refresh_monthly_summary(store: LayerStore, changed: Sequence[str] = ()) -> DataFrame:
+def refresh_monthly_summary(store: LayerStore, changed: Sequence[str] = (), among: Sequence[str] = ()) -> DataFrame:
     """Recompute the months that gained events or are known to have ``changed``, and return the summary.
 
-    Merges only insert, so a month is out of date exactly when its number of events differs. Counting
-    them reads no column, and recomputing reads only the partitions of those months.
+    Merges only insert, so a month is out of date exactly when its number of events differs. Counting them reads no
+    column, and can be confined to the months ``among`` which the change lies. Recomputing reads only its months.
     """
-    current = store.read_stored(SILVER).groupBy(MONTH).count()
-    compared = current.join(read_monthly_summary(store), MONTH, "left")
+    in_scope = F.col(MONTH).isin(list(among)) if among else F.lit(True)
+    current = store.copy(SILVER).read().where(in_scope).groupBy(MONTH).count()
+    compared = current.join(read_monthly_summary(store).where(in_scope), MONTH, "full")
     stale = compared.where(~F.col("count").eqNullSafe(F.col("event_count")) | F.col(MONTH).isin(list(changed)))
-    new_month = F.when(F.isnull("event_count"), F.col(MONTH))
-    touched, new = stale.agg(F.collect_list(MONTH), F.collect_list(new_month)).first()
+    without = (F.collect_list(F.when(F.isnull(size), F.col(MONTH))) for size in ("event_count", "count"))
+    touched, new, emptied = stale.agg(F.collect_list(MONTH), *without).first()
     if touched:
-        _replace_months(store, touched, new)
+        _replace_months(store, touched, new, emptied)
     return read_monthly_summary(store)
 
 
@@ -53,7 +59,9 @@ def read_monthly_summary(store: LayerStore) -> DataFrame:
     return store.spark.read.schema(SUMMARY_SCHEMA).parquet(*paths).select(*SUMMARY_SCHEMA.names)
 
 
-def _replace_months(store: LayerStore, touched: Sequence[str], new: Sequence[str]) -> None:
-    months = overview.monthly_summary(store.read_stored(SILVER).where(F.col(MONTH).isin(touched)))
+def _replace_months(store: LayerStore, touched: Sequence[str], new: Sequence[str], emptied: Sequence[str]) -> None:
+    months = overview.monthly_summary(store.copy(SILVER).read().where(F.col(MONTH).isin(touched)))
     marked = months.withColumn("row_action", F.when(F.col(MONTH).isin(new), "inserted").otherwise("updated"))
     files.replace_partitions(marked, summary_path(store), MONTH)
+    for month in emptied:
+        files.write_table(marked.limit(0), f"{summary_path(store)}/{MONTH}={month}", MONTH)

@@ -108,8 +108,8 @@ def extend_gold(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Store Silver and Gold, merge the late batch, add only its new events to Gold, and summarise that layer."""
     store, codebook = _store_with_silver(spark, data_dir, output), StoredCodebook(spark, data_dir)
     store.write_parquet(GOLD, enrichment.to_gold(store.read(SILVER), codebook))
-    late_events.merge_late_events(store, raw_events(spark, data_dir, "late_events"))
-    return overview.gold_summary(late_events.extend_gold(store, codebook))
+    late_events.merge_late_events(store, raw_events(spark, data_dir, "late_events"), codebook)
+    return overview.gold_summary(store.read(GOLD))
 
 
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -31,10 +31,6 @@ class Coverage:
         """Record that all three layers are complete up to the extraction's end."""
         self._write(f"covered-{extraction.end}.json", extraction)
 
-    def begin_extending(self, covered: Extraction) -> bool:
-        """Note that the layers are about to grow beyond what they cover, and tell whether this is the first try."""
-        return self._write(f"extending-{covered.end}.json", covered)
-
     def covered(self) -> Extraction:
         """The extraction that all three layers are complete for."""
         records = files.matching(self.store.spark, self._path("covered-*.json"))

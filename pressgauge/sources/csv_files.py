@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pressgauge.functions import dates, values
-from pressgauge.sources import files, schemas
+from pressgauge.sources import schemas
 
-# Inner quotes are doubled, and no other character escapes: by default the backslash and NUL would.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# UTF-8 with a header, and with surrounding spaces and carriage returns kept.
-DIALECT = QUOTING | {
+# UTF-8 with a header, and with surrounding spaces and carriage returns kept. Inner quotes are doubled, and no other
+# character escapes: by default the backslash and NUL would.
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
@@ -21,6 +21,9 @@ DIALECT = QUOTING | {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Quoted line breaks are understood, and a header or a record that does not fit the schema is an error.
+STRICT_READING = DIALECT | {"multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+
 READERS = {schemas.DATE: dates.iso_date, schemas.DOUBLE: values.parse_decimal, schemas.LONG: values.parse_count}
 
 
@@ -29,14 +32,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT).csv(path)
 
 
-def append_csv(rows: DataFrame, path: str) -> None:
-    """Add files to a folder that :func:`write_csv` wrote."""
-    files.appending(rows.write).options(**DIALECT).csv(path)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote. A header or a record that does not fit the schema is an error."""
-    return spark.read.options(**DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    """Read what :func:`write_csv` wrote."""
+    return spark.read.options(**STRICT_READING).csv(path, schema)
 
 
 def typed_value(field: StructField) -> Column:

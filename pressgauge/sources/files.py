@@ -40,6 +40,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETION_MARKER}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Give a folder the marker of a finished write, unless it has one."""
+    system, location = file_system(spark, f"{folder}/{COMPLETION_MARKER}")
+    system.createNewFile(location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = file_system(spark, pattern)
@@ -67,7 +73,7 @@ def tree_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def data_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def data_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per data file under ``path``, with its ``length`` and partition values. No file is opened."""
     return spark.read.format("binaryFile").load(path).drop("content")
 
@@ -108,9 +114,8 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str, sort_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at ``path``, and mark it complete whatever the cluster's default."""
-    writer = _writer(rows, partition_by, sort_by).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    """Replace the Parquet table at ``path``."""
+    overwriting(_writer(rows, partition_by, sort_by)).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -118,9 +123,15 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def append_rows(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Add files to the Parquet table at ``path``."""
-    appending(_writer(rows, partition_by)).parquet(path)
+def gathered(rows: DataFrame, *partition_by: str, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Each partition's rows together, and a large one split, so that its files follow its size and not the tasks."""
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+
+
+def overwriting(writer: DataFrameWriter) -> DataFrameWriter:
+    """The writer, set to replace its whole folder and to mark it complete, whatever the cluster's defaults."""
+    replacing = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return replacing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def appending(writer: DataFrameWriter) -> DataFrameWriter:
@@ -165,8 +176,6 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """Each partition's rows are gathered, and a large one split, so that files follow its size and not the tasks."""
     if not partition_by:
         return rows.write
-    gathered = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    return gathered.write.partitionBy(*partition_by)
+    return gathered(rows, *partition_by, sort_by=sort_by).write.partitionBy(*partition_by)

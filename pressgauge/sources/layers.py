@@ -1,36 +1,49 @@
-"""The stored Bronze, Silver and Gold layers, each kept as Parquet for jobs and as CSV for other tools."""
+"""The stored Bronze, Silver and Gold layers, each kept as Parquet for jobs and as CSV for other tools.
+
+Both copies of a layer have a folder per *part*: a load of Bronze, or a month of recording of Silver and Gold. A job
+adds to or replaces only the parts that it changes, and a day range reads only its months.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pressgauge.execution import side_by_side
 from pressgauge.sources import csv_files, files, schemas
+from pressgauge.sources.journal import Journal
+from pressgauge.sources.schemas import TEXT, schema_of
 
 log = logging.getLogger(__name__)
 
+PARQUET, CSV = FILE_FORMATS = ("parquet", "csv")
+
 MONTH = "period"
+LOAD = "load"
+FIRST_LOAD = "first"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layer:
-    """A layer's published ``schema``, and the ``stored_schema`` of its Parquet copy, which may add bookkeeping."""
+    """A layer's published ``schema``, and the ``stored_schema`` of its Parquet copy, which may add bookkeeping.
+
+    ``part`` is the column that names the folders. The CSV copy calls it ``csv_part``: a partition column is left out of
+    the files, and every CSV file is to have all published columns.
+    """
 
     name: str
     schema: StructType
     stored_schema: StructType
-    partition_by: tuple[str, ...] = ()
+    part: str = MONTH
+    csv_part: str = "month"
 
 
-# Silver and Gold are partitioned by month of recording, so that a day range reads only its months.
-BRONZE = Layer("bronze", schemas.BRONZE, schemas.BRONZE)
-SILVER = Layer(
-    "silver", schemas.SILVER, schemas.schema_of(schemas.SILVER, origin=schemas.TEXT, period=schemas.TEXT), (MONTH,)
-)
-GOLD = Layer("gold", schemas.GOLD, schemas.GOLD, (MONTH,))
+BRONZE = Layer("bronze", schemas.BRONZE, schema_of(schemas.BRONZE, load=TEXT), LOAD, LOAD)
+SILVER = Layer("silver", schemas.SILVER, schema_of(schemas.SILVER, origin=TEXT, period=TEXT))
+GOLD = Layer("gold", schemas.GOLD, schemas.GOLD)
 
 
 @dataclass(frozen=True)
@@ -41,6 +54,79 @@ class LayerSize:
     parquet_mb: float
 
 
+@dataclass(frozen=True)
+class Copy:
+    """A layer in one file format. It is given rows with the layer's stored columns, and writes them unshuffled."""
+
+    spark: SparkSession
+    layer: Layer
+    file_format: str
+    path: str
+
+    @property
+    def part(self) -> str:
+        """The column that names the folders."""
+        return self.layer.part if self.file_format == PARQUET else self.layer.csv_part
+
+    def is_complete(self) -> bool:
+        """Whether the copy was once written to its end."""
+        return files.is_complete(self.spark, self.path)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the whole copy."""
+        files.overwriting(self._writer(rows)).save(self.path)
+
+    def write_part(self, part: str, rows: DataFrame) -> None:
+        """Replace one part with rows that lack the part's column."""
+        self.require_folders()
+        files.overwriting(self._formatted(rows)).save(self._folder(part))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the parts that the rows belong to."""
+        self.require_folders()
+        files.appending(self._writer(rows)).save(self.path)
+
+    def replace(self, rows: DataFrame, parts: Collection[str]) -> None:
+        """Make some ``parts`` hold just their share of the rows, which may be none. Other parts keep their files."""
+        self.require_folders()
+        own = rows.where(F.col(self.layer.part).isin(list(parts)))
+        filled = own.agg(F.collect_set(self.layer.part)).first()[0]
+        self._writer(own).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        for part in set(parts) - set(filled):
+            files.overwriting(self._writer(own.limit(0))).save(self._folder(part))
+
+    def read(self, lenient: bool = False) -> DataFrame:
+        """Whatever the copy holds now, with its ``part`` column. In CSV, empty text reads as null.
+
+        Damage is an error, unless ``lenient``: then unreadable files are skipped, and a CSV record that does not fit
+        the schema has its text in a further column, ``unfit``.
+        """
+        schema, options = self.layer.stored_schema, {"ignoreCorruptFiles": lenient}
+        if self.file_format == CSV:
+            schema, options = schema_of(self.layer.schema, **{self.part: TEXT}), options | csv_files.STRICT_READING
+            if lenient:
+                schema = schema_of(schema, unfit=TEXT)
+                options |= {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unfit"}
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return self.spark.read.load(paths, self.file_format, schema, **options)
+
+    def require_folders(self) -> None:
+        """Fail if files lie at the top: Spark would no longer read them once a part's folder stood beside them."""
+        if files.matching(self.spark, f"{self.path}/[!_.]*.{self.file_format}"):
+            raise ValueError(f"{self.path} has no folder per {self.part}; store the layer anew")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        published = [*self.layer.schema.names, F.col(self.layer.part).alias(self.part)]
+        columns = published if self.file_format == CSV else self.layer.stored_schema.names
+        return self._formatted(rows.select(*columns)).partitionBy(self.part)
+
+    def _formatted(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**(csv_files.DIALECT if self.file_format == CSV else {}))
+
+    def _folder(self, part: str) -> str:
+        return f"{self.path}/{self.part}={part}"
+
+
 @dataclass(frozen=True)
 class LayerStore:
     """The layers under one ``root`` folder, as ``<layer>/parquet`` and ``<layer>/csv``."""
@@ -48,17 +134,29 @@ class LayerStore:
     spark: SparkSession
     root: str
 
+    def copy(self, layer: Layer, file_format: str = PARQUET) -> Copy:
+        """One copy of a layer."""
+        return Copy(self.spark, layer, file_format, f"{self.root}/{layer.name}/{file_format}")
+
+    def copies(self, *layers: Layer) -> list[Copy]:
+        """Both copies of each layer."""
+        return [self.copy(layer, file_format) for layer in layers for file_format in FILE_FORMATS]
+
     def parquet_path(self, layer: Layer) -> str:
         """The folder of the layer's Parquet copy."""
-        return f"{self.root}/{layer.name}/parquet"
+        return self.copy(layer).path
 
     def csv_path(self, layer: Layer) -> str:
         """The folder of the layer's CSV copy."""
-        return f"{self.root}/{layer.name}/csv"
+        return self.copy(layer, CSV).path
+
+    def changes(self, layer: Layer) -> Journal:
+        """A job notes here what it is about to change in the layer, and adds an empty note when it is done."""
+        return _changes(self.spark, self.parquet_path(layer))
 
     def has(self, layer: Layer) -> bool:
-        """Whether the layer was stored completely. What a stopped write leaves behind does not count."""
-        return files.is_complete(self.spark, self.parquet_path(layer))
+        """Whether the layer is whole. What a stopped write or change leaves behind does not count."""
+        return self.copy(layer).is_complete() and not self.changes(layer).latest()
 
     def write(self, layer: Layer, rows: DataFrame) -> LayerSize:
         """Replace both copies. The CSV is made from the stored Parquet, so ``rows`` are computed once."""
@@ -69,21 +167,19 @@ class LayerStore:
 
     def write_parquet(self, layer: Layer, rows: DataFrame) -> None:
         """Replace the Parquet copy only."""
-        files.write_table(rows.select(*layer.stored_schema.names), self.parquet_path(layer), *layer.partition_by)
-
-    def append(self, layer: Layer, rows: DataFrame) -> None:
-        """Add rows to the Parquet copy without touching its files."""
-        files.append_rows(rows.select(*layer.stored_schema.names), self.parquet_path(layer), *layer.partition_by)
+        laid_out = rows.withColumn(LOAD, F.lit(FIRST_LOAD)) if layer is BRONZE else files.gathered(rows, layer.part)
+        self.copy(layer).write(laid_out)
 
     def copy_to_csv(self, layer: Layer) -> None:
         """Replace the CSV copy with what the Parquet copy holds now."""
-        csv_files.write_csv(self.read(layer), self.csv_path(layer))
+        self.copy(layer, CSV).write(self.read_stored(layer))
 
-    def read_stored(self, layer: Layer) -> DataFrame:
-        """The Parquet copy with its bookkeeping columns."""
-        if not self.has(layer):
-            raise FileNotFoundError(f"no complete {layer.name} layer at {self.parquet_path(layer)}")
-        return self.spark.read.schema(layer.stored_schema).parquet(self.parquet_path(layer))
+    def read_stored(self, layer: Layer, file_format: str = PARQUET) -> DataFrame:
+        """A copy with its bookkeeping columns. One that is unfinished, or in the middle of a change, is refused."""
+        copy = self.copy(layer, file_format)
+        if not copy.is_complete() or self.changes(layer).latest():
+            raise FileNotFoundError(f"no complete {layer.name} layer at {copy.path}")
+        return copy.read()
 
     def read(self, layer: Layer) -> DataFrame:
         """The layer, from its Parquet copy."""
@@ -91,7 +187,7 @@ class LayerStore:
 
     def read_csv(self, layer: Layer) -> DataFrame:
         """The layer, from its CSV copy, in which empty text reads as null."""
-        return csv_files.read_csv(self.spark, self.csv_path(layer), layer.schema)
+        return self.read_stored(layer, CSV).select(*layer.schema.names)
 
     def size(self, layer: Layer) -> LayerSize:
         """Rows and megabytes of the Parquet copy, from file footers and the file listing."""
@@ -102,12 +198,16 @@ def read_gold(spark: SparkSession, candidates: str | Sequence[str], accept_unmar
     """Read Gold from the first candidate that is a single file or a folder marked as complete.
 
     A folder without the marker may be what a stopped write left, and is passed over. With ``accept_unmarked`` it is
-    trusted, which suits tools that write no marker. The table keeps the columns that it was stored with: one made
-    elsewhere may have more or fewer than ours, and the views derive only what it lacks.
+    trusted, which suits tools that write no marker. A layer that a job has begun to change is always passed over until
+    that change is finished. The table keeps the columns that it was stored with: one made elsewhere may have more or
+    fewer than ours, and the views derive only what it lacks.
     """
     candidates = [candidates] if isinstance(candidates, str) else list(candidates)
     for path in candidates:
-        complete = files.is_file(spark, path) or files.is_complete(spark, path)
+        is_file = files.is_file(spark, path)
+        if not is_file and _changes(spark, path).latest():
+            continue
+        complete = is_file or files.is_complete(spark, path)
         if complete or (accept_unmarked and files.exists(spark, path)):
             gold = files.read_as_stored(spark, path)
             if gold is not None:
@@ -115,3 +215,8 @@ def read_gold(spark: SparkSession, candidates: str | Sequence[str], accept_unmar
             if complete:
                 return spark.read.schema(GOLD.schema).parquet(path)
     raise FileNotFoundError(f"no complete Gold layer at {' or '.join(candidates)}")
+
+
+def _changes(spark: SparkSession, parquet_path: str) -> Journal:
+    """The notes lie in a hidden folder of the layer, so that a layer which is written anew starts without any."""
+    return Journal(spark, f"{parquet_path}/_changes")

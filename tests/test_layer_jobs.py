@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pressgauge.operators import cleaning, enrichment, overview
 from pressgauge.plans import catch_up, late_events, layers, monthly
 from pressgauge.sources import schemas
-from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerStore
+from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, Copy, LayerStore
 from pressgauge.sources.warehouse import Extraction, Warehouse
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
@@ -105,15 +105,17 @@ def test_a_merge_keeps_stored_events_and_files_and_can_be_repeated(store, late_b
     assert stored_files < data_files(store.root)
 
 
-def test_a_merge_that_stopped_half_way_is_completed_in_silver_and_gold(store, late_batch):
+def test_a_merge_that_stopped_half_way_is_completed_in_silver_and_gold(store, late_batch, monkeypatch):
     store.write_parquet(GOLD, enrichment.to_gold(store.read(SILVER)))
-    store.append(SILVER, layers.silver_rows(late_batch.where("globaleventid = 4"), "inserted"))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Copy, "append", None)
+        late_events.merge_late_events(store, late_batch)
+    store.copy(SILVER).append(layers.silver_rows(late_batch.where("globaleventid = 4"), "inserted"))
 
     late_events.merge_late_events(store, late_batch)
-    late_events.extend_gold(store)
 
     assert rows_of(store.read(SILVER), "globaleventid") == [(1,), (2,), (3,), (4,), (5,)]
-    assert_same_rows(late_events.extend_gold(store), enrichment.to_gold(store.read(SILVER)))
+    assert_same_rows(store.read(GOLD), enrichment.to_gold(store.read(SILVER)))
 
 
 def test_files_of_a_merge_that_was_killed_before_its_commit_are_not_adopted(store, late_batch):
@@ -190,7 +192,7 @@ def test_catching_up_equals_a_rebuild_even_after_a_stop(spark, store, tmp_path,
 
     if stopped:
         with monkeypatch.context() as patch, pytest.raises(TypeError):
-            patch.setattr(LayerStore, "copy_to_csv", None)
+            patch.setattr(Copy, "append", None)
             catch_up.catch_up_layers(store, warehouse)
     report = catch_up.catch_up_layers(store, warehouse)
 
