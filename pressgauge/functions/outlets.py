@@ -13,6 +13,10 @@ from pressgauge.functions.values import ColumnOrName
 NATIONAL = "Nationale"
 INTERNATIONAL = "Internationale"
 
+# The language groups, of which an outlet gets the first that it has a marker of, and the group of all other outlets.
+LANGUAGES = ("francophone", "anglophone")
+OTHER_LANGUAGE = "autre"
+
 # The authority of an address. ``parse_url`` is no substitute: it rejects an address for a mere space
 # in its path, and drops the port.
 AUTHORITY_PATTERN = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//([^/?#]*)"
@@ -29,12 +33,8 @@ def source_domain(url: ColumnOrName, missing: str = "") -> Column:
 
 def language_group(domain: ColumnOrName, markers: Mapping[str, Sequence[str]]) -> Column:
     """``francophone``, else ``anglophone``, if the domain contains a marker of that group; else ``autre``."""
-    text = F.lower(domain)
-    return (
-        F.when(_contains_any(text, markers.get("francophone", ())), "francophone")
-        .when(_contains_any(text, markers.get("anglophone", ())), "anglophone")
-        .otherwise("autre")
-    )
+    found = (F.when(_contains_any(F.lower(domain), markers.get(group, ())), group) for group in LANGUAGES)
+    return F.coalesce(*found, F.lit(OTHER_LANGUAGE))
 
 
 def source_type(url: ColumnOrName, national_markers: Iterable[str]) -> Column:

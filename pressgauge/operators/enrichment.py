@@ -2,7 +2,7 @@
 
 There are two clocks. Gold and the serving view date an event by when it was recorded (``event_date``);
 the event-day view dates it by the day it happened (``event_day``). Nothing here shuffles, unless a dictionary
-is too large to broadcast.
+is too large to go into the plan.
 """
 
 from collections.abc import Callable
@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions import dates, labels, outlets, places, scores
+from pressgauge.functions.names import spare_name
+from pressgauge.functions.values import lookup
 from pressgauge.operators import cleaning
 from pressgauge.operators.joins import with_label
+from pressgauge.operators.substrings import with_best_marker
 from pressgauge.sources import schemas
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 
@@ -58,6 +61,14 @@ DEFINITIONS: dict[str, Callable[[Codebook], Column]] = {
     ),
 }
 
+# The derived columns that search for outlet markers: their rule set and the text searched. With more markers than suit
+# the definitions above, they come from a join.
+SEARCHES: dict[str, tuple[str, Callable[[], Column]]] = {
+    "media_lang_group": ("language", lambda: outlets.source_domain("sourceurl")),
+    "first_lang_group": ("language_first", lambda: outlets.source_domain("sourceurl", "inconnu")),
+    "source_type": ("origin", lambda: F.col("sourceurl")),
+}
+
 GOLD_COLUMNS = tuple(schemas.GOLD.names[len(schemas.SILVER) :])
 SERVING_COLUMNS = ("mois", "semaine", "macro_zone", "stability_index")
 SERVING_LABELS = ("event_root_label", "actor1_type_label", "quad_class_label", "source_type")
@@ -66,11 +77,14 @@ EVENT_DAY_COLUMNS = ("event_day", "event_month", "event_week", "source_type")
 
 def derive(events: DataFrame, *names: str, codebook: Codebook = BUILT_IN) -> DataFrame:
     """Add or replace the named columns. Only the dictionaries that they need are loaded."""
-    for worded, run in groupby(dict.fromkeys(names), WORDINGS.__contains__):
-        if worded:
+
+    def is_joined(name: str) -> bool:
+        return name in WORDINGS or (name in SEARCHES and codebook.marker_table is not None)
+
+    for joined, run in groupby(dict.fromkeys(names), is_joined):
+        if joined:
             for name in run:
-                code, dictionary, default = WORDINGS[name]
-                events = with_label(events, name, code, dictionary(codebook), default)
+                events = (_with_wording if name in WORDINGS else _with_media_group)(events, name, codebook)
         else:
             events = events.withColumns({name: DEFINITIONS[name](codebook) for name in run})
     return events
@@ -123,3 +137,21 @@ def event_day_view(gold: DataFrame, codebook: Codebook = BUILT_IN) -> DataFrame:
     """Gold of all years for exploration, dated by the day each event happened; undated events are left out."""
     typed = cleaning.coerce_numeric(cleaning.parse_dates(gold), *cleaning.SCORE_LIMITS, *cleaning.COORDINATES)
     return derive(with_known_day(typed), *EVENT_DAY_COLUMNS, codebook=codebook)
+
+
+def _with_wording(events: DataFrame, name: str, codebook: Codebook) -> DataFrame:
+    code, dictionary, default = WORDINGS[name]
+    return with_label(events, name, code, dictionary(codebook), default)
+
+
+def _with_media_group(events: DataFrame, name: str, codebook: Codebook) -> DataFrame:
+    rule_set, text = SEARCHES[name]
+    if rule_set == "origin":
+        groups, default, rank = [outlets.NATIONAL], outlets.INTERNATIONAL, F.lit(1)
+    else:
+        groups, default = list(outlets.LANGUAGES), outlets.OTHER_LANGUAGE
+        rank = F.array_position(F.lit(groups), F.col("media_group")).cast("int")
+    markers = codebook.marker_table.where((F.col("rule_set") == rule_set) & (rank > 0)).withColumn("rank", rank)
+    best = spare_name(events, "rank")
+    found = with_best_marker(events, best, F.lower(text()), markers)
+    return found.withColumn(name, lookup(best, dict(enumerate(groups, 1)), default)).drop(best)

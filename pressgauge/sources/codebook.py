@@ -108,6 +108,9 @@ class Codebook:
     actor_types: Wording = ACTOR_TYPES
     source_markers: Mapping[str, Mapping[str, Sequence[str]]] = SOURCE_MARKERS
 
+    # The markers as a table of rule set, media group and marker, in place of the mapping if they are too many for it.
+    marker_table: DataFrame | None = None
+
     def markers(self, rule_set: str) -> Mapping[str, Sequence[str]]:
         """The markers of one rule set, by media group."""
         return self.source_markers.get(rule_set, {})
@@ -120,8 +123,7 @@ class Codebook:
 class StoredCodebook(Codebook):
     """Dictionaries kept in ``folder`` as the Parquet tables ``root_codes``, ``actor_types`` and ``source_markers``.
 
-    A table is read only if a job needs it. Markers are substrings, which no join can look up: every task tests all
-    of them, so they always go into the plan.
+    A table is read only if a job needs it, and of a large one no more than ``LITERAL_ENTRIES`` rows reach the driver.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -142,11 +144,22 @@ class StoredCodebook(Codebook):
 
     @cached_property
     def source_markers(self) -> dict[str, dict[str, list[str]]]:
+        if self.marker_table is not None:
+            raise ValueError("these markers are too many for a mapping: use marker_table")
         markers = {}
-        for rule_set, media_group, marker in _checked(self._table("source_markers", schemas.SOURCE_MARKERS).collect()):
+        for rule_set, media_group, marker in self._first_markers:
             markers.setdefault(rule_set, {}).setdefault(media_group, []).append(marker)
         return markers
 
+    @cached_property
+    def marker_table(self) -> DataFrame | None:
+        is_large = len(self._first_markers) > LITERAL_ENTRIES
+        return self._table("source_markers", schemas.SOURCE_MARKERS) if is_large else None
+
+    @cached_property
+    def _first_markers(self) -> list[Row]:
+        return _checked(self._table("source_markers", schemas.SOURCE_MARKERS).take(LITERAL_ENTRIES + 1))
+
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
 

@@ -1,22 +1,17 @@
 """The warehouse table of raw events from all countries, and the extraction of one country from it."""
 
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import Self
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.functions.names import quoted
-from pressgauge.sources import files, schemas
+from pressgauge.sources import catalog_files, files, schemas
 from pressgauge.sources.file_columns import check_every_file, with_markers
 from pressgauge.sources.schemas import LOAD_DAY
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Extraction:
@@ -59,11 +54,12 @@ class Warehouse:
         """The table of files that the session's catalog knows as ``table``."""
         if not spark.catalog.tableExists(table):
             raise FileNotFoundError(f"the catalog has no table {table}")
-        layout = _describe(spark, table)
+        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table) AS JSON", {"table": table})
+        layout = json.loads(described.first()[0])
         clustering = tuple(layout.get("clustering_columns") or layout.get("bucket_columns") or ())
         partitions = [name.lower() for name in layout.get("partition_columns", ())]
         schemas.require_columns(spark.table(table), schemas.WAREHOUSE.names, f"the table {table}")
-        storage = (table, layout["provider"].lower(), bool(partitions))
+        storage = (table, layout["provider"].lower())
         return CatalogWarehouse(spark, layout["location"], LOAD_DAY in partitions, clustering, *storage)
 
     @classmethod
@@ -79,8 +75,9 @@ class Warehouse:
 
     def listing(self) -> DataFrame:
         """The ``path``, ``length`` and load day of each data file; the day is null if the table has no partitions."""
-        listing = files.data_files(self.spark, self.path)
-        return listing if LOAD_DAY in listing.columns else listing.withColumn(LOAD_DAY, F.lit(None).cast("date"))
+        listing = self._data_files()
+        load_day = F.col(LOAD_DAY) if LOAD_DAY in schemas.column_types(listing) else F.lit(None)
+        return listing.withColumn(LOAD_DAY, load_day.cast("date"))
 
     def check_columns(self, extraction: Extraction) -> None:
         """Fail if a file that the extraction reads lacks a column."""
@@ -140,47 +137,30 @@ class Warehouse:
         accounts = days.join(stored, "load_day", "left").join(taken, "load_day", "left").fillna(0, taken.columns[1:])
         return accounts.select("load_day", "stored_elsewhere", "num_rows", "size_bytes", "in_range", *taken.columns[1:])
 
+    def _data_files(self) -> DataFrame:
+        return files.data_files(self.spark, self.path)
+
     def _scanned(self, extraction: Extraction) -> Column:
         return extraction.in_range() if self.by_load_day else F.lit(True)
 
 
 @dataclass(frozen=True)
 class CatalogWarehouse(Warehouse):
-    """A ``table`` that is read through the catalog, so its partitions may lie anywhere and be of any file format."""
+    """A ``table`` that is read through the catalog, so its partitions may lie anywhere and be of any file format.
+
+    The catalog is asked for all partitions at once, however many there are.
+    """
 
     table: str = ""
     file_format: str = "parquet"
-    partitioned: bool = False
-    _locations: dict[str, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def listing(self) -> DataFrame:
-        """The files in the folders that the catalog names for the partitions. None of them is opened."""
-        days = dict(self._partitions()) if self.partitioned else {files.canonical(self.spark, self.path): None}
-        folder = F.regexp_replace(files.canonical_uri(F.col("path")), "/[^/]*$", "")
-        load_day = F.from_json(F.lit(json.dumps(days)), "map<string, string>")[folder].cast("date")
-        listing = files.data_files(self.spark, [path for path in days if files.exists(self.spark, path)])
-        return listing.withColumns({"folder": folder, LOAD_DAY: load_day})
-
     def check_columns(self, extraction: Extraction) -> None:
-        folders = self.listing().where(self._scanned(extraction)).agg(F.collect_set("folder")).first()[0]
-        if folders and self.file_format in ("parquet", "orc"):
-            check_every_file(self.spark.read.load(folders, self.file_format, with_markers(schemas.BRONZE)))
-
-    def _partitions(self) -> Iterator[tuple[str, str | None]]:
-        """The location and load day of each partition. The catalog is asked for each location only once."""
-        for (name,) in self.spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": self.table}).collect():
-            parts = (map(unquote, part.split("=")) for part in name.split("/"))
-            values = {column.lower(): None if value == NULL_PARTITION else value for column, value in parts}
-            if name not in self._locations:
-                spec = ", ".join(f"{quoted(column)} = {json.dumps(value)}" for column, value in values.items())
-                location = _describe(self.spark, self.table, f"PARTITION ({spec})")["location"]
-                self._locations[name] = files.canonical(self.spark, location)
-            yield self._locations[name], values.get(LOAD_DAY)
-
-
-def _describe(spark: SparkSession, table: str, partition: str = "") -> dict:
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER(:table) {partition} AS JSON", {"table": table})
-    return json.loads(described.collect()[0][0])
+        if self.file_format in ("parquet", "orc"):
+            marked = catalog_files.read_with_schema(self.spark, self.table, with_markers(schemas.BRONZE))
+            check_every_file(marked.where(self._scanned(extraction)).select(*schemas.BRONZE.names))
+
+    def _data_files(self) -> DataFrame:
+        return catalog_files.list_files(self.spark, self.table)

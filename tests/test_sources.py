@@ -2,7 +2,7 @@
 
 import csv
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from pressgauge import execution
-from pressgauge.operators import actors, enrichment
+from pressgauge.operators import actors, enrichment, joins
 from pressgauge.queries import layers as queries
 from pressgauge.sources import codebook, csv_files, files, schemas, scratch, training_files
 from pressgauge.sources.exports import read_export
@@ -151,6 +151,38 @@ def test_dictionaries_may_have_thousands_of_entries(spark, tmp_path):
     assert rows_of(actors.actor_type_crosstab(events, stored)) == [("t7", "X", 1, 0.5)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_fifty_thousand_markers_are_joined_without_being_collected(spark, tmp_path, monkeypatch, broadcast_bytes):
+    draw = random.Random(1)
+
+    def letters(low: int, high: int) -> str:
+        return "".join(draw.choices("abcdé𠮷%_", k=draw.randint(low, high)))
+
+    groups = [("origin", "Nationale"), ("language", "francophone"), ("language", "anglophone"), ("language", "other")]
+    markers = {group: [letters(2, 3), *(f"news{letters(5, 8)}" for _ in range(12_500))] for group in groups}
+    rows = [dict(zip(schemas.SOURCE_MARKERS.names, (*group, marker))) for group in groups for marker in markers[group]]
+    stored = codebook.StoredCodebook(spark, samples.write_data_dir(tmp_path, {"source_markers": rows}))
+    parts = [(f"{letters(0, 3)}news{letters(5, 9)}", f"news{letters(0, 9)}") for _ in range(200)]
+    addresses = [f"//{host.upper()}/{path}" for host, path in parts] + [None]
+    events = samples.bronze(spark, *({"sourceurl": address} for address in addresses))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    collect, fetched = type(events).collect, []
+    monkeypatch.setattr(type(events), "collect", lambda frame: fetched.append(collect(frame)) or fetched[-1])
+
+    labelled = enrichment.derive(events, "media_lang_group", "source_type", codebook=stored)
+
+    def first_group(text: str, candidates: list, default: str) -> str:
+        return next((group[1] for group in candidates if any(marker in text for marker in markers[group])), default)
+
+    assert max(map(len, fetched)) <= codebook.LITERAL_ENTRIES + 1
+    expected = [
+        (first_group(host, groups[1:3], "autre"), first_group(f"{host}/{path}", groups[:1], "Internationale"))
+        for host, path in [*parts, ("", "")]
+    ]
+    assert [row[1:] for row in rows_of(labelled, "ingest_seq", "media_lang_group", "source_type")] == expected
+    assert len(set(expected)) == 6
+
+
 def test_real_files_give_the_records_of_their_table_of_lines(spark, awkward_dir, tmp_path):
     lines = f"{awkward_dir}/training_csv.parquet"
     header = ",".join(["DATE", *schemas.TRAINING_RECORD.names[1:]])
@@ -212,6 +244,32 @@ def test_a_partition_stored_elsewhere_counts_like_any_other(spark, tmp_path, fil
         Warehouse.named(spark, "no_such_table")
 
 
+def test_the_driver_makes_no_more_calls_for_two_thousand_partitions_than_for_two(spark, tmp_path, monkeypatch):
+    one_day = Path(samples.write_parquet(tmp_path / "day.parquet", samples.deliveries({}), schemas.BRONZE))
+    gateway, calls = spark.sparkContext._gateway._gateway_client, []
+    send = gateway.send_command
+    monkeypatch.setattr(gateway, "send_command", lambda text, **options: calls.append(text[0]) or send(text, **options))
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 8)
+
+    def calls_to_size(nb_days: int) -> int:
+        table, days = f"days_{nb_days}", [date(2025, 12, 30) - timedelta(age) for age in range(nb_days)]
+        samples.frame(session, [], schemas.WAREHOUSE).write.saveAsTable(table, partitionBy="partition_date")
+        for day in days:
+            (tmp_path / table / str(day)).mkdir(parents=True)
+            (tmp_path / table / str(day) / "part.parquet").hardlink_to(one_day)
+        added = (f"PARTITION (partition_date = '{day}') LOCATION '{tmp_path}/{table}/{day}'" for day in days)
+        session.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+        calls.clear()
+        warehouse, last_days = Warehouse.named(session, table), Extraction(start=days[1])
+        volume = warehouse.scan_volume(last_days).first()
+        assert volume[:2] == (round(nb_days * one_day.stat().st_size / 1e6, 1), 2 * one_day.stat().st_size / 1e9)
+        assert warehouse.extract(last_days).count() == 2
+        return calls.count("c")
+
+    assert calls_to_size(2) >= calls_to_size(2000) > 0
+
+
 def test_the_estimate_matches_the_stored_files_and_writes_no_layer(spark, tmp_path):
     folder = samples.write_data_dir(tmp_path / "tables", {"world_events": loaded_on(LOAD_DAYS)})
     output = tmp_path / "output"
