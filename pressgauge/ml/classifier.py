@@ -57,15 +57,15 @@ class SentimentClassifier:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID, fits_at_once: int = 1
+        cls, rows: DataFrame, settings: ForestSettings = ForestSettings(), key: str = ROW_ID, siblings: int = 1
     ) -> Self:
-        """Learn encoding, class weights and forest from ``rows`` alone, as one of ``fits_at_once`` on the cluster."""
+        """Learn encoding, class weights and forest from ``rows`` alone, as one of ``siblings`` that share the cores."""
         balance = sorted(class_weights(rows, test_share=0).collect())
         vocabulary, classes = Vocabulary.fit(rows), [row[LABEL] for row in balance]
         if not classes:
             return cls(vocabulary, classes, None)
 
-        partitions = ROWS_PER_TASK.partitions(rows.sparkSession, sum(row.class_rows for row in balance), fits_at_once)
+        partitions = ROWS_PER_TASK.partitions(rows.sparkSession, sum(row.class_rows for row in balance), siblings)
         position = F.array_position(F.lit(classes), F.col(LABEL)).cast("int")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
         examples = spread(vocabulary.encode(rows), partitions, key).select(

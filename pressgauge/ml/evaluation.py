@@ -1,6 +1,6 @@
 """How good is the sentiment classifier? Scores on held-out rows, and cross-validation."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
@@ -108,17 +108,35 @@ def cross_validation(
     settings: ForestSettings = ForestSettings(),
     folds: int = FOLDS,
     key: str = ROW_ID,
-    fits_at_once: int = FOLDS,
+    fits_at_once: int | None = None,
 ) -> DataFrame:
     """Accuracy on each stratified fold, with their mean and population deviation; null for a fold without rows.
 
-    Encoding, class weights and forest are fitted anew on the other folds each time, so nothing leaks.
-    Each running fit caches its training rows, so lower ``fits_at_once`` where memory is short.
+    ``fits_at_once`` is as in :func:`run_fits`.
     """
+    return fold_summary(run_fits(prepared, fold_fits(prepared, settings, folds, key), fits_at_once))
+
+
+def run_fits(prepared: DataFrame, fits: Sequence[Callable], fits_at_once: int | None = None) -> list:
+    """Run independent fits on the ``prepared`` rows, at most ``fits_at_once`` together. No result depends on that.
+
+    Each running fit caches its rows. By default there are only as many as it takes to give every core a full task,
+    so a table that fills the cluster by itself is never cached twice.
+    """
+    spark = prepared.sparkSession
+    if fits_at_once is None:
+        fits_at_once = max(1, spark.sparkContext.defaultParallelism * ROWS_PER_TASK.most // max(prepared.count(), 1))
+    return side_by_side(spark, *fits, at_once=fits_at_once)
+
+
+def fold_fits(
+    prepared: DataFrame, settings: ForestSettings = ForestSettings(), folds: int = FOLDS, key: str = ROW_ID
+) -> list[Callable[[], DataFrame]]:
+    """For each fold, the step that scores it. Encoding, class weights and forest are fitted anew on the other folds."""
     rows = stratified_folds(prepared, key, folds)
 
     def score(fold: int) -> DataFrame:
-        classifier = SentimentClassifier.fit(rows.where(F.col("fold") != fold), settings, key, fits_at_once)
+        classifier = SentimentClassifier.fit(rows.where(F.col("fold") != fold), settings, key, siblings=folds)
         outcomes = count_outcomes(classifier.predict(rows.where(F.col("fold") == fold)))
         return outcomes.agg(
             F.lit(fold).alias("fold"),
@@ -126,8 +144,12 @@ def cross_validation(
             F.expr("sum(if(actual = predicted, nb_rows, 0)) / sum(nb_rows)").alias("accuracy"),
         )
 
-    fits = [partial(score, fold) for fold in range(1, folds + 1)]
-    scores = reduce(DataFrame.union, side_by_side(prepared.sparkSession, *fits, at_once=fits_at_once))
+    return [partial(score, fold) for fold in range(1, folds + 1)]
+
+
+def fold_summary(fold_scores: Sequence[DataFrame]) -> DataFrame:
+    """The results of :func:`fold_fits` in one table."""
+    scores = reduce(DataFrame.union, fold_scores)
     all_folds = Window.partitionBy()
     return scores.select(
         "fold",

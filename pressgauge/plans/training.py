@@ -1,11 +1,11 @@
 """The training job, which fits, evaluates and stores both models, and the scoring of events with stored models."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.execution import side_by_side
 from pressgauge.ml import clustering, evaluation, features, sampling
 from pressgauge.ml.classifier import ForestSettings, SentimentClassifier
 from pressgauge.ml.clustering import EventClustering
@@ -52,23 +52,25 @@ def run_training(
     input_format: str = "csv",
     forest: ForestSettings = ForestSettings(),
     kmeans: KMeansSettings = KMeansSettings(),
+    fits_at_once: int | None = None,
 ) -> DataFrame:
     """Train on the labelled events at ``input_path``, write the reports and models under ``output``, and summarise.
 
-    ``input_format`` is one of ``training_files.FORMATS``. The holdout, the cross-validation and the
-    clustering do not depend on each other, so they run side by side.
+    ``input_format`` is one of ``training_files.FORMATS``. The clustering, the holdout and the folds do not depend on
+    each other. ``fits_at_once`` bounds how many of all these run and cache their rows together; see ``run_fits``.
     """
-    if clusters < 1:
-        raise ValueError("the number of clusters must be positive")
+    if clusters < 1 or (fits_at_once is not None and fits_at_once < 1):
+        raise ValueError("the numbers of clusters and of fits at once must be positive")
     records = materialize(training_files.read_labelled_events(spark, input_path, input_format), "records")
     prepared = features.training_set(records)
-    written = side_by_side(
-        spark,
-        lambda: train_classifier(prepared, output, forest),
-        lambda: publish({"cross_validation": evaluation.cross_validation(prepared, forest)}, output),
-        lambda: train_clustering(prepared, output, clusters, kmeans),
-    )
-    return _summary(records, {name: table for tables in written for name, table in tables.items()}, clusters)
+    fits = [
+        partial(train_clustering, prepared, output, clusters, kmeans),
+        partial(train_classifier, prepared, output, forest),
+        *evaluation.fold_fits(prepared, forest),
+    ]
+    of_clustering, of_classifier, *fold_scores = evaluation.run_fits(prepared, fits, fits_at_once)
+    of_folds = publish({"cross_validation": evaluation.fold_summary(fold_scores)}, output)
+    return _summary(records, of_clustering | of_classifier | of_folds, clusters)
 
 
 def train_classifier(prepared: DataFrame, output: str, settings: ForestSettings) -> dict[str, DataFrame]:

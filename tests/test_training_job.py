@@ -1,9 +1,14 @@
 """The training job end to end, and scoring with what it stores."""
 
 import statistics
+import threading
+import time
+from contextlib import contextmanager
 
 import pytest
 
+from pressgauge.execution import cached
+from pressgauge.ml import classifier, evaluation, kmeans
 from pressgauge.ml.classifier import ForestSettings
 from pressgauge.ml.kmeans import KMeansSettings
 from pressgauge.plans import training
@@ -54,6 +59,35 @@ def test_gold_itself_can_be_trained_on_with_another_number_of_clusters(spark, aw
     assert summary.nb_clusters == scored.select("cluster_id").distinct().count() == 9
 
 
+def test_one_setting_bounds_all_fits_and_changes_no_result(spark, awkward_dir, tmp_path, monkeypatch):
+    holding, most_held = [], []
+
+    @contextmanager
+    def counted(rows):
+        holding.append(rows)
+        most_held.append(len(holding))
+        with cached(rows):
+            yield rows
+        holding.pop()
+
+    def train(fits_at_once: int | None) -> tuple[tuple, int]:
+        most_held.clear()
+        quick = (ForestSettings(trees=3, max_depth=2), KMeansSettings(starts=1, max_iterations=2), fits_at_once)
+        return tuple(training.run_training(spark, gold_path, str(tmp_path), 2, "gold", *quick).first()), max(most_held)
+
+    gold_path = store_gold(spark, awkward_dir, str(tmp_path))
+    for module in (classifier, kmeans):
+        monkeypatch.setattr(module, "cached", counted)
+    (alone, held_alone), (together, held_together) = train(1), train(None)
+    assert alone == pytest.approx(together) and held_alone == 1 < held_together and len(most_held) == 7
+
+
+def test_by_default_a_table_that_fills_the_cluster_is_fitted_once_at_a_time(spark):
+    filling = spark.range(spark.sparkContext.defaultParallelism * classifier.ROWS_PER_TASK.most)
+    threads = evaluation.run_fits(filling, [lambda: time.sleep(0.1) or threading.get_ident()] * 4)
+    assert len(set(threads)) == 1
+
+
 def test_a_missing_input_fails_before_any_write(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         training.run_training(spark, str(tmp_path / "absent.csv"), str(tmp_path / "output"))
