@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, places, scores
 from pressgauge.functions.places import LATITUDE, LONGITUDE
+from pressgauge.functions.tallies import EVENTS, Tally
 from pressgauge.operators.grouping import per_period
 from pressgauge.operators.ranking import nth_smallest
 from pressgauge.operators.scaling import minmax_scale, scaled_means
@@ -33,20 +34,20 @@ def located(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull(LATITUDE) & F.isnotnull(LONGITUDE))
 
 
-def zone_stats(events: DataFrame, zones: labels.Scale = places.MACRO_ZONES) -> DataFrame:
+def zone_stats(events: DataFrame, zones: labels.Scale = places.MACRO_ZONES, tally: Tally = EVENTS) -> DataFrame:
     """Per latitude zone: volume, tone, impact, stability, shares of conflict and negative coverage, and tension."""
-    conflict = scores.percent_where(scores.is_conflict())
+    conflict = tally.percent(tally.conflicts())
     return (
-        _zoned(events)
+        _zoned(events, zones)
         .groupBy("macro_zone")
         .agg(
             places.zone_order("macro_zone", zones).alias("zone_order"),
-            F.count("*").alias("nb_events"),
-            F.avg("avgtone").alias("tone_moyen"),
-            F.avg("goldsteinscale").alias("goldstein_moyen"),
-            F.avg("stability_index").alias("stability_moyen"),
+            tally.count().alias("nb_events"),
+            tally.mean("avgtone").alias("tone_moyen"),
+            tally.mean("goldsteinscale").alias("goldstein_moyen"),
+            tally.mean("stability_index").alias("stability_moyen"),
             conflict.alias("pct_conflit"),
-            scores.percent_where(scores.is_negative()).alias("pct_negatif"),
+            tally.percent(tally.count(scores.is_negative())).alias("pct_negatif"),
             labels.ZONE_CONFLICT(conflict).alias("tension"),
         )
     )
@@ -135,5 +136,5 @@ def tension_grid(events: DataFrame, cell_degrees: float = 0.25) -> DataFrame:
     )
 
 
-def _zoned(events: DataFrame) -> DataFrame:
-    return events.where(F.isnotnull(LATITUDE))
+def _zoned(events: DataFrame, zones: labels.Scale = places.MACRO_ZONES) -> DataFrame:
+    return events.where(F.isnotnull("macro_zone") & ~F.col("macro_zone").eqNullSafe(zones.missing))

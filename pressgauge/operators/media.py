@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.functions.outlets import INTERNATIONAL, NATIONAL
+from pressgauge.functions.tallies import EVENTS, Tally
 from pressgauge.operators.grouping import per_period
 from pressgauge.operators.ranking import quantile, with_positions
 
@@ -23,18 +24,18 @@ def source_bias(events: DataFrame) -> DataFrame:
     return _volume_and_tone(events, "source_type", "pilier")
 
 
-def tone_by_language(events: DataFrame, min_events: int = 10) -> DataFrame:
+def tone_by_language(events: DataFrame, min_events: int = 10, tally: Tally = EVENTS) -> DataFrame:
     """Volume and mean tone per language group with at least ``min_events``."""
-    return _volume_and_tone(events, "media_lang_group").where(F.col("nb_events") >= min_events)
+    return _volume_and_tone(events, "media_lang_group", tally=tally).where(F.col("nb_events") >= min_events)
 
 
-def source_tone_gap(events: DataFrame, notable_gap: float = 0.5) -> DataFrame:
+def source_tone_gap(events: DataFrame, notable_gap: float = 0.5, tally: Tally = EVENTS) -> DataFrame:
     """One row: how far international tone departs from national tone, which way, and whether that is notable."""
     both = events.agg(
-        F.count_if(F.col("source_type") == NATIONAL).alias("national_events"),
-        F.count_if(F.col("source_type") == INTERNATIONAL).alias("international_events"),
-        _mean_tone_of(NATIONAL).alias("national_tone"),
-        _mean_tone_of(INTERNATIONAL).alias("international_tone"),
+        tally.count(F.col("source_type") == NATIONAL).alias("national_events"),
+        tally.count(F.col("source_type") == INTERNATIONAL).alias("international_events"),
+        _mean_tone_of(NATIONAL, tally).alias("national_tone"),
+        _mean_tone_of(INTERNATIONAL, tally).alias("international_tone"),
     )
     departure = F.col("international_tone") - F.col("national_tone")
     return both.withColumns(
@@ -125,9 +126,9 @@ def approx_weekly_reach(events: DataFrame, sketch_bits: int = 15) -> DataFrame:
     )
 
 
-def _volume_and_tone(events: DataFrame, *keys: str) -> DataFrame:
-    return events.groupBy(*keys).agg(F.count("*").alias("nb_events"), F.avg("avgtone").alias("tone_moyen"))
+def _volume_and_tone(events: DataFrame, *keys: str, tally: Tally = EVENTS) -> DataFrame:
+    return events.groupBy(*keys).agg(tally.count().alias("nb_events"), tally.mean("avgtone").alias("tone_moyen"))
 
 
-def _mean_tone_of(source_type: str) -> Column:
-    return F.avg(F.when(F.col("source_type") == source_type, F.col("avgtone")))
+def _mean_tone_of(source_type: str, tally: Tally = EVENTS) -> Column:
+    return tally.mean("avgtone", F.col("source_type") == source_type)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, scores
 from pressgauge.functions.dates import day_of
+from pressgauge.functions.tallies import EVENTS, Tally
 from pressgauge.functions.values import percent
 from pressgauge.operators.grouping import complete_matrix, per_period
 from pressgauge.operators.ranking import top
@@ -53,15 +54,15 @@ def gold_summary(gold: DataFrame) -> DataFrame:
     return summary.orderBy(F.array_position(F.lit(list(sections)), F.col("section")), F.desc("nb_events"), "item")
 
 
-def headline_kpis(events: DataFrame) -> DataFrame:
+def headline_kpis(events: DataFrame, tally: Tally = EVENTS) -> DataFrame:
     """One row: volume, mean tone, mean stability with its status, and the share of negative coverage."""
     figures = events.agg(
-        F.count("*").alias("nb_events"),
-        F.avg("avgtone").alias("avg_tone"),
-        F.avg("stability_index").alias("avg_stability"),
-        labels.STABILITY_STATUS(F.avg("stability_index")).alias("stability_status"),
-        F.count_if(scores.is_negative()).alias("negative_events"),
-        scores.percent_where(scores.is_negative()).alias("pct_negative"),
+        tally.count().alias("nb_events"),
+        tally.mean("avgtone").alias("avg_tone"),
+        tally.mean("stability_index").alias("avg_stability"),
+        labels.STABILITY_STATUS(tally.mean("stability_index")).alias("stability_status"),
+        tally.count(scores.is_negative()).alias("negative_events"),
+        tally.percent(tally.count(scores.is_negative())).alias("pct_negative"),
     )
     return figures.withColumns(
         {"tone_is_negative": F.col("avg_tone") < 0, "mostly_negative": F.col("pct_negative") > 50}
@@ -92,9 +93,9 @@ def monthly_summary(gold: DataFrame) -> DataFrame:
     )
 
 
-def monthly_quad_counts(events: DataFrame) -> DataFrame:
+def monthly_quad_counts(events: DataFrame, tally: Tally = EVENTS) -> DataFrame:
     """Events per month of recording and class of cooperation or conflict."""
-    return per_period(events, "mois", "quad_class_label").agg(F.count("*").alias("nb_events"))
+    return per_period(events, "mois", "quad_class_label").agg(tally.count().alias("nb_events"))
 
 
 def quad_month_matrix(events: DataFrame) -> DataFrame:

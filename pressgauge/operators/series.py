@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The type in which volumes are summed and squared without rounding.
+EXACT = "decimal(19,0)"
+
 
 def rolling_mean(measure: str, period: str, size: int, by: Sequence[str] = ()) -> Column:
     """The mean of a measure over this period and the ``size - 1`` before it; fewer at the start."""
@@ -26,7 +29,7 @@ def with_z_score(series: DataFrame, volume: str, by: Sequence[str] = ()) -> Data
     fall back to floating point.
     """
     history = Window.partitionBy(*by)
-    exact = F.col(volume).cast("decimal(19,0)")
+    exact = F.col(volume).cast(EXACT)
     moments = series.withColumns(
         {
             "_periods": F.count(volume).over(history),
@@ -35,14 +38,19 @@ def with_z_score(series: DataFrame, volume: str, by: Sequence[str] = ()) -> Data
             "_estimate": F.try_divide(F.col(volume) - F.avg(volume).over(history), F.stddev(volume).over(history)),
         }
     )
-    periods, total = F.col("_periods"), F.col("_sum")
-    gap = periods * exact - total
+    score = z_score(*map(F.col, (volume, "_periods", "_sum", "_squares", "_estimate")))
+    return moments.select(*series.columns, score.alias("z_score"))
+
+
+def z_score(volume: Column, periods: Column, total: Column, squares: Column, estimate: Column) -> Column:
+    """A volume's z-score from the size, sum and sum of squares of its series; the ``estimate`` where they overflow."""
+    gap = periods * volume.cast(EXACT) - total
     numerator = _product(gap, gap, 4 * (periods - 1))
-    denominator = _product(periods, _product(periods, F.col("_squares")) - _product(total, total))
+    denominator = _product(periods, _product(periods, squares) - _product(total, total))
     remainder = F.try_mod(numerator, denominator)
     whole = F.try_divide(numerator - remainder, denominator).cast("double")
-    z_score = F.signum(gap) * F.sqrt(whole + F.try_divide(remainder.cast("double"), denominator)) / 2
-    return moments.select(*series.columns, F.coalesce(z_score, "_estimate").alias("z_score"))
+    score = F.signum(gap) * F.sqrt(whole + F.try_divide(remainder.cast("double"), denominator)) / 2
+    return F.coalesce(score, F.when(~denominator.eqNullSafe(0), estimate))
 
 
 def _product(*factors: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, scores
+from pressgauge.functions.tallies import EVENTS, Tally
 from pressgauge.functions.values import percent
 from pressgauge.operators.grouping import profile_groups
 from pressgauge.operators.ranking import top
@@ -33,14 +34,14 @@ WEEK_CONTEXT = {
 }
 
 
-def weekly_profile(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def weekly_profile(events: DataFrame, by: Sequence[str] = (), tally: Tally = EVENTS) -> DataFrame:
     """Per week of recording: volume, mean tone, impact and stability, and the share of conflict."""
     return _in_weeks(events).groupBy(*by, "semaine").agg(
-        F.count("*").alias("volume"),
-        F.avg("avgtone").alias("tone_moyen"),
-        F.avg("goldsteinscale").alias("goldstein_moyen"),
-        F.avg("stability_index").alias("stability_moyen"),
-        scores.percent_where(scores.is_conflict()).alias("pct_conflit"),
+        tally.count().alias("volume"),
+        tally.mean("avgtone").alias("tone_moyen"),
+        tally.mean("goldsteinscale").alias("goldstein_moyen"),
+        tally.mean("stability_index").alias("stability_moyen"),
+        tally.percent(tally.conflicts()).alias("pct_conflit"),
     )
 
 
@@ -55,9 +56,9 @@ def rate_weeks(weeks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def weekly_anomalies(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def weekly_anomalies(events: DataFrame, by: Sequence[str] = (), tally: Tally = EVENTS) -> DataFrame:
     """Every week's profile with its z-score and alert level. A series without variation scores 0 throughout."""
-    return rate_weeks(weekly_profile(events, by), by)
+    return rate_weeks(weekly_profile(events, by, tally), by)
 
 
 def peak_week(weeks: DataFrame) -> DataFrame:

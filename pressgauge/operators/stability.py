@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressgauge.functions import labels, scores
+from pressgauge.functions.tallies import EVENTS, Tally
 from pressgauge.functions.values import percent
 from pressgauge.operators.grouping import per_period
 from pressgauge.operators.scaling import minmax_scale, scaled_means
 
 
-def monthly_stability(events: DataFrame) -> DataFrame:
+def monthly_stability(events: DataFrame, tally: Tally = EVENTS) -> DataFrame:
     """Per month: mean impact, tone and stability, and the gap between what happened and how it was covered."""
     months = per_period(events, "mois").agg(
-        F.avg("goldsteinscale").alias("goldstein"),
-        F.avg("avgtone").alias("tone"),
-        F.avg("stability_index").alias("stability"),
+        tally.mean("goldsteinscale").alias("goldstein"),
+        tally.mean("avgtone").alias("tone"),
+        tally.mean("stability_index").alias("stability"),
     )
     return months.withColumn("gap", F.abs(F.col("goldstein") - F.col("tone")))
 

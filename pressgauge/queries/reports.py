@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pressgauge.operators import actors, geography
 from pressgauge.operators.enrichment import DEFINITIONS, WORDINGS
 from pressgauge.operators.selection import EXPLORER_COLUMNS, Selection, filter_events
-from pressgauge.plans import exploration, matrices, pages
+from pressgauge.plans import cube, exploration, matrices, pages
 from pressgauge.queries.inputs import dated_events, output_folder, serving_events, store_gold
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.sources.layers import read_gold
@@ -69,6 +69,11 @@ def publish_wide_matrices(spark: SparkSession, data_dir: str, output: str | None
     return matrices.publish_wide_matrices(materialize(events, "events"), output_folder(spark, output))
 
 
+def publish_dashboard_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish totals by day, pillar and sentiment that answer any dashboard selection, and return them as stored."""
+    return cube.publish_cube(serving_events(spark, data_dir, *cube.CUBE_INPUT), output_folder(spark, output))
+
+
 def _selected(spark: SparkSession, data_dir: str, chosen: Selection, columns: Sequence[str]) -> DataFrame:
     derived = [name for name in columns if name in DEFINITIONS or name in WORDINGS]
     events = serving_events(spark, data_dir, "pilier", "sentiment_proxy", *derived)

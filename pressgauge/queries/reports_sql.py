@@ -1,7 +1,7 @@
 """What the publishing jobs return, in DuckDB SQL."""
 
 from pressgauge.queries import actors_sql, geography_sql, media_sql, overview_sql, signals_sql
-from pressgauge.queries.inputs_sql import DATED
+from pressgauge.queries.inputs_sql import DATED, SERVING
 
 SIGNALS_FINDINGS = f"""
 SELECT peak.*, change.* FROM (SELECT 1)
@@ -46,3 +46,14 @@ SELECT * FROM ({_TABLE_SIZES}) LEFT JOIN (
     WITH {DATED} SELECT count(*) AS input_events, min(event_day) AS first_day, max(event_day) AS last_day FROM events
 ) ON true
 """
+
+_CUBE_SLICES = " UNION ALL ".join(
+    f"""SELECT event_date::DATE AS added_day, pilier, sentiment_proxy, '{dimension}' AS dimension, {dimension} AS item,
+       count(*) AS nb_events, count(*) FILTER (quadclass IN (3, 4)) AS conflict_events, count(avgtone) AS toned_events,
+       sum(goldsteinscale) AS goldstein_sum, coalesce(sum(avgtone), 0) AS tone_sum,
+       coalesce(sum(stability_index), 0) AS stability_sum
+FROM (SELECT *, 'all' AS total FROM events) GROUP BY ALL"""
+    for dimension in ("total", "quad_class_label", "macro_zone", "source_type", "media_lang_group")
+)
+
+DASHBOARD_CUBE = f"WITH {SERVING} {_CUBE_SLICES}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressgauge.operators import signals
+from pressgauge.operators import backtest, signals
 from pressgauge.operators.enrichment import with_known_day
 from pressgauge.operators.selection import Selection, filter_events
 from pressgauge.queries.inputs import WATCH_LIST, country_events, dated_events, serving_events
@@ -62,6 +62,11 @@ def weak_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.weak_signal(daily_anomalies(spark, data_dir))
 
 
+def backtest_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The early warning as it stood on every past day, and whether events recorded later overturn its status."""
+    return backtest.backtest_early_warning(dated_events(spark, data_dir))
+
+
 def country_weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual weeks of every country, each judged against its own history."""
     weeks = signals.weekly_volumes(country_events(spark, data_dir, "semaine"), by=["country"])
@@ -77,3 +82,9 @@ def country_weak_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's early warning, as of its own latest day."""
     days = signals.daily_anomalies(with_known_day(country_events(spark, data_dir, "event_day")), by=["country"])
     return signals.weak_signal(days, by=["country"]).drop("rolling_7j")
+
+
+def country_warning_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every country, how many of its past warnings hindsight confirms, and how many came too late."""
+    events = with_known_day(country_events(spark, data_dir, "event_day"))
+    return backtest.warning_reliability(backtest.backtest_early_warning(events, by=["country"]), by=["country"])

@@ -2,6 +2,9 @@
 
 from pressgauge.queries.inputs_sql import DATED, PCT_CONFLICT, SERVING, WATCHED, WORLD, commonest
 
+_DAILY_ALERT = """CASE WHEN lead >= 4 * spread THEN 'ALERTE' WHEN lead >= spread THEN 'SURVEILLANCE'
+    WHEN lead < spread THEN 'NORMAL' END"""
+
 
 def _rated(series: str, volume: str) -> str:
     """``rated``: the series with ``z``, and with ``lead / spread``, which is ``z * abs(z)`` as a ratio of integers."""
@@ -63,12 +66,28 @@ def _days(events: str, country: str = "''") -> str:
     FROM days GROUP BY country
 ), latest AS (
     SELECT *, if(previous_7d = 0, 0, 100 * (last_7d - previous_7d) / previous_7d) AS trend_pct,
-           CASE WHEN lead >= 4 * spread THEN 'ALERTE' WHEN lead >= spread THEN 'SURVEILLANCE'
-                WHEN lead < spread THEN 'NORMAL' END AS alert_status
+           {_DAILY_ALERT} AS alert_status
     FROM days JOIN trends USING (country) WHERE age = 1
 )"""
 
 
+def _replayed(events: str, country: str = "''") -> str:
+    """The early warning of each day of recording, from a series of its own that repeats every event known by then."""
+    known = f"""live AS (WITH {events} SELECT *, {country} AS place FROM events WHERE event_day IS NOT NULL),
+events AS (
+    SELECT live.*, as_of FROM live JOIN (SELECT DISTINCT place, event_date::DATE AS as_of FROM live) recorded
+    ON live.place = recorded.place AND event_date::DATE <= as_of
+)"""
+    return f"""
+WITH warned AS (WITH {_days(known, "struct_pack(place, as_of)")} SELECT * FROM latest),
+hindsight AS (WITH {_days(events, country)} SELECT *, {_DAILY_ALERT} AS status FROM days)
+SELECT hindsight.country, warned.country.as_of AS as_of, warned.n AS known_days, warned.event_day,
+       warned.volume_articles, warned.z_score, trend_pct, alert_status, hindsight.volume_articles AS final_volume,
+       hindsight.z_score AS final_z, status AS final_status, alert_status IS DISTINCT FROM status AS revised
+FROM warned JOIN hindsight ON warned.country.place = hindsight.country AND warned.event_day = hindsight.event_day
+"""
+
+
 _ROUNDED_FEED = """SELECT * EXCLUDE (country) REPLACE (round_even(z_score, 1) AS z_score,
     round_even(tone_moyen, 2) AS tone_moyen, round_even(pct_conflit, 0) AS pct_conflit) FROM feed"""
 
@@ -133,3 +152,17 @@ COUNTRY_WEAK_SIGNALS = f"""
 WITH {_days(WORLD, "country")}
 SELECT country, event_day, volume_articles, z_score, last_7d, previous_7d, trend_pct, alert_status FROM latest
 """
+
+REPLAYED_WARNINGS = f"SELECT * EXCLUDE (country) FROM ({_replayed(DATED)})"
+
+COUNTRY_WARNING_RELIABILITY = f"""
+SELECT country, count(*) AS nb_days, count(*) FILTER (revised) AS nb_revised,
+       count(*) FILTER (raised AND due) AS confirmed_warnings, count(*) FILTER (raised AND NOT due) AS false_warnings,
+       count(*) FILTER (due AND NOT raised) AS missed_warnings,
+       100e0 * confirmed_warnings / nullif(count(*) FILTER (raised), 0) AS pct_confirmed,
+       100e0 * confirmed_warnings / nullif(count(*) FILTER (due), 0) AS pct_caught
+FROM (
+    SELECT *, coalesce(alert_status <> 'NORMAL', false) AS raised, coalesce(final_status <> 'NORMAL', false) AS due
+    FROM ({_replayed(WORLD, "country")})
+) GROUP BY country
+"""

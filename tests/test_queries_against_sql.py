@@ -72,9 +72,11 @@ STATEMENTS = {
     signals.daily_anomalies: signals_sql.DAILY_ANOMALIES,
     signals.top_daily_peaks: signals_sql.TOP_DAILY_PEAKS,
     signals.weak_signal: signals_sql.WEAK_SIGNAL,
+    signals.backtest_early_warning: signals_sql.REPLAYED_WARNINGS,
     signals.country_weekly_anomalies: signals_sql.COUNTRY_WEEKLY_ANOMALIES,
     signals.country_alert_feed: signals_sql.COUNTRY_ALERT_FEED,
     signals.country_weak_signals: signals_sql.COUNTRY_WEAK_SIGNALS,
+    signals.country_warning_reliability: signals_sql.COUNTRY_WARNING_RELIABILITY,
     actors.top_actors: actors_sql.TOP_ACTORS,
     actors.actor_profiles: actors_sql.ACTOR_PROFILES,
     actors.actor_pairs: actors_sql.ACTOR_PAIRS,
@@ -107,6 +109,7 @@ STATEMENTS = {
     reports.alert_page: reports_sql.ALERT_PAGE_COUNTS,
     reports.export_events_csv: reports_sql.EXPORTED_EVENTS,
     reports.exploration_report: reports_sql.EXPLORATION_REPORT,
+    reports.publish_dashboard_cube: reports_sql.DASHBOARD_CUBE,
     learning.read_training_csv: learning_sql.TRAINING_RECORDS,
     learning.training_set: learning_sql.TRAINING_SET,
     learning.gold_training_set: learning_sql.GOLD_TRAINING_SET,
