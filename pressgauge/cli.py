@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from pressgauge.execution import size_shuffles
 from pressgauge.ml.clustering import CLUSTERS
-from pressgauge.operators import enrichment
+from pressgauge.operators import backtest, enrichment
 from pressgauge.operators.actors import HOME_COUNTRY
 from pressgauge.operators.selection import Selection
-from pressgauge.plans import catch_up, exploration, late_events, layers, matrices, pages, training
+from pressgauge.plans import catch_up, cube, exploration, late_events, layers, matrices, pages, repair, training
+from pressgauge.plans.publishing import publish
 from pressgauge.session import get_session
 from pressgauge.sources import exports, files, schemas, training_files
 from pressgauge.sources.codebook import BUILT_IN, Codebook, StoredCodebook
-from pressgauge.sources.layers import BRONZE, GOLD, SILVER, LayerStore, read_gold
+from pressgauge.sources.deliveries import Deliveries
+from pressgauge.sources.layers import BRONZE, LayerStore, read_gold
 from pressgauge.sources.warehouse import Extraction, Warehouse
 from pressgauge.streaming import jobs
 from pressgauge.streaming.feed import read_feed
@@ -63,7 +66,20 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = LayerStore(spark, options.store)
     report = catch_up.catch_up_layers(store, _warehouse(spark, options), _codebook(spark, options))
     figures = {"load_days": len(report.load_days)} | {f"{name}_added": n for name, n in report.rows_added.items()}
-    return spark.range(1).select(*(F.lit(value).alias(name) for name, value in figures.items()))
+    return _one_row(spark, **figures)
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store another tool's export as Bronze, and its malformed records apart."""
+    imported = layers.import_bronze(LayerStore(spark, options.store), options.export, options.format)
+    return _one_row(spark, headers=imported.headers, malformed=imported.malformed, **asdict(imported.size))
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check all copies of Silver and Gold against the raw events, and rebuild the damaged months."""
+    job = repair.check_layers if options.check_only else repair.repair_layers
+    report = job(LayerStore(spark, options.store), _codebook(spark, options))
+    return report.orderBy(F.desc("damaged" if options.check_only else "repaired"), *repair.KEYS)
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -78,18 +94,15 @@ def _restart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = LayerStore(spark, options.store)
     if options.export:
         layers.import_bronze(store, options.export, options.format)
+    if options.forget_merged:
+        Deliveries(store).forget_batches()
     return layers.run_layers(store, mode=layers.Mode.RESTART, codebook=_codebook(spark, options)).result
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add a late batch to Silver and Gold, and refresh the monthly summary."""
-    store = LayerStore(spark, options.store)
-    summary = late_events.merge_and_summarize(store, files.read_declared(spark, options.batch, schemas.BRONZE))
-    late_events.extend_gold(store, _codebook(spark, options))
-    if options.renew_csv:
-        store.copy_to_csv(SILVER)
-        store.copy_to_csv(GOLD)
-    return summary.orderBy("period")
+    store, batch = LayerStore(spark, options.store), files.read_declared(spark, options.batch, schemas.BRONZE)
+    return late_events.merge_and_summarize(store, batch, _codebook(spark, options)).orderBy("period")
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -103,8 +116,25 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "csv": pages.export_events_csv,
     }[options.page]
     events = enrichment.serving_view(_gold(spark, options), codebook, options.year)
-    selection = Selection(options.first_day, options.last_day, options.pillars, options.sentiments)
-    return page(events, options.output, selection)
+    return page(events, options.output, _selection(options))
+
+
+def _cube(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the totals by day, pillar and sentiment from which the dashboard's figures follow."""
+    events = enrichment.serving_view(_gold(spark, options), _codebook(spark, options), options.year)
+    return cube.publish_cube(events, options.output)
+
+
+def _figures(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the dashboard's time, zone and media figures for a selection, from the cube alone."""
+    return publish(cube.cube_figures(spark, options.cube, _selection(options)), options.output)["headline_kpis"]
+
+
+def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the early warning as it stood on every past day, and say how often it was right."""
+    events = enrichment.event_day_view(_gold(spark, options), _codebook(spark, options))
+    replayed = files.store_table(backtest.backtest_early_warning(events), f"{options.output}/backtest")
+    return backtest.warning_reliability(replayed)
 
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -120,7 +150,8 @@ def _matrices(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit, evaluate and store the sentiment classifier and the event clustering."""
-    return training.run_training(spark, options.input, options.output, options.clusters, options.format)
+    train = partial(training.run_training, fits_at_once=options.fits_at_once)
+    return train(spark, options.input, options.output, options.clusters, options.format)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -161,6 +192,14 @@ def _extraction(options: argparse.Namespace) -> Extraction:
     return Extraction(options.country, options.start, options.end, options.budget_gb)
 
 
+def _selection(options: argparse.Namespace) -> Selection:
+    return Selection(options.first_day, options.last_day, options.pillars, options.sentiments)
+
+
+def _one_row(spark: SparkSession, **figures: float) -> DataFrame:
+    return spark.range(1).select(*(F.lit(value).alias(name) for name, value in figures.items()))
+
+
 def _gold(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_gold(spark, options.gold, options.accept_unmarked)
 
@@ -182,18 +221,19 @@ def _parser() -> argparse.ArgumentParser:
 
     full, restart, merge = command("layers", _layers), command("restart", _restart), command("merge", _merge)
     extract, scheduled = command("extract", _extract), command("catch-up", _catch_up)
-    quarantine = command("quarantine", _quarantine)
-    publish, explore, wide = command("publish", _publish), command("explore", _explore), command("matrices", _matrices)
+    quarantine, adopt, mend = command("quarantine", _quarantine), command("import", _import), command("repair", _repair)
+    page, explore, wide = command("publish", _publish), command("explore", _explore), command("matrices", _matrices)
+    totals, figures, replay = command("cube", _cube), command("figures", _figures), command("backtest", _backtest)
     train, score, stream = command("train", _train), command("score", _score), command("stream", _stream)
 
-    for subparser in (full, extract, scheduled, restart, merge, quarantine):
+    for subparser in (full, extract, scheduled, restart, merge, quarantine, adopt, mend):
         subparser.add_argument("--store", required=True, help="root folder of the layers")
-    for subparser in (publish, explore, wide, score):
+    for subparser in (page, explore, wide, totals, replay, score):
         subparser.add_argument("--gold", required=True, action="append", help="path of Gold; repeat for fallbacks")
         subparser.add_argument("--accept-unmarked", action="store_true", help="trust Gold without a _SUCCESS file")
-    for subparser in (publish, explore, wide, train, score, stream):
+    for subparser in (page, explore, wide, totals, figures, replay, train, score, stream):
         subparser.add_argument("--output", required=True, help="folder under which the results are written")
-    for subparser in (publish, stream):
+    for subparser in (page, totals, stream):
         subparser.add_argument("--year", type=int, default=enrichment.SERVING_YEAR, help="year of the events")
 
     defaults = Extraction()
@@ -210,22 +250,27 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--confirm", action="store_true", help="go ahead even above the budget")
     full.add_argument("--estimate", action="store_true", help="only estimate the scan")
 
-    restart.add_argument("--export", help="raw events that another tool extracted")
-    restart.add_argument("--format", choices=exports.FORMATS, default="parquet", help="format of the export")
+    for subparser in (restart, adopt):
+        subparser.add_argument("--export", required=subparser is adopt, help="raw events that another tool extracted")
+        subparser.add_argument("--format", choices=exports.FORMATS, default="parquet", help="format of the export")
+    restart.add_argument("--forget-merged", action="store_true", help="leave out the late batches merged so far")
 
     merge.add_argument("--batch", required=True, help="Parquet table of the late raw events")
-    merge.add_argument("--renew-csv", action="store_true", help="also rewrite the CSV copies of Silver and Gold")
+    mend.add_argument("--check-only", action="store_true", help="report the damage and change nothing")
 
-    publish.add_argument("page", choices=["signals", "influence", "media-geo", "alerts", "csv"])
-    publish.add_argument("--first-day", type=date.fromisoformat, help="first day of recording")
-    publish.add_argument("--last-day", type=date.fromisoformat, help="last day of recording, included")
-    publish.add_argument("--pillar", dest="pillars", action="append", help="a pillar to keep; may be repeated")
-    publish.add_argument("--sentiment", dest="sentiments", action="append", help="a sentiment to keep; may be repeated")
-    publish.add_argument("--home", default=HOME_COUNTRY, help="three-letter code of the country that is not foreign")
+    page.add_argument("page", choices=["signals", "influence", "media-geo", "alerts", "csv"])
+    page.add_argument("--home", default=HOME_COUNTRY, help="three-letter code of the country that is not foreign")
+    figures.add_argument("--cube", required=True, help="output folder of the cube job")
+    for subparser in (page, figures):
+        subparser.add_argument("--first-day", type=date.fromisoformat, help="first day of recording")
+        subparser.add_argument("--last-day", type=date.fromisoformat, help="last day of recording, included")
+        subparser.add_argument("--pillar", dest="pillars", action="append", help="a pillar to keep; repeatable")
+        subparser.add_argument("--sentiment", dest="sentiments", action="append", help="a sentiment to keep; likewise")
 
     train.add_argument("--input", required=True, help="path of the labelled events")
     train.add_argument("--format", choices=training_files.FORMATS, default="csv", help="format of the input")
     train.add_argument("--clusters", type=int, default=CLUSTERS, help="number of clusters")
+    train.add_argument("--fits-at-once", type=int, help="most models fitted together; by default as memory allows")
 
     score.add_argument("--models", required=True, help="output folder of the training job")
 

@@ -7,7 +7,7 @@ import pytest
 from pressgauge import cli
 from pressgauge.plans.monthly import read_monthly_summary
 from pressgauge.queries import layers_sql, streams_sql
-from pressgauge.sources.layers import GOLD, LayerStore
+from pressgauge.sources.layers import GOLD, SILVER, LayerStore
 from pressgauge.streaming.jobs import FeedQuality
 from tests.comparing import assert_same_rows, run_sql
 
@@ -30,7 +30,7 @@ def test_an_export_is_refined_merged_and_published(run, spark, awkward_dir, tmp_
     store = LayerStore(spark, str(tmp_path))
     worded = f"--dictionaries {awkward_dir}"
     assert run(f"{worded} restart --store {tmp_path} --export {awkward_dir}/news_events.parquet") == 0
-    assert run(f"{worded} merge --store {tmp_path} --batch {awkward_dir}/late_events.parquet --renew-csv") == 0
+    assert run(f"{worded} merge --store {tmp_path} --batch {awkward_dir}/late_events.parquet") == 0
     merged = run_sql(layers_sql.MERGED_SILVER, awkward_dir).select(["globaleventid", "dateadded", "numarticles"])
     assert_same_rows(store.read_csv(GOLD).select(merged.column_names), merged)
     assert_same_rows(read_monthly_summary(store), run_sql(layers_sql.REFRESHED_MONTHLY_SUMMARY, awkward_dir))
@@ -41,6 +41,19 @@ def test_an_export_is_refined_merged_and_published(run, spark, awkward_dir, tmp_
     assert run(f"publish signals {gold} --output {tmp_path}/page --pillar social --first-day 2025-06-01") == 0
     assert [row.pilier for row in spark.read.parquet(f"{tmp_path}/page/pillar_counts").collect()] == ["social"]
     assert run(f"matrices {gold} --output {tmp_path}/wide") == 0
+    assert run(f"backtest {gold} --output {tmp_path}/warnings") == 0
+    assert run(f"cube {gold} --output {tmp_path}/cube") == 0
+    assert run(f"figures --cube {tmp_path}/cube --output {tmp_path}/drawn --pillar social --first-day 2025-06-01") == 0
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{job}/weekly_anomalies") for job in ("drawn", "page")))
+
+
+def test_a_repair_builds_the_layers_of_an_import_and_a_check_changes_nothing(run, spark, awkward_dir, tmp_path):
+    assert run(f"repair --store {tmp_path}") == 1
+    assert run(f"import --store {tmp_path} --export {awkward_dir}/news_events.parquet") == 0
+    assert run(f"repair --store {tmp_path} --check-only") == 0
+    assert [path.name for path in tmp_path.iterdir()] == ["bronze"]
+    assert run(f"repair --store {tmp_path}") == 0
+    assert_same_rows(LayerStore(spark, str(tmp_path)).read(SILVER), run_sql(layers_sql.CLEAN_SILVER, awkward_dir))
 
 
 def test_a_stream_catches_up_and_stops(run, spark, awkward_dir, tmp_path):
