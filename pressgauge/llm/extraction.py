@@ -8,6 +8,7 @@ one-word paragraph stays with its article. Pages are independent of each other,
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import dropwhile
 from math import sqrt
 
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.values import ColumnOrName
 from pressgauge.llm.columns import utf8
+from pressgauge.llm.element_names import ARTICLE_NAMES, Doubt
 from pressgauge.llm.headlines import find_story
-from pressgauge.llm.tag_paths import ARTICLE_NAMES, HEADINGS, PROSE, WHOLE_PAGE, Block, Page, Path
+from pressgauge.llm.tag_paths import HEADINGS, PROSE, WHOLE_PAGE, Block, Page, Path
 
 # The marks that end or divide sentences in Latin, Arabic, Indic and East Asian writing.
 PUNCTUATION = re.compile("[.,;:!?…،؛؟।。、，；：！？]")
@@ -35,7 +37,9 @@ class PathRatios:
     paths: undiminished between the paragraphs, headings, lists and tables of one container, times ``article_decay``
     per step inside an article element, and times ``decay`` per other step. If the page marks its content, text
     outside counts ``outside_weight`` times; text outside the element that a headline opens counts ``unheaded_weight``
-    times. A path with more than ``max_link_share`` of its text in links is a menu.
+    times. An element with no, slight or strong doubt about it has one of the ``doubt_weights``, both for its own text
+    and for what smoothing passes to it. A path with more than ``max_link_share`` of its text in links has no ratios of
+    its own, and is content only where it stands among the article's text.
     """
 
     threshold: float = 0.5
@@ -44,6 +48,7 @@ class PathRatios:
     article_decay: float = 0.85
     outside_weight: float = 0.05
     unheaded_weight: float = 0.25
+    doubt_weights: tuple[float, float, float] = (1.0, 0.9, 0.03)
     max_link_share: float = 0.5
 
 
@@ -65,50 +70,64 @@ def extract_main_text(pages: DataFrame, html: ColumnOrName = "html", ratios: Pat
 def main_text(source: str, ratios: PathRatios = PathRatios()) -> str:
     """The main text of one page."""
     page = Page(source)
-    readable = _readable_paths(page, ratios)
+    readable, link_lists = _readable_paths(page, ratios)
     story = find_story(page, readable)
-    suspected = page.within(lambda path: path.suspect and not path.wraps_article)
-    candidates = {path: blocks for path, blocks in readable.items() if path not in suspected}
     in_story = page.within(lambda path: path is story)
-    lengths, marks = _path_ratios(candidates, in_story, ratios)
     decays = _decays(page, in_story if story.words & ARTICLE_NAMES else set(), ratios)
-    lengths, marks = _smooth(lengths, decays), _smooth(marks, decays)
-    fused = {path: sqrt(lengths[path] * marks[path]) for path in candidates}
+    lengths, marks = (_smooth(values, decays) for values in _path_ratios(page, readable, in_story, ratios))
+    fused = {path: sqrt(lengths[path] * marks[path]) for path in (*readable, *link_lists)}
 
-    best = max(fused.values(), default=0.0)
-    content = {path for path, value in fused.items() if value >= ratios.threshold * best}
-    headline = max((path for path in fused if path.tag == "h1"), key=fused.get, default=None)
+    best = max(map(fused.get, readable), default=0.0)
+    content = {path for path in readable if fused[path] >= ratios.threshold * best}
+    headline = max((path for path in readable if path.tag == "h1"), key=fused.get, default=None)
     if headline and fused[headline] >= ratios.headline_threshold * best:
         content.add(headline)
-    return "\n".join(block.text for block in page.blocks if block.path in content)
+    strong_lists = {path for path in link_lists if fused[path] >= ratios.threshold * best}
+    kept = content | _among_text(strong_lists, content, decays)
+    from_first = dropwhile(lambda block: block.path not in content, page.blocks)
+    return "\n".join(block.text for block in from_first if block.path in kept)
 
 
-def _readable_paths(page: Page, ratios: PathRatios) -> dict[Path, list[Block]]:
-    """The blocks of each path that is neither within furniture nor a list of links."""
+def _readable_paths(page: Page, ratios: PathRatios) -> tuple[dict[Path, list[Block]], set[Path]]:
+    """Of the paths that are not within furniture: the blocks of those with text, and those that are lists of links."""
     excluded = page.within(lambda path: path.furniture)
     grouped = defaultdict(list)
     for block in page.blocks:
         if block.path not in excluded:
             grouped[block.path].append(block)
 
-    def is_menu(path: Path, blocks: list[Block]) -> bool:
-        link_share = sum(block.link_length for block in blocks) / sum(len(block.text) for block in blocks)
-        return link_share > ratios.max_link_share and not (path.in_main and path.tag in HEADINGS | {"p"})
+    def is_mostly_links(path: Path) -> bool:
+        linked, length = (sum(sizes) for sizes in zip(*((it.link_length, len(it.text)) for it in grouped[path])))
+        return linked > ratios.max_link_share * length and not (path.in_main and path.tag in HEADINGS | {"p"})
 
-    return {path: blocks for path, blocks in grouped.items() if not is_menu(path, blocks)}
+    link_lists = set(filter(is_mostly_links, grouped))
+    return {path: blocks for path, blocks in grouped.items() if path not in link_lists}, link_lists
 
 
-def _path_ratios(candidates: dict[Path, list[Block]], story: set[Path], ratios: PathRatios) -> tuple[dict, dict]:
+def _path_ratios(page: Page, readable: dict[Path, list[Block]], story: set[Path], ratios: PathRatios) -> list[dict]:
     """Each path's text length and punctuation per container. The end of a block counts as a mark."""
-    is_marked = any(path.in_main and path in story for path in candidates)
+    doubts = {None: Doubt.NONE}
+    for path in page.paths:
+        doubts[path] = max(doubts[path.parent], path.doubt)
+    is_marked = any(path.in_main and path in story and doubts[path] < Doubt.STRONG for path in readable)
     lengths, marks = {}, {}
-    for path, blocks in candidates.items():
+    for path, blocks in readable.items():
         weight = ratios.outside_weight if is_marked and not path.in_main else 1.0
-        weight *= 1.0 if path in story else ratios.unheaded_weight
+        weight *= (1.0 if path in story else ratios.unheaded_weight) * ratios.doubt_weights[doubts[path]]
         weight /= len({block.holder for block in blocks})
         lengths[path] = weight * sum(len(block.text) - block.link_length for block in blocks)
         marks[path] = weight * sum(1 + len(PUNCTUATION.findall(block.text)) for block in blocks)
-    return lengths, marks
+    return [lengths, marks]
+
+
+def _among_text(link_lists: set[Path], content: set[Path], decays: dict[Path, float]) -> set[Path]:
+    """The lists whose container is a part of an article, or has paragraphs of the content and is not the whole page."""
+    containers = {}
+    for path, decay in decays.items():
+        containers[path] = containers.get(path.parent, path.parent) if decay == 1 and path.tag != "div" else path
+    holding = {containers.get(path) for path in content if path.tag not in HEADINGS}
+    holding |= {path for path in decays if path.in_article and path.tag in ("article", "section")}
+    return {path for path in link_lists if (own := containers.get(path, path)) in holding and own.tag not in WHOLE_PAGE}
 
 
 def _decays(page: Page, named_story: set[Path], ratios: PathRatios) -> dict[Path, float]:
@@ -131,7 +150,7 @@ def _decays(page: Page, named_story: set[Path], ratios: PathRatios) -> dict[Path
         inner |= path.parent in named_story
         return ratios.article_decay if inner and path.tag != "article" else ratios.decay
 
-    return {path: decay(path) for path in page.paths[1:]}
+    return {path: decay(path) * ratios.doubt_weights[path.doubt] for path in page.paths[1:]}
 
 
 def _smooth(values: dict[Path, float], decays: dict[Path, float]) -> dict[Path, float]:

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import pairwise
 
+from pressgauge.llm.element_names import Doubt
 from pressgauge.llm.tag_paths import HEADINGS, WHOLE_PAGE, Block, Page, Path
 
 # A story has at least this share of the prose in the page's fullest container. Less is a byline or a motto.
@@ -59,4 +60,4 @@ def _marks(path: Path) -> int:
 
 
 def _is_suspect(path: Path) -> bool:
-    return path.suspect and not path.wraps_article
+    return path.doubt == Doubt.STRONG

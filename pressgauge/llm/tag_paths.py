@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
+from pressgauge.llm.element_names import ARTICLE_NAMES, NAMING_ATTRIBUTES, Doubt, doubt_by_name, name_parts
+
 # Comments, declarations and elements that hold no markup or no prose; else a tag with its name and attributes.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
@@ -17,7 +19,6 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Digits after a word count siblings, as in "part-2". Elsewhere they tell roles apart, as in "col-8" or "c417".
 SERIAL_NUMBER = re.compile(r"(?<=[A-Za-z]{4})[-_]?[0-9]++")
@@ -45,32 +46,18 @@ GENERIC = {"div", "td"}
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS | {"p"}, HEADINGS)
 
-# Words by which classes, ids and ARIA roles commonly name what surrounds an article.
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-
-# Words that name an article or a part of one, as in "entry-header".
-ARTICLE_NAMES = {"article", "entry", "post", "story"}
-
 # The heading of a comment section in English, French, German or Spanish, with or without a count.
 COMMENTS_HEADING = re.compile(r"(?i)[\W\d]*+(?:reader )?(?:comments?|commentaires?|kommentare?|comentarios?)[\W\d]*+")
 
-# A class that begins so describes a state or a topic, as "has-sidebar" and "tag-social" do.
-DESCRIPTIVE_PREFIXES = ("category-", "has-", "is-", "no-", "tag-", "with-")
-
 
 @dataclass(eq=False)
 class Path:
     """The elements that the same tags and classes lead to.
 
     It may lie ``in_main``, the marked content of the page, and there ``in_article``. One that is ``anonymous`` stands
-    for a single generic element. ``furniture`` is certain, from the tag or because it is hidden; ``suspect`` rests on
-    a name, on being a form or on being an article within another's text, and is withdrawn if the element turns out
-    to wrap the article. ``words`` are the tag and the words of its names.
+    for a single generic element. ``furniture`` is certain, from the tag or because it is hidden. ``doubt`` rests on a
+    name, on being a form or on being an article within another's text, and is withdrawn if the element turns out to
+    wrap the article. ``words`` are the tag and the words of its names.
     """
 
     parent: "Path | None"
@@ -79,7 +66,7 @@ class Path:
     in_main: bool = False
     in_article: bool = False
     furniture: bool = False
-    suspect: bool = False
+    doubt: Doubt = Doubt.NONE
     words: frozenset[str] = frozenset()
     wraps_article: bool = False
     children: dict = field(default_factory=dict)
@@ -88,7 +75,7 @@ class Path:
         """Note that this path and all around it wrap the article."""
         path = self
         while path is not None and not path.wraps_article:
-            path.wraps_article, path = True, path.parent
+            path.wraps_article, path.doubt, path = True, Doubt.NONE, path.parent
 
 
 class Block(NamedTuple):
@@ -108,6 +95,7 @@ class _Element(NamedTuple):
     in_link: bool
     silent: bool
     first_block: int = 0
+    doubted: bool = False
 
 
 class Page:
@@ -120,6 +108,7 @@ class Page:
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._link_length = 0
+        self._all_doubted = True
         self._article_has_begun = False
         position = 0
         for markup in MARKUP.finditer(source):
@@ -145,6 +134,7 @@ class Page:
             if "&" in text:
                 text = html.unescape(NUMERIC_REFERENCE.sub(r"&#\1", text))
             self._pieces.append(text)
+            self._all_doubted &= self._open[-1].doubted or text.isspace()
             if self._open[-1].in_link:
                 self._link_length += len(text.strip())
 
@@ -152,10 +142,12 @@ class Page:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 element = self._open[-1]
-                self.blocks.append(Block(element.path, element.holder, text, min(self._link_length, len(text))))
+                # Inline names never cut words out of a sentence. They count only if the block has no other text.
+                path = self._doubted_step(element.path) if self._all_doubted else element.path
+                self.blocks.append(Block(path, element.holder, text, min(self._link_length, len(text))))
                 if element.path.tag in HEADINGS - {"h1"} and COMMENTS_HEADING.fullmatch(text):
                     self._skip_section()
-            self._pieces, self._link_length = [], 0
+            self._pieces, self._link_length, self._all_doubted = [], 0, True
 
     def _skip_section(self) -> None:
         """If the latest block opens a container, leave it out with all that follows in there."""
@@ -174,18 +166,18 @@ class Page:
             self._close(current)
 
         attributes = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(source)}
-        names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
         furniture = tag in FURNITURE or _is_hidden(attributes)
         outer = self._open[-1]
         if tag in BLOCKS:
-            path = self._step(outer.path, tag, names, furniture, number)
+            path = self._step(outer.path, tag, attributes, furniture, number)
             container = outer.container if tag in PROSE and tag != "li" else number
             element = _Element(tag, path, outer.container, container, outer.in_link, outer.silent, len(self.blocks))
             self._open.append(element)
         else:
             in_code = self._open_tags["pre"] or self._open_tags["code"]
-            silent = outer.silent or furniture or (not in_code and bool(_name_parts(names) & FURNITURE_NAMES))
-            self._open.append(outer._replace(tag=tag, in_link=outer.in_link or "href" in attributes, silent=silent))
+            doubted = outer.doubted or (not in_code and doubt_by_name(tag, attributes) == Doubt.STRONG)
+            in_link, silent = outer.in_link or "href" in attributes, outer.silent or furniture
+            self._open.append(outer._replace(tag=tag, in_link=in_link, silent=silent, doubted=doubted))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -198,31 +190,34 @@ class Page:
             if ended == tag:
                 return
 
-    def _step(self, parent: Path, tag: str, names: str, furniture: bool, number: int) -> Path:
+    def _step(self, parent: Path, tag: str, attributes: dict[str, str], furniture: bool, number: int) -> Path:
         """The path one element further. Numbered siblings share it."""
-        parts = _name_parts(names)
+        names = " ".join(attributes[name] for name in NAMING_ATTRIBUTES if name in attributes)
+        parts = name_parts(names) if names else frozenset()
         anonymous = tag in GENERIC and not parts
         key = number if anonymous else (tag, frozenset(SERIAL_NUMBER.sub("", names).split()), furniture)
         if key not in parent.children:
             words = parts | {tag}
             masthead = "header" in words and not parent.in_main and not parts & ARTICLE_NAMES
-            named = bool(parts & FURNITURE_NAMES) and tag not in HEADINGS
             remark = tag == "article" and self._open_tags["article"] > 0 and self._article_has_begun
-            suspect = (masthead or named or remark or tag == "form") and tag not in ("html", "body", "main")
+            doubt = Doubt.STRONG if masthead or remark or tag == "form" else doubt_by_name(tag, attributes)
+            if tag in ("html", "body", "main") or (tag in HEADINGS and not masthead):
+                doubt = Doubt.NONE
             in_article = parent.in_article or tag == "article" or ("article" in parts and tag not in ("html", "body"))
             in_main = parent.in_main or in_article or tag == "main"
-            parent.children[key] = Path(parent, tag, anonymous, in_main, in_article, furniture, suspect, words)
+            parent.children[key] = Path(parent, tag, anonymous, in_main, in_article, furniture, doubt, words)
             self.paths.append(parent.children[key])
             if tag == "main" or (tag == "h1" and in_main):
                 parent.clear_wrappers()
             self._article_has_begun |= tag == "p" and self._open_tags["article"] > 0 and "header" not in parent.words
         return parent.children[key]
 
+    def _doubted_step(self, parent: Path) -> Path:
+        if "span" not in parent.children:
+            parent.children["span"] = Path(parent, "span", False, parent.in_main, parent.in_article, doubt=Doubt.STRONG)
+            self.paths.append(parent.children["span"])
+        return parent.children["span"]
+
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or ("style" in attributes and bool(HIDING_STYLE.search(attributes["style"].lower())))
-
-
-def _name_parts(names: str) -> frozenset[str]:
-    naming = (name for name in names.split() if not name.startswith(DESCRIPTIVE_PREFIXES))
-    return frozenset(part.lower() for name in naming for part in NAME_PART.findall(name))

@@ -3,12 +3,14 @@
 import html
 import random
 import re
+from os.path import commonprefix
 
 import pytest
 
 from pressgauge.llm import queries
+from pressgauge.llm.element_names import FURNITURE_NAMES
 from pressgauge.llm.extraction import extract_main_text, main_text
-from tests.llm.corpus import table, with_clashes
+from tests.llm.corpus import prose, table, with_clashes
 
 FIRST = "The council met on Monday, and after a long debate it approved the bridge. Work starts in May."
 SECOND = "Residents, who had waited for years, welcomed the news. Some doubt the budget, however."
@@ -63,6 +65,91 @@ def test_the_whole_article_and_nothing_else_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize("topic", ["discussion", "related-work", "side-effects", "informed-consent", "advertising"])
+def test_a_section_named_after_its_topic_stays(topic):
+    page = f"<article><h1>A bridge</h1>{STORY}<section id={topic}><h2>More</h2><p>Few.</p></section></article>"
+    assert main_text(page) == f"{EXPECTED}\nMore\nFew."
+
+
+@pytest.mark.parametrize("names", ["post topic-social-policy", "post social", "post comments-open"])
+def test_an_article_with_topics_among_its_classes_stays(names):
+    assert main_text(f"<div>{REMARK}</div><article class='{names}'><h2>A bridge</h2>{STORY}</article>") == EXPECTED
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<ol class=commentlist>{f'<li><p>{REMARK * 9}</li>' * 5}</ol>",
+        f"<div class=adsbox>{REMARK}</div>",
+        "<span class=ad-label>Advertisement</span>",
+        f"<div class=related-posts><h3>Read on</h3>{LINKS}</div>",
+        f"<div class=more>{LINKS}</div>",
+        "<ul class=share-buttons><li><a href=/s>Pass it on</a></ul>",
+    ],
+    ids=lambda furniture: furniture[:24],
+)
+def test_furniture_within_an_article_goes(furniture):
+    assert main_text(f"<article><h1>A bridge</h1>{STORY}{furniture}</article>") == EXPECTED
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_named_words_and_linked_lists_and_cells_stay_in_the_text(wrapper):
+    sentence = "<p>Shares closed at <span class=share-price>41</span> <b class=ad>on</b> Monday.</p>"
+    linked = "<ol><li><a href=/a>The plan</a></ol><table><tr><td><a href=/b>North bank</a><td>2</table>"
+    page = f"<div>{LINKS}</div><{wrapper}><h1>A bridge</h1>{STORY}{sentence}{linked}</{wrapper}>"
+    assert main_text(page) == f"{EXPECTED}\nShares closed at 41 on Monday.\nThe plan\nNorth bank\n2"
+
+
+@pytest.mark.parametrize("name", sorted(FURNITURE_NAMES))
+def test_no_name_outweighs_clear_ratios(name):
+    page = f"<div class=a><p>Hello.</div><div class={name}>{f'<p>{FIRST}' * 40}</div>"
+    assert main_text(page) == "\n".join([FIRST] * 40)
+
+
+def test_paths_that_tie_are_kept_alike():
+    assert main_text(f"<div class=a><p>{FIRST}</div><div class=b><p>{FIRST}</div>") == f"{FIRST}\n{FIRST}"
+
+
+def random_tree(draw: random.Random, path: str, paragraphs: list[tuple]) -> str:
+    """Nested containers, each named by a letter. Notes each paragraph's path, its container and its text."""
+    container, source = object(), ""
+    for _ in range(draw.randint(1, 4)):
+        if len(path) < 4 and draw.random() < 0.6:
+            name = draw.choice("abc")
+            source += f"<div class={name}>{random_tree(draw, path + name, paragraphs)}</div>"
+        else:
+            paragraphs.append((path, container, prose(draw, draw.choice([1, 5, 60])).replace("\n", " ")))
+            source += f"<p>{paragraphs[-1][2]}</p>"
+    return source
+
+
+def plain_selection(paragraphs: list[tuple]) -> list[str]:
+    def ratio(path: str, measure) -> float:
+        containers, texts = zip(*((container, text) for own, container, text in paragraphs if own == path))
+        return sum(map(measure, texts)) / len(set(containers))
+
+    def smoothed(path: str, measure) -> float:
+        steps = {other: len(path) + len(other) - 2 * len(commonprefix([path, other])) for other in paths}
+        return sum(ratio(other, measure) * 0.25 ** steps[other] for other in paths)
+
+    def marks(text: str) -> int:
+        return 1 + text.count(".") + text.count(",")
+
+    paths = {path for path, _, _ in paragraphs}
+    fused = {path: (smoothed(path, len) * smoothed(path, marks)) ** 0.5 for path in paths}
+    return [text for path, _, text in paragraphs if fused[path] >= max(fused.values()) / 2]
+
+
+def test_ratios_smoothing_and_threshold_equal_a_plain_version_on_random_trees():
+    draw, nb_dropped = random.Random(1), 0
+    for _ in range(200):
+        paragraphs = []
+        page = random_tree(draw, "", paragraphs)
+        assert main_text(page).splitlines() == plain_selection(paragraphs)
+        nb_dropped += len(paragraphs) - len(main_text(page).splitlines())
+    assert nb_dropped > 500
+
+
 def test_a_subheading_about_comments_does_not_end_the_article():
     page = f"<div><h1>A bridge</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}</div>"
     assert main_text(page) == "\n".join(["A bridge", FIRST, "Comments", SECOND])
