@@ -1,8 +1,8 @@
 """Min-cost flow from membership patterns to the quotas of their sources, for one set of sources that overlap."""
 
-from collections import deque
 from collections.abc import Hashable, Mapping, Sequence
 from itertools import pairwise
+from math import inf
 
 # A pattern's cost per word rises after each such part of a pass over it. That is the convex cost in linear pieces.
 STEPS_PER_EPOCH = 16
@@ -10,6 +10,10 @@ STEPS_PER_EPOCH = 16
 # Smaller amounts of words are rounding errors.
 NEGLIGIBLE = 1e-6
 
+# Nodes are numbers: the sink, the sources, then the patterns. For each, the words that could still go to a neighbour.
+SINK = 0
+Residuals = list[dict[int, float]]
+
 
 def route_words(
     sizes: Mapping[Hashable, float],
@@ -20,49 +24,60 @@ def route_words(
     """The words that each (pattern, source) carries, in the largest flow that repeats documents least.
 
     A pattern of ``sizes[pattern]`` words may serve each source among its ``members``, up to ``max_epochs`` times in
-    all. Only drawing from a pattern costs, so successive shortest paths come down to this: open the arcs of each
-    cost in turn, and push along any residual path. Such a path may move a shared pattern from one source to another.
+    all. Only drawing from a pattern costs, so successive shortest paths come down to this: open the arcs of each cost
+    in turn, and add a maximum flow. That may move a shared pattern from one source to another. It is found by blocking
+    flows (Dinitz, 1970), in which one search of the network serves all patterns.
     """
-    unfilled = dict(quotas)
-    carried: dict[Hashable, dict[Hashable, float]] = {source: {} for source in quotas}
-    useful = [pattern for pattern, size in sizes.items() if size > 0]
-
-    def push(pattern: Hashable) -> bool:
-        supply = sizes[pattern] / STEPS_PER_EPOCH
-        while supply > NEGLIGIBLE:
-            path = _augmenting_path(pattern, members, carried, unfilled)
-            if not path:
-                return False
-            undone = [(moved, source) for (_, source), (moved, _) in pairwise(path)]
-            amount = min(supply, unfilled[path[-1][1]], *(carried[source][moved] for moved, source in undone))
-            for giver, source in path:
-                carried[source][giver] = carried[source].get(giver, 0.0) + amount
-            for moved, source in undone:
-                carried[source][moved] -= amount
-            unfilled[path[-1][1]] -= amount
-            supply -= amount
-        return True
+    sources = {source: node for node, source in enumerate(quotas, SINK + 1)}
+    patterns = dict(enumerate(sizes, SINK + 1 + len(sources)))
+    room: Residuals = [{} for _ in range(1 + len(sources) + len(patterns))]
+    for source, node in sources.items():
+        room[node][SINK], room[SINK][node] = quotas[source], 0.0
+    for node, pattern in patterns.items():
+        for source in members[pattern]:
+            room[node][sources[source]], room[sources[source]][node] = inf, 0.0
 
     for _ in range(max_epochs * STEPS_PER_EPOCH):
-        useful = [pattern for pattern in useful if push(pattern)]
-    arcs = {(pattern, source): words for source, givers in carried.items() for pattern, words in givers.items()}
-    return {arc: words for arc, words in arcs.items() if words > NEGLIGIBLE}
+        supplies = {node: sizes[pattern] / STEPS_PER_EPOCH for node, pattern in patterns.items()}
+        while supplies:
+            supplies = _push_blocking_flow(room, supplies)
+    arcs = ((node, pattern, source) for node, pattern in patterns.items() for source in members[pattern])
+    carried = {(pattern, source): room[sources[source]][node] for node, pattern, source in arcs}
+    return {arc: words for arc, words in carried.items() if words > NEGLIGIBLE}
 
 
-def _augmenting_path(start: Hashable, members: Mapping, carried: Mapping, unfilled: Mapping) -> list[tuple]:
-    """The forward arcs (pattern, source) of a shortest way to an unfilled quota; none if there is no way."""
-    paths = deque([(start, [])])
-    seen_patterns, seen_sources = {start}, set()
-    while paths:
-        pattern, path = paths.popleft()
-        for source in members[pattern]:
-            if unfilled[source] > NEGLIGIBLE:
-                return [*path, (pattern, source)]
-        for source in members[pattern]:
-            if source not in seen_sources:
-                seen_sources.add(source)
-                for giver, words in carried[source].items():
-                    if words > NEGLIGIBLE and giver not in seen_patterns:
-                        seen_patterns.add(giver)
-                        paths.append((giver, [*path, (pattern, source)]))
-    return []
+def _push_blocking_flow(room: Residuals, supplies: dict[int, float]) -> dict[int, float]:
+    """Fill all shortest paths to the sink. Returns what is left of the supplies that had a path at all."""
+    onward, left = _shortest_steps(room), {}
+    for start, supply in supplies.items():
+        path = [start] if start in onward else []
+        while path and supply > NEGLIGIBLE:
+            steps = onward[path[-1]]
+            if path[-1] == SINK:
+                amount = min(supply, *[room[tail][head] for tail, head in pairwise(path)])
+                for tail, head in pairwise(path):
+                    room[tail][head] -= amount
+                    room[head][tail] += amount
+                supply, path = supply - amount, [start]
+            elif not steps:
+                path.pop()
+            elif room[path[-1]][steps[-1]] > NEGLIGIBLE and (steps[-1] == SINK or onward[steps[-1]]):
+                path.append(steps[-1])
+            else:
+                steps.pop()
+        if supply > NEGLIGIBLE and start in onward:
+            left[start] = supply
+    return left
+
+
+def _shortest_steps(room: Residuals) -> dict[int, list[int]]:
+    """For each node that can reach the sink, its neighbours that are one step nearer."""
+    onward, level = {}, {SINK: []}
+    while level:
+        onward |= level
+        nearer, level = level, {}
+        for head in nearer:
+            for tail in room[head]:
+                if tail not in onward and room[tail][head] > NEGLIGIBLE:
+                    level.setdefault(tail, []).append(head)
+    return onward

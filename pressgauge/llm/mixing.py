@@ -2,8 +2,9 @@
 
 Documents are summed by their *pattern*, the set of their sources. A min-cost flow decides how many words each pattern
 gives to each source's quota, with repetition growing ever more costly. Within a pattern, documents stand in a seeded
-order on a loop, and each source takes the next stretch of it. A stretch is stored as two seeded draws, so that
-selecting is a comparison per document: no text is sorted, and a source of any size is spread over all tasks.
+order on a loop, and each source takes the next stretch of it. A stretch is stored as the draw at which it ends and a
+few exceptions, so that selecting is a comparison per document: no text is sorted, and a source of any size is spread
+over all tasks.
 """
 
 import json
@@ -17,13 +18,18 @@ from pressgauge.functions.names import spare_name
 from pressgauge.functions.values import ColumnOrName, as_column
 from pressgauge.llm.columns import record
 from pressgauge.llm.flow import route_words
+from pressgauge.llm.stretch_ends import settle_ends
 from pressgauge.operators.joins import lookup_join
 from pressgauge.operators.network import connected_components
 from pressgauge.operators.ranking import with_positions
 from pressgauge.sources.scratch import materialize, release
 
-# Where each source's stretch ends: after ``epochs`` whole loops and the documents up to ``last_draw``.
-STRETCHES = "array<struct<stop: double, source: string, epochs: int, last_draw: bigint>>"
+# Where each source's stretch ends: after ``epochs`` whole loops and the documents up to ``last_draw``, but for some
+# documents, by their draw, that have been taken another number of times by then.
+STRETCHES = "array<struct<source: string, epochs: int, last_draw: bigint, passes: map<string, int>>>"
+
+# So many documents around each end may be taken out of order to meet the quota.
+NEARBY_DOCUMENTS = 32
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,8 @@ class MixPlan:
         planned = planned.withColumn(stretches, F.from_json(F.coalesce(stretches, F.lit("[]")), STRETCHES))
 
         def add_stretch(taken_for: Column, stretch: Column) -> Column:
-            times_passed = stretch.epochs + F.when(_draw(self.seed) <= stretch.last_draw, 1).otherwise(0)
+            in_order = stretch.epochs + F.when(_draw(self.seed) <= stretch.last_draw, 1).otherwise(0)
+            times_passed = F.coalesce(F.try_element_at(stretch.passes, _draw(self.seed).cast("string")), in_order)
             return F.concat(taken_for, F.array_repeat(stretch.source, times_passed - F.size(taken_for)))
 
         taken = planned.withColumn("taken_for", F.aggregate(stretches, F.array().cast("array<string>"), add_stretch))
@@ -94,8 +101,8 @@ def plan_mix(
     """Plan how often each document is taken, from its ``doc_id``, its array of ``sources`` and its ``size``.
 
     ``targets`` has each ``source`` and its ``target`` in words; those that cannot all be met within ``max_epochs``
-    are met as far as possible. Documents are taken whole, so each end of a stretch is off by at most half of one.
-    The same input gives the same plan however it is partitioned.
+    are met as far as possible. Documents are taken whole. Each stretch ends within 1 % of its words, or as near as the
+    documents around its end allow. The same input gives the same plan however it is partitioned.
 
     Null is a source like any other. A null size is 0. Documents without sources, or whose sources have no target or
     no words, are not taken. Rows of one pattern with the same id, or without one, are taken or left together.
@@ -106,18 +113,34 @@ def plan_mix(
     draws = materialize(draws, "draws")
     patterns = materialize(draws.groupBy("pattern").agg(F.sum("size").alias("pattern_size")), "patterns")
     routes = materialize(_route(patterns, targets, max_epochs), "routes")
+    stretches = materialize(_stretches(draws, routes, max_epochs), "stretches")
+    for table in (draws, patterns, routes):
+        release(table)
+    return MixPlan(stretches, sources, seed)
+
 
-    # A document is within a stretch if its middle is.
-    rests = routes.groupBy("pattern").agg(F.to_json(F.collect_set("rest")).alias("rests"))
+def _stretches(draws: DataFrame, routes: DataFrame, max_epochs: int) -> DataFrame:
+    """Each pattern's ``STRETCHES`` as JSON. In seeded order, a document is within a stretch if its middle is."""
+    rests = routes.groupBy("pattern").agg(F.collect_set("rest").alias("rests"))
     placed = lookup_join(with_positions(draws, ["pattern"], "draw", "size"), rests, ["pattern"], keys_from=draws)
-    within = placed.withColumn("rest", F.explode(F.from_json("rests", "array<double>")))
-    within = within.where(F.col("rows_before") + F.col("size") / 2 < F.col("rest"))
-    ends = within.groupBy("pattern", "rest").agg(F.max("draw").alias("last_draw"))
-
-    stretch = F.struct("stop", "source", "epochs", "last_draw")
-    stretches = routes.join(ends, ["pattern", "rest"], "left").groupBy("pattern")
-    stretches = stretches.agg(F.to_json(F.sort_array(F.collect_list(stretch))).alias("stretches"))
-    return MixPlan(materialize(stretches, "stretches"), sources, seed)
+    placed = placed.withColumn("rest", F.explode("rests"))
+    beyond = F.col("rows_before") + F.col("size") / 2 - F.col("rest")
+    ends = placed.where(beyond < 0).groupBy("pattern", "rest")
+    ends = ends.agg(F.max("draw").alias("last_draw"), F.sum("size").alias("words"))
+
+    nearness = F.row_number().over(Window.partitionBy("pattern", "rest").orderBy(F.abs(beyond), "draw"))
+    nearby = placed.where("size > 0").withColumn("nearness", nearness).where(F.col("nearness") <= NEARBY_DOCUMENTS)
+    nearby = nearby.groupBy("pattern").agg(F.sort_array(F.collect_set(F.struct("draw", "size"))).alias("nearby"))
+
+    @F.arrow_udf("string")
+    def settled(all_stretches: pa.Array, all_nearby: pa.Array) -> pa.Array:
+        patterns = zip(all_stretches, all_nearby)
+        return pa.array([json.dumps(settle_ends(own.as_py(), docs.as_py(), max_epochs)) for own, docs in patterns])
+
+    shortfall = (F.col("rest") - F.zeroifnull("words")).alias("shortfall")
+    in_order = F.sort_array(F.collect_list(F.struct("stop", "source", "epochs", "last_draw", shortfall)))
+    seeded = routes.join(ends, ["pattern", "rest"], "left").groupBy("pattern").agg(in_order.alias("stretches"))
+    return seeded.join(nearby, "pattern").select("pattern", settled("stretches", "nearby").alias("stretches"))
 
 
 def _pattern(sources: Column) -> Column:

@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 from itertools import product
+from math import sumprod
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pressgauge.llm import mixing, queries
-from pressgauge.llm.flow import route_words
+from pressgauge.llm.flow import STEPS_PER_EPOCH, route_words
+from pressgauge.llm.stretch_ends import settle_ends
 from tests.comparing import rows_of
 from tests.llm.corpus import by_id, table, with_clashes
 
@@ -50,6 +53,51 @@ def test_no_other_flow_is_larger_or_as_large_and_cheaper(seed):
     assert found[0] == best[0] and found[1] >= best[1] - 0.02
 
 
+def test_twenty_thousand_overlapping_patterns_fill_their_quotas_evenly():
+    draw, sources = random.Random(1), range(40)
+    members = {pattern: draw.sample(sources, draw.randint(1, 4)) for pattern in range(20_000)}
+    sizes = {pattern: draw.randint(1, 1000) for pattern in members}
+    quotas = {source: draw.choice([1, 2, 5]) * 100_000 for source in sources}
+    given, received = Counter(), Counter()
+    routes = route_words(sizes, members, quotas, 3)
+    for (pattern, source), words in routes.items():
+        given[pattern] += words / sizes[pattern]
+        received[source] += words
+    assert received == pytest.approx(quotas)
+    least_used = {source: min(given[it] for it in members if source in members[it]) for source in sources}
+    assert all(given[pattern] <= least_used[source] + 1.001 / STEPS_PER_EPOCH for pattern, source in routes)
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_a_stretch_ends_as_near_its_quota_as_any_choice_of_whole_documents(seed):
+    draw = random.Random(seed)
+    sizes = [int(20 * draw.paretovariate(0.7)) for _ in range(5)]
+    stop = draw.uniform(0.1, 1) * sum(sizes)
+    stretch = {"stop": stop, "epochs": 0, "last_draw": 1, "shortfall": stop - sum(sizes[:2])}
+    (settled,) = settle_ends([stretch], [{"draw": number, "size": size} for number, size in enumerate(sizes)], 3)
+    taken = sum(size * settled["passes"].get(number, number <= 1) for number, size in enumerate(sizes))
+    nearest = min(abs(sumprod(sizes, copies) - stop) for copies in product(range(4), repeat=5))
+    assert abs(taken - stop) <= nearest + 0.015 * stop
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_every_sample_source_is_within_five_percent_of_its_target(spark, data_dir, scale):
+    sources = queries.source_mix(spark, str(Path(data_dir).with_name(scale))).groupBy("source", "target").sum("taken")
+    assert all(taken == pytest.approx(target, rel=0.05) for _, target, taken in sources.collect())
+
+
+def test_repeated_rows_are_taken_together_and_small_overlaps_never_take_a_copy_back(spark):
+    draw = random.Random(1)
+    rows = [(number, draw.sample("abcd", draw.randint(1, 4)), int(9 * draw.paretovariate(1))) for number in range(80)]
+    docs = table(spark, "doc_id bigint, sources array<string>, size bigint", rows + rows[:20])
+    quota = 0.4 * sum(size for _, _, size in rows)
+    plan = mixing.plan_mix(docs, table(spark, "source string, target double", [(name, quota) for name in "abcd"]))
+    assert plan.assign(docs).select("doc_id", "taken_for").distinct().count() == 80
+    assert [words for _, words in plan.mix(docs).groupBy("taken_for").sum("size").collect()] == [
+        pytest.approx(quota, rel=0.1)
+    ] * 4
+
+
 def test_each_source_comes_near_its_target_within_three_epochs(spark, tmp_path):
     draw = random.Random(1)
     sources = {"": 3, "B": 600, "a": 40, "z": 25, "Ｚ": 90, "𠮷": 200, None: 150}
