@@ -1,23 +1,28 @@
 """Benchmark passages in training documents: found with a suffix automaton of the test items, then removed.
 
 Each task builds the automaton of the broadcast items and streams its documents through it, so the corpus is scanned
-once and never shuffled. A benchmark too large for one automaton is cut into shards of bounded size; each further
-shard costs one more scan, which keeps only its hits.
+once and never shuffled. A benchmark too large for one automaton is cut into shards of bounded size. One more scan then
+finds the few texts that might overlap each further shard, and only those go through its automaton.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.execution import side_by_side
 from pressgauge.functions.names import spare_name
 from pressgauge.llm.columns import record, utf8, with_computed, with_fields
+from pressgauge.llm.screening import find_suspects
 from pressgauge.llm.suffix_automaton import SuffixAutomaton, merge_spans, normalised_words, without_spans
 from pressgauge.operators.joins import ROW_OVERHEAD_BYTES, lookup_join
 from pressgauge.operators.ranking import with_positions
-from pressgauge.sources.scratch import materialize
+from pressgauge.sources.scratch import materialize, release
 
 HITS = "spans: array<array<int>>, item_ids: array<string>"
 SCAN = f"struct<n_words: bigint, n_hit: bigint, {HITS}, remainder: binary>"
@@ -37,12 +42,14 @@ class OverlapLimits:
     """A match counts from ``window`` words on, or if it is a whole item.
 
     A document is contaminated if matches cover at least ``coverage_percent`` of its words. One automaton takes at
-    most ``shard_bytes`` of items plus one item, and about a hundred times that in each Python worker's memory.
+    most ``shard_bytes`` of items plus one item, and about a hundred times that in each Python worker's memory. One scan
+    screens for ``shards_per_screen`` further shards, whose anchors take about a third of their bytes.
     """
 
     window: int = 13
     coverage_percent: int = 5
     shard_bytes: int = 2 * 2**20
+    shards_per_screen: int = 100
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits = OverlapLimits()) -> DataFrame:
@@ -80,25 +87,35 @@ def _scan(docs: DataFrame, benchmark: DataFrame, limits: OverlapLimits) -> tuple
     items = _sharded_items(benchmark, limits.shard_bytes)
     first, *others = sorted(items.agg(F.collect_set("shard")).first()[0]) or [0]
     name, digest, earlier = (spare_name(docs, wanted) for wanted in ("scan", "digest", "earlier"))
-    nothing = F.lit(None).cast(f"array<struct<{HITS}>>")
+    scan = _scanner(_broadcast_shard(items, first), limits.window)
+    if not others:
+        return with_computed(docs, name, scan(utf8("text"), _no_hits())), name
+
+    groups = (_hits(docs, items, shards, limits.window) for shards in batched(others, limits.shards_per_screen))
+    by_text = reduce(DataFrame.union, groups).groupBy("digest").agg(F.collect_list("hits")).toDF(digest, earlier)
+    docs = lookup_join(docs.withColumn(digest, F.sha2("text", 256)), materialize(by_text, "overlaps"), [digest])
+    return with_computed(docs, name, scan(utf8("text"), F.col(earlier))).drop(digest, earlier), name
 
-    def scan(shard: int, earlier_hits: Column) -> Column:
-        return _scanner(items.where(F.col("shard") == shard), limits.window)(utf8("text"), earlier_hits)
+
+def _hits(docs: DataFrame, items: DataFrame, shards: Sequence[int], window: int) -> DataFrame:
+    """The ``digest`` of each distinct text with its ``hits`` in one of the shards, from one scan of the documents."""
+    suspects = find_suspects(docs.select(utf8("text").alias("text")), items.where(F.col("shard").isin(*shards)), window)
 
     def stored_hits(shard: int) -> DataFrame:
-        found = with_computed(docs.select("text"), name, scan(shard, nothing)).where(F.col(name).n_hit > 0)
-        hits = F.struct(f"{name}.spans", f"{name}.item_ids").alias("hits")
-        return materialize(found.select(F.sha2("text", 256).alias(digest), hits).distinct(), "overlaps")
+        own_items, texts = _broadcast_shard(items, shard), suspects.where(F.col("shard") == shard)
+        found = with_computed(texts, "scan", _scanner(own_items, window)("text", _no_hits())).where("scan.n_hit > 0")
+        hits = found.select(F.sha2("text", 256).alias("digest"), F.struct("scan.spans", "scan.item_ids").alias("hits"))
+        stored = materialize(hits, "overlaps")
+        own_items.destroy()
+        return stored
 
-    if not others:
-        return with_computed(docs, name, scan(first, nothing)), name
-    hits = stored_hits(others[0])
-    for shard in others[1:]:
-        hits = hits.union(stored_hits(shard))
-    by_text = hits.groupBy(digest).agg(F.to_json(F.collect_list("hits")).alias(earlier))
-    docs = lookup_join(docs.withColumn(digest, F.sha2("text", 256)), materialize(by_text, "overlaps"), [digest])
-    earlier_hits = F.from_json(earlier, f"array<struct<{HITS}>>")
-    return with_computed(docs, name, scan(first, earlier_hits)).drop(digest, earlier), name
+    stored = side_by_side(docs.sparkSession, *(partial(stored_hits, shard) for shard in shards))
+    release(suspects)
+    return reduce(DataFrame.union, stored)
+
+
+def _no_hits() -> Column:
+    return F.lit(None).cast(f"array<struct<{HITS}>>")
 
 
 def _sharded_items(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
@@ -110,14 +127,19 @@ def _sharded_items(benchmark: DataFrame, shard_bytes: int) -> DataFrame:
     return materialize(placed.select("item_id", "text", F.expr(f"rows_before div {shard_bytes} AS shard")), "items")
 
 
-def _scanner(shard: DataFrame, window: int) -> Callable[[Column, Column], Column]:
-    """A function of a text's bytes and its hits in other shards, which adds the hits in this one."""
-    items = shard.sparkSession.sparkContext.broadcast([(row.item_id, bytes(row.text)) for row in shard.collect()])
+def _broadcast_shard(items: DataFrame, shard: int) -> Broadcast:
+    rows = items.where(F.col("shard") == shard).collect()
+    return items.sparkSession.sparkContext.broadcast([(row.item_id, bytes(row.text)) for row in rows])
+
+
+def _scanner(items: Broadcast, window: int) -> Callable[[Column, Column], Column]:
+    """A function of a text's bytes and its hits in other shards, which adds the hits among these items."""
 
     @F.arrow_udf(SCAN)
     def scan_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        automaton = SuffixAutomaton(items.value, window)
+        automaton = None
         for texts, earlier in batches:
+            automaton = automaton or SuffixAutomaton(items.value, window)
             scans = [_scan_text(automaton, text.as_py(), hits) for text, hits in zip(texts, earlier.to_pylist())]
             yield pa.array(scans, SCAN_IN_ARROW)
 

@@ -6,6 +6,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast
 
 from pressgauge.llm import queries, queries_sql
 from pressgauge.llm.decontamination import OverlapLimits, decontaminate, find_overlaps
@@ -79,6 +80,23 @@ def test_a_benchmark_in_several_shards_gives_the_same_result(spark):
     assert by_id(sharded, "spans", "item_ids", "clean_text") == by_id(whole, "spans", "item_ids", "clean_text")
 
 
+def test_many_shards_cost_two_scans_equal_brute_force_and_leave_one_broadcast(spark, monkeypatch):
+    texts, items = planted_corpus()
+    items += [(200 + size, " ".join(texts[-size].split()[2 : 2 + size])) for size in range(1, 14)]
+    rows_read, sent, destroyed = spark.sparkContext.accumulator(0), [], []
+    broadcast, destroy = spark.sparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shard: destroyed.append(shard) or destroy(shard))
+    docs = documents(spark, texts)
+    docs = docs.mapInArrow(lambda batches: (rows_read.add(len(batch)) or batch for batch in batches), docs.schema)
+
+    found = find_overlaps(docs, table(spark, BENCHMARK, items), OverlapLimits(shard_bytes=250))
+
+    expected = [(size, len(hit), ids) for size, hit, ids in (brute_force(text, items) for text in texts)]
+    assert by_id(found, "n_words", "n_hit", "item_ids") == expected
+    assert rows_read.value == 2 * len(texts) and len(sent) - 1 == len(destroyed) >= 8
+
+
 def test_a_document_goes_from_the_coverage_limit_on_and_else_loses_the_passage(spark):
     benchmark = table(spark, BENCHMARK, [(1, "Qué hora es?")])
     docs = with_clashes(documents(spark, [None, "", "(Qué, HORA es)" + " w" * 57, "(Qué, HORA es)" + " w" * 58]))
