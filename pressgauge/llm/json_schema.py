@@ -1,69 +1,90 @@
-"""Canonical JSON and JSON Schema validation as native column expressions.
+"""JSON Schema validation as a native column expression.
 
-These keywords are checked, at any depth: ``type``, ``enum``, ``const``, ``required``, ``properties``,
-``additionalProperties``, ``items``, ``uniqueItems``, and the bounds on numbers and on the sizes of strings and arrays.
-``$ref`` is followed to the root or to one of its ``$defs`` or ``definitions``. Of ``anyOf`` and ``oneOf``, the value
-must meet the branch that its type singles out; where its type suits several, it passes. Other keywords are ignored.
+The ``CHECKED`` keywords are enforced at any depth, and references are followed within the schema. ``ANNOTATIONS`` and
+extensions that begin with ``x-`` constrain nothing. Any other keyword that applies to a value is reported as
+unchecked, so a value is never called valid on trust. Patterns are Java's regular expressions.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pressgauge.llm.columns import count_characters, let, record
+from pressgauge.llm.json_text import json_value
 
-PENDING = "array<struct<path: string, value: variant, schema: variant>>"
+CHECKED = (
+    "type enum const minimum maximum exclusiveMinimum exclusiveMaximum multipleOf minLength maxLength pattern items "
+    "prefixItems minItems maxItems uniqueItems properties additionalProperties required minProperties maxProperties "
+    "allOf anyOf oneOf not $ref"
+).split()
+ANNOTATIONS = (
+    "$schema $id $comment $defs definitions title description default examples format deprecated readOnly writeOnly"
+).split()
 
-# The keywords that hand a value on to another schema, and the name in a reference to a definition.
-REDIRECTION = r'"(?:\$ref|anyOf|oneOf)"'
-DEFINITION = r"\A#/(?:\$defs|definitions)/(.+)"
+# The keywords whose branches are on *trial*, and how many of the branches a value must and may meet.
+TRIALS = {"anyOf": (1, None), "oneOf": (1, 1), "not": (0, 0)}
 
+# The keywords that hand a value on to another schema.
+REDIRECTION = r'"(?:\$ref|allOf|anyOf|oneOf|not)"'
 
-def canonical_json(text: Column) -> Column:
-    """The same JSON value with sorted keys at every depth and no white space; null if invalid or a key repeats."""
-    return F.to_json(F.try_parse_json(text))
-
-
-def json_string(text: Column) -> Column:
-    """The text as a JSON string, or ``null``."""
-    return let(F.to_json(F.array(text)), lambda array: array.substr(F.lit(2), F.length(array) - 2))
+# A value to be held against a schema, in a branch of some trial or else outright, after following some references.
+NODE = "struct<path: string, value: variant, schema: variant, trial: string, branch: int, refs: array<string>>"
+PENDING = f"array<{NODE}>"
+FAILURE = "struct<trial: string, branch: int, message: string>"
+OPEN_TRIALS = f"array<struct<name: string, size: int, least: int, most: int, failure: {FAILURE}>>"
+OUTRIGHT = ""
 
 
 def violations(value: Column, schema: Column) -> Column:
     """What is wrong with a JSON text under a schema's text, as ``keyword at path``; nothing if either is invalid.
 
     The value is walked one step at a time. It cannot be deeper than it has opening brackets, and at each depth it is
-    redirected at most once by each such keyword, so the walk ends even if references form a circle.
+    redirected at most once by each such keyword, so the walk ends even if references form a circle. A failure within
+    a trial only counts against its branch. The trials are decided afterwards, innermost first.
     """
 
-    def follow(node: Column) -> Column:
-        return F.concat(_parts(node), _redirected(node, root.schema))
+    def walk(root: Column) -> Column:
+        def check_step(state: Column, step: Column) -> Column:
+            def follow(node: Column, place: Column) -> Column:
+                return F.concat(_parts(node), _referred(node, root.schema), _branches(node, step, place))
+
+            pending = F.flatten(F.transform(state.pending, follow))
+            failures = F.flatten(F.transform(state.pending, lambda node: _failures(node, root)))
+            trials = F.flatten(F.transform(state.pending, lambda node, place: _trials(node, step, place)))
+            advanced = record(
+                pending=pending, failures=F.concat(state.failures, failures), trials=F.concat(trials, state.trials)
+            )
+            return F.when(F.size(state.pending) > 0, advanced).otherwise(state)
 
-    def check_step(state: Column, _: Column) -> Column:
-        found = F.array_union(state.found, F.flatten(F.transform(state.pending, _own_violations)))
-        advanced = record(pending=F.flatten(F.transform(state.pending, follow)), found=found)
-        return F.when(F.size(state.pending) > 0, advanced).otherwise(state)
+        def conclude(state: Column) -> Column:
+            failures = F.aggregate(state.trials, state.failures, _decide)
+            return F.array_distinct(F.filter(failures, lambda failure: failure.trial == OUTRIGHT).message)
+
+        readable = F.filter(F.array(root), lambda node: node.value.isNotNull() & node.schema.isNotNull())
+        nothing = {"failures": F.array().cast(f"array<{FAILURE}>"), "trials": F.array().cast(OPEN_TRIALS)}
+        start = record(pending=readable.cast(PENDING), **nothing)
+        return F.aggregate(F.sequence(F.lit(1), steps), start, check_step, conclude)
 
-    root = record(path=F.lit("$"), value=F.try_parse_json(value), schema=F.try_parse_json(schema))
-    start = record(pending=F.array(root).cast(PENDING), found=F.array().cast("array<string>"))
     depths = 1 + count_characters(value, r"{\[").cast("bigint")
     steps = F.coalesce(depths * (1 + F.regexp_count(schema, F.lit(REDIRECTION))), F.lit(1))
-    return F.aggregate(F.sequence(F.lit(1), steps), start, check_step, lambda state: state.found)
+    outright = {"trial": F.lit(OUTRIGHT), "branch": F.lit(0), "refs": F.array().cast("array<string>")}
+    return let(record(path=F.lit("$"), value=json_value(value), schema=json_value(schema), **outright), walk)
 
 
 def _keyword(node: Column, name: str, kind: str = "variant") -> Column:
     return F.try_variant_get(node.schema, f"$.{name}", kind)
 
 
-def _value_as(node: Column, kind: str) -> Column:
-    return F.try_variant_get(node.value, "$", kind)
+def _as(variant: Column, kind: str) -> Column:
+    return F.try_variant_get(variant, "$", kind)
 
 
-def _type_names(node: Column, spelled: Column) -> Column:
-    """The schema types that the value has. A whole number has two."""
+def _type_names(value: Column, spelled: Column) -> Column:
+    """The schema types that the value has. A whole number has two. Spark spells a vast number as a string."""
     first = spelled.substr(1, 1)
-    name = F.when(first == "{", "object").when(first == "[", "array").when(first == '"', "string")
-    name = name.when(first.isin("t", "f"), "boolean").when(first == "n", "null").when(first.isNotNull(), "number")
-    is_whole = (name == "number") & (_value_as(node, "double") % 1 == 0)
+    is_string = (first == '"') & (F.schema_of_variant(value) == "STRING")
+    name = F.when(first == "{", "object").when(first == "[", "array").when(is_string, "string")
+    name = name.when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number")
+    is_whole = (name == "number") & (F.rint(_as(value, "double")) == _as(value, "double"))
     return F.when(is_whole, F.lit(["number", "integer"])).otherwise(F.array(name))
 
 
@@ -72,72 +93,177 @@ def _has_wrong_type(node: Column, types: Column) -> Column:
     return F.arrays_overlap(types, allowed).eqNullSafe(False)
 
 
-def _suitable_branches(node: Column, union: str) -> Column:
-    """The branches of the union that allow the value's type; null if the schema has no such union."""
-    types = _type_names(node, F.to_json(node.value))
-    return F.filter(_keyword(node, union, "array<variant>"), lambda it: ~_has_wrong_type(record(schema=it), types))
-
-
 def _spelled(values: Column) -> Column:
     return F.transform(values, lambda value: F.to_json(value))
 
 
-def _own_violations(node: Column) -> Column:
+def _failures(node: Column, root: Column) -> Column:
+    """What the value breaks of this schema's own keywords. A fault of the schema counts outright, even on trial."""
+
     def check(spelled: Column, types: Column) -> Column:
-        number = F.when(types[0] == "number", _value_as(node, "double"))
-        length = F.when(types[0] == "string", F.length(_value_as(node, "string")))
-        nb_items = F.when(types[0] == "array", F.json_array_length(spelled))
-        nb_different = F.size(F.array_distinct(_spelled(_value_as(node, "array<variant>"))))
-        broken = {
-            "additionalProperties": F.to_json(node.schema) == "false",
-            "type": _has_wrong_type(node, types),
-            "anyOf": F.array_size(_suitable_branches(node, "anyOf")) == 0,
-            "oneOf": F.array_size(_suitable_branches(node, "oneOf")) == 0,
-            "enum": ~F.array_contains(_spelled(_keyword(node, "enum", "array<variant>")), spelled),
-            "const": F.to_json(_keyword(node, "const")) != spelled,
-            "minimum": number < _keyword(node, "minimum", "double"),
-            "maximum": number > _keyword(node, "maximum", "double"),
-            "exclusiveMinimum": number <= _keyword(node, "exclusiveMinimum", "string").try_cast("double"),
-            "exclusiveMaximum": number >= _keyword(node, "exclusiveMaximum", "string").try_cast("double"),
-            "minLength": length < _keyword(node, "minLength", "int"),
-            "maxLength": length > _keyword(node, "maxLength", "int"),
-            "minItems": nb_items < _keyword(node, "minItems", "int"),
-            "maxItems": nb_items > _keyword(node, "maxItems", "int"),
-            "uniqueItems": nb_items > F.when(_keyword(node, "uniqueItems", "boolean"), nb_different),
-        }
-        own = F.array(*(F.when(test, F.concat(F.lit(f"{name} at "), node.path)) for name, test in broken.items()))
         absent = F.array_except(_keyword(node, "required", "array<string>"), F.json_object_keys(spelled))
         absent = F.transform(absent, lambda key: F.format_string("required at %s.%s", node.path, key))
-        return F.concat(F.filter(own, lambda violation: violation.isNotNull()), F.coalesce(absent, F.array()))
-
-    return let(F.to_json(node.value), lambda text: let(_type_names(node, text), lambda types: check(text, types)))
+        return F.concat(located(_names_of(_broken(node, spelled, types))), F.coalesce(absent, F.array()))
+
+    def located(keywords: Column) -> Column:
+        return F.transform(keywords, lambda keyword: F.concat(keyword, F.lit(" at "), node.path))
+
+    unknown = F.filter(
+        F.coalesce(F.map_keys(_as(node.schema, "map<string, variant>")), F.array()),
+        lambda name: ~name.isin(CHECKED + ANNOTATIONS) & ~name.startswith("x-"),
+    )
+    unusable = {
+        "$ref": F.isnotnull(_keyword(node, "$ref")) & F.isnull(_target(node, root.schema)),
+        "pattern": F.isnotnull(_keyword(node, "pattern")) & F.isnull(_pattern(node)),
+    }
+    unchecked = F.transform(F.concat(unknown, _names_of(unusable)), lambda name: F.concat(F.lit("unchecked "), name))
+    own = let(F.to_json(node.value), lambda text: let(_type_names(node.value, text), lambda types: check(text, types)))
+    return F.concat(
+        F.transform(own, lambda message: record(trial=node.trial, branch=node.branch, message=message)),
+        F.transform(located(unchecked), lambda it: record(trial=F.lit(OUTRIGHT), branch=F.lit(0), message=it)),
+    )
+
+
+def _names_of(tests: dict[str, Column]) -> Column:
+    return F.filter(F.array(*(F.when(test, name) for name, test in tests.items())), lambda name: name.isNotNull())
+
+
+def _broken(node: Column, spelled: Column, types: Column) -> dict[str, Column]:
+    def limit(name: str, kind: str = "double") -> Column:
+        return _keyword(node, name, "string").try_cast(kind)
+
+    def strict_limit(name: str, plain: str) -> Column:
+        """Older schemas give the plain limit, and ``true`` here."""
+        return F.when(_keyword(node, name, "string") == "true", limit(plain)).otherwise(limit(name))
+
+    number = F.when(types[0] == "number", _as(node.value, "double"))
+    string = F.when(types[0] == "string", _as(node.value, "string"))
+    nb_items = F.when(types[0] == "array", F.json_array_length(spelled))
+    nb_members = F.array_size(F.json_object_keys(spelled))
+    nb_different = F.size(F.array_distinct(_spelled(_as(node.value, "array<variant>"))))
+    remainders = (F.try_mod(spelled.try_cast(kind), limit("multipleOf", kind)) for kind in ("decimal(38,18)", "double"))
+    return {
+        "additionalProperties": ~_as(node.schema, "boolean"),
+        "type": _has_wrong_type(node, types),
+        "enum": ~F.array_contains(_spelled(_keyword(node, "enum", "array<variant>")), spelled),
+        "const": F.to_json(_keyword(node, "const")) != spelled,
+        "minimum": limit("minimum") > number,
+        "maximum": limit("maximum") < number,
+        "exclusiveMinimum": strict_limit("exclusiveMinimum", "minimum") >= number,
+        "exclusiveMaximum": strict_limit("exclusiveMaximum", "maximum") <= number,
+        "multipleOf": F.coalesce(*remainders) != 0,
+        "minLength": limit("minLength") > F.length(string),
+        "maxLength": limit("maxLength") < F.length(string),
+        "pattern": ~F.regexp_like(string, _pattern(node)),
+        "minItems": limit("minItems") > nb_items,
+        "maxItems": limit("maxItems") < nb_items,
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), nb_different) < nb_items,
+        "minProperties": limit("minProperties") > nb_members,
+        "maxProperties": limit("maxProperties") < nb_members,
+    }
+
+
+def _pattern(node: Column) -> Column:
+    """The schema's pattern, if it compiles. Matching one that does not would fail the whole job."""
+    pattern = _keyword(node, "pattern", "string")
+    return F.when(pattern.isNotNull(), F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern))
+
+
+def _target(node: Column, root_schema: Column) -> Column:
+    """The part of the root schema that the node's reference points to; null if there is none."""
+
+    def descend(schema: Column, escaped: Column) -> Column:
+        key = F.replace(F.replace(escaped, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        member = F.try_element_at(_as(schema, "map<string, variant>"), key)
+        return F.coalesce(member, F.get(_as(schema, "array<variant>"), key.try_cast("int")))
+
+    steps = F.split(_keyword(node, "$ref", "string"), "/")
+    return F.when(steps[0] == "#", F.aggregate(F.slice(steps, 2, F.size(steps)), root_schema, descend))
+
+
+def _changed(node: Column, **fields: Column) -> Column:
+    return record(**{name: node[name] for name in ("path", "value", "schema", "trial", "branch", "refs")} | fields)
+
+
+def _with_schemas(*alternatives: Column) -> Column:
+    return F.filter(F.coalesce(*alternatives, F.array().cast(PENDING)), lambda node: node.schema.isNotNull())
 
 
 def _parts(node: Column) -> Column:
     """The members or elements of the value that the schema says something about."""
 
+    def part(path: Column, value: Column, schema: Column) -> Column:
+        return _changed(node, path=path, value=value, schema=schema, refs=F.array().cast("array<string>"))
+
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", "map<string, variant>"), entry.key)
         schema = F.coalesce(declared, _keyword(node, "additionalProperties"))
-        return record(path=F.concat_ws(".", node.path, entry.key), value=entry.value, schema=schema)
+        return part(F.concat_ws(".", node.path, entry.key), entry.value, schema)
 
     def element(value: Column, index: Column) -> Column:
-        return record(path=F.format_string("%s[%d]", node.path, index), value=value, schema=_keyword(node, "items"))
+        by_place = F.coalesce(*(_keyword(node, name, "array<variant>") for name in ("prefixItems", "items")))
+        schema = F.coalesce(F.get(by_place, index), _keyword(node, "items"))
+        return part(F.format_string("%s[%d]", node.path, index), value, schema)
+
+    members = F.transform(F.map_entries(_as(node.value, "map<string, variant>")), member)
+    return _with_schemas(members, F.transform(_as(node.value, "array<variant>"), element))
+
+
+def _referred(node: Column, root_schema: Column) -> Column:
+    """The same value under the schema that a reference names, unless it has come by that reference already."""
+    reference = _keyword(node, "$ref", "string")
+    followed = _changed(node, schema=_target(node, root_schema), refs=F.concat(node.refs, F.array(reference)))
+    return _with_schemas(F.when(~F.array_contains(node.refs, reference), F.array(followed)))
+
+
+def _contenders(node: Column, keyword: str) -> Column:
+    """The branches of a trial that allow the value's type; null if the schema has no such keyword."""
+    if keyword == "not":
+        return F.when(F.isnotnull(_keyword(node, keyword)), F.array(_keyword(node, keyword)))
+    types = _type_names(node.value, F.to_json(node.value))
+    return F.filter(_keyword(node, keyword, "array<variant>"), lambda it: ~_has_wrong_type(record(schema=it), types))
+
+
+def _is_contested(contenders: Column, keyword: str) -> Column:
+    """A union that leaves one branch needs no trial, and so can say what the value breaks of that branch."""
+    return F.array_size(contenders) != TRIALS[keyword][0]
+
+
+def _branches(node: Column, *place: Column) -> Column:
+    """The same value under each branch of ``allOf`` and of the trials."""
+
+    def tried(keyword: str) -> Column:
+        def under_each(schemas: Column) -> Column:
+            trial = F.concat_ws(" ", F.lit(keyword), *place)
+            on_trial = F.transform(schemas, lambda it, number: _changed(node, schema=it, trial=trial, branch=number))
+            return F.when(_is_contested(schemas, keyword), on_trial).otherwise(binding(schemas))
+
+        return let(_contenders(node, keyword), under_each)
+
+    def binding(schemas: Column) -> Column:
+        return F.transform(schemas, lambda schema: _changed(node, schema=schema))
+
+    return F.concat(*map(_with_schemas, [binding(_keyword(node, "allOf", "array<variant>")), *map(tried, TRIALS)]))
+
+
+def _trials(node: Column, *place: Column) -> Column:
+    """The trials that the node opens, each with the failure that stands if it is lost."""
 
-    members = F.transform(F.map_entries(_value_as(node, "map<string, variant>")), member)
-    elements = F.transform(_value_as(node, "array<variant>"), element)
-    return F.filter(F.coalesce(members, elements, F.array().cast(PENDING)), lambda part: part.schema.isNotNull())
+    def opened(keyword: str) -> Column:
+        def describe(schemas: Column) -> Column:
+            least, most = (F.lit(bound).cast("int") for bound in TRIALS[keyword])
+            failure = record(trial=node.trial, branch=node.branch, message=F.concat(F.lit(f"{keyword} at "), node.path))
+            name = F.concat_ws(" ", F.lit(keyword), *place)
+            trial = record(name=name, size=F.size(schemas), least=least, most=most, failure=failure)
+            return F.when(_is_contested(schemas, keyword), trial)
 
+        return let(_contenders(node, keyword), describe)
 
-def _redirected(node: Column, root: Column) -> Column:
-    """The same value under the schema that a reference names or a union leaves for it, if there is one."""
+    return F.filter(F.array(*map(opened, TRIALS)), lambda trial: trial.isNotNull())
 
-    def target(reference: Column) -> Column:
-        tables = (_keyword(record(schema=root), name, "map<string, variant>") for name in ("$defs", "definitions"))
-        defined = F.try_element_at(F.coalesce(*tables), F.regexp_extract(reference, DEFINITION, 1))
-        return F.when(reference == "#", root).when(reference.isNotNull(), defined)
 
-    branches = F.coalesce(_suitable_branches(node, "anyOf"), _suitable_branches(node, "oneOf"))
-    only_branch = let(branches, lambda suitable: F.when(F.array_size(suitable) == 1, suitable[0]))
-    schema = F.coalesce(let(_keyword(node, "$ref", "string"), target), only_branch)
-    return F.filter(F.array(node.withField("schema", schema)), lambda it: it.schema.isNotNull())
+def _decide(failures: Column, trial: Column) -> Column:
+    failed = F.array_distinct(F.filter(failures, lambda failure: failure.trial == trial["name"]).branch)
+    passed = trial["size"] - F.size(failed)
+    is_lost = (passed < trial.least) | (passed > trial.most)
+    return F.when(is_lost, F.concat(failures, F.array(trial.failure))).otherwise(failures)

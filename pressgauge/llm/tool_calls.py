@@ -2,20 +2,22 @@
 
 A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may make ``tool_calls``, an array of (id, name,
 arguments as JSON text), or be the result of the call in its ``tool_call_id``. Arguments use another call's result by
-naming it, as in ``"${call_1}"`` or ``"${call_1.city}"``. Logs hold results in the order in which they arrived; for
-training, each call must follow the results that it uses, and each result its call.
+naming it, as in ``"${call_1}"`` or ``"${call_1.city}"``; what names no call of the chat, as ``${HOME}``, is just text.
+Logs hold results in the order in which they arrived. For training, each call must follow the results that it uses, and
+each result its call.
 
 Calls and results meet in hash joins on their id. Texts are shuffled once, into their transcripts; results twice.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.functions.values import row_digest
 from pressgauge.llm.columns import let, record, with_computed
-from pressgauge.llm.json_schema import canonical_json, json_string, violations
+from pressgauge.llm.json_schema import violations
+from pressgauge.llm.json_text import canonical_json, json_string
 from pressgauge.operators.joins import lookup_join
+from pressgauge.operators.ranking import with_positions
 from pressgauge.sources.scratch import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string>>"
@@ -25,25 +27,17 @@ REFERENCE = r"\$\{([^${}.]++)[^${}]*+\}"
 PLACE = ["turn", "digest", "wave", "step", "position"]
 MESSAGE_STEP, CALL_STEP, RESULT_STEP = range(3)
 
-
-@dataclass(frozen=True)
-class TranscriptSize:
-    """A row holds ``turns`` turn numbers of a chat, so that no chat, however long, gathers in one place.
-
-    Where more than ``messages`` messages share those numbers, each turn has rows of its own, of about so many.
-    """
-
-    turns: int = 512
-    messages: int = 2048
+# A row holds so many items of a chat, so that no chat, however long, gathers in one place.
+PART_ITEMS = 2048
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame, size: TranscriptSize = TranscriptSize()) -> DataFrame:
-    """One row per ``conv_id``, ``first_turn`` and ``part``, which is one per chat of ordinary length.
+def link_tool_calls(messages: DataFrame, tools: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
+    """One row per ``conv_id`` and ``part``: a chat's items in order, cut after every ``part_items`` into ``n_parts``.
 
     ``tools`` has each tool's ``name`` and its ``parameters`` as JSON Schema text. ``transcript`` is a JSON array of
     messages, calls and results with sorted keys and no white space. A message's calls follow it in waves: those
     that need no other, their results, those that need only these, and so on. ``n_messages``, ``n_calls`` and
-    ``n_results`` count the items, ``problems`` lists what is wrong, and ``valid`` says that nothing is.
+    ``n_results`` count the part's items and ``problems`` lists their faults. A chat is ``valid`` if no part has any.
 
     Nothing faulty is dropped. Calls on or behind a cycle form the last wave. Unreadable arguments are kept as a
     string. Of calls or results that share an id the first ones are linked, and other results stay where they
@@ -60,7 +54,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, size: TranscriptSize
     items = _items(messages.where(~is_result), MESSAGE_STEP, spoken)
     for others in (_call_items(calls, tools), _result_items(results, links), _link_problems(calls, links)):
         items = items.unionByName(others)
-    return _transcripts(items, messages, size)
+    return _transcripts(items, messages, part_items)
 
 
 def _standardised(messages: DataFrame) -> DataFrame:
@@ -78,7 +72,7 @@ def _standardised(messages: DataFrame) -> DataFrame:
         calls.cast(TOOL_CALLS).alias("calls"),
         call_id.cast("string").alias("call_id"),
     )
-    digest = F.xxhash64("role", "text", "calls", "call_id")
+    digest = row_digest("role", "text", "to_json(calls)", "call_id")
     return rows.withColumns({"digest": digest, "wave": F.lit(-1), "position": F.lit(0)})
 
 
@@ -164,8 +158,8 @@ def _link_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
     unpaired = _items(links.select("*", "call.*"), CALL_STEP, F.lit(None), flags)
 
     sources = links.select("chat", F.col("call_id").alias("need"), F.col("call").alias("source"))
-    uses = calls.withColumn("need", F.explode("needs")).join(sources.hint("shuffle_hash"), ["chat", "need"], "left")
-    flags = _flags(unknown_reference=F.col("source").isNull(), forward_reference=F.col("source.turn") > F.col("turn"))
+    uses = calls.withColumn("need", F.explode("needs")).join(sources.hint("shuffle_hash"), ["chat", "need"])
+    flags = _flags(forward_reference=F.col("source.turn") > F.col("turn"))
     return unpaired.unionByName(_items(uses, CALL_STEP, F.lit(None), flags)).where(F.size("problems") > 0)
 
 
@@ -185,14 +179,31 @@ def _items(rows: DataFrame, step: int, item: Column, problems: Column | None = N
     return rows.withColumns(columns).select("chat", *PLACE, "item", "problems")
 
 
-def _transcripts(items: DataFrame, messages: DataFrame, size: TranscriptSize) -> DataFrame:
-    span = record(chat=F.col("chat"), first_turn=F.col("turn") - F.pmod("turn", F.lit(size.turns))).alias("span")
-    crowded = messages.groupBy(span).count().where(F.col("count") > size.messages)
-    items = lookup_join(items.withColumn("span", span), materialize(crowded, "chats"), ["span"])
-    first_turn = F.when(F.col("count").isNull(), F.col("span.first_turn")).otherwise(F.col("turn"))
-    part = F.zeroifnull(F.pmod("digest", F.ceil(F.col("count") / size.messages)))
+def _transcripts(items: DataFrame, messages: DataFrame, part_items: int) -> DataFrame:
+    """A chat with no more rows and calls than a part holds is one part, and so need not have its items numbered."""
+    sizes = messages.groupBy("chat").agg(F.sum(1 + F.zeroifnull(F.array_size("calls"))).alias("most_items"))
+    long_chats = materialize(sizes.where(F.col("most_items") > part_items), "chats")
+    in_one_part = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint"), "faulty": F.lit(False)}
+    if long_chats.isEmpty():
+        return _gathered(items.withColumns(in_one_part))
+    marked = lookup_join(items, long_chats, ["chat"], keys_from=messages)
+    short = marked.where(F.isnull("most_items")).withColumns(in_one_part)
+    return _gathered(short).union(_gathered(_in_parts(marked.where(F.isnotnull("most_items")), part_items)))
+
+
+def _in_parts(items: DataFrame, part_items: int) -> DataFrame:
+    """Each item once, with its ``part``, its chat's ``n_parts`` and whether anything in that chat is ``faulty``."""
+    distinct = items.groupBy("chat", F.struct(*PLACE).alias("place"))
+    distinct = distinct.agg(F.max("item").alias("item"), F.flatten(F.collect_set("problems")).alias("problems"))
+    distinct = materialize(distinct, "items")
+    verdicts = distinct.groupBy("chat").agg(F.bool_or(F.size("problems") > 0).alias("faulty"))
+    numbered = lookup_join(with_positions(distinct, ["chat"], "place"), verdicts, ["chat"], keys_from=distinct)
+    parts = (f"rows_before div {part_items} AS part", f"(group_rows - 1) div {part_items} + 1 AS n_parts")
+    return numbered.selectExpr("chat", "place.*", "item", "problems", "faulty", *parts)
+
 
-    grouped = items.groupBy(F.col("chat.conv_id").alias("conv_id"), first_turn.alias("first_turn"), part.alias("part"))
+def _gathered(items: DataFrame) -> DataFrame:
+    grouped = items.groupBy(F.col("chat.conv_id").alias("conv_id"), "part", "n_parts", "faulty")
     gathered = grouped.agg(F.sort_array(F.collect_set(F.struct(*PLACE, "item", "problems"))).alias("items"))
     problems = F.sort_array(F.array_distinct(F.flatten("items.problems")))
 
@@ -200,6 +211,6 @@ def _transcripts(items: DataFrame, messages: DataFrame, size: TranscriptSize) ->
         return F.size(F.filter("items", lambda it: (it.step == step) & it.item.isNotNull())).cast("bigint")
 
     results = {"n_messages": count(MESSAGE_STEP), "n_calls": count(CALL_STEP), "n_results": count(RESULT_STEP)}
-    results |= {"valid": F.size(problems) == 0, "problems": problems}
+    results |= {"valid": (F.size(problems) == 0) & ~F.col("faulty"), "problems": problems}
     results["transcript"] = F.concat(F.lit("["), F.array_join("items.item", ","), F.lit("]"))
-    return gathered.withColumns(results).drop("items")
+    return gathered.withColumns(results).drop("items", "faulty")

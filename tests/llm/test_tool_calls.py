@@ -2,12 +2,16 @@
 
 import json
 import random
+from decimal import Decimal
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
 
+from pressgauge.llm import queries
 from pressgauge.llm.json_schema import violations
-from pressgauge.llm.tool_calls import TOOL_CALLS, TranscriptSize, link_tool_calls
+from pressgauge.llm.json_text import canonical_json
+from pressgauge.llm.tool_calls import TOOL_CALLS, link_tool_calls
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table, with_clashes
 
 MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls {TOOL_CALLS}, tool_call_id string"
@@ -83,7 +87,25 @@ def test_unions_references_and_further_bounds_are_checked(spark):
         ({"type": "array", "items": {"$ref": "#"}}, [[[[], 1]]], ["type at $[0][0][1]"]),
         ({"$ref": "#/definitions/a", "definitions": {"a": {"type": "string"}}}, 1, ["type at $"]),
         ({"$ref": "#", "type": "string"}, 1, ["type at $"]),
-        ({"$ref": "#/$defs/gone"}, 1, []),
+        ({"$ref": "#/$defs/gone"}, 1, ["unchecked $ref at $"]),
+        ({"allOf": [{"$ref": "#"}, {"$ref": "#"}, {"minimum": 2}]}, 1, ["minimum at $"]),
+        ({"allOf": [{"type": "string"}], "items": {"$ref": "#/allOf/0"}}, [1], ["type at $", "type at $[0]"]),
+        ({"pattern": "^[a-z]+$"}, "ab", []),
+        ({"pattern": "^[a-z]+$"}, "a1", ["pattern at $"]),
+        ({"pattern": "("}, "a", ["unchecked pattern at $"]),
+        ({"multipleOf": 0.1}, 0.3, []),
+        ({"multipleOf": 5}, 12, ["multipleOf at $"]),
+        ({"minimum": 0, "exclusiveMinimum": True}, 0, ["exclusiveMinimum at $"]),
+        ({"anyOf": [{"required": ["a"]}, {"required": ["b"]}]}, {"b": 1}, []),
+        ({"anyOf": [{"required": ["a"]}, {"required": ["b"]}]}, {"c": 1}, ["anyOf at $"]),
+        (either, 12, ["oneOf at $"]),
+        ({"not": either}, 12, []),
+        ({"not": either}, 3, ["not at $"]),
+        ({"anyOf": [{"items": either}, {"maxItems": 1}]}, [3, 12], ["anyOf at $"]),
+        ({"prefixItems": [{"const": 1}], "items": {"const": 2}}, [1, 2, 1], ["const at $[2]"]),
+        ({"maxProperties": 1, "title": "t", "x-order": 1}, {"a": 1, "b": 2}, ["maxProperties at $"]),
+        ({"anyOf": [{}, {"contains": {}}]}, [], ["unchecked contains at $"]),
+        ({"enum": [10**16]}, 1e16, []),
     ]
     rows = [(at, json.dumps(schema), json.dumps(value)) for at, (schema, value, _) in enumerate(cases)]
     pairs = table(spark, "doc_id bigint, rules string, text string", rows)
@@ -91,6 +113,67 @@ def test_unions_references_and_further_bounds_are_checked(spark):
     assert by_id(checked, "found") == [expected for _, _, expected in cases]
 
 
+def test_equal_numbers_have_one_spelling_and_lose_no_digit(spark):
+    draw = random.Random(1)
+    exponents = ["", "e2", "E-2", "e+0", "e999", "e-60"]
+    parts = [["", "-"], ["0", "1", "100", "7" * 42], ["", ".0", ".50", ".001"], exponents]
+    numbers = ["".join(map(draw.choice, parts)) for _ in range(300)]
+    texts = [f'{{"b": "1e2 \\" 3", "a": [{number}, true]}}' for number in numbers] + numbers + ["01e2", "[1e]"]
+    *spelled, bad, worse = by_id(documents(spark, texts).withColumn("json", canonical_json(F.col("text"))), "json")
+    assert spelled[:300] == [f'{{"a":[{number},true],"b":"1e2 \\" 3"}}' for number in spelled[300:]]
+    assert list(map(Decimal, spelled[300:])) == list(map(Decimal, numbers)) and bad is worse is None
+    assert len(set(spelled[300:])) == len(set(map(Decimal, numbers))) and {"100", "1e999", "0.01"} <= set(spelled)
+
+
+def plain_transcript(rows: list[tuple]) -> tuple[list[tuple], set[str]]:
+    """The (type, id or text) of each item in order and the problems, for messages with distinct turns and call ids."""
+    turns = {call["id"]: turn for _, turn, _, _, calls, _ in rows for call in calls or ()}
+    answered, items, problems = {row[5] for row in rows}, [], set()
+    for _, turn, role, text, calls, call_id in sorted(rows):
+        if role != "tool":
+            items.append(("message", text))
+        elif call_id not in turns:
+            items.append(("tool_result", call_id))
+            problems.add(f"{call_id}: orphan result")
+        waiting = {call["id"]: {name for name in turns if f"${{{name}}}" in call["arguments"]} for call in calls or ()}
+        problems |= {f"{own}: forward reference" for own in waiting if any(turns[it] > turn for it in waiting[own])}
+        problems |= {f"{own}: missing result" for own in waiting.keys() - answered}
+        while waiting:
+            wave = [own for own, needs in waiting.items() if not needs & waiting.keys()]
+            if not wave:
+                wave = list(waiting)
+                problems |= {f"{own}: dependency cycle" for own in wave}
+            items += [("tool_call", own) for own in wave] + [("tool_result", own) for own in wave if own in answered]
+            waiting = {own: needs for own, needs in waiting.items() if own not in wave}
+    return items, problems
+
+
+def test_random_chats_equal_a_plain_linker_and_are_cut_by_their_length_alone(spark, tools):
+    draw, chats, names = random.Random(1), {}, [*"abcdefg", "HOME"]
+    for chat in range(120):
+        turns, ids = iter(draw.sample(range(-600, 600), 20)), draw.sample(names[:-1], draw.randint(0, 6))
+        calls = [(own, "any", json.dumps([f"echo ${{{it}}}" for it in names if draw.random() < 0.15])) for own in ids]
+        chats[chat] = [(chat, next(turns), "user", "hello", None, None)]
+        chats[chat] += [calling(chat, next(turns), *own) for own in (calls[:4], calls[4:]) if own]
+        chats[chat] += [answering(chat, next(turns), own) for own in names if (own in ids) != (draw.random() < 0.05)]
+    messages = table(spark, MESSAGES, [row for rows in chats.values() for row in rows * draw.randint(1, 2)])
+    linked = link_tool_calls(messages, tools, part_items=8).orderBy("part").collect()
+
+    for chat, (items, problems) in zip(chats, map(plain_transcript, chats.values())):
+        rows, parts = [row for row in linked if row.conv_id == chat], list(map(list, batched(items, 8)))
+        found = [[(it["type"], it.get("id") or it["content"]) for it in json.loads(row.transcript)] for row in rows]
+        assert found == parts and {problem for row in rows for problem in row.problems} == problems
+        assert {(row.n_parts, row.valid) for row in rows} == {(len(parts), not problems)}
+
+
+def test_the_sample_conversations_come_back_turn_by_turn(spark, data_dir):
+    expected = {}
+    for row in queries.read_table(spark, data_dir, "conversations").orderBy("turn").collect():
+        expected.setdefault(row.conv_id, []).append({"content": row.text, "role": row.role, "type": "message"})
+    transcripts = queries.chat_transcripts(spark, data_dir).collect()
+    assert {row.conv_id: json.loads(row.transcript) for row in transcripts} == expected
+
+
 def test_calls_follow_what_they_need_and_the_json_is_canonical(spark, tools):
     draw, rows, needs = random.Random(1), [], {}
     for chat in range(30):
@@ -133,7 +216,7 @@ def test_faults_are_named_and_nothing_is_dropped(spark, tools):
         1: (5, ["a: dependency cycle", "b: dependency cycle"]),
         2: (4, ["a: missing result", "a: unknown tool", "a: unreadable arguments", *orphans]),
         3: (6, ["a: repeated call id", "a: repeated result"]),
-        4: (6, ["a: forward reference", "a: minimum at $.days", "a: unknown reference"]),
+        4: (6, ["a: forward reference", "a: minimum at $.days"]),
         5: (2, ["missing result", "unknown tool", "unreadable arguments"]),
     }
 
@@ -142,13 +225,13 @@ def test_long_and_crowded_chats_are_split_without_loss(spark, tools):
     rows = [(1, turn, "user", str(turn)) for turn in range(-5, 25)] + [(2, 3, "user", str(n)) for n in range(400)]
     rows += [(None, None, None, text) for text in [*ODD_TEXTS, "long " * 100_000]]
     plain = table(spark, "conv_id bigint, turn bigint, role string, text string", rows)
-    linked = link_tool_calls(plain, tools, TranscriptSize(turns=10, messages=50)).orderBy("first_turn").collect()
+    linked = link_tool_calls(plain, tools, part_items=10).orderBy("part").collect()
 
     def contents(chat: int | None) -> list:
         return [item["content"] for row in linked if row.conv_id == chat for item in json.loads(row.transcript)]
 
-    assert [row.first_turn for row in linked if row.conv_id == 1] == [-10, 0, 10, 20]
+    assert [(row.part, row.n_parts) for row in linked if row.conv_id == 1] == [(0, 3), (1, 3), (2, 3)]
     assert contents(1) == list(map(str, range(-5, 25)))
-    assert sorted(map(int, contents(2))) == list(range(400)) and max(row.n_messages for row in linked) < 80
+    assert sorted(map(int, contents(2))) == list(range(400)) and max(row.n_messages for row in linked) == 10
     assert set(contents(None)) == {*ODD_TEXTS, "long " * 100_000}
     assert link_tool_calls(plain.limit(0), tools.limit(0)).isEmpty()
