@@ -7,18 +7,20 @@ without a shuffle, in which each distinct word of a slice of texts goes through
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.functions.values import ColumnOrName, lookup
-from pressgauge.llm.batches import SLICE_BYTES, Words, slices
+from pressgauge.functions.values import ColumnOrName
+from pressgauge.llm.batches import Words, slices
 from pressgauge.llm.columns import text_or_empty, utf8, with_fields
 from pressgauge.llm.lattice import PieceTrie, log_marginals
-from pressgauge.llm.pieces import Vocabulary, count_words, fit_piece_counts, log_shares
-from pressgauge.sources.scratch import materialize
+from pressgauge.llm.pieces import PieceCounts, Vocabulary, count_words, fit_piece_counts, log_shares
+from pressgauge.operators.joins import lookup_join
+from pressgauge.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -27,30 +29,31 @@ MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # wins only where most of a text is foreign, and not for a few names or a quotation.
 UNKNOWN_HANDICAP = 0.1
 
-# A slice's scores take memory for each language, so slices shrink for models of more languages than this.
-LANGUAGES_PER_FULL_SLICE = 16
+# So many languages go through a lattice together, which bounds a task's memory however many there are.
+LANGUAGES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """A language with more than ``docs_per_language`` labelled texts is learned from about so many, drawn by hash.
-
-    Every task gets the model, eight bytes per language and piece, which may take up to ``max_model_bytes``.
-    """
+    """A language with more than ``docs_per_language`` labelled texts is learned from about so many, drawn by hash."""
 
     docs_per_language: int = 20_000
     iterations: int = 3
-    max_model_bytes: int = 2**28
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``log_probabilities`` of the pieces in ``trie``: a row per sorted language, and a last for any other."""
+    """Any number of sorted ``languages``, and their ``counts`` of the pieces in ``trie``."""
 
     languages: tuple[str, ...]
     trie: PieceTrie
-    log_probabilities: np.ndarray
+    counts: PieceCounts
+
+    def log_probabilities(self) -> Iterator[np.ndarray]:
+        """Those of all pieces under each language in turn, and last under any other."""
+        yield from (log_shares(self.counts.of(number)) for number in range(len(self.languages)))
+        yield np.log(UNKNOWN_HANDICAP * self.counts.prior)
 
     def identify(self, docs: DataFrame, text: ColumnOrName = "text") -> DataFrame:
         """Add ``lang_pred`` for each whole text and its ``score``, the posterior if all languages are as likely.
@@ -66,15 +69,13 @@ class LanguageModel:
         return docs.where(self._prediction(text).score >= min_score)
 
     def _prediction(self, text: ColumnOrName) -> Column:
-        names, trie, log_probabilities = [*self.languages, UNDETERMINED], self.trie, self.log_probabilities
-        slice_bytes = SLICE_BYTES // (1 + len(names) // LANGUAGES_PER_FULL_SLICE)
-
         @F.arrow_udf("struct<lang_pred: string, score: double>")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            names = pa.array([*self.languages, UNDETERMINED])
             for texts in batches:
-                for part in slices(texts, slice_bytes):
-                    best, score = _likeliest(Words.split(texts[part]), trie, log_probabilities)
-                    yield pa.StructArray.from_arrays([pa.array(names).take(best), score], ["lang_pred", "score"])
+                for part in slices(texts):
+                    best, score = _likeliest(Words.split(texts[part]), self)
+                    yield pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
         return predict(_letters(text))
 
@@ -85,37 +86,36 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter; without any, learn none."""
     vocabulary = vocabulary or Vocabulary.read(MULTILINGUAL_VOCABULARY)
     trie = PieceTrie(vocabulary.pieces)
-    examples = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
-    examples = examples.where(F.col("text").rlike(r"\p{L}"))
-
-    most_languages = settings.max_model_bytes // vocabulary.prior.nbytes
-    sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(most_languages + 1))
-    if len(sizes) > most_languages:
-        raise ValueError(f"lang has over {most_languages} values; raise max_model_bytes if they are all languages")
-    unknown = np.log(UNKNOWN_HANDICAP * vocabulary.prior)[None]
-    if not sizes:
-        return LanguageModel((), trie, unknown)
-
-    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), lookup("lang", sizes, F.lit(1)))
-    model = lookup("lang", {language: index for index, language in enumerate(sizes)}, F.lit(None))
-    drawn = examples.where(draw < settings.docs_per_language)
-    words = materialize(count_words(drawn.select(model.alias("model"), _letters("text").alias("text"))), "words")
+    examples = labelled.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang") & has_letter())
+
+    sizes = examples.groupBy("lang").count().toArrow().sort_by("lang")
+    numbered = labelled.sparkSession.createDataFrame(sizes.append_column("model", [np.arange(len(sizes), dtype="i4")]))
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), "text"), "count")
+    drawn = lookup_join(examples, numbered, ["lang"]).where(draw < settings.docs_per_language)
+    words = materialize(count_words(drawn.select("model", _letters("text").alias("text"))), "words")
     counts = fit_piece_counts(words, len(sizes), trie, vocabulary.prior, settings.iterations)
-    return LanguageModel(tuple(sizes), trie, np.concatenate([log_shares(counts), unknown]))
+    release(words)
+    return LanguageModel(tuple(sizes["lang"].to_pylist()), trie, counts)
+
+
+def has_letter(text: ColumnOrName = "text") -> Column:
+    """Whether the text can be in any language at all; false for null."""
+    return text_or_empty(text).rlike(r"\p{L}")
 
 
 def _letters(text: ColumnOrName) -> Column:
     """The bytes of the text's runs of letters and accents. Digits and symbols say nothing about its language."""
-    text = text_or_empty(text)
-    return utf8(F.when(text.rlike(r"\p{L}"), F.lower(F.regexp_replace(text, r"[^\p{L}\p{M} ]++", " "))))
+    return utf8(F.when(has_letter(text), F.lower(F.regexp_replace(text, r"[^\p{L}\p{M} ]++", " "))))
 
 
-def _likeliest(words: Words, trie: PieceTrie, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _likeliest(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Each text's best language and its posterior; the number after the last language and 0 if there is none."""
-    nb_languages = len(log_probabilities) - 1
+    nb_languages = len(model.languages)
     if not nb_languages:
         return np.zeros(words.nb_texts, dtype=np.int64), np.zeros(words.nb_texts)
-    likelihoods = np.array([words.sum_by_text(row) for row in log_marginals(trie, words.distinct, log_probabilities)])
+    groups = map(np.array, batched(model.log_probabilities(), LANGUAGES_AT_ONCE))
+    by_word = (row for group in groups for row in log_marginals(model.trie, words.distinct, group))
+    likelihoods = np.array(list(map(words.sum_by_text, by_word)))
     odds = np.exp(likelihoods - likelihoods.max(axis=0))
     posteriors = odds[:-1].max(axis=0) / odds.sum(axis=0)
     has_word = np.bincount(words.owners, minlength=words.nb_texts) > 0

@@ -71,12 +71,15 @@ class Lattice:
         self.steps = np.append(0, np.cumsum(np.bincount(depths)))
 
     def forward(self, arc_weights: np.ndarray) -> np.ndarray:
-        """For each point, the log of the summed probabilities of all ways to it from its word's beginning."""
-        alpha = np.full(len(self.word_at), -np.inf)
+        """For each point, the log of the summed probabilities of all ways to it from its word's beginning.
+
+        The weights, and then the results, may have a column for each of several models.
+        """
+        alpha = np.full((len(self.word_at), *arc_weights.shape[1:]), -np.inf)
         alpha[self.first] = 0.0
         for low, high in pairwise(self.steps):
-            ends = self.ends[low:high]
-            alpha[ends] = np.logaddexp(alpha[ends], alpha[self.starts[low:high]] + arc_weights[low:high])
+            starts, ends = self.starts[low:high], self.ends[low:high]
+            alpha[ends] = np.logaddexp(alpha.take(ends, axis=0), alpha.take(starts, axis=0) + arc_weights[low:high])
         return alpha
 
     def arc_posteriors(self, arc_weights: np.ndarray) -> np.ndarray:
@@ -96,8 +99,7 @@ def lattices(trie: PieceTrie, words: pa.BinaryArray) -> Iterator[tuple[slice, La
 
 def log_marginals(trie: PieceTrie, words: pa.BinaryArray, log_probabilities: np.ndarray) -> np.ndarray:
     """The natural log of each word's probability over all its segmentations: models by words, from models by pieces."""
-    marginals = np.empty((len(log_probabilities), len(words)))
+    marginals, by_piece = np.empty((len(log_probabilities), len(words))), np.ascontiguousarray(log_probabilities.T)
     for part, lattice in lattices(trie, words):
-        for model, weights in enumerate(log_probabilities):
-            marginals[model, part] = lattice.forward(weights[lattice.pieces])[lattice.last]
+        marginals[:, part] = lattice.forward(by_piece.take(lattice.pieces, axis=0))[lattice.last].T
     return marginals

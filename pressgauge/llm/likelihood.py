@@ -28,10 +28,15 @@ from pressgauge.sources.scratch import materialize
 
 SCORED_VOCABULARY = "piece_bpe_32k.model"
 
-# Longer words are never sent to the tasks, however common, so that the number of those sent bounds their bytes.
+# Among the words sent to the tasks, a longer one counts as several, so that their number bounds their bytes.
 COMMON_WORD_BYTES = 64
 
-PARTIAL_SCORES = "struct<n_tokens: bigint, n_known: bigint, gain: double, score: double, rare_words: array<binary>>"
+# The lattice scores: under the fitted weights of the pieces, and under the vocabulary's own.
+LATTICE_SCORES = ("score", "vocabulary_score")
+
+PARTIAL_SCORES = (
+    "n_tokens bigint, n_known bigint, gain double, score double, vocabulary_score double, rare_words array<binary>"
+)
 
 
 @dataclass(frozen=True)
@@ -49,14 +54,14 @@ class LikelihoodSettings:
 
 @dataclass(frozen=True)
 class Scorer:
-    """What a task needs to score texts: the piece model, and the common words with their counts.
+    """What a task needs to score texts: a piece model per lattice score, and the common words with their counts.
 
     A token's *gain* is the log10 of how many times likelier the baseline finds it than an unseen one.
     """
 
     trie: PieceTrie
     log_probabilities: np.ndarray
-    log_end: float
+    log_ends: np.ndarray
     common: pa.Table
     nb_ends: int
     smoothing: float
@@ -66,9 +71,10 @@ class Scorer:
         words = Words.split(texts)
         known = self.common.take(pc.index_in(words.distinct, self.common["word"]))
         counts = known["count"].fill_null(0).to_numpy()
-        marginals = known["marginal"].fill_null(0.0).to_numpy().copy()
+        marginals = np.array([known[name].fill_null(0.0).to_numpy() for name in LATTICE_SCORES])
         rare = counts == 0
-        marginals[rare] = log_marginals(self.trie, words.distinct.filter(rare), self.log_probabilities)[0]
+        marginals[:, rare] = log_marginals(self.trie, words.distinct.filter(rare), self.log_probabilities)
+        scores = ((words.sum_by_text(own) + log_end) / log(10) for own, log_end in zip(marginals, self.log_ends))
 
         is_rare = rare[words.ids]
         nb_words = np.bincount(words.owners, minlength=len(texts))
@@ -78,7 +84,7 @@ class Scorer:
             "n_tokens": nb_words + 1,
             "n_known": nb_words - nb_rare + (self.nb_ends > 0),
             "gain": words.sum_by_text(np.log10(1 + counts / self.smoothing)) + log10(1 + self.nb_ends / self.smoothing),
-            "score": (words.sum_by_text(marginals) + self.log_end) / log(10),
+            **dict(zip(LATTICE_SCORES, scores)),
             "rare_words": pa.ListArray.from_arrays(offsets, words.distinct.take(words.ids[is_rare])),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -96,9 +102,10 @@ class LatticeModel:
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",), text: ColumnOrName = "text") -> DataFrame:
         """For each row, the columns to ``keep`` and the scores of its whole text, with A to Z in lower case.
 
-        ``score`` is the log10 marginal probability; ``n_tokens`` counts the words and one end, and ``n_known`` those
-        seen in training; ``base_score`` is their log10 probability under the word-level baseline. A null or empty
-        text is just an end. Rows are told apart by position, so null and repeated ids do no harm.
+        ``score`` is the log10 marginal probability, and ``vocabulary_score`` the same with the vocabulary's weights as
+        published and no end. ``n_tokens`` counts the words and one end, and ``n_known`` those seen in training;
+        ``base_score`` is their log10 probability under the word-level baseline. A null or empty text is just an end.
+        Rows are told apart by position, so null and repeated ids do no harm.
         """
         scorer = self.scorer
 
@@ -119,7 +126,7 @@ class LatticeModel:
             "n_tokens": F.col("n_tokens"),
             "n_known": F.col("n_known") + F.zeroifnull("rare_known"),
             "base_score": F.col("n_tokens") * unseen + F.col("gain") + F.zeroifnull("rare_gain"),
-            "score": F.col("score"),
+            **{name: F.col(name) for name in LATTICE_SCORES},
         }
         return rows.drop("rare_words").join(rare, "row", "left").select(record(**results).alias("all")).select("all.*")
 
@@ -136,20 +143,25 @@ def fit_lattice_model(
 
     counts = fit_piece_counts(words, 1, trie, vocabulary.prior, settings.iterations)
     end_count = 1 + (nb_ends if settings.iterations else 0)
-    log_probabilities, log_end = np.hsplit(log_shares(np.column_stack([counts, [end_count]])), [-1])
+    models = np.array([log_shares(np.append(counts.of(0), end_count)), np.append(np.log(vocabulary.prior), 0.0)])
+    log_probabilities, log_ends = models[:, :-1], models[:, -1]
 
     common = _common_words(words, settings.common_words)
-    marginals = log_marginals(trie, common["word"].combine_chunks(), log_probabilities)[0]
-    common = common.append_column("marginal", pa.array(marginals))
-    scorer = Scorer(trie, log_probabilities, log_end.item(), common, nb_ends, settings.smoothing)
+    for name, marginals in zip(LATTICE_SCORES, log_marginals(trie, common["word"].combine_chunks(), log_probabilities)):
+        common = common.append_column(name, pa.array(marginals))
+    scorer = Scorer(trie, log_probabilities, log_ends, common, nb_ends, settings.smoothing)
     return LatticeModel(scorer, words.select("word", "count"), nb_words + nb_ends, nb_distinct + (nb_ends > 0))
 
 
 def _common_words(words: DataFrame, limit: int) -> pa.Table:
-    """The short words above the lowest count that leaves at most ``limit`` of them."""
-    short = words.where(F.length("word") <= COMMON_WORD_BYTES).select("word", "count")
-    # N tokens have at most sqrt(2 N) different counts, so one task can add these up.
-    spectrum = short.groupBy("count").agg(F.count("*").alias("nb_words"))
-    at_least = spectrum.withColumn("nb_words", F.sum("nb_words").over(Window.orderBy(F.desc("count"))))
-    lowest = at_least.where(F.col("nb_words") <= limit).agg(F.min("count")).first()[0]
-    return short.where(F.col("count") >= F.lit(lowest)).toArrow().combine_chunks()
+    """At most ``limit`` words: those with the most occurrences for the room that they take.
+
+    A long word that is common enough to be a hot key, such as a boilerplate address, is therefore among them.
+    """
+    room = F.ceil(F.length("word") / COMMON_WORD_BYTES)
+    rated = words.withColumn("worth", F.floor(F.col("count") / room))
+    # N tokens give at most sqrt(2 N) different values, so one task can add these up.
+    spectrum = rated.groupBy("worth").agg(F.sum(room).alias("room"))
+    at_least = spectrum.withColumn("room", F.sum("room").over(Window.orderBy(F.desc("worth"))))
+    lowest = at_least.where(F.col("room") <= limit).agg(F.min("worth")).first()[0]
+    return rated.where(F.col("worth") >= F.lit(lowest)).select("word", "count").toArrow().combine_chunks()

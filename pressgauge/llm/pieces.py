@@ -1,13 +1,16 @@
 """Unigram models over a public subword vocabulary. The pieces stay as published; only their weights are learned."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -22,6 +25,10 @@ RANK_OFFSET = 256
 # The vocabulary's own weights count as so many observed pieces, which keeps every text possible.
 PRIOR_STRENGTH = 100.0
 
+# All models together hold at most so many counts, 64 MB for a broadcast. One that would exceed its share keeps its
+# largest, and leaves its rarest pieces to the prior.
+MOST_COUNTS = 2**22
+
 WORDS_PER_TASK = TaskSize(fewest=20_000, most=1_000_000)
 
 
@@ -49,6 +56,26 @@ class Vocabulary:
         return cls.of(_read_ranks(path) if path.suffix == ".tiktoken" else _read_sentencepiece(path))
 
 
+@dataclass(frozen=True)
+class PieceCounts:
+    """How often each of ``nb_models`` is expected to use each piece, beyond its share of the vocabulary's ``prior``.
+
+    Only the counts that are not zero are held: their ``cells``, numbered by model and then piece, and ``amounts``.
+    """
+
+    nb_models: int
+    prior: np.ndarray
+    cells: np.ndarray
+    amounts: np.ndarray
+
+    def of(self, model: int) -> np.ndarray:
+        """One model's counts of all pieces, prior included."""
+        first, counts = model * len(self.prior), PRIOR_STRENGTH * self.prior
+        own = slice(*np.searchsorted(self.cells, [first, first + len(self.prior)]))
+        counts[self.cells[own] - first] += self.amounts[own]
+        return counts
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """From rows of (model, text as bytes): ``count`` per ``model`` and ``word``, with A to Z in lower case.
 
@@ -70,40 +97,45 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def fit_piece_counts(
     words: DataFrame, nb_models: int, trie: PieceTrie, prior: np.ndarray, iterations: int
-) -> np.ndarray:
-    """How often each model is expected to use each piece, prior included, from stored :func:`count_words`.
+) -> PieceCounts:
+    """Learn each model from its rows of stored :func:`count_words`.
 
     Expectation-maximisation from the vocabulary's own weights (Kudo, 2018). Each iteration is one pass over the
-    distinct words, and only its totals, models by pieces, leave the executors.
+    distinct words, and only its totals leave the executors.
     """
-    counts = pseudo_counts = np.tile(PRIOR_STRENGTH * prior, (nb_models, 1))
+    counts = PieceCounts(nb_models, prior, np.empty(0, np.int64), np.empty(0))
     words = words.repartition(WORDS_PER_TASK.partitions(words.sparkSession, words.count()), "word")
     for _ in range(iterations):
-        counts = pseudo_counts + _expected_counts(words, trie, log_shares(counts))
+        counts = _expected_counts(words.sortWithinPartitions("model"), trie, counts)
     return counts
 
 
 def log_shares(counts: np.ndarray) -> np.ndarray:
-    """The natural log of each count's share of its row."""
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+    """The natural log of each count's share of all."""
+    return np.log(counts / counts.sum())
 
 
-def _expected_counts(words: DataFrame, trie: PieceTrie, log_probabilities: np.ndarray) -> np.ndarray:
-    weights, nb_pieces = log_probabilities.ravel(), log_probabilities.shape[1]
+def _expected_counts(words: DataFrame, trie: PieceTrie, previous: PieceCounts) -> PieceCounts:
+    sent, nb_pieces = words.sparkSession.sparkContext.broadcast(previous), len(previous.prior)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(weights))
-        for batch in batches:
-            models, counts = batch["model"].to_numpy(), batch["count"].to_numpy()
-            for part, lattice in lattices(trie, batch["word"]):
-                owners = part.start + lattice.word_at[lattice.starts]
-                cells = models[owners] * nb_pieces + lattice.pieces
-                np.add.at(totals, cells, counts[owners] * lattice.arc_posteriors(weights[cells]))
-        yield pa.record_batch({"cell": np.flatnonzero(totals), "amount": totals[totals != 0]})
-
-    summed = words.mapInArrow(expect, "cell bigint, amount double").groupBy("cell").sum("amount")
-    cells, amounts = (column.to_numpy() for column in summed.toArrow().columns)
-    return np.bincount(cells, amounts, minlength=len(weights)).reshape(log_probabilities.shape)
+        shares = ((model, batch) for batch in batches for model in pc.unique(batch["model"]).to_pylist())
+        for model, own in groupby(shares, itemgetter(0)):
+            weights, totals = log_shares(sent.value.of(model)), np.zeros(nb_pieces)
+            for batch in (batch.filter(pc.equal(batch["model"], model)) for _, batch in own):
+                for part, lattice in lattices(trie, batch["word"]):
+                    counts = batch["count"][part].to_numpy()[lattice.word_at[lattice.starts]]
+                    np.add.at(totals, lattice.pieces, counts * lattice.arc_posteriors(weights[lattice.pieces]))
+            yield pa.record_batch({"cell": model * nb_pieces + np.flatnonzero(totals), "amount": totals[totals != 0]})
+
+    summed = words.mapInArrow(expect, "cell bigint, amount double").groupBy("cell").agg(F.sum("amount").alias("amount"))
+    if previous.nb_models * nb_pieces > MOST_COUNTS:
+        by_model = Window.partitionBy(F.expr(f"cell div {nb_pieces}"))
+        rank = F.row_number().over(by_model.orderBy(F.desc("amount"), "cell"))
+        summed = summed.withColumn("rank", rank).where(F.col("rank") <= MOST_COUNTS // previous.nb_models)
+    found = summed.select("cell", "amount").toArrow().sort_by("cell")
+    sent.destroy()
+    return replace(previous, cells=found["cell"].to_numpy(), amounts=found["amount"].to_numpy())
 
 
 def _read_ranks(path: Path) -> dict[bytes, float]:

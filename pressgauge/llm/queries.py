@@ -1,7 +1,8 @@
 """The corpus operators as ready-made ``(spark, data_dir)`` calls on whole tables, with their default settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html). Where a model is to be judged, a fixed fold of the ids is ``held_out``.
+text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text). Where a model is to be judged,
+a fixed fold of the ids is ``held_out``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,11 @@ from pressgauge.llm.pii_candidates import KINDS
 from pressgauge.llm.quality_model import fit_rule_ensemble
 from pressgauge.llm.quality_rules import learn_decision_list
 from pressgauge.llm.statistics import COUNTS
+from pressgauge.llm.tool_calls import link_tool_calls
 from pressgauge.operators.joins import lookup_join
 from pressgauge.operators.ranking import with_positions
 from pressgauge.queries.inputs import table_path
+from pressgauge.sources import files
 from pressgauge.sources.scratch import materialize
 
 # Low, because losing a good document costs more than keeping a doubtful one.
@@ -89,8 +92,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language and its posterior, learned from three quarters of the ids."""
-    docs = read_table(spark, data_dir, "documents")
-    return language_model(docs).identify(docs).select("doc_id", _in_language_test(), "lang_pred", "score")
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    model = language.fit_language_model(docs.where(~held_out))
+    return model.identify(docs).select("doc_id", held_out, "lang_pred", "score")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +102,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 10)
     model = likelihood.fit_lattice_model(docs.where(~held_out))
     train_tokens = F.lit(model.nb_tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = ("base_score", *likelihood.LATTICE_SCORES)
+    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, *scores)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +126,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
-def language_model(docs: DataFrame) -> language.LanguageModel:
-    """The language model of the documents that are not held out to test it."""
-    return language.fit_language_model(docs.where(~_in_language_test()))
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a checked, canonical transcript. Without a table of ``tools``, no tool is known."""
+    paths = [path for path in [table_path(data_dir, "tools")] if files.exists(spark, path)]
+    tools = spark.read.schema("name string, parameters string").parquet(*paths)
+    return link_tool_calls(read_table(spark, data_dir, "conversations"), tools)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -142,7 +149,3 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
-
-
-def _in_language_test() -> Column:
-    return _in_fold(2, 4)
