@@ -50,7 +50,7 @@ GENEROUS = (
     Generator("card", DIGIT, r"(?<![0-9])[0-9]{13,19}(?![0-9])"),
     Generator("card", DIGIT, r"(?<![0-9])[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?(?![0-9])"),
     Generator("phone", DIGIT, r"(?<!\d)(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
-    Generator("phone", DIGIT, r"(?<![0-9])[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
+    Generator("phone", DIGIT, r"(?<![0-9])(?:\+|\((?=[0-9]{1,5}\)))?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
 )
 
 # Words in English, French, German and Spanish that announce each kind, or a number that is nobody's.
@@ -58,15 +58,28 @@ CUES = {
     "email": "e-?mail|mail|contact|write|courriel|correo|kontakt",
     "ip": "ip|ipv4|ipv6|host|server|serveur|servidor|client|address|adresse|login",
     "card": "card|visa|mastercard|amex|credit|debit|carte|karte|kreditkarte|tarjeta",
-    "phone": "phone|telephone|tel|call|mobile|cell|fax|téléphone|tél|appelez|telefon|handy|teléfono|móvil",
+    "phone": (
+        "phones?|phoned|telephone|tel|call|calls|called|calling|ring|dial|text|sms|whatsapp|reach|reached|contact|"
+        "mobile|cell|landline|hotline|helpline|fax|(?:my|his|her|our|their|your|new|home|work|office) number|"
+        "téléphone|tél|portable|appelez|joindre|joignable|telefon|telefonnummer|rufnummer|handy|erreichen|erreichbar|"
+        "teléfono|móvil|celular|llame|llama|llámame"
+    ),
 }
 COUNTER_CUES = (
-    "order|invoice|tracking|serial|isbn|issn|doi|sku|ref|id|ticket|version|release|build|section|timestamp|total|"
-    "commande|facture|bestellung|rechnung|pedido|factura"
+    "order|invoice|tracking|serial|isbn|issn|doi|sku|ref|reference|id|ticket|case|patent|part|model|item|code|version|"
+    "release|build|section|pages?|timestamp|total|scores?|sizes?|range|commande|facture|bestellung|rechnung|pedido|"
+    "factura"
 )
+
+# What may lie between a cue and its number: a few words, and then other numbers of the same list.
+CUE_GAP = r"[^\p{N}\n]{0,32}(?:[0-9][0-9 ()./-]{5,22}(?:[,;/] | (?:or|and|ou|et|oder|und|o|y) )[+(]?)*"
 UNITS = r"\A ?(?:[%€$£]|(?i:eur|usd|km|kg|ms|bytes|views))(?![\p{L}%$])"
 DATE = r"(?:19|20)[0-9]{2}([./-])[01][0-9]\1[0-3][0-9]|\b[0-3]?[0-9]([./-])[0-3]?[0-9]\2(?:19|20)[0-9]{2}\b"
 
+# The North American plan, and the groups after a trunk zero in which most other countries write a national number.
+NORTH_AMERICAN_PHONE = r"\A(?:\+?1[ .-])?\(?[2-9]\d\d(?:\) ?|[.-])[2-9]\d\d[ .-]\d{4}\z"
+TRUNK_PHONE = r"\A\(?0[1-9]\d{0,3}\)?(?:[ .-]\d{2,8}){1,4}\z"
+
 FEATURES = (
     "kind_number",
     "n_chars",
@@ -76,6 +89,7 @@ FEATURES = (
     "first_group",
     "last_group",
     "longest_group",
+    "round_share",
     "n_separators",
     "first_digit",
     "has_plus",
@@ -166,7 +180,7 @@ def _features(match: Column, groups: Column) -> dict[str, Column]:
         email=value.rlike(r"\P{L}(?!(?i:png|jpe?g|gif|svg|webp|css|js)\z)\p{L}{2,}\z"),
         ip=_is_ipv4(value) | value.rlike(r"\A(?:[^:]+:){7}[^:]+\z|\A[0-9A-Fa-f]{4}(?::[^:]+)*::[^:]"),
         card=luhn_remainder(value) == 0,
-        phone=value.rlike(r"\A(?:\+?1[ .-])?\(?\d{3}(?:\) ?|[.-])\d{3}[.-]\d{4}\z|\A0\d(?:[ .]\d{2}){4}\z"),
+        phone=value.rlike(NORTH_AMERICAN_PHONE) | (value.rlike(TRUNK_PHONE) & total(groups).between(10, 11)),
     )
     features = {
         "kind_number": kind_number(match.kind),
@@ -177,6 +191,7 @@ def _features(match: Column, groups: Column) -> dict[str, Column]:
         "first_group": F.get(groups, 0),
         "last_group": F.try_element_at(groups, F.lit(-1)),
         "longest_group": F.array_max(groups),
+        "round_share": F.try_divide(F.regexp_count(value, F.lit("0(?![0-9])")), F.size(groups)),
         "n_separators": F.size(F.array_distinct(F.regexp_extract_all(value, F.lit(r"[^\p{L}\p{N}]"), 0))),
         "first_digit": F.regexp_extract(value, DIGIT, 0).try_cast("int"),
         "has_plus": value.startswith("+"),
@@ -184,8 +199,8 @@ def _features(match: Column, groups: Column) -> dict[str, Column]:
         "well_formed": well_formed,
         "has_date": value.rlike(DATE),
         "glued": before.rlike(r"(?:[\p{L}\p{N}_]|[0-9][.,:/-])\z") | after.rlike(r"\A(?:[\p{L}\p{N}_]|[.,/-][0-9])"),
-        "has_cue": _by_kind(match.kind, **{kind: follows(words, r"\P{N}*") for kind, words in CUES.items()}),
-        "has_counter_cue": follows(COUNTER_CUES, r"\P{N}{0,10}"),
+        "has_cue": _by_kind(match.kind, **{kind: follows(words, CUE_GAP) for kind, words in CUES.items()}),
+        "has_counter_cue": follows(COUNTER_CUES, r"\P{N}{0,12}"),
         "has_unit": after.rlike(UNITS),
     }
     return {name: F.coalesce(features[name].cast("double"), F.lit(0.0)) for name in FEATURES}

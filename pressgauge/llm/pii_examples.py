@@ -26,8 +26,9 @@ TELLING_FORMATS = {
         "34## ###### ####✓",
     ),
     "phone": (
-        "+1 (###) §##-####", "(§##) §##-####", "§##-§##-####", "§##.§##.####", "0§ ## ## ## ##",
-        "+§# ### ######",
+        "+1 (§##) §##-####", "(§##) §##-####", "§##-§##-####", "§##.§##.####", "1-800-§##-####",
+        "0§ ## ## ## ##", "0§# #### ####", "(0§#) #### ####", "01## ### ####", "0§### ######", "0§## ### ###",
+        "0§-####-####", "+§# ### ######",
     ),
 }
 
@@ -35,7 +36,8 @@ TELLING_FORMATS = {
 PLAIN_FORMATS = {
     "card": ("################", "#### #### #### ####", "####-####-####-####"),
     "phone": (
-        "§#########", "§##-####", "0§# #######", "0§##/######", "§## ### ###", "0§########", "(0§#) #### ####",
+        "§#########", "§##-####", "§## ####", "§## §## ####", "§### ####", "§## ### ###", "§## ## ## ##",
+        "§# ## ## ##", "0§# ######", "0§##/######", "0§########", "0§#########", "§#### #####",
     ),
 }
 
@@ -45,13 +47,14 @@ DECOYS = (
     "§.###.###", "§#.######", "###.## ###.##", "978-#-##-######-#", "17###########", "§ ## ### # ## ###",
     "v§.#.#.¤", "1.3.6.1.#.#.¤", "§.#.3##.9##", "¬¬:¬¬:¬¬:¬¬:¬¬:¬¬", "a¬#########f¬¬",
     "#######c¬¬¬", "¬e#############✓d", "~@2x.png", "~@§.#.#", "§ @ §.##", "~::add", "§### §### §###",
+    "§#0-§#0-1#00", "§00-§00-§##0", "§#0 §00 1#00", "§#0-1#00", "§ ### 000", "§## 000 000",
 )
 
 ANNOUNCING_LEADS = {
     "email": ("Email: ", "write to ", "Kontakt: ", "mi correo es "),
     "ip": ("IP ", "login from ", "host=", "adresse du client : "),
     "card": ("card number ", "Visa: ", "my credit card is ", "carte no ", "Tarjeta "),
-    "phone": ("Tel. ", "call me on ", "Phone: ", "Telefon ", "appelez le ", "fax "),
+    "phone": ("Tel. ", "call me on ", "Phone: ", "Telefon ", "appelez le ", "fax ", "reach us at "),
 }
 NEUTRAL_LEADS = ("", "and then ", "Das war es.\n", "see (", "voir | ", "todo bien, ")
 DENYING_LEADS = ("order ", "Invoice no. ", "version ", "tracking: ", "ISBN ", "Rechnung ", "id=")
@@ -59,7 +62,7 @@ TAILS = ("", ".", " and so on", ", oder", ")", "\nEnsuite", "!!", " 120.75 more"
 UNIT_TAILS = (" EUR", " km", " bytes", " views")
 
 
-def made_up_examples(spark: SparkSession, nb_rows: int = 12_000, seed: int = 42) -> DataFrame:
+def made_up_examples(spark: SparkSession, nb_rows: int = 16_000, seed: int = 42) -> DataFrame:
     """Rows of ``text`` and its true ``spans`` (kind, start, end): none for a decoy, else one."""
     situations = F.from_json(
         F.lit(json.dumps(_situations())),

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from pressgauge.llm.columns import let, record
 
-CONTEXT_CHARS = 32
+# The context of a match has up to so many characters on each side. That before it may run over so many other matches.
+CONTEXT_CHARS = 64
+CONTEXT_MATCHES = 2
+
 MATCHES = "array<struct<start: int, end: int, value: string, before: string, after: string>>"
 
 
@@ -26,13 +29,15 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def find_matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping ``MATCHES``, each with what is ``before`` and ``after`` it, up to the next."""
+    """The leftmost non-overlapping ``MATCHES``, each with what is ``before`` it, and ``after`` it up to the next."""
 
     def locate(values: Column, gaps: Column) -> Column:
         ends = running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)), operator.add)
 
         def describe(end: Column, at: Column) -> Column:
-            before, after = gaps[at].substr(-CONTEXT_CHARS, CONTEXT_CHARS), gaps[at + 1].substr(1, CONTEXT_CHARS)
+            earlier = (F.get(texts, at - back) for back in range(CONTEXT_MATCHES, 0, -1) for texts in (gaps, values))
+            before = F.right(F.concat_ws("", *earlier, gaps[at]), F.lit(CONTEXT_CHARS))
+            after = gaps[at + 1].substr(1, CONTEXT_CHARS)
             return record(start=end - F.length(values[at]), end=end, value=values[at], before=before, after=after)
 
         return F.transform(ends, describe)

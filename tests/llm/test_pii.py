@@ -5,13 +5,15 @@ Every address and number here is made up for the test.
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.llm import pii
+from pressgauge.llm import pii, queries
 from pressgauge.llm.pii_examples import made_up_examples
 from tests.llm.corpus import ODD_TEXTS, assert_native_scan, by_id, documents, table, with_clashes
+from tests.llm.pii_sentences import SENTENCES
 
 
 def digits(value: str) -> list[int]:
@@ -87,6 +89,27 @@ def test_unseen_examples_are_found_precisely(spark, detector):
     assert sum(recalled) / len(recalled) >= 0.95 and sum(right) / len(right) >= 0.95
 
 
+def test_hand_written_sentences_are_redacted_with_high_recall_and_precision(spark, detector):
+    texts = [re.sub("[«»]", "", sentence) for sentence in SENTENCES]
+    spans = by_id(detector.find(documents(spark, texts)), "spans")
+    found = {text[span.start : span.end] for text, own in zip(texts, spans) for span in own if not span.certain}
+    marked = {value for sentence in SENTENCES for value in re.findall("«(.*?)»", sentence)}
+    assert len(found & marked) >= 0.9 * max(len(marked), len(found)), found ^ marked
+
+
+def test_the_report_on_the_sample_documents_equals_plain_regular_expressions(spark, data_dir):
+    report = queries.personal_data(spark, data_dir)
+    texts = by_id(queries.read_table(spark, data_dir, "documents"), "text")
+    for listing, (*figures, spans) in zip(map(brute_force, texts), by_id(report, *report.columns[1:]), strict=True):
+        assert figures == [*map(listing.count, PLAIN_RULES), sha256(listing.encode()).hexdigest()]
+        assert set(listing.split(",")) <= {"", *spans.split(",")}
+
+
+def test_of_candidates_that_tie_on_one_stretch_the_first_kind_wins(spark):
+    accepting = pii.PiiDetector((), {"card": 0.5, "phone": 0.5})
+    assert by_id(accepting.redact(documents(spark, ["12345678901234"])), "text") == ["<CARD>"]
+
+
 def test_long_runs_and_long_lists_are_handled_whole(spark, detector):
     texts = ["7" * 100_000, "a" * 200_000 + " @", "x@y" + ".z" * 50_000, "to a@b.example, " * 3000]
     expected = [*texts[:2], "<EMAIL>", "to <EMAIL>, " * 3000]
