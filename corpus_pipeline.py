@@ -2,47 +2,75 @@
 
 Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``. The data folder holds ``documents.parquet`` and
 ``benchmark.parquet``. Every stage takes ``(spark, docs, sf_dir)`` and keeps the columns that it is given, whatever
-their names; the last adds ``copy``, ``copies`` and ``taken_for``. An empty table stays empty.
+their names. The last adds ``copy``, ``copies`` and ``taken_for``, with an underscore in front where a name is taken.
+Texts of any length are read whole, and an empty table stays empty.
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressgauge.llm import decontamination, mixing, pii, queries, simhash
+from pressgauge.functions.names import spare_name
+from pressgauge.llm import decontamination, language, mixing, pii, queries, simhash
+from pressgauge.llm.language import LanguageModel
 from pressgauge.session import get_session
 from pressgauge.sources import files, scratch
 
+log = logging.getLogger(__name__)
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+MIX_COLUMNS = ("taken_for", "copies", "copy")
+
+
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
     """Drop the documents whose language the model cannot tell: those that are null, have no letter or are ambiguous.
 
-    The model is learned from the documents' own ``lang``. If none has one, nothing can be identified and none stays.
+    Unless one is given, the model is learned from the documents' own ``lang``. If none has one, no language can be
+    rejected: every text with a letter stays, and a warning says so. Repeated rows stay or go together.
     """
-    return queries.language_model(docs).keep_identified(docs)
+    model = model or language.fit_language_model(docs)
+    if not model.languages:
+        log.warning("no document names its language and no model was given, so all languages are kept")
+        return docs.where(language.has_letter())
+    return model.keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates. Wordless texts are one group."""
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Wordless texts are one group, and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the contaminated documents, and cut benchmark passages out of the others. Null texts stay null."""
+    """Drop the contaminated documents, and cut benchmark passages out of the others, however late in a long text.
+
+    Null texts stay null, and repeated rows are treated alike.
+    """
     cleaned = decontamination.decontaminate(docs, queries.read_table(spark, sf_dir, "benchmark"))
     return _with_current_length(cleaned)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, card and phone numbers by placeholders. Every row stays, and null texts stay null."""
+    """Replace addresses, card and phone numbers by placeholders. Every row stays, repeats too, and null stays null."""
     return _with_current_length(pii.default_detector(spark).redact(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once per ``copy`` that the weighted mix takes of it. Null is a source of its own."""
+    """Give each document, whole, once per ``copy`` that the weighted mix takes of it.
+
+    Null is a source of its own, and rows with one id and source are taken together.
+    """
     sizes = queries.document_sizes(docs)
-    return mixing.plan_mix(sizes, queries.source_targets(sizes), F.array("source")).mix(docs)
+    plan = mixing.plan_mix(sizes, queries.source_targets(sizes), F.array("source"))
+    aside = {name.lower(): spare_name(docs, name.lower()) for name in docs.columns if name.lower() in MIX_COLUMNS}
+    mixed = plan.mix(docs.withColumnsRenamed(aside))
+    return mixed.toDF(*docs.columns, *(aside.get(name, name) for name in mixed.columns[len(docs.columns) :]))
 
 
 STAGES = [
@@ -54,12 +82,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents`` and return the mix. Each is stored under ``output``, or in scratch space."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    language_model: LanguageModel | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Apply the stages to ``documents`` and return the mix. Each is stored under ``output``, or in scratch space.
+
+    A corpus without labels needs a fitted ``language_model`` for its first stage. To ``resume`` a stopped run into a
+    folder of its own, the stages that it stored completely are read instead of run again.
+    """
     output = output or scratch.new_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = files.store_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+    for name, stage in (dict(STAGES) | {"language_id": partial(keep_known_languages, model=language_model)}).items():
+        path = f"{output}/{name}"
+        resume = resume and files.is_complete(spark, path)
+        docs = spark.read.parquet(path) if resume else files.store_table(stage(spark, docs, sf_dir), path)
     return docs
 
 
@@ -71,5 +111,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir")
     parser.add_argument("output")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run has stored")
     arguments = parser.parse_args()
-    print(f"{run(get_session(), arguments.data_dir, arguments.output).count()} documents in the mix")
+    mix = run(get_session(), arguments.data_dir, arguments.output, resume=arguments.resume)
+    print(f"{mix.count()} documents in the mix")

@@ -78,8 +78,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that share an id are one document, which stays if the id names a group; the row with the first text in sort
-    order stands for it. Rows without an id cannot be told apart afterwards, and all stay.
+    Rows that share an id are one document, which stays if the id names a group; the row that sorts first, by text
+    and then by all its values, stands for it. Rows without an id cannot be told apart afterwards, and all stay.
     """
     groups = near_duplicate_groups(docs, settings).where(F.col("doc_id").isNotNull())
     stays = spare_name(docs, "stays")
@@ -90,6 +90,6 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     marked = lookup_join(docs, exceptions, ["doc_id"])
     kept = marked.where(F.col(stays).isNull()).drop(stays)
     if not exceptions.where(stays).isEmpty():
-        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.to_json(F.struct("*"))))
         kept = kept.union(marked.where(stays).withColumn(stays, rank).where(F.col(stays) == 1).drop(stays))
     return kept

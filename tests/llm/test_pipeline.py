@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pressgauge.llm.language import fit_language_model
 from tests.llm.corpus import by_id, prose, table, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -41,6 +42,22 @@ def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, tmp_path):
     assert stored[-1].where(F.col("n_chars") != F.length("text")).isEmpty()
     copies = mix.groupBy("source").agg(F.max("copy")).collect()
     assert dict(copies) == {"books": 2, None: 2, "web": 0}
+    assert mix.dtypes[:-3] == stored[-1].dtypes and mix.columns[-3:] == ["taken_for", "_copies", "copy"]
+
+    taken, earlier_files = by_id(mix, "text"), set(output.glob("[!s]*/*"))
+    (output / "source_mixing" / "_SUCCESS").unlink()
+    assert by_id(corpus_pipeline.run(spark, folder, str(output), resume=True), "text") == taken
+    assert set(output.glob("[!s]*/*")) == earlier_files and (output / "source_mixing" / "_SUCCESS").exists()
+
+
+def test_an_unlabelled_corpus_takes_a_given_model_or_keeps_all_languages_with_a_warning(spark, caplog):
+    draw = random.Random(1)
+    texts = [prose(draw, 50), "Это совсем другой язык.", "123", None]
+    docs = table(spark, DOCUMENTS, [(number, text, None, None) for number, text in enumerate(texts)])
+    model = fit_language_model(table(spark, DOCUMENTS, [(0, prose(draw, 900), "aa", None)]))
+    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, "", model), "text") == texts[:1]
+    assert by_id(corpus_pipeline.keep_known_languages(spark, docs, ""), "text") == texts[:2]
+    assert "all languages are kept" in caplog.text
 
 
 def test_empty_tables_stay_empty(spark, tmp_path):

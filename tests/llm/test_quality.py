@@ -10,9 +10,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from pressgauge.llm import queries
-from pressgauge.llm.conditions import Condition, Rule, read_trees, tree_sql
-from pressgauge.llm.quality_model import RuleEnsemble, fit_rule_ensemble
-from pressgauge.llm.quality_rules import CoveringSettings, DecisionList, cover, learn_decision_list
+from pressgauge.llm.conditions import Condition, Rule, Split, read_trees, tree_rules, tree_sql
+from pressgauge.llm.quality_model import EnsembleSettings, RuleEnsemble, _fit_lasso, fit_rule_ensemble
+from pressgauge.llm.quality_rules import CoveringSettings, DecisionList, _best_cuts, cover, learn_decision_list
 from pressgauge.llm.statistics import COUNTS, FEATURES, labelled_statistics
 from tests.llm.corpus import ODD_TEXTS, assert_native_scan, by_id, documents, table, with_clashes, words
 
@@ -70,6 +70,55 @@ def test_covering_finds_planted_rules_and_prunes_the_noise():
     assert found[:2] == [{(3, True, 0.8)}, {(1, False, 0.3), (5, False, 0.4)}] and len(found) <= 4
 
 
+def test_each_cut_has_the_highest_gain_of_all_thresholds():
+    draw = np.random.default_rng(1)
+    for _ in range(100):
+        column, bad = np.append(draw.integers(0, 9, 40), [0, 9]), np.append(draw.random(40) < 0.4, [True, False])
+
+        def gain(covered: np.ndarray) -> float:
+            return bad[covered].sum() * np.log2(bad[covered].mean() / bad.mean()) if bad[covered].any() else 0
+
+        for found, _, cut in _best_cuts("x", column, bad):
+            best = max(gain((column > threshold) == cut.above) for threshold in range(9))
+            assert found == pytest.approx(best) == gain((column > cut.threshold) == cut.above)
+
+
+def test_every_path_of_a_tree_becomes_a_rule():
+    tree = Split("x", 5.0, Split("x", 2.0, 0.0, 1.0), Split("y", 1.0, 0.0, 1.0))
+    expected = ["x <= 5", "x <= 2", "x <= 5 and x > 2", "x > 5", "x > 5 and y <= 1", "x > 5 and y > 1"]
+    assert list(map(str, tree_rules(tree))) == expected
+
+
+def test_the_weights_meet_the_optimality_conditions_of_the_lasso(spark):
+    draw, settings = np.random.default_rng(1), EnsembleSettings(penalty=0.02)
+    values = draw.random((600, len(FEATURES)))
+    holds = values[:, :6] > 0.5
+    good = draw.random(600) < 1 / (1 + np.exp(1 - 3 * holds[:, 0] + 2 * holds[:, 1]))
+    columns = ", ".join(f"{name} double" for name in ("label", *FEATURES))
+    rules = [Rule((Condition(name, True, 0.5),)) for name in FEATURES[:6]]
+    model = _fit_lasso(table(spark, columns, np.column_stack([good, values]).tolist()).coalesce(1), rules, settings)
+
+    weights = np.array([model.weights.get(rule, 0.0) for rule in rules])
+    slopes = holds.T @ (good - 1 / (1 + np.exp(-model.intercept - holds @ weights))) / len(good)
+    assert slopes[:2] == pytest.approx([settings.penalty, -settings.penalty], abs=1e-3)
+    assert not weights[2:].any() and np.abs(slopes[2:]).max() < settings.penalty
+
+
+def test_repeated_rows_and_very_long_texts_get_equal_verdicts_and_scores(spark):
+    late_symbols = f"{numbered(30_000)} {numbered(40_000, '#')}"
+    docs = table(spark, "doc_id bigint, text string", [(1, late_symbols)] * 2 + [(2, numbered(50))] * 2)
+    assert by_id(DecisionList((SYMBOLS,)).judge(docs), "kept") == [False, False, True, True]
+    assert by_id(RuleEnsemble(0.0, {SYMBOLS: -50.0}).score(docs), "score") == pytest.approx([0, 0, 0.5, 0.5])
+
+
+def test_the_decision_list_holds_on_labels_that_it_has_not_seen(spark, data_dir):
+    docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    rules = learn_decision_list(docs, labels.where("doc_id % 3 > 0"))
+    unseen = rules.judge(docs.join(labels.where("doc_id % 3 = 0"), "doc_id")).where("statistics.n_words >= 20")
+    outcomes = unseen.select("kept", "quality").toPandas()
+    assert (outcomes.kept == outcomes.quality).mean() >= 0.9 > outcomes.quality.mean()
+
+
 def test_a_rule_keeps_only_its_tightest_bounds():
     bounds = [Condition("x", above, limit) for above, limit in [(True, 2.0), (True, 1.0), (False, 7.0), (False, 9.0)]]
     assert str(Rule.of(bounds)) == "x <= 7 and x > 2"

@@ -76,3 +76,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["2", "7", "None"]
+
+
+def test_of_rows_that_differ_only_in_other_columns_the_same_one_always_stays(spark):
+    rows = [(1, "same text", source) for source in ("web", "books", "news")]
+    for ordered in (rows, rows[::-1]):
+        kept = simhash.drop_near_duplicates(table(spark, "doc_id bigint, text string, source string", ordered))
+        assert by_id(kept, "source") == ["books"]
