@@ -2,12 +2,13 @@
 
 Each batch writes folders of its own, computed only from its input and the folders of earlier batches.
 A batch that Spark replays after a failure therefore leaves the same rows, and readers, who see only
-completed batches, never meet a half-written update.
+completed batches, never meet a half-written update. Superseded folders expire a few batches later.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from pressgauge.sources.schemas import DELIVERY, EVENT_ID, LONG, schema_of
 # For each id range, its folders from oldest to newest: the batch that wrote each, and about how many rows it has.
 Folders = dict[str, list[list[int]]]
 
+# The id range that stands for rows of any id, which are too few yet to be dealt out.
+UNDEALT = "-1"
+
 
 def last_completed(spark: SparkSession, marker: str, before: int | None = None) -> int | None:
     """The last batch for which the ``marker`` file exists, whose path has a star for the batch id.
@@ -35,6 +39,26 @@ def last_completed(spark: SparkSession, marker: str, before: int | None = None)
     return max((batch_id for batch_id in found if before is None or batch_id < before), default=None)
 
 
+@dataclass
+class Expiry:
+    """Removes what a table has written, once readers have had ``grace_batches`` to finish with it.
+
+    It knows only what was written through it. What an earlier run of the job wrote is never removed.
+    """
+
+    grace_batches: int = 10
+    _last_used: dict[str, int] = field(default_factory=dict)
+
+    def after_batch(self, spark: SparkSession, batch_id: int, made: Iterable[str], used: Iterable[str] = ()) -> None:
+        """Note the paths that a completed batch has ``made``, and the older ones that are still ``used``."""
+        self._last_used |= dict.fromkeys([*made, *filter(self._last_used.__contains__, used)], batch_id)
+        for path, last_used in list(self._last_used.items()):
+            if last_used < batch_id - self.grace_batches:
+                system, location = files.file_system(spark, path)
+                system.delete(location, True)
+                del self._last_used[path]
+
+
 @dataclass(frozen=True)
 class BatchFolders:
     """A small table that each micro-batch writes anew, in a Parquet folder of its own under ``path``."""
@@ -42,10 +66,12 @@ class BatchFolders:
     spark: SparkSession
     path: str
     schema: StructType
+    expiry: Expiry = field(default_factory=Expiry)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Replace the batch's folder."""
         files.write_table(rows.to(self.schema), self._folder(batch_id))
+        self.expiry.after_batch(self.spark, batch_id, [self._folder(batch_id)])
 
     def read(self, batch_id: int | None) -> DataFrame:
         """The rows of a batch; none without one."""
@@ -68,6 +94,9 @@ class EventTable:
     ``ranges``, and a batch reads only the ranges that it touches. It also takes over each such range's newest
     folders, as long as they are no larger than twice what it has so far. A range of n rows thus lies in about log n
     folders, and a row is rewritten about as often. A batch counts once it has stored its list of the live folders.
+
+    Small batches of scattered ids would make a tiny file in every range. So rows are kept in one sorted file per
+    batch until there are ``dealt_rows`` of them, and only then dealt out to their ranges.
     """
 
     spark: SparkSession
@@ -76,6 +105,8 @@ class EventTable:
     tracked: Sequence[str] = ()
     range_ids: int = 2**22
     ranges: int = 1024
+    dealt_rows: int = 2**22
+    expiry: Expiry = field(default_factory=Expiry)
 
     def upsert(self, batch_id: int, events: DataFrame) -> None:
         """Apply a batch that has one row per event. Retries and later revisions change nothing."""
@@ -85,22 +116,21 @@ class EventTable:
         id_range = F.expr(f"pmod({EVENT_ID} div {self.range_ids}, {self.ranges})")
         with cached(events.to(self.schema).withColumn("id_range", id_range)) as offered:
             touched = offered.groupBy("id_range").agg(F.count("*"), F.min(EVENT_ID), F.max(EVENT_ID)).collect()
-            reachable = {str(number): list(live.get(str(number), ())) for number, *_ in touched}
+            gained = Counter({str(number): rows for number, rows, *_ in touched})
+            reachable = {number: list(live.get(number, ())) for number in (*gained, UNDEALT)}
             changes = offered.withColumn("sign", F.lit(1))
-            if any(reachable.values()):
+            if touched and any(reachable.values()):
                 near = " OR ".join(f"({EVENT_ID} >= {low}L AND {EVENT_ID} <= {high}L)" for *_, low, high in touched)
                 changes = self._against(self._read(reachable).where(near), changes)
+            changes = changes.withColumn("made_by", F.lit(batch_id))
 
-            absorbed, sizes = {}, {}
-            for number, rows, *_ in touched:
-                absorbed[str(number)], sizes[str(number)] = _take_newest(live.setdefault(str(number), []), rows)
-            stored = changes.withColumn("made_by", F.lit(batch_id)).unionByName(self._read(absorbed))
-            files.write_table(stored, self._folder(batch_id), "id_range", sort_by=[EVENT_ID])
-
-        for folder in files.matching(self.spark, f"{self._folder(batch_id)}/id_range=*"):
-            number = folder.rpartition("=")[2]
-            live[number].append([batch_id, sizes[number]])
-        files.write_once(self.spark, self._listing(batch_id), live)
+            if gained.total() + sum(rows for _, rows in reachable[UNDEALT]) < self.dealt_rows:
+                changes, gained = changes.withColumn("id_range", F.lit(int(UNDEALT))), {UNDEALT: gained.total()}
+            else:
+                waiting = self._read({UNDEALT: live.pop(UNDEALT, [])}).withColumn("id_range", id_range)
+                gained.update({str(number): rows for number, rows in waiting.groupBy("id_range").count().collect()})
+                changes = changes.unionByName(waiting)
+            self._store(batch_id, changes, gained, live)
 
     def read(self) -> DataFrame:
         """The table as of the last completed batch."""
@@ -114,9 +144,26 @@ class EventTable:
         return stored.where(F.col("made_by") == batch_id).select(EVENT_ID, DELIVERY, *self.tracked, "sign")
 
     def live_folders(self) -> list[str]:
-        """The folders that the table now consists of. The others may be expired once no reader uses them."""
+        """The folders that the table now consists of. Others, which earlier runs left, may be removed."""
         return list(self._paths(self._live()))
 
+    def _store(self, batch_id: int, changes: DataFrame, gained: dict[str, int], live: Folders) -> None:
+        """Write the changes with the folders that they take over, and then the new list of ``live`` folders."""
+        absorbed, sizes = {}, {}
+        for number, rows in gained.items():
+            absorbed[number], sizes[number] = _take_newest(live.setdefault(number, []), rows)
+        own_folder, listing = self._folder(batch_id), self._listing(batch_id)
+        files.write_table(changes.unionByName(self._read(absorbed)), own_folder, "id_range", sort_by=[EVENT_ID])
+
+        written = {folder.rpartition("=")[2] for folder in files.matching(self.spark, f"{own_folder}/id_range=*")}
+        for number in written:
+            live[number].append([batch_id, sizes[number]])
+        files.write_once(self.spark, listing, live)
+
+        made = [listing, own_folder, *self._paths({number: live[number][-1:] for number in written})]
+        holding = (self._folder(batch) for folders in live.values() for batch, _ in folders)
+        self.expiry.after_batch(self.spark, batch_id, made, [*self._paths(live), *holding])
+
     def _against(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
         """The offered rows that win, and the stored ones that they displace."""
         versions = stored.where("sign > 0").select(EVENT_ID, DELIVERY, *self.tracked)

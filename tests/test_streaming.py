@@ -1,5 +1,6 @@
 """Streaming results equal the batch results, whatever the batches, the stops and the failures."""
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from pressgauge.sources import files, schemas
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.streaming import jobs
 from pressgauge.streaming.feed import read_feed
-from pressgauge.streaming.tables import EventTable
+from pressgauge.streaming.tables import EventTable, Expiry
 from tests import samples
 from tests.comparing import assert_same_rows, mean_recall, rows_of, run_sql
 
@@ -102,9 +103,10 @@ def test_an_event_table_stores_only_changes_and_survives_replay(spark, tmp_path)
     assert not [path for path in table.read().inputFiles() if "batch=0" in path]
 
 
-def test_what_a_batch_reads_stays_bounded_despite_old_resends(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("dealt_rows", [0, EventTable.dealt_rows])
+def test_what_a_batch_reads_stays_bounded_despite_old_resends(spark, tmp_path, monkeypatch, dealt_rows):
     schema = schemas.schema_of(globaleventid=schemas.LONG, ingest_seq=schemas.LONG)
-    table = EventTable(spark, str(tmp_path), schema, range_ids=60)
+    table = EventTable(spark, str(tmp_path), schema, range_ids=60, dealt_rows=dealt_rows)
     read, listed, opened = EventTable._read, [], set()
 
     def noting_read(self, folders):
@@ -129,6 +131,23 @@ def test_what_a_batch_reads_stays_bounded_despite_old_resends(spark, tmp_path, m
     assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_a_small_batch_is_one_file_and_only_this_runs_superseded_folders_expire(spark, tmp_path):
+    schema = schemas.schema_of(globaleventid=schemas.LONG, ingest_seq=schemas.LONG)
+    earlier_run, this_run = (EventTable(spark, str(tmp_path), schema, (), 100, 8, 450, Expiry(1)) for _ in range(2))
+    draw, expected, nb_files, in_use = random.Random(1), {}, [], []
+    for batch_id, table in enumerate([earlier_run, *[this_run] * 7]):
+        rows = [(event, draw.randrange(10**9)) for event in draw.sample(range(2000), 200)]
+        entering = sorted(row for row in rows if row[1] < expected.get(row[0], 10**9))
+        expected |= dict(entering)
+        table.upsert(batch_id, samples.table(spark, schema.toDDL(), *rows))
+        assert rows_of(table.changes(batch_id).where("sign > 0").drop("sign")) == entering
+        nb_files.append(len(list(tmp_path.glob(f"changes/batch={batch_id}/*/part-*"))))
+        in_use.append(set(table.live_folders()))
+
+    assert nb_files == [1, 1, 8, 1, 1, 8, 1, 1] and rows_of(this_run.read()) == sorted(expected.items())
+    assert set(map(str, tmp_path.glob("changes/*/id_range=*"))) == in_use[0] | in_use[-2] | in_use[-1]
+
+
 def test_a_file_that_lacks_a_column_stops_a_feed_that_is_already_open(spark, tmp_path):
     samples.write_parquet(tmp_path / "feed" / "a.parquet", samples.deliveries({}), schemas.BRONZE)
     job, feed = jobs.WeeklyAlerts(spark, str(tmp_path / "job")), read_feed(spark, str(tmp_path / "feed"))
