@@ -10,7 +10,8 @@ from pressgauge.sources.schemas import MissingColumnError
 from pressgauge.sources.scratch import materialize
 
 # A comma and the field after it: quoted, with inner quotes doubled, or else plain up to the next comma.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"(?=,|\z)'
+FIELD_PATTERN = f",({QUOTED_FIELD}|[^,]*+)"
 
 
 def split_fields(line: Column) -> Column:
@@ -25,8 +26,9 @@ def split_fields(line: Column) -> Column:
 
 
 def count_fields(record: Column) -> Column:
-    """How many fields :func:`split_fields` gives."""
-    return F.regexp_count(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN))
+    """How many fields :func:`split_fields` gives: one for each comma outside quoted fields, and one more."""
+    unquoted = F.regexp_replace(F.concat(F.lit(","), record), f",{QUOTED_FIELD}", ",")
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
 
 
 def column_positions(names: Column, headings: Mapping[str, Sequence[str]]) -> Column:

@@ -103,7 +103,7 @@ def _index(records: DataFrame, joined: bool) -> tuple[DataFrame, DataFrame]:
     """Each record with the ``width`` and ``layout`` of its header, and the column ``positions`` of each layout."""
     text, line_no = F.col("text"), F.col("line_no")
     # The cheap test comes first, so that only the few records that might be headers are split into names.
-    names = F.when(F.lower(text).contains(EVENT_ID) & _names_every_column(_headings(text)), _headings(text))
+    names = F.when(text.rlike(f"(?i){EVENT_ID}") & _names_every_column(_headings(text)), _headings(text))
     shapes = records.select(
         IN_ALL,
         F.col(FILE).alias("file_path"),
