@@ -18,7 +18,7 @@ from pressgauge.sources.coverage import Coverage
 from pressgauge.sources.deliveries import Deliveries
 from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerStore
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
-from pressgauge.sources.scratch import materialize, release
+from pressgauge.sources.scratch import materialize, temporary_tables
 from pressgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,7 @@ class CatchUp:
     rows_added: dict[str, int]
 
 
+@temporary_tables()
 def catch_up_layers(store: LayerStore, warehouse: Warehouse, codebook: Codebook = BUILT_IN) -> CatchUp:
     """Extract the load days after those that the layers cover, and bring both copies of each layer up to date.
 
@@ -54,7 +55,6 @@ def catch_up_layers(store: LayerStore, warehouse: Warehouse, codebook: Codebook
     winners = materialize(_winners(store, arrived), "winners")
     nb_new, left_months = winners.agg(F.count_if(F.isnull("_left_month")), F.collect_set("_left_month")).first()
     updates.update_layers(store, winners, codebook, replaced=left_months)
-    release(winners)
     coverage.advance(extended)
 
     report = CatchUp(load_days, {BRONZE.name: nb_arrived, SILVER.name: nb_new, GOLD.name: nb_new})

@@ -21,6 +21,7 @@ from pressgauge.sources.deliveries import BATCH, Deliveries
 from pressgauge.sources.exports import read_export
 from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerSize, LayerStore
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID, require_columns
+from pressgauge.sources.scratch import temporary_tables
 from pressgauge.sources.warehouse import Extraction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -123,6 +124,7 @@ def extract_from_catalog(
     return warehouse.account(extraction)
 
 
+@temporary_tables()
 def import_bronze(store: LayerStore, export_path: str, file_format: str = "parquet") -> Import:
     """Replace Bronze with an extract that another tool made, from which a run can then restart.
 
@@ -162,12 +164,14 @@ def build_silver(store: LayerStore, bronze: DataFrame) -> tuple[LayerSize, dict[
     return size, audit
 
 
+@temporary_tables()
 def build_quarantine(store: LayerStore, bronze: DataFrame) -> DataFrame:
     """Replace the store's ``quarantine`` table with the deliveries that cleaning discards, and return it."""
     require_columns(bronze, BRONZE.schema.names, "Bronze")
     return files.store_table(discarded_deliveries(bronze), f"{store.root}/quarantine")
 
 
+@temporary_tables()
 def build_gold(store: LayerStore, silver: DataFrame, codebook: Codebook = BUILT_IN) -> LayerSize:
     """Replace Gold with the enriched events, and report its size, pillar shares and located events."""
     size = store.write(GOLD, enrichment.to_gold(silver, codebook))

@@ -14,7 +14,7 @@ from pressgauge.ml.kmeans import KMeansSettings
 from pressgauge.plans.publishing import publish
 from pressgauge.sources import training_files
 from pressgauge.sources.schemas import EVENT_ID
-from pressgauge.sources.scratch import materialize
+from pressgauge.sources.scratch import materialize, temporary_tables
 
 CLASS_SHARE_COLUMNS = dict(zip(("pct_negatif", "pct_neutre", "pct_positif"), SENTIMENT_CLASSES))
 
@@ -44,6 +44,7 @@ class ModelStore:
         return scored.select(EVENT_ID, LABEL, "predicted", "cluster_id")
 
 
+@temporary_tables()
 def run_training(
     spark: SparkSession,
     input_path: str,
@@ -70,7 +71,7 @@ def run_training(
     ]
     of_clustering, of_classifier, *fold_scores = evaluation.run_fits(prepared, fits, fits_at_once)
     of_folds = publish({"cross_validation": evaluation.fold_summary(fold_scores)}, output)
-    return _summary(records, of_clustering | of_classifier | of_folds, clusters)
+    return _summary(records.count(), of_clustering | of_classifier | of_folds, clusters)
 
 
 def train_classifier(prepared: DataFrame, output: str, settings: ForestSettings) -> dict[str, DataFrame]:
@@ -108,7 +109,7 @@ def cluster_tables(assigned: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _summary(records: DataFrame, tables: dict[str, DataFrame], clusters: int) -> DataFrame:
+def _summary(rows_read: int, tables: dict[str, DataFrame], clusters: int) -> DataFrame:
     """One row, drawn from the tables as written so that it cannot disagree with them."""
 
     def total(name: str, condition: Column | None = None) -> Column:
@@ -130,5 +131,5 @@ def _summary(records: DataFrame, tables: dict[str, DataFrame], clusters: int) ->
         "event_clusters": [total("sq_distance").alias("inertia")],
     }
     parts = {name: tables[name].agg(F.struct(*columns)).scalar() for name, columns in figures.items()}
-    counted = records.agg(F.count("*").alias("rows_read"))
+    counted = tables["class_weights"].sparkSession.range(1).select(F.lit(rows_read).cast("bigint").alias("rows_read"))
     return counted.withColumns(parts).select("rows_read", *(f"{name}.*" for name in parts))

@@ -12,7 +12,7 @@ from pressgauge.queries.inputs import dated_events, output_folder, serving_event
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.sources.layers import read_gold
 from pressgauge.sources.schemas import DELIVERY
-from pressgauge.sources.scratch import materialize
+from pressgauge.sources.scratch import materialize, temporary_tables
 
 ALL = Selection()
 
@@ -25,24 +25,28 @@ MEDIA_GEO_INPUT = (*MEASURES, *RATINGS, *geography.MAP_COLUMNS, DELIVERY, "sourc
 ALERT_INPUT = (*MEASURES, "semaine", *(source for source, _, _ in EXPLORER_COLUMNS))
 
 
+@temporary_tables()
 def signals_page(spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL) -> DataFrame:
     """Publish the signals and stability page, and state the peak week and the change in stability."""
     events = materialize(_selected(spark, data_dir, chosen, SIGNALS_INPUT), "events")
     return pages.signals_page(events, output_folder(spark, output))
 
 
+@temporary_tables()
 def influence_page(spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL) -> DataFrame:
     """Publish the actor page, and rank its fifteen main relations."""
     events = materialize(_selected(spark, data_dir, chosen, INFLUENCE_INPUT), "events")
     return pages.influence_page(events, output_folder(spark, output), codebook=StoredCodebook(spark, data_dir))
 
 
+@temporary_tables()
 def media_geo_page(spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL) -> DataFrame:
     """Publish the media and geography page, and name the zones with the most and the least conflict."""
     events = materialize(_selected(spark, data_dir, chosen, MEDIA_GEO_INPUT), "events")
     return pages.media_geo_page(events, output_folder(spark, output))
 
 
+@temporary_tables()
 def alert_page(spark: SparkSession, data_dir: str, output: str | None = None, chosen: Selection = ALL) -> DataFrame:
     """Publish the alert feed and the event explorer, and count the alerts by level."""
     events = materialize(_selected(spark, data_dir, chosen, ALERT_INPUT), "events")

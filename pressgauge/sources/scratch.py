@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,9 @@ from pressgauge.sources import files
 # The folder that ``materialize`` made for each table that is still in use.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The tables made within the innermost ``temporary_tables`` block.
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary_tables")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -38,6 +44,7 @@ def materialize(rows: DataFrame, purpose: str, into: SparkSession | None = None)
     files.write_table(rows, folder)
     stored = (into or rows.sparkSession).read.schema(rows.schema).parquet(folder)
     _FOLDERS[stored] = folder
+    _TEMPORARY.get([]).append(stored)
     return stored
 
 
@@ -46,3 +53,16 @@ def release(stored: DataFrame) -> None:
     if folder := _FOLDERS.pop(stored, None):
         system, location = files.file_system(stored.sparkSession, folder)
         system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release every table that is materialised within the block, or the decorated job, whose results lie elsewhere."""
+    made = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for table in made:
+            release(table)

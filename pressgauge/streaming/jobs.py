@@ -15,6 +15,7 @@ from pressgauge.operators import cleaning, enrichment, geography, signals
 from pressgauge.sources import schemas
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 from pressgauge.sources.schemas import DATE, DELIVERY, DOUBLE, EVENT_ID, LOAD_DAY, LONG, TEXT, schema_of
+from pressgauge.sources.scratch import temporary_tables
 from pressgauge.streaming.tables import BatchFolders, EventTable
 
 # Running sums are decimals: adding a double and later taking it back would leave a residue.
@@ -45,7 +46,8 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"15 minutes"``; without one, stop when it is exhausted."""
-        writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        apply = temporary_tables()(self.apply)
+        writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 

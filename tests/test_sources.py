@@ -315,6 +315,14 @@ def test_only_a_scratch_table_can_be_released(spark, tmp_path):
     assert not own_file.parent.exists() and foreign.count() == 3
 
 
+def test_a_block_releases_the_tables_of_all_its_steps_and_no_others(spark):
+    outer = scratch.materialize(spark.range(3), "test")
+    with scratch.temporary_tables():
+        (inner,) = execution.side_by_side(spark, lambda: scratch.materialize(outer, "test"))
+        inner_file = Path(inner.inputFiles()[0].removeprefix("file:"))
+    assert not inner_file.exists() and outer.count() == 3
+
+
 def stand_in_session(master: str, settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
