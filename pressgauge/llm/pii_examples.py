@@ -1,7 +1,8 @@
 """Made-up sentences with known personal data, for training the detector where no annotated texts are at hand.
 
 In a format, ``#`` is a digit, ``§`` one from 2 to 9, ``¤`` a number up to 255, ``¬`` a hexadecimal digit, ``~`` a
-name, and ``✓`` the digit that makes the number pass the Luhn check. Everything is drawn by hash; nobody is meant.
+name, ``✓`` the digit that makes the number pass the Luhn check and ``✗`` one that makes it fail. Everything is drawn by
+hash; nobody is meant.
 """
 
 import json
@@ -34,7 +35,7 @@ TELLING_FORMATS = {
 
 # Formats that are personal data only where the text announces it.
 PLAIN_FORMATS = {
-    "card": ("################", "#### #### #### ####", "####-####-####-####"),
+    "card": ("###############✗", "#### #### #### ###✗", "####-####-####-###✗"),
     "phone": (
         "§#########", "§##-####", "§## ####", "§## §## ####", "§### ####", "§## ### ###", "§## ## ## ##",
         "§# ## ## ##", "0§# ######", "0§##/######", "0§########", "0§#########", "§#### #####",
@@ -83,8 +84,9 @@ def made_up_examples(spark: SparkSession, nb_rows: int = 16_000, seed: int = 42)
 
     rows = with_computed(spark.range(nb_rows), "situation", one_of(situations, "situation")).select("id", "situation.*")
     rows = with_computed(rows, "draft", F.concat_ws("", F.transform(F.split("format", ""), fill)))
-    check_digit = (10 - luhn_remainder(F.translate("draft", "✓", "0"))) % 10
-    rows = with_computed(rows, "value", F.replace("draft", F.lit("✓"), check_digit.cast("string")))
+    remainder = luhn_remainder(F.translate("draft", "✓✗", "00"))
+    check_digit = (10 - remainder + F.when(F.col("draft").contains("✗"), 1 + draw(9, "error")).otherwise(0)) % 10
+    rows = with_computed(rows, "value", F.regexp_replace("draft", F.lit("[✓✗]"), check_digit.cast("string")))
     lead, tail = one_of(F.col("leads"), "lead"), one_of(F.col("tails"), "tail")
     span = record(kind=F.col("kind"), start=F.length(lead), end=F.length(lead) + F.length("value"))
     spans = F.filter(F.array(span), lambda true: true.kind.isNotNull())
