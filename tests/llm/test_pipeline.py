@@ -41,7 +41,8 @@ def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, tmp_path):
     assert cut.startswith(long_text) and item not in cut and redacted.endswith(" <EMAIL>")
     assert stored[-1].where(F.col("n_chars") != F.length("text")).isEmpty()
     copies = mix.groupBy("source").agg(F.max("copy")).collect()
-    assert dict(copies) == {"books": 2, None: 2, "web": 0}
+    # The long text alone would be nearly twice the web's target, so its short texts are repeated instead.
+    assert dict(copies) == {"books": 2, None: 2, "web": 2} and mix.where("doc_id = 105").isEmpty()
     assert mix.dtypes[:-3] == stored[-1].dtypes and mix.columns[-3:] == ["taken_for", "_copies", "copy"]
 
     taken, earlier_files = by_id(mix, "text"), set(output.glob("[!s]*/*"))
