@@ -18,7 +18,7 @@ from pressgauge.functions.names import spare_name
 from pressgauge.functions.values import ColumnOrName, as_column
 from pressgauge.llm.columns import record
 from pressgauge.llm.flow import route_words
-from pressgauge.llm.stretch_ends import settle_ends
+from pressgauge.llm.stretch_ends import TOLERANCE, settle_ends
 from pressgauge.operators.joins import lookup_join
 from pressgauge.operators.network import connected_components
 from pressgauge.operators.ranking import with_positions
@@ -121,26 +121,31 @@ def plan_mix(
 
 def _stretches(draws: DataFrame, routes: DataFrame, max_epochs: int) -> DataFrame:
     """Each pattern's ``STRETCHES`` as JSON. In seeded order, a document is within a stretch if its middle is."""
-    rests = routes.groupBy("pattern").agg(F.collect_set("rest").alias("rests"))
-    placed = lookup_join(with_positions(draws, ["pattern"], "draw", "size"), rests, ["pattern"], keys_from=draws)
-    placed = placed.withColumn("rest", F.explode("rests"))
+    ordered = with_positions(draws, ["pattern"], "draw", "size")
     beyond = F.col("rows_before") + F.col("size") / 2 - F.col("rest")
-    ends = placed.where(beyond < 0).groupBy("pattern", "rest")
-    ends = ends.agg(F.max("draw").alias("last_draw"), F.sum("size").alias("words"))
 
+    def against_ends(stretches: DataFrame) -> DataFrame:
+        rests = stretches.groupBy("pattern").agg(F.collect_set("rest").alias("rests"))
+        return lookup_join(ordered, rests, ["pattern"], keys_from=draws).withColumn("rest", F.explode("rests"))
+
+    ends = against_ends(routes).where(beyond < 0).groupBy("pattern", "rest")
+    ends = ends.agg(F.max("draw").alias("last_draw"), F.sum("size").alias("taken"))
+    seeded = routes.join(ends, ["pattern", "rest"], "left").withColumn("shortfall", F.expr("rest - zeroifnull(taken)"))
+    seeded = materialize(seeded, "stretches")
+
+    missing = against_ends(seeded.where(F.abs("shortfall") > TOLERANCE * F.col("words"))).where("size > 0")
     nearness = F.row_number().over(Window.partitionBy("pattern", "rest").orderBy(F.abs(beyond), "draw"))
-    nearby = placed.where("size > 0").withColumn("nearness", nearness).where(F.col("nearness") <= NEARBY_DOCUMENTS)
+    nearby = missing.withColumn("nearness", nearness).where(F.col("nearness") <= NEARBY_DOCUMENTS)
     nearby = nearby.groupBy("pattern").agg(F.sort_array(F.collect_set(F.struct("draw", "size"))).alias("nearby"))
 
     @F.arrow_udf("string")
     def settled(all_stretches: pa.Array, all_nearby: pa.Array) -> pa.Array:
-        patterns = zip(all_stretches, all_nearby)
-        return pa.array([json.dumps(settle_ends(own.as_py(), docs.as_py(), max_epochs)) for own, docs in patterns])
+        patterns = ((own.as_py(), docs.as_py() or []) for own, docs in zip(all_stretches, all_nearby))
+        return pa.array([json.dumps(settle_ends(own, docs, max_epochs)) for own, docs in patterns])
 
-    shortfall = (F.col("rest") - F.zeroifnull("words")).alias("shortfall")
-    in_order = F.sort_array(F.collect_list(F.struct("stop", "source", "epochs", "last_draw", shortfall)))
-    seeded = routes.join(ends, ["pattern", "rest"], "left").groupBy("pattern").agg(in_order.alias("stretches"))
-    return seeded.join(nearby, "pattern").select("pattern", settled("stretches", "nearby").alias("stretches"))
+    in_order = F.sort_array(F.collect_list(F.struct("stop", "source", "epochs", "last_draw", "shortfall")))
+    planned = seeded.groupBy("pattern").agg(in_order.alias("stretches")).join(nearby, "pattern", "left")
+    return planned.select("pattern", settled("stretches", "nearby").alias("stretches"))
 
 
 def _pattern(sources: Column) -> Column:
@@ -164,7 +169,7 @@ def _route(patterns: DataFrame, targets: DataFrame, max_epochs: int) -> DataFram
     def solve(table: pa.Table) -> pa.Table:
         return _solve(table, max_epochs)
 
-    schema = "pattern string, source string, stop double, epochs int, rest double"
+    schema = "pattern string, source string, words double, stop double, epochs int, rest double"
     return arcs.withColumn("target", F.col("target").cast("double")).groupBy("leader").applyInArrow(solve, schema)
 
 
@@ -179,7 +184,7 @@ def _solve(table: pa.Table, max_epochs: int) -> pa.Table:
     for (pattern, source), words in route_words(sizes, members, quotas, max_epochs).items():
         stop = stops[pattern] = min(stops[pattern] + words, float(max_epochs * sizes[pattern]))
         epochs, rest = divmod(stop, sizes[pattern])
-        rows.append({"pattern": pattern, "source": source, "stop": stop, "epochs": int(epochs), "rest": rest})
+        rows.append((pattern, source, words, stop, int(epochs), rest))
     text, number = pa.string(), pa.float64()
-    fields = {"pattern": text, "source": text, "stop": number, "epochs": pa.int32(), "rest": number}
-    return pa.Table.from_pylist(rows, pa.schema(fields))
+    fields = {"pattern": text, "source": text, "words": number, "stop": number, "epochs": pa.int32(), "rest": number}
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
