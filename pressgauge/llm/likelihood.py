@@ -31,6 +31,9 @@ SCORED_VOCABULARY = "piece_bpe_32k.model"
 # Among the words sent to the tasks, a longer one counts as several, so that their number bounds their bytes.
 COMMON_WORD_BYTES = 64
 
+# Texts are counted and scored in small slices, which leaves a worker room for the common words.
+TEXT_BYTES = 2**21
+
 # The lattice scores: under the fitted weights of the pieces, and under the vocabulary's own.
 LATTICE_SCORES = ("score", "vocabulary_score")
 
@@ -112,7 +115,7 @@ class LatticeModel:
         @F.arrow_udf(PARTIAL_SCORES)
         def partial_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield from (scorer.partial_scores(texts[part]) for part in slices(texts))
+                yield from (scorer.partial_scores(texts[part]) for part in slices(texts, TEXT_BYTES))
 
         rows = docs.select(F.struct(*map(quoted, keep)).alias("kept"), utf8(text).alias("text"))
         rows = with_fields(rows, partial_scores("text")).drop("text")
@@ -138,7 +141,8 @@ def fit_lattice_model(
     vocabulary = vocabulary or Vocabulary.read(SCORED_VOCABULARY)
     trie = PieceTrie(vocabulary.pieces)
     nb_ends = docs.count()
-    words = materialize(count_words(docs.select(F.lit(0).alias("model"), utf8("text").alias("text"))), "words")
+    texts = docs.select(F.lit(0).alias("model"), utf8("text").alias("text"))
+    words = materialize(count_words(texts, TEXT_BYTES), "words")
     nb_words, nb_distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     counts = fit_piece_counts(words, 1, trie, vocabulary.prior, settings.iterations)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from pressgauge.execution import TaskSize
-from pressgauge.llm.batches import Words, slices
+from pressgauge.llm.batches import SLICE_BYTES, Words, slices
 from pressgauge.llm.lattice import PieceTrie, lattices
 from pressgauge.llm.tokenizer_files import locate, read_ranks
 
@@ -76,7 +76,7 @@ class PieceCounts:
         return counts
 
 
-def count_words(texts: DataFrame) -> DataFrame:
+def count_words(texts: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """From rows of (model, text as bytes): ``count`` per ``model`` and ``word``, with A to Z in lower case.
 
     Each task counts its own texts first, so a frequent word is shuffled once per slice, not once per occurrence.
@@ -84,7 +84,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], slice_bytes):
                 words = Words.split(batch["text"][part])
                 pairs = pa.table({"model": batch["model"][part].take(words.owners), "word": words.ids})
                 counts = pairs.group_by(["model", "word"], use_threads=False).aggregate([([], "count_all")])
