@@ -18,8 +18,8 @@ from pressgauge.llm.pre_tokens import SPLIT_PATTERN, Splitter
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 
 # Made-up fragments around each branch of the split pattern.
-FRAGMENTS = ["'s", "'S", "'ll", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "　", "a", "é", "é", "²", "7"]
-FRAGMENTS += ["漢", "🙂", "...", "\0", "<|endoftext|>"]
+FRAGMENTS = ["'s", "'S", "'ll", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "a", "é", "e\u0301"]
+FRAGMENTS += ["²", "7", "漢", "🙂", "...", "\0", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
