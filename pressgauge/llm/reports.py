@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.llm.columns import with_computed
+from pressgauge.llm.exact_deviations import exact_totals, squared_deviation
 from pressgauge.llm.periodic_runs import find_runs, longest_run
 from pressgauge.llm.whitening import fit_whitening
 
 REPORTED_COMPONENTS = 8
 
-WIDE_INTEGER = "decimal(38,0)"
-
 
 def run_report(docs: DataFrame) -> DataFrame:
     """Per document: its number of periodic runs, the longest one, and digests of all runs and of the collapsed text.
@@ -34,24 +32,22 @@ def whitening_report(quantised: DataFrame, components: int = REPORTED_COMPONENTS
 
     Beside the ``whitened`` value stand the share of variance that the component has ``explained``, the ``n`` vectors
     of the fit and its ``identity_error``. ``deviation`` is the vector's squared distance from the mean times n squared,
-    which makes it exact. Beyond 64 bits it is null, and ``wide_deviation`` has its digits, up to 38 of them.
+    which makes it exact. Beyond 64 bits it is null, but ``wide_deviation`` always has all its digits.
     """
     model = fit_whitening(quantised, components=components)
-    usable = quantised.select("vec_id", "embedding").where(model.accepts())
-    exact = F.col("embedding").cast(f"array<{WIDE_INTEGER}>")
-    totals = usable.select(F.posexplode(exact)).groupBy("pos").sum("col").collect()
-    sums = F.lit([str(total) for _, total in sorted(totals)]).cast(f"array<{WIDE_INTEGER}>")
-    gaps = F.zip_with(exact, sums, lambda entry, total: entry * model.nb_rows - total)
-    squares = F.aggregate(gaps, F.lit(0).cast(WIDE_INTEGER), lambda own, gap: F.try_add(own, F.try_multiply(gap, gap)))
-
-    measured = with_computed(model.transform(usable), "squares", squares)
-    return measured.select("vec_id", "squares", F.posexplode("whitened").alias("axis", "whitened")).select(
+    vectors, vector = quantised.select("vec_id", "embedding"), F.col("embedding")
+    squares = squared_deviation(vector, exact_totals(vectors, vector, len(model.mean)), model.nb_rows)
+    measured = model.transform(vectors).withColumn("squares", squares)
+
+    # A plain explode would make Spark filter on ``whitened`` first, and so whiten every vector twice.
+    values = measured.select("vec_id", "squares", F.posexplode_outer("whitened").alias("axis", "whitened"))
+    return values.where(F.isnotnull("axis")).select(
         "vec_id",
         (F.col("axis") + 1).alias("component"),
         F.lit(model.nb_rows).cast("bigint").alias("n"),
         F.col("squares").try_cast("bigint").alias("deviation"),
         "whitened",
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("axis")].alias("explained"),
-        F.lit(model.identity_error(usable)).alias("identity_error"),
-        F.col("squares").cast("string").alias("wide_deviation"),
+        F.lit(model.identity_error(vectors)).alias("identity_error"),
+        F.col("squares").alias("wide_deviation"),
     )

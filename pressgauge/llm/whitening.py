@@ -2,6 +2,9 @@
 
 Afterwards no few directions dominate distances (Su, Cao, Liu and Ou, 2021). The executors sum the covariance over all
 rows, so what reaches the driver depends on the dimension alone. Its axes are found there by contour integration.
+
+Vectors are screened on Arrow batches and not by a filter, which Spark would push below whatever computes them, so that
+each pass computed them several times.
 """
 
 from collections import defaultdict
@@ -10,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,7 @@ from pressgauge.llm.feast import leading_eigenpairs
 LARGEST_ENTRY = 1e140
 
 MATRIX_ROWS = "row bigint, amounts array<double>"
+ENTRY_FIGURES = "length bigint, entry bigint, total double, lowest double, highest double"
 
 
 @dataclass(frozen=True)
@@ -37,29 +42,28 @@ class Whitening:
         """Each axis's share of all variance."""
         return self.variances / self.total_variance
 
-    def accepts(self, vector: ColumnOrName = "embedding") -> Column:
-        """Whether a vector has the model's dimension and only finite entries; never null."""
-        return _is_finite(vector) & (F.size(vector) == len(self.mean))
+    @property
+    def projection(self) -> np.ndarray:
+        """The matrix that whitens a centred vector."""
+        return self.axes / np.sqrt(self.variances)
 
     def transform(self, rows: DataFrame, vector: ColumnOrName = "embedding") -> DataFrame:
-        """Add ``whitened``, with an entry per axis; null for a vector that the model does not accept."""
-        mean, projection = self.mean, self.axes / np.sqrt(self.variances)
+        """Add ``whitened``, with an entry per axis; null for a vector that is unusable or of another length."""
+        mean, projection = self.mean, self.projection
 
         @F.arrow_udf("array<double>")
         def whiten(vectors: pa.Array) -> pa.Array:
-            present = vectors.is_valid().to_numpy(zero_copy_only=False)
-            whitened = _lists((_matrix(vectors.drop_null(), len(mean)) - mean) @ projection)
-            return whitened.take(pa.array(np.cumsum(present) - 1, mask=~present))
+            places, matrix = usable_vectors(vectors, len(mean))
+            return scattered(_lists((matrix - mean) @ projection), places, len(vectors))
 
-        return rows.withColumn("whitened", whiten(F.when(self.accepts(vector), _doubles(vector))))
+        return rows.withColumn("whitened", whiten(_doubles(vector)))
 
     def identity_error(self, rows: DataFrame, vector: ColumnOrName = "embedding") -> float:
         """Whiten the rows and measure how far any entry of their covariance is from the identity matrix.
 
         On the rows of the fit this checks the fit; on later ones it tells how far the embeddings have drifted.
         """
-        whitened = self.transform(rows.where(self.accepts(vector)), vector).select(F.col("whitened").alias("vector"))
-        _, covariance = _moments(whitened, np.zeros(len(self.variances)))
+        _, covariance = _moments(_vectors(rows, vector), self.mean, self.projection)
         return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0.0))
 
 
@@ -70,32 +74,70 @@ def fit_whitening(rows: DataFrame, vector: ColumnOrName = "embedding", component
     the greater). Repeated rows each count. A direction without variance cannot be scaled and gives no axis, so one
     row or none gives a model without axes. Axes whose variances tie are some orthonormal basis of their space.
     """
-    finite = rows.select(_doubles(vector).alias("vector")).where(_is_finite("vector"))
-    lengths = finite.groupBy(F.size("vector").alias("length")).count()
-    nb_rows, dimension = lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 0)
-    vectors = finite.where(F.size("vector") == dimension)
+    vectors = _vectors(rows, vector)
+    nb_rows, centre = _commonest_centre(vectors)
+    drift, covariance = _moments(vectors, centre)
+    variances, axes = leading_eigenpairs(covariance, len(centre) if components is None else components)
+    return Whitening(nb_rows, centre + drift, axes, variances, float(np.trace(covariance)))
+
+
+def usable_vectors(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the vectors that have ``length`` finite entries, and those vectors as a matrix of their type."""
+    places = np.flatnonzero(pc.list_value_length(vectors).fill_null(-1).to_numpy() == length)
+    entries = (vectors if len(places) == len(vectors) else vectors.take(places)).flatten()
+    shape = (len(places), length)
+    matrix = entries.fill_null(0).to_numpy().reshape(shape)
+    present = entries.is_valid().to_numpy(zero_copy_only=False).reshape(shape)
+    usable = (present & (np.abs(matrix) < LARGEST_ENTRY)).all(axis=1)
+    return places[usable], matrix[usable]
+
 
-    means = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"), F.min("col"), F.max("col"))
+def scattered(values: pa.Array, places: np.ndarray, size: int) -> pa.Array:
+    """An array of ``size`` with the values at their places, and null elsewhere."""
+    sources = np.full(size, -1)
+    sources[places] = np.arange(len(places))
+    return values.take(pa.array(sources, mask=sources < 0))
+
+
+def _commonest_centre(vectors: DataFrame) -> tuple[int, np.ndarray]:
+    """The number and the mean of the usable vectors of the commonest length. One further entry counts them."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length in pc.list_value_length(batch["vector"]).drop_null().unique().to_pylist():
+                places, matrix = usable_vectors(batch["vector"], length)
+                if len(places):
+                    keys = {"length": np.full(length + 1, length), "entry": np.arange(length + 1)}
+                    figures = {"total": matrix.sum(axis=0), "lowest": matrix.min(axis=0), "highest": matrix.max(axis=0)}
+                    yield pa.record_batch(keys | {name: np.append(own, len(places)) for name, own in figures.items()})
+
+    entries = vectors.mapInArrow(summarise, ENTRY_FIGURES).groupBy("length", "entry")
+    merged = F.struct("entry", F.sum("total").alias("total"), F.min("lowest"), F.max("highest")).alias("merged")
+    lengths = entries.agg(merged).groupBy("length").agg(F.sort_array(F.collect_list("merged")).alias("entries"))
+    commonest = lengths.orderBy(F.desc(F.element_at("entries.total", -1)), F.desc("length")).first()
+    if commonest is None:
+        return 0, np.zeros(0)
+    _, totals, lowest, highest = np.array(commonest.entries).T
     # Rounding must not move the centre off a constant entry, which would then seem to vary.
-    centre = np.array([min(max(mean, lowest), highest) for _, mean, lowest, highest in sorted(means.collect())])
-    mean, covariance = _moments(vectors, centre)
-    variances, axes = leading_eigenpairs(covariance, dimension if components is None else components)
-    return Whitening(nb_rows, mean, axes, variances, float(np.trace(covariance)))
+    return int(totals[-1]), np.clip(totals / totals[-1], lowest, highest)[:-1]
 
 
-def _moments(vectors: DataFrame, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and covariance, from products taken about a ``centre`` near the mean, so that no digits cancel.
+def _moments(
+    vectors: DataFrame, centre: np.ndarray, projection: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance of the usable vectors less a ``centre``, and then under a ``projection`` if there is one.
 
-    A constant 1 is appended to each vector, whose products are the sums and the count. The tasks' matrices are added
-    up row by row in a shuffle.
+    The centre should be near the mean, so that no digits cancel. A constant 1 is appended to each vector, whose
+    products are the sums and the count. The tasks' matrices are added up row by row in a shuffle.
     """
-    size = len(centre) + 1
+    size = (len(centre) if projection is None else projection.shape[1]) + 1
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((size, size))
         for batch in batches:
-            centred = np.column_stack([_matrix(batch["vector"], len(centre)) - centre, np.ones(len(batch))])
-            products += centred.T @ centred
+            centred = usable_vectors(batch["vector"], len(centre))[1] - centre
+            extended = np.column_stack([centred if projection is None else centred @ projection, np.ones(len(centred))])
+            products += extended.T @ extended
         yield pa.record_batch({"row": np.arange(size), "amounts": _lists(products)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,15 +153,15 @@ def _moments(vectors: DataFrame, centre: np.ndarray) -> tuple[np.ndarray, np.nda
     products[summed["row"].to_numpy()] = _matrix(summed["amounts"].combine_chunks(), size)
     products /= max(products[-1, -1], 1)
     drift = products[-1, :-1]
-    return centre + drift, (products + products.T)[:-1, :-1] / 2 - np.outer(drift, drift)
+    return drift, (products + products.T)[:-1, :-1] / 2 - np.outer(drift, drift)
 
 
 def _doubles(vector: ColumnOrName) -> Column:
     return as_column(vector).cast("array<double>")
 
 
-def _is_finite(vector: ColumnOrName) -> Column:
-    return F.coalesce(F.forall(_doubles(vector), lambda entry: F.abs(entry) < LARGEST_ENTRY), F.lit(False))
+def _vectors(rows: DataFrame, vector: ColumnOrName) -> DataFrame:
+    return rows.select(_doubles(vector).alias("vector"))
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:

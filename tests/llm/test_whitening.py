@@ -98,3 +98,20 @@ def test_two_points_have_one_axis_and_a_deviation_beyond_64_bits_keeps_its_digit
     report = whitening_report(embeddings(spark, [[0, 5, 5], [2**40, 5, 5]], "bigint")).collect()
     assert [(row.component, row.deviation, row.wide_deviation) for row in report] == [(1, None, str(2**80))] * 2
     assert [row.whitened for row in report] == pytest.approx([-1, 1])
+
+
+@pytest.mark.parametrize("reach", [2**20, 2**31, 2**63 - 1])
+def test_deviations_are_exact_up_to_the_largest_whole_numbers(spark, reach):
+    vectors = [*np.random.default_rng(2).integers(-reach, reach, (40, 3)).tolist(), [reach, -reach - 1, reach]]
+    exact = np.array(vectors, object)
+    expected = ((len(exact) * exact - exact.sum(axis=0)) ** 2).sum(axis=1)
+    report = whitening_report(embeddings(spark, [*vectors, [1, None, 1], [1, 1], None], "bigint").repartition(3))
+    found = {(row.vec_id, row.deviation, row.wide_deviation) for row in report.collect()}
+    assert found == {(number, own if own < 2**63 else None, str(own)) for number, own in enumerate(expected)}
+
+
+def test_the_report_computes_and_whitens_each_vector_once(spark):
+    rows = spark.range(3).selectExpr("id AS vec_id", "array(id, id * id) AS embedding")
+    report = whitening_report(rows.selectExpr("vec_id", "transform(embedding, entry -> entry + 1) AS embedding"))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("ArrowEvalPython"), plan.count("transform(")) == (1, 1)
