@@ -15,13 +15,26 @@ from pressgauge.ml.clustering import CLUSTERS
 from pressgauge.operators import backtest, enrichment
 from pressgauge.operators.actors import HOME_COUNTRY
 from pressgauge.operators.selection import Selection
-from pressgauge.plans import catch_up, cube, exploration, late_events, layers, matrices, pages, repair, training
+from pressgauge.plans import (
+    backfill,
+    catch_up,
+    cube,
+    exploration,
+    late_events,
+    layers,
+    matrices,
+    pages,
+    repair,
+    rewording,
+    training,
+    withdrawal,
+)
 from pressgauge.plans.publishing import publish
 from pressgauge.session import get_session
 from pressgauge.sources import exports, files, schemas, training_files
 from pressgauge.sources.codebook import BUILT_IN, Codebook, StoredCodebook
-from pressgauge.sources.deliveries import Deliveries
-from pressgauge.sources.layers import BRONZE, LayerStore, read_gold
+from pressgauge.sources.deliveries import BATCH, Deliveries
+from pressgauge.sources.layers import BRONZE, GOLD, LayerStore, read_gold
 from pressgauge.sources.warehouse import Extraction, Warehouse
 from pressgauge.streaming import jobs
 from pressgauge.streaming.feed import read_feed
@@ -69,6 +82,14 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _one_row(spark, **figures)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the deliveries that reached the warehouse after their load day had been extracted."""
+    fill = partial(backfill.backfill_layers, codebook=_codebook(spark, options))
+    job = backfill.find_gaps if options.check_only else fill
+    gaps = job(LayerStore(spark, options.store), _warehouse(spark, options), since=options.since)
+    return gaps.orderBy(F.desc("nb_missing"), F.desc("load_day"))
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store another tool's export as Bronze, and its malformed records apart."""
     imported = layers.import_bronze(LayerStore(spark, options.store), options.export, options.format)
@@ -105,6 +126,26 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return late_events.merge_and_summarize(store, batch, _codebook(spark, options)).orderBy("period")
 
 
+def _batches(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the merged batches that count, by number."""
+    kept = Deliveries(LayerStore(spark, options.store)).kept_batches()
+    return spark.createDataFrame([(note[BATCH], note["rows"]) for note in kept], "number int, nb_rows bigint")
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Take one merged batch out of Silver and Gold again."""
+    store = LayerStore(spark, options.store)
+    return withdrawal.withdraw_batch(store, options.number, _codebook(spark, options)).orderBy("period")
+
+
+def _reword(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Carry changed dictionaries into the months of Gold that they affect."""
+    store, codebook = LayerStore(spark, options.store), _codebook(spark, options)
+    if options.check_only:
+        return rewording.wording_changes(store.read(GOLD), codebook).orderBy(*rewording.KEYS)
+    return rewording.reword_gold(store, codebook).orderBy(*rewording.KEYS)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the tables of a dashboard page, or the CSV export, for a selection of events."""
     codebook = _codebook(spark, options)
@@ -222,11 +263,13 @@ def _parser() -> argparse.ArgumentParser:
     full, restart, merge = command("layers", _layers), command("restart", _restart), command("merge", _merge)
     extract, scheduled = command("extract", _extract), command("catch-up", _catch_up)
     quarantine, adopt, mend = command("quarantine", _quarantine), command("import", _import), command("repair", _repair)
+    fill, reword = command("backfill", _backfill), command("reword", _reword)
+    batches, undo = command("batches", _batches), command("withdraw", _withdraw)
     page, explore, wide = command("publish", _publish), command("explore", _explore), command("matrices", _matrices)
     totals, figures, replay = command("cube", _cube), command("figures", _figures), command("backtest", _backtest)
     train, score, stream = command("train", _train), command("score", _score), command("stream", _stream)
 
-    for subparser in (full, extract, scheduled, restart, merge, quarantine, adopt, mend):
+    for subparser in (full, extract, scheduled, restart, merge, quarantine, adopt, mend, fill, reword, batches, undo):
         subparser.add_argument("--store", required=True, help="root folder of the layers")
     for subparser in (page, explore, wide, totals, replay, score):
         subparser.add_argument("--gold", required=True, action="append", help="path of Gold; repeat for fallbacks")
@@ -237,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--year", type=int, default=enrichment.SERVING_YEAR, help="year of the events")
 
     defaults = Extraction()
-    for subparser in (full, scheduled):
+    for subparser in (full, scheduled, fill):
         source = subparser.add_mutually_exclusive_group(required=True)
         source.add_argument("--warehouse", help="path of the warehouse table")
         source.add_argument("--table", help="name of the warehouse table in the catalog")
@@ -256,7 +299,10 @@ def _parser() -> argparse.ArgumentParser:
     restart.add_argument("--forget-merged", action="store_true", help="leave out the late batches merged so far")
 
     merge.add_argument("--batch", required=True, help="Parquet table of the late raw events")
-    mend.add_argument("--check-only", action="store_true", help="report the damage and change nothing")
+    undo.add_argument("--number", required=True, type=int, help="number of the batch, as 'batches' lists it")
+    fill.add_argument("--since", type=date.fromisoformat, help="first load day to look at; by default all")
+    for subparser in (mend, fill, reword):
+        subparser.add_argument("--check-only", action="store_true", help="report the findings and change nothing")
 
     page.add_argument("page", choices=["signals", "influence", "media-geo", "alerts", "csv"])
     page.add_argument("--home", default=HOME_COUNTRY, help="three-letter code of the country that is not foreign")

@@ -69,6 +69,9 @@ SEARCHES: dict[str, tuple[str, Callable[[], Column]]] = {
     "source_type": ("origin", lambda: F.col("sourceurl")),
 }
 
+# The columns of Gold that depend on the codebook, and the stored column that each follows from.
+WORDED_FROM = {"pilier_label": "eventrootcode", "media_lang_group": "source_domain"}
+
 GOLD_COLUMNS = tuple(schemas.GOLD.names[len(schemas.SILVER) :])
 SERVING_COLUMNS = ("mois", "semaine", "macro_zone", "stability_index")
 SERVING_LABELS = ("event_root_label", "actor1_type_label", "quad_class_label", "source_type")
@@ -104,6 +107,18 @@ def to_gold(silver: DataFrame, codebook: Codebook = BUILT_IN) -> DataFrame:
     return derive(with_event_date(silver), *derived, codebook=codebook).select(*kept, *GOLD_COLUMNS)
 
 
+def reworded(gold: DataFrame, *names: str, codebook: Codebook) -> DataFrame:
+    """Derive the named columns of ``WORDED_FROM`` again, without reading the long address."""
+    if "pilier_label" in names:
+        gold = _with_wording(gold, "pilier_label", codebook)
+    if "media_lang_group" not in names:
+        return gold
+    domain = F.col("source_domain")
+    if codebook.marker_table is not None:
+        return _with_media_group(gold, "media_lang_group", codebook, domain)
+    return gold.withColumn("media_lang_group", outlets.language_group(domain, codebook.markers("language")))
+
+
 def in_year(events: DataFrame, year: int | None = SERVING_YEAR) -> DataFrame:
     """Keep the events that the source places in ``year``; all of them without a year or without that column."""
     if year is None or "eventyear" not in schemas.column_types(events):
@@ -144,8 +159,8 @@ def _with_wording(events: DataFrame, name: str, codebook: Codebook) -> DataFrame
     return with_label(events, name, code, dictionary(codebook), default)
 
 
-def _with_media_group(events: DataFrame, name: str, codebook: Codebook) -> DataFrame:
-    rule_set, text = SEARCHES[name]
+def _with_media_group(events: DataFrame, name: str, codebook: Codebook, text: Column | None = None) -> DataFrame:
+    rule_set, searched = SEARCHES[name]
     if rule_set == "origin":
         groups, default, rank = [outlets.NATIONAL], outlets.INTERNATIONAL, F.lit(1)
     else:
@@ -153,5 +168,5 @@ def _with_media_group(events: DataFrame, name: str, codebook: Codebook) -> DataF
         rank = F.array_position(F.lit(groups), F.col("media_group")).cast("int")
     markers = codebook.marker_table.where((F.col("rule_set") == rule_set) & (rank > 0)).withColumn("rank", rank)
     best = spare_name(events, "rank")
-    found = with_best_marker(events, best, F.lower(text()), markers)
+    found = with_best_marker(events, best, F.lower(searched() if text is None else text), markers)
     return found.withColumn(name, lookup(best, dict(enumerate(groups, 1)), default)).drop(best)

@@ -19,7 +19,7 @@ from pressgauge.sources.deliveries import Deliveries
 from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerStore
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
 from pressgauge.sources.scratch import materialize, temporary_tables
-from pressgauge.sources.warehouse import Warehouse
+from pressgauge.sources.warehouse import Extraction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +40,7 @@ def catch_up_layers(store: LayerStore, warehouse: Warehouse, codebook: Codebook
 
     Silver and Gold then equal a rebuild from Bronze and the merged batches. Without new load days nothing is written.
     """
-    coverage = Coverage(store)
-    covered = coverage.covered()
-    if unfinished := [copy.path for copy in store.copies(*LAYERS) if not copy.is_complete()]:
-        raise FileNotFoundError(f"no complete layer at {' or '.join(unfinished)}")
-    updates.finish_stopped_update(store, codebook)
+    covered = settled_coverage(store, codebook)
     load_days = warehouse.load_days(since=covered.end)
     if not load_days:
         return CatchUp([], {layer.name: 0 for layer in LAYERS})
@@ -52,16 +48,31 @@ def catch_up_layers(store: LayerStore, warehouse: Warehouse, codebook: Codebook
     extended = replace(covered, end=load_days[-1] + timedelta(days=1))
     new_days = warehouse.extract(replace(extended, start=covered.end))
     arrived, nb_arrived = Deliveries(store).store_load(f"from-{covered.end}", new_days)
-    winners = materialize(_winners(store, arrived), "winners")
-    nb_new, left_months = winners.agg(F.count_if(F.isnull("_left_month")), F.collect_set("_left_month")).first()
-    updates.update_layers(store, winners, codebook, replaced=left_months)
-    coverage.advance(extended)
+    nb_new = refine_load(store, arrived, codebook)
+    Coverage(store).advance(extended)
 
     report = CatchUp(load_days, {BRONZE.name: nb_arrived, SILVER.name: nb_new, GOLD.name: nb_new})
     log.info("%d load days from %s to %s added %s", len(load_days), load_days[0], load_days[-1], report.rows_added)
     return report
 
 
+def settled_coverage(store: LayerStore, codebook: Codebook) -> Extraction:
+    """What the layers cover, once a stopped update is finished. Fails unless both copies of each layer exist."""
+    covered = Coverage(store).covered()
+    if unfinished := [copy.path for copy in store.copies(*LAYERS) if not copy.is_complete()]:
+        raise FileNotFoundError(f"no complete layer at {' or '.join(unfinished)}")
+    updates.finish_stopped_update(store, codebook)
+    return covered
+
+
+def refine_load(store: LayerStore, arrived: DataFrame, codebook: Codebook) -> int:
+    """Carry a load of Bronze into Silver and Gold, and return the number of events that are new to them."""
+    winners = materialize(_winners(store, arrived), "winners")
+    nb_new, left_months = winners.agg(F.count_if(F.isnull("_left_month")), F.collect_set("_left_month")).first()
+    updates.update_layers(store, winners, codebook, replaced=left_months)
+    return nb_new
+
+
 def _winners(store: LayerStore, arrived: DataFrame) -> DataFrame:
     """The arrived events that enter Silver, each with the month from which it displaces another, if any.
 

@@ -190,7 +190,12 @@ def silver_rows(bronze: DataFrame, origin: str = STORED) -> DataFrame:
 def silver_candidates(bronze: DataFrame, merged: DataFrame | None) -> DataFrame:
     """Every valid delivery as a row of stored Silver, with its ``BATCH``. That ranks before the delivery number."""
     raw = bronze.select(*BRONZE.schema.names).withColumn(BATCH, F.lit(0))
-    valid = cleaning.normalize_actors(cleaning.valid_deliveries(raw if merged is None else raw.unionByName(merged)))
+    return batch_candidates(raw if merged is None else raw.unionByName(merged))
+
+
+def batch_candidates(deliveries: DataFrame) -> DataFrame:
+    """The valid ones of raw deliveries that have their ``BATCH``, as rows of stored Silver."""
+    valid = cleaning.normalize_actors(cleaning.valid_deliveries(deliveries))
     return _with_bookkeeping(valid, F.when(F.col(BATCH) == 0, STORED).otherwise(INSERTED))
 
 

@@ -16,33 +16,52 @@ from pressgauge.operators import enrichment
 from pressgauge.plans import monthly
 from pressgauge.sources import files
 from pressgauge.sources.codebook import Codebook
-from pressgauge.sources.layers import GOLD, MONTH, SILVER, Copy, LayerStore
+from pressgauge.sources.layers import GOLD, MONTH, SILVER, Copy, Layer, LayerStore
 from pressgauge.sources.schemas import EVENT_ID
 
 UPDATE = "update"
+GOLD_UPDATE = "gold update"
 
 
-def update_layers(store: LayerStore, entering: DataFrame, codebook: Codebook, replaced: Sequence[str] = ()) -> None:
-    """Add rows of stored Silver to each copy that exists. In the ``replaced`` months, events with their ids leave."""
+def update_layers(
+    store: LayerStore,
+    entering: DataFrame,
+    codebook: Codebook,
+    replaced: Sequence[str] = (),
+    leaving: DataFrame | None = None,
+) -> None:
+    """Add rows of stored Silver to each copy that exists.
+
+    The ``replaced`` months lose the events with the ids of ``leaving``, or else with those of the entering rows.
+    """
     rows = entering.select(*SILVER.stored_schema.names)
     if replaced:
         stored = store.read_stored(SILVER).where(F.col(MONTH).isin(list(replaced)))
-        rows = rows.unionByName(stored.join(entering, EVENT_ID, "left_anti"))
+        rows = rows.unionByName(stored.join(entering if leaving is None else leaving, EVENT_ID, "left_anti"))
     files.write_table(rows, _rows_path(store), MONTH)
     filled = {folder.rpartition("=")[2] for folder in files.matching(store.spark, f"{_rows_path(store)}/{MONTH}=*")}
-    if filled:
+    if filled or replaced:
         note = {"job": UPDATE, "replaced": sorted(replaced), "extended": sorted(filled - set(replaced))}
         store.changes(SILVER).add(note)
         _carry_out(store, note, codebook, resumed=False)
 
 
+def replace_gold_months(store: LayerStore, rows: DataFrame, months: Sequence[str]) -> None:
+    """Make some ``months`` of each copy of Gold hold just these rows, which may be derived from those months."""
+    files.write_table(rows.select(*GOLD.stored_schema.names), _rows_path(store, GOLD), MONTH)
+    store.changes(GOLD).add({"job": GOLD_UPDATE, "replaced": sorted(months)})
+    _carry_out_in_gold(store, months)
+
+
 def finish_stopped_update(store: LayerStore, codebook: Codebook) -> None:
     """Complete the update that an earlier job left unfinished, if there is one."""
     notes = [store.changes(layer).latest() for layer in (SILVER, GOLD)]
-    if other_jobs := {note["job"] for note in notes if note} - {UPDATE}:
+    if other_jobs := {note["job"] for note in notes if note} - {UPDATE, GOLD_UPDATE}:
         raise FileNotFoundError(f"the layers at {store.root} are not complete: run the {other_jobs.pop()} again")
     if notes[0]:
         _carry_out(store, notes[0], codebook, resumed=True)
+    elif notes[1].get("job") == GOLD_UPDATE:
+        _carry_out_in_gold(store, notes[1]["replaced"])
 
 
 def _carry_out(store: LayerStore, note: dict, codebook: Codebook, resumed: bool) -> None:
@@ -70,5 +89,12 @@ def _carry_out(store: LayerStore, note: dict, codebook: Codebook, resumed: bool)
     store.changes(SILVER).add({})
 
 
-def _rows_path(store: LayerStore) -> str:
-    return f"{store.root}/{SILVER.name}/last_update"
+def _carry_out_in_gold(store: LayerStore, months: Sequence[str]) -> None:
+    rows = store.spark.read.schema(GOLD.stored_schema).parquet(_rows_path(store, GOLD))
+    copies = [copy for copy in store.copies(GOLD) if copy.is_complete()]
+    side_by_side(store.spark, *(partial(copy.replace, rows, months) for copy in copies))
+    store.changes(GOLD).add({})
+
+
+def _rows_path(store: LayerStore, layer: Layer = SILVER) -> str:
+    return f"{store.root}/{layer.name}/last_update"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.operators import cleaning, enrichment, overview
-from pressgauge.plans import catch_up, late_events, layers
+from pressgauge.plans import catch_up, late_events, layers, rewording
 from pressgauge.queries.inputs import clean_events, output_folder, raw_events, store_gold, table_path
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.sources.layers import BRONZE, GOLD, SILVER, LayerStore, read_gold
@@ -132,6 +132,13 @@ def catch_up_layers(spark: SparkSession, data_dir: str, output: str | None = Non
     return events.select(*shown, "bronze_rows", action.otherwise("kept").alias("row_action"))
 
 
+def reword_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store Gold in the built-in wording, carry the folder's dictionaries into it, and count what that changed."""
+    store = _store(spark, output)
+    store.write(GOLD, enrichment.to_gold(cleaning.to_silver(raw_events(spark, data_dir))))
+    return rewording.reword_gold(store, StoredCodebook(spark, data_dir))
+
+
 def quarantine_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw deliveries that cleaning discards, and return why each goes and what becomes of its event."""
     stored = layers.build_quarantine(_store(spark, output), raw_events(spark, data_dir))

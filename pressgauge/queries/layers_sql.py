@@ -1,6 +1,7 @@
 """The layer queries' results in DuckDB SQL."""
 
 from pressgauge.queries.inputs_sql import DATED, EXTRACTED, GOLD, SERVING, SILVER, gold, language, silver, week_span
+from pressgauge.sources.codebook import ROOT_CODES, SOURCE_MARKERS
 
 EXTRACTED_EVENTS = f"SELECT * FROM {EXTRACTED}"
 
@@ -118,3 +119,26 @@ FROM silver_typed lost LEFT JOIN silver kept USING (globaleventid)
 GROUP BY lost.ingest_seq, globaleventid, kept.ingest_seq
 HAVING dropped_rows > 0
 """
+
+
+def _values(rows: list[tuple[str, ...]]) -> str:
+    return "VALUES " + ", ".join(f"({', '.join(f'$${value}$$' for value in row)})" for row in rows)
+
+
+_BUILT_IN_CODES = _values([(code, *labels) for code, labels in ROOT_CODES.items()])
+_BUILT_IN_MARKERS = _values(
+    [("language", group, marker) for group, markers in SOURCE_MARKERS["language"].items() for marker in markers]
+)
+
+WORDING_CHANGES = f"""
+WITH {SILVER}, built_in AS (
+    WITH root_codes(root_code, gold_label, serving_label) AS ({_BUILT_IN_CODES}),
+         source_markers(rule_set, media_group, marker) AS ({_BUILT_IN_MARKERS}), {gold()}
+    SELECT globaleventid, [pilier_label, media_lang_group] AS old_values FROM gold
+), {gold()}, compared AS (
+    SELECT period, unnest(['pilier_label', 'media_lang_group']) AS column_name, unnest(old_values) AS old_value,
+           unnest([pilier_label, media_lang_group]) AS new_value
+    FROM gold JOIN built_in USING (globaleventid)
+)
+SELECT *, count(*) AS nb_events FROM compared WHERE old_value <> new_value GROUP BY ALL
+"""

@@ -17,6 +17,9 @@ from pressgauge.sources.layers import BRONZE, CSV, FIRST_LOAD, LOAD, LayerSize,
 # The column that ranks where a delivery comes from: 0 for Bronze, then the batches in the order of their merging.
 BATCH = "batch"
 
+# The key of a note that takes one batch back.
+FORGOTTEN = "forgotten"
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -50,7 +53,7 @@ class Deliveries:
         raw = batch.select(*schemas.BRONZE.names).to(schemas.BRONZE)
         content = F.sum(row_digest(*raw.columns).cast("decimal(38,0)")).cast("string")
         identity = raw.agg(F.count("*").alias("rows"), content.alias("digest")).first().asDict()
-        known = next((note[BATCH] for note in self._kept_batches() if identity.items() <= note.items()), None)
+        known = next((note[BATCH] for note in self.kept_batches() if identity.items() <= note.items()), None)
         number = known or len(self._merges) + 1
         if not known or self._read_batches([number]).count() != identity["rows"]:
             files.write_table(raw, self._batch_path(number))
@@ -58,14 +61,37 @@ class Deliveries:
             self._merges.add({BATCH: number} | identity)
         return self._read_batches([number]).drop(BATCH)
 
+    def kept_batches(self) -> list[dict]:
+        """The number and ``rows`` of each batch that counts, in the order of their merging."""
+        kept = []
+        for note in self._merges.notes():
+            if FORGOTTEN in note:
+                kept = [batch for batch in kept if batch[BATCH] != note[FORGOTTEN]]
+            else:
+                kept = [*kept, note] if note else []
+        return kept
+
     def merged_batches(self) -> DataFrame | None:
         """The rows of all kept batches with their ``BATCH``; None if there is no batch, an error if one is missing."""
-        kept = self._kept_batches()
-        if not kept:
-            return None
-        merged = self._read_batches([note[BATCH] for note in kept])
-        _require_sizes(merged, BATCH, kept, self._merged_path)
-        return merged
+        kept = self.kept_batches()
+        return self._checked_batches(kept) if kept else None
+
+    def other_batches(self, number: int) -> DataFrame:
+        """The rows of all kept batches but one, with their ``BATCH``; an error if one of them is missing."""
+        return self._checked_batches([note for note in self.kept_batches() if note[BATCH] != number])
+
+    def batch(self, number: int) -> DataFrame | None:
+        """The rows of a batch that was once merged; None if some of them are lost."""
+        sizes = {note[BATCH]: note["rows"] for note in self._merges.notes() if BATCH in note}
+        if number not in sizes:
+            raise FileNotFoundError(f"no batch {number} was merged into {self.store.root}")
+        rows = self._read_batches([number], lenient=True)
+        return rows.drop(BATCH) if rows.count() == sizes[number] else None
+
+    def forget_batch(self, number: int) -> None:
+        """Leave one batch out of all later rebuilds. Its files stay."""
+        if any(note[BATCH] == number for note in self.kept_batches()):
+            self._merges.add({FORGOTTEN: number})
 
     def forget_batches(self) -> None:
         """Leave the batches merged so far out of all later rebuilds. Their files stay."""
@@ -83,19 +109,19 @@ class Deliveries:
     def _loads(self) -> Journal:
         return Journal(self.store.spark, f"{self.store.parquet_path(BRONZE)}/_loads")
 
-    def _kept_batches(self) -> list[dict]:
-        kept = []
-        for note in self._merges.notes():
-            kept = [*kept, note] if note else []
-        return kept
+    def _checked_batches(self, notes: list[dict]) -> DataFrame:
+        merged = self._read_batches([note[BATCH] for note in notes])
+        _require_sizes(merged, BATCH, notes, self._merged_path)
+        return merged
 
     def _batch_path(self, number: int) -> str:
         return f"{self._merged_path}/{BATCH}={number}"
 
-    def _read_batches(self, numbers: list[int]) -> DataFrame:
+    def _read_batches(self, numbers: list[int], lenient: bool = False) -> DataFrame:
         spark = self.store.spark
         paths = [path for path in map(self._batch_path, numbers) if files.is_complete(spark, path)]
         reader = spark.read.schema(schemas.schema_of(schemas.BRONZE, batch=schemas.LONG))
+        reader = reader.option("ignoreCorruptFiles", lenient)
         return (reader.option("basePath", self._merged_path) if paths else reader).parquet(*paths)
 
 

@@ -40,6 +40,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{COMPLETION_MARKER}")
 
 
+def completed_at(spark: SparkSession, folder: str) -> int | None:
+    """When the last write to ``folder`` ended, in milliseconds; None unless it ran to its end."""
+    system, location = file_system(spark, f"{folder}/{COMPLETION_MARKER}")
+    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Give a folder the marker of a finished write, unless it has one."""
     system, location = file_system(spark, f"{folder}/{COMPLETION_MARKER}")
@@ -88,7 +94,7 @@ def read_as_stored(spark: SparkSession, path: str) -> DataFrame | None:
     if not exists(spark, path):
         raise FileNotFoundError(f"no table at {path}")
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("ignoreMissingFiles", False).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None

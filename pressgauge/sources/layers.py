@@ -2,6 +2,10 @@
 
 Both copies of a layer have a folder per *part*: a load of Bronze, or a month of recording of Silver and Gold. A job
 adds to or replaces only the parts that it changes, and a day range reads only its months.
+
+Spark lists a table's files when a read is planned, and no job changes a file in place. Readers check that no job was at
+work during that listing, and never skip a file that has gone since. So a read gives the whole layer as it then was, or
+fails.
 """
 
 import logging
@@ -101,7 +105,7 @@ class Copy:
         Damage is an error, unless ``lenient``: then unreadable files are skipped, and a CSV record that does not fit
         the schema has its text in a further column, ``unfit``.
         """
-        schema, options = self.layer.stored_schema, {"ignoreCorruptFiles": lenient}
+        schema, options = self.layer.stored_schema, {"ignoreCorruptFiles": lenient, "ignoreMissingFiles": False}
         if self.file_format == CSV:
             schema, options = schema_of(self.layer.schema, **{self.part: TEXT}), options | csv_files.STRICT_READING
             if lenient:
@@ -177,9 +181,12 @@ class LayerStore:
     def read_stored(self, layer: Layer, file_format: str = PARQUET) -> DataFrame:
         """A copy with its bookkeeping columns. One that is unfinished, or in the middle of a change, is refused."""
         copy = self.copy(layer, file_format)
-        if not copy.is_complete() or self.changes(layer).latest():
-            raise FileNotFoundError(f"no complete {layer.name} layer at {copy.path}")
-        return copy.read()
+        version = _version(self.spark, self.parquet_path(layer), copy.path)
+        if copy.is_complete() and not self.changes(layer).latest():
+            rows = copy.read()
+            if version == _version(self.spark, self.parquet_path(layer), copy.path):
+                return rows
+        raise FileNotFoundError(f"no complete {layer.name} layer at {copy.path}")
 
     def read(self, layer: Layer) -> DataFrame:
         """The layer, from its Parquet copy."""
@@ -204,12 +211,16 @@ def read_gold(spark: SparkSession, candidates: str | Sequence[str], accept_unmar
     """
     candidates = [candidates] if isinstance(candidates, str) else list(candidates)
     for path in candidates:
-        is_file = files.is_file(spark, path)
-        if not is_file and _changes(spark, path).latest():
+        if files.is_file(spark, path):
+            return files.read_as_stored(spark, path)
+        version = _version(spark, path, path)
+        if _changes(spark, path).latest():
             continue
-        complete = is_file or files.is_complete(spark, path)
+        complete = files.is_complete(spark, path)
         if complete or (accept_unmarked and files.exists(spark, path)):
             gold = files.read_as_stored(spark, path)
+            if version != _version(spark, path, path):
+                continue
             if gold is not None:
                 return gold
             if complete:
@@ -217,6 +228,11 @@ def read_gold(spark: SparkSession, candidates: str | Sequence[str], accept_unmar
     raise FileNotFoundError(f"no complete Gold layer at {' or '.join(candidates)}")
 
 
+def _version(spark: SparkSession, parquet_path: str, copy_path: str) -> tuple[int, int | None]:
+    """Something that differs once any job has begun to change a copy, or to write it anew."""
+    return len(_changes(spark, parquet_path)), files.completed_at(spark, copy_path)
+
+
 def _changes(spark: SparkSession, parquet_path: str) -> Journal:
     """The notes lie in a hidden folder of the layer, so that a layer which is written anew starts without any."""
     return Journal(spark, f"{parquet_path}/_changes")

@@ -1,6 +1,7 @@
 """The warehouse table of raw events from all countries, and the extraction of one country from it."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -83,10 +84,14 @@ class Warehouse:
         """Fail if a file that the extraction reads lacks a column."""
         files.check_columns(self.spark, self.path, schemas.WAREHOUSE, self._scanned(extraction))
 
-    def extract(self, extraction: Extraction = Extraction()) -> DataFrame:
-        """The country's events that have an impact and at least one article, with their values untouched."""
+    def extract(self, extraction: Extraction = Extraction(), load_days: Sequence[date] | None = None) -> DataFrame:
+        """The country's events that have an impact and at least one article, with their values untouched.
+
+        ``load_days`` confines them to some days of the extraction's range.
+        """
         self.check_columns(extraction)
-        return self.rows().where(extraction.takes()).select(*schemas.BRONZE.names).to(schemas.BRONZE)
+        rows = self.rows() if load_days is None else self.rows().where(F.col(LOAD_DAY).isin(list(load_days)))
+        return rows.where(extraction.takes()).select(*schemas.BRONZE.names).to(schemas.BRONZE)
 
     def load_days(self, since: date) -> list[date]:
         """The load days with rows from a given day on, in order."""

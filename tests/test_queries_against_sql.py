@@ -42,6 +42,7 @@ STATEMENTS = {
     layers.extend_gold: layers_sql.EXTENDED_GOLD_SUMMARY,
     layers.refresh_monthly_summary: layers_sql.REFRESHED_MONTHLY_SUMMARY,
     layers.catch_up_layers: layers_sql.CAUGHT_UP_GOLD,
+    layers.reword_gold: layers_sql.WORDING_CHANGES,
     layers.quarantine_events: layers_sql.QUARANTINED_DELIVERIES,
     overview.dataset_summary: overview_sql.DATASET_SUMMARY,
     overview.headline_kpis: overview_sql.HEADLINE_KPIS,
