@@ -1,11 +1,13 @@
 """Splitting texts into *pre-tokens*, the words that byte-pair encoding merges one by one."""
 
 import sys
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 
 from pressgauge.llm.batches import slices
 from pressgauge.llm.packing import offsets_of
@@ -25,20 +27,16 @@ CACHED_BYTES = 2**16
 
 
 class Splitter:
-    """Finds the matches of a ``pattern``. What is a letter or a number follows the regex package's Unicode version.
+    """Finds the matches of a ``pattern``.
 
     The usual pattern cuts wherever the kind of character changes, with two exceptions. That is worked out on arrays,
-    several times faster than by matching.
+    several times faster than by matching. Any other pattern is matched by the regex package, in its Unicode version.
     """
 
     def __init__(self, pattern: str = SPLIT_PATTERN):
         self._pattern = regex.compile(pattern)
-        characters = "".join(map(chr, range(sys.maxunicode + 1)))
-        self._kinds = np.full(len(characters), OTHER, np.int8)
-        for kind, members in {BLANK: r"\s+", LETTER: r"\p{L}+", NUMBER: r"\p{N}+"}.items():
-            for stretch in regex.finditer(members, characters):
-                self._kinds[stretch.start() : stretch.end()] = kind
-        self._widths = np.digitize(np.arange(len(characters)), [0, 0x80, 0x800, 0x10000]).astype(np.int8)
+        self._kinds = _character_kinds()
+        self._widths = np.digitize(np.arange(len(self._kinds)), [0, 0x80, 0x800, 0x10000]).astype(np.int8)
         self._widths[0xDC80:0xDD00] = 1
 
     def split(self, texts: pa.Array) -> pa.ListArray:
@@ -64,6 +62,21 @@ class Splitter:
         return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), words)
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point as tiktoken sees it, since each Unicode version adds letters and numbers.
+
+    An encoding that has only the single bytes gives back the bytes of whatever its pattern matches.
+    """
+    characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.int8)
+    for kind, member in {BLANK: r"\s", LETTER: r"\p{L}", NUMBER: r"\p{N}"}.items():
+        matcher = tiktoken.Encoding("kinds", pat_str=member, mergeable_ranks=single_bytes, special_tokens={})
+        kinds[list(map(ord, bytes(matcher.encode_ordinary(characters)).decode()))] = kind
+    return kinds
+
+
 def _word_starts(points: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     begins = np.diff(kinds, prepend=np.int8(END)) != 0
 

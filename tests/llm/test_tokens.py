@@ -1,6 +1,7 @@
 """Byte-pair encoding against the tiktoken library, and decoding as its exact inverse."""
 
 import random
+import sys
 from hashlib import sha256
 
 import numpy as np
@@ -44,6 +45,17 @@ def test_splitting_by_kind_of_character_equals_matching_the_pattern():
     assert Splitter().split(texts) == Splitter(f"(?:{SPLIT_PATTERN})").split(texts)
 
 
+@pytest.mark.parametrize("neighbour", "a7.")
+def test_every_code_point_shares_a_word_with_its_neighbour_where_the_library_says_so(neighbour):
+    # Only a neighbour and the byte after it merge, so each merge shows that the two are in one word.
+    pieces = [bytes([byte]) for byte in range(256)]
+    pieces += [neighbour.encode() + piece for piece in pieces]
+    library = library_of(BytePairs({piece: rank for rank, piece in enumerate(pieces)}))
+    texts = [neighbour + chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    joined = Splitter().split(pa.array(texts, pa.binary())).value_lengths().to_numpy() == 1
+    assert (joined != [library.encode_ordinary(text)[0] > 255 for text in texts]).sum() == 0
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_merges_follow_the_ranks_of_any_vocabulary_and_ties_go_left(seed):
     draw = random.Random(seed)
