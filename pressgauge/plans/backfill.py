@@ -78,7 +78,7 @@ def _compared(warehouse: Warehouse, window: Extraction, bronze: DataFrame) -> Da
     warehouse.check_columns(window)
     due = warehouse.rows().where(window.takes()).groupBy(DELIVERY).agg(F.min(LOAD_DAY).alias("load_day"))
     due = materialize(due, "deliveries")
-    held = sharing_keys(bronze.select(DELIVERY), due, DELIVERY).distinct().withColumn("missing", F.lit(False))
+    held = sharing_keys(bronze.select(DELIVERY).distinct(), due, DELIVERY).withColumn("missing", F.lit(False))
     compared = materialize(due.join(held, DELIVERY, "left").fillna(True, "missing"), "deliveries")
     release(due)
     return compared

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.functions.values import row_digest
 from pressgauge.operators.cleaning import first_deliveries
-from pressgauge.operators.joins import sharing_keys
+from pressgauge.operators.joins import lookup_join, sharing_keys
 from pressgauge.plans import layers, updates
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 from pressgauge.sources.deliveries import BATCH, Deliveries
@@ -34,8 +34,9 @@ def withdraw_batch(store: LayerStore, number: int, codebook: Codebook = BUILT_IN
     suspects = inserted if withdrawn is None else sharing_keys(inserted, withdrawn, EVENT_ID)
     digest = row_digest(*SILVER.schema.names).alias("digest")
     stored = materialize(suspects.select(EVENT_ID, MONTH, digest), "suspects")
-    successors = first_deliveries(layers.batch_candidates(sharing_keys(others, stored, EVENT_ID)), BATCH)
-    due = materialize(successors.select("*", digest), "successors")
+    contested = lookup_join(others, stored.drop(MONTH), [EVENT_ID]).where(F.isnotnull("digest"))
+    successors = first_deliveries(layers.batch_candidates(contested), BATCH)
+    due = materialize(successors.withColumn("digest", digest), "successors")
 
     same_row = [EVENT_ID, "digest"]
     leaving, entering = stored.join(due, same_row, "left_anti"), due.join(stored, same_row, "left_anti")

@@ -9,6 +9,7 @@ import pytest
 
 from pressgauge import cli
 from pressgauge.execution import side_by_side
+from pressgauge.operators import joins
 from pressgauge.plans import backfill, late_events, layers, repair, rewording, withdrawal
 from pressgauge.sources import files, schemas
 from pressgauge.sources.codebook import BUILT_IN, LITERAL_ENTRIES, Codebook, StoredCodebook
@@ -122,6 +123,17 @@ def test_a_withdrawn_batch_gives_way_to_the_next_one(store, tmp_path):
     assert (6, 22) in served_events(store) and repair.check_layers(store).where("damaged").isEmpty()
 
 
+def test_a_withdrawal_without_broadcasts_that_leaves_no_row_in_its_months(spark, store, monkeypatch, many_partitions):
+    before = served_events(store)
+    for batch in ([delivery(30, 50, 11)], [delivery(30, number, 12) for number in range(51, 400)]):
+        late_events.merge_late_events(store, samples.bronze(spark, *batch))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert rows_of(withdrawal.withdraw_batch(store, 3)) == [("2025-11", 1, 0), ("2025-12", 0, 1)]
+    assert served_events(store) == [*before, (30, 51)]
+    assert rows_of(withdrawal.withdraw_batch(store, 4)) == [("2025-12", 1, 0)]
+    assert served_events(store) == rows_of(store.read_csv(GOLD), "globaleventid", "ingest_seq") == before
+
+
 @pytest.mark.parametrize("damage", ["lost", "unreadable"])
 def test_a_damaged_batch_can_be_withdrawn_and_until_then_no_other(store, damage):
     folder = Path(store.root, "merged/batch=2")
