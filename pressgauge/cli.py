@@ -18,6 +18,7 @@ from pressgauge.operators.selection import Selection
 from pressgauge.plans import (
     backfill,
     catch_up,
+    compaction,
     cube,
     exploration,
     late_events,
@@ -31,11 +32,12 @@ from pressgauge.plans import (
 )
 from pressgauge.plans.publishing import publish
 from pressgauge.session import get_session
-from pressgauge.sources import exports, files, schemas, training_files
+from pressgauge.sources import exports, files, inventory, schemas, training_files
 from pressgauge.sources.codebook import BUILT_IN, Codebook, StoredCodebook
 from pressgauge.sources.deliveries import BATCH, Deliveries
 from pressgauge.sources.layers import BRONZE, GOLD, LayerStore, read_gold
 from pressgauge.sources.warehouse import Extraction, Warehouse
+from pressgauge.sources.wording import OtherWordingError
 from pressgauge.streaming import jobs
 from pressgauge.streaming.feed import read_feed
 
@@ -43,6 +45,15 @@ log = logging.getLogger("pressgauge")
 
 ROWS_SHOWN = 50
 
+# The errors whose message says what to do, and which therefore need no traceback.
+REFUSALS = (
+    FileNotFoundError,
+    OtherWordingError,
+    compaction.CopiesDifferError,
+    layers.ScanNotConfirmedError,
+    schemas.MissingColumnError,
+)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and return the exit status: 0, or 1 if its input is missing, unfit or too costly to scan."""
@@ -53,7 +64,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         size_shuffles(spark, _input_bytes(spark, options))
         options.run(spark, options).show(ROWS_SHOWN, truncate=False)
-    except (FileNotFoundError, schemas.MissingColumnError, layers.ScanNotConfirmedError) as error:
+    except REFUSALS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -64,8 +75,8 @@ def _layers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, extraction = _warehouse(spark, options), _extraction(options)
     mode = layers.Mode.ESTIMATE if options.estimate else layers.Mode.FULL
     size_shuffles(spark, int(warehouse.scan_volume(extraction).first().scan_gb * 1e9))
-    store = LayerStore(spark, options.store)
-    return layers.run_layers(store, warehouse, mode, extraction, _codebook(spark, options), options.confirm).result
+    store, codebook = LayerStore(spark, options.store), _named_codebook(spark, options)
+    return layers.run_layers(store, warehouse, mode, extraction, codebook, options.confirm).result
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,14 +88,14 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add the warehouse's new load days to Bronze, Silver and Gold."""
     store = LayerStore(spark, options.store)
-    report = catch_up.catch_up_layers(store, _warehouse(spark, options), _codebook(spark, options))
+    report = catch_up.catch_up_layers(store, _warehouse(spark, options), _named_codebook(spark, options))
     figures = {"load_days": len(report.load_days)} | {f"{name}_added": n for name, n in report.rows_added.items()}
     return _one_row(spark, **figures)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add the deliveries that reached the warehouse after their load day had been extracted."""
-    fill = partial(backfill.backfill_layers, codebook=_codebook(spark, options))
+    fill = partial(backfill.backfill_layers, codebook=_named_codebook(spark, options))
     job = backfill.find_gaps if options.check_only else fill
     gaps = job(LayerStore(spark, options.store), _warehouse(spark, options), since=options.since)
     return gaps.orderBy(F.desc("nb_missing"), F.desc("load_day"))
@@ -99,8 +110,15 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check all copies of Silver and Gold against the raw events, and rebuild the damaged months."""
     job = repair.check_layers if options.check_only else repair.repair_layers
-    report = job(LayerStore(spark, options.store), _codebook(spark, options))
-    return report.orderBy(F.desc("damaged" if options.check_only else "repaired"), *repair.KEYS)
+    report = job(LayerStore(spark, options.store), _named_codebook(spark, options))
+    return report.orderBy(F.desc("damaged" if options.check_only else "repaired"), *inventory.KEYS)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files that catch-ups and late batches have left in Silver and Gold."""
+    job = compaction.file_layout if options.check_only else compaction.compact_layers
+    report = job(LayerStore(spark, options.store), int(options.small_mb * 2**20))
+    return report.orderBy(F.desc("fragmented" if options.check_only else "compacted"), *inventory.KEYS)
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -117,13 +135,13 @@ def _restart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         layers.import_bronze(store, options.export, options.format)
     if options.forget_merged:
         Deliveries(store).forget_batches()
-    return layers.run_layers(store, mode=layers.Mode.RESTART, codebook=_codebook(spark, options)).result
+    return layers.run_layers(store, mode=layers.Mode.RESTART, codebook=_named_codebook(spark, options)).result
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add a late batch to Silver and Gold, and refresh the monthly summary."""
     store, batch = LayerStore(spark, options.store), files.read_declared(spark, options.batch, schemas.BRONZE)
-    return late_events.merge_and_summarize(store, batch, _codebook(spark, options)).orderBy("period")
+    return late_events.merge_and_summarize(store, batch, _named_codebook(spark, options)).orderBy("period")
 
 
 def _batches(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -135,7 +153,7 @@ def _batches(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take one merged batch out of Silver and Gold again."""
     store = LayerStore(spark, options.store)
-    return withdrawal.withdraw_batch(store, options.number, _codebook(spark, options)).orderBy("period")
+    return withdrawal.withdraw_batch(store, options.number, _named_codebook(spark, options)).orderBy("period")
 
 
 def _reword(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -246,13 +264,18 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _codebook(spark: SparkSession, options: argparse.Namespace) -> Codebook:
-    return StoredCodebook(spark, options.dictionaries) if options.dictionaries else BUILT_IN
+    return _named_codebook(spark, options) or BUILT_IN
+
+
+def _named_codebook(spark: SparkSession, options: argparse.Namespace) -> Codebook | None:
+    """None unless dictionaries are named, so that a job on a store takes those that the store keeps."""
+    return StoredCodebook(spark, options.dictionaries) if options.dictionaries else None
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pressgauge", description="Analytics for coded news events on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--dictionaries", help="folder of dictionary tables to use instead of the built-in ones")
+    parser.add_argument("--dictionaries", help="folder of dictionary tables, in place of the built-in or kept ones")
     subcommands = parser.add_subparsers(required=True, metavar="job")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -263,13 +286,14 @@ def _parser() -> argparse.ArgumentParser:
     full, restart, merge = command("layers", _layers), command("restart", _restart), command("merge", _merge)
     extract, scheduled = command("extract", _extract), command("catch-up", _catch_up)
     quarantine, adopt, mend = command("quarantine", _quarantine), command("import", _import), command("repair", _repair)
-    fill, reword = command("backfill", _backfill), command("reword", _reword)
+    fill, reword, compact = command("backfill", _backfill), command("reword", _reword), command("compact", _compact)
     batches, undo = command("batches", _batches), command("withdraw", _withdraw)
     page, explore, wide = command("publish", _publish), command("explore", _explore), command("matrices", _matrices)
     totals, figures, replay = command("cube", _cube), command("figures", _figures), command("backtest", _backtest)
     train, score, stream = command("train", _train), command("score", _score), command("stream", _stream)
 
-    for subparser in (full, extract, scheduled, restart, merge, quarantine, adopt, mend, fill, reword, batches, undo):
+    upkeep = (mend, fill, reword, compact)
+    for subparser in (full, extract, scheduled, restart, merge, quarantine, adopt, batches, undo, *upkeep):
         subparser.add_argument("--store", required=True, help="root folder of the layers")
     for subparser in (page, explore, wide, totals, replay, score):
         subparser.add_argument("--gold", required=True, action="append", help="path of Gold; repeat for fallbacks")
@@ -301,7 +325,9 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--batch", required=True, help="Parquet table of the late raw events")
     undo.add_argument("--number", required=True, type=int, help="number of the batch, as 'batches' lists it")
     fill.add_argument("--since", type=date.fromisoformat, help="first load day to look at; by default all")
-    for subparser in (mend, fill, reword):
+    small_mb = compaction.SMALL_FILE_BYTES / 2**20
+    compact.add_argument("--small-mb", type=float, default=small_mb, help="mean file size below which to compact")
+    for subparser in upkeep:
         subparser.add_argument("--check-only", action="store_true", help="report the findings and change nothing")
 
     page.add_argument("page", choices=["signals", "influence", "media-geo", "alerts", "csv"])

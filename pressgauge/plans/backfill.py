@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.operators.joins import lookup_join, sharing_keys
-from pressgauge.plans import catch_up
-from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.plans import catch_up, rewording
+from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.coverage import Coverage
 from pressgauge.sources.deliveries import Deliveries
 from pressgauge.sources.journal import Journal
@@ -39,14 +39,15 @@ def find_gaps(store: LayerStore, warehouse: Warehouse, since: date | None = None
 
 
 def backfill_layers(
-    store: LayerStore, warehouse: Warehouse, codebook: Codebook = BUILT_IN, since: date | None = None
+    store: LayerStore, warehouse: Warehouse, codebook: Codebook | None = None, since: date | None = None
 ) -> DataFrame:
     """Add the missing deliveries to Bronze as one more load, update Silver and Gold, and return the gaps it filled.
 
     Silver and Gold then equal a rebuild, and without a gap nothing is written. What the warehouse has since deleted
     stays in the layers. A stopped backfill is simply run again, and then looks back at least as far as it did before.
     """
-    window = _window(catch_up.settled_coverage(store, codebook), since)
+    window = _window(catch_up.checked_coverage(store), since)
+    codebook = rewording.settle(store, codebook)
     backfills = Journal(store.spark, f"{store.parquet_path(BRONZE)}/_backfills")
     if begun := backfills.latest():
         window = replace(window, start=min(window.start, date.fromisoformat(begun["since"])))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.operators.joins import sharing_keys
-from pressgauge.plans import layers, updates
-from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.plans import layers, rewording, updates
+from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.coverage import Coverage
 from pressgauge.sources.deliveries import Deliveries
 from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerStore
@@ -35,12 +35,13 @@ class CatchUp:
 
 
 @temporary_tables()
-def catch_up_layers(store: LayerStore, warehouse: Warehouse, codebook: Codebook = BUILT_IN) -> CatchUp:
+def catch_up_layers(store: LayerStore, warehouse: Warehouse, codebook: Codebook | None = None) -> CatchUp:
     """Extract the load days after those that the layers cover, and bring both copies of each layer up to date.
 
     Silver and Gold then equal a rebuild from Bronze and the merged batches. Without new load days nothing is written.
     """
-    covered = settled_coverage(store, codebook)
+    covered = checked_coverage(store)
+    codebook = rewording.settle(store, codebook)
     load_days = warehouse.load_days(since=covered.end)
     if not load_days:
         return CatchUp([], {layer.name: 0 for layer in LAYERS})
@@ -56,12 +57,11 @@ def catch_up_layers(store: LayerStore, warehouse: Warehouse, codebook: Codebook
     return report
 
 
-def settled_coverage(store: LayerStore, codebook: Codebook) -> Extraction:
-    """What the layers cover, once a stopped update is finished. Fails unless both copies of each layer exist."""
+def checked_coverage(store: LayerStore) -> Extraction:
+    """What the layers cover. Fails unless both copies of each layer exist."""
     covered = Coverage(store).covered()
     if unfinished := [copy.path for copy in store.copies(*LAYERS) if not copy.is_complete()]:
         raise FileNotFoundError(f"no complete layer at {' or '.join(unfinished)}")
-    updates.finish_stopped_update(store, codebook)
     return covered
 
 

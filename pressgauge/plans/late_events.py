@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from pressgauge.operators.joins import sharing_keys
-from pressgauge.plans import monthly, updates
+from pressgauge.plans import monthly, rewording, updates
 from pressgauge.plans.layers import INSERTED, silver_rows
-from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.deliveries import Deliveries
 from pressgauge.sources.layers import BRONZE, SILVER, LayerStore
 from pressgauge.sources.schemas import EVENT_ID, require_columns
 
 
-def merge_late_events(store: LayerStore, batch: DataFrame, codebook: Codebook = BUILT_IN) -> DataFrame:
+def merge_late_events(store: LayerStore, batch: DataFrame, codebook: Codebook | None = None) -> DataFrame:
     """Clean the batch and add the events that Silver lacks to every stored copy of Silver and Gold.
 
     Returns Silver with each row's ``origin``. A stored event is never changed, so no file is rewritten and only
@@ -19,7 +19,7 @@ def merge_late_events(store: LayerStore, batch: DataFrame, codebook: Codebook =
     A merge that was stopped, or a batch that is applied twice, needs no recovery: run it again.
     """
     require_columns(batch, BRONZE.schema.names, "the late batch")
-    updates.finish_stopped_update(store, codebook)
+    codebook = rewording.settle(store, codebook)
     stored_ids = store.read(SILVER).select(EVENT_ID)
     kept = Deliveries(store).keep_batch(batch)
     new_events = silver_rows(kept, INSERTED).join(sharing_keys(stored_ids, kept, EVENT_ID), EVENT_ID, "left_anti")
@@ -27,9 +27,9 @@ def merge_late_events(store: LayerStore, batch: DataFrame, codebook: Codebook =
     return store.read_stored(SILVER)
 
 
-def merge_and_summarize(store: LayerStore, batch: DataFrame, codebook: Codebook = BUILT_IN) -> DataFrame:
+def merge_and_summarize(store: LayerStore, batch: DataFrame, codebook: Codebook | None = None) -> DataFrame:
     """Merge the batch, and return the monthly summary with the months that it touched refreshed."""
-    updates.finish_stopped_update(store, codebook)
+    codebook = rewording.settle(store, codebook)
     if not monthly.has_summary(store):
         monthly.store_monthly_summary(store)
     merge_late_events(store, batch, codebook)

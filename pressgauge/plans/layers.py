@@ -15,7 +15,7 @@ from pressgauge.operators.quarantine import discarded_deliveries
 from pressgauge.plans.monthly import store_monthly_summary
 from pressgauge.plans.publishing import publish
 from pressgauge.sources import files
-from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.coverage import Coverage
 from pressgauge.sources.deliveries import BATCH, Deliveries
 from pressgauge.sources.exports import read_export
@@ -23,6 +23,7 @@ from pressgauge.sources.layers import BRONZE, GOLD, MONTH, SILVER, LayerSize, La
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID, require_columns
 from pressgauge.sources.scratch import temporary_tables
 from pressgauge.sources.warehouse import Extraction, Warehouse
+from pressgauge.sources.wording import GoldWording
 
 log = logging.getLogger(__name__)
 
@@ -71,13 +72,13 @@ def run_layers(
     warehouse: Warehouse | None = None,
     mode: Mode | str = Mode.FULL,
     extraction: Extraction = Extraction(),
-    codebook: Codebook = BUILT_IN,
+    codebook: Codebook | None = None,
     confirmed: bool = False,
 ) -> LayerRun:
     """Run the layer job. A scan above the extraction's budget goes ahead only if it is ``confirmed``.
 
     Each layer is built from the stored one before it, so a run that stops can restart from Bronze. Late batches that
-    were merged into the store are merged again.
+    were merged into the store are merged again, and without a ``codebook`` Gold keeps its wording.
     """
     mode = Mode(mode)
     if mode is not Mode.RESTART and warehouse is None:
@@ -172,9 +173,16 @@ def build_quarantine(store: LayerStore, bronze: DataFrame) -> DataFrame:
 
 
 @temporary_tables()
-def build_gold(store: LayerStore, silver: DataFrame, codebook: Codebook = BUILT_IN) -> LayerSize:
-    """Replace Gold with the enriched events, and report its size, pillar shares and located events."""
-    size = store.write(GOLD, enrichment.to_gold(silver, codebook))
+def build_gold(store: LayerStore, silver: DataFrame, codebook: Codebook | None = None) -> LayerSize:
+    """Replace Gold with the enriched events, and report its size, pillar shares and located events.
+
+    The store keeps the ``codebook`` for later jobs. By default it is the one kept so far, or else the built-in one.
+    """
+    wording = GoldWording(store)
+    codebook = codebook or wording.codebook()
+    gold = enrichment.to_gold(silver, codebook)
+    with wording.changing_to(codebook, "rebuild"):
+        size = store.write(GOLD, gold)
     pillars = store.read(GOLD).groupBy("pilier").agg(F.count("*"), F.count_if("has_geo")).collect()
     shares = {pillar: f"{100 * events / size.rows:.1f}%" for pillar, events, _ in pillars}
     log.info("pillars: %s; located events: %d", shares, sum(located for _, _, located in pillars))

@@ -11,43 +11,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.execution import side_by_side
-from pressgauge.functions.values import row_digest
 from pressgauge.operators import enrichment
 from pressgauge.operators.cleaning import first_deliveries
 from pressgauge.plans import layers, monthly
-from pressgauge.sources import files, schemas
-from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.sources import files
+from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.deliveries import BATCH, Deliveries
+from pressgauge.sources.inventory import KEYS, content_digest, listed_files, month_keys
 from pressgauge.sources.layers import CSV, GOLD, MONTH, SILVER, Copy, LayerStore
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
 from pressgauge.sources.scratch import materialize, release
+from pressgauge.sources.wording import GoldWording
 
 log = logging.getLogger(__name__)
 
-KEYS = ["layer", "file_format", MONTH]
 COUNTS = ["rows_found", "rows_missing", "rows_surplus"]
 
 
-def check_layers(store: LayerStore, codebook: Codebook = BUILT_IN) -> DataFrame:
+def check_layers(store: LayerStore, codebook: Codebook | None = None) -> DataFrame:
     """Compare each month of each copy with what Bronze and the merged batches give. Nothing is changed.
 
     ``rows_missing`` are sound rows that the month lacks, and ``rows_surplus`` stored ones beyond those; an altered row
-    is both. ``dead_files`` yield no row. A month with any of the three is ``damaged``.
+    is both. ``dead_files`` yield no row. A month with any of the three is ``damaged``. Without a ``codebook``, Gold is
+    held against the one that the store keeps.
     """
-    sound = _sound_digests(store, _candidates(store), codebook)
+    sound = _sound_digests(store, _candidates(store), codebook or GoldWording(store).codebook())
     findings = _compare(store, sound)
     release(sound)
     return findings
 
 
-def repair_layers(store: LayerStore, codebook: Codebook = BUILT_IN) -> DataFrame:
+def repair_layers(store: LayerStore, codebook: Codebook | None = None) -> DataFrame:
     """Replace each damaged month of each copy with its sound rows, merged events included.
 
     Returns the counts of :func:`check_layers`, whether the month was ``repaired``, and its rows and mean tone as read
     back. Fails before any change if part of Bronze or a merged batch is missing. It relies on nothing but the stored
-    data, so it also settles a stopped update, and a stopped repair is simply run again.
+    data, so it also settles a stopped update, and a stopped repair is simply run again. Gold keeps its wording, unless
+    another ``codebook`` is given, which the store then keeps.
     """
-    candidates = _candidates(store)
+    candidates, wording = _candidates(store), GoldWording(store)
+    codebook = codebook or wording.codebook()
     sound = _sound_digests(store, candidates, codebook)
     findings = _compare(store, sound)
     damaged = findings.where("damaged").select(*KEYS).collect()
@@ -56,15 +59,16 @@ def repair_layers(store: LayerStore, codebook: Codebook = BUILT_IN) -> DataFrame
         for copy in store.copies(SILVER, GOLD)
     }
     log.info("damaged: %s", ", ".join(map(" ".join, sorted(damaged))) or "nothing")
-    if damaged:
-        rows = _sound_rows(candidates, sound, [row[MONTH] for row in damaged])
-        _replace_months(store, rows, months, codebook)
-        release(rows)
+    with wording.changing_to(codebook, "repair"):
+        if damaged:
+            rows = _sound_rows(candidates, sound, [row[MONTH] for row in damaged])
+            _replace_months(store, rows, months, codebook)
+            release(rows)
+        _declare_whole(store)
     release(sound)
-    _declare_whole(store)
 
     figures = (F.count("*").alias("rows_after"), F.avg("avgtone").alias("tone_after"))
-    stored = reduce(DataFrame.union, (copy.read().select(*_keys(copy), "avgtone") for copy in months))
+    stored = reduce(DataFrame.union, (copy.read().select(*month_keys(copy), "avgtone") for copy in months))
     report = findings.join(stored.groupBy(*KEYS).agg(*figures), KEYS, "left").fillna(0, "rows_after")
     report = report.select(*KEYS, *COUNTS, F.col("damaged").alias("repaired"), "rows_after", "tone_after")
     return materialize(report, "repair")
@@ -85,17 +89,18 @@ def _sound_digests(store: LayerStore, candidates: DataFrame, codebook: Codebook)
 def _compare(store: LayerStore, sound: DataFrame) -> DataFrame:
     copies = store.copies(SILVER, GOLD)
     found = materialize(reduce(DataFrame.union, map(_stored_digests, copies)), "digests")
-    due = (F.struct(*_keys(copy)[:2], F.col("digests")[place].alias("digest")) for place, copy in enumerate(copies))
+    due = (F.struct(*month_keys(copy)[:2], F.col("digests")[place].alias("digest")) for place, copy in enumerate(copies))
     expected = sound.select(MONTH, EVENT_ID, F.inline(F.array(*due)))
 
     both = found.unionByName(expected, allowMissingColumns=True).groupBy(*KEYS, EVENT_ID, "digest")
     rows = both.agg(F.count("file").alias("stored"), F.count_if(F.isnull("file")).alias("due"))
     excess = F.col("stored") - F.col("due")
     amounts = (F.col("stored"), F.greatest(-excess, F.lit(0)), F.greatest(excess, F.lit(0)))
+    listed = (listed_files(copy) for copy in copies if files.exists(store.spark, copy.path))
     tallies = [
         rows.select(*KEYS, *(amount.alias(name) for name, amount in zip(COUNTS, amounts))),
         found.groupBy(*KEYS).agg((-F.count_distinct("file")).alias("dead_files")),
-        *(_listed(copy).withColumn("dead_files", F.lit(1)) for copy in copies if files.exists(store.spark, copy.path)),
+        *(own.select(*KEYS, F.lit(1).alias("dead_files")) for own in listed),
     ]
     totals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).groupBy(*KEYS)
     totals = totals.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*COUNTS, "dead_files")))
@@ -110,23 +115,11 @@ def _stored_digests(copy: Copy) -> DataFrame:
     copy.require_folders()
     digest = F.when(F.isnull("unfit"), _digest(copy)) if copy.file_format == CSV else _digest(copy)
     file = F.col("_metadata.file_name").alias("file")
-    return copy.read(lenient=True).select(*_keys(copy), EVENT_ID, digest.alias("digest"), file)
-
-
-def _listed(copy: Copy) -> DataFrame:
-    folder = F.regexp_extract("path", f"/{copy.part}=([^/]*)/[^/]*$", 1)
-    return files.data_files(copy.spark, copy.path).withColumn(copy.part, folder).select(*_keys(copy))
+    return copy.read(lenient=True).select(*month_keys(copy), EVENT_ID, digest.alias("digest"), file)
 
 
 def _digest(copy: Copy) -> Column:
-    """CSV cannot tell empty text from null."""
-    texts = {field.name for field in copy.layer.schema if field.dataType == schemas.TEXT and copy.file_format == CSV}
-    return row_digest(*(f"nullif({name}, '')" if name in texts else name for name in copy.layer.schema.names))
-
-
-def _keys(copy: Copy) -> list[Column]:
-    values = (F.lit(copy.layer.name), F.lit(copy.file_format), F.col(copy.part))
-    return [value.alias(name) for name, value in zip(KEYS, values)]
+    return content_digest(copy.layer, copy.file_format)
 
 
 def _sound_rows(candidates: DataFrame, sound: DataFrame, months: list[str]) -> DataFrame:

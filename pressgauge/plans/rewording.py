@@ -13,10 +13,13 @@ from pressgauge.operators.enrichment import WORDED_FROM, reworded
 from pressgauge.plans import updates
 from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.layers import GOLD, MONTH, LayerStore
-from pressgauge.sources.scratch import materialize
+from pressgauge.sources.scratch import materialize, release
+from pressgauge.sources.wording import GoldWording
 
 KEYS = [MONTH, "column_name", "old_value", "new_value"]
 
+REWORDING = "rewording"
+
 
 def wording_changes(gold: DataFrame, codebook: Codebook) -> DataFrame:
     """Per month and ``column_name``: the ``nb_events`` whose ``old_value`` the codebook turns into a ``new_value``."""
@@ -32,13 +35,32 @@ def wording_changes(gold: DataFrame, codebook: Codebook) -> DataFrame:
 def reword_gold(store: LayerStore, codebook: Codebook) -> DataFrame:
     """Make both copies of Gold equal a rebuild under the codebook, and return the :func:`wording_changes` it made.
 
-    Silver holds no wording and is not touched, and without a change nothing is written. A stopped rewording is simply
-    run again; if it had begun to replace months, the next job on the store finishes it.
+    The store keeps the codebook for later jobs. Silver holds no wording and is not touched, nor is a month without a
+    change. A stopped rewording is simply run again, or else the next job on the store finishes it.
     """
-    updates.finish_stopped_update(store, codebook)
+    wording = GoldWording(store)
+    if (job := wording.unfinished_job()) not in (None, REWORDING):
+        raise FileNotFoundError(f"the layers at {store.root} are not complete: run the {job} again")
+    # One copy may already hold a stopped update's rows in the old wording, so the other must get them in that too.
+    updates.finish_stopped_update(store, wording.codebook(default=codebook))
     gold = store.read(GOLD)
     changes = materialize(wording_changes(gold, codebook), "rewording")
-    if months := changes.agg(F.collect_set(MONTH)).first()[0]:
-        rows = reworded(gold.where(F.col(MONTH).isin(months)), *WORDED_FROM, codebook=codebook)
-        updates.replace_gold_months(store, rows, months)
+    with wording.changing_to(codebook, REWORDING):
+        if months := changes.agg(F.collect_set(MONTH)).first()[0]:
+            rows = reworded(gold.where(F.col(MONTH).isin(months)), *WORDED_FROM, codebook=codebook)
+            updates.replace_months(store, GOLD, rows, months)
     return changes
+
+
+def settle(store: LayerStore, codebook: Codebook | None = None) -> Codebook:
+    """Finish a stopped update or rewording, and return the codebook for the rows that a job will add to Gold.
+
+    That is the one which the store keeps. A given ``codebook`` that words Gold otherwise is refused before any change.
+    """
+    wording = GoldWording(store)
+    codebook = wording.agreed(codebook)
+    if wording.unfinished_job():
+        release(reword_gold(store, codebook))
+    else:
+        updates.finish_stopped_update(store, codebook)
+    return codebook

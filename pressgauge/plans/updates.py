@@ -19,8 +19,9 @@ from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.layers import GOLD, MONTH, SILVER, Copy, Layer, LayerStore
 from pressgauge.sources.schemas import EVENT_ID
 
+# The job that a note names: an update of both layers, or of one alone.
 UPDATE = "update"
-GOLD_UPDATE = "gold update"
+LAYER_UPDATES = {SILVER: "silver update", GOLD: "gold update"}
 
 
 def update_layers(
@@ -46,22 +47,23 @@ def update_layers(
         _carry_out(store, note, codebook, resumed=False)
 
 
-def replace_gold_months(store: LayerStore, rows: DataFrame, months: Sequence[str]) -> None:
-    """Make some ``months`` of each copy of Gold hold just these rows, which may be derived from those months."""
-    files.write_table(rows.select(*GOLD.stored_schema.names), _rows_path(store, GOLD), MONTH)
-    store.changes(GOLD).add({"job": GOLD_UPDATE, "replaced": sorted(months)})
-    _carry_out_in_gold(store, months)
+def replace_months(store: LayerStore, layer: Layer, rows: DataFrame, months: Sequence[str]) -> None:
+    """Make some ``months`` of each copy of one layer hold just these rows, which may be derived from those months."""
+    files.write_table(rows.select(*layer.stored_schema.names), _rows_path(store, layer), MONTH)
+    store.changes(layer).add({"job": LAYER_UPDATES[layer], "replaced": sorted(months)})
+    _carry_out_in_layer(store, layer, months)
 
 
 def finish_stopped_update(store: LayerStore, codebook: Codebook) -> None:
     """Complete the update that an earlier job left unfinished, if there is one."""
-    notes = [store.changes(layer).latest() for layer in (SILVER, GOLD)]
-    if other_jobs := {note["job"] for note in notes if note} - {UPDATE, GOLD_UPDATE}:
+    notes = {layer: store.changes(layer).latest() for layer in (SILVER, GOLD)}
+    if other_jobs := {note["job"] for note in notes.values() if note} - {UPDATE, *LAYER_UPDATES.values()}:
         raise FileNotFoundError(f"the layers at {store.root} are not complete: run the {other_jobs.pop()} again")
-    if notes[0]:
-        _carry_out(store, notes[0], codebook, resumed=True)
-    elif notes[1].get("job") == GOLD_UPDATE:
-        _carry_out_in_gold(store, notes[1]["replaced"])
+    if notes[SILVER].get("job") == UPDATE:
+        _carry_out(store, notes[SILVER], codebook, resumed=True)
+    for layer, job in LAYER_UPDATES.items():
+        if notes[layer].get("job") == job:
+            _carry_out_in_layer(store, layer, notes[layer]["replaced"])
 
 
 def _carry_out(store: LayerStore, note: dict, codebook: Codebook, resumed: bool) -> None:
@@ -89,11 +91,11 @@ def _carry_out(store: LayerStore, note: dict, codebook: Codebook, resumed: bool)
     store.changes(SILVER).add({})
 
 
-def _carry_out_in_gold(store: LayerStore, months: Sequence[str]) -> None:
-    rows = store.spark.read.schema(GOLD.stored_schema).parquet(_rows_path(store, GOLD))
-    copies = [copy for copy in store.copies(GOLD) if copy.is_complete()]
+def _carry_out_in_layer(store: LayerStore, layer: Layer, months: Sequence[str]) -> None:
+    rows = store.spark.read.schema(layer.stored_schema).parquet(_rows_path(store, layer))
+    copies = [copy for copy in store.copies(layer) if copy.is_complete()]
     side_by_side(store.spark, *(partial(copy.replace, rows, months) for copy in copies))
-    store.changes(GOLD).add({})
+    store.changes(layer).add({})
 
 
 def _rows_path(store: LayerStore, layer: Layer = SILVER) -> str:

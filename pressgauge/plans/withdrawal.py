@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pressgauge.functions.values import row_digest
 from pressgauge.operators.cleaning import first_deliveries
 from pressgauge.operators.joins import lookup_join, sharing_keys
-from pressgauge.plans import layers, updates
-from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.plans import layers, rewording, updates
+from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.deliveries import BATCH, Deliveries
 from pressgauge.sources.layers import MONTH, SILVER, LayerStore
 from pressgauge.sources.schemas import EVENT_ID
 from pressgauge.sources.scratch import materialize, release
 
 
-def withdraw_batch(store: LayerStore, number: int, codebook: Codebook = BUILT_IN) -> DataFrame:
+def withdraw_batch(store: LayerStore, number: int, codebook: Codebook | None = None) -> DataFrame:
     """Make every copy of Silver and Gold what it would be had the batch of that ``number`` never been merged.
 
     Returns the ``nb_left`` and ``nb_entered`` events of each changed month. The batch's files stay, but no rebuild
@@ -27,7 +27,7 @@ def withdraw_batch(store: LayerStore, number: int, codebook: Codebook = BUILT_IN
     """
     deliveries = Deliveries(store)
     withdrawn, others = deliveries.batch(number), deliveries.other_batches(number)
-    updates.finish_stopped_update(store, codebook)
+    codebook = rewording.settle(store, codebook)
 
     # Without the batch's own rows, any event that a merge inserted may be one of its events.
     inserted = store.read_stored(SILVER).where(F.col("origin") == layers.INSERTED)

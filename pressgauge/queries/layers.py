@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressgauge.operators import cleaning, enrichment, overview
-from pressgauge.plans import catch_up, late_events, layers, rewording
+from pressgauge.plans import catch_up, compaction, late_events, layers, rewording
 from pressgauge.queries.inputs import clean_events, output_folder, raw_events, store_gold, table_path
+from pressgauge.sources import inventory
 from pressgauge.sources.codebook import StoredCodebook
 from pressgauge.sources.layers import BRONZE, GOLD, SILVER, LayerStore, read_gold
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
@@ -139,6 +140,16 @@ def reword_gold(spark: SparkSession, data_dir: str, output: str | None = None) -
     return rewording.reword_gold(store, StoredCodebook(spark, data_dir))
 
 
+def compact_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store Silver and Gold, merge the late batch, compact the months that it split, and read every copy back."""
+    store = _store(spark, output)
+    store.write(SILVER, layers.silver_rows(raw_events(spark, data_dir)))
+    layers.build_gold(store, store.read(SILVER), StoredCodebook(spark, data_dir))
+    late_events.merge_late_events(store, raw_events(spark, data_dir, "late_events"))
+    report = compaction.compact_layers(store)
+    return report.join(compaction.monthly_totals(store), inventory.KEYS, "left")
+
+
 def quarantine_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw deliveries that cleaning discards, and return why each goes and what becomes of its event."""
     stored = layers.build_quarantine(_store(spark, output), raw_events(spark, data_dir))

@@ -89,6 +89,14 @@ SELECT strftime(dateadded, '%Y-%m') AS period, avg(goldsteinscale) AS goldstein_
 FROM merged GROUP BY ALL
 """
 
+MERGED_MONTHLY_TOTALS = f"""
+WITH {_MERGED}
+SELECT layer, file_format, strftime(dateadded, '%Y-%m') AS period, count(*) AS nb_events,
+       sum(numarticles)::BIGINT AS articles_total
+FROM merged, (VALUES ('silver'), ('gold')) layers(layer), (VALUES ('parquet'), ('csv')) formats(file_format)
+GROUP BY ALL
+"""
+
 _GROWN_BRONZE = EXTRACTED.replace(" AND partition_date < '2025-12-31'", "")
 
 CAUGHT_UP_GOLD = f"""
