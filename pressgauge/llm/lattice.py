@@ -17,6 +17,9 @@ SYMBOLS = 257
 # The lattice of so many bytes of words stays within a processor's cache.
 LATTICE_BYTES = 2**16
 
+# A long word, as in a script without spaces, is divided into sections of about so many bytes.
+SECTION_BYTES = 64
+
 
 class PieceTrie:
     """A byte trie of distinct pieces, among them every single byte. Node 0 is the root and edge i leads to i + 1."""
@@ -51,27 +54,39 @@ class PieceTrie:
 class Lattice:
     """A point before and after every byte of some words, and an arc for every piece between two points.
 
-    Arcs are ordered by how far into their word they start. One step of a recursion handles all that start equally
-    far in, so its Python loop is as long as the longest word, not as all words.
+    Every segmentation passes through a point that no piece spans, so a word's probability is exactly the product of
+    those of its *sections* between such points. A short word is one section; each has a ``first`` and a ``last`` point.
+
+    Arcs are ordered by how far into their section they start. One step of a recursion handles all that start equally
+    far in, so its Python loop is as long as the longest section, not as all words.
     """
 
     def __init__(self, trie: PieceTrie, words: pa.BinaryArray):
         framed = pc.binary_join_element_wise(b" ", words.cast(pa.binary()), b" ", b"")
         sizes = pc.binary_length(framed).to_numpy()
-        self.last = np.cumsum(sizes) - 1
-        self.first = self.last - sizes + 1
-        self.word_at = np.repeat(np.arange(len(words)), sizes)
-        symbols = np.frombuffer(framed.buffers()[2], np.uint8, len(self.word_at)).astype(np.int16)
-        symbols[self.last] = WORD_END
-
+        word_starts, word_at = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(words)), sizes)
+        symbols = np.frombuffer(framed.buffers()[2], np.uint8, len(word_at)).astype(np.int16)
+        symbols[word_starts + sizes - 1] = WORD_END
         starts, ends, pieces = trie.occurrences(symbols)
-        depths = (np.arange(len(symbols)) - self.first[self.word_at]).astype(np.min_scalar_type(sizes.max()))[starts]
+
+        # A cut becomes two points: the last of one section and the first of the next.
+        is_deep = (np.arange(len(symbols)) - word_starts[word_at] >= SECTION_BYTES) & (symbols != WORD_END)
+        cuts = _cuts(starts, ends, is_deep)
+        self.first = np.union1d(word_starts, cuts)
+        if len(cuts):
+            starts, ends = starts + cuts.searchsorted(starts, "right"), ends + cuts.searchsorted(ends, "left")
+            self.first += cuts.searchsorted(self.first, "right")
+        self.word_at = np.insert(word_at, cuts, word_at[cuts])
+        sizes = np.diff(self.first, append=len(self.word_at))
+        self.last, self.section_start = self.first + sizes - 1, np.repeat(self.first, sizes)
+
+        depths = (np.arange(len(self.word_at)) - self.section_start).astype(np.min_scalar_type(sizes.max()))[starts]
         order = np.argsort(depths, kind="stable")
         self.starts, self.ends, self.pieces = starts[order], ends[order], pieces[order]
         self.steps = np.append(0, np.cumsum(np.bincount(depths)))
 
     def forward(self, arc_weights: np.ndarray) -> np.ndarray:
-        """For each point, the log of the summed probabilities of all ways to it from its word's beginning.
+        """For each point, the log of the summed probabilities of all ways to it from its section's beginning.
 
         The weights, and then the results, may have a column for each of several models.
         """
@@ -88,10 +103,21 @@ class Lattice:
         beta[self.last] = 0.0
         for high, low in pairwise(self.steps[::-1]):
             np.logaddexp.at(beta, self.starts[low:high], beta[self.ends[low:high]] + arc_weights[low:high])
-        reached = self.forward(arc_weights) - beta[self.first][self.word_at]
+        reached = self.forward(arc_weights) - beta[self.section_start]
         return np.exp(reached[self.starts] + arc_weights + beta[self.ends])
 
 
+def _cuts(starts: np.ndarray, ends: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Of the ``allowed`` points that no arc spans, the first in every ``SECTION_BYTES``."""
+    points = np.flatnonzero(allowed)
+    if not len(points):
+        return points
+    reach = np.zeros(len(allowed), np.int64)
+    np.maximum.at(reach, starts, ends)
+    free = points[np.maximum.accumulate(reach)[points - 1] == points]
+    return free[np.diff(free // SECTION_BYTES, prepend=-1) != 0]
+
+
 def lattices(trie: PieceTrie, words: pa.BinaryArray) -> Iterator[tuple[slice, Lattice]]:
     """The words in consecutive ranges, each with its lattice."""
     return ((part, Lattice(trie, words[part])) for part in slices(words, LATTICE_BYTES))
@@ -101,5 +127,7 @@ def log_marginals(trie: PieceTrie, words: pa.BinaryArray, log_probabilities: np.
     """The natural log of each word's probability over all its segmentations: models by words, from models by pieces."""
     marginals, by_piece = np.empty((len(log_probabilities), len(words))), np.ascontiguousarray(log_probabilities.T)
     for part, lattice in lattices(trie, words):
-        marginals[:, part] = lattice.forward(by_piece.take(lattice.pieces, axis=0))[lattice.last].T
+        sections = lattice.forward(by_piece.take(lattice.pieces, axis=0))[lattice.last]
+        for model, own in enumerate(sections.T):
+            marginals[model, part] = np.bincount(lattice.word_at[lattice.last], own)
     return marginals
