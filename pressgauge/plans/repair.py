@@ -89,7 +89,8 @@ def _sound_digests(store: LayerStore, candidates: DataFrame, codebook: Codebook)
 def _compare(store: LayerStore, sound: DataFrame) -> DataFrame:
     copies = store.copies(SILVER, GOLD)
     found = materialize(reduce(DataFrame.union, map(_stored_digests, copies)), "digests")
-    due = (F.struct(*month_keys(copy)[:2], F.col("digests")[place].alias("digest")) for place, copy in enumerate(copies))
+    digests = F.col("digests")
+    due = (F.struct(*month_keys(copy)[:2], digests[place].alias("digest")) for place, copy in enumerate(copies))
     expected = sound.select(MONTH, EVENT_ID, F.inline(F.array(*due)))
 
     both = found.unionByName(expected, allowMissingColumns=True).groupBy(*KEYS, EVENT_ID, "digest")
