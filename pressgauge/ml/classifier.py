@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,40 +11,16 @@ from pyspark.sql import functions as F
 from pressgauge.execution import TaskSize, cached, spread
 from pressgauge.ml.encoding import ENCODED, Vocabulary
 from pressgauge.ml.features import FEATURES, LABEL, ROW_ID
-from pressgauge.ml.sampling import SEED, class_weights
+from pressgauge.ml.forest import BinnedForest, ForestSettings
+from pressgauge.ml.sampling import class_weights
 from pressgauge.ml.storage import load_model, save_model
 from pressgauge.operators.ranking import top
 
 # Each partition sends statistics for every tree node, so few are best; but a row takes a kilobyte in fitting.
 ROWS_PER_TASK = TaskSize(fewest=600, most=250_000)
 
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """The forest's shape. Two rows per leaf is MLlib's nearest to "five rows needed to split"."""
-
-    trees: int = 100
-    max_depth: int = 10
-    min_leaf_rows: int = 2
-    seed: int = SEED
-
-    def estimator(self) -> RandomForestClassifier:
-        """The MLlib estimator. Remembering each row's node saves walking every tree from its root at each level."""
-        return RandomForestClassifier(
-            featuresCol="_features",
-            weightCol="weight",
-            predictionCol="_class",
-            probabilityCol="",
-            rawPredictionCol="",
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-        )
+# Beyond this, the same kind of forest is grown from binned rows, in a fraction of MLlib's time and memory.
+MOST_ROWS_FOR_MLLIB = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +29,7 @@ class SentimentClassifier:
 
     vocabulary: Vocabulary
     classes: list[str]
-    forest: RandomForestClassificationModel | None
+    forest: RandomForestClassificationModel | BinnedForest | None
 
     @classmethod
     def fit(
@@ -65,13 +41,18 @@ class SentimentClassifier:
         if not classes:
             return cls(vocabulary, classes, None)
 
-        partitions = ROWS_PER_TASK.partitions(rows.sparkSession, sum(row.class_rows for row in balance), siblings)
-        position = F.array_position(F.lit(classes), F.col(LABEL)).cast("int")
+        nb_rows, weights = sum(row.class_rows for row in balance), [row.class_weight for row in balance]
+        encoded, position = vocabulary.encode(rows), F.array_position(F.lit(classes), F.col(LABEL)).cast("int")
+        if nb_rows > MOST_ROWS_FOR_MLLIB:
+            forest = BinnedForest.fit(encoded, nb_rows, key, ENCODED, position - 1, weights, settings)
+            return cls(vocabulary, classes, forest)
+
+        partitions = ROWS_PER_TASK.partitions(rows.sparkSession, nb_rows, siblings)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(classes))}}
-        examples = spread(vocabulary.encode(rows), partitions, key).select(
+        examples = spread(encoded, partitions, key).select(
             _feature_vector(),
             (position - 1.0).alias("label", metadata=nominal),
-            F.element_at(F.lit([row.class_weight for row in balance]), position).alias("weight"),
+            F.element_at(F.lit(weights), position).alias("weight"),
         )
         with cached(examples):
             return cls(vocabulary, classes, settings.estimator().fit(examples))
@@ -80,12 +61,19 @@ class SentimentClassifier:
         """Add ``predicted``, which depends on the ten features only."""
         if self.forest is None:
             return rows.withColumn("predicted", F.lit(None).cast("string"))
-        scored = self.forest.transform(self.vocabulary.encode(rows).select(*rows.columns, _feature_vector()))
+        encoded = self.vocabulary.encode(rows)
+        if isinstance(self.forest, BinnedForest):
+            scored = encoded.withColumn("_class", self.forest.predicted_class(ENCODED))
+        else:
+            scored = self.forest.transform(encoded.select(*rows.columns, _feature_vector()))
         return scored.select(*rows.columns, F.get(F.lit(self.classes), F.col("_class").cast("int")).alias("predicted"))
 
     def feature_importance(self) -> DataFrame:
         """The features ranked by their share of the decrease in Gini impurity, with the first three marked."""
-        shares = self.forest.featureImportances.toArray().tolist() if self.forest else [0.0] * len(FEATURES)
+        if isinstance(self.forest, BinnedForest):
+            shares = self.forest.importances()
+        else:
+            shares = self.forest.featureImportances.toArray().tolist() if self.forest else [0.0] * len(FEATURES)
         named = F.map_from_arrays(F.lit(list(FEATURES)), F.lit(shares))
         importances = self.vocabulary.table.sparkSession.tvf.explode(named).toDF("feature", "importance")
         ranked = top(importances, len(FEATURES), F.desc("importance"), "feature")
@@ -93,14 +81,24 @@ class SentimentClassifier:
 
     def save(self, path: str) -> None:
         """Store the classifier with its encoding, replacing an earlier one."""
-        save_forest = self.forest and (lambda: self.forest.write().overwrite().save(f"{path}/forest"))
-        save_model(path, self.vocabulary, {"classes": self.classes}, save_forest)
+        edges = {"edges": self.forest.edges} if isinstance(self.forest, BinnedForest) else {}
+
+        def save_forest() -> None:
+            if edges:
+                self.forest.save_trees(self.vocabulary.table.sparkSession, f"{path}/forest")
+            elif self.forest:
+                self.forest.write().overwrite().save(f"{path}/forest")
+
+        save_model(path, self.vocabulary, {"classes": self.classes} | edges, save_forest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The classifier stored at ``path``."""
         vocabulary, parameters = load_model(spark, path)
-        forest = RandomForestClassificationModel.load(f"{path}/forest") if parameters["classes"] else None
+        if "edges" in parameters:
+            forest = BinnedForest.load(spark, f"{path}/forest", parameters["edges"])
+        else:
+            forest = RandomForestClassificationModel.load(f"{path}/forest") if parameters["classes"] else None
         return cls(vocabulary, parameters["classes"], forest)
 
 

@@ -12,6 +12,7 @@ from pressgauge.execution import side_by_side, spread
 from pressgauge.functions.values import ColumnOrName
 from pressgauge.ml.classifier import ROWS_PER_TASK, ForestSettings, SentimentClassifier
 from pressgauge.ml.features import LABEL, ROW_ID, SENTIMENT_CLASSES
+from pressgauge.ml.forest import CACHED_ROWS_PER_CORE
 from pressgauge.ml.sampling import FOLDS, stratified_folds, stratified_split
 from pressgauge.sources.scratch import materialize
 
@@ -114,18 +115,24 @@ def cross_validation(
 
     ``fits_at_once`` is as in :func:`run_fits`.
     """
-    return fold_summary(run_fits(prepared, fold_fits(prepared, settings, folds, key), fits_at_once))
+    fits = fold_fits(prepared, settings, folds, key)
+    return fold_summary(run_fits(prepared, fits, fits_at_once, CACHED_ROWS_PER_CORE))
 
 
-def run_fits(prepared: DataFrame, fits: Sequence[Callable], fits_at_once: int | None = None) -> list:
+def run_fits(
+    prepared: DataFrame,
+    fits: Sequence[Callable],
+    fits_at_once: int | None = None,
+    rows_per_core: int = ROWS_PER_TASK.most,
+) -> list:
     """Run independent fits on the ``prepared`` rows, at most ``fits_at_once`` together. No result depends on that.
 
-    Each running fit caches its rows. By default there are only as many as it takes to give every core a full task,
-    so a table that fills the cluster by itself is never cached twice.
+    Each running fit caches its rows. By default there are only as many as it takes to give every core
+    ``rows_per_core`` of them, so a table that fills the cluster by itself is never cached twice.
     """
     spark = prepared.sparkSession
     if fits_at_once is None:
-        fits_at_once = max(1, spark.sparkContext.defaultParallelism * ROWS_PER_TASK.most // max(prepared.count(), 1))
+        fits_at_once = max(1, spark.sparkContext.defaultParallelism * rows_per_core // max(prepared.count(), 1))
     return side_by_side(spark, *fits, at_once=fits_at_once)
 
 
