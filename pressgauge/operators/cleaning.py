@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressgauge.functions import dates, values
+from pressgauge.operators.joins import split_by_keys
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID, column_types, require_columns
 
 # Scores are clipped to plus or minus these limits.
@@ -25,13 +26,14 @@ REQUIRED = (EVENT_ID, DELIVERY, *ESSENTIAL, "sqldate", "actor2name", "avgtone",
 TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
-def to_silver(bronze: DataFrame, max_code: int = MAX_EVENT_CODE) -> DataFrame:
+def to_silver(bronze: DataFrame, max_code: int = MAX_EVENT_CODE, whole_rows: bool = False) -> DataFrame:
     """Type and validate raw deliveries, keep the first valid one of each event, and make actor names uniform.
 
     Validation comes first, so an event whose first delivery was faulty is saved by a later one. Columns
-    that cleaning does not know pass through. The only shuffle is the one by event id.
+    that cleaning does not know pass through. Rows are shuffled only by :func:`first_deliveries`, which explains
+    ``whole_rows``.
     """
-    return normalize_actors(first_deliveries(valid_deliveries(bronze, max_code)))
+    return normalize_actors(first_deliveries(valid_deliveries(bronze, max_code), whole_rows=whole_rows))
 
 
 def valid_deliveries(bronze: DataFrame, max_code: int = MAX_EVENT_CODE) -> DataFrame:
@@ -96,12 +98,18 @@ def has_valid_code(max_code: int = MAX_EVENT_CODE) -> Column:
     return values.is_decimal("eventcode") & _code_in_range(max_code)
 
 
-def first_deliveries(events: DataFrame, *precedence: str) -> DataFrame:
+def first_deliveries(events: DataFrame, *precedence: str, whole_rows: bool = False) -> DataFrame:
     """Keep the delivery with the lowest number of each event, once. Columns of ``precedence`` count before the number.
 
     Spark applies a ``row_number() = 1`` filter on both sides of the shuffle, so an id that is resent
     endlessly contributes one row per input partition to it, not all its copies.
+
+    A job that keeps ``whole_rows`` says so. Rows from files are cheaper to read again than to shuffle, so the resent
+    ids are then found first, and events that were delivered once stay where they are.
     """
+    if whole_rows and events.inputFiles():
+        resent, single = split_by_keys(events, events.groupBy(EVENT_ID).count().where(F.col("count") > 1), EVENT_ID)
+        return single.union(first_deliveries(resent, *precedence))
     position = F.row_number().over(Window.partitionBy(EVENT_ID).orderBy(*precedence, DELIVERY))
     return events.withColumn("_position", position).where("_position = 1").drop("_position")
 

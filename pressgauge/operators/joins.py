@@ -31,6 +31,9 @@ MOST_SALTS = 1000
 # The types that a salt is drawn from. Spark cannot hash maps or variants, at any depth.
 HASHABLE = (BinaryType, BooleanType, DatetimeType, NumericType, StringType)
 
+# A bitmap of keys has at most this many 64-bit words, which always fit a broadcast.
+BITMAP_WORDS = 2**20
+
 ROW_OVERHEAD_BYTES = 32
 FIELD_BYTES = 8
 
@@ -95,6 +98,21 @@ def lookup_join(
     return salted_rows.join(copied_table.hint("merge"), [*on, salt], "left").drop(salt)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``: those whose ``key`` may occur in ``keys``, and those whose key certainly does not.
+
+    The keys, of the same type on both sides, are hashed into a bitmap of bounded size. The more there are, the more
+    other rows come along in the first part, so an exact step must follow. Null is a key like any other.
+    """
+    word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+    place = F.shiftrightunsigned(F.xxhash64(quoted(key)), 6) % BITMAP_WORDS
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({quoted(key)}) & 63))")
+    bitmap = keys.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    marked = rows.withColumn(word, place).join(F.broadcast(bitmap), word, "left")
+    is_set = F.zeroifnull(bits).bitwiseAND(bit) != 0
+    return marked.where(is_set).drop(word, bits), marked.where(~is_set).drop(word, bits)
+
+
 def with_label(rows: DataFrame, name: str, code: str, labels: Mapping | DataFrame, default: Column | str) -> DataFrame:
     """Add or replace the column ``name``: the label of each row's ``code``, from a mapping or a table of any size."""
     if isinstance(labels, Mapping):

@@ -156,7 +156,7 @@ def build_silver(store: LayerStore, bronze: DataFrame) -> tuple[LayerSize, dict[
         size = store.write(SILVER, silver_rows(bronze))
         from_bronze = size.rows
     else:
-        size = store.write(SILVER, cleaning.first_deliveries(silver_candidates(bronze, merged), BATCH))
+        size = store.write(SILVER, cleaning.first_deliveries(silver_candidates(bronze, merged), BATCH, whole_rows=True))
         from_bronze = store.read_stored(SILVER).where(F.col("origin") == STORED).count()
         log.info("%d events of merged batches were kept", size.rows - from_bronze)
     counts = cleaning.quality_audit(bronze, rows_out=from_bronze)
@@ -192,7 +192,7 @@ def build_gold(store: LayerStore, silver: DataFrame, codebook: Codebook | None =
 def silver_rows(bronze: DataFrame, origin: str = STORED) -> DataFrame:
     """Cleaned events with the bookkeeping of stored Silver: their month, and how they came to be there."""
     require_columns(bronze, BRONZE.schema.names, "Bronze")
-    return _with_bookkeeping(cleaning.to_silver(bronze), origin)
+    return _with_bookkeeping(cleaning.to_silver(bronze, whole_rows=True), origin)
 
 
 def silver_candidates(bronze: DataFrame, merged: DataFrame | None) -> DataFrame:

@@ -1,13 +1,14 @@
 """Checking every stored copy of Silver and Gold against the raw deliveries, and rebuilding only damaged months.
 
-Rows are compared by event id and a digest of their columns, which is taken before any shuffle. A check therefore moves
-a few numbers per row, and whole rows move only for the months that are rebuilt.
+Each row stands for a digest of its columns, which is taken before any shuffle. Months are compared by the number and
+the sum of their digests, and only those that differ event by event. Whole rows move only for resent events and for the
+months that are rebuilt.
 """
 
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pressgauge.execution import side_by_side
@@ -61,7 +62,7 @@ def repair_layers(store: LayerStore, codebook: Codebook | None = None) -> DataFr
     log.info("damaged: %s", ", ".join(map(" ".join, sorted(damaged))) or "nothing")
     with wording.changing_to(codebook, "repair"):
         if damaged:
-            rows = _sound_rows(candidates, sound, [row[MONTH] for row in damaged])
+            rows = _sound_rows(candidates, [row[MONTH] for row in damaged])
             _replace_months(store, rows, months, codebook)
             release(rows)
         _declare_whole(store)
@@ -88,29 +89,58 @@ def _sound_digests(store: LayerStore, candidates: DataFrame, codebook: Codebook)
 
 def _compare(store: LayerStore, sound: DataFrame) -> DataFrame:
     copies = store.copies(SILVER, GOLD)
-    found = materialize(reduce(DataFrame.union, map(_stored_digests, copies)), "digests")
+    found = reduce(DataFrame.union, map(_stored_digests, copies))
     digests = F.col("digests")
     due = (F.struct(*month_keys(copy)[:2], digests[place].alias("digest")) for place, copy in enumerate(copies))
     expected = sound.select(MONTH, EVENT_ID, F.inline(F.array(*due)))
+    listed = [listed_files(copy) for copy in copies if files.exists(store.spark, copy.path)]
 
-    both = found.unionByName(expected, allowMissingColumns=True).groupBy(*KEYS, EVENT_ID, "digest")
-    rows = both.agg(F.count("file").alias("stored"), F.count_if(F.isnull("file")).alias("due"))
-    excess = F.col("stored") - F.col("due")
-    amounts = (F.col("stored"), F.greatest(-excess, F.lit(0)), F.greatest(excess, F.lit(0)))
-    listed = (listed_files(copy) for copy in copies if files.exists(store.spark, copy.path))
-    tallies = [
-        rows.select(*KEYS, *(amount.alias(name) for name, amount in zip(COUNTS, amounts))),
-        found.groupBy(*KEYS).agg((-F.count_distinct("file")).alias("dead_files")),
-        *(own.select(*KEYS, F.lit(1).alias("dead_files")) for own in listed),
-    ]
-    totals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).groupBy(*KEYS)
-    totals = totals.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*COUNTS, "dead_files")))
+    balances = materialize(_balances(found, expected, listed), "balances")
+    unequal = balances.where("rows_found != rows_due OR balance != 0 OR rows_unfit > 0").select(*KEYS).collect()
+    in_unequal = _in_months(unequal)
+    differences = _differences(found.where(in_unequal), expected.where(in_unequal))
+    totals = _totals([balances, differences], *COUNTS, "dead_files")
     is_damaged = F.expr("rows_missing + rows_surplus + dead_files > 0")
     findings = materialize(totals.withColumn("damaged", is_damaged), "findings")
-    release(found)
+    release(balances)
     return findings
 
 
+def _balances(found: DataFrame, expected: DataFrame, listed: list[DataFrame]) -> DataFrame:
+    """Per month of each copy: its rows, its ``dead_files``, and the stored digests less the sound ones."""
+    amount = F.col("digest").cast("decimal(20,0)")
+    read = found.groupBy(*KEYS, "file").agg(
+        F.count("*").alias("rows_found"),
+        F.count_if(F.isnull("digest")).alias("rows_unfit"),
+        F.sum(amount).alias("balance"),
+        F.lit(-1).alias("dead_files"),
+    )
+    due = expected.groupBy(*KEYS).agg(F.count("*").alias("rows_due"), (-F.sum(amount)).alias("balance"))
+    tallies = [read, due, *(own.select(*KEYS, F.lit(1).alias("dead_files")) for own in listed)]
+    return _totals(tallies, "rows_found", "rows_unfit", "rows_due", "balance", "dead_files")
+
+
+def _differences(found: DataFrame, expected: DataFrame) -> DataFrame:
+    both = found.unionByName(expected, allowMissingColumns=True).groupBy(*KEYS, EVENT_ID, "digest")
+    rows = both.agg(F.sum(F.when(F.isnull("file"), -1).otherwise(1)).alias("excess"))
+    return rows.selectExpr(*KEYS, "greatest(-excess, 0) AS rows_missing", "greatest(excess, 0) AS rows_surplus")
+
+
+def _totals(tallies: list[DataFrame], *names: str) -> DataFrame:
+    months = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).groupBy(*KEYS)
+    return months.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names))
+
+
+def _in_months(keys: list[Row]) -> Column:
+    """Whether a row has one of these ``KEYS``, in a form that lets each copy skip its other folders."""
+    test = F.lit(False)
+    for layer, file_format in sorted({key[:2] for key in keys}):
+        months = [key[MONTH] for key in keys if key[:2] == (layer, file_format)]
+        in_copy = (F.col("layer") == layer) & (F.col("file_format") == file_format)
+        test |= in_copy & (F.col(MONTH).isin(months) | (F.isnull(MONTH) & F.lit(None in months)))
+    return test
+
+
 def _stored_digests(copy: Copy) -> DataFrame:
     """A CSV record that does not fit the schema has no digest, and so matches no sound row."""
     copy.require_folders()
@@ -123,10 +153,9 @@ def _digest(copy: Copy) -> Column:
     return content_digest(copy.layer, copy.file_format)
 
 
-def _sound_rows(candidates: DataFrame, sound: DataFrame, months: list[str]) -> DataFrame:
-    in_months = F.col(MONTH).isin(months)
-    counting = candidates.where(in_months).join(sound.where(in_months), [EVENT_ID, BATCH, DELIVERY], "left_semi")
-    return materialize(files.gathered(first_deliveries(counting), MONTH), "months")
+def _sound_rows(candidates: DataFrame, months: list[str]) -> DataFrame:
+    rows = first_deliveries(candidates, BATCH, whole_rows=True).where(F.col(MONTH).isin(months))
+    return materialize(files.gathered(rows, MONTH), "months")
 
 
 def _replace_months(store: LayerStore, silver: DataFrame, months: dict[Copy, list[str]], codebook: Codebook) -> None:
