@@ -10,6 +10,7 @@ from pressgauge.ml import clustering, evaluation, features, sampling
 from pressgauge.ml.classifier import ForestSettings, SentimentClassifier
 from pressgauge.ml.clustering import EventClustering
 from pressgauge.ml.features import LABEL, ROW_ID, SENTIMENT_CLASSES
+from pressgauge.ml.forest import CACHED_ROWS_PER_CORE
 from pressgauge.ml.kmeans import KMeansSettings
 from pressgauge.plans.publishing import publish
 from pressgauge.sources import training_files
@@ -69,7 +70,7 @@ def run_training(
         partial(train_classifier, prepared, output, forest),
         *evaluation.fold_fits(prepared, forest),
     ]
-    of_clustering, of_classifier, *fold_scores = evaluation.run_fits(prepared, fits, fits_at_once)
+    of_clustering, of_classifier, *fold_scores = evaluation.run_fits(prepared, fits, fits_at_once, CACHED_ROWS_PER_CORE)
     of_folds = publish({"cross_validation": evaluation.fold_summary(fold_scores)}, output)
     return _summary(records.count(), of_clustering | of_classifier | of_folds, clusters)
 

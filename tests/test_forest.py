@@ -1,5 +1,6 @@
 """The forest for large tables: its splits against brute force, its memory, and its use by the classifier."""
 
+import threading
 from contextlib import contextmanager
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressgauge.execution import TaskSize, cached
-from pressgauge.ml import classifier, forest, trees
+from pressgauge.ml import classifier, evaluation, forest, trees
 from pressgauge.ml.classifier import SentimentClassifier
 from pressgauge.ml.forest import BinnedForest, ForestSettings
 from pressgauge.operators.joins import measure
@@ -111,3 +112,9 @@ def test_a_large_table_is_learnt_whole_from_a_few_bytes_per_row_and_stored(spark
     fitted.save(str(tmp_path))
     unseen = large.where("row_id < 500").withColumn("actor1name", F.lit("UNSEEN")).drop("sentiment")
     assert_same_rows(SentimentClassifier.load(spark, str(tmp_path)).predict(unseen), fitted.predict(unseen))
+
+
+def test_binned_fits_share_a_cluster_that_one_of_mllib_would_fill(spark):
+    filling = spark.range(spark.sparkContext.defaultParallelism * classifier.ROWS_PER_TASK.most)
+    fits = [threading.Barrier(7, timeout=60).wait] * 7
+    assert sorted(evaluation.run_fits(filling, fits, rows_per_core=forest.CACHED_ROWS_PER_CORE)) == list(range(7))
