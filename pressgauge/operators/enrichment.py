@@ -119,6 +119,11 @@ def reworded(gold: DataFrame, *names: str, codebook: Codebook) -> DataFrame:
     return gold.withColumn("media_lang_group", outlets.language_group(domain, codebook.markers("language")))
 
 
+def keeps_layout(codebook: Codebook) -> bool:
+    """Whether events stay in their tasks while they are worded. The join with a table of markers may move them."""
+    return codebook.marker_table is None
+
+
 def in_year(events: DataFrame, year: int | None = SERVING_YEAR) -> DataFrame:
     """Keep the events that the source places in ``year``; all of them without a year or without that column."""
     if year is None or "eventyear" not in schemas.column_types(events):

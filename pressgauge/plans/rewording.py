@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressgauge.operators.enrichment import WORDED_FROM, reworded
+from pressgauge.operators.enrichment import WORDED_FROM, keeps_layout, reworded
 from pressgauge.plans import updates
 from pressgauge.sources.codebook import Codebook
 from pressgauge.sources.layers import GOLD, MONTH, LayerStore
@@ -48,7 +48,7 @@ def reword_gold(store: LayerStore, codebook: Codebook) -> DataFrame:
     with wording.changing_to(codebook, REWORDING):
         if months := changes.agg(F.collect_set(MONTH)).first()[0]:
             rows = reworded(gold.where(F.col(MONTH).isin(months)), *WORDED_FROM, codebook=codebook)
-            updates.replace_months(store, GOLD, rows, months)
+            updates.replace_months(store, GOLD, rows, months, keeps_layout(codebook))
     return changes
 
 

@@ -47,9 +47,16 @@ def update_layers(
         _carry_out(store, note, codebook, resumed=False)
 
 
-def replace_months(store: LayerStore, layer: Layer, rows: DataFrame, months: Sequence[str]) -> None:
-    """Make some ``months`` of each copy of one layer hold just these rows, which may be derived from those months."""
-    files.write_table(rows.select(*layer.stored_schema.names), _rows_path(store, layer), MONTH)
+def replace_months(
+    store: LayerStore, layer: Layer, rows: DataFrame, months: Sequence[str], by_month: bool = False
+) -> None:
+    """Make some ``months`` of each copy of one layer hold just these rows, which may be derived from those months.
+
+    Rows that still lie ``by_month``, as they were read from a layer, are not gathered again.
+    """
+    rows = rows.select(*layer.stored_schema.names)
+    laid_out = rows if by_month else files.gathered(rows, MONTH)
+    files.overwriting(laid_out.write.partitionBy(MONTH)).parquet(_rows_path(store, layer))
     store.changes(layer).add({"job": LAYER_UPDATES[layer], "replaced": sorted(months)})
     _carry_out_in_layer(store, layer, months)
 

@@ -136,7 +136,7 @@ def catch_up_layers(spark: SparkSession, data_dir: str, output: str | None = Non
 def reword_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store Gold in the built-in wording, carry the folder's dictionaries into it, and count what that changed."""
     store = _store(spark, output)
-    store.write(GOLD, enrichment.to_gold(cleaning.to_silver(raw_events(spark, data_dir))))
+    store.write(GOLD, enrichment.to_gold(cleaning.to_silver(raw_events(spark, data_dir), whole_rows=True)))
     return rewording.reword_gold(store, StoredCodebook(spark, data_dir))
 
 

@@ -58,6 +58,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path matches a glob pattern."""
+    system, location = file_system(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def decoded(uri: Column) -> Column:
     """A file's address as Spark reports it, with its escapes undone."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -29,6 +29,11 @@ MONTH = "period"
 LOAD = "load"
 FIRST_LOAD = "first"
 
+# Plain CSV takes about five times the space of Parquet, so a copy of more rows than this is gzipped, unless the Spark
+# setting says "none" or "gzip". Files with quoted line breaks cannot be split anyway, so readers lose no parallelism.
+MOST_PLAIN_CSV_ROWS = 250_000
+CSV_COMPRESSION = "spark.pressgauge.csv.compression"
+
 
 @dataclass(frozen=True, eq=False)
 class Layer:
@@ -78,7 +83,7 @@ class Copy:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole copy."""
-        files.overwriting(self._writer(rows)).save(self.path)
+        files.overwriting(self._writer(rows, anew=True)).save(self.path)
 
     def write_part(self, part: str, rows: DataFrame) -> None:
         """Replace one part with rows that lack the part's column."""
@@ -119,13 +124,23 @@ class Copy:
         if files.matching(self.spark, f"{self.path}/[!_.]*.{self.file_format}"):
             raise ValueError(f"{self.path} has no folder per {self.part}; store the layer anew")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, anew: bool = False) -> DataFrameWriter:
         published = [*self.layer.schema.names, F.col(self.layer.part).alias(self.part)]
         columns = published if self.file_format == CSV else self.layer.stored_schema.names
-        return self._formatted(rows.select(*columns)).partitionBy(self.part)
-
-    def _formatted(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**(csv_files.DIALECT if self.file_format == CSV else {}))
+        return self._formatted(rows.select(*columns), anew).partitionBy(self.part)
+
+    def _formatted(self, rows: DataFrame, anew: bool = False) -> DataFrameWriter:
+        if self.file_format == PARQUET:
+            return rows.write.format(PARQUET)
+        packing = {"compression": self._csv_compression(rows, anew), "zlib.compress.level": "FOUR"}
+        return rows.write.format(CSV).options(**csv_files.DIALECT, **packing)
+
+    def _csv_compression(self, rows: DataFrame, anew: bool) -> str:
+        """Files that join others are compressed as those are, so that a copy never mixes both kinds."""
+        for codec, suffix in (("gzip", "csv.gz"), ("none", "csv")):
+            if not anew and files.any_matching(self.spark, f"{self._folder('*')}/[!_.]*.{suffix}"):
+                return codec
+        return self.spark.conf.get(CSV_COMPRESSION, None) or ("gzip" if rows.count() > MOST_PLAIN_CSV_ROWS else "none")
 
     def _folder(self, part: str) -> str:
         return f"{self.path}/{self.part}={part}"

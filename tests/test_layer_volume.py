@@ -1,15 +1,19 @@
 """The layer jobs shuffle and write little, and give the same rows for it."""
 
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pressgauge.operators import cleaning, joins
-from pressgauge.plans import layers
-from pressgauge.sources.layers import SILVER, LayerStore
+from pressgauge.operators import cleaning, enrichment, joins
+from pressgauge.plans import late_events, layers, repair, rewording
+from pressgauge.sources.codebook import BUILT_IN, Codebook
+from pressgauge.sources.deliveries import Deliveries
+from pressgauge.sources.layers import CSV, CSV_COMPRESSION, GOLD, SILVER, LayerStore
 from tests import samples
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
+from tests.stores import layer_files
 
 NB_ROWS = 2000
 ADDRESS_BYTES = 2048
@@ -55,3 +59,38 @@ def test_cleaning_whole_rows_is_exact_however_full_the_bitmap(raw, monkeypatch,
     rows = raw.withColumn("globaleventid", F.expr("if(globaleventid < 5, NULL, globaleventid)")).drop("sourceurl")
     rows = rows.union(rows.where("ingest_seq % 400 = 7"))
     assert_same_rows(cleaning.to_silver(rows, whole_rows=True), cleaning.to_silver(rows))
+
+
+def test_a_rewording_shuffles_no_whole_rows(spark, store, raw):
+    class Own(Codebook):
+        gold_labels = dict.fromkeys(BUILT_IN.gold_labels, "Own")
+
+    store.write_parquet(GOLD, enrichment.to_gold(cleaning.to_silver(raw)))
+    assert shuffled_bytes(spark, lambda: rewording.reword_gold(store, Own())) < 0.1 * ALL_ADDRESSES
+    assert rows_of(store.read(GOLD).groupBy("pilier_label").count()) == [("Own", 1960)]
+
+
+def test_large_csv_copies_are_gzipped_and_stay_so_through_a_merge_and_a_repair(spark, store, monkeypatch):
+    monkeypatch.setattr("pressgauge.sources.layers.MOST_PLAIN_CSV_ROWS", 1)
+    bronze = samples.bronze(spark, {"actiongeo_fullname": 'Two\n"lines"'}, {})
+    Deliveries(store).replace_bronze(bronze)
+    store.write(SILVER, layers.silver_rows(bronze))
+    late_events.merge_late_events(store, samples.bronze(spark, {"globaleventid": 9, "dateadded": 20250915120000}))
+    # Deliberate damage: a compressed file that is cut short.
+    (cut,) = Path(store.csv_path(SILVER), "month=2025-09").glob("part-*.csv.gz")
+    cut.with_name(f".{cut.name}.crc").unlink()
+    cut.write_bytes(cut.read_bytes()[:40])
+
+    repaired = repair.repair_layers(store).where("repaired AND layer = 'silver'")
+    assert rows_of(repaired, "file_format", "period", "rows_missing", "rows_after") == [("csv", "2025-09", 1, 1)]
+    assert {path.suffix for path in layer_files(store) if CSV in path.parts} == {".gz"}
+    for layer in (SILVER, GOLD):
+        assert_same_rows(store.read_csv(layer), store.read(layer))
+
+
+def test_a_setting_keeps_large_csv_copies_plain(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pressgauge.sources.layers.MOST_PLAIN_CSV_ROWS", 0)
+    store = LayerStore(spark.newSession(), str(tmp_path))
+    store.spark.conf.set(CSV_COMPRESSION, "none")
+    store.copy(SILVER, CSV).write(layers.silver_rows(samples.bronze(store.spark, {})))
+    assert {path.suffix for path in layer_files(store)} == {".csv"}
