@@ -92,7 +92,7 @@ def run_layers(
         sizes[BRONZE.name] = build_bronze(store, warehouse, extraction)
     bronze = store.read(BRONZE) if mode is Mode.FULL else Deliveries(store).checked_bronze()
     sizes[SILVER.name], audit = build_silver(store, bronze)
-    sizes[GOLD.name] = build_gold(store, store.read(SILVER), codebook)
+    sizes[GOLD.name] = build_gold(store, store.read(SILVER), codebook, by_month=True)
     Coverage(store).confirm()
     return LayerRun(overview.gold_summary(store.read(GOLD)), sizes, audit)
 
@@ -173,16 +173,19 @@ def build_quarantine(store: LayerStore, bronze: DataFrame) -> DataFrame:
 
 
 @temporary_tables()
-def build_gold(store: LayerStore, silver: DataFrame, codebook: Codebook | None = None) -> LayerSize:
+def build_gold(
+    store: LayerStore, silver: DataFrame, codebook: Codebook | None = None, by_month: bool = False
+) -> LayerSize:
     """Replace Gold with the enriched events, and report its size, pillar shares and located events.
 
     The store keeps the ``codebook`` for later jobs. By default it is the one kept so far, or else the built-in one.
+    Events that come ``by_month`` from stored Silver are not gathered again.
     """
     wording = GoldWording(store)
     codebook = codebook or wording.codebook()
     gold = enrichment.to_gold(silver, codebook)
     with wording.changing_to(codebook, "rebuild"):
-        size = store.write(GOLD, gold)
+        size = store.write(GOLD, gold, by_month and enrichment.keeps_layout(codebook))
     pillars = store.read(GOLD).groupBy("pilier").agg(F.count("*"), F.count_if("has_geo")).collect()
     shares = {pillar: f"{100 * events / size.rows:.1f}%" for pillar, events, _ in pillars}
     log.info("pillars: %s; located events: %d", shares, sum(located for _, _, located in pillars))

@@ -177,17 +177,20 @@ class LayerStore:
         """Whether the layer is whole. What a stopped write or change leaves behind does not count."""
         return self.copy(layer).is_complete() and not self.changes(layer).latest()
 
-    def write(self, layer: Layer, rows: DataFrame) -> LayerSize:
+    def write(self, layer: Layer, rows: DataFrame, by_month: bool = False) -> LayerSize:
         """Replace both copies. The CSV is made from the stored Parquet, so ``rows`` are computed once."""
-        self.write_parquet(layer, rows)
+        self.write_parquet(layer, rows, by_month)
         size, _ = side_by_side(self.spark, lambda: self.size(layer), lambda: self.copy_to_csv(layer))
         log.info("%s: %d rows, %.1f MB of Parquet at %s", layer.name, size.rows, size.parquet_mb, self.root)
         return size
 
-    def write_parquet(self, layer: Layer, rows: DataFrame) -> None:
-        """Replace the Parquet copy only."""
-        laid_out = rows.withColumn(LOAD, F.lit(FIRST_LOAD)) if layer is BRONZE else files.gathered(rows, layer.part)
-        self.copy(layer).write(laid_out)
+    def write_parquet(self, layer: Layer, rows: DataFrame, by_month: bool = False) -> None:
+        """Replace the Parquet copy only. Rows that still lie ``by_month``, as read from a layer, are not shuffled."""
+        if layer is BRONZE:
+            rows = rows.withColumn(LOAD, F.lit(FIRST_LOAD))
+        elif not by_month:
+            rows = files.gathered(rows, layer.part)
+        self.copy(layer).write(rows)
 
     def copy_to_csv(self, layer: Layer) -> None:
         """Replace the CSV copy with what the Parquet copy holds now."""

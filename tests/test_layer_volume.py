@@ -10,7 +10,7 @@ from pressgauge.operators import cleaning, enrichment, joins
 from pressgauge.plans import late_events, layers, repair, rewording
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 from pressgauge.sources.deliveries import Deliveries
-from pressgauge.sources.layers import CSV, CSV_COMPRESSION, GOLD, SILVER, LayerStore
+from pressgauge.sources.layers import BRONZE, CSV, CSV_COMPRESSION, GOLD, SILVER, LayerStore
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
 from tests.stores import layer_files
@@ -94,3 +94,9 @@ def test_a_setting_keeps_large_csv_copies_plain(spark, tmp_path, monkeypatch):
     store.spark.conf.set(CSV_COMPRESSION, "none")
     store.copy(SILVER, CSV).write(layers.silver_rows(samples.bronze(store.spark, {})))
     assert {path.suffix for path in layer_files(store)} == {".csv"}
+
+
+def test_a_restart_shuffles_whole_rows_once_for_both_layers(spark, store, raw):
+    store.write_parquet(BRONZE, raw)
+    assert shuffled_bytes(spark, lambda: layers.run_layers(store, mode="restart")) < 1.4 * ALL_ADDRESSES
+    assert len(layer_files(store, "2025-*")) == 8 and store.read_csv(GOLD).count() == 1960
