@@ -144,7 +144,7 @@ def compact_layers(spark: SparkSession, data_dir: str, output: str | None = None
     """Store Silver and Gold, merge the late batch, compact the months that it split, and read every copy back."""
     store = _store(spark, output)
     store.write(SILVER, layers.silver_rows(raw_events(spark, data_dir)))
-    layers.build_gold(store, store.read(SILVER), StoredCodebook(spark, data_dir))
+    layers.build_gold(store, store.read(SILVER), StoredCodebook(spark, data_dir), by_month=True)
     late_events.merge_late_events(store, raw_events(spark, data_dir, "late_events"))
     report = compaction.compact_layers(store)
     return report.join(compaction.monthly_totals(store), inventory.KEYS, "left")

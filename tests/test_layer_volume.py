@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.operators import cleaning, enrichment, joins
 from pressgauge.plans import late_events, layers, repair, rewording
+from pressgauge.queries import layers as queries
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 from pressgauge.sources.deliveries import Deliveries
 from pressgauge.sources.layers import BRONZE, CSV, CSV_COMPRESSION, GOLD, SILVER, LayerStore
@@ -35,6 +36,11 @@ def raw(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
+@pytest.fixture(scope="module")
+def raw_dir(raw, tmp_path_factory) -> str:
+    return samples.write_data_dir(tmp_path_factory.mktemp("tables"), {"news_events": raw.toArrow().to_pylist()})
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> LayerStore:
     return LayerStore(spark, str(tmp_path))
@@ -100,3 +106,8 @@ def test_a_restart_shuffles_whole_rows_once_for_both_layers(spark, store, raw):
     store.write_parquet(BRONZE, raw)
     assert shuffled_bytes(spark, lambda: layers.run_layers(store, mode="restart")) < 1.4 * ALL_ADDRESSES
     assert len(layer_files(store, "2025-*")) == 8 and store.read_csv(GOLD).count() == 1960
+
+
+@pytest.mark.parametrize("query", [queries.compact_layers])
+def test_queries_that_store_gold_shuffle_whole_rows_once(spark, raw_dir, query):
+    assert shuffled_bytes(spark, lambda: query(spark, raw_dir)) < 1.4 * ALL_ADDRESSES
