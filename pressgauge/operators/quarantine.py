@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressgauge.operators import cleaning
-from pressgauge.operators.joins import lookup_join
+from pressgauge.operators.joins import fits_broadcast, lookup_join, measure, split_by_keys
 from pressgauge.sources.schemas import DELIVERY, EVENT_ID
 from pressgauge.sources.scratch import materialize
 
@@ -15,15 +15,18 @@ def discarded_deliveries(bronze: DataFrame, max_code: int = cleaning.MAX_EVENT_C
     ``dropped_rows`` counts the lost copies. ``reasons`` lists the delivery's defects, or only ``duplicate`` if it has
     none. ``kept_seq`` is the delivery that Silver keeps of its event, or null if the event is lost altogether.
 
-    The events that lose something are found from narrow columns first, so only their rows are shuffled whole.
+    The events that lose something are found from narrow columns first, so only their rows are shuffled whole. If they
+    are too many to broadcast, a bitmap of their ids still keeps most other rows out of the join.
     """
     typed = cleaning.apply_types(bronze.withColumn("_raw", F.struct(*bronze.columns)))
     kept = F.min(F.when(cleaning.is_valid(max_code), F.col(DELIVERY)))
     events = typed.groupBy(EVENT_ID).agg(kept.alias("kept_seq"), F.count("*").alias("_rows"))
     losing = materialize(events.where("_rows > 1 OR kept_seq IS NULL"), "losses")
+    losing_bytes = measure(losing)
+    suspects = typed if fits_broadcast(losing_bytes) else split_by_keys(typed, losing, EVENT_ID)[0]
 
     defects = F.array_compact(F.array(*(F.when(test, name) for name, test in cleaning.defects(max_code).items())))
-    affected = lookup_join(typed, losing, [EVENT_ID], keys_from=bronze).where(F.isnotnull("_rows"))
+    affected = lookup_join(suspects, losing, [EVENT_ID], losing_bytes, keys_from=bronze).where(F.isnotnull("_rows"))
     deliveries = affected.groupBy(DELIVERY, "kept_seq").agg(
         F.first("_raw").alias("_raw"), F.first(defects).alias("_defects"), F.count("*").alias("_copies")
     )

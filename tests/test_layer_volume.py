@@ -111,3 +111,10 @@ def test_a_restart_shuffles_whole_rows_once_for_both_layers(spark, store, raw):
 @pytest.mark.parametrize("query", [queries.compact_layers])
 def test_queries_that_store_gold_shuffle_whole_rows_once(spark, raw_dir, query):
     assert shuffled_bytes(spark, lambda: query(spark, raw_dir)) < 1.4 * ALL_ADDRESSES
+
+
+def test_a_quarantine_too_large_to_broadcast_leaves_sound_rows_unshuffled(spark, store, raw, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert shuffled_bytes(spark, lambda: layers.build_quarantine(store, raw)) < 0.2 * ALL_ADDRESSES
+    stored = rows_of(spark.read.parquet(f"{store.root}/quarantine"), "ingest_seq", "kept_seq")
+    assert stored == [(number + 1, number) for number in range(0, NB_ROWS, 50)]
