@@ -59,6 +59,6 @@ def country_events(spark: SparkSession, data_dir: str, *derived: str) -> DataFra
 def store_gold(spark: SparkSession, data_dir: str, output: str) -> str:
     """Store the Parquet copy of Gold for a query that starts from it, and return its path."""
     store = LayerStore(spark, output)
-    silver = cleaning.to_silver(raw_events(spark, data_dir))
+    silver = cleaning.to_silver(raw_events(spark, data_dir), whole_rows=True)
     store.write_parquet(GOLD, enrichment.to_gold(silver, StoredCodebook(spark, data_dir)))
     return store.parquet_path(GOLD)

@@ -48,7 +48,8 @@ def clean_silver(spark: SparkSession, data_dir: str, output: str | None = None)
 def enrich_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the clean events as Gold, and return the columns that the layer adds."""
     store = _store(spark, output)
-    layers.build_gold(store, cleaning.to_silver(raw_events(spark, data_dir)), StoredCodebook(spark, data_dir))
+    silver = cleaning.to_silver(raw_events(spark, data_dir), whole_rows=True)
+    layers.build_gold(store, silver, StoredCodebook(spark, data_dir))
     return store.read(GOLD).select(EVENT_ID, *enrichment.GOLD_COLUMNS)
 
 
