@@ -108,7 +108,7 @@ def test_a_restart_shuffles_whole_rows_once_for_both_layers(spark, store, raw):
     assert len(layer_files(store, "2025-*")) == 8 and store.read_csv(GOLD).count() == 1960
 
 
-@pytest.mark.parametrize("query", [queries.compact_layers, queries.enrich_gold])
+@pytest.mark.parametrize("query", [queries.compact_layers, queries.enrich_gold, queries.extend_gold])
 def test_queries_that_store_gold_shuffle_whole_rows_once(spark, raw_dir, query):
     assert shuffled_bytes(spark, lambda: query(spark, raw_dir)) < 1.4 * ALL_ADDRESSES
 
