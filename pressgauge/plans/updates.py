@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pressgauge.execution import side_by_side
 from pressgauge.operators import enrichment
+from pressgauge.operators.joins import split_by_keys
 from pressgauge.plans import monthly
 from pressgauge.sources import files
 from pressgauge.sources.codebook import Codebook
@@ -33,13 +34,18 @@ def update_layers(
 ) -> None:
     """Add rows of stored Silver to each copy that exists.
 
-    The ``replaced`` months lose the events with the ids of ``leaving``, or else with those of the entering rows.
+    The ``replaced`` months lose the events with the ids of ``leaving``, or else with those of the entering rows. Their
+    other events are copied without a shuffle, except for those that cannot be told from the leaving ones by a hash.
     """
-    rows = entering.select(*SILVER.stored_schema.names)
+    entering = entering.select(*SILVER.stored_schema.names)
     if replaced:
         stored = store.read_stored(SILVER).where(F.col(MONTH).isin(list(replaced)))
-        rows = rows.unionByName(stored.join(entering if leaving is None else leaving, EVENT_ID, "left_anti"))
-    files.write_table(rows, _rows_path(store), MONTH)
+        ids = (entering if leaving is None else leaving).select(F.col(EVENT_ID).cast(SILVER.schema[EVENT_ID].dataType))
+        suspects, staying = split_by_keys(stored, ids, EVENT_ID)
+        moved = entering.unionByName(suspects.join(ids, EVENT_ID, "left_anti"))
+        _store_rows(store, SILVER, moved.hint("rebalance", MONTH).unionByName(staying))
+    else:
+        _store_rows(store, SILVER, entering.hint("rebalance", MONTH))
     filled = {folder.rpartition("=")[2] for folder in files.matching(store.spark, f"{_rows_path(store)}/{MONTH}=*")}
     if filled or replaced:
         note = {"job": UPDATE, "replaced": sorted(replaced), "extended": sorted(filled - set(replaced))}
@@ -55,8 +61,7 @@ def replace_months(
     Rows that still lie ``by_month``, as they were read from a layer, are not gathered again.
     """
     rows = rows.select(*layer.stored_schema.names)
-    laid_out = rows if by_month else files.gathered(rows, MONTH)
-    files.overwriting(laid_out.write.partitionBy(MONTH)).parquet(_rows_path(store, layer))
+    _store_rows(store, layer, rows if by_month else rows.hint("rebalance", MONTH))
     store.changes(layer).add({"job": LAYER_UPDATES[layer], "replaced": sorted(months)})
     _carry_out_in_layer(store, layer, months)
 
@@ -105,5 +110,10 @@ def _carry_out_in_layer(store: LayerStore, layer: Layer, months: Sequence[str])
     store.changes(layer).add({})
 
 
+def _store_rows(store: LayerStore, layer: Layer, rows: DataFrame) -> None:
+    with files.unsorted_writes(rows.sparkSession):
+        files.overwriting(rows.write.partitionBy(MONTH)).parquet(_rows_path(store, layer))
+
+
 def _rows_path(store: LayerStore, layer: Layer = SILVER) -> str:
     return f"{store.root}/{layer.name}/last_update"

@@ -3,7 +3,10 @@
 import json
 import re
 import secrets
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -16,6 +19,14 @@ from pressgauge.sources.schemas import require_columns
 # Spark leaves this file in a folder once a write is complete.
 COMPLETION_MARKER = "_SUCCESS"
 
+# A task that writes unsorted rows keeps up to this many files open. Beyond that, Spark sorts the rows that are left.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+MOST_OPEN_FILES = 32
+
+# How many ``unsorted_writes`` blocks rely on that setting in each session.
+_OPEN_BLOCKS = Counter()
+_OPEN_BLOCKS_LOCK = threading.Lock()
+
 
 def file_system(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that holds ``path``, and the path as that file system knows it."""
@@ -140,6 +151,30 @@ def gathered(rows: DataFrame, *partition_by: str, sort_by: Sequence[str] = ()) -
     return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task of a partitioned write keeps a file open for each folder instead of sorting its rows.
+
+    The sort holds all rows of the task unpacked, at ten times their size in Parquet, and so spills them to disk. Spark
+    reads the setting both when it plans a write and when it runs it, so it is taken back only after the last of several
+    concurrent blocks. A session that has its own value keeps it.
+    """
+    session = spark._jsparkSession
+    with _OPEN_BLOCKS_LOCK:
+        if ours := session in _OPEN_BLOCKS or spark.conf.get(OPEN_FILES, None) is None:
+            spark.conf.set(OPEN_FILES, MOST_OPEN_FILES)
+            _OPEN_BLOCKS[session] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _OPEN_BLOCKS_LOCK:
+                _OPEN_BLOCKS[session] -= 1
+                if not _OPEN_BLOCKS[session]:
+                    del _OPEN_BLOCKS[session]
+                    spark.conf.unset(OPEN_FILES)
+
+
 def overwriting(writer: DataFrameWriter) -> DataFrameWriter:
     """The writer, set to replace its whole folder and to mark it complete, whatever the cluster's defaults."""
     replacing = writer.mode("overwrite").option("partitionOverwriteMode", "static")

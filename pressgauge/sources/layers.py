@@ -65,7 +65,7 @@ class LayerSize:
 
 @dataclass(frozen=True)
 class Copy:
-    """A layer in one file format. It is given rows with the layer's stored columns, and writes them unshuffled."""
+    """A layer in one file format. It is given rows with the layer's stored columns, and writes them as they lie."""
 
     spark: SparkSession
     layer: Layer
@@ -83,7 +83,8 @@ class Copy:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole copy."""
-        files.overwriting(self._writer(rows, anew=True)).save(self.path)
+        with files.unsorted_writes(rows.sparkSession):
+            files.overwriting(self._writer(rows, anew=True)).save(self.path)
 
     def write_part(self, part: str, rows: DataFrame) -> None:
         """Replace one part with rows that lack the part's column."""
@@ -93,16 +94,18 @@ class Copy:
     def append(self, rows: DataFrame) -> None:
         """Add files to the parts that the rows belong to."""
         self.require_folders()
-        files.appending(self._writer(rows)).save(self.path)
+        with files.unsorted_writes(rows.sparkSession):
+            files.appending(self._writer(rows)).save(self.path)
 
     def replace(self, rows: DataFrame, parts: Collection[str]) -> None:
         """Make some ``parts`` hold just their share of the rows, which may be none. Other parts keep their files."""
         self.require_folders()
         own = rows.where(F.col(self.layer.part).isin(list(parts)))
         filled = own.agg(F.collect_set(self.layer.part)).first()[0]
-        self._writer(own).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for part in set(parts) - set(filled):
-            files.overwriting(self._writer(own.limit(0))).save(self._folder(part))
+        with files.unsorted_writes(rows.sparkSession):
+            self._writer(own).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+            for part in set(parts) - set(filled):
+                files.overwriting(self._writer(own.limit(0))).save(self._folder(part))
 
     def read(self, lenient: bool = False) -> DataFrame:
         """Whatever the copy holds now, with its ``part`` column. In CSV, empty text reads as null.
@@ -189,7 +192,7 @@ class LayerStore:
         if layer is BRONZE:
             rows = rows.withColumn(LOAD, F.lit(FIRST_LOAD))
         elif not by_month:
-            rows = files.gathered(rows, layer.part)
+            rows = rows.hint("rebalance", layer.part)
         self.copy(layer).write(rows)
 
     def copy_to_csv(self, layer: Layer) -> None:

@@ -1,14 +1,16 @@
 """The layer jobs shuffle and write little, and give the same rows for it."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from pressgauge.operators import cleaning, enrichment, joins
-from pressgauge.plans import late_events, layers, repair, rewording
+from pressgauge.plans import late_events, layers, repair, rewording, withdrawal
 from pressgauge.queries import layers as queries
+from pressgauge.sources import files
 from pressgauge.sources.codebook import BUILT_IN, Codebook
 from pressgauge.sources.deliveries import Deliveries
 from pressgauge.sources.layers import BRONZE, CSV, CSV_COMPRESSION, GOLD, SILVER, LayerStore
@@ -47,8 +49,12 @@ def store(spark, tmp_path) -> LayerStore:
 
 
 def shuffled_bytes(spark, job: Callable[[], object]) -> int:
+    return counted(spark, "shuffleBytesWritten", job)
+
+
+def counted(spark, metric: str, job: Callable[[], object]) -> int:
     executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
-    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    written = executor.metricRegistry().counter(metric)
     before = written.getCount()
     job()
     return written.getCount() - before
@@ -118,3 +124,56 @@ def test_a_quarantine_too_large_to_broadcast_leaves_sound_rows_unshuffled(spark,
     assert shuffled_bytes(spark, lambda: layers.build_quarantine(store, raw)) < 0.2 * ALL_ADDRESSES
     stored = rows_of(spark.read.parquet(f"{store.root}/quarantine"), "ingest_seq", "kept_seq")
     assert stored == [(number + 1, number) for number in range(0, NB_ROWS, 50)]
+
+
+def test_writing_layers_spills_nothing_however_few_rows_a_sort_may_hold(spark, raw, tmp_path):
+    store = LayerStore(spark.newSession(), str(tmp_path))
+    store.spark.conf.set("spark.sql.shuffle.partitions", 2)
+    events = layers.silver_rows(store.spark.read.parquet(*raw.inputFiles()))
+
+    def write_layers():
+        store.write(SILVER, events)
+        store.write_parquet(GOLD, enrichment.to_gold(store.read(SILVER)), by_month=True)
+        store.copy(GOLD).replace(enrichment.to_gold(store.read(SILVER)), ["2025-01", "2025-02"])
+
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    executor.set("spark.shuffle.spill.numElementsForceSpillThreshold", str(NB_ROWS // 4))
+    try:
+        assert counted(spark, "diskBytesSpilled", write_layers) == 0
+    finally:
+        executor.remove("spark.shuffle.spill.numElementsForceSpillThreshold")
+    assert_same_rows(store.read(GOLD), enrichment.to_gold(cleaning.to_silver(raw)))
+    assert store.spark.conf.get(files.OPEN_FILES, None) is None
+
+
+def test_a_task_with_more_months_than_open_files_writes_them_all(spark, store, monkeypatch):
+    monkeypatch.setattr(files, "MOST_OPEN_FILES", 2)
+    bronze = samples.bronze(spark, *({"dateadded": 20250115120000 + number % 5 * 10**8} for number in range(20)))
+    rows = layers.silver_rows(bronze).coalesce(1)
+    store.write_parquet(SILVER, rows, by_month=True)
+    assert_same_rows(store.read_stored(SILVER), rows)
+
+
+def test_overlapping_writes_keep_their_setting_until_the_last_ends_and_respect_the_sessions_own(spark):
+    session = spark.newSession()
+    with ExitStack() as first:
+        first.enter_context(files.unsorted_writes(session))
+        with files.unsorted_writes(session):
+            first.close()
+            assert session.conf.get(files.OPEN_FILES) == str(files.MOST_OPEN_FILES)
+    assert session.conf.get(files.OPEN_FILES, None) is None
+
+    session.conf.set(files.OPEN_FILES, 3)
+    with files.unsorted_writes(session):
+        assert session.conf.get(files.OPEN_FILES) == "3"
+    assert session.conf.get(files.OPEN_FILES) == "3"
+
+
+@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
+def test_a_withdrawal_leaves_the_rest_of_its_months_unshuffled(spark, store, raw, monkeypatch, many_partitions, words):
+    is_late = F.col("globaleventid").isin(2, 3)
+    store.write_parquet(SILVER, layers.silver_rows(raw.where(~is_late)))
+    late_events.merge_late_events(store, raw.where(is_late))
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    assert shuffled_bytes(spark, lambda: withdrawal.withdraw_batch(store, 1)) < 0.2 * ALL_ADDRESSES
+    assert_same_rows(store.read(SILVER), cleaning.to_silver(raw.where(~is_late)))
