@@ -1,19 +1,39 @@
 """The array arithmetic of k-means on one batch of points. :mod:`pressgauge.ml.kmeans` distributes it."""
 
+from collections.abc import Buffer
+
 import numpy as np
 
 # The columns of a tally: a cluster's weight, the sum of its points' squared norms, then their coordinate sums.
 WEIGHT, NORMS, SUMS = 0, 1, slice(2, None)
 
 
-def tally(points: np.ndarray, solutions: list[np.ndarray]) -> np.ndarray:
+def moments(points: np.ndarray) -> np.ndarray:
+    """What each point adds to the tally of its cluster."""
+    return np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
+
+
+def unpacked(block: Buffer, dimensions: int) -> np.ndarray:
+    """The :func:`moments` whose bytes are in ``block``."""
+    return np.frombuffer(block).reshape(-1, SUMS.start + dimensions)
+
+
+def tally(point_moments: np.ndarray, solutions: list[np.ndarray]) -> np.ndarray:
     """For each solution's centres in turn, one row of sums over the points nearest to each. Tallies add up."""
-    moments = np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
-    tallies = []
-    for centres in solutions:
-        nearest = (points @ (-2 * centres.T) + (centres**2).sum(axis=1)).argmin(axis=1)
-        tallies.append((np.arange(len(centres))[:, None] == nearest) @ moments)
-    return np.concatenate(tallies)
+    coordinates = point_moments[:, SUMS].T
+    return np.concatenate([members(coordinates, centres) @ point_moments for centres in solutions])
+
+
+def members(coordinates: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A row per centre that marks the points nearest to it. Points are columns, and the first centre wins a tie."""
+    scores = (-2 * centres) @ coordinates
+    scores += (centres**2).sum(axis=1, keepdims=True)
+    nearest = scores == scores.min(axis=0)
+    unclaimed = np.ones(coordinates.shape[1], bool)
+    for own in nearest:
+        own &= unclaimed
+        unclaimed ^= own
+    return nearest
 
 
 def means(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -28,11 +48,12 @@ def inertia(centres: np.ndarray, totals: np.ndarray) -> float:
     return max(0.0, float(totals[:, NORMS].sum() - 2 * cross + totals[:, WEIGHT] @ (centres**2).sum(axis=1)))
 
 
-def race_times(points: np.ndarray, hashes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A random time for each point, from its 64-bit hash, such that the earliest is a draw of k-means++.
+def race_times(coordinates: np.ndarray, hashes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A random time for each point, a column, from its 64-bit hash, such that the earliest is a draw of k-means++.
 
     The times are exponential, at the rate of the squared distance to the nearest centre; without centres, all alike.
     """
-    rates = np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0) if len(centres) else 1.0
+    distances = [sum((axis - at) ** 2 for axis, at in zip(coordinates, centre)) for centre in centres]
+    rates = np.min(distances, axis=0) if distances else 1.0
     uniform = ((hashes.view(np.uint64) >> 12) + 0.5) / 2.0**52
-    return np.divide(-np.log(uniform), rates, out=np.full(len(points), np.inf), where=rates > 0)
+    return np.divide(-np.log(uniform), rates, out=np.full(len(hashes), np.inf), where=rates > 0)

@@ -1,12 +1,14 @@
 """Turning features into numbers: ordinal codes for categories, and a common scale for clustering."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from math import isfinite
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pressgauge.functions.names import spare_name
 from pressgauge.ml.features import CATEGORICAL, FEATURES
 from pressgauge.operators.joins import lookup_join, size_in_bytes
 from pressgauge.operators.ranking import with_positions
@@ -28,10 +30,12 @@ class Vocabulary:
 
     ``StringIndexer`` would hold every actor name in one process, and sorts by UTF-16 unit. Here the codes
     are a ``table`` that is numbered in parallel and joined to the rows; ``sizes`` has its bytes per feature.
+    After :func:`look_up_together`, ``joined`` names the column in which the rows already have each feature's code.
     """
 
     table: DataFrame
     sizes: dict[str, int]
+    joined: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
@@ -45,11 +49,33 @@ class Vocabulary:
         """Add the three code columns; a value that the vocabulary lacks gets -1."""
         coded = rows
         for feature, code in CODE_COLUMNS.items():
-            codes = self.table.where(F.col("feature") == feature).select("value", "code").toDF(feature, code)
-            coded = lookup_join(coded, codes, [feature], self.sizes.get(feature, 0), keys_from=rows)
+            if feature in self.joined:
+                coded = coded.withColumn(code, F.col(self.joined[feature]))
+            else:
+                codes = self.table.where(F.col("feature") == feature).select("value", "code").toDF(feature, code)
+                coded = lookup_join(coded, codes, [feature], self.sizes.get(feature, 0), keys_from=rows)
         return coded.select(*rows.columns, *CODE_COLUMNS.values()).fillna(UNSEEN, list(CODE_COLUMNS.values()))
 
 
+def look_up_together(rows: DataFrame, *vocabularies: Vocabulary) -> tuple[DataFrame, list[Vocabulary]]:
+    """The rows with their codes in all vocabularies, and those vocabularies set to encode such rows without a join.
+
+    A feature with too many values to broadcast then shuffles the rows once, however many models score them.
+    """
+    places = range(len(vocabularies))
+    entries = reduce(DataFrame.union, (vocabularies[place].table.withColumn("place", F.lit(place)) for place in places))
+    codes = (F.max(F.when(F.col("place") == place, F.col("code"))).alias(f"code{place}") for place in places)
+    table = entries.groupBy("feature", "value").agg(*codes)
+    sizes = dict(table.groupBy("feature").agg(size_in_bytes(table.drop("feature"))).collect())
+
+    coded, joined = rows, [{name: spare_name(rows, f"{name}{place}") for name in CODE_COLUMNS} for place in places]
+    for feature in CODE_COLUMNS:
+        own = table.where(F.col("feature") == feature).drop("feature")
+        own = own.toDF(feature, *(names[feature] for names in joined))
+        coded = lookup_join(coded, own, [feature], sizes.get(feature, 0), keys_from=rows)
+    return coded, [replace(vocabulary, joined=names) for vocabulary, names in zip(vocabularies, joined)]
+
+
 @dataclass(frozen=True)
 class FeatureSpace:
     """Encoding followed by scaling to mean 0 and population deviation 1, as distances between events need."""

@@ -9,6 +9,7 @@ and draws are hashes, so the forest depends neither on how the rows are stored n
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from math import ceil, sqrt
 from typing import Self
 
@@ -36,6 +37,9 @@ CACHED_ROWS_PER_CORE = 12_000_000
 # As in MLlib, the edges of the bins come from this many random rows. The trees learn from all rows.
 ROWS_FOR_EDGES = 10_000
 
+# The trees vote on so many Arrow batches together, because each vote has a fixed cost per tree.
+BATCHES_PER_VOTE = 16
+
 TREE_SCHEMA = (
     "number long, depth long, nb_open long,"
     " feature array<long>, cut array<long>, left array<long>, weights array<double>"
@@ -89,9 +93,8 @@ class BinnedForest:
         settings: ForestSettings = ForestSettings(),
     ) -> Self:
         """Learn the ``label``, a position in ``class_weights``, by Gini's impurity. ``key`` seeds each row's draws."""
-        values = (F.col(name).cast("double").alias(f"value{place}") for place, name in enumerate(features))
         draw = F.xxhash64(F.lit("bootstrap"), F.lit(settings.seed), key)
-        examples = rows.select(draw.alias("draw"), label.alias("label"), *values)
+        examples = rows.select(draw.alias("draw"), label.alias("label"), *_values(features))
         sample = examples.orderBy(*examples.columns).limit(ROWS_FOR_EDGES).toArrow()
         edges = [trees.bin_edges(column.to_numpy()) for column in sample.columns[2:]]
         with cached(_packed(examples.repartition(_partitions(rows.sparkSession, nb_rows), "draw"), edges)) as blocks:
@@ -102,10 +105,12 @@ class BinnedForest:
         edges, members = self.edges, self.members
 
         @F.pandas_udf("long")
-        def vote(*columns: pd.Series) -> pd.Series:
-            return pd.Series(trees.vote(members, trees.binned(columns, edges)))
+        def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            binned = (trees.binned([column.to_numpy() for _, column in batch.items()], edges) for batch in batches)
+            for group in batched(binned, BATCHES_PER_VOTE):
+                yield pd.Series(trees.vote(members, np.concatenate(group)))
 
-        return vote(*(F.col(name).cast("double") for name in features))
+        return vote(F.struct(*_values(features)))
 
     def importances(self) -> list[float]:
         """Each feature's share of a tree's decrease in impurity, averaged over the trees that split."""
@@ -123,6 +128,10 @@ class BinnedForest:
         return cls(edges, [stored[number] for number in range(len(stored))])
 
 
+def _values(features: Sequence[str]) -> list[Column]:
+    return [F.col(name).cast("double").alias(f"value{place}") for place, name in enumerate(features)]
+
+
 def _partitions(spark: SparkSession, nb_rows: int) -> int:
     """Tasks take equally long, so those beyond the cores come in full waves."""
     needed, cores = BINNED_ROWS_PER_TASK.partitions(spark, nb_rows), spark.sparkContext.defaultParallelism
@@ -171,8 +180,10 @@ def _grow_level(
             np.frombuffer(b"".join(row[name] for row in packed), kind)
             for name, kind in (("bins", np.uint8), ("labels", np.int32), ("hashes", np.uint32))
         )
+        bins = bins.reshape(-1, nb_features)
+        turns = trees.turns(bins)
         for number, (tree, tried, multiplier) in growing.items():
-            counts = trees.tally(tree, tried, multiplier, bins.reshape(-1, nb_features), labels, hashes)
+            counts = trees.tally(tree, tried, multiplier, bins, labels, hashes, turns)
             yield pa.record_batch({"number": [number], "counts": [counts.tobytes()]})
 
     def split_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from pressgauge.execution import TaskSize, cached, spread
 from pressgauge.ml import centroids
@@ -68,12 +69,12 @@ def best_solutions(
     if not nb_rows or not ks:
         return {k: Solution(np.zeros((k, len(columns))), 0.0) for k in ks}
     partitions = POINTS_PER_TASK.partitions(rows.sparkSession, nb_rows)
-    with cached(spread(rows.select(key, *columns), partitions, key)) as keyed:
+    with cached(_packed(spread(rows.select(key, *columns), partitions, key))) as blocks:
         drawn = np.empty((settings.starts, 0, len(columns)))
         for _ in range(ks[-1]):
-            drawn = np.concatenate([drawn, _draw_next_centres(keyed, key, drawn, settings.seed)[:, None]], axis=1)
+            drawn = np.concatenate([drawn, _draw_next_centres(blocks, drawn, settings.seed)[:, None]], axis=1)
         starts = {k: [Solution(centres[:k]) for centres in drawn] for k in ks}
-        _converge(keyed.drop(key), partitions, list(chain.from_iterable(starts.values())), settings)
+        _converge(rows.select(*columns), blocks, partitions, list(chain.from_iterable(starts.values())), settings)
     return {k: min(group, key=lambda solution: solution.inertia) for k, group in starts.items()}
 
 
@@ -86,32 +87,52 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     return F.least(*candidates) if len(candidates) > 1 else candidates[0]
 
 
-def _draw_next_centres(keyed: DataFrame, key: str, drawn: np.ndarray, seed: int) -> np.ndarray:
+def _draw_next_centres(blocks: DataFrame, drawn: np.ndarray, seed: int) -> np.ndarray:
     """One more centre for every start, by a step of k-means++ (Arthur and Vassilvitskii, 2007) over all points.
 
     The first k centres of a start are a draw for k clusters, so the same steps serve every k.
     """
-    nb_starts, step, _ = drawn.shape
+    nb_starts, step, dimensions = drawn.shape
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = np.column_stack(batch.columns[nb_starts:])
-            times = np.array([centroids.race_times(points, batch[at].to_numpy(), own) for at, own in enumerate(drawn)])
-            earliest = points[times.argmin(axis=1)].tolist()
+        for block, *lists in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            points = centroids.unpacked(block.as_buffer(), dimensions)[:, centroids.SUMS].T.copy()
+            hashes = (own.values.to_numpy() for own in lists)
+            times = np.array([centroids.race_times(points, own, centres) for own, centres in zip(hashes, drawn)])
+            earliest = points.T[times.argmin(axis=1)].tolist()
             yield pa.record_batch({"start": np.arange(nb_starts), "time": times.min(axis=1), "point": earliest})
 
-    hashes = [F.xxhash64(F.lit([seed, start, step]), key).alias(f"_hash{start}") for start in range(nb_starts)]
-    nominees = keyed.select(*hashes, "*").drop(key).mapInArrow(nominate, "start long, time double, point array<double>")
+    def hashed_keys(start: int) -> Column:
+        salts = [F.lit([seed, start, step])[place] for place in range(3)]
+        return F.transform("keys", lambda key: F.xxhash64(*salts, key)).alias(f"hashes{start}")
+
+    hashed = blocks.select("moments", *map(hashed_keys, range(nb_starts)))
+    nominees = hashed.mapInArrow(nominate, "start long, time double, point array<double>")
     winners = nominees.groupBy("start").agg(F.min(F.struct("time", "point"))["point"])
     return np.array([point for _, point in sorted(winners.collect())])
 
 
-def _converge(points: DataFrame, partitions: int, moving: list[Solution], settings: KMeansSettings) -> None:
+def _packed(keyed: DataFrame) -> DataFrame:
+    """Each batch of points as one row: their keys, and their moments as bytes that a pass need not convert."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, *coordinates = batch.columns
+            moments = centroids.moments(np.column_stack(coordinates)).tobytes()
+            yield pa.record_batch({"keys": pa.ListArray.from_arrays([0, len(keys)], keys), "moments": [moments]})
+
+    schema = StructType().add("keys", ArrayType(keyed.schema[0].dataType)).add("moments", BinaryType())
+    return keyed.mapInArrow(pack, schema)
+
+
+def _converge(
+    points: DataFrame, blocks: DataFrame, partitions: int, moving: list[Solution], settings: KMeansSettings
+) -> None:
     """Run Lloyd's iteration on all solutions at once. Each ends on the centres that its inertia was measured for."""
     for iteration in range(1, settings.max_iterations + 1):
         if not moving:
             return
-        measured = list(zip(moving, _tally_all(points, partitions, [solution.centres for solution in moving])))
+        measured = list(zip(moving, _tally_all(blocks, partitions, [solution.centres for solution in moving])))
         for solution, totals in measured:
             solution.inertia = centroids.inertia(solution.centres, totals)
         if iteration < settings.max_iterations:
@@ -134,18 +155,18 @@ def _advance(solution: Solution, totals: np.ndarray, points: DataFrame, settings
     return True
 
 
-def _tally_all(points: DataFrame, partitions: int, solutions: list[np.ndarray]) -> list[np.ndarray]:
-    """One pass over the points, giving the totals of each solution."""
-    sizes = [len(centres) for centres in solutions]
-    shape = (sum(sizes), len(points.columns) + 2)
+def _tally_all(blocks: DataFrame, partitions: int, solutions: list[np.ndarray]) -> list[np.ndarray]:
+    """One pass over the packed points, giving the totals of each solution."""
+    sizes, dimensions = [len(centres) for centres in solutions], solutions[0].shape[1]
+    shape = (sum(sizes), dimensions + 2)
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(shape)
-        for batch in batches:
-            totals += centroids.tally(np.column_stack(batch.columns), solutions)
+        for block in chain.from_iterable(batch["moments"] for batch in batches):
+            totals += centroids.tally(centroids.unpacked(block.as_buffer(), dimensions), solutions)
         yield pa.record_batch({"cell": np.arange(totals.size), "amount": totals.ravel()})
 
-    tallies = points.mapInArrow(tally_partition, "cell bigint, amount double")
+    tallies = blocks.mapInArrow(tally_partition, "cell bigint, amount double")
     if partitions > MOST_TALLIES_FETCHED:
         tallies = tallies.groupBy("cell").sum("amount")
     cells, amounts = (column.to_numpy() for column in tallies.toArrow().columns)

@@ -7,14 +7,16 @@ import numpy as np
 
 BINS = 32
 
-# Rows are tallied in blocks whose working arrays stay in the processor's cache.
-BLOCK_ROWS = 65_536
+# Rows are tallied and voted on in blocks whose working arrays stay in the processor's cache.
+BLOCK_ROWS = 40_000
+
+# So many levels have few enough nodes that trying each on all rows, a bit per row, is faster than following the rows.
+BITWISE_LEVELS = 8
 
 # How often a bootstrap holds a row, for each value of so many random bits: Poisson's distribution with mean 1.
 DRAW_BITS = 12
-COPIES = np.cumsum([exp(-1) / factorial(n) for n in range(12)]).searchsorted(
-    (np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS
-)
+POISSON = np.cumsum([exp(-1) / factorial(n) for n in range(12)])
+COPIES = POISSON.searchsorted((np.arange(2**DRAW_BITS) + 0.5) / 2**DRAW_BITS).astype(np.uint8)
 
 # A split that lowers the impurity by less than this share of the node's weight is a rounding error.
 NEGLIGIBLE = 1e-12
@@ -56,10 +58,43 @@ def binned(columns: list, edges: list[list[float]]) -> np.ndarray:
     return np.column_stack([np.searchsorted(own, column).astype(np.uint8) for column, own in zip(columns, edges)])
 
 
-def reached(tree: Tree, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The node in which each row ends. A row is given by where it ``starts`` in the flattened ``bins``."""
-    nodes = np.zeros(len(starts), np.intp)
-    for _ in range(tree.depth):
+def turns(bins: np.ndarray) -> list[np.ndarray]:
+    """For each block of rows, and in it each feature and cut, a bit per row that is set if the row turns right.
+
+    All trees split between the same bins, so they share these.
+    """
+    cuts, blocks = np.arange(BINS + 1, dtype=np.uint8)[:, None], []
+    for first in range(0, len(bins), BLOCK_ROWS):
+        columns = bins[first : first + BLOCK_ROWS].T.copy()
+        blocks.append(np.concatenate([np.packbits(column > cuts, axis=1) for column in columns]))
+    return blocks
+
+
+def upper_paths(tree: Tree, right_turns: np.ndarray, nb_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The path of each row of a block through the bitwise levels, a bit per turn, and the node that ends each path."""
+    levels = min(tree.depth, BITWISE_LEVELS)
+    splits, right = tree.feature * (BINS + 1) + tree.cut, tree.left + (tree.cut < BINS)
+    paths, ends = np.zeros(nb_rows, np.uint8), np.zeros(1, np.intp)
+    on_path = np.empty((2**levels, right_turns.shape[1]), np.uint8)
+    on_path[0] = 0xFF
+    for level in range(levels):
+        arriving, turning = on_path[: 2**level], on_path[2**level : 2 ** (level + 1)]
+        # No index is out of range, but the default mode would copy through a buffer.
+        right_turns.take(splits.take(ends), axis=0, out=turning, mode="clip")
+        turning &= arriving
+        if level + 1 < levels:
+            arriving ^= turning
+        paths += np.unpackbits(np.bitwise_or.reduce(turning), count=nb_rows) * 2**level
+        ends = np.concatenate([tree.left.take(ends), right.take(ends)])
+    return paths, ends
+
+
+def reached(tree: Tree, nodes: np.ndarray, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The node in which each row ends, from the ``nodes`` in which the bitwise levels leave the rows.
+
+    A row is given by where it ``starts`` in the flattened ``bins``.
+    """
+    for _ in range(BITWISE_LEVELS, tree.depth):
         nodes = tree.left.take(nodes) + (bins.take(starts + tree.feature.take(nodes)) > tree.cut.take(nodes))
     return nodes
 
@@ -70,22 +105,30 @@ def bootstrap(hashes: np.ndarray, multiplier: np.uint32) -> np.ndarray:
 
 
 def tally(
-    tree: Tree, tried: np.ndarray, multiplier: np.uint32, bins: np.ndarray, labels: np.ndarray, hashes: np.ndarray
+    tree: Tree,
+    tried: np.ndarray,
+    multiplier: np.uint32,
+    bins: np.ndarray,
+    labels: np.ndarray,
+    hashes: np.ndarray,
+    shared_turns: list[np.ndarray] | None = None,
 ) -> np.ndarray:
     """The bootstrap's rows per bin and class, for each feature in ``tried``, which has a column per open node.
 
-    Tallies of different rows add up.
+    Tallies of different rows add up. A caller with many trees passes the :func:`turns` of the rows.
     """
     nb_nodes, nb_classes = tree.weights.shape
     # Rows that end in an earlier leaf are counted for a spare first node, which is cheaper than leaving them out.
-    tried = np.pad(tried, ((0, 0), (1, 0)))
+    places = np.pad(np.arange(1, tree.nb_open + 1), (nb_nodes - tree.nb_open, 0))
+    tried, first_cells = np.pad(tried, ((0, 0), (1, 0))).take(places, axis=1), places * nb_classes * BINS
     totals = np.zeros((len(tried), (tree.nb_open + 1) * BINS * nb_classes))
-    for first in range(0, len(hashes), BLOCK_ROWS):
+    for first, right_turns in zip(range(0, len(hashes), BLOCK_ROWS), shared_turns or turns(bins)):
         copies = bootstrap(hashes[first : first + BLOCK_ROWS], multiplier)
+        paths, ends = upper_paths(tree, right_turns, len(copies))
         drawn = np.flatnonzero(copies > 0)
         copies, starts = copies.take(drawn).astype(float), (drawn + first) * bins.shape[1]
-        nodes = np.maximum(reached(tree, bins, starts) - (nb_nodes - tree.nb_open - 1), 0)
-        cells = (nodes * nb_classes + labels[first:].take(drawn)) * BINS
+        nodes = reached(tree, ends.take(paths.take(drawn)), bins, starts)
+        cells = first_cells.take(nodes) + labels[first:].take(drawn) * BINS
         for total, features in zip(totals, tried):
             total += np.bincount(cells + bins.take(starts + features.take(nodes)), copies, len(total))
     return totals[:, BINS * nb_classes :].astype(np.int32).ravel()
@@ -130,8 +173,14 @@ def importances(tree: Tree, nb_features: int) -> np.ndarray:
 
 def vote(forest: list[Tree], bins: np.ndarray) -> np.ndarray:
     """For each row, the class with the highest mean share of the leaves that it ends in."""
-    starts = np.arange(len(bins)) * bins.shape[1]
-    return sum(shares(tree.weights).take(reached(tree, bins, starts), axis=0) for tree in forest).argmax(axis=1)
+    votes, leaves = np.zeros((len(bins), forest[0].weights.shape[1])), [shares(tree.weights) for tree in forest]
+    for first, right_turns in zip(range(0, len(bins), BLOCK_ROWS), turns(bins)):
+        own = votes[first : first + BLOCK_ROWS]
+        starts = (np.arange(len(own)) + first) * bins.shape[1]
+        for tree, leaf_shares in zip(forest, leaves):
+            paths, ends = upper_paths(tree, right_turns, len(own))
+            own += leaf_shares.take(reached(tree, ends.take(paths), bins, starts), axis=0)
+    return votes.argmax(axis=1)
 
 
 def as_columns(number: int, tree: Tree) -> dict[str, list]:

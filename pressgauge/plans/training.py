@@ -1,6 +1,6 @@
 """The training job, which fits, evaluates and stores both models, and the scoring of events with stored models."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pressgauge.ml import clustering, evaluation, features, sampling
 from pressgauge.ml.classifier import ForestSettings, SentimentClassifier
 from pressgauge.ml.clustering import EventClustering
+from pressgauge.ml.encoding import look_up_together
 from pressgauge.ml.features import LABEL, ROW_ID, SENTIMENT_CLASSES
 from pressgauge.ml.forest import CACHED_ROWS_PER_CORE
 from pressgauge.ml.kmeans import KMeansSettings
@@ -41,7 +42,11 @@ class ModelStore:
         """Each Gold event's own sentiment, its predicted one and its cluster, from the stored files alone."""
         classifier = SentimentClassifier.load(self.spark, self.classifier_path)
         clusters = EventClustering.load(self.spark, self.clustering_path)
-        scored = classifier.predict(clusters.assign(features.gold_training_set(gold)))
+        events = features.gold_training_set(gold)
+        events, (of_forest, of_clusters) = look_up_together(events, classifier.vocabulary, clusters.space.vocabulary)
+        classifier = replace(classifier, vocabulary=of_forest)
+        clusters = replace(clusters, space=replace(clusters.space, vocabulary=of_clusters))
+        scored = classifier.predict(clusters.assign(events))
         return scored.select(EVENT_ID, LABEL, "predicted", "cluster_id")
 
 

@@ -6,7 +6,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from pressgauge.ml import clustering, kmeans
+from pressgauge.execution import cached
+from pressgauge.ml import centroids, clustering, kmeans
 from pressgauge.ml.clustering import EventClustering
 from pressgauge.ml.encoding import STANDARDIZED
 from pressgauge.queries import learning, learning_sql
@@ -140,3 +141,18 @@ def test_identical_rows_share_a_cluster_and_have_no_axes(spark):
 def test_no_rows_give_no_clusters(spark, empty_dir):
     assert learning.event_clusters(spark, empty_dir).isEmpty()
     assert learning.elbow_curve(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("key", ["id", "string(id)"])
+def test_passes_read_whole_blocks_of_points_and_count_every_point(spark, monkeypatch, key):
+    held_rows = []
+    monkeypatch.setattr(kmeans, "cached", lambda rows: held_rows.append(rows.count()) or cached(rows))
+    rows = spark.range(4000).selectExpr(f"{key} AS id", "id % 2 * 10D + id div 2 % 2 AS x")
+    solution = kmeans.best_solutions(rows, 4000, "id", ["x"], [2], kmeans.KMeansSettings(starts=2))[2]
+    assert held_rows == [2]
+    assert (sorted(solution.centres.ravel()), solution.inertia) == ([0.5, 10.5], 1000)
+
+
+def test_a_point_between_centres_counts_for_the_first_only():
+    nearest = centroids.members(np.array([[0.0, 1.0, 2.0]]), np.array([[2.0], [0.0], [0.0]]))
+    assert nearest.tolist() == [[False, True, True], [True, False, False], [False, False, False]]

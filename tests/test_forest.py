@@ -118,3 +118,30 @@ def test_binned_fits_share_a_cluster_that_one_of_mllib_would_fill(spark):
     filling = spark.range(spark.sparkContext.defaultParallelism * classifier.ROWS_PER_TASK.most)
     fits = [threading.Barrier(7, timeout=60).wait] * 7
     assert sorted(evaluation.run_fits(filling, fits, rows_per_core=forest.CACHED_ROWS_PER_CORE)) == list(range(7))
+
+
+@pytest.mark.parametrize("depth", [0, 3, trees.BITWISE_LEVELS, 11])
+def test_rows_that_move_as_bits_end_and_vote_as_when_each_is_followed(monkeypatch, depth):
+    monkeypatch.setattr(trees, "BLOCK_ROWS", 701)
+    random = np.random.default_rng(3)
+    bins = random.integers(trees.BINS, size=(2000, 5), dtype=np.uint8)
+    labels, hashes = random.integers(3, size=2000), random.integers(2**32, size=2000, dtype=np.uint32)
+
+    def followed(tree, row):
+        node = 0
+        while tree.left[node] != node:
+            node = tree.left[node] + (row[tree.feature[node]] > tree.cut[node])
+        return node
+
+    members, votes = [], 0
+    for multiplier in np.array([2654435761, 2246822519, 3266489917], np.uint32):
+        tree = trees.root(3)
+        for _ in range(depth):
+            tried = random.random((5, tree.nb_open)).argsort(axis=0)[:3]
+            counts = trees.tally(tree, tried, multiplier, bins, labels, hashes, trees.turns(bins))
+            tree = trees.grown(tree, tried, counts, [1.0] * 3, 2)
+        leaves = [followed(tree, row) for row in bins]
+        held = np.bincount(leaves, trees.bootstrap(hashes, multiplier))
+        assert not depth or (held[leaves] == tree.weights.sum(axis=1)[leaves]).all()
+        members, votes = [*members, tree], votes + trees.shares(tree.weights)[leaves]
+    assert (trees.vote(members, bins) == votes.argmax(axis=1)).all()
